@@ -1,0 +1,38 @@
+"""Helpers for composing Spark SQL expressions as text.
+
+Text crosses into the JVM in one call however large the expression is, where a ``Column`` tree takes a dozen calls
+per node.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select`` or ``agg``, each named after its keyword."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def string(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float) -> str:
+    """A literal that reads back as exactly this finite double."""
+    return f"{float(value)!r}D"
+
+
+def array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def struct(**fields: str) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
+
+
+def first_that_applies(**conditions: str) -> str:
+    """The name of the first condition that holds, or null if none does."""
+    return "CASE " + " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items()) + " END"

@@ -1,0 +1,61 @@
+"""Reading the VARIANT values of schemaless documents, where SQL null is a missing key and JSON null an empty one."""
+
+from scholarloom.functions.sql import first_that_applies, struct
+
+# Every object and nothing else casts to this type, without a look at what it holds.
+ANY_OBJECT = "struct<_: boolean>"
+
+
+def is_object(value: str) -> str:
+    return f"(try_cast({value} AS {ANY_OBJECT}) IS NOT NULL)"
+
+
+def has_keys(value: str) -> str:
+    """Whether the value is an object with at least one key."""
+    return f"coalesce(size(try_cast({value} AS map<string, boolean>)) > 0, false)"
+
+
+def shape(value: str) -> str:
+    """The name of a value's JSON shape."""
+    return first_that_applies(
+        missing=f"{value} IS NULL",
+        null=f"is_variant_null({value})",
+        object=is_object(value),
+        list=f"try_cast({value} AS array<{ANY_OBJECT}>) IS NOT NULL",
+        string=f"schema_of_variant({value}) = 'STRING'",
+        boolean=f"schema_of_variant({value}) = 'BOOLEAN'",
+        number="true",
+    )
+
+
+def _member(value: str, key: str) -> str:
+    return f"""try_variant_get({value}, '$["{key}"]', 'string')"""
+
+
+def scalar_text(value: str, *, missing: str, empty: str) -> str:
+    """The text of an element that occurs once, with stand-ins for a missing and for an empty element."""
+    text = f"IF({is_object(value)}, {_member(value, '#text')}, string({value}))"
+    return f"IF({value} IS NULL, {missing}, coalesce({text}, {empty}))"
+
+
+def _entries(value: str) -> str:
+    """An element that may repeat is stored as a list only if it did; this makes it a list either way."""
+    return f"coalesce(try_cast({value} AS array<variant>), array({value}))"
+
+
+def _entry_text(entry: str) -> str:
+    return (
+        f"CASE WHEN {is_object(entry)} THEN coalesce({_member(entry, '#text')}, '') "
+        f"WHEN schema_of_variant({entry}) = 'STRING' THEN string({entry}) END"
+    )
+
+
+def entry_texts(value: str) -> str:
+    """The texts of a repeatable element. An entry that is neither string nor object keeps its place as null."""
+    return f"transform({_entries(value)}, entry -> {_entry_text('entry')})"
+
+
+def tagged_entries(value: str) -> str:
+    """The string and object entries of a repeatable element, each as its language and text."""
+    tagged = struct(lang=_member("entry", "@lang"), text=_entry_text("entry"))
+    return f"filter(transform({_entries(value)}, entry -> {tagged}), tagged -> tagged.text IS NOT NULL)"

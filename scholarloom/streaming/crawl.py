@@ -1,0 +1,90 @@
+"""Following a crawl as its responses land."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scholarloom.functions.sql import named
+from scholarloom.operators.crawl import SUCCEEDED, search_progress
+from scholarloom.operators.editions import latest_by
+from scholarloom.operators.extraction import record_fields
+from scholarloom.operators.harvest import page_records
+from scholarloom.operators.partitioning import lookup
+from scholarloom.sources.schemas import QUARANTINED_PAGE, RECORD, RECORD_ORIGIN
+from scholarloom.sources.tables import Output
+from scholarloom.sources.xml_pages import parse_pages
+from scholarloom.streaming.runner import read_stream, write_stream
+
+
+def stream_harvest_records(
+    spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Append the records of every successful response to a store as it lands, however often it is delivered."""
+    store = Output(spark, output).table(
+        "landed_records",
+        f"response_id bigint, {RECORD_ORIGIN}, keyword string, fetched_at timestamp_ntz, {RECORD}",
+        QUARANTINED_PAGE,
+    )
+    responses = read_stream(spark, source, "api_responses").where("status = 200").dropDuplicates(["response_id"])
+    records = write_stream(responses, store, lambda batch, _: page_records(parse_pages(batch)), every)
+    author_count = named(author_count="coalesce(array_size(authors), 0)")
+    return record_fields(records).select(
+        "response_id", "record_pos", "keyword", "article_id", "journal_name", *author_count
+    )
+
+
+def stream_search_progress(
+    spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Track every search live: the pages landed, where it is stuck, and which page to ask for next.
+
+    One table remembers the latest attempt at each page. A batch updates it, and then the progress of just the
+    searches that it touched.
+    """
+    tables = Output(spark, output)
+    pages = tables.table(
+        "page_states",
+        "search_id bigint, page int, response_id bigint, status int, last_fetched_at timestamp_ntz",
+        merge=latest_by(["search_id", "page"], "response_id", last_fetched_at="max(last_fetched_at)"),
+    )
+    progress = tables.table(
+        "search_progress",
+        """search_id bigint, pages_seen bigint, failed_page int, pages_accepted bigint, next_page int,
+           last_fetched_at timestamp_ntz, version bigint""",
+        merge=latest_by(["search_id"], "version"),
+    )
+
+    def advance(batch: DataFrame, label: str) -> DataFrame:
+        pages.append(pages.merge(batch), label)
+        touched = pages.read(label).selectExpr("search_id", "true AS touched").distinct()
+        affected = lookup(pages.read(), touched, ["search_id"], salt_by=["page"]).where("touched")
+        return search_progress(affected).select("*", *named(version=str(pages.commits()[-1].number)))
+
+    attempts = read_stream(spark, source, "api_responses").withColumnRenamed("fetched_at", "last_fetched_at")
+    return write_stream(attempts.select(*pages.columns), progress, advance, every).drop("version")
+
+
+def stream_crawl_health(
+    spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Monitor the crawl by the hour: requests, failures and volume, counting each response once."""
+    counts = {
+        "responses": "count(*)",
+        "succeeded": f"count_if({SUCCEEDED})",
+        "http_errors": "count_if(status != 200)",
+        "unanswered": "count_if(status IS NULL)",
+        "body_bytes": "sum(body_bytes)",
+    }
+    # An hour's count only ever grows, so its row with the most responses is its latest.
+    table = Output(spark, output).table(
+        "crawl_health",
+        ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in counts), "failure_share double"]),
+        merge=latest_by(["hour_start"], "responses"),
+    )
+    hours = (
+        read_stream(spark, source, "api_responses")
+        .selectExpr("response_id", "fetched_at", "status", "coalesce(octet_length(body), 0) AS body_bytes")
+        .dropDuplicates(["response_id"])
+        .groupBy(named(hour="window(fetched_at, '1 hour')"))
+        .agg(*named(**counts))
+        .select(*counts, *named(hour_start="hour.start", failure_share="(unanswered + http_errors) / responses"))
+    )
+    return write_stream(hours, table, lambda changed, _: changed, every)
