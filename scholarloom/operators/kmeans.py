@@ -131,7 +131,8 @@ def fit_centres(
     if points.isEmpty():
         return _numbered([], axes)
     features = points.select(array_to_vector(F.expr(array(axes))).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance).fit(features)
+    # The block solver fails when the start finds fewer than k centres.
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance, solver="row").fit(features)
     summary = model.summary
     centres = _numbered([place for place, size in zip(model.clusterCenters(), summary.clusterSizes) if size], axes)
     if len(centres.ids) == k:

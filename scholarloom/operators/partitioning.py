@@ -35,7 +35,7 @@ def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
     return rows.select("*", *named(_salt=f"pmod(xxhash64({', '.join(salt_by)}), {task_count(rows)})"))
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], *, salt_by: Sequence[str], **totals: str) -> DataFrame:
+def with_totals(rows: DataFrame, keys: Sequence[str], /, *, salt_by: Sequence[str], **totals: str) -> DataFrame:
     """Add aggregates over each row's group, like a window over ``keys`` that never gathers a large group.
 
     The totals are aggregated map-side first and joined back on the keys and a salt. Each group's totals are copied

@@ -97,9 +97,9 @@ def _train_shard(sentences: pa.Table, settings: SkipGram) -> pa.Table:
     random = np.random.default_rng([settings.seed, shard])
     centres, contexts = _pairs(words, lengths, copies, settings.window, random)
     pair_counts = np.bincount(centres, minlength=len(vocabulary))
-    vectors = _starting_vectors(field, vocabulary.to_pylist(), settings)
+    vectors, outputs = _starting_vectors(field, vocabulary.to_pylist(), settings)
     if len(centres):
-        _descend(vectors, centres, contexts, pair_counts**0.75, settings, random)
+        _descend(vectors, outputs, centres, contexts, pair_counts**0.75, settings, random)
 
     # The trace of weight lets a token that never has a neighbour keep its starting vector.
     weights = pair_counts + 1e-9
@@ -113,11 +113,16 @@ def _train_shard(sentences: pa.Table, settings: SkipGram) -> pa.Table:
     )
 
 
-def _starting_vectors(field: str, vocabulary: list[str], settings: SkipGram) -> np.ndarray:
-    """Small uniform noise that is the same for a token wherever it is drawn."""
+def _starting_vectors(field: str, vocabulary: list[str], settings: SkipGram) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's word vector and its vector as a context: uniform noise that is the same wherever it is drawn.
+
+    Context vectors start at about unit length instead of the usual zero. A shard then learns from its first pair on,
+    and in the same directions as all other shards, which is what makes their average meaningful.
+    """
     width = settings.dimensions
-    noise = b"".join(hashlib.shake_128(f"{settings.seed} {field} {t}".encode()).digest(2 * width) for t in vocabulary)
-    return np.frombuffer(noise, "<i2").reshape(-1, width).astype(np.float32) / (2**16 * width)
+    bits = b"".join(hashlib.shake_128(f"{settings.seed} {field} {t}".encode()).digest(4 * width) for t in vocabulary)
+    noise = np.frombuffer(bits, "<i2").reshape(-1, 2, width).astype(np.float32) / 2**16
+    return noise[:, 0] / width, noise[:, 1] * math.sqrt(12 / width)
 
 
 def _pairs(
@@ -138,14 +143,14 @@ def _pairs(
 
 def _descend(
     vectors: np.ndarray,
+    outputs: np.ndarray,
     centres: np.ndarray,
     contexts: np.ndarray,
     noise: np.ndarray,
     settings: SkipGram,
     random: np.random.Generator,
 ) -> None:
-    """Move the vectors, in place, through one pass of gradient descent whose step shrinks linearly to nothing."""
-    outputs = np.zeros_like(vectors)
+    """Move both sets of vectors, in place, through one pass of gradient descent whose step shrinks to nothing."""
     starts = range(0, len(centres), _PAIRS_PER_STEP)
     drawn = random.choice(len(noise), (len(starts), _NEGATIVES_PER_STEP), p=noise / noise.sum())
     for start, negatives in zip(starts, drawn):

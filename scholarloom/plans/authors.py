@@ -96,7 +96,10 @@ def approx_frequent_affiliations(spark: SparkSession, source: str, *, share: flo
         .groupBy("part")
         .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(affiliation, {_TRACKED_AFFILIATIONS})"))
     )
-    merged = sketches.agg(*named(total="sum(rows)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_AFFILIATIONS})"))
+    # Grouping by a constant gives no row for an empty table, where an ungrouped merge of no sketches would fail.
+    merged = sketches.groupBy(named(everything="true")).agg(
+        *named(total="sum(rows)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_AFFILIATIONS})")
+    )
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {int(2 / cut)}))")
         .where(f"count >= {cut} * total")

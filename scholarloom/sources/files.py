@@ -1,7 +1,7 @@
 """The little file-system access that the library needs, through Hadoop so that it works wherever Spark can write."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -21,6 +21,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan. The listing does not leave the JVM."""
+    spark = scan.sparkSession
+    paths, encoder = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()), spark._jvm.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small new file; fails if it exists."""
     system, path = resolve(spark, location)

@@ -44,7 +44,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialise_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialise_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """:func:`materialise`, and the given aggregates over all rows from the same pass. Without rows they may be None."""
     observation = Observation()
     written = materialise(rows.observe(observation, *named(**aggregates)))

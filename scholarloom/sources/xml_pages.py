@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.functions.sql import first_that_applies, named, string, struct
 from scholarloom.functions.text import stripped
+from scholarloom.sources import files
 
 # Text is declared as a list because a comment inside an element cuts it into pieces.
 _TAGGED = "array<struct<_lang: string, _VALUE: array<string>>>"
@@ -74,7 +75,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     spelt_exactly = "contains(body, '<MetaData') AND contains(body, '<outputData')"
     reason = first_that_applies(
         empty_body="coalesce(body, '') = ''",
-        malformed=f"xml._corrupt_record IS NOT NULL OR xml._VALUE IS NOT NULL OR {roots} != 1",
+        malformed=f"coalesce(xml._corrupt_record, xml._VALUE) IS NOT NULL OR {roots} != 1 OR NOT is_valid_utf8(body)",
         no_output=f"get(xml.MetaData, 0).outputData IS NULL OR NOT ({spelt_exactly})",
     )
     judged = parsed.select("*", *named(reason=reason, output="get(xml.MetaData, 0).outputData"))
@@ -92,15 +93,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``<response_id>.xml`` file in a folder, with its ``file`` name, ``response_id`` and ``body``.
-
-    Spark's scan passes over files without content; :func:`empty_page_files` names them.
-    """
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
-    return texts.select(
-        named(
-            file="_metadata.file_name",
-            response_id="try_cast(substring_index(_metadata.file_name, '.', 1) AS bigint)",
-            body="value",
-        )
-    )
+    """One row per UTF-8 file ``<response_id>.xml`` in a folder, with ``file``, ``body`` and ``response_id``."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
+    filled = scan.selectExpr("_metadata.file_name AS file", "string(content) AS body")
+    # A scan passes over files of no length, but they have to be reported like any other bad file.
+    listed = files.listed_by(scan).selectExpr("substring_index(path, '/', -1) AS file")
+    empty = listed.join(filled.select("file"), "file", "left_anti").selectExpr("file", "'' AS body")
+    return filled.union(empty).selectExpr("*", "try_cast(substring_index(file, '.', 1) AS bigint) AS response_id")
