@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.functions.sql import first_that_applies, named, string, struct
 from scholarloom.functions.text import stripped
-from scholarloom.sources import files
+from scholarloom.sources.local import local_frame
 
 # Text is declared as a list because a comment inside an element cuts it into pieces.
 _TAGGED = "array<struct<_lang: string, _VALUE: array<string>>>"
@@ -97,6 +97,6 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
     filled = scan.selectExpr("_metadata.file_name AS file", "string(content) AS body")
     # A scan passes over files of no length, but they have to be reported like any other bad file.
-    listed = files.listed_by(scan).selectExpr("substring_index(path, '/', -1) AS file")
+    listed = local_frame(spark, "path string", scan.inputFiles()).selectExpr("substring_index(path, '/', -1) AS file")
     empty = listed.join(filled.select("file"), "file", "left_anti").selectExpr("file", "'' AS body")
     return filled.union(empty).selectExpr("*", "try_cast(substring_index(file, '.', 1) AS bigint) AS response_id")
