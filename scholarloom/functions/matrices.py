@@ -5,6 +5,9 @@ import pyarrow as pa
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# Work on this many numbers stays within a processor's cache.
+_VALUES_AT_ONCE = 2**16
+
 
 def contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -36,19 +39,23 @@ def unpack(column: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
     return np.frombuffer(data, dtype).reshape(len(rows), -1)
 
 
-def segment_sums(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Cut ``picks`` into consecutive segments of the given lengths and sum the matrix rows that each one picks.
+def grouped_sums(matrix: np.ndarray, picks: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+    """For each group, the sum of the matrix rows that it picks. ``picks`` and ``groups`` are aligned.
 
-    All segments advance one pick at a time, longest first. Memory thus stays at one row per segment however long
-    the segments are, and equal segments give exactly equal sums.
+    A row that a group picks again is weighted instead of added again, and rows are added in their own order, so equal
+    bags of picks give exactly equal sums. Groups of one size are summed together, a bounded number of rows at a time.
     """
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    still_going = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    sums = np.zeros((len(lengths), matrix.shape[1]))
-    for step, count in enumerate(still_going):
-        sums[:count] += matrix[picks[starts[:count] + step]]
-    return sums[np.argsort(order)]
+    pairs, repeats = np.unique(groups.astype(np.int64) * len(matrix) + picks, return_counts=True)
+    group_of, row_of = np.divmod(pairs, len(matrix))
+    sizes = np.bincount(group_of, minlength=group_count)
+    starts, weights = np.cumsum(sizes) - sizes, repeats.astype(float)
+    sums = np.zeros((group_count, matrix.shape[1]))
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        for some in np.array_split(alike, 1 + len(alike) * size * matrix.shape[1] // _VALUES_AT_ONCE):
+            at = starts[some, None] + np.arange(size)
+            sums[some] = np.einsum("gp,gpv->gv", weights[at], matrix[row_of[at]].astype(float, copy=False))
+    return sums
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -1,5 +1,8 @@
 """Stripping and tokenising text."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from scholarloom.functions.sql import string
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
@@ -23,5 +26,16 @@ def tokens(text: str) -> str:
     Every ASCII white-space character splits and only trailing empty pieces go, so ``''`` is one empty token while
     blank text has no tokens at all.
     """
-    trimmed = f"trim(TRAILING {string(ASCII_WHITE_SPACE)} FROM {text})"
-    return rf"IF({only_ascii_space(text)}, array(), split(lower({trimmed}), r'\s'))"
+    # ``split`` compiles its pattern anew for every row, unless that is a single character.
+    spaced = rf"regexp_replace(lower({text}), r'[\t-\r]', ' ')"
+    return f"IF({only_ascii_space(text)}, array(), split(rtrim({spaced}), ' '))"
+
+
+def tokenise(texts: pa.Array) -> pa.ListArray:
+    """:func:`tokens` inside a task, for an Arrow column without nulls."""
+    # Arrow's own lower-casing goes letter by letter, which is wrong for a final sigma and a dotted capital I.
+    lowered = pa.array([text.lower() for text in texts.to_numpy(zero_copy_only=False)], pa.string())
+    trimmed = pc.ascii_rtrim(lowered, ASCII_WHITE_SPACE)
+    pieces = pc.split_pattern(pc.replace_substring_regex(trimmed, r"[\t-\r]", " "), " ")
+    blank = pc.and_(pc.equal(trimmed, ""), pc.not_equal(lowered, ""))
+    return pc.if_else(blank, pa.scalar([], pieces.type), pieces)

@@ -1,54 +1,42 @@
 """Measures of how good a clustering is, none of which compares points with each other."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from scholarloom.functions.sql import array, named, struct
-from scholarloom.operators.kmeans import Centres, assign_to_each, doubles, squared_distance
+from scholarloom.functions.sql import array, double, named
+from scholarloom.operators.kmeans import Centres, squared_distance
 
 
-def silhouettes(points: DataFrame, models: Sequence[Centres]) -> DataFrame:
-    """Per ``model`` and non-empty cluster: ``points``, ``cost``, mean ``silhouette`` and the model's ``overall`` mean.
+def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
+    """Per non-empty cluster: ``points``, ``cost``, mean ``silhouette``, and the ``overall`` mean.
 
     Distances are squared Euclidean. A point's mean squared distance to a cluster is its squared distance to the
     cluster's mean plus the cluster's variance, so two passes give exactly what comparing all pairs would.
-    Both silhouettes are null for a model with fewer than two non-empty clusters.
+    Both silhouettes are null if there are fewer than two non-empty clusters.
     """
-    axes = models[0].axes
-    assigned = assign_to_each(points, models)
-    shape = named(
+    assigned = centres.assign(points)
+    moments = named(
         size="count(*)",
-        mean=array(f"avg({axis})" for axis in axes),
-        variance=" + ".join(f"var_pop({axis})" for axis in axes),
+        mean=array(f"avg({axis})" for axis in centres.axes),
+        variance=" + ".join(f"var_pop({axis})" for axis in centres.axes),
     )
-    clusters = assigned.groupBy("model", "centre_id").agg(*shape).collect()
-
-    def described(model: int) -> str:
-        own = [cluster for cluster in clusters if cluster.model == model]
-        ids = f"CAST({array(f'{cluster.centre_id}L' for cluster in own)} AS array<bigint>)"
-        return struct(ids=ids, **{name: doubles([c[name] for c in own]) for name in ("size", "mean", "variance")})
+    clusters = assigned.groupBy("centre_id").agg(*moments).collect()
 
-    slots = range(max(1, *(len(model.ids) for model in models)))
-    spans = array(f"{squared_distance(axes, 'clusters.mean', slot)} + get(clusters.variance, {slot})" for slot in slots)
-    others = ", ".join(f"IF(own = {slot}, NULL, spans[{slot}])" for slot in slots)
-    compared = (
-        assigned.selectExpr("*", f"{array(map(described, range(len(models))))}[model] AS clusters")
-        .selectExpr("*", f"{spans} AS spans", "int(array_position(clusters.ids, centre_id)) - 1 AS own")
-        .select(
-            "*",
-            *named(
-                a="try_divide(spans[own] * clusters.size[own], clusters.size[own] - 1)", b=f"least(NULL, {others})"
-            ),
-        )
-    )
+    spans, within, between = {}, ["NULL", "double(NULL)"], ["NULL", "double(NULL)"]
+    for at, (centre_id, size, mean, variance) in enumerate(clusters):
+        spans[f"span{at}"] = f"{squared_distance(centres.axes, map(double, mean))} + {double(variance)}"
+        between.append(f"IF(centre_id = {centre_id}L, NULL, span{at})")
+        if size > 1:
+            within.append(f"IF(centre_id = {centre_id}L, span{at} * {double(size / (size - 1))}, NULL)")
     silhouette = "CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0 ELSE (b - a) / greatest(a, b) END"
-    overall = "sum(silhouette * points) OVER (PARTITION BY model) / sum(points) OVER (PARTITION BY model)"
-    return (
-        compared.groupBy("model", "centre_id")
+    per_cluster = (
+        assigned.select("centre_id", "cost", *named(**spans))
+        .select("centre_id", "cost", *named(a=f"least({', '.join(within)})", b=f"least({', '.join(between)})"))
+        .groupBy("centre_id")
         .agg(*named(points="count(*)", cost="sum(cost)", silhouette=f"avg({silhouette})"))
-        .select("*", *named(overall=overall))
     )
+    # One row per centre is left by now, so they all fit in a list.
+    overall = named(clusters="collect_list(struct(*))", overall="sum(silhouette * points) / sum(points)")
+    return per_cluster.agg(*overall).selectExpr("inline(clusters)", "overall")
 
 
 def agreement(cells: DataFrame, left: str, right: str, *by: str) -> DataFrame:

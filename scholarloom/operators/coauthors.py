@@ -16,43 +16,36 @@ from scholarloom.sources.workspace import materialise, materialise_and_measure
 # A person or paper with more links than this is joined in several pieces.
 LINKS_PER_PIECE = 100_000
 _ITERATIONS_PER_PLAN = 4
+_NODE_KEYS = {"person": ["person"], "hub": ["hub", "own"]}
 
-# Scores are summed per hub and handed back. A person's own hub takes their own score out again.
-_ITERATION = """
-    SELECT links.person, links.person_pieces, sum(total * times) / degree AS score
-    FROM (
-        SELECT *, explode(sequence(0, hub_pieces - 1)) AS hub_piece
-        FROM (
-            SELECT hub, own, hub_pieces, sum(score) AS total
-            FROM (SELECT *, explode(sequence(0, person_pieces - 1)) AS person_piece FROM %s)
-            JOIN {links} USING (person, person_piece)
-            GROUP BY hub, own, hub_pieces))
-    JOIN {links} AS links USING (hub, own, hub_piece)
-    GROUP BY links.person, links.person_pieces, degree"""
 
-
-def memberships(entries: DataFrame) -> DataFrame:
-    """One row per paper and person, identified by the lowest ``entry_id`` that says so."""
-    named_in_full = entries.where("author != '' AND affiliation != ''")
-    return named_in_full.groupBy("paper_id", *PERSON).agg(*named(entry_id="min(entry_id)"))
+def _named_in_full(entries: DataFrame) -> DataFrame:
+    return entries.where("author != '' AND affiliation != ''").select("entry_id", "paper_id", *PERSON)
 
 
 def coauthor_pairs(entries: DataFrame) -> DataFrame:
     """Each pair of linked persons once, in name order, with the number of papers they share as ``weight``."""
-    members = memberships(entries).select(named(group_id="paper_id", member="struct(author, affiliation)"))
+    members = _named_in_full(entries).select(named(group_id="paper_id", member="struct(author, affiliation)"))
     ends = {f"{name}_{end}": f"{end}.{name}" for end in "ab" for name in PERSON}
-    return shared_groups(members).select(named(**ends, weight="shared"))
+    return shared_groups(members.distinct()).select(named(**ends, weight="shared"))
+
+
+def _numbered(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the persons by their lowest ``entry_id``. Returns who is on which paper, and each number's name."""
+    numbered = with_totals(_named_in_full(entries), PERSON, salt_by=["entry_id"], person="min(entry_id)")
+    name_once = "IF(entry_id = person, struct(author, affiliation), NULL) AS name"
+    rows = materialise(numbered.selectExpr("paper_id", "person", name_once))
+    return rows.select("paper_id", "person"), rows.where("name IS NOT NULL").select("person", "name.*")
 
 
 def communities(entries: DataFrame) -> DataFrame:
     """Each person with the first person, in name order, and the size of their connected component."""
-    # Entry ids serve as node ids: every membership is tied to the first one of its paper and of its person.
-    on_paper = with_totals(memberships(entries), ["paper_id"], salt_by=["entry_id"], paper="min(entry_id)")
-    nodes = materialise(with_totals(on_paper, PERSON, salt_by=["entry_id"], person="min(entry_id)"))
-    roots = component_roots(nodes.selectExpr("person AS a", "paper AS b"))
-    persons = nodes.where("entry_id = person").selectExpr(*PERSON, "person AS node").join(roots, "node", "left")
+    members, names = _numbered(entries)
+    # Tying everyone on a paper to one of them connects as much as linking them all would.
+    ties = with_totals(members.distinct(), ["paper_id"], salt_by=["person"], lowest="min(person)")
+    roots = component_roots(ties.selectExpr("person AS a", "lowest AS b")).withColumnRenamed("node", "person")
     grouped = with_totals(
-        persons.selectExpr(*PERSON, "coalesce(root, node) AS community"),
+        names.join(roots, "person", "left").selectExpr(*PERSON, "coalesce(root, person) AS community"),
         ["community"],
         salt_by=PERSON,
         first="min(struct(author, affiliation))",
@@ -64,33 +57,62 @@ def communities(entries: DataFrame) -> DataFrame:
 def power_iteration(entries: DataFrame, iterations: int, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """Each linked person's ``degree`` and ``score`` after power iteration (Lin and Cohen, 2010) from the degrees.
 
-    An iteration replaces each score by the weighted mean of the neighbours' scores. Means cannot overflow and
-    scaling commutes with them, so the scores are scaled to sum to 1 only once, at the end.
+    An iteration replaces each score by the weighted mean of the neighbours' scores: scores are summed per hub and
+    the sums handed back. Means cannot overflow and scaling commutes with them, so the scores are scaled to sum to 1
+    only once, at the end.
     """
-    spark = entries.sparkSession
-    on_paper = with_totals(memberships(entries), ["paper_id"], salt_by=["entry_id"], persons="count(*)")
-    totals = {"person": "min(entry_id)", "papers": "count(*)", "degree": "sum(persons - 1)"}
-    nodes = materialise(with_totals(on_paper.where("persons > 1"), PERSON, salt_by=["entry_id"], **totals))
-    persons = nodes.where("entry_id = person")
-
-    person_pieces, hub_pieces = f"ceil(papers / {links_per_piece})", f"IF(own, 1, ceil(persons / {links_per_piece}))"
-    links = nodes.selectExpr("*", "explode(IF(entry_id = person, array(false, true), array(false))) AS own").select(
-        "person",
-        "own",
-        "degree",
-        *named(
-            hub="IF(own, person, paper_id)",
-            times="IF(own, -papers, 1)",
-            person_pieces=person_pieces,
-            person_piece=f"pmod(xxhash64(entry_id), {person_pieces})",
-            hub_pieces=hub_pieces,
-            hub_piece=f"pmod(xxhash64(entry_id), {hub_pieces})",
-        ),
+    members, names = _numbered(entries)
+    links, size = materialise_and_measure(
+        _hub_links(members, links_per_piece), pieces="max(greatest(person_pieces, hub_pieces))"
     )
-    scores = persons.selectExpr("person", f"{person_pieces} AS person_pieces", "double(degree) AS score")
+    split = (size["pieces"] or 1) > 1
+    persons = links.where("own")
+    scores, state = persons.selectExpr("person", "person_pieces AS pieces", "double(degree) AS value"), {}
     for done in range(0, iterations, _ITERATIONS_PER_PLAN):
-        query = "{scores}"
         for _ in range(min(_ITERATIONS_PER_PLAN, iterations - done)):
-            query = f"({_ITERATION % query})"
-        scores, state = materialise_and_measure(spark.sql(query, scores=scores, links=links), total="sum(score)")
-    return persons.join(scores, "person").select(*PERSON, "degree", (scores.score / state["total"]).alias("score"))
+            sums = _send(scores, links, "person", "hub", weight="1", split=split)
+            scores = _send(sums, links, "hub", "person", weight="weight", split=split)
+        scores, state = materialise_and_measure(scores, total="sum(value)")
+    described = names.join(persons.select("person", "degree"), "person").join(scores, "person")
+    return described.select(*PERSON, "degree", (scores.value / state["total"]).alias("score"))
+
+
+def _hub_links(members: DataFrame, links_per_piece: int) -> DataFrame:
+    """The links between persons and hubs, with the ``weight`` that a hub's sum has in the person's next score.
+
+    Every paper with several persons is a hub. Its sum includes the person's own score, which is no neighbour's, so
+    each person also has a hub of their ``own`` that takes it out again.
+    """
+    shared = with_totals(members.distinct(), ["paper_id"], salt_by=["person"], persons="count(*)").where("persons > 1")
+    totals = {"papers": "count(*)", "degree": "sum(persons - 1)", "first_paper": "min(paper_id)"}
+    person_pieces, hub_pieces = f"ceil(papers / {links_per_piece})", f"IF(own, 1, ceil(persons / {links_per_piece}))"
+    return (
+        with_totals(materialise(shared), ["person"], salt_by=["paper_id"], **totals)
+        .selectExpr("*", "explode(IF(paper_id = first_paper, array(false, true), array(false))) AS own")
+        .select(
+            "person",
+            "own",
+            "degree",
+            *named(
+                hub="IF(own, person, paper_id)",
+                weight="IF(own, -papers, 1) / degree",
+                person_pieces=person_pieces,
+                person_piece=f"pmod(xxhash64(paper_id), {person_pieces})",
+                hub_pieces=hub_pieces,
+                hub_piece=f"pmod(xxhash64(person), {hub_pieces})",
+            ),
+        )
+    )
+
+
+def _send(values: DataFrame, links: DataFrame, sender: str, receiver: str, *, weight: str, split: bool) -> DataFrame:
+    """Send each ``value`` along its node's links, and add up what arrives at the other end.
+
+    Unless some node is ``split``, pieces stay out of the join, which can then use the partitions of the last sum.
+    """
+    keys = _NODE_KEYS[sender]
+    if split:
+        values = values.selectExpr("*", f"explode(sequence(0, pieces - 1)) AS {sender}_piece")
+        keys = [*keys, f"{sender}_piece"]
+    arrived = links.join(values.hint("shuffle_hash"), keys).groupBy(_NODE_KEYS[receiver])
+    return arrived.agg(*named(pieces=f"max({receiver}_pieces)", value=f"sum(value * {weight})"))

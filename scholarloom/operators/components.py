@@ -1,22 +1,25 @@
 """The covariance of the features and its principal components.
 
-Each task multiplies whole blocks of rows, where Spark ML's ``PCA`` adds one outer product per row, and the tasks'
-matrices are merged stripe by stripe across the cluster. Only the finished matrix, whose size depends on the model and
-not on the data, is collected for the eigendecomposition.
+Spark ML's ``PCA`` adds one outer product per row. Here a task multiplies the vectors of its distinct texts, weighted
+by how often the texts occur together, and the tasks' matrices are merged stripe by stripe across the cluster. Only the
+finished matrix, whose size depends on the model and not on the data, is collected for the eigendecomposition.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scholarloom.functions.matrices import from_lists, to_lists
+from scholarloom.functions.matrices import from_lists, grouped_sums, to_lists
 from scholarloom.operators.embedding import Embedder
-from scholarloom.operators.vector_sums import Chunk
+from scholarloom.operators.feature_blocks import Block, FieldMeans
+from scholarloom.operators.partitioning import task_count
 
 _FEATURES_PER_STRIPE = 8
+_TASKS_PER_CORE = 4
 # Variance this small beside the squared mean is only the rounding of sums taken in different orders.
 _ROUNDING_NOISE = 1e-26
 
@@ -40,7 +43,9 @@ class Components:
 
 def covariance(rows: DataFrame, embedder: Embedder) -> DataFrame:
     """One row per ``feature`` with its ``mean`` and sample ``covariances``; none for fewer than two input rows."""
-    stripes = embedder.map_features(rows, [], _task_moments, "first int, rows bigint, mean binary, scatter binary")
+    # Every task sends a whole matrix, so their number is tied to the cluster and not to the input's files.
+    few = rows.coalesce(_TASKS_PER_CORE * task_count(rows))
+    stripes = embedder.map_blocks(few, [], _task_moments, "first int, rows bigint, mean binary, scatter binary")
     return stripes.repartition("first").mapInArrow(_merge, "feature int, mean double, covariances array<double>")
 
 
@@ -57,28 +62,40 @@ def principal_components(rows: DataFrame, embedder: Embedder) -> Components:
     return Components(axes * np.sign(largest), np.maximum(values[::-1], 0))
 
 
-def _task_moments(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+def _task_moments(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
     """A task's count, mean and scatter matrix, summed around its first row so that nothing large cancels."""
-    origin, count, total, products = None, 0, 0, 0
-    for _, features in chunks:
-        origin = features[0].copy() if origin is None else origin
-        features -= origin
-        count += len(features)
-        total += features.sum(axis=0)
-        products += features.T @ features
+    origins, count, total, products = None, 0, 0, 0
+    for block in blocks:
+        origins = origins or [field.vectors[0].copy() for field in block.fields]
+        fields = [FieldMeans(vectors - origin, texts) for (vectors, texts), origin in zip(block.fields, origins)]
+        count += len(block.rows)
+        total += np.concatenate([np.bincount(texts) @ vectors for vectors, texts in fields])
+        products += _summed_products(fields)
     if count:
-        scatter = products - np.outer(total, total / count)
-        firsts = range(0, len(origin), _FEATURES_PER_STRIPE)
+        mean, scatter = np.concatenate(origins) + total / count, products - np.outer(total, total / count)
+        firsts = range(0, len(mean), _FEATURES_PER_STRIPE)
         yield pa.record_batch(
             {
                 "first": pa.array(firsts, pa.int32()),
                 "rows": [count] * len(firsts),
-                "mean": [(origin + total / count).tobytes()] * len(firsts),
+                "mean": [mean.tobytes()] * len(firsts),
                 "scatter": [scatter[first : first + _FEATURES_PER_STRIPE].tobytes() for first in firsts],
             }
         )
 
 
+def _summed_products(fields: list[FieldMeans]) -> np.ndarray:
+    """The sum of every row's features times their transpose, two fields at a time."""
+    width = fields[0].vectors.shape[1]
+    products = np.empty((len(fields), width, len(fields), width))
+    fewest_texts_first = sorted(enumerate(fields), key=lambda numbered: len(numbered[1].vectors))
+    for (i, few), (j, many) in combinations_with_replacement(fewest_texts_first, 2):
+        beside_each_text = grouped_sums(many.vectors, many.text_of_row, few.text_of_row, len(few.vectors))
+        product = few.vectors.T @ beside_each_text
+        products[i, :, j], products[j, :, i] = product, product.T
+    return products.reshape(len(fields) * width, -1)
+
+
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine the tasks' stripes by the pairwise update of Chan, Golub and LeVeque (1979)."""
     merged = {}

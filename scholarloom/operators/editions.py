@@ -1,29 +1,31 @@
 """Merging the editions of a keyed row, so that only the latest remains."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from scholarloom.functions.sql import named
 
-Merge = Callable[[DataFrame], DataFrame]
 
-
-def latest_by(keys: Sequence[str], recency: str, **totals: str) -> Merge:
+@dataclass(frozen=True)
+class Latest:
     """A merge in which each key's row that is greatest in the ``recency`` columns wins.
 
     The columns named in ``totals`` are aggregated over all editions instead. Being an aggregation rather than a
     ranking, the merge shrinks a much-repeated key before the shuffle, and its result can be merged again.
     """
 
-    def merge(editions: DataFrame) -> DataFrame:
-        winner = {name: f"max_by({name}, ({recency}))" for name in editions.columns if name not in keys}
-        return editions.groupBy(*keys).agg(*named(**winner | totals))
-
-    return merge
+    keys: Sequence[str]
+    recency: Sequence[str]
+    totals: Mapping[str, str] = field(default_factory=dict)
 
+    def __call__(self, editions: DataFrame) -> DataFrame:
+        order = f"struct({', '.join(self.recency)})"
+        winner = {name: f"max_by({name}, {order})" for name in editions.columns if name not in self.keys}
+        return editions.groupBy(*self.keys).agg(*named(**winner | self.totals))
 
-def changes_to_merge(editions: DataFrame, merge: Merge, columns: Sequence[str]) -> DataFrame:
-    """One merged row of ``columns`` per key, followed by the rows that have a ``reason`` to be set aside."""
-    merged = merge(editions.where("reason IS NULL").select(*columns))
-    return merged.unionByName(editions.where("reason IS NOT NULL"), allowMissingColumns=True)
+    def except_set_aside(self, editions: DataFrame, origin: Sequence[str]) -> DataFrame:
+        """Merge the rows without a ``reason``. In the same pass those with one stay apart, one per ``origin``."""
+        marked = editions.selectExpr("*", f"IF(reason IS NULL, NULL, struct({', '.join(origin)})) AS _origin")
+        return replace(self, keys=[*self.keys, "_origin"])(marked).drop("_origin")

@@ -1,12 +1,12 @@
-"""Feature vectors for rows of text: each field's mean word vector, joined in field order.
+"""Applying word vectors to rows of text.
 
-Unknown tokens count as zeros in the mean, and a field without tokens gives zeros. Features are some sixty times
-larger than the text they come from, so they are handed to their consumer inside the task that makes them and become
-a Spark column only where a job asks for that.
+A row's features are some sixty times larger than its text, so they are handed to their consumer inside the task that
+makes them and become a Spark column only where a job asks for that. A vocabulary of a checked size is broadcast; a
+larger one is joined.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,22 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scholarloom.functions.matrices import from_lists, pack, segment_sums, to_lists, unit_rows
-from scholarloom.functions.sql import named
-from scholarloom.functions.text import tokens
-from scholarloom.operators.partitioning import is_small
-from scholarloom.operators.vector_sums import Chunk, ChunkConsumer, packed, sum_by_key, sum_runs
+from scholarloom.functions.matrices import from_lists, pack, to_lists, unit_rows
+from scholarloom.functions.text import tokenise
+from scholarloom.operators.feature_blocks import (
+    ROWS_PER_BLOCK,
+    Block,
+    Vocabularies,
+    embed,
+    row_features,
+    vocabularies_of,
+)
+from scholarloom.operators.vector_sums import Chunk, packed, sum_by_key, sum_runs
 from scholarloom.sources.schemas import AXES
 from scholarloom.sources.workspace import materialise
 
-# The most memory that a vocabulary may take in each Python worker. A larger one is joined instead.
-MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_DICTIONARY_ENTRY = 150
-_ROWS_PER_CHUNK = 2048
-_ROWS_PER_BLOCK = 16_384
+# The most that a broadcast vocabulary may take, counting eight bytes for each number.
+MAX_BROADCAST_BYTES = 256 * 2**20
 
-# One field's tokens with their row numbers, and its vectors followed by a row of zeros for unknown tokens.
-Vocabulary = tuple[dict[str, int], np.ndarray]
+BlockConsumer = Callable[[Iterable[Block]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class Embedder(ABC):
     width: int
 
     @abstractmethod
-    def map_features(self, rows: DataFrame, keep: Sequence[str], consume: ChunkConsumer, schema: str) -> DataFrame:
-        """Pass the ``keep`` columns and the features of the rows, whose fields must not be null, to ``consume``."""
+    def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
+        """Pass the ``keep`` columns and the vectors of the rows, whose fields must not be null, to ``consume``."""
 
     @abstractmethod
     def _folded(self, loadings: dict[str, np.ndarray]) -> "Embedder":
@@ -52,10 +54,10 @@ class Embedder(ABC):
     def features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``features``."""
 
-        def attach(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
-            return (kept.append_column("features", to_lists(features)) for kept, features in chunks)
+        def attach(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            return (kept.append_column("features", to_lists(features)) for kept, features in row_features(blocks))
 
-        return self.map_features(rows, keep, attach, f"{_declared(rows, keep)}, features array<double>")
+        return self.map_blocks(rows, keep, attach, f"{_declared(rows, keep)}, features array<double>")
 
     def project(self, rows: DataFrame, keep: Sequence[str], axes: np.ndarray) -> DataFrame:
         """The ``keep`` columns and ``x``, ``y`` and ``z``: the uncentred features' dot products with the axes.
@@ -65,13 +67,13 @@ class Embedder(ABC):
         if axes.shape != (len(AXES), len(self.fields) * self.width):
             raise ValueError(f"axes of shape {axes.shape} do not fit {len(self.fields)} vectors of {self.width} values")
 
-        def add_up(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
-            for kept, parts in chunks:
-                points = parts.reshape(len(parts), -1, len(AXES)).sum(axis=1)
+        def add_up(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            for kept, fields in blocks:
+                points = sum(field.vectors[field.text_of_row] for field in fields)
                 yield pa.record_batch([*kept.columns, *map(pa.array, points.T)], [*kept.column_names, *AXES])
 
         folded = self._folded(dict(zip(self.fields, np.split(axes.T, len(self.fields)))))
-        return folded.map_features(rows, keep, add_up, f"{_declared(rows, keep)}, x double, y double, z double")
+        return folded.map_blocks(rows, keep, add_up, f"{_declared(rows, keep)}, x double, y double, z double")
 
     def group_directions(self, rows: DataFrame, keys: Sequence[str], dtype: type) -> DataFrame:
         """Per group, its mean features scaled to length one as a packed ``vector``; zero vectors are left out.
@@ -79,28 +81,34 @@ class Embedder(ABC):
         Each task sends one sum per group, so rows of small groups are best brought together beforehand.
         """
 
+        def partial_sums(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            return packed(sum_runs(row_features(blocks)))
+
         def directions(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
             for groups, sums in chunks:
                 yield groups.append_column("vector", pack(unit_rows(sums).astype(dtype))).filter(sums.any(axis=1))
 
         schema = f"{_declared(rows, keys)}, vector binary"
-        partials = self.map_features(rows.sortWithinPartitions(*keys), keys, lambda c: packed(sum_runs(c)), schema)
+        partials = self.map_blocks(rows.sortWithinPartitions(*keys), keys, partial_sums, schema)
         return sum_by_key(partials, directions, schema)
 
+    def _needed_columns(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return rows.select(*keep, *(name for name in self.fields if name not in keep))
+
 
 @dataclass(frozen=True)
 class BroadcastEmbedder(Embedder):
     """For vocabularies of a checked size: every task gets all of it and no row is shuffled."""
 
-    vocabularies: dict[str, Vocabulary]
+    vocabularies: Vocabularies
 
-    def map_features(self, rows: DataFrame, keep: Sequence[str], consume: ChunkConsumer, schema: str) -> DataFrame:
+    def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(self.vocabularies)
-        tokenised = _tokenised(rows, keep, self.fields)
-        return tokenised.mapInArrow(lambda batches: consume(_embed(batches, keep, shared.value)), schema)
+        texts = self._needed_columns(rows, keep)
+        return texts.mapInArrow(lambda batches: consume(embed(batches, keep, shared.value)), schema)
 
     def _folded(self, loadings: dict[str, np.ndarray]) -> Embedder:
-        folded = {name: (index, vectors @ loadings[name]) for name, (index, vectors) in self.vocabularies.items()}
+        folded = {name: (tokens, vectors @ loadings[name]) for name, (tokens, vectors) in self.vocabularies.items()}
         return BroadcastEmbedder(self.fields, len(AXES), folded)
 
 
@@ -114,24 +122,29 @@ class JoinedEmbedder(Embedder):
     vectors: DataFrame
     max_broadcast_bytes: int
 
-    def map_features(self, rows: DataFrame, keep: Sequence[str], consume: ChunkConsumer, schema: str) -> DataFrame:
+    def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
         fields, width = self.fields, self.width
-        block = f"monotonically_increasing_id() DIV {_ROWS_PER_BLOCK} AS _block"
-        blocks = materialise(_tokenised(rows, keep, fields).selectExpr("*", block))
-        lists = ", ".join(f"'{name}', {name}_tokens" for name in fields)
-        needed = (
-            blocks.selectExpr("_block AS _for_block", f"stack({len(fields)}, {lists}) AS (field_name, tokens)")
-            .selectExpr("_for_block", "field_name", "explode(tokens) AS token")
-            .distinct()
-            .join(self.vectors, ["field_name", "token"])
-        )
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-        def embed_block(block_rows: pa.Table, vectors: pa.Table) -> pa.Table:
-            results = list(consume(_embed(block_rows.to_batches(), keep, _vocabularies(vectors, fields, width))))
+        def tokens_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch["_block"].unique():
+                    own = batch.filter(pc.equal(batch["_block"], block))
+                    for name in fields:
+                        used = tokenise(own[name].unique()).flatten().unique()
+                        columns = [pa.repeat(block, len(used)), pa.repeat(name, len(used)), used]
+                        yield pa.record_batch(columns, ["for_block", "field_name", "token"])
+
+        def embed_block(texts: pa.Table, vectors: pa.Table) -> pa.Table:
+            results = list(consume(embed(texts.to_batches(), keep, vocabularies_of(vectors, fields, width))))
             return pa.Table.from_batches(results) if results else nothing
 
-        return blocks.groupBy("_block").cogroup(needed.groupBy("_for_block")).applyInArrow(embed_block, schema)
+        # Block numbers follow the row order, so they are written down before anything relies on them twice.
+        block_number = f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK} AS _block"
+        blocks = materialise(self._needed_columns(rows, keep).selectExpr("*", block_number))
+        needed = blocks.mapInArrow(tokens_used, "for_block bigint, field_name string, token string").distinct()
+        delivered = needed.join(self.vectors, ["field_name", "token"])
+        return blocks.groupBy("_block").cogroup(delivered.groupBy("for_block")).applyInArrow(embed_block, schema)
 
     def _folded(self, loadings: dict[str, np.ndarray]) -> Embedder:
         width = self.width
@@ -151,49 +164,15 @@ def load_embedder(
 ) -> Embedder:
     """Check a table of ``field_name``, ``token`` and ``embedding``, and choose how to apply it by its size."""
     vectors = vectors.select("field_name", "token", "embedding")
-    if not (max_broadcast_bytes and is_small(vectors)):
-        footprint = f"sum(octet_length(token) + {_BYTES_PER_DICTIONARY_ENTRY + 8 * width})"
-        size, widths = vectors.selectExpr(footprint, "collect_set(size(embedding))").first()
-        _check_widths(widths, width)
-        if size and size > max_broadcast_bytes:
-            return JoinedEmbedder(fields, width, vectors, max_broadcast_bytes)
-    return BroadcastEmbedder(fields, width, _vocabularies(vectors.toArrow(), fields, width))
-
-
-def _check_widths(found: Iterable[int], width: int) -> None:
-    if wrong := set(found) - {width}:
-        raise ValueError(f"every embedding must have {width} values, but some have {wrong}")
+    size, misfits = vectors.selectExpr(
+        f"coalesce(sum(octet_length(token) + {8 * width}), 0)", f"count_if(size(embedding) != {width})"
+    ).first()
+    if misfits:
+        raise ValueError(f"every embedding must have {width} values, but {misfits} do not")
+    if size > max_broadcast_bytes:
+        return JoinedEmbedder(fields, width, vectors, max_broadcast_bytes)
+    return BroadcastEmbedder(fields, width, vocabularies_of(vectors.toArrow(), fields, width))
 
 
 def _declared(rows: DataFrame, names: Sequence[str]) -> str:
     return ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in names)
-
-
-def _tokenised(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    return rows.select(*keep, *named(**{f"{name}_tokens": tokens(name) for name in fields}))
-
-
-def _vocabularies(vectors: pa.Table, fields: Sequence[str], width: int) -> dict[str, Vocabulary]:
-    _check_widths(pc.list_value_length(vectors["embedding"]).unique().to_pylist(), width)
-    vocabularies = {}
-    for name in fields:
-        own = vectors.filter(pc.equal(vectors["field_name"], name))
-        index = {token: row for row, token in enumerate(own["token"].to_pylist())}
-        vocabularies[name] = index, np.vstack([from_lists(own["embedding"], width), np.zeros(width)])
-    return vocabularies
-
-
-def _embed(batches: Iterable[pa.RecordBatch], keep: Sequence[str], vocabularies: dict) -> Iterator[Chunk]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_CHUNK):
-            rows = batch.slice(start, _ROWS_PER_CHUNK)
-            means = [_mean_vectors(rows[f"{name}_tokens"], *vocabulary) for name, vocabulary in vocabularies.items()]
-            yield rows.select(keep), np.hstack(means)
-
-
-def _mean_vectors(token_lists: pa.ListArray, index: dict[str, int], vectors: np.ndarray) -> np.ndarray:
-    encoded = token_lists.flatten().dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    picks = np.array([index.get(token, -1) for token in distinct], np.int64)[encoded.indices.to_numpy()]
-    lengths = token_lists.value_lengths().to_numpy()
-    return segment_sums(vectors, picks, lengths) / np.maximum(lengths, 1.0)[:, None]

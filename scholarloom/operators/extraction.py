@@ -11,11 +11,11 @@ JSON documents and typed records are first brought to one flat form, so each ext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.functions import variants
 from scholarloom.functions.articles import as_extracted, original_or_empty
 from scholarloom.functions.authors import affiliation, author_name, has_affiliation
 from scholarloom.functions.sql import first_that_applies, named, struct
-from scholarloom.sources.json_documents import ARTICLE_ID_PATH, AUTHOR_GROUP_PATH, PATHS, at, parse_documents
+from scholarloom.sources import json_documents
+from scholarloom.sources.json_documents import ARTICLE_ID_PATH, AUTHOR_GROUP_PATH, PATHS
 from scholarloom.sources.schemas import ARTICLE_FIELDS, JOURNAL_FIELDS
 
 # Where a typed record holds each field.
@@ -48,11 +48,6 @@ def record_fields(records: DataFrame) -> DataFrame:
     return records.select("*", *named(**RECORD_FIELDS))
 
 
-def record_subset(*names: str) -> str:
-    """A struct of just the named flat fields of a typed ``record``."""
-    return struct(**{name: f"record.{RECORD_FIELDS[name]}" for name in names})
-
-
 def flat_records(fields: DataFrame) -> DataFrame:
     """The flat form of rows from :func:`record_fields`."""
     return _with(fields, **{name: as_extracted(name) for name in ARTICLE_FIELDS})
@@ -60,13 +55,13 @@ def flat_records(fields: DataFrame) -> DataFrame:
 
 def _document_fields(documents: DataFrame, *, missing: str, empty: str) -> DataFrame:
     fields = _with(
-        parse_documents(documents),
-        article_id=f"string({at(ARTICLE_ID_PATH)})",
-        **{name: variants.scalar_text(at(PATHS[name]), missing=missing, empty=empty) for name in ARTICLE_FIELDS},
-        titles=variants.tagged_entries(at(PATHS["titles"])),
-        abstracts=variants.tagged_entries(at(PATHS["abstracts"])),
-        authors=variants.entry_texts(at(PATHS["authors"])),
-        has_author_group=variants.has_keys(at(AUTHOR_GROUP_PATH)),
+        json_documents.parse_documents(documents),
+        article_id=json_documents.value_at(ARTICLE_ID_PATH, "string"),
+        **{name: json_documents.scalar_text(PATHS[name], missing=missing, empty=empty) for name in ARTICLE_FIELDS},
+        titles=json_documents.tagged_entries(PATHS["titles"]),
+        abstracts=json_documents.tagged_entries(PATHS["abstracts"]),
+        authors=json_documents.entry_texts(PATHS["authors"]),
+        has_author_group=json_documents.has_keys(AUTHOR_GROUP_PATH),
     )
     return set_aside(fields, unreadable="NOT readable").drop("json", "readable")
 

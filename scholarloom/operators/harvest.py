@@ -1,36 +1,36 @@
 """From landed responses to the records that they deliver.
 
-Bodies are by far the largest column. They are parsed where they are scanned, and the stop rule is worked out apart
-from them on a few narrow columns, so only what a job keeps of a page is ever shuffled.
+Bodies are by far the largest column, so the stop rule is worked out apart from them on a few narrow ones. Copies of a
+response may lie anywhere, which takes one shuffle to resolve. A job that keeps little of a page parses before that
+shuffle; a job that keeps whole records parses after it, and so only the pages that count.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scholarloom.functions.sql import first_that_applies, named
 from scholarloom.operators.crawl import SUCCEEDED, accepted_pages, counted_pages
 from scholarloom.operators.partitioning import spread
-from scholarloom.sources.xml_pages import parse_pages
+from scholarloom.sources import xml_pages
+from scholarloom.sources.xml_documents import convert_pages
 
 
-def _parse_successes(responses: DataFrame) -> DataFrame:
-    """Parse the bodies of successful responses only; the untouched body stays as ``landed_body``."""
+def _judge_successes(responses: DataFrame) -> DataFrame:
+    """Parse the envelopes of successful responses only; the untouched body stays as ``landed_body``."""
     landed = spread(responses).withColumnRenamed("body", "landed_body")
-    return parse_pages(landed.select("*", *named(body=f"IF({SUCCEEDED}, landed_body, NULL)")))
+    successes = landed.select("*", *named(body=f"IF({SUCCEEDED}, landed_body, NULL)"))
+    return xml_pages.parse_pages(successes, xml_pages.RECORD_COUNT_ONLY)
 
 
 def page_summaries(responses: DataFrame) -> DataFrame:
     """The counted pages with their ``total`` and ``record_count``, which are null for failed and unreadable ones."""
-    parsed = _parse_successes(responses)
-    return counted_pages(parsed.select("search_id", "page", "response_id", "status", "total", "record_count"))
+    judged = _judge_successes(responses)
+    return counted_pages(judged.select("search_id", "page", "response_id", "status", "total", "record_count"))
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """One row per response with the ``reason`` why it is unusable, if it is, and then also its ``body``."""
     failure = first_that_applies(no_answer="status IS NULL", http_error=f"NOT {SUCCEEDED}")
-    judged = _parse_successes(responses).select(
+    judged = _judge_successes(responses).select(
         "response_id",
         "total",
         *named(
@@ -43,38 +43,44 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
     return judged.groupBy("response_id").agg(*named(**alike, deliveries="count(*)"))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the parsed pages, with its ``record_pos``, and one for each page that has a ``reason``."""
-    kept = [name for name in pages.columns if name not in ("records", "body")]
-    return (
-        pages.select(*kept, "records", *named(body="IF(reason IS NULL, NULL, body)"))
-        .selectExpr(*kept, "body", "posexplode_outer(records) AS (record_pos, record)")
-        .where("record_pos IS NOT NULL OR reason IS NOT NULL")
-        .select(*kept, "body", "record_pos", "record.*")
-    )
+def _once_each(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
+    return deliveries.dropDuplicates(["response_id"]).join(pages.select("response_id"), "response_id", "left_semi")
 
 
-def harvested_records(
-    responses: DataFrame,
-    parse: Callable[[DataFrame], DataFrame] = parse_pages,
-    *,
-    keep: str = "record",
-    pages: DataFrame | None = None,
-) -> DataFrame:
-    """The records of the accepted pages, each page once, as :func:`page_records` gives them.
-
-    ``keep`` is a struct expression over ``record`` that leaves out what the job does not need before the shuffle.
-    ``pages`` narrows the harvest to some of the accepted pages.
-    """
-    wanted = accepted_pages(responses) if pages is None else pages
-    parsed = parse(spread(responses.where("status = 200"))).withColumns(
-        {"records": F.expr(f"transform(records, record -> {keep})"), "body": F.expr("IF(reason IS NULL, NULL, body)")}
-    )
-    once = parsed.dropDuplicates(["response_id"]).join(wanted.select("response_id"), "response_id", "left_semi")
-    return page_records(once)
+def accepted_responses(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """The response of each accepted page, once. ``pages`` narrows this to some of the accepted pages."""
+    return _once_each(responses.where("status = 200"), accepted_pages(responses) if pages is None else pages)
 
 
 def pending_pages(accepted: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """The accepted pages that a store has neither taken records from nor set aside in this very attempt."""
     unstored = accepted.join(stored.select("search_id", "page").distinct(), ["search_id", "page"], "left_anti")
     return unstored.join(quarantined.select("response_id"), "response_id", "left_anti")
+
+
+def _without_readable_bodies(parsed: DataFrame) -> DataFrame:
+    others = [name for name in parsed.columns if name != "body"]
+    return parsed.selectExpr(*others, "IF(reason IS NULL, NULL, body) AS body")
+
+
+def _one_row_per_record(pages: DataFrame) -> DataFrame:
+    """A row for each ``record`` with its ``record_pos``, and one for each page that has a ``reason``."""
+    records = pages.selectExpr("*", "posexplode_outer(records) AS (record_pos, record)").drop("records")
+    return records.where("record_pos IS NOT NULL OR reason IS NOT NULL")
+
+
+def typed_records(pages: DataFrame) -> DataFrame:
+    """The pages' records in the typed store's schema. An unreadable page gives one row with its ``reason``."""
+    return xml_pages.typed_records(_one_row_per_record(_without_readable_bodies(xml_pages.parse_pages(pages))))
+
+
+def documents(pages: DataFrame) -> DataFrame:
+    """The pages' records as ``article_id`` and JSON ``doc``. An unreadable page gives one row with its ``reason``."""
+    return _one_row_per_record(_without_readable_bodies(convert_pages(pages))).select("*", "record.*").drop("record")
+
+
+def accepted_author_fields(responses: DataFrame) -> DataFrame:
+    """The accepted pages' records, as just the article fields and ``authors``, and their unreadable pages."""
+    parsed = xml_pages.parse_pages(spread(responses.where("status = 200")), xml_pages.RECORD_AUTHORS)
+    accepted = _once_each(_without_readable_bodies(parsed), accepted_pages(responses))
+    return xml_pages.author_fields(_one_row_per_record(accepted))

@@ -1,6 +1,6 @@
 """Fitting cluster centres and assigning points to them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, double, named, struct
+from scholarloom.functions.sql import array, double, named
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import AXES, INPUTS
 
@@ -47,8 +47,31 @@ class Centres:
         return local_frame(spark, INPUTS["saved_centres"], list(self.ids), self.places.tolist())
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add each point's nearest ``centre_id``, that ``centre``, and its ``distance`` and ``cost`` (the square)."""
-        return assign_to_each(points, [self]).drop("model")
+        """Add each point's nearest ``centre_id``, that ``centre``, and its ``distance`` and ``cost`` (the square).
+
+        Ties go to the lowest id. The places enter the plan as data rather than as constants in the arithmetic, so the
+        generated code is compiled once and reused while the centres move.
+        """
+        width, slots = len(self.axes), range(max(len(self.ids), 1))
+        places = f"CAST({array(map(double, self.places.ravel()))} AS array<double>)"
+        costs = {
+            f"_cost{slot}": squared_distance(self.axes, [f"get(_places, {slot * width + at})" for at in range(width)])
+            for slot in slots
+        }
+        lowest = f"least(NULL, {', '.join(costs)})"
+        nearest = f"CASE {lowest} {' '.join(f'WHEN _cost{slot} THEN {slot}' for slot in slots)} END"
+        return (
+            points.selectExpr("*", f"explode(array({places})) AS _places")
+            .select("*", *named(**costs))
+            .selectExpr("*", f"{lowest} AS cost", f"{nearest} AS _slot")
+            .selectExpr(
+                *points.columns,
+                f"bigint(get({array(f'{id_}L' for id_ in self.ids)}, _slot)) AS centre_id",
+                f"slice(_places, _slot * {width} + 1, {width}) AS centre",
+                "sqrt(cost) AS distance",
+                "cost",
+            )
+        )
 
 
 def valid_points(points: DataFrame) -> DataFrame:
@@ -58,40 +81,9 @@ def valid_points(points: DataFrame) -> DataFrame:
     return points.where(f"size(pca_features) = {len(AXES)}").select("point_id", *coordinates).where(finite)
 
 
-def doubles(values: np.ndarray) -> str:
-    """A flat array literal."""
-    return f"CAST({array(map(double, np.ravel(values)))} AS array<double>)"
-
-
-def squared_distance(axes: Sequence[str], places: str, index: int) -> str:
-    """From a row's point to one of the places in a flat array; null if the array has fewer places."""
-    return " + ".join(f"pow({axis} - get({places}, {index * len(axes) + at}), 2)" for at, axis in enumerate(axes))
-
-
-def assign_to_each(points: DataFrame, models: Sequence[Centres]) -> DataFrame:
-    """:meth:`Centres.assign` for several sets of centres in one pass, told apart by their index ``model``.
-
-    Ties go to the lowest id. The centres enter the plan as data rather than as constants in the arithmetic, so the
-    generated code is compiled once and reused while they move.
-    """
-    axes, slots = models[0].axes, range(max(1, *(len(model.ids) for model in models)))
-    rows = array(
-        struct(model=str(at), _ids=array([*(f"{id_}L" for id_ in model.ids), "0L"]), _places=doubles(model.places))
-        for at, model in enumerate(models)
-    )
-    measured = points.selectExpr("*", f"inline({rows})").selectExpr(
-        "*", *(f"{squared_distance(axes, '_places', slot)} AS _cost{slot}" for slot in slots)
-    )
-    cost = f"least(NULL, {', '.join(f'_cost{slot}' for slot in slots)})"
-    nearest = f"CASE {cost} {' '.join(f'WHEN _cost{slot} THEN {slot}' for slot in slots)} END"
-    return measured.selectExpr("*", f"{cost} AS cost", f"{nearest} AS _slot").selectExpr(
-        *points.columns,
-        "model",
-        "_ids[_slot] AS centre_id",
-        f"slice(_places, _slot * {len(axes)} + 1, {len(axes)}) AS centre",
-        "sqrt(cost) AS distance",
-        "cost",
-    )
+def squared_distance(point: Iterable[str], place: Iterable[str]) -> str:
+    """Between two points, each given as expressions for its coordinates."""
+    return " + ".join(f"pow({here} - {there}, 2)" for here, there in zip(point, place))
 
 
 def scatter_rows(points: DataFrame, centres: Centres) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from scholarloom.functions.sql import array, named
 from scholarloom.operators.kmeans import Centres
 
-# A batch may hold many half-lives of points, so it is aged in this many slices of about equal size.
+# A batch may hold many half-lives of points, so it is aged in this many equal ranges of ids.
 _SLICES = 32
 
 
@@ -20,9 +20,8 @@ def follow_points(
 
     Returns the new centres, their new weights and the number of points that each was given.
     """
-    shares = array(f"{slice_} / {_SLICES}" for slice_ in range(1, _SLICES))
-    bounds = batch.selectExpr(f"approx_percentile(point_id, {shares})").first()[0] or []
-    slice_of = " + ".join(["0", *(f"int(point_id > {bound}L)" for bound in bounds)])
+    first, last = (id_ or 0 for id_ in batch.selectExpr("min(point_id)", "max(point_id)").first())
+    slice_of = f"int((point_id - {first}L) DIV {(last - first) // _SLICES + 1}L)"
     summaries = (
         centres.assign(batch)
         .groupBy("centre_id", *named(slice=slice_of))

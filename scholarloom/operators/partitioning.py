@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
+from scholarloom.functions.sql import named, struct
 from scholarloom.sources.workspace import materialise
 
+# A group of up to this many rows does no harm in one task, however small the table is.
+SMALL_GROUP_ROWS = 1000
+MAX_BROADCAST_ROWS = 500_000
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -18,44 +21,41 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(at).stats().sizeInBytes() for at in range(scans.size())) <= limit
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores ahead of costly per-row work. A scan with enough splits is left as it is."""
+    """Deal a scan out to all cores ahead of costly per-row work, if its splits would leave half of them idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
-
-
-def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
-    return rows.select("*", *named(_salt=f"pmod(xxhash64({', '.join(salt_by)}), {task_count(rows)})"))
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], /, *, salt_by: Sequence[str], **totals: str) -> DataFrame:
     """Add aggregates over each row's group, like a window over ``keys`` that never gathers a large group.
 
-    The totals are aggregated map-side first and joined back on the keys and a salt. Each group's totals are copied
-    only to the salts that its rows have, so small groups pay nothing for the large ones. Keys must not be null, and
-    ``salt_by`` should tell the rows of a group apart.
+    The largest groups, at most one per task, are aggregated map-side and get their totals by broadcast; their rows
+    pass the window salted. Any other group holds less than one task's share of the rows, so the window can take it
+    whole. ``salt_by`` should tell the rows of a group apart. The rows are computed twice.
     """
-    if is_small(rows):
-        window = f"OVER (PARTITION BY {', '.join(keys)})"
-        return rows.select("*", *named(**{name: f"{total} {window}" for name, total in totals.items()}))
-    salted = _salted(rows, salt_by)
-    groups = salted.groupBy(*keys).agg(*named(**totals, _salts="collect_set(_salt)"))
-    copies = groups.selectExpr(*keys, *totals, "explode(_salts) AS _salt")
-    return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *totals)
+    largest = (
+        rows.groupBy(*keys)
+        .agg(*named(_rows="count(*)", _totals=struct(**totals)))
+        .where(f"_rows > {SMALL_GROUP_ROWS}")
+        .orderBy(F.desc("_rows"))
+        .limit(task_count(rows))
+    )
+    salt = f"IF(_rows IS NULL, 0, xxhash64({', '.join(salt_by)})) AS _salt"
+    window = f"OVER (PARTITION BY {', '.join(keys)}, _salt)"
+    chosen = {name: f"IF(_rows IS NULL, {total} {window}, _totals.{name})" for name, total in totals.items()}
+    salted = rows.join(F.broadcast(largest), list(keys), "left").selectExpr("*", salt)
+    return salted.select(*rows.columns, *named(**chosen))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key: broadcast if it is small, else salted like :func:`with_totals`."""
-    if is_small(table):
+    """Left-join a narrow table with one row per key: by broadcast if a count shows it small, else on a salted key.
+
+    A row of the table is copied only to the salts that ask for it, so rare keys pay nothing for the frequent ones.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = _salted(rows, salt_by)
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(salt_by)}), {task_count(rows)}) AS _salt")
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
@@ -82,7 +82,7 @@ def index_per_group(rows: DataFrame, key: str, order: Sequence[str], name: str)
     runs = placed.groupBy(key, "_part").agg(*named(_rows="count(*)", _first="min(_at)"))
     before = f"sum(_rows) OVER (PARTITION BY {key} ORDER BY _part) - _rows"
     offsets = runs.select(key, "_part", *named(_offset=f"{before} - _first"))
-    return placed.join(offsets, [key, "_part"]).select(*rows.columns, *named(**{name: "_at + _offset"}))
+    return placed.join(offsets, [key, "_part"]).selectExpr(*rows.columns, f"_at + _offset AS {name}")
 
 
 def with_fresh_ids(rows: DataFrame, name: str, *, above: int) -> DataFrame:
@@ -92,4 +92,4 @@ def with_fresh_ids(rows: DataFrame, name: str, *, above: int) -> DataFrame:
     """
     tasks = task_count(rows)
     place = f"(monotonically_increasing_id() & {2**_ROW_BITS - 1})"
-    return rows.coalesce(tasks).select("*", *named(**{name: f"{above}L + 1 + {place} * {tasks} + spark_partition_id()"}))
+    return rows.coalesce(tasks).selectExpr("*", f"{above}L + 1 + {place} * {tasks} + spark_partition_id() AS {name}")

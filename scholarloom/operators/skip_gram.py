@@ -5,6 +5,9 @@ without a minimum count soon outgrow. For a single pass neither is needed. A tok
 token, so each shard of sentences can train the tokens it holds from the same start as every other shard, and a
 shuffle by token averages the results. All fields train in one job, each with a model of its own.
 
+Equal sentences are counted before the shuffle and enter the gradient with that weight, so a journal that fills a
+third of the table costs no more than any other.
+
 The objective is skip-gram with negative sampling (Mikolov et al., 2013), in small batches that share their negative
 samples (Ji et al., 2016). Shards depend only on the texts and the seed, so neither row order nor the size of the
 cluster changes the vectors.
@@ -14,6 +17,8 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +26,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from scholarloom.functions.matrices import contiguous, pack, to_lists
-from scholarloom.functions.sql import named
+from scholarloom.functions.sql import named, string
+from scholarloom.functions.text import tokens
 from scholarloom.operators.partitioning import task_count
 from scholarloom.operators.vector_sums import Chunk, sum_by_key
-from scholarloom.operators.vocabulary import distinct_texts
+from scholarloom.operators.vocabulary import stacked
 from scholarloom.sources.workspace import materialise_and_measure
 
 TOKEN_VECTORS = "field_name string, token string, occurrences bigint, embedding array<float>"
 
-# A small corpus is still cut into this many shards, as long as each keeps a tenth of the usual size.
-_SMALL_CORPUS_SHARDS = 8
-# Copies of a sentence stay in one shard up to this number; beyond it they are dealt out to several.
-_COPIES_PER_SHARD = 16
+# A small field is still cut into this many shards, as long as each keeps a tenth of the usual size.
+_SMALL_FIELD_SHARDS = 8
+# The copies of a sentence are trained one by one up to this number, and beyond it in this many equal bundles.
+_BUNDLES_PER_SENTENCE = 16
 _PAIRS_PER_STEP = 256
 _NEGATIVES_PER_STEP = 32
 # A very frequent token collects many updates in one step; this bound on their sum keeps it from diverging.
@@ -51,55 +57,61 @@ class SkipGram:
     shard_tokens: int = 500_000
 
 
-def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = SkipGram()) -> DataFrame:
-    """One pass over every row's tokens, giving each token of each field its ``occurrences`` and ``embedding``."""
-    # A sentence of one token teaches nothing, so it costs the same however many copies it has.
-    work = "IF(size(tokens) > 1, size(tokens) * copies, 1)"
-    sentences, size = materialise_and_measure(distinct_texts(rows, fields).drop("text"), work=f"sum({work})")
-    share = (size["work"] or 1) / settings.shard_tokens
-    shards = max(math.ceil(share), min(math.ceil(10 * share), _SMALL_CORPUS_SHARDS))
+class Pairs(NamedTuple):
+    """Words and their neighbours as token numbers, in training order, and the copies that each pair stands for."""
 
-    def train(shard: pa.Table) -> pa.Table:
-        names = shard["field_name"].unique()
-        return pa.concat_tables(_train_shard(shard.filter(pc.field("field_name") == name), settings) for name in names)
+    centres: np.ndarray
+    contexts: np.ndarray
+    weights: np.ndarray
 
+
+def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = SkipGram()) -> DataFrame:
+    """One pass over every row's tokens, giving each token of each field its ``occurrences`` and ``embedding``."""
+    counted = (
+        stacked(rows, fields)
+        .groupBy("field_name", "text")
+        .agg(*named(copies="count(*)"))
+        .groupBy("field_name", *named(tokens=tokens("text")))
+        .agg(*named(copies="sum(copies)"))
+    )
+    # A token without neighbours has nothing to learn, but its vector takes about as long as one that has.
+    work = f"IF(size(tokens) > 1, size(tokens) * least(copies, {_BUNDLES_PER_SENTENCE}), {_BUNDLES_PER_SENTENCE})"
+    sentences, work_by_field = materialise_and_measure(
+        counted, **{name: f"sum(IF(field_name = {string(name)}, {work}, 0))" for name in fields}
+    )
+    shard_counts = [_shard_count(work_by_field[name] or 0, settings) for name in fields]
+    shard = " ".join(
+        f"WHEN {string(name)} THEN {first} + int(pmod(xxhash64(tokens, {settings.seed}), {count}))"
+        for name, first, count in zip(fields, accumulate(shard_counts, initial=0), shard_counts)
+    )
     trained = (
-        _deal(sentences, shards, settings.seed)
-        .repartitionById(min(shards, task_count(rows)), "shard")
+        sentences.selectExpr("*", f"CASE field_name {shard} END AS shard")
+        .repartitionById(min(sum(shard_counts), 4 * task_count(rows)), "shard")
         .groupBy("shard")
-        .applyInArrow(train, "field_name string, token string, vector binary")
+        .applyInArrow(lambda shard: _train_shard(shard, settings), "field_name string, token string, vector binary")
     )
     return sum_by_key(trained, _average, TOKEN_VECTORS)
 
 
-def _deal(sentences: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Assign sentences to shards, dividing the copies of a frequent one among as many shards as it can fill."""
-    merged = sentences.groupBy("field_name", "tokens").agg(*named(copies="sum(copies)"))
-    sized = merged.selectExpr("*", f"int(least(ceil(copies / {_COPIES_PER_SHARD}), {shards})) AS hands")
-    return sized.selectExpr("*", "explode(sequence(0, hands - 1)) AS hand").select(
-        "field_name",
-        "tokens",
-        *named(
-            copies="(copies + hand) DIV hands",
-            shard=f"int((pmod(xxhash64(field_name, tokens, {seed}), {shards}) + hand) % {shards})",
-        ),
-    )
+def _shard_count(work: int, settings: SkipGram) -> int:
+    share = work / settings.shard_tokens
+    return max(1, math.ceil(share), min(math.ceil(10 * share), _SMALL_FIELD_SHARDS))
 
 
 def _train_shard(sentences: pa.Table, settings: SkipGram) -> pa.Table:
-    """Train one field's sentences of one shard. Each token leaves as its weighted vector, weight and occurrences."""
+    """Train one shard of one field. Each token leaves as its weighted vector, that weight and its occurrences."""
     field, shard = sentences["field_name"][0].as_py(), sentences["shard"][0].as_py()
-    sentences = sentences.take(pc.sort_indices(pc.binary_join(sentences["tokens"], " ")))
+    sentences = sentences.append_column("text", pc.binary_join(sentences["tokens"], " ")).sort_by("text")
     encoded = contiguous(sentences["tokens"]).flatten().dictionary_encode()
     vocabulary, words = encoded.dictionary, encoded.indices.to_numpy()
     lengths, copies = pc.list_value_length(sentences["tokens"]).to_numpy(), sentences["copies"].to_numpy()
 
     random = np.random.default_rng([settings.seed, shard])
-    centres, contexts = _pairs(words, lengths, copies, settings.window, random)
-    pair_counts = np.bincount(centres, minlength=len(vocabulary))
+    pairs = _pairs(words, lengths, copies, settings.window, random)
+    pair_counts = np.bincount(pairs.centres, pairs.weights, minlength=len(vocabulary))
     vectors, outputs = _starting_vectors(field, vocabulary.to_pylist(), settings)
-    if len(centres):
-        _descend(vectors, outputs, centres, contexts, pair_counts**0.75, settings, random)
+    if pair_counts.any():
+        _descend(vectors, outputs, pairs, pair_counts**0.75, settings, random)
 
     # The trace of weight lets a token that never has a neighbour keep its starting vector.
     weights = pair_counts + 1e-9
@@ -125,55 +137,55 @@ def _starting_vectors(field: str, vocabulary: list[str], settings: SkipGram) ->
     return noise[:, 0] / width, noise[:, 1] * math.sqrt(12 / width)
 
 
-def _pairs(
-    words: np.ndarray, lengths: np.ndarray, copies: np.ndarray, window: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every word of every copy with its neighbours within a random reach, sentences in random order."""
-    order = random.permutation(np.repeat(np.arange(len(lengths)), np.where(lengths > 1, copies, 0)))
+def _pairs(words: np.ndarray, lengths: np.ndarray, copies: np.ndarray, window: int, random: np.random.Generator) -> Pairs:
+    """Every word of every bundle of copies with its neighbours within a random reach, bundles in random order."""
+    bundles = np.minimum(copies, _BUNDLES_PER_SENTENCE)
+    order = random.permutation(np.repeat(np.arange(len(lengths)), np.where(lengths > 1, bundles, 0)))
     spans = lengths[order]
-    place = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
-    text = words[np.repeat((np.cumsum(lengths) - lengths)[order], spans) + place]
+    sentence = np.repeat(order, spans)
+    place = np.arange(len(sentence)) - np.repeat(np.cumsum(spans) - spans, spans)
+    text = words[(np.cumsum(lengths) - lengths)[sentence] + place]
 
     reach = random.integers(1, window + 1, len(text))
-    back, ahead = np.minimum(reach, place), np.minimum(reach, np.repeat(spans, spans) - 1 - place)
+    back, ahead = np.minimum(reach, place), np.minimum(reach, lengths[sentence] - 1 - place)
     offsets = np.r_[-window:0, 1 : window + 1]
     at, offset = np.nonzero((offsets >= -back[:, None]) & (offsets <= ahead[:, None]))
-    return text[at], text[at + offsets[offset]]
+    return Pairs(text[at], text[at + offsets[offset]], (copies / bundles)[sentence[at]])
 
 
 def _descend(
     vectors: np.ndarray,
     outputs: np.ndarray,
-    centres: np.ndarray,
-    contexts: np.ndarray,
+    pairs: Pairs,
     noise: np.ndarray,
     settings: SkipGram,
     random: np.random.Generator,
 ) -> None:
     """Move both sets of vectors, in place, through one pass of gradient descent whose step shrinks to nothing."""
-    starts = range(0, len(centres), _PAIRS_PER_STEP)
+    starts = range(0, len(pairs.centres), _PAIRS_PER_STEP)
     drawn = random.choice(len(noise), (len(starts), _NEGATIVES_PER_STEP), p=noise / noise.sum())
     for start, negatives in zip(starts, drawn):
-        batch = slice(start, start + _PAIRS_PER_STEP)
-        rows, row_of = np.unique(centres[batch], return_inverse=True)
-        columns, column_of = np.unique(np.append(negatives, contexts[batch]), return_inverse=True)
+        centres, contexts, weights = (column[start : start + _PAIRS_PER_STEP] for column in pairs)
+        rows, row_of = np.unique(centres, return_inverse=True)
+        columns, column_of = np.unique(np.append(negatives, contexts), return_inverse=True)
         negative_of, context_of = column_of[: len(negatives)], column_of[len(negatives) :]
 
-        seen = np.bincount(row_of * len(columns) + context_of, minlength=len(rows) * len(columns))
+        seen = np.bincount(row_of * len(columns) + context_of, weights, len(rows) * len(columns))
         seen = seen.astype(np.float32).reshape(len(rows), len(columns))
         per_pair = np.bincount(negative_of, minlength=len(columns)) * (settings.negatives / len(negatives))
-        unseen = np.outer(np.bincount(row_of).astype(np.float32), per_pair.astype(np.float32))
+        unseen = np.outer(seen.sum(axis=1), per_pair.astype(np.float32))
 
         left, right = vectors[rows], outputs[columns]
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.T))
-        gradient = (seen - (seen + unseen) * belief) * (settings.step * (1 - start / len(centres)))
-        vectors[rows] = left + _clipped(gradient @ right)
-        outputs[columns] = right + _clipped(gradient.T @ left)
+        gradient = (seen - (seen + unseen) * belief) * settings.step
+        remaining = 1 - start / len(pairs.centres)
+        vectors[rows] = left + _clipped(gradient @ right, remaining)
+        outputs[columns] = right + _clipped(gradient.T @ left, remaining)
 
 
-def _clipped(moves: np.ndarray) -> np.ndarray:
+def _clipped(moves: np.ndarray, scale: float) -> np.ndarray:
     lengths = np.sqrt(np.einsum("ij,ij->i", moves, moves))
-    return moves * (_LONGEST_MOVE / np.maximum(lengths, _LONGEST_MOVE))[:, None]
+    return moves * (scale * _LONGEST_MOVE / np.maximum(lengths, _LONGEST_MOVE))[:, None]
 
 
 def _average(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:

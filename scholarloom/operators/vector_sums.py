@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from scholarloom.functions.matrices import pack, segment_sums, unpack
+from scholarloom.functions.matrices import grouped_sums, pack, unpack
 
 # Some rows' columns, and a matrix with one vector for each of those rows.
 Chunk = tuple[pa.RecordBatch, np.ndarray]
@@ -19,8 +19,8 @@ def sum_runs(chunks: Iterable[Chunk]) -> Iterator[Chunk]:
     held_keys, held_sums = None, None
     for keys, vectors in chunks:
         changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in keys.columns]
-        starts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
-        sums = segment_sums(vectors, np.arange(len(keys)), np.diff(starts, append=len(keys)))
+        starts_run = np.append(True, np.any(changes, axis=0))
+        sums = grouped_sums(vectors, np.arange(len(keys)), np.cumsum(starts_run) - 1, starts_run.sum())
         if held_keys is not None:
             finished = len(held_keys)
             if held_keys[-1:].equals(keys[:1]):
@@ -28,7 +28,7 @@ def sum_runs(chunks: Iterable[Chunk]) -> Iterator[Chunk]:
                 finished -= 1
             if finished:
                 yield held_keys[:finished], held_sums[:finished]
-        held_keys, held_sums = keys.take(starts), sums
+        held_keys, held_sums = keys.filter(starts_run), sums
     if held_keys is not None:
         yield held_keys, held_sums
 

@@ -34,11 +34,10 @@ def with_every_field(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 def token_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and token, its ``occurrences`` and the number of ``entries`` that have it."""
     # The distinct tokens follow the full list, so that one explode serves both counts.
-    listed = distinct_texts(rows, fields).selectExpr(
-        "field_name", "copies", "size(tokens) AS length", "concat(tokens, array_distinct(tokens)) AS twice"
-    )
+    listed = "posexplode(concat(tokens, array_distinct(tokens))) AS (at, token)"
     return (
-        listed.selectExpr("*", "posexplode(twice) AS (at, token)")
+        distinct_texts(rows, fields)
+        .selectExpr("field_name", "copies", "size(tokens) AS length", listed)
         .groupBy("field_name", "token")
         .agg(*named(occurrences="sum(IF(at < length, copies, 0))", entries="sum(IF(at < length, 0, copies))"))
     )

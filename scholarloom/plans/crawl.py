@@ -6,6 +6,7 @@ from scholarloom.operators import crawl
 from scholarloom.operators.harvest import page_summaries, response_verdicts
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.tables import Output
+from scholarloom.sources.workspace import materialise
 
 # Placeholders for the service's address and key, which real runs pass in.
 DEFAULT_BASE_URL = "https://api.example.invalid/search"
@@ -31,7 +32,7 @@ def request_plan(
 
 def resume_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the pages that a stopped crawl still has to fetch: the missing, failed and unreadable ones."""
-    pages = page_summaries(read_table(spark, source, "api_responses"))
+    pages = materialise(page_summaries(read_table(spark, source, "api_responses")))
     remaining = crawl.unfinished_pages(read_table(spark, source, "keyword_searches"), pages)
     return Output(spark, output).publish("remaining_requests", remaining)
 

@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from scholarloom.functions.articles import original_text, unfilled
 from scholarloom.functions.authors import affiliation, author_name
 from scholarloom.functions.sql import array, named, struct
-from scholarloom.operators.editions import latest_by
+from scholarloom.operators import harvest
+from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import (
     article_rows,
     author_rows,
     flat_documents,
     flat_records,
     record_fields,
-    record_subset,
     set_aside,
     with_originals,
 )
-from scholarloom.operators.harvest import harvested_records
 from scholarloom.operators.partitioning import spread
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.schemas import (
@@ -34,7 +33,6 @@ from scholarloom.sources.schemas import (
     TEXT_FIELDS,
 )
 from scholarloom.sources.tables import Output, Table
-from scholarloom.sources.xml_documents import convert_pages
 
 _ALL_AUTHORS = "transform(authors, entry -> coalesce(entry, ''))"
 
@@ -77,15 +75,14 @@ def harvest_to_author_rows(spark: SparkSession, source: str, output: str | None
         f"{RECORD_ORIGIN}, {AUTHOR_ROW}",
         f"{QUARANTINED_PAGE}, {rejected_record}, authors array<string>",
     )
-    responses = read_table(spark, source, "api_responses")
-    records = harvested_records(responses, keep=record_subset(*ARTICLE_FIELDS, "authors"))
+    records = harvest.accepted_author_fields(read_table(spark, source, "api_responses"))
     return table.replace(author_rows(flat_records(records), affiliated_only=True)).read()
 
 
 def harvest_to_article_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Make the article table of :func:`extract_article_rows` straight from landed responses."""
     table = Output(spark, output).table("harvested_article_rows", f"{RECORD_ORIGIN}, {ARTICLE_ROW}", QUARANTINED_PAGE)
-    documents = harvested_records(read_table(spark, source, "api_responses"), convert_pages)
+    documents = harvest.documents(harvest.accepted_responses(read_table(spark, source, "api_responses")))
     return table.replace(article_rows(flat_documents(documents))).read()
 
 
@@ -152,7 +149,7 @@ def refresh_author_rows(
     A first run loads the earlier records beforehand. The table holds an article's authors as one list, so a newer
     edition inserts, replaces and deletes its author rows in one step, even if it has no authors at all.
     """
-    merge = latest_by(["article_id"], "stored_at, record_id")
+    merge = Latest(["article_id"], ["stored_at", "record_id"])
     table = Output(spark, output).table(
         "current_authors",
         """article_id string NOT NULL, stored_at timestamp_ntz, record_id bigint,

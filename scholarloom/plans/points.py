@@ -1,5 +1,7 @@
 """Clustering reduced author points, judging the clusters and preparing them for a plot."""
 
+from itertools import chain
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,27 +65,24 @@ def refine_saved_centres(spark: SparkSession, source: str, output: str | None =
 
 def cluster_silhouette(spark: SparkSession, source: str) -> DataFrame:
     """Judge the saved centres by the exact silhouette of all points, per cluster and overall."""
-    judged = silhouettes(_points(spark, source), [_saved_centres(spark, source)])
+    judged = silhouettes(_points(spark, source), _saved_centres(spark, source))
     return judged.select("centre_id", "points", "silhouette", "overall")
 
 
 def cluster_count_sweep(spark: SparkSession, source: str, *, most: int = 8, seed: int = 1) -> DataFrame:
     """Fit two to ``most`` clusters, and compare the fits by cost and silhouette."""
-    points, counts = _points(spark, source).select(*AXES), range(2, most + 1)
+    points = _points(spark, source).select(*AXES)
+
+    def judged_fit(k: int) -> list[tuple]:
+        centres = fit_centres(points, k, seed=seed)
+        # A fit has fewer centres than asked for only if there are fewer distinct points.
+        clusters = silhouettes(points, centres).collect() if len(centres.ids) == k else []
+        return [(k, c.centre_id, centres.places[c.centre_id].tolist(), c.points, c.cost, c.overall) for c in clusters]
+
     with cached(points):
-        fits = side_by_side(spark, lambda k: fit_centres(points, k, seed=seed), counts)
-    # A fit has fewer centres than asked for only if there are fewer distinct points.
-    rows = [
-        (model, id_, k, place)
-        for model, (k, fit) in enumerate(zip(counts, fits))
-        for id_, place in zip(fit.ids, fit.places.tolist())
-        if len(fit.ids) == k
-    ]
-    schema = "model int, centre_id bigint, k int, centre array<double>"
-    centres = local_frame(spark, schema, *([row[at] for row in rows] for at in range(4)))
-    return centres.join(silhouettes(points, fits), ["model", "centre_id"]).selectExpr(
-        "k", "int(centre_id) AS prediction", "centre", "points", "cost", "overall AS silhouette"
-    )
+        fits = side_by_side(spark, judged_fit, range(2, most + 1))
+    schema = "k int, prediction int, centre array<double>, points bigint, cost double, silhouette double"
+    return local_frame(spark, schema, *zip(*chain.from_iterable(fits)))
 
 
 def cluster_extremes(spark: SparkSession, source: str, *, places: int = 20) -> DataFrame:

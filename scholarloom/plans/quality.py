@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarloom.functions import variants
 from scholarloom.functions.authors import entry_form, has_affiliation
 from scholarloom.functions.sql import first_that_applies, named
 from scholarloom.functions.text import only_ascii_space
@@ -11,7 +10,7 @@ from scholarloom.operators.overlap import shared_groups
 from scholarloom.operators.partitioning import spread, with_totals
 from scholarloom.operators.vocabulary import stacked, with_every_field
 from scholarloom.sources.inputs import read_table
-from scholarloom.sources.json_documents import PATHS, at, parse_documents
+from scholarloom.sources.json_documents import PATHS, parse_documents, shape
 from scholarloom.sources.schemas import TEXT_FIELDS
 from scholarloom.sources.tables import Output
 
@@ -56,13 +55,18 @@ def extraction_counts(spark: SparkSession, source: str) -> DataFrame:
 def document_shapes(spark: SparkSession, source: str) -> DataFrame:
     """Profile the document store: which JSON shapes each field that the extractions read actually takes."""
     documents = parse_documents(spread(read_table(spark, source, "article_documents")), numbers_as_text=False)
-    values = ", ".join(f"'{path}', {at(path)}" for path in PATHS.values())
-    return (
+    # Few combinations of shapes occur, so the documents are counted by combination before these are taken apart.
+    combinations = (
         documents.where("readable")
-        .selectExpr("doc_id", f"stack({len(PATHS)}, {values}) AS (path, value)")
-        .groupBy("path", *named(shape=variants.shape("value")))
+        .select("doc_id", *named(**{path: shape(path) for path in PATHS.values()}))
+        .groupBy(*PATHS.values())
         .agg(*named(documents="count(*)", first_doc_id="min(doc_id)"))
     )
+    return (
+        combinations.unpivot(["documents", "first_doc_id"], list(PATHS.values()), "path", "shape")
+        .groupBy("path", "shape")
+        .agg(*named(documents="sum(documents)", first_doc_id="min(first_doc_id)"))
+    )
 
 
 def author_string_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from scholarloom.functions.sql import named
 from scholarloom.operators.cluster_quality import agreement
 from scholarloom.operators.extraction import set_aside
 from scholarloom.operators.model import MODEL_TABLES, ClusterModel
-from scholarloom.operators.partitioning import spread, top_per_group
+from scholarloom.operators.partitioning import top_per_group
 from scholarloom.operators.vocabulary import stacked
 from scholarloom.sources.inputs import complete_entries, read_table
 from scholarloom.sources.schemas import INPUTS, TEXT_FIELDS
@@ -31,7 +31,7 @@ def scored_table(output: Output) -> Table:
 
 def score_or_set_aside(entries: DataFrame, model: ClusterModel) -> DataFrame:
     """The rows for :func:`scored_table`."""
-    scored = model.score(spread(entries.dropna(subset=TEXT_FIELDS)), ["entry_id", "extracted_at"])
+    scored = model.score(entries.dropna(subset=TEXT_FIELDS), ["entry_id", "extracted_at"])
     incomplete = set_aside(entries, **{f"null_{name}": f"{name} IS NULL" for name in TEXT_FIELDS})
     return scored.unionByName(incomplete.where("reason IS NOT NULL"), allowMissingColumns=True)
 
@@ -46,7 +46,7 @@ def score_author_entries(
 
 def cluster_profiles(spark: SparkSession, source: str, *, model: str | None = None, places: int = 5) -> DataFrame:
     """Explain the clusters by the commonest journals, years, categories and affiliations in each."""
-    scored = load_model(spark, model or source).score(spread(complete_entries(spark, source)), PROFILED_FIELDS)
+    scored = load_model(spark, model or source).score(complete_entries(spark, source), PROFILED_FIELDS)
     profile = ["centre_id", "field_name"]
     counts = stacked(scored, PROFILED_FIELDS, "centre_id").groupBy(*profile, "text").agg(*named(entries="count(*)"))
     sizes = counts.groupBy(*profile).agg(*named(size="sum(entries)"))
@@ -56,7 +56,7 @@ def cluster_profiles(spark: SparkSession, source: str, *, model: str | None = No
 
 def cluster_category_agreement(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Measure, by purity and normalised mutual information, how closely the clusters follow the subject categories."""
-    scored = load_model(spark, model or source).score(spread(complete_entries(spark, source)), ["article_categories"])
+    scored = load_model(spark, model or source).score(complete_entries(spark, source), ["article_categories"])
     cells = scored.groupBy("centre_id", "article_categories").agg(*named(entries="count(*)"))
     return agreement(cells, "centre_id", "article_categories").selectExpr(
         "entries", "left_labels AS clusters", "right_labels AS categories", "purity", "nmi"

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.functions.articles import unfilled
 from scholarloom.functions.sql import named
+from scholarloom.operators import harvest
 from scholarloom.operators.crawl import accepted_pages
-from scholarloom.operators.editions import changes_to_merge, latest_by
+from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import record_fields, set_aside, uniform_documents, uniform_records
-from scholarloom.operators.harvest import harvested_records, page_records, pending_pages
 from scholarloom.operators.partitioning import spread, with_fresh_ids
 from scholarloom.sources.inputs import fingerprint, read_table
 from scholarloom.sources.schemas import (
@@ -21,15 +21,13 @@ from scholarloom.sources.schemas import (
     UNIFORM_ARTICLE,
 )
 from scholarloom.sources.tables import Output, Table
-from scholarloom.sources.workspace import materialise
-from scholarloom.sources.xml_documents import convert_pages
-from scholarloom.sources.xml_pages import parse_pages, read_page_files
+from scholarloom.sources.xml_pages import read_page_files
 
 _ARTICLES = f"""
     article_id string NOT NULL, updated_at timestamp_ntz, harvested boolean, source_id bigint, record_pos int,
     was_stored boolean, keyword string, journal_name string, citation_count string, {RECORD}"""
-_merge_articles = latest_by(
-    ["article_id"], "updated_at, harvested, source_id, record_pos", was_stored="bool_or(was_stored)"
+_NEWEST_EDITION = Latest(
+    ["article_id"], ["updated_at", "harvested", "source_id", "record_pos"], {"was_stored": "bool_or(was_stored)"}
 )
 
 
@@ -39,9 +37,9 @@ def _append_new_pages(
     """Append, in one commit, the records of the accepted pages that the store has not seen."""
     pages, highest_id = accepted_pages(responses), 0
     if store.commits():
-        pages = pending_pages(pages, store.read(), store.quarantined())
+        pages = harvest.pending_pages(pages, store.read(), store.quarantined())
         highest_id = store.read().selectExpr(f"max({id_column})").first()[0] or 0
-    records = harvested_records(responses, parse, pages=pages).withColumnRenamed("fetched_at", "stored_at")
+    records = parse(harvest.accepted_responses(responses, pages)).withColumnRenamed("fetched_at", "stored_at")
     return store.append(with_fresh_ids(records, id_column, above=highest_id), label)
 
 
@@ -49,7 +47,7 @@ def store_documents(responses: DataFrame, output: Output, label: str = "") -> Ta
     """Bring the document store up to date with the responses, unless a commit with this label already did."""
     schema = f"{INPUTS['article_documents']}, article_id string, {RECORD_ORIGIN}"
     store = output.table("article_documents", schema, QUARANTINED_PAGE)
-    return store if store.has(label) else _append_new_pages(store, "doc_id", responses, convert_pages, label)
+    return store if store.has(label) else _append_new_pages(store, "doc_id", responses, harvest.documents, label)
 
 
 def harvest_to_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -69,7 +67,7 @@ def append_harvest(spark: SparkSession, source: str, output: str | None = None)
     if not store.commits():
         no_origin = named(search_id="NULL", page="NULL", record_pos="NULL")
         store.replace(read_table(spark, source, "article_records").select("*", *no_origin))
-    _append_new_pages(store, "record_id", read_table(spark, source, "api_responses"), parse_pages)
+    _append_new_pages(store, "record_id", read_table(spark, source, "api_responses"), harvest.typed_records)
     return (
         store.read()
         .groupBy(named(keyword="coalesce(keyword, '')"))
@@ -90,24 +88,21 @@ def upsert_articles(spark: SparkSession, source: str, output: str | None = None)
     The table starts from the typed store. At equal times the harvest wins, then the later record or response, then
     the later place on the page. ``action`` says whether the harvest inserted, updated or kept each article.
     """
-    table = Output(spark, output).table(
-        "articles", _ARTICLES, f"{QUARANTINED_PAGE}, source_id bigint, record_pos int, {RECORD}", _merge_articles
-    )
+    quarantine = f"{QUARANTINED_PAGE}, source_id bigint, record_pos int, {RECORD}"
+    table = Output(spark, output).table("articles", _ARTICLES, quarantine, _NEWEST_EDITION)
 
-    def changes(records: DataFrame) -> DataFrame:
-        editions = set_aside(record_fields(records), no_article_id=unfilled("article_id"))
-        return changes_to_merge(editions, _merge_articles, table.columns)
+    def merged(records: DataFrame, **origin: str) -> DataFrame:
+        editions = set_aside(record_fields(records.select("*", *named(**origin))), no_article_id=unfilled("article_id"))
+        return _NEWEST_EDITION.except_set_aside(editions, ["source_id", "record_pos"])
 
     if not table.commits():
-        origin = named(
-            updated_at="stored_at", harvested="false", source_id="record_id", record_pos="0", was_stored="true"
-        )
-        table.replace(changes(read_table(spark, source, "article_records").select("*", *origin)))
-    harvest_label = fingerprint(spark, source, "api_responses")
-    if not table.has(harvest_label):
-        origin = named(updated_at="fetched_at", harvested="true", source_id="response_id", was_stored="false")
-        harvest = materialise(harvested_records(read_table(spark, source, "api_responses")))
-        table.append(changes(harvest.select("*", *origin)), harvest_label)
+        stored = read_table(spark, source, "article_records").selectExpr("*", "0 AS record_pos")
+        table.replace(merged(stored, updated_at="stored_at", source_id="record_id", harvested="false", was_stored="true"))
+    found = harvest.typed_records(harvest.accepted_responses(read_table(spark, source, "api_responses")))
+    table.append(
+        merged(found, updated_at="fetched_at", source_id="response_id", harvested="true", was_stored="false"),
+        label=fingerprint(spark, source, "api_responses"),
+    )
 
     action = "CASE WHEN NOT was_stored THEN 'inserted' WHEN harvested THEN 'updated' ELSE 'kept' END AS action"
     return table.read().selectExpr("article_id", action, "updated_at", "journal_name", "citation_count")
@@ -124,4 +119,4 @@ def load_xml_files(spark: SparkSession, source: str, output: str | None = None)
     table = Output(spark, output).table(
         "landed_articles", f"response_id bigint, {UNIFORM_ARTICLE}", "response_id bigint, file string, reason string"
     )
-    return table.replace(uniform_records(page_records(parse_pages(read_page_files(spark, source))))).read()
+    return table.replace(uniform_records(harvest.typed_records(read_page_files(spark, source)))).read()

@@ -42,13 +42,18 @@ def vocabulary_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each field's vocabulary per month and overall. Only sketches are shuffled, never tokens."""
+    """Estimate each field's vocabulary per month and overall. Tokens go into sketches and are never shuffled."""
     monthly = (
-        vocabulary.stacked(_by_month(spread(complete_entries(spark, source))), TEXT_FIELDS, "month")
-        .selectExpr("field_name", "month", f"explode_outer({tokens('text')}) AS token")
+        vocabulary.distinct_texts(_by_month(complete_entries(spark, source)), TEXT_FIELDS, "month")
+        .selectExpr("field_name", "month", "copies", "explode_outer(tokens) AS token")
         .groupBy("field_name", "month")
-        # The sketch ignores empty strings; the prefix makes the empty token count.
-        .agg(*named(occurrences="count(token)", sketch=f"hll_sketch_agg(concat('#', token), {_SKETCH_BITS})"))
+        .agg(
+            *named(
+                occurrences="sum(IF(token IS NULL, 0, copies))",
+                # The sketch ignores empty strings; the prefix makes the empty token count.
+                sketch=f"hll_sketch_agg(concat('#', token), {_SKETCH_BITS})",
+            )
+        )
     )
     return (
         vocabulary.with_every_field(monthly, TEXT_FIELDS)

@@ -1,9 +1,13 @@
-"""The fields of schemaless JSON documents, read through Spark's VARIANT type."""
+"""The fields of schemaless JSON documents, read through Spark's VARIANT type.
+
+VARIANT tells a missing key from JSON null and a string from a list, which a fixed schema cannot. The functions that
+take a path give an expression over the rows of :func:`parse_documents`. They ask for typed values wherever they can,
+because a piece of VARIANT is encoded anew each time it is taken out.
+"""
 
 from pyspark.sql import DataFrame
 
-from scholarloom.functions import variants
-from scholarloom.functions.sql import named, string
+from scholarloom.functions.sql import first_that_applies, named, string, struct
 
 # Where a document holds each field that the extractions read.
 PATHS = {
@@ -18,6 +22,12 @@ PATHS = {
 ARTICLE_ID_PATH = "articleInfo/@article-id"
 AUTHOR_GROUP_PATH = "articleInfo/author-group"
 
+# Every object and nothing else casts to a struct; every string and nothing else casts to binary.
+_ANY_OBJECT = "struct<_unread: boolean>"
+_ANY_STRING = "binary"
+_TEXT_OBJECT = "struct<`#text`: string>"
+_TAGGED_OBJECT = "struct<`@lang`: string, `#text`: string>"
+
 # A number where text belongs. VARIANT would keep its value but not its spelling: 2019.10 is not 2019.1.
 _BARE_NUMBER = (
     r'("(?:journal-name|publisher-name|pub-year|article-categories|@article-id|@lang|#text)"\s*:\s*)'
@@ -27,21 +37,72 @@ _BARE_NUMBER = (
 _END_MARK = "end of stored document"
 
 
-def at(path: str) -> str:
-    """The VARIANT at a path of a row from :func:`parse_documents`; null if the path leads nowhere."""
-    steps = "".join(f'["{key}"]' for key in path.split("/"))
-    return f"variant_get(json, '$[0]{steps}')"
-
-
 def parse_documents(documents: DataFrame, *, numbers_as_text: bool = True) -> DataFrame:
-    """Parse each row's ``doc`` for :func:`at`, and add whether it is ``readable``: one valid JSON object."""
+    """Parse each row's ``doc`` into ``json``, and add whether it is ``readable``: one valid JSON object."""
     text = "doc"
     if numbers_as_text:
-        text = f"""IF(doc RLIKE r'"\\s*:\\s*[-0-9]', regexp_replace(doc, {string(_BARE_NUMBER)}, '$1"$2"'), doc)"""
+        text = rf"""IF(doc RLIKE r':\s*+[-0-9]', regexp_replace(doc, {string(_BARE_NUMBER)}, '$1"$2"'), doc)"""
     parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    readable = (
-        f"try_variant_get(json, '$[1]', 'string') <=> '{_END_MARK}' "
-        f"AND try_variant_get(json, '$[0]', '{variants.ANY_OBJECT}') IS NOT NULL"
-    )
+    readable = f"try_variant_get(json, '$[1]', 'string') <=> '{_END_MARK}' AND {_is(_ANY_OBJECT, '')}"
     # Filters do not pass a generator. Through a projection they would, each taking a copy of the parse along.
     return documents.selectExpr("*", f"explode(array({parsed})) AS json").select("*", *named(readable=readable))
+
+
+def value_at(path: str, kind: str = "variant") -> str:
+    """The value at a path as the given type; null if the path leads nowhere or the value is not of that type."""
+    steps = "".join(f'["{key}"]' for key in path.split("/") if key)
+    return f"try_variant_get(json, '$[0]{steps}', '{kind}')"
+
+
+def _is(kind: str, path: str) -> str:
+    return f"{value_at(path, kind)} IS NOT NULL"
+
+
+def has_keys(path: str) -> str:
+    """Whether the value is an object with at least one key."""
+    return f"coalesce(size({value_at(path, 'map<string, boolean>')}) > 0, false)"
+
+
+def shape(path: str) -> str:
+    """The name of the value's JSON shape."""
+    return first_that_applies(
+        object=_is(_ANY_OBJECT, path),
+        list=_is(f"array<{_ANY_OBJECT}>", path),
+        string=_is(_ANY_STRING, path),
+        missing=f"{value_at(path)} IS NULL",
+        null=f"is_variant_null({value_at(path)})",
+        boolean=f"{value_at(path, 'string')} IN ('true', 'false')",
+        number="true",
+    )
+
+
+def scalar_text(path: str, *, missing: str, empty: str) -> str:
+    """The text of an element that occurs once, with stand-ins for a missing and for an empty element."""
+    text = f"IF({_is(_ANY_OBJECT, path)}, {value_at(f'{path}/#text', 'string')}, {value_at(path, 'string')})"
+    return f"coalesce({text}, IF({value_at(path)} IS NULL, {missing}, {empty}))"
+
+
+def _each_entry(path: str, object_type: str, result: str) -> str:
+    """Apply ``result`` to each entry of a repeatable element, which is stored as a list only if it did repeat.
+
+    The entry is ``bare`` if it is a string and ``object`` if it is an object; the other is null.
+    """
+    strings, objects = (
+        f"coalesce({value_at(path, f'array<{kind}>')}, array({value_at(path, kind)}))"
+        for kind in (_ANY_STRING, object_type)
+    )
+    return f"zip_with({strings}, {objects}, (bare, object) -> {result})"
+
+
+_ENTRY_TEXT = "IF(object IS NULL, string(bare), coalesce(object.`#text`, ''))"
+
+
+def entry_texts(path: str) -> str:
+    """The texts of a repeatable element. An entry that is neither string nor object keeps its place as null."""
+    return _each_entry(path, _TEXT_OBJECT, _ENTRY_TEXT)
+
+
+def tagged_entries(path: str) -> str:
+    """The string and object entries of a repeatable element, each as its language and text."""
+    entries = _each_entry(path, _TAGGED_OBJECT, struct(lang="object.`@lang`", text=_ENTRY_TEXT))
+    return f"filter({entries}, entry -> entry.text IS NOT NULL)"

@@ -9,5 +9,9 @@ from pyspark.sql.types import StructType
 
 
 def local_frame(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
-    """A DataFrame with the given columns. Through Arrow it becomes part of the plan and needs no Python worker."""
-    return spark.createDataFrame(pa.table(list(columns), schema=to_arrow_schema(StructType.fromDDL(schema))))
+    """A DataFrame with the given columns, or an empty one without any.
+
+    Through Arrow it becomes part of the plan and needs no Python worker.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.table(list(columns) or [[]] * len(fields), schema=fields))

@@ -15,24 +15,27 @@ from pyspark.sql.pandas.types import from_arrow_type
 _CONVERTED = pa.struct(
     {"reason": pa.string(), "records": pa.list_(pa.struct({"article_id": pa.string(), "doc": pa.string()}))}
 )
+_to_json = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
 
 
 def _content(element: ElementTree.Element) -> dict | str | None:
     """Attributes become ``@name`` keys, repeated children a list, and text beside either goes under ``#text``."""
-    text = element.text or ""
-    members = {f"@{name}": value for name, value in element.items()}
+    text, attributes = element.text or "", element.items()
+    if not attributes and not len(element):
+        return text.strip() or None
+    members = {f"@{name}": value for name, value in attributes}
     for child in element:
+        tag, content = child.tag, _content(child)
         text += child.tail or ""
-        if child.tag not in members:
-            members[child.tag] = _content(child)
-        elif isinstance(members[child.tag], list):
-            members[child.tag].append(_content(child))
+        if tag not in members:
+            members[tag] = content
+        elif isinstance(members[tag], list):
+            members[tag].append(content)
         else:
-            members[child.tag] = [members[child.tag], _content(child)]
-    text = text.strip()
-    if members and text:
+            members[tag] = [members[tag], content]
+    if text := text.strip():
         members["#text"] = text
-    return members or text or None
+    return members
 
 
 def _document(record: ElementTree.Element) -> dict:
@@ -40,7 +43,7 @@ def _document(record: ElementTree.Element) -> dict:
     article = record.find("articleInfo")
     return {
         "article_id": None if article is None else article.get("article-id"),
-        "doc": json.dumps({"#text": content} if isinstance(content, str) else content, ensure_ascii=False),
+        "doc": _to_json({"#text": content} if isinstance(content, str) else content),
     }
 
 

@@ -1,4 +1,10 @@
-"""Typed records from the XML pages of the search service, parsed in the JVM by ``from_xml``."""
+"""Typed records from the XML pages of the search service, parsed in the JVM by ``from_xml``.
+
+The parser skips what its schema does not name several times faster than it reads, so each job asks for no more of a
+record than it needs.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +12,17 @@ from scholarloom.functions.sql import first_that_applies, named, string, struct
 from scholarloom.functions.text import stripped
 from scholarloom.sources.local import local_frame
 
-# Text is declared as a list because a comment inside an element cuts it into pieces.
+# The schemas that a record can be read with. An entry's text is a list because a comment cuts it into pieces.
+_JOURNAL = "journalInfo: struct<`journal-name`: string, `publisher-name`: string, `pub-year`: string, volume: string>"
 _TAGGED = "array<struct<_lang: string, _VALUE: array<string>>>"
-_RECORD = f"""struct<
-    journalInfo: struct<`journal-name`: string, `publisher-name`: string, `pub-year`: string, volume: string>,
+RECORD_COUNT_ONLY = "struct<_unread: string>"
+RECORD_AUTHORS = f"""struct<
+    {_JOURNAL},
+    articleInfo: struct<
+        `article-categories`: string,
+        `author-group`: struct<author: array<struct<_VALUE: array<string>>>>>>"""
+WHOLE_RECORD = f"""struct<
+    {_JOURNAL},
     articleInfo: struct<
         `_article-id`: string,
         `article-categories`: string,
@@ -18,85 +31,108 @@ _RECORD = f"""struct<
         `abstract-group`: struct<abstract: {_TAGGED}>,
         `citation-count`: string>>"""
 
-# ``from_xml`` neither looks at the name of the root nor reads past its end. Putting the body inside one more element
-# brings both into view: other roots land in the wildcard column and stray text in ``_VALUE``.
-_PAGE = f"""
-    MetaData array<struct<outputData: struct<result: struct<total: string>, record: array<{_RECORD}>>>>,
-    xs_any array<string>, _VALUE string, _corrupt_record string"""
-_PROLOG = r"(?s)\A﻿?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
-_WRAPPED_BODY = f"concat(regexp_replace(body, {string(_PROLOG)}, '$0<landed-page>'), '</landed-page>')"
+# Where a record that was read with one of these holds its texts.
+_ARTICLE = "record.articleInfo"
+_JOURNAL_TEXTS = {
+    "journal_name": stripped("record.journalInfo.`journal-name`"),
+    "publisher_name": stripped("record.journalInfo.`publisher-name`"),
+    "pub_year": stripped("record.journalInfo.`pub-year`"),
+}
+_CATEGORIES = stripped(f"{_ARTICLE}.`article-categories`")
+_ENTRY_TEXT = "array_join(entry._VALUE, '')"
 
-
-def _present(element: str, **fields: str) -> str:
-    return f"IF({element} IS NULL, NULL, {struct(**fields)})"
+# What may precede the root element: a byte order mark, the declaration, comments and a document type.
+_PROLOG = r"(?s)\A\x{FEFF}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
+_FILES_PER_TASK = 256
 
 
-def _group(group: str, element: str, attribute: str) -> str:
-    text = "nullif(" + stripped("array_join(entry._VALUE, '')") + ", '')"
-    entry = struct(**{attribute: f"entry._{attribute}"}, text=text)
-    return _present(group, **{element.replace("-", "_"): f"transform({group}.`{element}`, entry -> {entry})"})
+def _from_xml(record: str) -> str:
+    """The parse of ``body``, with its root put inside one more element.
 
-
-def _typed(record: str) -> str:
-    """A parsed record in the typed store's schema: absent is null, empty is ``''`` and text is stripped."""
-    journal, article = f"{record}.journalInfo", f"{record}.articleInfo"
-    return struct(
-        journal_info=_present(
-            journal,
-            journal_name=stripped(f"{journal}.`journal-name`"),
-            publisher_name=stripped(f"{journal}.`publisher-name`"),
-            pub_year=stripped(f"{journal}.`pub-year`"),
-            volume=stripped(f"{journal}.volume"),
-        ),
-        article_info=_present(
-            article,
-            article_id=f"{article}.`_article-id`",
-            article_categories=stripped(f"{article}.`article-categories`"),
-            title_group=_group(f"{article}.`title-group`", "article-title", "lang"),
-            author_group=_group(f"{article}.`author-group`", "author", "english"),
-            abstract_group=_group(f"{article}.`abstract-group`", "abstract", "lang"),
-            citation_count=stripped(f"{article}.`citation-count`"),
-        ),
-    )
+    ``from_xml`` neither looks at the name of the root nor reads past its end. The extra element brings both into
+    view: other roots land in the wildcard column ``xs_any`` and stray text in ``_VALUE``.
+    """
+    prolog = f"regexp_extract(substring_index(body, '<MetaData', 1), {string(_PROLOG)}, 0)"
+    opened = f"overlay(binary(body), binary('<landed-page>'), octet_length({prolog}) + 1, 0)"
+    schema = f"""
+        MetaData array<struct<outputData: struct<result: struct<total: string>, record: array<{record}>>>>,
+        xs_any array<string>, _VALUE string, _corrupt_record string"""
+    options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_corrupt_record')"
+    return f"from_xml(concat(string({opened}), '</landed-page>'), {string(schema)}, {options})"
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, record: str = WHOLE_RECORD) -> DataFrame:
     """Parse each row's ``body`` and add what it holds.
 
     * ``reason``: why the page is unreadable (``empty_body``, ``malformed`` or ``no_output``), else null.
     * ``total``: the announced number of hits, if it is one to nine digits.
-    * ``record_count`` and ``records``: its typed records. A damaged page has none, not even before the damage.
+    * ``record_count``, and the ``records`` in the given schema. A damaged page has none, not even before the damage.
     """
-    options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_corrupt_record')"
-    parsed = pages.select("*", *named(xml=f"from_xml({_WRAPPED_BODY}, {string(_PAGE)}, {options})"))
-
     roots = "coalesce(array_size(xml.MetaData), 0) + coalesce(array_size(xml.xs_any), 0)"
+    output = "get(xml.MetaData, 0).outputData"
     # ``from_xml`` matches names in any case, which XML does not.
     spelt_exactly = "contains(body, '<MetaData') AND contains(body, '<outputData')"
     reason = first_that_applies(
         empty_body="coalesce(body, '') = ''",
-        malformed=f"coalesce(xml._corrupt_record, xml._VALUE) IS NOT NULL OR {roots} != 1 OR NOT is_valid_utf8(body)",
-        no_output=f"get(xml.MetaData, 0).outputData IS NULL OR NOT ({spelt_exactly})",
+        malformed=f"coalesce(xml._corrupt_record, xml._VALUE) IS NOT NULL OR {roots} != 1",
+        no_output=f"{output} IS NULL OR NOT ({spelt_exactly})",
     )
-    judged = parsed.select("*", *named(reason=reason, output="get(xml.MetaData, 0).outputData"))
-
-    total = stripped("output.result.total")
+    total = stripped(f"{output}.result.total")
+    judged = pages.select("*", *named(xml=_from_xml(record))).select("*", *named(reason=reason))
     return judged.select(
         *pages.columns,
         "reason",
         *named(
             total=rf"IF(reason IS NULL AND {total} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({total} AS int), NULL)",
-            record_count="IF(reason IS NULL, coalesce(array_size(output.record), 0), NULL)",
-            records=f"IF(reason IS NULL, transform(output.record, record -> {_typed('record')}), NULL)",
+            record_count=f"IF(reason IS NULL, coalesce(array_size({output}.record), 0), NULL)",
+            records=f"IF(reason IS NULL, {output}.record, NULL)",
         ),
     )
 
 
+def _present(element: str, **fields: str) -> str:
+    return f"IF({element} IS NULL, NULL, {struct(**fields)})"
+
+
+def _group(group: str, element: str, attribute: str) -> str:
+    entry = struct(**{attribute: f"entry._{attribute}"}, text=f"nullif({stripped(_ENTRY_TEXT)}, '')")
+    return _present(group, **{element.replace("-", "_"): f"transform({group}.`{element}`, entry -> {entry})"})
+
+
+def typed_records(rows: DataFrame) -> DataFrame:
+    """Turn a ``record`` read as :data:`WHOLE_RECORD` into the typed store's ``journal_info`` and ``article_info``.
+
+    There an absent element is null, an empty one is ``''`` and text is stripped.
+    """
+    journal_info = _present("record.journalInfo", **_JOURNAL_TEXTS, volume=stripped("record.journalInfo.volume"))
+    article_info = _present(
+        _ARTICLE,
+        article_id=f"{_ARTICLE}.`_article-id`",
+        article_categories=_CATEGORIES,
+        title_group=_group(f"{_ARTICLE}.`title-group`", "article-title", "lang"),
+        author_group=_group(f"{_ARTICLE}.`author-group`", "author", "english"),
+        abstract_group=_group(f"{_ARTICLE}.`abstract-group`", "abstract", "lang"),
+        citation_count=stripped(f"{_ARTICLE}.`citation-count`"),
+    )
+    return rows.select("*", *named(journal_info=journal_info, article_info=article_info)).drop("record")
+
+
+def author_fields(rows: DataFrame) -> DataFrame:
+    """Turn a ``record`` read as :data:`RECORD_AUTHORS` into the four article fields, as stored, and ``authors``."""
+    authors = f"transform({_ARTICLE}.`author-group`.author, entry -> {_ENTRY_TEXT})"
+    return rows.select("*", *named(**_JOURNAL_TEXTS, article_categories=_CATEGORIES, authors=authors)).drop("record")
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file ``<response_id>.xml`` in a folder, with ``file``, ``body`` and ``response_id``."""
+    """One row per file ``<response_id>.xml`` in a folder, with ``file``, ``body`` and ``response_id``."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
-    filled = scan.selectExpr("_metadata.file_name AS file", "string(content) AS body")
+    paths = scan.inputFiles()
+    # Spark plans a task for every few small files, and each task would write files of its own.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(len(paths) / _FILES_PER_TASK))
+    # A file that is not UTF-8 is not well-formed, and a lone ampersand keeps it so.
+    body = "coalesce(try_validate_utf8(string(content)), '&') AS body"
+    filled = scan.coalesce(tasks).selectExpr("_metadata.file_name AS file", body)
     # A scan passes over files of no length, but they have to be reported like any other bad file.
-    listed = local_frame(spark, "path string", scan.inputFiles()).selectExpr("substring_index(path, '/', -1) AS file")
+    listed = local_frame(spark, "path string", paths).selectExpr("substring_index(path, '/', -1) AS file")
     empty = listed.join(filled.select("file"), "file", "left_anti").selectExpr("file", "'' AS body")
     return filled.union(empty).selectExpr("*", "try_cast(substring_index(file, '.', 1) AS bigint) AS response_id")

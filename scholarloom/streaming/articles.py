@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.functions.articles import original_or_empty, unfilled
 from scholarloom.functions.sql import named
-from scholarloom.operators.editions import changes_to_merge, latest_by
+from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import author_rows, flat_documents, record_fields, set_aside
 from scholarloom.operators.partitioning import spread
 from scholarloom.plans.extraction import author_table
@@ -32,16 +32,20 @@ def stream_article_upsert(
 
     The table itself is the state, so the stream holds nothing that grows with the number of articles.
     """
+    newest = Latest(["article_id"], ["stored_at", "record_id"], {"copies": "sum(copies)"})
     table = Output(spark, output).table(
         "newest_articles",
         """article_id string NOT NULL, record_id bigint, stored_at timestamp_ntz, journal_name string,
            article_title string, citation_count string, copies bigint""",
         QUARANTINED_RECORD,
-        latest_by(["article_id"], "stored_at, record_id", copies="sum(copies)"),
+        newest,
     )
 
     def changes(batch: DataFrame, _: str) -> DataFrame:
         editions = record_fields(batch).select("*", *named(article_title=original_or_empty("titles"), copies="1L"))
-        return changes_to_merge(set_aside(editions, no_article_id=unfilled("article_id")), table.merge, table.columns)
+        # Two scans, so that abstracts are read only for the quarantine and never shuffled.
+        nameless = set_aside(editions.where(unfilled("article_id")), no_article_id="true")
+        merged = newest(editions.where("article_id != ''").select(table.columns))
+        return merged.unionByName(nameless, allowMissingColumns=True)
 
     return write_stream(read_stream(spark, source, "article_records"), table, changes, every)

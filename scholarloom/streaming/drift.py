@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.functions.sql import named
 from scholarloom.functions.text import tokens
-from scholarloom.operators.editions import latest_by
+from scholarloom.operators.editions import Latest
 from scholarloom.operators.kmeans import Centres, valid_points
 from scholarloom.operators.online_kmeans import follow_points
 from scholarloom.operators.vocabulary import stacked
@@ -86,7 +86,7 @@ def stream_online_centres(
     """
     saved = read_table(spark, model or source, "saved_centres")
     schema = "centre_id bigint, centre array<double>, weight double, points bigint, version bigint"
-    table = Output(spark, output).table("online_centres", schema, merge=latest_by(["centre_id"], "version"))
+    table = Output(spark, output).table("online_centres", schema, merge=Latest(["centre_id"], ["version"]))
     if not table.commits():
         table.replace(saved.select("*", *named(weight=str(saved_weight), points="0", version="0")))
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.functions.sql import named
 from scholarloom.operators.crawl import SUCCEEDED, search_progress
-from scholarloom.operators.editions import latest_by
+from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import record_fields
-from scholarloom.operators.harvest import page_records
+from scholarloom.operators.harvest import typed_records
 from scholarloom.operators.partitioning import lookup
 from scholarloom.sources.schemas import QUARANTINED_PAGE, RECORD, RECORD_ORIGIN
 from scholarloom.sources.tables import Output
-from scholarloom.sources.xml_pages import parse_pages
 from scholarloom.streaming.runner import read_stream, write_stream
 
 
@@ -24,7 +23,7 @@ def stream_harvest_records(
         QUARANTINED_PAGE,
     )
     responses = read_stream(spark, source, "api_responses").where("status = 200").dropDuplicates(["response_id"])
-    records = write_stream(responses, store, lambda batch, _: page_records(parse_pages(batch)), every)
+    records = write_stream(responses, store, lambda batch, _: typed_records(batch), every)
     author_count = named(author_count="coalesce(array_size(authors), 0)")
     return record_fields(records).select(
         "response_id", "record_pos", "keyword", "article_id", "journal_name", *author_count
@@ -43,13 +42,13 @@ def stream_search_progress(
     pages = tables.table(
         "page_states",
         "search_id bigint, page int, response_id bigint, status int, last_fetched_at timestamp_ntz",
-        merge=latest_by(["search_id", "page"], "response_id", last_fetched_at="max(last_fetched_at)"),
+        merge=Latest(["search_id", "page"], ["response_id"], {"last_fetched_at": "max(last_fetched_at)"}),
     )
     progress = tables.table(
         "search_progress",
         """search_id bigint, pages_seen bigint, failed_page int, pages_accepted bigint, next_page int,
            last_fetched_at timestamp_ntz, version bigint""",
-        merge=latest_by(["search_id"], "version"),
+        merge=Latest(["search_id"], ["version"]),
     )
 
     def advance(batch: DataFrame, label: str) -> DataFrame:
@@ -77,7 +76,7 @@ def stream_crawl_health(
     table = Output(spark, output).table(
         "crawl_health",
         ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in counts), "failure_share double"]),
-        merge=latest_by(["hour_start"], "responses"),
+        merge=Latest(["hour_start"], ["responses"]),
     )
     hours = (
         read_stream(spark, source, "api_responses")

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from scholarloom.operators import partitioning
 from scholarloom.sources.schemas import INPUTS
 from scholarloom.sources.workspace import SHARED_FOLDER_SETTING
 from tests.support import add_rows, load_rows, write_awkward_copy
@@ -48,8 +49,10 @@ def awkward(spark: SparkSession, sample: str, tmp_path_factory: pytest.TempPathF
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take the paths that large tables take: nothing counts as small, and shuffles keep all their partitions."""
+    monkeypatch.setattr(partitioning, "SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", -1)
     for setting, value in _LARGE_DATA_SETTINGS.items():
         spark.conf.set(setting, value)
     yield

@@ -11,7 +11,7 @@ from pyspark.ml.feature import Tokenizer
 from scholarloom.functions import matrices
 from scholarloom.functions.authors import affiliation, author_name, entry_form
 from scholarloom.functions.sql import double, named, string
-from scholarloom.functions.text import WHITE_SPACE, stripped, tokens
+from scholarloom.functions.text import WHITE_SPACE, stripped, tokenise, tokens
 from scholarloom.operators.vector_sums import sum_runs
 from scholarloom.sources.local import local_frame
 from tests import brute_force
@@ -58,6 +58,7 @@ def test_tokens_match_spark_ml_and_brute_force(spark):
     expected = [{"text": text, "tokens": brute_force.tokens(text)} for text in texts]
     assert_same_rows(frame.select("text", *named(tokens=tokens("text"))), expected)
     assert_same_rows(Tokenizer(inputCol="text", outputCol="tokens").transform(frame), expected)
+    assert tokenise(pa.array(texts)).to_pylist() == [row["tokens"] for row in expected]
 
 
 def test_literals_read_back_unchanged(spark):
@@ -67,10 +68,11 @@ def test_literals_read_back_unchanged(spark):
 
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 4), max_size=6), max_size=8))
-def test_segment_sums(segments):
+def test_grouped_sums(bags):
     matrix = np.arange(10.0).reshape(5, 2) ** 2
-    picks, lengths = np.array(sum(segments, []), int), np.array([len(segment) for segment in segments], int)
-    assert matrices.segment_sums(matrix, picks, lengths).tolist() == [matrix[s].sum(axis=0).tolist() for s in segments]
+    picks, groups = np.array(sum(bags, []), int), np.repeat(np.arange(len(bags)), [len(bag) for bag in bags] or 0)
+    sums = matrices.grouped_sums(matrix, picks[::-1], groups[::-1], len(bags))
+    assert sums.tolist() == [matrix[bag].sum(axis=0).tolist() for bag in bags]
 
 
 @settings(deadline=None)

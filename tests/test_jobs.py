@@ -6,8 +6,8 @@ from datetime import datetime
 import pytest
 
 from scholarloom import cli
-from scholarloom.operators.extraction import article_rows, author_rows, flat_documents, record_subset
-from scholarloom.operators.harvest import harvested_records
+from scholarloom.operators import harvest
+from scholarloom.operators.extraction import article_rows, author_rows, flat_documents
 from scholarloom.plans import crawl, extraction, scoring
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.tables import Table
@@ -67,8 +67,9 @@ def test_each_body_and_document_is_parsed_once(spark, tiny, as_if_large):
     def calls(function: str, result) -> int:
         return result._jdf.queryExecution().optimizedPlan().toJSON().count(function)
 
-    records = harvested_records(read_table(spark, tiny, "api_responses"), keep=record_subset("authors"))
-    assert calls("XmlToStructs", records) == 1
+    responses = read_table(spark, tiny, "api_responses")
+    assert calls("XmlToStructs", harvest.accepted_author_fields(responses)) == 1
+    assert calls("XmlToStructs", harvest.typed_records(harvest.accepted_responses(responses))) == 1
     assert calls("XmlToStructs", crawl.harvest_completeness(spark, tiny)) == 1
     documents = flat_documents(read_table(spark, tiny, "article_documents"))
     assert calls('"parseJson"', author_rows(documents)) == calls('"parseJson"', article_rows(documents)) == 1

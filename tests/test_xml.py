@@ -1,14 +1,16 @@
 """Both XML readers on odd pages. The damaged and hostile pages here are made up for the tests."""
 
 import json
+from functools import partial
 
 import pytest
 
+from scholarloom.operators.harvest import typed_records
 from scholarloom.plans.extraction import harvest_to_article_rows
 from scholarloom.plans.store import load_xml_files
 from scholarloom.sources.tables import Table
 from scholarloom.sources.xml_documents import convert_pages
-from scholarloom.sources.xml_pages import parse_pages
+from scholarloom.sources.xml_pages import RECORD_AUTHORS, RECORD_COUNT_ONLY, parse_pages
 from tests import brute_force
 from tests.builders import page_xml, record_xml, response
 from tests.support import add_rows, rows_of, tuples_of
@@ -58,7 +60,11 @@ def parsed(spark, parse, *bodies):
     return rows_of(parse(spark.createDataFrame([(body,) for body in bodies], "body string")))
 
 
-@pytest.mark.parametrize("parse", [parse_pages, convert_pages])
+@pytest.mark.parametrize(
+    "parse",
+    [parse_pages, *(partial(parse_pages, record=part) for part in (RECORD_AUTHORS, RECORD_COUNT_ONLY)), convert_pages],
+    ids=["whole records", "authors", "envelope", "documents"],
+)
 def test_readers_judge_odd_pages_like_a_strict_parser(spark, parse):
     differences = []
     for page in parsed(spark, parse, *ODD_PAGES):
@@ -89,7 +95,8 @@ def test_typed_records_keep_absent_and_empty_apart(spark):
              <author-group/>
            </articleInfo>"""
     )
-    assert parsed(spark, parse_pages, body)[0]["records"] == [
+    records = parsed(spark, lambda pages: typed_records(pages).select("journal_info", "article_info"), body)
+    assert records == [
         {
             "journal_info": {"journal_name": "A <&> & B", "publisher_name": "", "pub_year": None, "volume": "007"},
             "article_info": {
@@ -142,7 +149,8 @@ def test_folder_loader_lists_unreadable_files(spark, tmp_path, output):
     folder.mkdir()
     for name, body in {"1.xml": GOOD, "2.xml": GOOD[:-3], "3.xml": "", "notes.txt": "not a page"}.items():
         (folder / name).write_text(body)
+    (folder / "4.xml").write_text(GOOD.replace("Journal", "Café"), encoding="latin-1")
     articles = load_xml_files(spark, str(folder), output)
     assert tuples_of(articles, "response_id", "authors", "titles") == [(1, [], []), (1, ["Ann(North)"], [])]
     rejects = Table(spark, f"{output}/landed_articles", "", "file string, reason string").quarantined()
-    assert tuples_of(rejects) == [("2.xml", "malformed"), ("3.xml", "empty_body")]
+    assert tuples_of(rejects) == [("2.xml", "malformed"), ("3.xml", "empty_body"), ("4.xml", "malformed")]
