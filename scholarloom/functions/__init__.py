@@ -1 +1 @@
-"""Row-level rules. Most take and return Spark SQL text, so they compose into one built-in expression."""
+"""Row-level rules as built-in Spark expressions, and the few array helpers that run inside tasks."""

@@ -1,25 +1,28 @@
 """Rules for the fields of an article."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def original_text(entries: str) -> str:
+from scholarloom.functions.text import or_empty
+
+# The language tag of a title or abstract as its authors wrote it.
+ORIGINAL = "original"
+
+
+def original_text(entries: Column) -> Column:
     """The text of the first title or abstract entry in the original language; null if it has none or is missing."""
-    return f"get({entries}.text, int(array_position({entries}.lang, 'original')) - 1)"
+    return F.get(entries["text"], F.array_position(entries["lang"], ORIGINAL).cast("int") - 1)
 
 
-def original_or_empty(entries: str) -> str:
+def original_or_empty(entries: Column) -> Column:
     """Like :func:`original_text`, but an original entry without text gives ``''``, so null means there is none."""
-    return f"IF(array_contains({entries}.lang, 'original'), coalesce({original_text(entries)}, ''), NULL)"
+    return F.when(F.array_contains(entries["lang"], ORIGINAL), or_empty(original_text(entries)))
 
 
-def as_extracted(stored: str) -> str:
+def as_extracted(stored: Column) -> Column:
     """A typed store's value as extraction sees it.
 
     The store keeps an absent element as null and an empty one as ``''``. Extraction tolerates the first, as ``''``,
     and refuses the second, as null.
     """
-    return f"CASE WHEN {stored} IS NULL THEN '' WHEN {stored} != '' THEN {stored} END"
-
-
-def unfilled(value: str) -> str:
-    """Whether a value is null or empty."""
-    return f"(coalesce({value}, '') = '')"
+    return F.when(stored.isNull(), "").when(stored != "", stored)

@@ -1,37 +1,41 @@
 """Rules for author entries of the form ``Name(Affiliation)``. Only ASCII brackets count."""
 
-from scholarloom.functions.sql import first_that_applies
-from scholarloom.functions.text import stripped
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from scholarloom.functions.columns import first_that_applies
+from scholarloom.functions.text import stripped, unfilled
 
-def author_name(entry: str) -> str:
+
+def author_name(entry: Column) -> Column:
     """The text before the first opening bracket, or all of it."""
-    return stripped(f"substring_index({entry}, '(', 1)")
+    return stripped(F.substring_index(entry, "(", 1))
 
 
-def has_affiliation(entry: str) -> str:
+def has_affiliation(entry: Column) -> Column:
     """Whether both kinds of bracket occur, in any order."""
-    return f"(contains({entry}, '(') AND contains({entry}, ')'))"
+    return entry.contains("(") & entry.contains(")")
 
 
-def affiliation(entry: str) -> str:
+def affiliation(entry: Column) -> Column:
     """The text between the first brackets of either kind: null unless both occur, empty if they are reversed."""
-    between = f"substring(substring_index({entry}, ')', 1), instr({entry}, '(') + 1)"
-    return f"IF({has_affiliation(entry)}, {stripped(between)}, NULL)"
+    between = F.substr(F.substring_index(entry, ")", 1), F.instr(entry, "(") + 1)
+    return F.when(has_affiliation(entry), stripped(between))
 
 
-def entry_form(entry: str) -> str:
+def entry_form(entry: Column) -> Column:
     """How the split copes with an entry: ``clean``, or the first thing that is wrong with it."""
-    opening, closing = f"instr({entry}, '(')", f"instr({entry}, ')')"
+    opening, closing, inside = F.instr(entry, "("), F.instr(entry, ")"), affiliation(entry)
+    no_brackets = opening + closing == 0
     return first_that_applies(
-        no_text=f"coalesce({entry}, '') = ''",
-        full_width=f"{opening} + {closing} = 0 AND {entry} RLIKE '[（）]'",
-        no_brackets=f"{opening} + {closing} = 0",
-        unpaired=f"NOT {has_affiliation(entry)}",
-        reversed=f"{closing} < {opening}",
-        nested=f"contains({affiliation(entry)}, '(')",
-        empty_affiliation=f"{affiliation(entry)} = ''",
-        empty_name=f"{author_name(entry)} = ''",
-        trailing_text=stripped(f"substring({entry}, {closing} + 1)") + " != ''",
-        clean="true",
+        no_text=unfilled(entry),
+        full_width=no_brackets & entry.rlike("[（）]"),
+        no_brackets=no_brackets,
+        unpaired=~has_affiliation(entry),
+        reversed=closing < opening,
+        nested=inside.contains("("),
+        empty_affiliation=inside == "",
+        empty_name=author_name(entry) == "",
+        trailing_text=stripped(F.substr(entry, closing + 1)) != "",
+        otherwise="clean",
     )

@@ -2,33 +2,48 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from scholarloom.functions.sql import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 # Unicode white space, which ends at U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def stripped(text: str) -> str:
+def stripped(text: Column) -> Column:
     """The text without white space at either end. Spark's own ``trim`` removes only U+0020."""
-    return f"btrim({text}, {string(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def or_empty(text: Column) -> Column:
+    """The text, or ``''`` in place of null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def or_null(text: Column) -> Column:
+    """The text, or null in place of ``''``."""
+    return F.nullif(text, F.lit(""))
+
+
+def unfilled(text: Column) -> Column:
+    """Whether the text is null or empty."""
+    return or_empty(text) == ""
 
 
-def only_ascii_space(text: str) -> str:
+def only_ascii_space(text: Column) -> Column:
     """Whether the text is not empty and holds nothing but ASCII white space."""
-    return rf"({text} RLIKE r'\A\s++\z')"
+    return text.rlike(r"\A\s++\z")
 
 
-def tokens(text: str) -> str:
+def tokens(text: Column) -> Column:
     """Lower-case tokens, exactly as Spark ML's ``Tokenizer`` gives them, but open to the optimiser.
 
     Every ASCII white-space character splits and only trailing empty pieces go, so ``''`` is one empty token while
     blank text has no tokens at all.
     """
     # ``split`` compiles its pattern anew for every row, unless that is a single character.
-    spaced = rf"regexp_replace(lower({text}), r'[\t-\r]', ' ')"
-    return f"IF({only_ascii_space(text)}, array(), split(rtrim({spaced}), ' '))"
+    spaced = F.regexp_replace(F.lower(text), r"[\t-\r]", " ")
+    return F.when(only_ascii_space(text), F.array()).otherwise(F.split(F.rtrim(spaced), " "))
 
 
 def tokenise(texts: pa.Array) -> pa.ListArray:

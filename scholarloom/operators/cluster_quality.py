@@ -1,10 +1,14 @@
 """Measures of how good a clustering is, none of which compares points with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, double, named
+from scholarloom.functions.columns import added, sum_if
 from scholarloom.operators.kmeans import Centres, squared_distance
 
+# The ``grouping_id`` of counts by both labels, by the left one and by the right one.
+_LEVELS = {"both": 0, "left": 1, "right": 2}
+
 
 def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
     """Per non-empty cluster: ``points``, ``cost``, mean ``silhouette``, and the ``overall`` mean.
@@ -13,30 +17,28 @@ def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
     cluster's mean plus the cluster's variance, so two passes give exactly what comparing all pairs would.
     Both silhouettes are null if there are fewer than two non-empty clusters.
     """
-    assigned = centres.assign(points)
-    moments = named(
-        size="count(*)",
-        mean=array(f"avg({axis})" for axis in centres.axes),
-        variance=" + ".join(f"var_pop({axis})" for axis in centres.axes),
-    )
-    clusters = assigned.groupBy("centre_id").agg(*moments).collect()
+    assigned, axes = centres.assign(points), centres.axes
+    moments = assigned.groupBy("centre_id").agg(F.count("*"), F.array(*map(F.avg, axes)), added(map(F.var_pop, axes)))
 
-    spans, within, between = {}, ["NULL", "double(NULL)"], ["NULL", "double(NULL)"]
-    for at, (centre_id, size, mean, variance) in enumerate(clusters):
-        spans[f"span{at}"] = f"{squared_distance(centres.axes, map(double, mean))} + {double(variance)}"
-        between.append(f"IF(centre_id = {centre_id}L, NULL, span{at})")
+    unknown = F.lit(None).cast("double")
+    to_own, to_others = [unknown], [unknown]
+    for centre_id, size, mean, variance in moments.collect():
+        span, is_own = squared_distance(axes, mean) + variance, F.col("centre_id") == centre_id
+        to_others.append(F.when(~is_own, span))
         if size > 1:
-            within.append(f"IF(centre_id = {centre_id}L, span{at} * {double(size / (size - 1))}, NULL)")
-    silhouette = "CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0 ELSE (b - a) / greatest(a, b) END"
+            to_own.append(F.when(is_own, span * (size / (size - 1))))
+
+    a, b = F.col("a"), F.col("b")
+    silhouette = F.when(b.isNull(), None).when(a.isNull() | (a == b), 0.0).otherwise((b - a) / F.greatest(a, b))
     per_cluster = (
-        assigned.select("centre_id", "cost", *named(**spans))
-        .select("centre_id", "cost", *named(a=f"least({', '.join(within)})", b=f"least({', '.join(between)})"))
+        assigned.withColumns({"a": F.coalesce(*to_own), "b": F.least(unknown, *to_others)})
         .groupBy("centre_id")
-        .agg(*named(points="count(*)", cost="sum(cost)", silhouette=f"avg({silhouette})"))
+        .agg(F.count("*").alias("points"), F.sum("cost").alias("cost"), F.avg(silhouette).alias("silhouette"))
     )
     # One row per centre is left by now, so they all fit in a list.
-    overall = named(clusters="collect_list(struct(*))", overall="sum(silhouette * points) / sum(points)")
-    return per_cluster.agg(*overall).selectExpr("inline(clusters)", "overall")
+    overall = F.sum(F.col("silhouette") * F.col("points")) / F.sum("points")
+    gathered = per_cluster.agg(F.collect_list(F.struct("*")).alias("clusters"), overall.alias("overall"))
+    return gathered.select(F.inline("clusters"), "overall")
 
 
 def agreement(cells: DataFrame, left: str, right: str, *by: str) -> DataFrame:
@@ -46,37 +48,45 @@ def agreement(cells: DataFrame, left: str, right: str, *by: str) -> DataFrame:
     groups; ``nmi``, the mutual information over the mean entropy; and the ``adjusted_rand`` index. A measure whose
     divisor is zero is null.
     """
-    levels = {"both": 0, "left": 1, "right": 2}
     margins = cells.groupingSets([(*by, left, right), (*by, left), (*by, right)], *by, left, right).agg(
-        *named(level="grouping_id()", n="sum(entries)", largest="max(entries)")
+        F.grouping_id().alias("level"), F.sum("entries").alias("n"), F.max("entries").alias("largest")
     )
-
-    def total(term: str, level: str) -> str:
-        return f"sum(IF(level = {levels[level]}, {term}, 0))"
-
+    n, at = F.col("n"), {name: F.col("level") == level for name, level in _LEVELS.items()}
     sums = margins.groupBy(*by).agg(
-        *named(
-            entries=f"coalesce({total('n', 'both')}, 0)",
-            left_labels=f"coalesce({total('1', 'left')}, 0)",
-            right_labels=f"coalesce({total('1', 'right')}, 0)",
-            in_majority=total("largest", "left"),
-            **{f"log_{level}": total("n * ln(n)", level) for level in levels},
-            **{f"pairs_{level}": total("n * (n - 1D) / 2", level) for level in levels},
-        )
+        sum_if(at["both"], n).alias("entries"),
+        F.count_if(at["left"]).alias("left_labels"),
+        F.count_if(at["right"]).alias("right_labels"),
+        sum_if(at["left"], F.col("largest")).alias("in_majority"),
+        *(sum_if(at[level], n * F.ln(n)).alias(f"log_{level}") for level in _LEVELS),
+        *(sum_if(at[level], _pairs_among(n)).alias(f"pairs_{level}") for level in _LEVELS),
     )
-    entropy = {level: f"(ln(entries) - try_divide(log_{level}, entries))" for level in levels}
-    information = f"greatest({entropy['left']} + {entropy['right']} - {entropy['both']}, 0)"
-    by_chance = "try_divide(pairs_left * pairs_right, entries * (entries - 1D) / 2)"
     return sums.select(
         *by,
         "entries",
         "left_labels",
         "right_labels",
-        *named(
-            purity="try_divide(in_majority, entries)",
-            nmi=f"""CASE WHEN greatest(left_labels, right_labels) < 2 THEN NULL
-                         WHEN least(left_labels, right_labels) < 2 THEN 0
-                         ELSE try_divide(2 * {information}, {entropy["left"]} + {entropy["right"]}) END""",
-            adjusted_rand=f"try_divide(pairs_both - {by_chance}, (pairs_left + pairs_right) / 2 - {by_chance})",
-        ),
+        F.try_divide("in_majority", "entries").alias("purity"),
+        _normalised_mutual_information().alias("nmi"),
+        _adjusted_rand_index().alias("adjusted_rand"),
+    )
+
+
+def _pairs_among(count: Column) -> Column:
+    return count * (count - 1.0) / 2
+
+
+def _normalised_mutual_information() -> Column:
+    entropy = {level: F.ln("entries") - F.try_divide(f"log_{level}", "entries") for level in _LEVELS}
+    information = F.greatest(entropy["left"] + entropy["right"] - entropy["both"], F.lit(0.0))
+    # The entropy of a single label is zero only up to rounding, so those cases are told by counting labels.
+    return (
+        F.when(F.greatest("left_labels", "right_labels") < 2, None)
+        .when(F.least("left_labels", "right_labels") < 2, 0.0)
+        .otherwise(F.try_divide(2 * information, entropy["left"] + entropy["right"]))
     )
+
+
+def _adjusted_rand_index() -> Column:
+    both, left, right = (F.col(f"pairs_{level}") for level in _LEVELS)
+    by_chance = F.try_divide(left * right, _pairs_among(F.col("entries")))
+    return F.try_divide(both - by_chance, (left + right) / 2 - by_chance)

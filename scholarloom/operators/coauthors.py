@@ -4,12 +4,12 @@ Only :func:`coauthor_pairs` lists the links. Communities and scores go through t
 ``n`` authors costs them ``n`` rows rather than ``n²``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
 from scholarloom.operators.connectivity import component_roots
 from scholarloom.operators.overlap import shared_groups
-from scholarloom.operators.partitioning import with_totals
+from scholarloom.operators.partitioning import bucket, with_totals
 from scholarloom.sources.schemas import PERSON
 from scholarloom.sources.workspace import materialise, materialise_and_measure
 
@@ -19,39 +19,42 @@ _ITERATIONS_PER_PLAN = 4
 _NODE_KEYS = {"person": ["person"], "hub": ["hub", "own"]}
 
 
-def _named_in_full(entries: DataFrame) -> DataFrame:
-    return entries.where("author != '' AND affiliation != ''").select("entry_id", "paper_id", *PERSON)
+def named_in_full(entries: DataFrame) -> DataFrame:
+    """The entries that name a person: their author and affiliation are neither null nor empty."""
+    return entries.where((F.col("author") != "") & (F.col("affiliation") != ""))
 
 
 def coauthor_pairs(entries: DataFrame) -> DataFrame:
     """Each pair of linked persons once, in name order, with the number of papers they share as ``weight``."""
-    members = _named_in_full(entries).select(named(group_id="paper_id", member="struct(author, affiliation)"))
-    ends = {f"{name}_{end}": f"{end}.{name}" for end in "ab" for name in PERSON}
-    return shared_groups(members.distinct()).select(named(**ends, weight="shared"))
+    members = named_in_full(entries).select("paper_id", *PERSON).distinct()
+    pairs = shared_groups(members.select(F.col("paper_id").alias("group_id"), F.struct(*PERSON).alias("member")))
+    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in PERSON]
+    return pairs.select(*ends, F.col("shared").alias("weight"))
 
 
 def _numbered(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number the persons by their lowest ``entry_id``. Returns who is on which paper, and each number's name."""
-    numbered = with_totals(_named_in_full(entries), PERSON, salt_by=["entry_id"], person="min(entry_id)")
-    name_once = "IF(entry_id = person, struct(author, affiliation), NULL) AS name"
-    rows = materialise(numbered.selectExpr("paper_id", "person", name_once))
-    return rows.select("paper_id", "person"), rows.where("name IS NOT NULL").select("person", "name.*")
+    named = named_in_full(entries).select("entry_id", "paper_id", *PERSON)
+    numbered = with_totals(named, PERSON, salt_by=["entry_id"], person=F.min("entry_id"))
+    name_once = F.when(F.col("entry_id") == F.col("person"), F.struct(*PERSON))
+    rows = materialise(numbered.select("paper_id", "person", name_once.alias("name")))
+    return rows.select("paper_id", "person").distinct(), rows.dropna(subset="name").select("person", "name.*")
 
 
 def communities(entries: DataFrame) -> DataFrame:
     """Each person with the first person, in name order, and the size of their connected component."""
     members, names = _numbered(entries)
     # Tying everyone on a paper to one of them connects as much as linking them all would.
-    ties = with_totals(members.distinct(), ["paper_id"], salt_by=["person"], lowest="min(person)")
-    roots = component_roots(ties.selectExpr("person AS a", "lowest AS b")).withColumnRenamed("node", "person")
+    ties = with_totals(members, ["paper_id"], salt_by=["person"], lowest=F.min("person"))
+    roots = component_roots(ties.select("person", "lowest").toDF("a", "b")).withColumnRenamed("node", "person")
     grouped = with_totals(
-        names.join(roots, "person", "left").selectExpr(*PERSON, "coalesce(root, person) AS community"),
+        names.join(roots, "person", "left").select(*PERSON, F.coalesce("root", "person").alias("community")),
         ["community"],
         salt_by=PERSON,
-        first="min(struct(author, affiliation))",
-        members="count(*)",
+        first=F.min(F.struct(*PERSON)),
+        members=F.count("*"),
     )
-    return grouped.selectExpr(*PERSON, *(f"first.{name} AS root_{name}" for name in PERSON), "members")
+    return grouped.select(*PERSON, *(F.col(f"first.{name}").alias(f"root_{name}") for name in PERSON), "members")
 
 
 def power_iteration(entries: DataFrame, iterations: int, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
@@ -61,20 +64,22 @@ def power_iteration(entries: DataFrame, iterations: int, links_per_piece: int =
     the sums handed back. Means cannot overflow and scaling commutes with them, so the scores are scaled to sum to 1
     only once, at the end.
     """
+    if iterations < 1:
+        raise ValueError("power iteration takes at least one iteration")
     members, names = _numbered(entries)
-    links, size = materialise_and_measure(
-        _hub_links(members, links_per_piece), pieces="max(greatest(person_pieces, hub_pieces))"
-    )
+    most_pieces = F.max(F.greatest("person_pieces", "hub_pieces"))
+    links, size = materialise_and_measure(_hub_links(members, links_per_piece), pieces=most_pieces)
     split = (size["pieces"] or 1) > 1
     persons = links.where("own")
-    scores, state = persons.selectExpr("person", "person_pieces AS pieces", "double(degree) AS value"), {}
+    scores = persons.select("person", "person_pieces", F.col("degree").cast("double")).toDF("person", "pieces", "value")
+    value, weighted = F.col("value"), F.col("value") * F.col("weight")
     for done in range(0, iterations, _ITERATIONS_PER_PLAN):
         for _ in range(min(_ITERATIONS_PER_PLAN, iterations - done)):
-            sums = _send(scores, links, "person", "hub", weight="1", split=split)
-            scores = _send(sums, links, "hub", "person", weight="weight", split=split)
-        scores, state = materialise_and_measure(scores, total="sum(value)")
+            sums = _send(scores, links, "person", "hub", value, split=split)
+            scores = _send(sums, links, "hub", "person", weighted, split=split)
+        scores, state = materialise_and_measure(scores, total=F.sum(value))
     described = names.join(persons.select("person", "degree"), "person").join(scores, "person")
-    return described.select(*PERSON, "degree", (scores.value / state["total"]).alias("score"))
+    return described.select(*PERSON, "degree", (value / state["total"]).alias("score"))
 
 
 def _hub_links(members: DataFrame, links_per_piece: int) -> DataFrame:
@@ -83,36 +88,37 @@ def _hub_links(members: DataFrame, links_per_piece: int) -> DataFrame:
     Every paper with several persons is a hub. Its sum includes the person's own score, which is no neighbour's, so
     each person also has a hub of their ``own`` that takes it out again.
     """
-    shared = with_totals(members.distinct(), ["paper_id"], salt_by=["person"], persons="count(*)").where("persons > 1")
-    totals = {"papers": "count(*)", "degree": "sum(persons - 1)", "first_paper": "min(paper_id)"}
-    person_pieces, hub_pieces = f"ceil(papers / {links_per_piece})", f"IF(own, 1, ceil(persons / {links_per_piece}))"
+    own, persons, papers = F.col("own"), F.col("persons"), F.col("papers")
+    shared = with_totals(members, ["paper_id"], salt_by=["person"], persons=F.count("*")).where(persons > 1)
+    totals = {"papers": F.count("*"), "degree": F.sum(persons - 1), "first_paper": F.min("paper_id")}
+    hubs = F.when(F.col("paper_id") == F.col("first_paper"), F.lit([False, True])).otherwise(F.lit([False]))
+    person_pieces = F.ceil(papers / links_per_piece)
+    hub_pieces = F.when(own, 1).otherwise(F.ceil(persons / links_per_piece))
     return (
         with_totals(materialise(shared), ["person"], salt_by=["paper_id"], **totals)
-        .selectExpr("*", "explode(IF(paper_id = first_paper, array(false, true), array(false))) AS own")
+        .withColumn("own", F.explode(hubs))
         .select(
             "person",
             "own",
             "degree",
-            *named(
-                hub="IF(own, person, paper_id)",
-                weight="IF(own, -papers, 1) / degree",
-                person_pieces=person_pieces,
-                person_piece=f"pmod(xxhash64(paper_id), {person_pieces})",
-                hub_pieces=hub_pieces,
-                hub_piece=f"pmod(xxhash64(person), {hub_pieces})",
-            ),
+            F.when(own, F.col("person")).otherwise(F.col("paper_id")).alias("hub"),
+            (F.when(own, -papers).otherwise(1) / F.col("degree")).alias("weight"),
+            person_pieces.alias("person_pieces"),
+            bucket(["paper_id"], person_pieces).alias("person_piece"),
+            hub_pieces.alias("hub_pieces"),
+            bucket(["person"], hub_pieces).alias("hub_piece"),
         )
     )
 
 
-def _send(values: DataFrame, links: DataFrame, sender: str, receiver: str, *, weight: str, split: bool) -> DataFrame:
-    """Send each ``value`` along its node's links, and add up what arrives at the other end.
+def _send(values: DataFrame, links: DataFrame, sender: str, receiver: str, sent: Column, *, split: bool) -> DataFrame:
+    """Send something along each node's links, and add up what arrives at the other end as its ``value``.
 
     Unless some node is ``split``, pieces stay out of the join, which can then use the partitions of the last sum.
     """
     keys = _NODE_KEYS[sender]
     if split:
-        values = values.selectExpr("*", f"explode(sequence(0, pieces - 1)) AS {sender}_piece")
+        values = values.withColumn(f"{sender}_piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         keys = [*keys, f"{sender}_piece"]
     arrived = links.join(values.hint("shuffle_hash"), keys).groupBy(_NODE_KEYS[receiver])
-    return arrived.agg(*named(pieces=f"max({receiver}_pieces)", value=f"sum(value * {weight})"))
+    return arrived.agg(F.max(f"{receiver}_pieces").alias("pieces"), F.sum(sent).alias("value"))

@@ -9,8 +9,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
 from scholarloom.operators.partitioning import with_totals
 from scholarloom.sources.workspace import materialise, materialise_and_measure
 
@@ -27,26 +27,37 @@ def component_roots(edges: DataFrame, edges_per_union: int = EDGES_PER_UNION) ->
     def stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _stars(batches, edges_per_union)
 
-    links = edges.where("a != b").select(named(node="greatest(a, b)", parent="least(a, b)"))
+    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "parent")
     while True:
         # The union before the shuffle leaves a node one edge per task, however many it had.
         by_node = links.mapInArrow(stars, _EDGES).repartition("node").sortWithinPartitions("node")
         forest = materialise(by_node.mapInArrow(stars, _EDGES))
-        ends = forest.selectExpr("stack(2, node, parent, parent, node) AS (hub, neighbour)")
-        around = with_totals(
-            ends, ["hub"], salt_by=["neighbour"], lowest="min(neighbour)", parents="count_if(neighbour < hub)"
-        )
-        moved, state = materialise_and_measure(
-            around.where("neighbour > hub OR parents > 1").select(
-                named(node="IF(neighbour > hub, neighbour, NULL)", parent="least(hub, lowest)", settled="parents = 0")
-            ),
-            unsettled="count_if(NOT settled)",
-        )
-        links = moved.where("node IS NOT NULL").select("node", "parent")
+        moved, state = materialise_and_measure(_large_star(forest), unsettled=F.count_if("unsettled"))
+        links = moved.dropna(subset="node").select("node", "parent")
         if not state["unsettled"]:
             return links.withColumnRenamed("parent", "root")
 
 
+def _large_star(forest: DataFrame) -> DataFrame:
+    """Hang every node's greater neighbours on the least node around it.
+
+    An edge is ``unsettled`` if it hung on a node that has a parent itself. A node with several parents is unsettled
+    too, and says so in rows without a ``node``.
+    """
+    hub, neighbour, parents = F.col("hub"), F.col("neighbour"), F.col("parents")
+    ends = forest.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("hub", "neighbour"))
+    totals = {"lowest": F.min(neighbour), "parents": F.count_if(neighbour < hub)}
+    return (
+        with_totals(ends, ["hub"], salt_by=["neighbour"], **totals)
+        .where((neighbour > hub) | (parents > 1))
+        .select(
+            F.when(neighbour > hub, neighbour).alias("node"),
+            F.least(hub, "lowest").alias("parent"),
+            (parents > 0).alias("unsettled"),
+        )
+    )
+
+
 def _stars(batches: Iterable[pa.RecordBatch], edges_per_union: int) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges by stars that connect the same nodes, taking a bounded number at a time."""
     pending = []

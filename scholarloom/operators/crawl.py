@@ -1,50 +1,61 @@
 """The bookkeeping of a paged keyword crawl: which attempts count, where searches end, and what is left to fetch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import first_that_applies, named
+from scholarloom.functions.columns import first_that_applies, sum_if
 from scholarloom.operators.partitioning import task_count, with_totals
 
 # The search service's paging and request format.
 PAGE_SIZE = 100
 URL_FORMAT = f"%s?apiCode=articleSearch&key=%s&title=%s&displayCount={PAGE_SIZE}&page=%d"
+HTTP_OK = 200
 
-SUCCEEDED = "(status <=> 200)"
+PAGE = ["search_id", "page"]
 # One announced total can stand for ten million pages, so they are listed in runs of this length.
 _PAGES_PER_RUN = 10_000
 
 
+def succeeded() -> Column:
+    """Whether a request got an answer, and a good one. Never null."""
+    return F.col("status").eqNullSafe(HTTP_OK)
+
+
+def unanswered() -> Column:
+    return F.col("status").isNull()
+
+
 def counted_pages(responses: DataFrame) -> DataFrame:
     """One row per search and page: its latest attempt, and the number of ``attempts`` made."""
-    latest = {name: f"max_by({name}, response_id)" for name in responses.columns if name not in ("search_id", "page")}
-    return responses.groupBy("search_id", "page").agg(*named(**latest, attempts="count(DISTINCT response_id)"))
+    latest = [F.max_by(name, "response_id").alias(name) for name in responses.columns if name not in PAGE]
+    return responses.groupBy(PAGE).agg(*latest, F.count_distinct("response_id").alias("attempts"))
 
 
-def _with_end(pages: DataFrame, ends_search: str) -> DataFrame:
+def _with_end(pages: DataFrame, ends_search: Column) -> DataFrame:
     """Add each search's ``end_page``, its lowest page that meets the condition, and whether a page is before it."""
-    ended = with_totals(pages, ["search_id"], salt_by=["page"], end_page=f"min(IF({ends_search}, page, NULL))")
-    return ended.select("*", *named(before_end="end_page IS NULL OR page < end_page"))
+    page, end_page = F.col("page"), F.col("end_page")
+    ended = with_totals(pages, ["search_id"], salt_by=["page"], end_page=F.min(F.when(ends_search, page)))
+    return ended.withColumn("before_end", end_page.isNull() | (page < end_page))
 
 
 def accepted_pages(responses: DataFrame) -> DataFrame:
     """The counted pages that lie before the first failed page of their search. No body is read."""
-    pages = counted_pages(responses.select("search_id", "page", "response_id", "keyword", "status"))
-    accepted = _with_end(pages, f"NOT {SUCCEEDED}").where("before_end")
-    return accepted.select("search_id", "page", "response_id", "keyword", "attempts")
+    pages = counted_pages(responses.select(*PAGE, "response_id", "keyword", "status"))
+    return _with_end(pages, ~succeeded()).where("before_end").select(*PAGE, "response_id", "keyword", "attempts")
 
 
 def needed_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """Every page that each search needs: the first, and as many more as the ``total`` on its counted first page."""
-    announced = searches.select("search_id", "keyword").join(
-        pages.where("page = 1").select("search_id", "total"), "search_id", "left"
-    )
-    sized = announced.select("*", *named(last_page=f"greatest(int(ceil(total / {PAGE_SIZE})), 1)"))
-    runs = sized.selectExpr("*", f"explode(sequence(1, last_page, {_PAGES_PER_RUN})) AS first_page")
-    page = f"explode(sequence(first_page, least(first_page + {_PAGES_PER_RUN - 1}, last_page))) AS page"
-    return runs.repartition(task_count(runs), "search_id", "first_page").selectExpr(
-        "search_id", page, "keyword", "total"
+    totals = pages.where(F.col("page") == 1).select("search_id", "total")
+    runs = (
+        searches.select("search_id", "keyword")
+        .join(totals, "search_id", "left")
+        .withColumn("last_page", F.greatest(F.ceil(F.col("total") / PAGE_SIZE).cast("int"), F.lit(1)))
+        .withColumn("run_start", F.explode(F.sequence(F.lit(1), "last_page", F.lit(_PAGES_PER_RUN))))
     )
+    run = F.sequence("run_start", F.least(F.col("run_start") + (_PAGES_PER_RUN - 1), "last_page"))
+    dealt = runs.repartition(task_count(runs), "search_id", "run_start")
+    return dealt.select("search_id", F.explode(run).alias("page"), "keyword", "total")
 
 
 def with_urls(requests: DataFrame, base_url: str, api_key: str) -> DataFrame:
@@ -55,65 +66,62 @@ def with_urls(requests: DataFrame, base_url: str, api_key: str) -> DataFrame:
 
 def unfinished_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """The needed pages whose counted response has no readable total, each with the ``reason``."""
-    outcomes = pages.selectExpr("search_id", "page", "status", "attempts", "total IS NOT NULL AS done")
-    reason = first_that_applies(missing="attempts IS NULL", failed=f"NOT {SUCCEEDED}", unreadable="true")
+    reason = first_that_applies(missing=F.col("attempts").isNull(), failed=~succeeded(), otherwise="unreadable")
     return (
         needed_pages(searches, pages)
-        .join(outcomes, ["search_id", "page"], "left")
-        .where("done IS NOT TRUE")
-        .select("search_id", "page", "keyword", *named(reason=reason, attempts="coalesce(attempts, 0)"))
+        .drop("total")
+        .join(pages.select(*PAGE, "status", "attempts", "total"), PAGE, "left")
+        .where(F.col("total").isNull())
+        .select(*PAGE, "keyword", reason.alias("reason"), "attempts")
+        .fillna({"attempts": 0})
     )
 
 
 def search_completeness(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """Per search, the announced ``total`` against the records on its accepted pages."""
     harvested = (
-        _with_end(pages, f"NOT {SUCCEEDED}")
+        _with_end(pages, ~succeeded())
         .groupBy("search_id")
         .agg(
-            *named(
-                total="max(IF(page = 1, total, NULL))",
-                pages_kept="count_if(before_end)",
-                records="sum(IF(before_end, coalesce(record_count, 0), 0))",
-            )
+            F.max(F.when(F.col("page") == 1, F.col("total"))).alias("total"),
+            F.count_if("before_end").alias("pages_kept"),
+            sum_if(F.col("before_end"), F.col("record_count")).alias("records"),
         )
     )
+    shortfall = F.col("total") - F.col("records")
     state = first_that_applies(
-        not_started="pages_kept IS NULL", unknown="total IS NULL", partial="total > records", complete="true"
+        not_started=F.col("pages_kept").isNull(),
+        unknown=F.col("total").isNull(),
+        partial=shortfall > 0,
+        otherwise="complete",
     )
-    return searches.join(harvested, "search_id", "left").select(
-        "search_id",
-        "total",
-        *named(
-            pages_kept="coalesce(pages_kept, 0)",
-            records="coalesce(records, 0)",
-            shortfall="total - records",
-            state=state,
-        ),
+    return (
+        searches.join(harvested, "search_id", "left")
+        .select(*harvested.columns, shortfall.alias("shortfall"), state.alias("state"))
+        .fillna(0, ["pages_kept", "records"])
     )
 
 
 def stop_points(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """Per crawl, the first unanswered request in list order and how much lies before and after it."""
     per_search = (
-        _with_end(pages, "status IS NULL")
+        _with_end(pages, unanswered())
         .groupBy("search_id")
-        .agg(*named(end_page="min(end_page)", good_pages=f"count_if(before_end AND {SUCCEEDED})"))
+        .agg(F.min("end_page").alias("end_page"), F.count_if(F.col("before_end") & succeeded()).alias("good_pages"))
     )
     listed = searches.select("crawl_id", "list_pos", "search_id").join(per_search, "search_id", "left")
-    first_stop = "min(IF(end_page IS NULL, NULL, struct(list_pos, search_id, end_page)))"
-    place, stop_place = "(list_pos, search_id)", "(stop.list_pos, stop.search_id)"
+    first_stop = F.min(F.when(F.col("end_page").isNotNull(), F.struct("list_pos", "search_id", "end_page")))
+    stopped = F.col("stop").isNotNull()
+    place, stop_place = F.struct("list_pos", "search_id"), F.struct("stop.list_pos", "stop.search_id")
     return (
         with_totals(listed, ["crawl_id"], salt_by=["search_id"], stop=first_stop)
         .groupBy("crawl_id")
         .agg(
-            *named(
-                searches="count(*)",
-                stop_search_id="min(stop.search_id)",
-                stop_page="min(stop.end_page)",
-                searches_left=f"count_if(stop IS NOT NULL AND {place} >= {stop_place})",
-                pages_before=f"sum(IF(stop IS NULL OR {place} <= {stop_place}, coalesce(good_pages, 0), 0))",
-            )
+            F.count("*").alias("searches"),
+            F.min("stop.search_id").alias("stop_search_id"),
+            F.min("stop.end_page").alias("stop_page"),
+            F.count_if(stopped & (place >= stop_place)).alias("searches_left"),
+            sum_if(~stopped | (place <= stop_place), F.col("good_pages")).alias("pages_before"),
         )
     )
 
@@ -121,26 +129,28 @@ def stop_points(searches: DataFrame, pages: DataFrame) -> DataFrame:
 def search_progress(pages: DataFrame) -> DataFrame:
     """Per search, how far its counted pages reach and which page to ask for next.
 
-    The next page is page 1 or follows a good page, so every page nominates one and the lowest nominee that is not
-    itself good wins. That takes aggregations only, where looking for the first gap would sort the whole search.
+    The next page is page 1 or follows a good page, so every page nominates those two and the lowest nominee that is
+    not itself good wins. That takes aggregations only, where looking for the first gap would sort the whole search.
     """
-    nominee = f"IF({SUCCEEDED} AND page > 0, try_add(page, 1), NULL)"
-    marks = _with_end(pages, f"NOT {SUCCEEDED}").selectExpr("*", f"posexplode(array(page, 1, {nominee})) AS (role, at)")
-    places = marks.groupBy("search_id", "at").agg(
-        *named(
-            seen="bool_or(role = 0)",
-            good=f"bool_or(role = 0 AND {SUCCEEDED})",
-            accepted="bool_or(role = 0 AND before_end)",
-            end_page="min(end_page)",
-            last_fetched_at="max(last_fetched_at)",
+    page, number = F.col("page"), F.col("number")
+    following = F.when(succeeded() & (page > 0), F.try_add(page, F.lit(1)))
+    is_the_page = F.col("role") == 0
+    numbers = (
+        _with_end(pages, ~succeeded())
+        .select("*", F.posexplode(F.array(page, F.lit(1), following)).alias("role", "number"))
+        .groupBy("search_id", "number")
+        .agg(
+            F.bool_or(is_the_page).alias("seen"),
+            F.bool_or(is_the_page & succeeded()).alias("good"),
+            F.bool_or(is_the_page & F.col("before_end")).alias("accepted"),
+            F.min("end_page").alias("end_page"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
         )
     )
-    return places.groupBy("search_id").agg(
-        *named(
-            pages_seen="count_if(seen)",
-            failed_page="min(end_page)",
-            pages_accepted="count_if(accepted)",
-            next_page="min(IF(at > 0 AND NOT good, at, NULL))",
-            last_fetched_at="max(last_fetched_at)",
-        )
+    return numbers.groupBy("search_id").agg(
+        F.count_if("seen").alias("pages_seen"),
+        F.min("end_page").alias("failed_page"),
+        F.count_if("accepted").alias("pages_accepted"),
+        F.min(F.when((number > 0) & ~F.col("good"), number)).alias("next_page"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
     )

@@ -1,11 +1,24 @@
-"""Merging the editions of a keyed row, so that only the latest remains."""
+"""Merges for keyed tables. Each reduces the editions of a key to one row, which can itself be merged again."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
+# For some columns, the aggregate function, such as ``sum`` or ``max``, that combines their values.
+Aggregates = Mapping[str, Callable[[str], Column]]
+
+
+@dataclass(frozen=True)
+class Totals:
+    """A merge that aggregates each key's rows."""
+
+    keys: Sequence[str]
+    totals: Aggregates
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(total(name).alias(name) for name, total in self.totals.items()))
 
 
 @dataclass(frozen=True)
@@ -13,19 +26,24 @@ class Latest:
     """A merge in which each key's row that is greatest in the ``recency`` columns wins.
 
     The columns named in ``totals`` are aggregated over all editions instead. Being an aggregation rather than a
-    ranking, the merge shrinks a much-repeated key before the shuffle, and its result can be merged again.
+    ranking, the merge shrinks a much-repeated key before the shuffle. Each column is picked by itself, so a reader
+    pays only for those that it asks for; for that, ``recency`` must tell apart any two editions that differ.
     """
 
     keys: Sequence[str]
     recency: Sequence[str]
-    totals: Mapping[str, str] = field(default_factory=dict)
+    totals: Aggregates = field(default_factory=dict)
 
     def __call__(self, editions: DataFrame) -> DataFrame:
-        order = f"struct({', '.join(self.recency)})"
-        winner = {name: f"max_by({name}, {order})" for name in editions.columns if name not in self.keys}
-        return editions.groupBy(*self.keys).agg(*named(**winner | self.totals))
+        order = F.struct(*self.recency)
+        merged = [
+            (self.totals[name](name) if name in self.totals else F.max_by(name, order)).alias(name)
+            for name in editions.columns
+            if name not in self.keys
+        ]
+        return editions.groupBy(*self.keys).agg(*merged)
 
     def except_set_aside(self, editions: DataFrame, origin: Sequence[str]) -> DataFrame:
         """Merge the rows without a ``reason``. In the same pass those with one stay apart, one per ``origin``."""
-        marked = editions.selectExpr("*", f"IF(reason IS NULL, NULL, struct({', '.join(origin)})) AS _origin")
+        marked = editions.withColumn("_origin", F.when(F.col("reason").isNotNull(), F.struct(*origin)))
         return replace(self, keys=[*self.keys, "_origin"])(marked).drop("_origin")

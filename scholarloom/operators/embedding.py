@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -140,8 +141,8 @@ class JoinedEmbedder(Embedder):
             return pa.Table.from_batches(results) if results else nothing
 
         # Block numbers follow the row order, so they are written down before anything relies on them twice.
-        block_number = f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK} AS _block"
-        blocks = materialise(self._needed_columns(rows, keep).selectExpr("*", block_number))
+        block_number = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK}")
+        blocks = materialise(self._needed_columns(rows, keep).withColumn("_block", block_number))
         needed = blocks.mapInArrow(tokens_used, "for_block bigint, field_name string, token string").distinct()
         delivered = needed.join(self.vectors, ["field_name", "token"])
         return blocks.groupBy("_block").cogroup(delivered.groupBy("for_block")).applyInArrow(embed_block, schema)
@@ -164,9 +165,8 @@ def load_embedder(
 ) -> Embedder:
     """Check a table of ``field_name``, ``token`` and ``embedding``, and choose how to apply it by its size."""
     vectors = vectors.select("field_name", "token", "embedding")
-    size, misfits = vectors.selectExpr(
-        f"coalesce(sum(octet_length(token) + {8 * width}), 0)", f"count_if(size(embedding) != {width})"
-    ).first()
+    bytes_needed = F.coalesce(F.sum(F.octet_length("token") + 8 * width), F.lit(0))
+    size, misfits = vectors.agg(bytes_needed, F.count_if(F.size("embedding") != width)).first()
     if misfits:
         raise ValueError(f"every embedding must have {width} values, but {misfits} do not")
     if size > max_broadcast_bytes:

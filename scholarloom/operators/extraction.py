@@ -8,12 +8,15 @@ JSON documents and typed records are first brought to one flat form, so each ext
 * ``reason``, which is set on rows that belong in quarantine. Such rows pass through the extractions unexpanded.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.articles import as_extracted, original_or_empty
 from scholarloom.functions.authors import affiliation, author_name, has_affiliation
-from scholarloom.functions.sql import first_that_applies, named, struct
+from scholarloom.functions.columns import all_of, first_that_applies
+from scholarloom.functions.text import or_empty
 from scholarloom.sources import json_documents
 from scholarloom.sources.json_documents import ARTICLE_ID_PATH, AUTHOR_GROUP_PATH, PATHS
 from scholarloom.sources.schemas import ARTICLE_FIELDS, JOURNAL_FIELDS
@@ -30,66 +33,72 @@ RECORD_FIELDS = {
     "abstracts": "article_info.abstract_group.abstract",
     "authors": "article_info.author_group.author.text",
 }
-NULL_JOURNAL_FIELDS = {f"null_{name}": f"{name} IS NULL" for name in JOURNAL_FIELDS}
+# The original-language texts of an article, and the lists that they are picked from.
+ORIGINALS = {"article_title": "titles", "abstract": "abstracts"}
 
 
-def _with(rows: DataFrame, **expressions: str) -> DataFrame:
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+def set_aside(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """Give rows without a ``reason`` yet the name of the first condition that they meet."""
+    reason = first_that_applies(**conditions)
+    return rows.withColumn("reason", F.coalesce("reason", reason) if "reason" in rows.columns else reason)
 
 
-def set_aside(rows: DataFrame, **conditions: str) -> DataFrame:
-    """Give rows without a ``reason`` yet the name of the first condition that they meet."""
-    earlier = "reason" if "reason" in rows.columns else "NULL"
-    return _with(rows, reason=f"coalesce({earlier}, {first_that_applies(**conditions)})")
+def is_set_aside() -> Column:
+    return F.col("reason").isNotNull()
+
+
+def null_fields(names: Sequence[str]) -> dict[str, Column]:
+    """The conditions ``null_<name>`` for :func:`set_aside`."""
+    return {f"null_{name}": F.col(name).isNull() for name in names}
 
 
 def record_fields(records: DataFrame) -> DataFrame:
     """Add the fields of typed records as flat columns, exactly as they are stored."""
-    return records.select("*", *named(**RECORD_FIELDS))
+    return records.withColumns({name: F.col(path) for name, path in RECORD_FIELDS.items()})
 
 
 def flat_records(fields: DataFrame) -> DataFrame:
     """The flat form of rows from :func:`record_fields`."""
-    return _with(fields, **{name: as_extracted(name) for name in ARTICLE_FIELDS})
-
-
-def _document_fields(documents: DataFrame, *, missing: str, empty: str) -> DataFrame:
-    fields = _with(
-        json_documents.parse_documents(documents),
-        article_id=json_documents.value_at(ARTICLE_ID_PATH, "string"),
-        **{name: json_documents.scalar_text(PATHS[name], missing=missing, empty=empty) for name in ARTICLE_FIELDS},
-        titles=json_documents.tagged_entries(PATHS["titles"]),
-        abstracts=json_documents.tagged_entries(PATHS["abstracts"]),
-        authors=json_documents.entry_texts(PATHS["authors"]),
-        has_author_group=json_documents.has_keys(AUTHOR_GROUP_PATH),
-    )
-    return set_aside(fields, unreadable="NOT readable").drop("json", "readable")
+    return fields.withColumns({name: as_extracted(F.col(name)) for name in ARTICLE_FIELDS})
+
+
+def _document_fields(documents: DataFrame, *, missing: str | None, empty: str | None) -> DataFrame:
+    fields = {name: json_documents.scalar_text(PATHS[name], missing=missing, empty=empty) for name in ARTICLE_FIELDS}
+    fields |= {
+        "article_id": json_documents.value_at(ARTICLE_ID_PATH, "string"),
+        "titles": json_documents.tagged_entries(PATHS["titles"]),
+        "abstracts": json_documents.tagged_entries(PATHS["abstracts"]),
+        "authors": json_documents.entry_texts(PATHS["authors"]),
+        "has_author_group": json_documents.has_keys(AUTHOR_GROUP_PATH),
+    }
+    parsed = json_documents.parse_documents(documents).withColumns(fields)
+    return set_aside(parsed, unreadable=~F.col("readable")).drop("json", "readable")
 
 
 def flat_documents(documents: DataFrame) -> DataFrame:
     """The flat form of JSON documents, and whether each has an author group with anything in it."""
-    return _document_fields(documents, missing="''", empty="NULL")
+    return _document_fields(documents, missing="", empty=None)
 
 
 def uniform_documents(documents: DataFrame) -> DataFrame:
     """JSON documents with the typed store's nulls, and with lists that are never null and hold no nulls."""
-    return _with(_document_fields(documents, missing="NULL", empty="''"), authors="array_compact(authors)")
+    return _document_fields(documents, missing=None, empty="").withColumn("authors", F.array_compact("authors"))
 
 
 def uniform_records(records: DataFrame) -> DataFrame:
     """Typed records in the same shape as :func:`uniform_documents`."""
-    tagged = struct(lang="entry.lang", text="coalesce(entry.text, '')")
-    return _with(
-        record_fields(records),
-        titles=f"coalesce(transform(titles, entry -> {tagged}), array())",
-        abstracts=f"coalesce(transform(abstracts, entry -> {tagged}), array())",
-        authors="coalesce(transform(authors, entry -> coalesce(entry, '')), array())",
-    )
+
+    def tagged(entry: Column) -> Column:
+        return F.struct(entry["lang"].alias("lang"), or_empty(entry["text"]).alias("text"))
+
+    entry_forms = {"titles": tagged, "abstracts": tagged, "authors": or_empty}
+    lists = {name: F.coalesce(F.transform(name, form), F.array()) for name, form in entry_forms.items()}
+    return record_fields(records).withColumns(lists)
 
 
 def with_originals(articles: DataFrame) -> DataFrame:
     """Add the original-language ``article_title`` and ``abstract``, null where an article has none."""
-    return _with(articles, article_title=original_or_empty("titles"), abstract=original_or_empty("abstracts"))
+    return articles.withColumns({name: original_or_empty(F.col(entries)) for name, entries in ORIGINALS.items()})
 
 
 def author_rows(articles: DataFrame, *, affiliated_only: bool = False) -> DataFrame:
@@ -98,17 +107,18 @@ def author_rows(articles: DataFrame, *, affiliated_only: bool = False) -> DataFr
     An article with an empty category is passed over. One with an empty journal, publisher or year would break the
     author schema and is set aside.
     """
-    entries = "IF(reason IS NULL AND article_categories IS NOT NULL, authors, NULL)"
-    wanted = has_affiliation("entry") if affiliated_only else "entry IS NOT NULL"
+    entries = F.when(~is_set_aside() & F.col("article_categories").isNotNull(), F.col("authors"))
+    entry = F.col("entry")
+    wanted = has_affiliation(entry) if affiliated_only else entry.isNotNull()
     return (
-        set_aside(articles, **NULL_JOURNAL_FIELDS)
-        .selectExpr("*", f"posexplode_outer({entries}) AS (author_pos, entry)")
-        .where(f"{wanted} OR reason IS NOT NULL")
-        .select("*", *named(author=author_name("entry"), affiliation=affiliation("entry")))
+        set_aside(articles, **null_fields(JOURNAL_FIELDS))
+        .select("*", F.posexplode_outer(entries).alias("author_pos", "entry"))
+        .where(wanted | is_set_aside())
+        .withColumns({"author": author_name(entry), "affiliation": affiliation(entry)})
     )
 
 
 def article_rows(documents: DataFrame) -> DataFrame:
     """The flat documents that have a category, an author group, and an original title and abstract."""
-    kept = "article_categories IS NOT NULL AND has_author_group AND article_title IS NOT NULL AND abstract IS NOT NULL"
-    return _with(with_originals(documents).where(f"{kept} OR reason IS NOT NULL"), authors="array_compact(authors)")
+    kept = F.col("has_author_group") & all_of(F.col(name).isNotNull() for name in ("article_categories", *ORIGINALS))
+    return with_originals(documents).where(kept | is_set_aside()).withColumn("authors", F.array_compact("authors"))

@@ -6,9 +6,10 @@ shuffle; a job that keeps whole records parses after it, and so only the pages t
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import first_that_applies, named
-from scholarloom.operators.crawl import SUCCEEDED, accepted_pages, counted_pages
+from scholarloom.functions.columns import first_that_applies
+from scholarloom.operators.crawl import PAGE, accepted_pages, counted_pages, succeeded, unanswered
 from scholarloom.operators.partitioning import spread
 from scholarloom.sources import xml_pages
 from scholarloom.sources.xml_documents import convert_pages
@@ -16,31 +17,29 @@ from scholarloom.sources.xml_documents import convert_pages
 
 def _judge_successes(responses: DataFrame) -> DataFrame:
     """Parse the envelopes of successful responses only; the untouched body stays as ``landed_body``."""
-    landed = spread(responses).withColumnRenamed("body", "landed_body")
-    successes = landed.select("*", *named(body=f"IF({SUCCEEDED}, landed_body, NULL)"))
+    body = F.col("body")
+    successes = spread(responses).withColumns({"landed_body": body, "body": F.when(succeeded(), body)})
     return xml_pages.parse_pages(successes, xml_pages.RECORD_COUNT_ONLY)
 
 
 def page_summaries(responses: DataFrame) -> DataFrame:
     """The counted pages with their ``total`` and ``record_count``, which are null for failed and unreadable ones."""
-    judged = _judge_successes(responses)
-    return counted_pages(judged.select("search_id", "page", "response_id", "status", "total", "record_count"))
+    return counted_pages(_judge_successes(responses).select(*PAGE, "response_id", "status", "total", "record_count"))
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """One row per response with the ``reason`` why it is unusable, if it is, and then also its ``body``."""
-    failure = first_that_applies(no_answer="status IS NULL", http_error=f"NOT {SUCCEEDED}")
+    unusable = F.col("total").isNull()
+    failure = first_that_applies(no_answer=unanswered(), http_error=~succeeded())
     judged = _judge_successes(responses).select(
         "response_id",
         "total",
-        *named(
-            records="record_count",
-            reason=f"coalesce({failure}, reason, IF(total IS NULL, 'bad_total', NULL))",
-            body="IF(total IS NULL, landed_body, NULL)",
-        ),
+        F.col("record_count").alias("records"),
+        F.coalesce(failure, "reason", F.when(unusable, "bad_total")).alias("reason"),
+        F.when(unusable, F.col("landed_body")).alias("body"),
     )
-    alike = {name: f"first({name})" for name in judged.columns[1:]}
-    return judged.groupBy("response_id").agg(*named(**alike, deliveries="count(*)"))
+    alike = [F.first(name).alias(name) for name in judged.columns[1:]]
+    return judged.groupBy("response_id").agg(*alike, F.count("*").alias("deliveries"))
 
 
 def _once_each(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
@@ -49,24 +48,23 @@ def _once_each(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
 
 def accepted_responses(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """The response of each accepted page, once. ``pages`` narrows this to some of the accepted pages."""
-    return _once_each(responses.where("status = 200"), accepted_pages(responses) if pages is None else pages)
+    return _once_each(responses.where(succeeded()), accepted_pages(responses) if pages is None else pages)
 
 
 def pending_pages(accepted: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """The accepted pages that a store has neither taken records from nor set aside in this very attempt."""
-    unstored = accepted.join(stored.select("search_id", "page").distinct(), ["search_id", "page"], "left_anti")
+    unstored = accepted.join(stored.select(PAGE).distinct(), PAGE, "left_anti")
     return unstored.join(quarantined.select("response_id"), "response_id", "left_anti")
 
 
 def _without_readable_bodies(parsed: DataFrame) -> DataFrame:
-    others = [name for name in parsed.columns if name != "body"]
-    return parsed.selectExpr(*others, "IF(reason IS NULL, NULL, body) AS body")
+    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
 def _one_row_per_record(pages: DataFrame) -> DataFrame:
     """A row for each ``record`` with its ``record_pos``, and one for each page that has a ``reason``."""
-    records = pages.selectExpr("*", "posexplode_outer(records) AS (record_pos, record)").drop("records")
-    return records.where("record_pos IS NOT NULL OR reason IS NOT NULL")
+    records = pages.select("*", F.posexplode_outer("records").alias("record_pos", "record")).drop("records")
+    return records.where(F.col("record_pos").isNotNull() | F.col("reason").isNotNull())
 
 
 def typed_records(pages: DataFrame) -> DataFrame:
@@ -81,6 +79,6 @@ def documents(pages: DataFrame) -> DataFrame:
 
 def accepted_author_fields(responses: DataFrame) -> DataFrame:
     """The accepted pages' records, as just the article fields and ``authors``, and their unreadable pages."""
-    parsed = xml_pages.parse_pages(spread(responses.where("status = 200")), xml_pages.RECORD_AUTHORS)
+    parsed = xml_pages.parse_pages(spread(responses.where(succeeded())), xml_pages.RECORD_AUTHORS)
     accepted = _once_each(_without_readable_bodies(parsed), accepted_pages(responses))
     return xml_pages.author_fields(_one_row_per_record(accepted))

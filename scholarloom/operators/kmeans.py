@@ -1,15 +1,18 @@
 """Fitting cluster centres and assigning points to them."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
+from typing import Self
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, double, named
+from scholarloom.functions.columns import added, all_of
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import AXES, INPUTS
 
@@ -36,62 +39,73 @@ class Centres:
         return sorted(rows, key=lambda row: row.centre_id)
 
     @classmethod
-    def from_rows(cls, rows: Sequence[Row]) -> "Centres":
+    def from_rows(cls, rows: Sequence[Row]) -> Self:
         return cls([row.centre_id for row in rows], np.reshape([row.centre for row in rows], (-1, len(AXES))))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Centres":
+    def from_table(cls, table: DataFrame) -> Self:
         return cls.from_rows(cls.checked_rows(table))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, INPUTS["saved_centres"], list(self.ids), self.places.tolist())
 
+    def id_at(self, slot: Column) -> Column:
+        """The id of the centre that comes at this place, from 0."""
+        return F.get(F.lit(np.array(self.ids, np.int64)), slot)
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's nearest ``centre_id``, that ``centre``, and its ``distance`` and ``cost`` (the square).
 
         Ties go to the lowest id. The places enter the plan as data rather than as constants in the arithmetic, so the
         generated code is compiled once and reused while the centres move.
         """
-        width, slots = len(self.axes), range(max(len(self.ids), 1))
-        places = f"CAST({array(map(double, self.places.ravel()))} AS array<double>)"
-        costs = {
-            f"_cost{slot}": squared_distance(self.axes, [f"get(_places, {slot * width + at})" for at in range(width)])
-            for slot in slots
-        }
-        lowest = f"least(NULL, {', '.join(costs)})"
-        nearest = f"CASE {lowest} {' '.join(f'WHEN _cost{slot} THEN {slot}' for slot in slots)} END"
+        width, slot = len(self.axes), F.array_position("_costs", F.col("cost")).cast("int") - 1
         return (
-            points.selectExpr("*", f"explode(array({places})) AS _places")
-            .select("*", *named(**costs))
-            .selectExpr("*", f"{lowest} AS cost", f"{nearest} AS _slot")
-            .selectExpr(
+            points.withColumn("_places", F.explode(F.array(F.lit(self.places.astype(float).ravel()))))
+            .withColumn("_costs", _costs_of_places(tuple(self.axes), len(self.ids)))
+            .withColumn("cost", F.array_min("_costs"))
+            .select(
                 *points.columns,
-                f"bigint(get({array(f'{id_}L' for id_ in self.ids)}, _slot)) AS centre_id",
-                f"slice(_places, _slot * {width} + 1, {width}) AS centre",
-                "sqrt(cost) AS distance",
+                self.id_at(slot).alias("centre_id"),
+                F.slice("_places", slot * width + 1, width).alias("centre"),
+                F.sqrt("cost").alias("distance"),
                 "cost",
             )
         )
 
 
-def valid_points(points: DataFrame) -> DataFrame:
-    """The ``point_id``, ``x``, ``y`` and ``z`` of the rows whose ``pca_features`` are exactly three finite values."""
-    coordinates = named(**{axis: f"get(pca_features, {at})" for at, axis in enumerate(AXES)})
-    finite = " AND ".join(f"abs({axis}) < double('Infinity')" for axis in AXES)
-    return points.where(f"size(pca_features) = {len(AXES)}").select("point_id", *coordinates).where(finite)
+@cache
+def _costs_of_places(axes: tuple[str, ...], count: int) -> Column:
+    """A point's squared distances to ``count`` centres whose coordinates follow each other in ``_places``."""
+    places = ([F.get("_places", slot * len(axes) + at) for at in range(len(axes))] for slot in range(count))
+    return F.array(*(squared_distance(axes, place) for place in places)).cast("array<double>")
+
+
+def squared_distance(axes: Iterable[str], place: Iterable[Column | float]) -> Column:
+    """Between the point in the columns ``axes`` and a place."""
+    return added(F.pow(F.col(axis) - coordinate, 2) for axis, coordinate in zip(axes, place))
 
 
-def squared_distance(point: Iterable[str], place: Iterable[str]) -> str:
-    """Between two points, each given as expressions for its coordinates."""
-    return " + ".join(f"pow({here} - {there}, 2)" for here, there in zip(point, place))
+def coordinates(point: str, axes: Sequence[str] = AXES) -> list[Column]:
+    """The values of an array column, as one column per axis."""
+    return [F.get(point, at).alias(axis) for at, axis in enumerate(axes)]
+
+
+def valid_points(points: DataFrame) -> DataFrame:
+    """The ``point_id``, ``x``, ``y`` and ``z`` of the rows whose ``pca_features`` are exactly three finite values."""
+    return (
+        points.where(F.size("pca_features") == len(AXES))
+        .select("point_id", *coordinates("pca_features"))
+        # Spark orders NaN above infinity.
+        .where(all_of(F.abs(axis) < math.inf for axis in AXES))
+    )
 
 
 def scatter_rows(points: DataFrame, centres: Centres) -> DataFrame:
     """The points with their ``centre_id``, followed by the centres themselves; ``kind`` tells which is which."""
-    places = named(kind="'centre'", **{axis: f"centre[{at}]" for at, axis in enumerate(centres.axes)})
-    marks = centres.to_table(points.sparkSession).select("centre_id", *places)
-    assigned = centres.assign(points).selectExpr(*points.columns, "centre_id", "'point' AS kind")
-    return assigned.unionByName(marks, allowMissingColumns=True)
+    assigned = centres.assign(points).select(*points.columns, "centre_id", F.lit("point").alias("kind"))
+    marks = centres.to_table(points.sparkSession).select("centre_id", *coordinates("centre", centres.axes))
+    return assigned.unionByName(marks.withColumn("kind", F.lit("centre")), allowMissingColumns=True)
 
 
 def refine_centres(
@@ -102,12 +116,12 @@ def refine_centres(
     A centre without points stays where it is. The points should be cached.
     """
     centres, iterations = start, 0
-    mean = F.expr(array(f"avg({axis})" for axis in start.axes))
+    mean = F.array(*map(F.avg, start.axes))
     while iterations < max_iterations:
         means = dict(centres.assign(points).groupBy("centre_id").agg(mean).collect())
         places = np.array([means.get(id_, place) for id_, place in zip(centres.ids, centres.places)])
-        settled = np.linalg.norm(places - centres.places, axis=1).max() <= tolerance
-        centres, iterations = replace(centres, places=places), iterations + 1
+        settled = all(math.dist(new, old) <= tolerance for new, old in zip(places, centres.places))
+        centres, iterations = replace(centres, places=places.reshape(start.places.shape)), iterations + 1
         if settled:
             break
     return centres, iterations
@@ -122,7 +136,7 @@ def fit_centres(
     """
     if points.isEmpty():
         return _numbered([], axes)
-    features = points.select(array_to_vector(F.expr(array(axes))).alias("features"))
+    features = points.select(array_to_vector(F.array(*axes)).alias("features"))
     # The block solver fails when the start finds fewer than k centres.
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance, solver="row").fit(features)
     summary = model.summary
@@ -138,11 +152,11 @@ def _numbered(places: Sequence[Sequence[float]], axes: Sequence[str]) -> Centres
 
 def _topped_up(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Spark ML's random start can miss rare points. Split off the farthest point of a mixed cluster until k exist."""
-    point = array(centres.axes)
+    point = F.array(*centres.axes)
+    extremes = (F.min(point) != F.max(point)).alias("mixed"), F.max(F.struct("cost", point)).alias("farthest")
     while len(centres.ids) < k:
-        clusters = centres.assign(points).groupBy("centre_id")
-        extremes = clusters.agg(*named(mixed=f"min({point}) != max({point})", farthest=f"max(struct(cost, {point}))"))
-        candidates = [tuple(row.farthest) for row in extremes.collect() if row.mixed]
+        clusters = centres.assign(points).groupBy("centre_id").agg(*extremes).collect()
+        candidates = [tuple(cluster.farthest) for cluster in clusters if cluster.mixed]
         if not candidates:
             break
         centres = _numbered([*centres.places, max(candidates)[1]], centres.axes)

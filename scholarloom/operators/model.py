@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ class ClusterModel:
     @classmethod
     def from_tables(
         cls, vectors: DataFrame, axes: DataFrame, centres: DataFrame, fields: Sequence[str] = TEXT_FIELDS
-    ) -> "ClusterModel":
+    ) -> Self:
         """Load a model from its three tables; raises ``ValueError`` if their sizes do not agree."""
         loadings = [row.loadings for row in sorted(axes.select("axis_id", "loadings").take(len(AXES) + 1))]
         lengths = {len(axis) for axis in loadings}

@@ -10,18 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.matrices import pack, to_lists, unit_rows, unpack
-from scholarloom.functions.sql import named
-from scholarloom.operators.partitioning import lookup, task_count, top_per_group
+from scholarloom.operators.partitioning import bucket, lookup, task_count, top_per_group
 from scholarloom.sources.workspace import materialise, materialise_and_measure
 
 # Cosines that agree to this many decimals are ties, which go to the first neighbour in key order.
 TIE_DECIMALS = 9
 _SAMPLES_PER_PIVOT = 32
 _PIVOT_ITERATIONS = 6
+_TILE = ("cell", "tile_row", "tile_column")
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ class CellSearch:
 
 def exact_neighbours(items: DataFrame, keys: Sequence[str], k: int, tile_size: int = 2048) -> DataFrame:
     """Each item's ``k`` closest others among all, from float64 vectors. Time grows with the square of the items."""
-    items, size = materialise_and_measure(items, items="count(*)")
-    everyone = str(size["items"] or 0)
-    visits = items.select("*", *named(cell="0L", home="true", residents=everyone, visitors=everyone))
+    items, size = materialise_and_measure(items, items=F.count("*"))
+    everyone = F.lit(size["items"] or 0)
+    visits = _in_one_cell(items).withColumns({"residents": everyone, "visitors": everyone})
     return _search_cells(visits, keys, k, tile_size, np.float64)
 
 
@@ -52,55 +52,64 @@ def approximate_neighbours(
     items: DataFrame, keys: Sequence[str], k: int, search: CellSearch = CellSearch()
 ) -> DataFrame:
     """Each item's ``k`` closest others among the residents of the cells that it visits, from float32 vectors."""
-    items, size = materialise_and_measure(items, items="count(*)")
+    items, size = materialise_and_measure(items, items=F.count("*"))
     visits = _first_visits(items, size["items"] or 0, keys, k, search)
+    crowded = F.col("residents") > search.crowded
     for depth in range(1, search.max_depth + 1):
-        counted = visits.groupBy("cell").agg(*named(residents="count_if(home)", visitors="count(*)"))
-        cells, size = materialise_and_measure(counted, fullest="max(residents)")
+        counted = visits.groupBy("cell").agg(F.count_if("home").alias("residents"), F.count("*").alias("visitors"))
+        cells, size = materialise_and_measure(counted, crowded=F.count_if(crowded))
         sized = lookup(visits, cells, ["cell"], salt_by=keys)
-        if (size["fullest"] or 0) <= search.crowded or depth == search.max_depth:
+        if not size["crowded"] or depth == search.max_depth:
             break
-        settled = sized.where(f"residents <= {search.crowded}").select(visits.columns)
-        split = _split_cells(sized.where(f"residents > {search.crowded}"), keys, k, search)
-        visits = materialise(settled.unionByName(split))
+        settled = sized.where(~crowded).select(visits.columns)
+        visits = materialise(settled.unionByName(_split_cells(sized.where(crowded), keys, k, search)))
     return _search_cells(sized, keys, k, search.tile_size, np.float32)
 
 
-def _draw(keys: Sequence[str], purpose: str, among: str) -> str:
+def _draw(keys: Sequence[str], purpose: str, among: Column | int) -> Column:
     """A number below ``among`` that is fixed for an item and unrelated between purposes."""
-    return f"pmod(xxhash64('{purpose}', {', '.join(keys)}), {among})"
+    return bucket([F.lit(purpose), *keys], among)
+
+
+def _in_one_cell(items: DataFrame) -> DataFrame:
+    return items.withColumns({"cell": F.lit(0).cast("bigint"), "home": F.lit(True)})
 
 
 def _first_visits(items: DataFrame, count: int, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
     """One row per item and ``cell`` that it visits; the closest is its ``home``. The pivots number at most fan-out."""
     cells = min(math.ceil(count / search.cell_size), search.fan_out)
     if cells <= search.probes:
-        return items.select("*", *named(cell="0L", home="true"))
-    sample = items.where(f"{_draw(keys, 'sample', str(count))} < {cells * _SAMPLES_PER_PIVOT}").toArrow()
+        return _in_one_cell(items)
+    sample = items.where(_draw(keys, "sample", count) < cells * _SAMPLES_PER_PIVOT).toArrow()
     pivots, probes = _pivots(sample, keys, cells, k), search.probes
 
-    def closest(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<bigint>")
+    def closest_cells(vectors: pa.Array) -> pa.Array:
         return to_lists(_closest_pivots(unpack(vectors, np.float32), pivots, probes))
 
-    probed = items.select("*", F.posexplode_outer(F.arrow_udf(closest, "array<bigint>")("vector")))
-    return probed.selectExpr(*items.columns, "col AS cell", "pos = 0 AS home")
+    probed = items.select("*", F.posexplode_outer(closest_cells("vector")).alias("probe", "cell"))
+    return probed.select(*items.columns, "cell", (F.col("probe") == 0).alias("home"))
+
+
+def _without_needless_residents(visits: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """No pivot can part equal vectors, but any ``k + 1`` of them offer all that the others could, who become guests."""
+    residents = visits.where("home").select(*keys, F.sha2("vector", 256).alias("digest"))
+    needed = top_per_group(residents, ["digest"], keys, k + 1).select(*keys, "place")
+    still_home = F.col("home") & F.col("place").isNotNull()
+    return visits.join(needed, list(keys), "left").withColumn("home", still_home).drop("place", "residents")
 
 
 def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
     """Split each cell around pivots of its own. Residents visit several of the new cells, guests half as many."""
-    # No pivot can part equal vectors, but any k + 1 of them make all the others needless as candidates.
-    residents = visits.where("home").selectExpr(*keys, "sha2(vector, 256) AS digest")
-    needed = top_per_group(residents, ["digest"], ", ".join(keys), k + 1).selectExpr(*keys, "true AS needed")
-    thinned = visits.join(needed, list(keys), "left").withColumn("home", F.expr("home AND needed IS NOT NULL"))
-    thinned = materialise(thinned.drop("needed", "residents"))
-    counts = materialise(thinned.groupBy("cell").agg(*named(residents="count_if(home)")))
-    sized = lookup(thinned, counts, ["cell"], salt_by=keys).select(
-        "*",
-        *named(
-            children=f"least(ceil(residents / {search.cell_size}), {search.fan_out})",
-            pieces=f"ceil(visitors / {search.tile_size})",
-        ),
+    thinned = materialise(_without_needless_residents(visits, keys, k))
+    counts = materialise(thinned.groupBy("cell").agg(F.count_if("home").alias("residents")))
+    sized = lookup(thinned, counts, ["cell"], salt_by=keys).withColumns(
+        {
+            "children": F.least(F.ceil(F.col("residents") / search.cell_size), F.lit(search.fan_out)),
+            "pieces": F.ceil(F.col("visitors") / search.tile_size),
+        }
     )
+    visit = [*keys, "vector", "cell", "home"]
 
     def choose(sample: pa.Table) -> pa.Table:
         pivots = _pivots(sample, keys, sample["children"][0].as_py(), k)
@@ -109,24 +118,30 @@ def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSea
     def route(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = unpack(pivots.sort_by("pivot")["pivot"], np.float32)
         closest = _closest_pivots(unpack(rows["vector"], np.float32), pivots, search.probes)
-        return rows.select([*keys, "vector", "cell", "home"]).append_column("closest", to_lists(closest))
+        return rows.select(visit).append_column("closest", to_lists(closest))
 
-    sampled = f"home AND {_draw(['cell', *keys], 'sample', 'residents')} < children * {_SAMPLES_PER_PIVOT}"
+    home = F.col("home")
+    sampled = _draw(["cell", *keys], "sample", F.col("residents")) < F.col("children") * _SAMPLES_PER_PIVOT
     pivots = (
-        sized.where(sampled)
+        sized.where(home & sampled)
         .groupBy("cell")
         .applyInArrow(choose, "cell bigint, pieces bigint, pivot binary")
-        .selectExpr("cell AS for_cell", "explode(sequence(0, pieces - 1)) AS for_piece", "pivot")
+        .select(F.col("cell").alias("for_cell"), F.explode(_numbers_below(F.col("pieces"))).alias("for_piece"), "pivot")
     )
-    routed = (
-        sized.select("*", *named(piece=_draw(keys, "piece", "pieces")))
+    probed = F.when(home, F.col("closest")).otherwise(F.slice("closest", 1, math.ceil(search.probes / 2)))
+    return (
+        sized.withColumn("piece", _draw(keys, "piece", F.col("pieces")))
         .groupBy("cell", "piece")
         .cogroup(pivots.groupBy("for_cell", "for_piece"))
-        .applyInArrow(route, f"{visits.select(*keys, 'vector', 'cell', 'home').schema.toDDL()}, closest array<bigint>")
+        .applyInArrow(route, f"{visits.select(visit).schema.toDDL()}, closest array<bigint>")
+        .select("*", F.posexplode(probed).alias("probe", "child"))
+        .withColumns({"cell": F.xxhash64("cell", "child"), "home": home & (F.col("probe") == 0)})
+        .select(visit)
     )
-    return routed.selectExpr(
-        "*", f"posexplode(IF(home, closest, slice(closest, 1, {math.ceil(search.probes / 2)})))"
-    ).selectExpr(*keys, "vector", "xxhash64(cell, col) AS cell", "home AND pos = 0 AS home")
+
+
+def _numbers_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _pivots(sample: pa.Table, keys: Sequence[str], count: int, k: int) -> np.ndarray:
@@ -160,24 +175,38 @@ def _search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int
         columns = [*names.take(seekers).columns, *names.take(found).columns, cosines]
         return pa.table(columns, [*keys, *neighbour_keys, "cosine"])
 
-    rows, columns = f"ceil(visitors / {tile_size})", f"greatest(ceil(residents / {tile_size}), 1)"
-    along_row = f"transform(sequence(0, {columns} - 1), other -> (own_row AS tile_row, other AS tile_column))"
-    along_column = f"transform(sequence(0, {rows} - 1), other -> (other AS tile_row, own_column AS tile_column))"
-    tile = ("cell", "tile_row", "tile_column")
     types = [visits.schema[key].dataType.simpleString() for key in keys]
     schema = ", ".join(f"{name} {kind}" for name, kind in zip([*keys, *neighbour_keys], types * 2))
     pairs = (
-        visits.select("*", *named(own_row=_draw(keys, "row", rows), own_column=_draw(keys, "column", columns)))
-        .selectExpr("*", f"inline(IF(home, array_union({along_row}, {along_column}), {along_row}))")
-        .select(*keys, "vector", *tile, *named(seeks="own_row = tile_row", offered="home AND own_column = tile_column"))
-        .repartition(task_count(visits), *tile)
-        .groupBy(*tile)
+        _tiled(visits, keys, tile_size)
+        .repartition(task_count(visits), *_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(search_tile, f"{schema}, cosine double")
     )
-    best = top_per_group(pairs, keys, f"rint(cosine * 1e{TIE_DECIMALS}) DESC, {', '.join(neighbour_keys)}", k)
+    closest_first = F.rint(F.col("cosine") * 10**TIE_DECIMALS).desc()
+    best = top_per_group(pairs, keys, [closest_first, *neighbour_keys], k)
     return best.select(*keys, "place", *neighbour_keys, "cosine")
 
 
+def _tiled(visits: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """Copy a visitor, who ``seeks``, along one row of the cell's tiles; a resident is also ``offered`` down a column."""
+    rows = F.ceil(F.col("visitors") / tile_size)
+    columns = F.greatest(F.ceil(F.col("residents") / tile_size), F.lit(1))
+    home, own_row, own_column = F.col("home"), F.col("own_row"), F.col("own_column")
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("tile_row"), column.alias("tile_column"))
+
+    along_row = F.transform(_numbers_below(columns), lambda column: tile(own_row, column))
+    down_column = F.transform(_numbers_below(rows), lambda row: tile(row, own_column))
+    seeks, offered = own_row == F.col("tile_row"), home & (own_column == F.col("tile_column"))
+    return (
+        visits.withColumns({"own_row": _draw(keys, "row", rows), "own_column": _draw(keys, "column", columns)})
+        .select("*", F.inline(F.when(home, F.array_union(along_row, down_column)).otherwise(along_row)))
+        .select(*keys, "vector", *_TILE, seeks.alias("seeks"), offered.alias("offered"))
+    )
+
+
 def _best_pairs(vectors: np.ndarray, seekers: np.ndarray, offered: np.ndarray, k: int) -> np.ndarray:
     """Row numbers of each seeker and its up to ``k`` closest offered others; ties go to the earlier row."""
     cosines = vectors[seekers] @ vectors[offered].T

@@ -5,8 +5,8 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, named
 from scholarloom.operators.kmeans import Centres
 
 # A batch may hold many half-lives of points, so it is aged in this many equal ranges of ids.
@@ -20,12 +20,12 @@ def follow_points(
 
     Returns the new centres, their new weights and the number of points that each was given.
     """
-    first, last = (id_ or 0 for id_ in batch.selectExpr("min(point_id)", "max(point_id)").first())
-    slice_of = f"int((point_id - {first}L) DIV {(last - first) // _SLICES + 1}L)"
+    first, last = (id_ or 0 for id_ in batch.agg(F.min("point_id"), F.max("point_id")).first())
+    progress = (F.col("point_id").cast("decimal(20)") - first) / float(last - first + 1)
     summaries = (
         centres.assign(batch)
-        .groupBy("centre_id", *named(slice=slice_of))
-        .agg(*named(points="count(*)", total=array(f"sum({axis})" for axis in centres.axes)))
+        .groupBy("centre_id", F.least(F.floor(progress * _SLICES), F.lit(_SLICES - 1)).alias("slice"))
+        .agg(F.count("*").alias("points"), F.array(*map(F.sum, centres.axes)).alias("total"))
     )
     counts, totals = np.zeros((_SLICES, len(centres.ids)), np.int64), np.zeros((_SLICES, *centres.places.shape))
     for summary in summaries.collect():

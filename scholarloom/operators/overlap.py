@@ -1,9 +1,9 @@
 """Counting the groups that two members share, for results that are themselves lists of pairs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
-from scholarloom.operators.partitioning import task_count, with_totals
+from scholarloom.operators.partitioning import bucket, task_count, with_totals
 
 BLOCK_SIZE = 128
 
@@ -14,27 +14,34 @@ def shared_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     A group is cut into blocks of about ``block_size`` members and every two blocks form a tile, so a huge group is
     spread over many tasks and never gathered. Groups with the same members are expanded once, with a weight.
     """
-    sized = with_totals(memberships, ["group_id"], salt_by=["member"], members="count(*)")
-    blocks = f"ceil(members / {block_size})"
-    placed = sized.selectExpr(
-        "group_id", "member", f"pmod(xxhash64(member), {blocks}) AS own", f"explode(sequence(0, {blocks} - 1)) AS other"
-    )
-    tiles = placed.groupBy("group_id", *named(low="least(own, other)", high="greatest(own, other)")).agg(
-        *named(
-            firsts="sort_array(collect_list(IF(own <= other, member, NULL)))",
-            seconds="sort_array(collect_list(IF(own > other, member, NULL)))",
-        )
-    )
     weighted = (
-        tiles.where("size(firsts) + size(seconds) > 1")
-        .groupBy("firsts", "seconds", *named(diagonal="low = high"))
-        .agg(*named(groups="count(*)"))
+        _tiles(memberships, block_size)
+        .where(F.size("firsts") + F.size("seconds") > 1)
+        .groupBy("firsts", "seconds", (F.col("low") == F.col("high")).alias("diagonal"))
+        .agg(F.count("*").alias("groups"))
         .repartition(task_count(memberships), "firsts", "seconds")
     )
-    partners = "IF(diagonal, slice(firsts, at + 2, size(firsts)), seconds)"
+    later_firsts = F.slice("firsts", F.col("at") + 2, F.size("firsts"))
+    partners = F.when(F.col("diagonal"), later_firsts).otherwise(F.col("seconds"))
+    return (
+        weighted.select("*", F.posexplode("firsts").alias("at", "one"))
+        .select("groups", "one", F.explode(partners).alias("another"))
+        .groupBy(F.least("one", "another").alias("a"), F.greatest("one", "another").alias("b"))
+        .agg(F.sum("groups").alias("shared"))
+    )
+
+
+def _tiles(memberships: DataFrame, block_size: int) -> DataFrame:
+    """Per group and two of its blocks, ``low`` and ``high``, their members as ``firsts`` and ``seconds``."""
+    blocks = F.ceil(F.col("members") / block_size)
+    own, other, member = F.col("own"), F.col("other"), F.col("member")
     return (
-        weighted.selectExpr("*", "posexplode(firsts) AS (at, one)")
-        .selectExpr("groups", "one", f"explode({partners}) AS another")
-        .groupBy(*named(a="least(one, another)", b="greatest(one, another)"))
-        .agg(*named(shared="sum(groups)"))
+        with_totals(memberships, ["group_id"], salt_by=["member"], members=F.count("*"))
+        .withColumn("own", bucket([member], blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .groupBy("group_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(own <= other, member))).alias("firsts"),
+            F.sort_array(F.collect_list(F.when(own > other, member))).alias("seconds"),
+        )
     )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named, struct
+from scholarloom.functions.columns import aliased
 from scholarloom.sources.workspace import materialise
 
 # A group of up to this many rows does no harm in one task, however small the table is.
@@ -27,25 +27,34 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], /, *, salt_by: Sequence[str], **totals: str) -> DataFrame:
+def bucket(columns: Sequence[Column | str], buckets: Column | int) -> Column:
+    """A number from 0 to below ``buckets`` that depends on nothing but the columns, so a rerun task draws the same."""
+    return F.pmod(F.xxhash64(*columns), buckets)
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], /, *, salt_by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, like a window over ``keys`` that never gathers a large group.
 
-    The largest groups, at most one per task, are aggregated map-side and get their totals by broadcast; their rows
-    pass the window salted. Any other group holds less than one task's share of the rows, so the window can take it
-    whole. ``salt_by`` should tell the rows of a group apart. The rows are computed twice.
+    The largest groups, at most one per task, get their totals by broadcast, and their rows pass the join with all
+    totals salted. Any other group holds less than one task's share of the rows, so the join can take it whole.
+    ``salt_by`` should tell the rows of a group apart, and no key may be null. The rows are computed twice.
     """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.struct(aliased(totals)).alias("_totals"))
     largest = (
-        rows.groupBy(*keys)
-        .agg(*named(_rows="count(*)", _totals=struct(**totals)))
-        .where(f"_rows > {SMALL_GROUP_ROWS}")
+        groups.where(F.col("_rows") > SMALL_GROUP_ROWS)
         .orderBy(F.desc("_rows"))
         .limit(task_count(rows))
+        .select(*keys, F.col("_totals").alias("_broadcast"))
+    )
+    salt = F.when(F.col("_broadcast").isNull(), 0).otherwise(F.xxhash64(*salt_by))
+    # This is zero too, but the optimiser would take a plain constant out of the join's keys, and the salt with it.
+    no_salt = F.least("_rows", F.lit(0))
+    return (
+        rows.join(F.broadcast(largest), list(keys), "left")
+        .withColumn("_salt", salt)
+        .join(groups.withColumn("_salt", no_salt), [*keys, "_salt"], "left")
+        .select(*rows.columns, *(F.coalesce("_broadcast", "_totals")[name].alias(name) for name in totals))
     )
-    salt = f"IF(_rows IS NULL, 0, xxhash64({', '.join(salt_by)})) AS _salt"
-    window = f"OVER (PARTITION BY {', '.join(keys)}, _salt)"
-    chosen = {name: f"IF(_rows IS NULL, {total} {window}, _totals.{name})" for name, total in totals.items()}
-    salted = rows.join(F.broadcast(largest), list(keys), "left").selectExpr("*", salt)
-    return salted.select(*rows.columns, *named(**chosen))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: Sequence[str]) -> DataFrame:
@@ -55,34 +64,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: S
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(salt_by)}), {task_count(rows)}) AS _salt")
+    salted = rows.withColumn("_salt", bucket(salt_by, task_count(rows)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 
-    Spark applies a limit on ``row_number`` before the shuffle as well as after it (``WindowGroupLimit``), so each
-    task sends at most ``limit`` rows of a group, however large the group is.
+    Spark applies a limit of up to 1,000 on ``row_number`` before the shuffle as well as after it, so each task sends
+    at most ``limit`` rows of a group, however large the group is.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.select("*", *named(place=place)).where(f"place <= {limit}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def index_per_group(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 0 by rising ``order``, without sorting a whole group in one task.
+def index_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 0 in the given order, without sorting a whole group in one task.
 
     Rows are range-partitioned and counted off within their partitions; only one row per partition and group is then
     needed to turn those counts into offsets.
     """
-    ordering = [F.expr(expression) for expression in (key, *order)]
-    ranged = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    placed = materialise(ranged.select("*", *named(_part="spark_partition_id()", _at="monotonically_increasing_id()")))
-    runs = placed.groupBy(key, "_part").agg(*named(_rows="count(*)", _first="min(_at)"))
-    before = f"sum(_rows) OVER (PARTITION BY {key} ORDER BY _part) - _rows"
-    offsets = runs.select(key, "_part", *named(_offset=f"{before} - _first"))
-    return placed.join(offsets, [key, "_part"]).selectExpr(*rows.columns, f"_at + _offset AS {name}")
+    ranged = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    placed = materialise(ranged.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    runs = placed.groupBy(key, "_part").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    rows_before = F.sum("_rows").over(Window.partitionBy(key).orderBy("_part")) - F.col("_rows")
+    offsets = runs.select(key, "_part", (rows_before - F.col("_first")).alias("_offset"))
+    return placed.join(offsets, [key, "_part"]).select(*rows.columns, (F.col("_at") + F.col("_offset")).alias(name))
 
 
 def with_fresh_ids(rows: DataFrame, name: str, *, above: int) -> DataFrame:
@@ -91,5 +99,5 @@ def with_fresh_ids(rows: DataFrame, name: str, *, above: int) -> DataFrame:
     Tasks take turns through the numbers, which leaves few gaps. The ids are stable only once they are written.
     """
     tasks = task_count(rows)
-    place = f"(monotonically_increasing_id() & {2**_ROW_BITS - 1})"
-    return rows.coalesce(tasks).selectExpr("*", f"{above}L + 1 + {place} * {tasks} + spark_partition_id() AS {name}")
+    place = F.monotonically_increasing_id() % 2**_ROW_BITS
+    return rows.coalesce(tasks).withColumn(name, place * tasks + F.spark_partition_id() + (above + 1))

@@ -24,21 +24,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scholarloom.functions.columns import sum_if
 from scholarloom.functions.matrices import contiguous, pack, to_lists
-from scholarloom.functions.sql import named, string
-from scholarloom.functions.text import tokens
-from scholarloom.operators.partitioning import task_count
+from scholarloom.operators.partitioning import bucket, task_count
 from scholarloom.operators.vector_sums import Chunk, sum_by_key
-from scholarloom.operators.vocabulary import stacked
+from scholarloom.operators.vocabulary import distinct_texts
 from scholarloom.sources.workspace import materialise_and_measure
 
 TOKEN_VECTORS = "field_name string, token string, occurrences bigint, embedding array<float>"
 
-# A small field is still cut into this many shards, as long as each keeps a tenth of the usual size.
-_SMALL_FIELD_SHARDS = 8
+# Up to this many shards, their number and their size both grow with the square root of a field's tokens.
+_SHARDS_AT_FULL_SIZE = 256
+# A shard with more different tokens than this is trained in halves, which bounds the memory of its vectors.
+MAX_SHARD_VOCABULARY = 100_000
 # The copies of a sentence are trained one by one up to this number, and beyond it in this many equal bundles.
 _BUNDLES_PER_SENTENCE = 16
+_WORDS_PAIRED_AT_ONCE = 100_000
 _PAIRS_PER_STEP = 256
 _NEGATIVES_PER_STEP = 32
 # A very frequent token collects many updates in one step; this bound on their sum keeps it from diverging.
@@ -47,82 +50,91 @@ _LONGEST_MOVE = 0.25
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings. ``shard_tokens`` bounds the time and memory that one shard takes."""
+    """Training settings. ``shard_tokens`` bounds the time that one shard takes."""
 
     dimensions: int = 128
     window: int = 5
     step: float = 0.025
     negatives: int = 5
+    min_count: int = 0
     seed: int = 1
-    shard_tokens: int = 500_000
+    shard_tokens: int = 4_000_000
 
 
-class Pairs(NamedTuple):
-    """Words and their neighbours as token numbers, in training order, and the copies that each pair stands for."""
+class Sentences(NamedTuple):
+    """All ``words`` of some sentences as token numbers, and each sentence's length and number of copies."""
+
+    words: np.ndarray
+    lengths: np.ndarray
+    copies: np.ndarray
+
+
+class Step(NamedTuple):
+    """Words and their neighbours, the copies that each pair stands for, and the share of the pass that remains."""
 
     centres: np.ndarray
     contexts: np.ndarray
     weights: np.ndarray
+    remaining: float
 
 
 def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = SkipGram()) -> DataFrame:
-    """One pass over every row's tokens, giving each token of each field its ``occurrences`` and ``embedding``."""
-    counted = (
-        stacked(rows, fields)
-        .groupBy("field_name", "text")
-        .agg(*named(copies="count(*)"))
-        .groupBy("field_name", *named(tokens=tokens("text")))
-        .agg(*named(copies="sum(copies)"))
-    )
+    """One pass over every row's tokens, giving each token of each field its ``occurrences`` and ``embedding``.
+
+    Tokens rarer than ``min_count`` serve as context but get no vector.
+    """
+    counted = distinct_texts(rows, fields).groupBy("field_name", "tokens").agg(F.sum("copies").alias("copies"))
+    length, field = F.size("tokens"), F.col("field_name")
     # A token without neighbours has nothing to learn, but its vector takes about as long as one that has.
-    work = f"IF(size(tokens) > 1, size(tokens) * least(copies, {_BUNDLES_PER_SENTENCE}), {_BUNDLES_PER_SENTENCE})"
-    sentences, work_by_field = materialise_and_measure(
-        counted, **{name: f"sum(IF(field_name = {string(name)}, {work}, 0))" for name in fields}
-    )
-    shard_counts = [_shard_count(work_by_field[name] or 0, settings) for name in fields]
-    shard = " ".join(
-        f"WHEN {string(name)} THEN {first} + int(pmod(xxhash64(tokens, {settings.seed}), {count}))"
+    work = F.when(length > 1, length * F.least("copies", F.lit(_BUNDLES_PER_SENTENCE))).otherwise(_BUNDLES_PER_SENTENCE)
+    sentences, work_of = materialise_and_measure(counted, **{name: sum_if(field == name, work) for name in fields})
+
+    shard_counts = [_shard_count(work_of[name] or 0, settings) for name in fields]
+    shard_in_field = (
+        F.when(field == name, first + bucket(["tokens", F.lit(settings.seed)], count))
         for name, first, count in zip(fields, accumulate(shard_counts, initial=0), shard_counts)
     )
+
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
+        in_order = shard.take(pc.sort_indices(pc.binary_join(shard["tokens"], " ")))
+        yield from _train(in_order, settings, np.random.default_rng([abs(settings.seed), shard["shard"][0].as_py()]))
+
     trained = (
-        sentences.selectExpr("*", f"CASE field_name {shard} END AS shard")
+        sentences.withColumn("shard", F.coalesce(*shard_in_field).cast("int"))
         .repartitionById(min(sum(shard_counts), 4 * task_count(rows)), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _train_shard(shard, settings), "field_name string, token string, vector binary")
+        .applyInArrow(train_shard, "field_name string, token string, vector binary")
     )
-    return sum_by_key(trained, _average, TOKEN_VECTORS)
+    return sum_by_key(trained, _average, TOKEN_VECTORS).where(F.col("occurrences") >= settings.min_count)
 
 
 def _shard_count(work: int, settings: SkipGram) -> int:
-    share = work / settings.shard_tokens
-    return max(1, math.ceil(share), min(math.ceil(10 * share), _SMALL_FIELD_SHARDS))
+    full_shards = work / settings.shard_tokens
+    return math.ceil(max(1, full_shards, math.sqrt(full_shards * _SHARDS_AT_FULL_SIZE)))
 
 
-def _train_shard(sentences: pa.Table, settings: SkipGram) -> pa.Table:
+def _train(shard: pa.Table, settings: SkipGram, random: np.random.Generator) -> Iterator[pa.RecordBatch]:
     """Train one shard of one field. Each token leaves as its weighted vector, that weight and its occurrences."""
-    field, shard = sentences["field_name"][0].as_py(), sentences["shard"][0].as_py()
-    sentences = sentences.append_column("text", pc.binary_join(sentences["tokens"], " ")).sort_by("text")
-    encoded = contiguous(sentences["tokens"]).flatten().dictionary_encode()
-    vocabulary, words = encoded.dictionary, encoded.indices.to_numpy()
-    lengths, copies = pc.list_value_length(sentences["tokens"]).to_numpy(), sentences["copies"].to_numpy()
-
-    random = np.random.default_rng([settings.seed, shard])
-    pairs = _pairs(words, lengths, copies, settings.window, random)
-    pair_counts = np.bincount(pairs.centres, pairs.weights, minlength=len(vocabulary))
+    field, encoded = shard["field_name"][0].as_py(), contiguous(shard["tokens"]).flatten().dictionary_encode()
+    vocabulary = encoded.dictionary
+    if len(vocabulary) > MAX_SHARD_VOCABULARY and len(shard) > 1:
+        for half in (shard[::2], shard[1::2]):
+            yield from _train(half, settings, random)
+        return
+
+    words, lengths, copies = sentences = Sentences(
+        encoded.indices.to_numpy(), pc.list_value_length(shard["tokens"]).to_numpy(), shard["copies"].to_numpy()
+    )
+    occurrences = np.bincount(words, np.repeat(copies, lengths), len(vocabulary))
+    in_company = np.bincount(words, np.repeat(copies * (lengths > 1), lengths), len(vocabulary))
     vectors, outputs = _starting_vectors(field, vocabulary.to_pylist(), settings)
-    if pair_counts.any():
-        _descend(vectors, outputs, pairs, pair_counts**0.75, settings, random)
+    _descend(vectors, outputs, _steps(sentences, settings.window, random), in_company**0.75, settings, random)
 
     # The trace of weight lets a token that never has a neighbour keep its starting vector.
-    weights = pair_counts + 1e-9
-    occurrences = np.bincount(words, np.repeat(copies, lengths), minlength=len(vocabulary))
-    return pa.table(
-        {
-            "field_name": pa.repeat(field, len(vocabulary)),
-            "token": vocabulary,
-            "vector": pack(np.column_stack([vectors * weights[:, None], weights, occurrences])),
-        }
-    )
+    weights = in_company + 1e-9
+    weighted = pack(np.column_stack([vectors * weights[:, None], weights, occurrences]))
+    yield pa.record_batch({"field_name": pa.repeat(field, len(vocabulary)), "token": vocabulary, "vector": weighted})
 
 
 def _starting_vectors(field: str, vocabulary: list[str], settings: SkipGram) -> tuple[np.ndarray, np.ndarray]:
@@ -137,35 +149,38 @@ def _starting_vectors(field: str, vocabulary: list[str], settings: SkipGram) ->
     return noise[:, 0] / width, noise[:, 1] * math.sqrt(12 / width)
 
 
-def _pairs(words: np.ndarray, lengths: np.ndarray, copies: np.ndarray, window: int, random: np.random.Generator) -> Pairs:
+def _steps(sentences: Sentences, window: int, random: np.random.Generator) -> Iterator[Step]:
     """Every word of every bundle of copies with its neighbours within a random reach, bundles in random order."""
-    bundles = np.minimum(copies, _BUNDLES_PER_SENTENCE)
+    words, lengths, copies = sentences
+    starts, bundles = np.cumsum(lengths) - lengths, np.minimum(copies, _BUNDLES_PER_SENTENCE)
     order = random.permutation(np.repeat(np.arange(len(lengths)), np.where(lengths > 1, bundles, 0)))
-    spans = lengths[order]
-    sentence = np.repeat(order, spans)
-    place = np.arange(len(sentence)) - np.repeat(np.cumsum(spans) - spans, spans)
-    text = words[(np.cumsum(lengths) - lengths)[sentence] + place]
-
-    reach = random.integers(1, window + 1, len(text))
-    back, ahead = np.minimum(reach, place), np.minimum(reach, lengths[sentence] - 1 - place)
     offsets = np.r_[-window:0, 1 : window + 1]
-    at, offset = np.nonzero((offsets >= -back[:, None]) & (offsets <= ahead[:, None]))
-    return Pairs(text[at], text[at + offsets[offset]], (copies / bundles)[sentence[at]])
+    parts = np.array_split(order, 1 + lengths[order].sum() // _WORDS_PAIRED_AT_ONCE)
+    for number, part in enumerate(parts):
+        spans = lengths[part]
+        sentence = np.repeat(part, spans)
+        place = np.arange(len(sentence)) - np.repeat(np.cumsum(spans) - spans, spans)
+        text, reach = words[starts[sentence] + place], random.integers(1, window + 1, len(sentence))
+        back, ahead = np.minimum(reach, place), np.minimum(reach, lengths[sentence] - 1 - place)
+        at, offset = np.nonzero((offsets >= -back[:, None]) & (offsets <= ahead[:, None]))
+        centres, contexts, weights = text[at], text[at + offsets[offset]], (copies / bundles)[sentence[at]]
+        for first in range(0, len(at), _PAIRS_PER_STEP):
+            some = slice(first, first + _PAIRS_PER_STEP)
+            yield Step(centres[some], contexts[some], weights[some], 1 - (number + first / len(at)) / len(parts))
 
 
 def _descend(
     vectors: np.ndarray,
     outputs: np.ndarray,
-    pairs: Pairs,
+    steps: Iterable[Step],
     noise: np.ndarray,
     settings: SkipGram,
     random: np.random.Generator,
 ) -> None:
     """Move both sets of vectors, in place, through one pass of gradient descent whose step shrinks to nothing."""
-    starts = range(0, len(pairs.centres), _PAIRS_PER_STEP)
-    drawn = random.choice(len(noise), (len(starts), _NEGATIVES_PER_STEP), p=noise / noise.sum())
-    for start, negatives in zip(starts, drawn):
-        centres, contexts, weights = (column[start : start + _PAIRS_PER_STEP] for column in pairs)
+    noise_bounds = np.cumsum(noise)
+    for centres, contexts, weights, remaining in steps:
+        negatives = np.searchsorted(noise_bounds, random.random(_NEGATIVES_PER_STEP) * noise_bounds[-1])
         rows, row_of = np.unique(centres, return_inverse=True)
         columns, column_of = np.unique(np.append(negatives, contexts), return_inverse=True)
         negative_of, context_of = column_of[: len(negatives)], column_of[len(negatives) :]
@@ -178,7 +193,6 @@ def _descend(
         left, right = vectors[rows], outputs[columns]
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.T))
         gradient = (seen - (seen + unseen) * belief) * settings.step
-        remaining = 1 - start / len(pairs.centres)
         vectors[rows] = left + _clipped(gradient @ right, remaining)
         outputs[columns] = right + _clipped(gradient.T @ left, remaining)
 

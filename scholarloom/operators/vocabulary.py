@@ -7,93 +7,97 @@ are tokenised.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, named, string
+from scholarloom.functions.columns import sum_if
 from scholarloom.functions.text import tokens
 from scholarloom.operators.partitioning import lookup, with_totals
+from scholarloom.sources.local import local_frame
+
+TOKEN = ["field_name", "token"]
+# Stands in for the token of a text that has none. No tokeniser gives it, since it would have been split.
+_NO_TOKEN = " "
 
 
 def stacked(rows: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
     """One row per row and field, as ``field_name`` and ``text``."""
-    pairs = ", ".join(f"{string(name)}, {name}" for name in fields)
-    return rows.selectExpr(*keep, f"stack({len(fields)}, {pairs}) AS (field_name, text)")
+    return rows.unpivot(list(keep), list(fields), "field_name", "text")
 
 
 def distinct_texts(rows: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
     """Each field's different texts, with their number of ``copies`` and their ``tokens``."""
-    counted = stacked(rows, fields, *by).groupBy(*by, "field_name", "text").agg(*named(copies="count(*)"))
-    return counted.select("*", *named(tokens=tokens("text")))
+    counted = stacked(rows, fields, *by).groupBy(*by, "field_name", "text").agg(F.count("*").alias("copies"))
+    return counted.withColumn("tokens", tokens(F.col("text")))
 
 
 def with_every_field(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add a row of nulls for each field, so that a grouping by ``field_name`` also reports fields without rows."""
-    names = rows.sparkSession.sql(f"SELECT explode({array(map(string, fields))}) AS field_name")
-    return rows.unionByName(names, allowMissingColumns=True)
+    return rows.unionByName(local_frame(rows.sparkSession, "field_name string", fields), allowMissingColumns=True)
+
+
+def _token_uses(rows: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
+    """One row per ``token`` of each distinct text; a text without tokens has one row, in which it is null."""
+    return distinct_texts(rows, fields, *by).withColumn("token", F.explode_outer("tokens")).drop("tokens")
 
 
 def token_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and token, its ``occurrences`` and the number of ``entries`` that have it."""
     # The distinct tokens follow the full list, so that one explode serves both counts.
-    listed = "posexplode(concat(tokens, array_distinct(tokens))) AS (at, token)"
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("at", "token")
+    in_full_list, copies = F.col("at") < F.col("length"), F.col("copies")
     return (
         distinct_texts(rows, fields)
-        .selectExpr("field_name", "copies", "size(tokens) AS length", listed)
-        .groupBy("field_name", "token")
-        .agg(*named(occurrences="sum(IF(at < length, copies, 0))", entries="sum(IF(at < length, 0, copies))"))
+        .select("field_name", "copies", F.size("tokens").alias("length"), listed)
+        .groupBy(TOKEN)
+        .agg(sum_if(in_full_list, copies).alias("occurrences"), sum_if(~in_full_list, copies).alias("entries"))
     )
 
 
 def cutoff_effects(rows: DataFrame, fields: Sequence[str], min_counts: Sequence[int]) -> DataFrame:
     """Per field and minimum count, the tokens and occurrences that remain and the rows left without any token."""
-    uses = distinct_texts(rows, fields).selectExpr("field_name", "text", "copies", "explode_outer(tokens) AS token")
-    # A text without tokens takes part under a stand-in that no tokeniser gives, and that has no count.
-    counted = with_totals(
-        uses.fillna({"token": " "}),
-        ["field_name", "token"],
-        salt_by=["text"],
-        frequency="sum(IF(token = ' ', NULL, copies))",
-    )
+    token, copies, frequency = F.col("token"), F.col("copies"), F.col("frequency")
+    uses = _token_uses(rows, fields).fillna({"token": _NO_TOKEN})
+    counted = with_totals(uses, TOKEN, salt_by=["text"], frequency=F.sum(F.when(token != _NO_TOKEN, copies)))
     # A row keeps a token for as long as its most frequent token is kept.
-    texts_and_tokens = counted.groupingSets(
-        [("field_name", "text"), ("field_name", "token")], "field_name", "text", "token"
-    ).agg(*named(frequency="max(frequency)", copies="max(copies)"))
-    kept = "coalesce(frequency >= min_count, false)"
+    texts_and_tokens = counted.groupingSets([["field_name", "text"], TOKEN], "field_name", "text", "token").agg(
+        F.max(frequency).alias("frequency"), F.max(copies).alias("copies")
+    )
+    kept = F.coalesce(frequency >= F.col("min_count"), F.lit(False))
     return (
         with_every_field(texts_and_tokens, fields)
-        .selectExpr("*", f"explode({array(map(str, min_counts))}) AS min_count")
+        .withColumn("min_count", F.explode(F.lit(list(min_counts))))
         .groupBy("field_name", "min_count")
         .agg(
-            *named(
-                tokens_kept=f"count_if(token IS NOT NULL AND {kept})",
-                occurrences_kept=f"sum(IF(token IS NOT NULL AND {kept}, frequency, 0))",
-                entries_lost=f"sum(IF(text IS NOT NULL AND NOT {kept}, copies, 0))",
-            )
+            F.count_if(token.isNotNull() & kept).alias("tokens_kept"),
+            sum_if(token.isNotNull() & kept, frequency).alias("occurrences_kept"),
+            sum_if(F.col("text").isNotNull() & ~kept, copies).alias("entries_lost"),
         )
     )
 
 
 def coverage(rows: DataFrame, fields: Sequence[str], vectors: DataFrame, by: str) -> DataFrame:
     """Per field and value of ``by``, how many tokens and rows the word vectors know nothing about."""
-    uses = distinct_texts(rows, fields, by).selectExpr(
-        by, "field_name", "text", "copies", "explode_outer(tokens) AS token"
-    )
-    known = vectors.selectExpr("field_name", "token", "true AS known")
+    known_tokens = vectors.select(*TOKEN, F.lit(True).alias("is_known"))
     texts = (
-        lookup(uses, known, ["field_name", "token"], salt_by=["text"])
+        lookup(_token_uses(rows, fields, by), known_tokens, TOKEN, salt_by=["text"])
         .groupBy("field_name", by, "text", "copies")
-        .agg(*named(length="count(token)", known="count(known)", unknown="collect_set(IF(known, NULL, token))"))
+        .agg(
+            F.count("token").alias("length"),
+            F.count("is_known").alias("known"),
+            F.collect_set(F.when(F.col("is_known").isNull(), F.col("token"))).alias("unknown"),
+        )
     )
-    once = "IF(at > 0, 0, copies)"
+    # A text now has a row for each of its unknown tokens, and its copies count in the first of them.
+    copies_once = F.when(F.col("at") > 0, 0).otherwise(F.col("copies"))
+    length, known = F.col("length"), F.col("known")
     return (
-        texts.selectExpr("*", "posexplode_outer(unknown) AS (at, token)")
+        texts.select("*", F.posexplode_outer("unknown").alias("at", "token"))
         .groupBy("field_name", by)
         .agg(
-            *named(
-                entries=f"sum({once})",
-                occurrences=f"sum({once} * length)",
-                unknown_occurrences=f"sum({once} * (length - known))",
-                unknown_tokens="count(DISTINCT token)",
-                blind_entries=f"sum(IF(known = 0, {once}, 0))",
-            )
+            F.sum(copies_once).alias("entries"),
+            F.sum(copies_once * length).alias("occurrences"),
+            F.sum(copies_once * (length - known)).alias("unknown_occurrences"),
+            F.count_distinct("token").alias("unknown_tokens"),
+            sum_if(known == 0, copies_once).alias("blind_entries"),
         )
     )

@@ -1,10 +1,14 @@
 """Reports on the authors, affiliations and journals of the author table. Text is always compared exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
+from scholarloom.functions.columns import sum_if
+from scholarloom.functions.text import or_null
 from scholarloom.operators.partitioning import top_per_group
 from scholarloom.sources.inputs import complete_entries, read_table
+from scholarloom.sources.local import local_frame
+from scholarloom.sources.schemas import PERSON
 
 # A frequent-items sketch that tracks this many values errs by less than 0.03 percent of the rows.
 _TRACKED_AFFILIATIONS = 10_000
@@ -14,72 +18,68 @@ _SKETCH_GROUPS = 256
 
 def author_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each author name: papers, journals, active years and affiliations, which exposes namesakes too."""
-    entries = read_table(spark, source, "author_entries").where("author != ''")
-    year = r"IF(pub_year RLIKE r'\A[1-9][0-9]{3}\z', try_cast(pub_year AS int), NULL)"
+    entries = read_table(spark, source, "author_entries").where(F.col("author") != "")
+    year = F.when(F.col("pub_year").rlike(r"\A[1-9][0-9]{3}\z"), F.col("pub_year").try_cast("int"))
     activity = entries.groupBy("author").agg(
-        *named(
-            papers="count(DISTINCT paper_id)",
-            journals="count(DISTINCT nullif(journal_name, ''))",
-            first_year=f"string(min({year}))",
-            last_year=f"string(max({year}))",
-        )
+        F.count_distinct("paper_id").alias("papers"),
+        F.count_distinct(or_null(F.col("journal_name"))).alias("journals"),
+        F.min(year).cast("string").alias("first_year"),
+        F.max(year).cast("string").alias("last_year"),
     )
+    most_papers_first = F.struct(-F.col("papers"), "affiliation")
     places = (
-        entries.where("affiliation != ''")
-        .groupBy("author", "affiliation")
-        .agg(*named(papers="count(DISTINCT paper_id)"))
+        entries.where(F.col("affiliation") != "")
+        .groupBy(*PERSON)
+        .agg(F.count_distinct("paper_id").alias("papers"))
         .groupBy("author")
-        .agg(*named(affiliations="count(*)", main_affiliation="min_by(affiliation, (-papers, affiliation))"))
+        .agg(F.count("*").alias("affiliations"), F.min_by("affiliation", most_papers_first).alias("main_affiliation"))
+    )
+    return (
+        activity.join(places, "author", "left")
+        .fillna({"affiliations": 0})
+        .select("author", "papers", "journals", "affiliations", "first_year", "last_year", "main_affiliation")
     )
-    profiles = activity.join(places, "author", "left").fillna(0, ["affiliations"])
-    return profiles.select("author", "papers", "journals", "affiliations", "first_year", "last_year", "main_affiliation")
 
 
 def journal_year_output(spark: SparkSession, source: str) -> DataFrame:
     """Count entries, papers, persons and affiliations per journal and year, per journal, and over all."""
-    entries = complete_entries(spark, source)
-    # Each distinct thing is listed once per journal and year; the two higher levels then work on that shorter list.
-    things = (
-        entries.selectExpr(
-            "journal_name",
-            "pub_year",
-            """stack(3, paper_id, NULL, NULL, NULL, author, affiliation, NULL, NULL, affiliation)
-               AS (paper_id, author, affiliation)""",
-        )
-        .groupBy("journal_name", "pub_year", "paper_id", "author", "affiliation")
-        .agg(*named(entries="count(paper_id)"))
-    )
-    levels = "stack(3, 'year', journal_name, pub_year, 'journal', journal_name, '', 'all', '', '')"
-    row = ["level", "journal_name", "pub_year"]
-    per_level = (
-        things.selectExpr(f"{levels} AS ({', '.join(row)})", "paper_id", "author", "affiliation", "entries")
-        .groupBy(*row, "paper_id", "author", "affiliation")
-        .agg(*named(entries="sum(entries)"))
-    )
-    grand_total = spark.sql("SELECT 'all' AS level, '' AS journal_name, '' AS pub_year, 0L AS entries")
+    issue, thing = ["journal_name", "pub_year"], ["paper_id", *PERSON]
+    # Each paper, person and affiliation is listed once per journal and year; all levels then count that shorter list.
+    kinds = [[*issue, "paper_id"], [*issue, *PERSON], [*issue, "affiliation"]]
+    things = complete_entries(spark, source).groupingSets(kinds, *issue, *thing).agg(F.count("*").alias("entries"))
+
+    def level(name: str, *kept: str) -> Column:
+        columns = [(F.col(column) if column in kept else F.lit("")).alias(column) for column in issue]
+        return F.struct(F.lit(name).alias("level"), *columns)
+
+    levels = F.array(level("year", *issue), level("journal", "journal_name"), level("all"))
+    # An empty table still has a grand total.
+    grand_total = local_frame(spark, "level string, journal_name string, pub_year string", ["all"], [""], [""])
     return (
-        per_level.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy(*row)
+        things.select(F.inline(levels), *thing, "entries")
+        .groupBy("level", *issue, *thing)
+        .agg(F.sum("entries").alias("entries"))
+        .unionByName(grand_total, allowMissingColumns=True)
+        .groupBy("level", *issue)
         .agg(
-            *named(
-                entries="sum(entries)",
-                papers="count(paper_id)",
-                authors="count(author)",
-                affiliations="count(affiliation) - count(author)",
-            )
+            sum_if(F.col("paper_id").isNotNull(), F.col("entries")).alias("entries"),
+            F.count("paper_id").alias("papers"),
+            F.count("author").alias("authors"),
+            (F.count("affiliation") - F.count("author")).alias("affiliations"),
         )
     )
 
 
 def top_affiliations_by_category(spark: SparkSession, source: str, *, places: int = 10) -> DataFrame:
     """Rank the affiliations with the most papers in each subject category."""
-    entries = read_table(spark, source, "author_entries").where("article_categories != '' AND affiliation != ''")
-    papers = entries.groupBy("article_categories", "affiliation").agg(*named(papers="count(DISTINCT paper_id)"))
-    totals = entries.groupBy("article_categories").agg(*named(total="count(DISTINCT paper_id)"))
+    category = "article_categories"
+    entries = read_table(spark, source, "author_entries").where((F.col(category) != "") & (F.col("affiliation") != ""))
+    papers = entries.groupBy(category, "affiliation").agg(F.count_distinct("paper_id").alias("papers"))
+    totals = entries.groupBy(category).agg(F.count_distinct("paper_id").alias("total"))
     return (
-        top_per_group(papers, ["article_categories"], "papers DESC, affiliation", places)
-        .join(totals, "article_categories")
-        .selectExpr("article_categories", "place", "affiliation", "papers", "papers / total AS share")
+        top_per_group(papers, [category], [F.desc("papers"), "affiliation"], places)
+        .join(totals, category)
+        .select(category, "place", "affiliation", "papers", (F.col("papers") / F.col("total")).alias("share"))
     )
 
 
@@ -88,20 +88,19 @@ def approx_frequent_affiliations(spark: SparkSession, source: str, *, share: flo
 
     Only sketches are shuffled. The cut lies a tenth below ``share``, so their error cannot hide an affiliation.
     """
-    cut = 0.9 * share
-    sketches = (
+    cut, tracked = 0.9 * share, F.lit(_TRACKED_AFFILIATIONS)
+    accumulated = F.call_function("approx_top_k_accumulate", "affiliation", tracked)
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(min(int(2 / cut), _TRACKED_AFFILIATIONS)))
+    return (
         read_table(spark, source, "author_entries")
-        .where("affiliation != ''")
-        .selectExpr("affiliation", f"spark_partition_id() % {_SKETCH_GROUPS} AS part")
+        .where(F.col("affiliation") != "")
+        .select("affiliation", (F.spark_partition_id() % _SKETCH_GROUPS).alias("part"))
         .groupBy("part")
-        .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(affiliation, {_TRACKED_AFFILIATIONS})"))
-    )
-    # Grouping by a constant gives no row for an empty table, where an ungrouped merge of no sketches would fail.
-    merged = sketches.groupBy(named(everything="true")).agg(
-        *named(total="sum(rows)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_AFFILIATIONS})")
-    )
-    return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {int(2 / cut)}))")
-        .where(f"count >= {cut} * total")
-        .selectExpr("item AS affiliation", "count AS entries", "total")
+        .agg(F.count("*").alias("rows"), accumulated.alias("sketch"))
+        # Grouping by a constant gives no row for an empty table, where an ungrouped merge of no sketches would fail.
+        .groupBy(F.lit("everything"))
+        .agg(F.sum("rows").alias("total"), combined.alias("sketch"))
+        .select(F.inline(candidates).alias("affiliation", "entries"), "total")
+        .where(F.col("entries") >= cut * F.col("total"))
     )

@@ -1,6 +1,7 @@
 """Jobs on the co-author graph, in which a person is an exact pair of author name and affiliation."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarloom.operators import coauthors
 from scholarloom.operators.kmeans import TOLERANCE, fit_centres
@@ -23,7 +24,7 @@ def coauthor_components(spark: SparkSession, source: str) -> DataFrame:
 def coauthor_power_clusters(spark: SparkSession, source: str, *, clusters: int = 3, iterations: int = 20) -> DataFrame:
     """Group the persons who have co-authors by power iteration clustering: k-means on their smoothed degrees."""
     smoothed = coauthors.power_iteration(read_table(spark, source, "author_entries"), iterations)
-    scores, scale = materialise_and_measure(smoothed, mean="avg(score)")
+    scores, scale = materialise_and_measure(smoothed, mean=F.avg("score"))
     # Scores sum to 1 and so shrink as the graph grows; the tolerance has to shrink with them.
     centres = fit_centres(scores, clusters, axes=["score"], tolerance=TOLERANCE * (scale["mean"] or 0))
-    return centres.assign(scores).selectExpr(*scores.columns, "int(centre_id) AS prediction")
+    return centres.assign(scores).select(*scores.columns, F.col("centre_id").cast("int").alias("prediction"))

@@ -1,10 +1,13 @@
 """Planning and checking a crawl. Nothing here makes a request: the plans are tables for a fetcher to work off."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarloom.operators import crawl
 from scholarloom.operators.harvest import page_summaries, response_verdicts
-from scholarloom.sources.inputs import read_table
+from scholarloom.operators.partitioning import index_per_group
+from scholarloom.sources.inputs import read_keywords, read_table
+from scholarloom.sources.schemas import INPUTS
 from scholarloom.sources.tables import Output
 from scholarloom.sources.workspace import materialise
 
@@ -13,6 +16,32 @@ DEFAULT_BASE_URL = "https://api.example.invalid/search"
 DEFAULT_API_KEY = "KEY"
 
 
+def queue_next_crawl(
+    spark: SparkSession, source: str, output: str | None = None, *, keywords: str | None = None
+) -> DataFrame:
+    """Write the work list of the next crawl: every known keyword once, the one that has waited longest first.
+
+    A crawl ends at its first unanswered request, so the keywords at the end of a fixed list would starve. Here a
+    keyword's place follows from ``last_harvested_at``, the last time that any of its pages was fetched successfully;
+    those never harvested lead. ``keywords`` names a text file of further terms, one per line, which is all that a
+    first crawl needs. Ids go on after those of the earlier searches.
+    """
+    searches = read_table(spark, source, "keyword_searches", required=not keywords)
+    successes = read_table(spark, source, "api_responses", required=False).where(crawl.succeeded())
+    last_search, last_crawl = (id_ or 0 for id_ in searches.agg(F.max("search_id"), F.max("crawl_id")).first())
+
+    wanted = searches.join(successes.groupBy("search_id").agg(F.max("fetched_at").alias("at")), "search_id", "left")
+    if keywords:
+        wanted = wanted.unionByName(read_keywords(spark, keywords), allowMissingColumns=True)
+    waiting = wanted.groupBy("keyword").agg(F.max("at").alias("last_harvested_at"))
+    listed = index_per_group(
+        waiting.withColumn("crawl_id", F.lit(last_crawl + 1)), "crawl_id", ["last_harvested_at", "keyword"], "list_pos"
+    )
+    queued = listed.withColumns({"search_id": F.col("list_pos") + (last_search + 1), "queued_at": F.localtimestamp()})
+    schema = f"{INPUTS['keyword_searches']}, last_harvested_at timestamp_ntz"
+    return Output(spark, output).table("keyword_searches", schema).replace(queued).read().drop("queued_at")
+
+
 def request_plan(
     spark: SparkSession,
     source: str,
@@ -25,7 +54,7 @@ def request_plan(
 
     Page 1 is always needed; further pages follow from the hit total that the latest attempt at page 1 announced.
     """
-    first_pages = page_summaries(read_table(spark, source, "api_responses").where("page = 1"))
+    first_pages = page_summaries(read_table(spark, source, "api_responses", required=False).where(F.col("page") == 1))
     pages = crawl.needed_pages(read_table(spark, source, "keyword_searches"), first_pages)
     return Output(spark, output).publish("request_plan", crawl.with_urls(pages, base_url, api_key))
 
@@ -48,7 +77,8 @@ def validate_responses(spark: SparkSession, source: str, output: str | None = No
     table = Output(spark, output).table("checked_responses", counts, f"{counts}, body string, reason string")
     table.replace(response_verdicts(read_table(spark, source, "api_responses")))
     checked = table.read().unionByName(table.quarantined(), allowMissingColumns=True)
-    return checked.selectExpr("response_id", "coalesce(reason, 'ok') AS verdict", "total", "records", "deliveries")
+    verdict = F.coalesce("reason", F.lit("ok"))
+    return checked.select("response_id", verdict.alias("verdict"), "total", "records", "deliveries")
 
 
 def harvest_completeness(spark: SparkSession, source: str) -> DataFrame:
@@ -59,5 +89,5 @@ def harvest_completeness(spark: SparkSession, source: str) -> DataFrame:
 
 def crawl_stop_points(spark: SparkSession, source: str) -> DataFrame:
     """Find the unanswered request at which each crawl broke off, and how much of its keyword list is left."""
-    attempts = read_table(spark, source, "api_responses").select("search_id", "page", "response_id", "status")
+    attempts = read_table(spark, source, "api_responses").select(*crawl.PAGE, "response_id", "status")
     return crawl.stop_points(read_table(spark, source, "keyword_searches"), crawl.counted_pages(attempts))

@@ -26,3 +26,13 @@ SELECT crawl_id, count(DISTINCT search_id) AS searches,
     count(*) FILTER (status = 200 AND (stop IS NULL OR step < stop)) AS pages_before
 FROM stopped GROUP BY crawl_id
 """
+
+NEXT_CRAWL = """
+WITH waiting AS (
+    SELECT s.keyword, max(fetched_at) FILTER (status = 200) AS last_harvested_at,
+        row_number() OVER (ORDER BY last_harvested_at NULLS FIRST, s.keyword)::INT - 1 AS list_pos
+    FROM keyword_searches s LEFT JOIN api_responses USING (search_id) GROUP BY s.keyword)
+SELECT (SELECT max(search_id) FROM keyword_searches) + 1 + list_pos AS search_id,
+    (SELECT max(crawl_id) FROM keyword_searches) + 1 AS crawl_id, list_pos, keyword, last_harvested_at
+FROM waiting
+"""

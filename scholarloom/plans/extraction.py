@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scholarloom.functions.articles import original_text, unfilled
+from scholarloom.functions.articles import original_text
 from scholarloom.functions.authors import affiliation, author_name
-from scholarloom.functions.sql import array, named, struct
+from scholarloom.functions.columns import all_of, any_of
+from scholarloom.functions.text import or_empty, unfilled
 from scholarloom.operators import harvest
 from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import (
+    ORIGINALS,
     article_rows,
     author_rows,
     flat_documents,
     flat_records,
+    is_set_aside,
     record_fields,
     set_aside,
     with_originals,
@@ -34,7 +37,9 @@ from scholarloom.sources.schemas import (
 )
 from scholarloom.sources.tables import Output, Table
 
-_ALL_AUTHORS = "transform(authors, entry -> coalesce(entry, ''))"
+_CURRENT_AUTHORS = """
+    article_id string NOT NULL, stored_at timestamp_ntz, record_id bigint,
+    persons array<struct<author_pos: int, author: string, affiliation: string>>"""
 
 
 def author_table(output: Output) -> Table:
@@ -44,7 +49,7 @@ def author_table(output: Output) -> Table:
 
 def _extract_into(table: Table, documents: DataFrame, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
     scan = Observation()
-    table.replace(extract(flat_documents(spread(documents).observe(scan, *named(documents_scanned="count(*)")))))
+    table.replace(extract(flat_documents(spread(documents).observe(scan, F.count("*").alias("documents_scanned")))))
     table.report({"documents_scanned": 0} | scan.get)
     return table.read()
 
@@ -80,7 +85,7 @@ def harvest_to_author_rows(spark: SparkSession, source: str, output: str | None
 
 
 def harvest_to_article_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Make the article table of :func:`extract_article_rows` straight from landed responses."""
+    """Make the table of original titles and abstracts straight from landed responses."""
     table = Output(spark, output).table("harvested_article_rows", f"{RECORD_ORIGIN}, {ARTICLE_ROW}", QUARANTINED_PAGE)
     documents = harvest.documents(harvest.accepted_responses(read_table(spark, source, "api_responses")))
     return table.replace(article_rows(flat_documents(documents))).read()
@@ -90,18 +95,36 @@ def complete_author_rows(spark: SparkSession, source: str) -> DataFrame:
     """Flatten the typed store into the author rows that clustering takes: those with an affiliation."""
     articles = flat_records(record_fields(read_table(spark, source, "article_records")))
     rows = author_rows(articles, affiliated_only=True)
-    return rows.where("reason IS NULL").select("record_id", "author_pos", *TEXT_FIELDS)
+    return rows.where(~is_set_aside()).select("record_id", "author_pos", *TEXT_FIELDS)
 
 
 def article_author_rows(spark: SparkSession, source: str) -> DataFrame:
     """List every author of the typed store beside the original title and abstract of their article."""
     articles = (
         with_originals(flat_records(record_fields(read_table(spark, source, "article_records"))))
-        .where("article_title IS NOT NULL AND abstract IS NOT NULL")
-        .withColumn("authors", F.expr(_ALL_AUTHORS))
+        .dropna(subset=list(ORIGINALS))
+        .withColumn("authors", F.transform("authors", or_empty))
+    )
+    rows = author_rows(articles).where(~is_set_aside())
+    return rows.select("record_id", "author_pos", *ARTICLE_FIELDS, *ORIGINALS, *PERSON)
+
+
+def _with_author_flaws(articles: DataFrame) -> DataFrame:
+    """Add each article's number of ``author_rows``, how many are ``bad_rows``, and the ``bad_fields`` among them."""
+
+    def flaws_of(entry: Column) -> Column:
+        return F.struct(unfilled(author_name(entry)).alias("author"), unfilled(affiliation(entry)).alias("affiliation"))
+
+    is_bad = {name: unfilled(F.col(name)) for name in ARTICLE_FIELDS}
+    bad_article = any_of(is_bad.values())
+    is_bad |= {name: F.array_contains(f"flaws.{name}", True) for name in PERSON}
+    return articles.withColumn("flaws", F.transform("authors", flaws_of)).withColumns(
+        {
+            "author_rows": F.size("authors"),
+            "bad_rows": F.size(F.filter("flaws", lambda flaw: flaw["author"] | flaw["affiliation"] | bad_article)),
+            "bad_fields": F.array_compact(F.array(*(F.when(bad, name) for name, bad in is_bad.items()))),
+        }
     )
-    rows = author_rows(articles).where("reason IS NULL")
-    return rows.select("record_id", "author_pos", *ARTICLE_FIELDS, "article_title", "abstract", *PERSON)
 
 
 def strict_author_check(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -109,35 +132,21 @@ def strict_author_check(spark: SparkSession, source: str, output: str | None = N
 
     The author rows of passing articles are written; failing articles are quarantined whole.
     """
-    bad_person = struct(author=unfilled(author_name("entry")), affiliation=unfilled(affiliation("entry")))
-    is_bad = {name: unfilled(name) for name in ARTICLE_FIELDS}
-    bad_article = " OR ".join(is_bad.values())
-    is_bad |= {name: f"array_contains(flaws.{name}, true)" for name in PERSON}
-    checked = (
-        record_fields(read_table(spark, source, "article_records"))
-        .where("size(authors) > 0")
-        .select("*", *named(flaws=f"transform(authors, entry -> {bad_person})"))
-        .select(
-            "*",
-            *named(
-                author_rows="size(authors)",
-                bad_rows=f"size(filter(flaws, flaw -> flaw.author OR flaw.affiliation OR {bad_article}))",
-                bad_fields="array_compact(" + array(f"IF({bad}, '{name}', NULL)" for name, bad in is_bad.items()) + ")",
-            ),
-        )
-    )
+    articles = record_fields(read_table(spark, source, "article_records")).where(F.size("authors") > 0)
+    checked = _with_author_flaws(articles).withColumn("passed", F.col("bad_rows") == 0)
     table = Output(spark, output).table("strict_author_rows", f"record_id bigint, {AUTHOR_ROW}", QUARANTINED_RECORD)
-    table.replace(author_rows(set_aside(checked, unfilled_field="bad_rows > 0")))
-    return checked.selectExpr("record_id", "author_rows", "bad_rows", "bad_fields", "bad_rows = 0 AS passed")
+    table.replace(author_rows(set_aside(checked, unfilled_field=~F.col("passed"))))
+    return checked.select("record_id", "author_rows", "bad_rows", "bad_fields", "passed")
 
 
 def strict_article_rows(spark: SparkSession, source: str) -> DataFrame:
     """Keep the articles of the typed store whose every field is filled and that name at least one author."""
-    texts = {"article_title": original_text("titles"), "abstract": original_text("abstracts")}
+    originals = [original_text(F.col(entries)).alias(name) for name, entries in ORIGINALS.items()]
+    authors = F.filter("authors", lambda entry: entry != "")
     return (
         record_fields(read_table(spark, source, "article_records"))
-        .select("record_id", *ARTICLE_FIELDS, *named(**texts, authors="filter(authors, entry -> entry != '')"))
-        .where(" AND ".join([*(f"{name} != ''" for name in (*ARTICLE_FIELDS, *texts)), "size(authors) > 0"]))
+        .select("record_id", *ARTICLE_FIELDS, *originals, authors.alias("authors"))
+        .where(all_of(F.col(name) != "" for name in (*ARTICLE_FIELDS, *ORIGINALS)) & (F.size("authors") > 0))
     )
 
 
@@ -149,22 +158,21 @@ def refresh_author_rows(
     A first run loads the earlier records beforehand. The table holds an article's authors as one list, so a newer
     edition inserts, replaces and deletes its author rows in one step, even if it has no authors at all.
     """
-    merge = Latest(["article_id"], ["stored_at", "record_id"])
-    table = Output(spark, output).table(
-        "current_authors",
-        """article_id string NOT NULL, stored_at timestamp_ntz, record_id bigint,
-           persons array<struct<author_pos: int, author: string, affiliation: string>>""",
-        merge=merge,
-    )
-    person = struct(author_pos="at", author=author_name("entry"), affiliation=affiliation("entry"))
-    persons = f"filter(transform(authors, (entry, at) -> {person}), person -> person.affiliation IS NOT NULL)"
+
+    def person(entry: Column, at: Column) -> Column:
+        name, place = author_name(entry), affiliation(entry)
+        return F.struct(at.alias("author_pos"), name.alias("author"), place.alias("affiliation"))
+
+    affiliated = F.filter(F.transform("authors", person), lambda listed: listed["affiliation"].isNotNull())
     editions = (
         record_fields(read_table(spark, source, "article_records"))
-        .where("article_id != ''")
-        .select("article_id", "stored_at", "record_id", *named(persons=persons))
+        .where(F.col("article_id") != "")
+        .select("article_id", "stored_at", "record_id", affiliated.alias("persons"))
     )
+    newest = Latest(["article_id"], ["stored_at", "record_id"])
+    table = Output(spark, output).table("current_authors", _CURRENT_AUTHORS, merge=newest)
     is_new = F.col("stored_at") >= F.lit(since).cast("timestamp_ntz")
-    if not table.commits():
-        table.replace(merge(editions.where(~is_new)))
-    table.append(merge(editions.where(is_new)))
-    return table.read().selectExpr("*", "inline(persons)").select("article_id", "author_pos", "record_id", *PERSON)
+    if not table.exists():
+        table.replace(newest(editions.where(~is_new)))
+    table.append(newest(editions.where(is_new)))
+    return table.read().select("*", F.inline("persons")).select("article_id", "author_pos", "record_id", *PERSON)

@@ -1,8 +1,13 @@
-"""Feature vectors of the author entries under the saved word vectors, and their principal components."""
+"""Feature vectors of the author entries under saved word vectors, and their principal components.
+
+``model`` is the folder with the ``token_vectors``, such as the output of a training job; by default ``source``.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scholarloom.operators.coauthors import named_in_full
 from scholarloom.operators.components import covariance, principal_components
 from scholarloom.operators.embedding import Embedder, load_embedder
 from scholarloom.operators.model import axes_table
@@ -14,28 +19,47 @@ from scholarloom.sources.schemas import AXES, PERSON, TEXT_FIELDS
 from scholarloom.sources.tables import Output
 
 
-def _saved_embedder(spark: SparkSession, source: str) -> Embedder:
-    return load_embedder(read_table(spark, source, "token_vectors"), TEXT_FIELDS)
+def _saved_embedder(spark: SparkSession, folder: str) -> Embedder:
+    return load_embedder(read_table(spark, folder, "token_vectors"), TEXT_FIELDS)
+
+
+def _entries(spark: SparkSession, source: str) -> DataFrame:
+    return spread(complete_entries(spark, source))
+
+
+def field_embeddings(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
+    """Give every complete author entry the mean word vector of each text field, as a column ``<field>_emb``.
+
+    These are the parts of an entry's features, for analyses that weight or leave out some fields.
+    """
+    embedder = _saved_embedder(spark, model or source)
+    width = embedder.width
+    parts = [F.slice("features", at * width + 1, width).alias(f"{name}_emb") for at, name in enumerate(embedder.fields)]
+    return embedder.features(_entries(spark, source), ["entry_id"]).select("entry_id", *parts)
 
 
-def author_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def author_features(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Write every complete author entry's 768 features: the mean word vectors of its six fields, joined."""
-    features = _saved_embedder(spark, source).features(spread(complete_entries(spark, source)), ["entry_id"])
+    features = _saved_embedder(spark, model or source).features(_entries(spark, source), ["entry_id"])
     return Output(spark, output).publish("author_features", features)
 
 
-def feature_covariance(spark: SparkSession, source: str) -> DataFrame:
+def feature_covariance(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Compute the upper triangle of the features' sample covariance matrix."""
     return (
-        covariance(spread(complete_entries(spark, source)), _saved_embedder(spark, source))
-        .selectExpr("feature AS feature_i", "posexplode(covariances) AS (feature_j, covariance)")
-        .where("feature_i <= feature_j")
+        covariance(_entries(spark, source), _saved_embedder(spark, model or source))
+        .select(F.col("feature").alias("feature_i"), F.posexplode("covariances").alias("feature_j", "covariance"))
+        .where(F.col("feature_i") <= F.col("feature_j"))
     )
 
 
-def principal_axes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def principal_axes(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Fit and save the features' three principal axes, and report their loadings and explained variance."""
-    components = principal_components(spread(complete_entries(spark, source)), _saved_embedder(spark, source))
+    components = principal_components(_entries(spark, source), _saved_embedder(spark, model or source))
     axes = components.axes[: len(AXES) if components.exist else 0]
     Output(spark, output).publish("saved_axes", axes_table(spark, axes))
     axis, feature = np.indices(axes.shape).reshape(2, -1)
@@ -43,17 +67,21 @@ def principal_axes(spark: SparkSession, source: str, output: str | None = None)
     return local_frame(spark, schema, axis, feature, axes.ravel(), components.variances[axis], components.shares[axis])
 
 
-def project_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def project_features(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Reduce every complete author entry to three principal coordinates, fitted on the same entries."""
-    entries, embedder = spread(complete_entries(spark, source)), _saved_embedder(spark, source)
+    entries, embedder = _entries(spark, source), _saved_embedder(spark, model or source)
     components = principal_components(entries, embedder)
     points = embedder.project(entries, ["entry_id"], components.axes[: len(AXES)])
-    return Output(spark, output).publish("reduced_entries", points if components.exist else points.where("false"))
+    return Output(spark, output).publish("reduced_entries", points.where(F.lit(components.exist)))
 
 
-def explained_variance_curve(spark: SparkSession, source: str, *, target: float = 0.95) -> DataFrame:
+def explained_variance_curve(
+    spark: SparkSession, source: str, *, model: str | None = None, target: float = 0.95
+) -> DataFrame:
     """List the principal components, largest first, until together they keep the ``target`` share of the variance."""
-    components = principal_components(spread(complete_entries(spark, source)), _saved_embedder(spark, source))
+    components = principal_components(_entries(spark, source), _saved_embedder(spark, model or source))
     cumulative = np.cumsum(components.shares)
     needed = np.searchsorted(cumulative, target) + 1 if components.exist else 0
     curve = np.arange(1, len(cumulative) + 1), components.variances, components.shares, cumulative
@@ -61,21 +89,23 @@ def explained_variance_curve(spark: SparkSession, source: str, *, target: float
     return local_frame(spark, schema, *(column[:needed] for column in curve))
 
 
-def similar_journals(spark: SparkSession, source: str, *, neighbours: int = 5) -> DataFrame:
+def similar_journals(spark: SparkSession, source: str, *, model: str | None = None, neighbours: int = 5) -> DataFrame:
     """Find each journal's closest journals, exactly, by the cosine of their entries' mean features."""
-    entries = spread(complete_entries(spark, source).where("journal_name != ''"))
-    journals = _saved_embedder(spark, source).group_directions(entries, ["journal_name"], np.float64)
+    entries = _entries(spark, source).where(F.col("journal_name") != "")
+    journals = _saved_embedder(spark, model or source).group_directions(entries, ["journal_name"], np.float64)
     closest = exact_neighbours(journals, ["journal_name"], neighbours)
     return closest.withColumnRenamed("neighbour_journal_name", "neighbour")
 
 
-def approx_similar_authors(spark: SparkSession, source: str, *, neighbours: int = 5) -> DataFrame:
+def approx_similar_authors(
+    spark: SparkSession, source: str, *, model: str | None = None, neighbours: int = 5
+) -> DataFrame:
     """Find each person's approximately closest others by the cosine of their entries' mean features.
 
     There are too many persons to compare them all, so each looks only in the few cells of the space closest to it.
     """
-    entries = complete_entries(spark, source).where("author != '' AND affiliation != ''")
+    entries = named_in_full(complete_entries(spark, source))
     # Ranges keep a person's entries together, yet split those of a person who has very many.
     gathered = entries.repartitionByRange(task_count(entries), *PERSON, "entry_id")
-    persons = _saved_embedder(spark, source).group_directions(gathered, PERSON, np.float32)
+    persons = _saved_embedder(spark, model or source).group_directions(gathered, PERSON, np.float32)
     return approximate_neighbours(persons, PERSON, neighbours)

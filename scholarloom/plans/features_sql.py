@@ -1,8 +1,12 @@
 """The feature vectors and what follows from them without an eigendecomposition, in DuckDB SQL."""
 
 from scholarloom.plans.common_sql import ENTRY_FEATURES
+from scholarloom.sources.schemas import TEXT_FIELDS
 
 _CELLS = "cells AS (SELECT entry_id, unnest(features) AS value, unnest(range(768))::INT AS feature FROM featured)"
+_FIELD_MEANS = ", ".join(f"first(mean) FILTER (field_name = '{name}') AS {name}_emb" for name in TEXT_FIELDS)
+
+FIELD_EMBEDDINGS = f"WITH {ENTRY_FEATURES} SELECT entry_id, {_FIELD_MEANS} FROM means GROUP BY entry_id"
 
 AUTHOR_FEATURES = f"WITH {ENTRY_FEATURES} SELECT entry_id, features FROM featured"
 

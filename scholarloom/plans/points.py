@@ -1,13 +1,16 @@
-"""Clustering reduced author points, judging the clusters and preparing them for a plot."""
+"""Clustering reduced author points, judging the clusters and preparing them for a plot.
+
+``model`` is the folder with the ``saved_centres``, such as the output of a training job; by default ``source``.
+"""
 
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, named
 from scholarloom.operators.cluster_quality import silhouettes
-from scholarloom.operators.kmeans import Centres, fit_centres, refine_centres, scatter_rows, valid_points
+from scholarloom.operators.kmeans import Centres, coordinates, fit_centres, refine_centres, scatter_rows, valid_points
 from scholarloom.operators.partitioning import top_per_group
 from scholarloom.session import side_by_side
 from scholarloom.sources.inputs import read_table
@@ -25,17 +28,17 @@ def _points(spark: SparkSession, source: str) -> DataFrame:
     return valid_points(read_table(spark, source, "author_points"))
 
 
-def _saved_centres(spark: SparkSession, source: str) -> Centres:
-    return Centres.from_table(read_table(spark, source, "saved_centres"))
+def _saved_centres(spark: SparkSession, folder: str) -> Centres:
+    return Centres.from_table(read_table(spark, folder, "saved_centres"))
 
 
-def _assigned_points(spark: SparkSession, source: str) -> DataFrame:
-    return _saved_centres(spark, source).assign(_points(spark, source))
+def _assigned_points(spark: SparkSession, source: str, model: str | None) -> DataFrame:
+    return _saved_centres(spark, model or source).assign(_points(spark, source))
 
 
 def _with_sizes(centres: DataFrame, assigned: DataFrame) -> DataFrame:
     """Add to a table of centres their number of ``points`` and the ``cost``, the sum of their squared distances."""
-    sizes = assigned.groupBy("centre_id").agg(*named(points="count(*)", cost="sum(cost)"))
+    sizes = assigned.groupBy("centre_id").agg(F.count("*").alias("points"), F.sum("cost").alias("cost"))
     return centres.join(sizes, "centre_id", "left").fillna(0, ["points", "cost"])
 
 
@@ -45,28 +48,29 @@ def fit_point_clusters(
     """Fit k-means to the points from scratch; save the centres and every point's cluster, and report the clusters."""
     points, tables = _points(spark, source), Output(spark, output)
     centres = fit_centres(points, clusters, seed=seed)
-    tables.publish("saved_centres", centres.to_table(spark))
+    places = tables.publish("saved_centres", centres.to_table(spark)).select("centre_id", *coordinates("centre"))
     assigned = tables.publish("point_clusters", centres.assign(points).select("point_id", "centre_id", "cost"))
-    places = local_frame(spark, "centre_id bigint, x double, y double, z double", list(centres.ids), *centres.places.T)
-    return _with_sizes(places, assigned).selectExpr("int(centre_id) AS prediction", *AXES, "points", "cost")
+    prediction = F.col("centre_id").cast("int").alias("prediction")
+    return _with_sizes(places, assigned).select(prediction, *AXES, "points", "cost")
 
 
-def refine_saved_centres(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def refine_saved_centres(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Retrain the clusters on new points from the saved centres, so that cluster ids keep their meaning."""
-    points, saved = _points(spark, source).select(*AXES), _saved_centres(spark, source)
+    points, saved = _points(spark, source).select(*AXES), _saved_centres(spark, model or source)
     with cached(points):
         refined, iterations = refine_centres(points, saved)
     Output(spark, output).publish("refined_centres", refined.to_table(spark))
     schema = "centre_id bigint, x double, y double, z double, shift double"
     shifts = np.linalg.norm(refined.places - saved.places, axis=1)
     moved = local_frame(spark, schema, refined.ids, *refined.places.T, shifts)
-    return _with_sizes(moved, refined.assign(points)).selectExpr("*", f"{iterations} AS rounds")
+    return _with_sizes(moved, refined.assign(points)).withColumn("rounds", F.lit(iterations))
 
 
-def cluster_silhouette(spark: SparkSession, source: str) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Judge the saved centres by the exact silhouette of all points, per cluster and overall."""
-    judged = silhouettes(_points(spark, source), _saved_centres(spark, source))
-    return judged.select("centre_id", "points", "silhouette", "overall")
+    return silhouettes(_points(spark, source), _saved_centres(spark, model or source)).drop("cost")
 
 
 def cluster_count_sweep(spark: SparkSession, source: str, *, most: int = 8, seed: int = 1) -> DataFrame:
@@ -85,54 +89,61 @@ def cluster_count_sweep(spark: SparkSession, source: str, *, most: int = 8, seed
     return local_frame(spark, schema, *zip(*chain.from_iterable(fits)))
 
 
-def cluster_extremes(spark: SparkSession, source: str, *, places: int = 20) -> DataFrame:
+def cluster_extremes(spark: SparkSession, source: str, *, model: str | None = None, places: int = 20) -> DataFrame:
     """List each cluster's most typical and most outlying points for inspection."""
-    sides = _assigned_points(spark, source).selectExpr(
-        "centre_id", "point_id", "distance", "stack(2, 'nearest', distance, 'farthest', -distance) AS (side, rank)"
-    )
-    extremes = top_per_group(sides, ["centre_id", "side"], "rank, point_id", places)
+    ranks = [F.col("distance").alias("nearest"), (-F.col("distance")).alias("farthest")]
+    sides = _assigned_points(spark, source, model).unpivot(["centre_id", "point_id", "distance"], ranks, "side", "rank")
+    extremes = top_per_group(sides, ["centre_id", "side"], ["rank", "point_id"], places)
     return extremes.select("centre_id", "side", "place", "point_id", "distance")
 
 
-def approx_distance_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Estimate each cluster's radius at several quantiles, as thresholds for flagging outliers."""
-    shares, percents = array(f"{percent} / 100" for percent in RADIUS_PERCENTS), array(map(str, RADIUS_PERCENTS))
+    radii = F.percentile_approx("distance", [percent / 100 for percent in RADIUS_PERCENTS], _QUANTILE_ACCURACY)
     return (
-        _assigned_points(spark, source)
+        _assigned_points(spark, source, model)
         .groupBy("centre_id")
-        .agg(*named(points="count(*)", radii=f"approx_percentile(distance, {shares}, {_QUANTILE_ACCURACY})"))
-        .selectExpr("*", "posexplode(radii) AS (at, distance)")
-        .selectExpr("centre_id", f"{percents}[at] AS percent", "points", "distance")
+        .agg(F.count("*").alias("points"), F.map_from_arrays(F.lit(list(RADIUS_PERCENTS)), radii).alias("radii"))
+        .select("*", F.explode("radii").alias("percent", "distance"))
+        .select("centre_id", "percent", "points", "distance")
     )
 
 
-def scatter_points(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scatter_points(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Write the plot-ready table of every point with its cluster, and of the centres."""
-    rows = scatter_rows(_points(spark, source), _saved_centres(spark, source))
-    scatter = rows.selectExpr("kind", "coalesce(point_id, centre_id) AS id", "x", "y", "centre_id")
+    rows = scatter_rows(_points(spark, source), _saved_centres(spark, model or source))
+    scatter = rows.select("kind", F.coalesce("point_id", "centre_id").alias("id"), "x", "y", "centre_id")
     return Output(spark, output).publish("scatter", scatter)
 
 
-def scatter_density_grid(spark: SparkSession, source: str, *, cells_per_unit: int = 16) -> DataFrame:
+def scatter_density_grid(
+    spark: SparkSession, source: str, *, model: str | None = None, cells_per_unit: int = 16
+) -> DataFrame:
     """Bin the scatter plot into squares, each with its leading cluster, so that any number of points can be drawn."""
-    centres = _saved_centres(spark, source)
-    counts = array(f"count_if(centre_id = {id_})" for id_ in centres.ids)
-    leader = f"element_at({array(f'{id_}L' for id_ in centres.ids)}, int(array_position(counts, array_max(counts))))"
+    centres = _saved_centres(spark, model or source)
+    cell = [F.floor(cells_per_unit * F.col(axis)).alias(f"cell_{axis}") for axis in ("x", "y")]
+    counts = F.array(*(F.count_if(F.col("centre_id") == id_) for id_ in centres.ids))
+    top_points = F.array_max("counts")
+    leader = centres.id_at(F.array_position("counts", top_points).cast("int") - 1)
     return (
         centres.assign(_points(spark, source))
-        .groupBy(named(cell_x=f"floor({cells_per_unit} * x)", cell_y=f"floor({cells_per_unit} * y)"))
-        .agg(*named(points="count(*)", counts=counts))
-        .select("cell_x", "cell_y", "points", *named(top_centre_id=leader, top_points="array_max(counts)"))
+        .groupBy(cell)
+        .agg(F.count("*").alias("points"), counts.alias("counts"))
+        .select("cell_x", "cell_y", "points", leader.alias("top_centre_id"), top_points.alias("top_points"))
     )
 
 
-def scatter_sample(spark: SparkSession, source: str, *, size: int = 500, seed: int = 1) -> DataFrame:
+def scatter_sample(
+    spark: SparkSession, source: str, *, model: str | None = None, size: int = 500, seed: int = 1
+) -> DataFrame:
     """Draw a uniform sample of each cluster, small enough to plot, weighted to stand for the whole cluster.
 
     The points with the lowest hashes of their ids are drawn, so row order and partitioning play no part.
     """
-    assigned = _assigned_points(spark, source).select("centre_id", "point_id", "x", "y")
-    sizes = assigned.groupBy("centre_id").agg(*named(points="count(*)"))
-    drawn = top_per_group(assigned, ["centre_id"], f"xxhash64({seed}, point_id), point_id", size)
-    listed = top_per_group(drawn.drop("place"), ["centre_id"], "point_id", size).join(sizes, "centre_id")
-    return listed.selectExpr("centre_id", "place", "point_id", "x", "y", f"points / least(points, {size}) AS weight")
+    assigned = _assigned_points(spark, source, model).select("centre_id", "point_id", "x", "y")
+    weights = assigned.groupBy("centre_id").agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
+    drawn = top_per_group(assigned, ["centre_id"], [F.xxhash64(F.lit(seed), "point_id"), "point_id"], size)
+    listed = top_per_group(drawn.drop("place"), ["centre_id"], ["point_id"], size)
+    return listed.join(weights, "centre_id").select("centre_id", "place", "point_id", "x", "y", "weight")

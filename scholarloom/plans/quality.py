@@ -1,17 +1,25 @@
 """Reports on what the stores hold and on what extraction loses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scholarloom.functions.authors import entry_form, has_affiliation
-from scholarloom.functions.sql import first_that_applies, named
-from scholarloom.functions.text import only_ascii_space
-from scholarloom.operators.extraction import NULL_JOURNAL_FIELDS, flat_documents, flat_records, record_fields, set_aside
+from scholarloom.functions.columns import added, any_of, first_that_applies, sum_if
+from scholarloom.functions.text import only_ascii_space, or_empty
+from scholarloom.operators.extraction import (
+    flat_documents,
+    flat_records,
+    is_set_aside,
+    null_fields,
+    record_fields,
+    set_aside,
+)
 from scholarloom.operators.overlap import shared_groups
 from scholarloom.operators.partitioning import spread, with_totals
 from scholarloom.operators.vocabulary import stacked, with_every_field
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.json_documents import PATHS, parse_documents, shape
-from scholarloom.sources.schemas import TEXT_FIELDS
+from scholarloom.sources.schemas import JOURNAL_FIELDS, TEXT_FIELDS
 from scholarloom.sources.tables import Output
 
 
@@ -20,34 +28,33 @@ def rejected_documents(spark: SparkSession, source: str, output: str | None = No
     documents = read_table(spark, source, "article_documents")
     judged = set_aside(
         flat_documents(spread(documents)),
-        null_category="article_categories IS NULL",
-        no_author_group="NOT has_author_group",
-        no_author="NOT exists(authors, entry -> entry IS NOT NULL)",
-        **NULL_JOURNAL_FIELDS,
+        null_category=F.col("article_categories").isNull(),
+        no_author_group=~F.col("has_author_group"),
+        no_author=~F.exists("authors", lambda entry: entry.isNotNull()),
+        **null_fields(JOURNAL_FIELDS),
     )
-    rejected = judged.where("reason IS NOT NULL").select(*documents.columns, "reason")
+    rejected = judged.where(is_set_aside()).select(*documents.columns, "reason")
     return Output(spark, output).publish("rejected_documents", rejected).select("doc_id", "keyword", "reason")
 
 
 def extraction_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count, per keyword, the typed records scanned and where the author extraction loses them."""
-    fates = {
-        "no_category": "article_categories IS NULL",
-        "no_authors": "coalesce(array_size(authors), 0) = 0",
-        "rejected": " OR ".join(NULL_JOURNAL_FIELDS.values()),
-        "kept": "true",
+    losses = {
+        "no_category": F.col("article_categories").isNull(),
+        "no_authors": F.col("authors").isNull() | (F.size("authors") == 0),
+        "rejected": any_of(null_fields(JOURNAL_FIELDS).values()),
     }
+    kept = F.col("loss").isNull()
     return (
         flat_records(record_fields(read_table(spark, source, "article_records")))
-        .select("authors", *named(keyword="coalesce(keyword, '')", fate=first_that_applies(**fates)))
-        .groupBy("keyword")
+        .withColumn("loss", first_that_applies(**losses))
+        .groupBy(or_empty(F.col("keyword")).alias("keyword"))
         .agg(
-            *named(
-                scanned="count(*)",
-                **{fate: f"count_if(fate = '{fate}')" for fate in fates},
-                author_rows="sum(IF(fate = 'kept', size(authors), 0))",
-                complete_rows=f"sum(IF(fate = 'kept', size(filter(authors, entry -> {has_affiliation('entry')})), 0))",
-            )
+            F.count("*").alias("scanned"),
+            *(F.count_if(F.col("loss") == loss).alias(loss) for loss in losses),
+            F.count_if(kept).alias("kept"),
+            sum_if(kept, F.size("authors")).alias("author_rows"),
+            sum_if(kept, F.size(F.filter("authors", has_affiliation))).alias("complete_rows"),
         )
     )
 
@@ -55,17 +62,17 @@ def extraction_counts(spark: SparkSession, source: str) -> DataFrame:
 def document_shapes(spark: SparkSession, source: str) -> DataFrame:
     """Profile the document store: which JSON shapes each field that the extractions read actually takes."""
     documents = parse_documents(spread(read_table(spark, source, "article_documents")), numbers_as_text=False)
+    paths = list(PATHS.values())
     # Few combinations of shapes occur, so the documents are counted by combination before these are taken apart.
     combinations = (
         documents.where("readable")
-        .select("doc_id", *named(**{path: shape(path) for path in PATHS.values()}))
-        .groupBy(*PATHS.values())
-        .agg(*named(documents="count(*)", first_doc_id="min(doc_id)"))
+        .groupBy(*(shape(path).alias(path) for path in paths))
+        .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc_id"))
     )
     return (
-        combinations.unpivot(["documents", "first_doc_id"], list(PATHS.values()), "path", "shape")
+        combinations.unpivot(["documents", "first_doc_id"], paths, "path", "shape")
         .groupBy("path", "shape")
-        .agg(*named(documents="sum(documents)", first_doc_id="min(first_doc_id)"))
+        .agg(F.sum("documents").alias("documents"), F.min("first_doc_id").alias("first_doc_id"))
     )
 
 
@@ -73,41 +80,40 @@ def author_string_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show, per journal, which author entries the name-and-affiliation split handles cleanly, loses or garbles."""
     return (
         record_fields(read_table(spark, source, "article_records"))
-        .selectExpr("coalesce(journal_name, '') AS journal_name", "explode(authors) AS entry")
-        .groupBy("journal_name", *named(form=entry_form("entry")))
-        .agg(*named(entries="count(*)"))
+        .select(or_empty(F.col("journal_name")).alias("journal_name"), F.explode("authors").alias("entry"))
+        .groupBy("journal_name", entry_form(F.col("entry")).alias("form"))
+        .agg(F.count("*").alias("entries"))
         # A journal has one row per form by now, so its window holds ten rows at most.
-        .select("*", *named(share="entries / sum(entries) OVER (PARTITION BY journal_name)"))
+        .withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("journal_name")))
     )
 
 
 def field_completeness(spark: SparkSession, source: str) -> DataFrame:
     """Show how each text field of the author table is filled, and how many rows dropping its nulls costs."""
-    nulls = " + ".join(f"int({name} IS NULL)" for name in TEXT_FIELDS)
-    entries = read_table(spark, source, "author_entries").select("*", *named(nulls=nulls))
+    nulls = added(F.col(name).isNull().cast("int") for name in TEXT_FIELDS)
     values = (
-        stacked(entries, TEXT_FIELDS, "nulls")
+        stacked(read_table(spark, source, "author_entries").withColumn("nulls", nulls), TEXT_FIELDS, "nulls")
         .groupBy("field_name", "text")
-        .agg(*named(copies="count(*)", one_null="count_if(nulls = 1)", complete="count_if(nulls = 0)"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("nulls") == 1).alias("with_one_null"),
+            F.count_if(F.col("nulls") == 0).alias("without_nulls"),
+        )
     )
-
-    def rows_where(condition: str, count: str = "copies") -> str:
-        return f"coalesce(sum(IF({condition}, {count}, 0)), 0)"
-
+    text, copies = F.col("text"), F.col("copies")
     return (
         with_every_field(values, TEXT_FIELDS)
+        .fillna(0)
         .groupBy("field_name")
         .agg(
-            *named(
-                entries=rows_where("true"),
-                null_values=rows_where("text IS NULL"),
-                empty_values=rows_where("text = ''"),
-                blank_values=rows_where(only_ascii_space("text")),
-                distinct_values="count(text)",
-                max_length="max(length(text))",
-                sole_nulls=rows_where("text IS NULL", "one_null"),
-                complete_entries=rows_where("true", "complete"),
-            )
+            F.sum(copies).alias("entries"),
+            sum_if(text.isNull(), copies).alias("null_values"),
+            sum_if(text == "", copies).alias("empty_values"),
+            sum_if(only_ascii_space(text), copies).alias("blank_values"),
+            F.count(text).alias("distinct_values"),
+            F.max(F.length(text)).alias("max_length"),
+            sum_if(text.isNull(), F.col("with_one_null")).alias("sole_nulls"),
+            F.sum("without_nulls").alias("complete_entries"),
         )
     )
 
@@ -115,37 +121,58 @@ def field_completeness(spark: SparkSession, source: str) -> DataFrame:
 def repeated_articles(spark: SparkSession, source: str) -> DataFrame:
     """List the articles that the typed store holds more than once, under how many keywords and in how many editions."""
     # Editions are compared by a digest of their whole content, which keeps the abstracts out of the shuffle.
-    edition = "unhex(sha2(to_json(struct(journal_info, article_info), map('ignoreNullFields', 'false')), 256))"
+    content = F.to_json(F.struct("journal_info", "article_info"), {"ignoreNullFields": "false"})
     return (
         record_fields(read_table(spark, source, "article_records"))
-        .where("article_id != ''")
+        .where(F.col("article_id") != "")
         .groupBy("article_id")
         .agg(
-            *named(
-                copies="count(*)",
-                keywords="count(DISTINCT keyword)",
-                editions=f"count(DISTINCT {edition})",
-                first_stored_at="min(stored_at)",
-                last_stored_at="max(stored_at)",
-                newest_record_id="max(struct(stored_at, record_id)).record_id",
-            )
+            F.count("*").alias("copies"),
+            F.count_distinct("keyword").alias("keywords"),
+            F.count_distinct(F.unhex(F.sha2(content, 256))).alias("editions"),
+            F.min("stored_at").alias("first_stored_at"),
+            F.max("stored_at").alias("last_stored_at"),
+            F.max_by("record_id", F.struct("stored_at", "record_id")).alias("newest_record_id"),
         )
-        .where("copies > 1")
+        .where(F.col("copies") > 1)
     )
 
 
+def _finds(spark: SparkSession, source: str) -> DataFrame:
+    """The ``keyword`` and ``article_id`` of every typed record that has both."""
+    records = record_fields(read_table(spark, source, "article_records"))
+    return records.where((F.col("keyword") != "") & (F.col("article_id") != "")).select("keyword", "article_id")
+
+
 def keyword_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Show which search keywords fetch the same articles, so that the crawl's keyword list can be pruned."""
-    records = record_fields(read_table(spark, source, "article_records"))
-    finds = records.where("keyword != '' AND article_id != ''").select("keyword", "article_id").distinct()
-    sized = with_totals(finds, ["keyword"], salt_by=["article_id"], articles="count(*)")
-    return shared_groups(sized.select(named(group_id="article_id", member="struct(keyword, articles)"))).select(
-        named(
-            keyword_a="a.keyword",
-            keyword_b="b.keyword",
-            shared="shared",
-            articles_a="a.articles",
-            articles_b="b.articles",
-            jaccard="shared / (a.articles + b.articles - shared)",
+    sized = with_totals(_finds(spark, source).distinct(), ["keyword"], salt_by=["article_id"], articles=F.count("*"))
+    memberships = sized.select(F.col("article_id").alias("group_id"), F.struct("keyword", "articles").alias("member"))
+    shared, articles_a, articles_b = F.col("shared"), F.col("a.articles"), F.col("b.articles")
+    return shared_groups(memberships).select(
+        F.col("a.keyword").alias("keyword_a"),
+        F.col("b.keyword").alias("keyword_b"),
+        shared,
+        articles_a.alias("articles_a"),
+        articles_b.alias("articles_b"),
+        (shared / (articles_a + articles_b - shared)).alias("jaccard"),
+    )
+
+
+def keyword_yield(spark: SparkSession, source: str) -> DataFrame:
+    """Show what dropping each keyword from the crawl would save and what it would lose.
+
+    ``records`` are the rows that a keyword put in the typed store, ``articles`` the different articles among them and
+    ``sole_articles`` those that no other keyword found. ``sole_share`` is the last over the first.
+    """
+    copies = _finds(spark, source).groupBy("keyword", "article_id").agg(F.count("*").alias("copies"))
+    return (
+        with_totals(copies, ["article_id"], salt_by=["keyword"], finders=F.count("*"))
+        .groupBy("keyword")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.count("*").alias("articles"),
+            F.count_if(F.col("finders") == 1).alias("sole_articles"),
         )
+        .withColumn("sole_share", F.col("sole_articles") / F.col("records"))
     )

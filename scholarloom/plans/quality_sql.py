@@ -84,3 +84,12 @@ SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS shared, a.art
 FROM finds a JOIN finds b ON a.article_id = b.article_id AND a.keyword < b.keyword
 GROUP BY a.keyword, b.keyword, a.articles, b.articles
 """
+
+KEYWORD_YIELD = f"""
+WITH {RECORDS},
+finds AS (SELECT keyword, article_id FROM records WHERE keyword != '' AND article_id != '')
+SELECT keyword, count(*) AS records, count(DISTINCT article_id) AS articles,
+    count(DISTINCT article_id) FILTER (finders = 1) AS sole_articles, sole_articles / count(*) AS sole_share
+FROM finds JOIN (SELECT article_id, count(DISTINCT keyword) AS finders FROM finds GROUP BY ALL) USING (article_id)
+GROUP BY keyword
+"""

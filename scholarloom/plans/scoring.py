@@ -3,11 +3,11 @@
 ``model`` is the folder with the model's three tables, such as the output of a training job; by default ``source``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
 from scholarloom.operators.cluster_quality import agreement
-from scholarloom.operators.extraction import set_aside
+from scholarloom.operators.extraction import is_set_aside, null_fields, set_aside
 from scholarloom.operators.model import MODEL_TABLES, ClusterModel
 from scholarloom.operators.partitioning import top_per_group
 from scholarloom.operators.vocabulary import stacked
@@ -32,8 +32,8 @@ def scored_table(output: Output) -> Table:
 def score_or_set_aside(entries: DataFrame, model: ClusterModel) -> DataFrame:
     """The rows for :func:`scored_table`."""
     scored = model.score(entries.dropna(subset=TEXT_FIELDS), ["entry_id", "extracted_at"])
-    incomplete = set_aside(entries, **{f"null_{name}": f"{name} IS NULL" for name in TEXT_FIELDS})
-    return scored.unionByName(incomplete.where("reason IS NOT NULL"), allowMissingColumns=True)
+    incomplete = set_aside(entries, **null_fields(TEXT_FIELDS)).where(is_set_aside())
+    return scored.unionByName(incomplete, allowMissingColumns=True)
 
 
 def score_author_entries(
@@ -47,17 +47,26 @@ def score_author_entries(
 def cluster_profiles(spark: SparkSession, source: str, *, model: str | None = None, places: int = 5) -> DataFrame:
     """Explain the clusters by the commonest journals, years, categories and affiliations in each."""
     scored = load_model(spark, model or source).score(complete_entries(spark, source), PROFILED_FIELDS)
-    profile = ["centre_id", "field_name"]
-    counts = stacked(scored, PROFILED_FIELDS, "centre_id").groupBy(*profile, "text").agg(*named(entries="count(*)"))
-    sizes = counts.groupBy(*profile).agg(*named(size="sum(entries)"))
-    commonest = top_per_group(counts, profile, "entries DESC, text", places).join(sizes, profile)
-    return commonest.selectExpr(*profile, "place", "text AS field_value", "entries", "entries / size AS share")
+    profile, entries = ["centre_id", "field_name"], F.col("entries")
+    counts = stacked(scored, PROFILED_FIELDS, "centre_id").groupBy(*profile, "text").agg(F.count("*").alias("entries"))
+    # The cluster's size joins the ranking as a row without a value, where it comes first.
+    with_size = counts.groupingSets([[*profile, "text"], profile], *profile, "text").agg(F.sum(entries).alias("entries"))
+    return (
+        top_per_group(with_size, profile, [entries.desc(), F.asc_nulls_first("text")], places + 1)
+        .select(
+            *profile,
+            (F.col("place") - 1).alias("place"),
+            F.col("text").alias("field_value"),
+            entries,
+            (entries / F.max(entries).over(Window.partitionBy(*profile))).alias("share"),
+        )
+        .where(F.col("place") > 0)
+    )
 
 
 def cluster_category_agreement(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Measure, by purity and normalised mutual information, how closely the clusters follow the subject categories."""
     scored = load_model(spark, model or source).score(complete_entries(spark, source), ["article_categories"])
-    cells = scored.groupBy("centre_id", "article_categories").agg(*named(entries="count(*)"))
-    return agreement(cells, "centre_id", "article_categories").selectExpr(
-        "entries", "left_labels AS clusters", "right_labels AS categories", "purity", "nmi"
-    )
+    cells = scored.groupBy("centre_id", "article_categories").agg(F.count("*").alias("entries"))
+    measures = agreement(cells, "centre_id", "article_categories").drop("adjusted_rand")
+    return measures.withColumnsRenamed({"left_labels": "clusters", "right_labels": "categories"})

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.articles import unfilled
-from scholarloom.functions.sql import named
+from scholarloom.functions.columns import first_that_applies
+from scholarloom.functions.text import or_empty, or_null, unfilled
 from scholarloom.operators import harvest
 from scholarloom.operators.crawl import accepted_pages
 from scholarloom.operators.editions import Latest
@@ -26,9 +27,7 @@ from scholarloom.sources.xml_pages import read_page_files
 _ARTICLES = f"""
     article_id string NOT NULL, updated_at timestamp_ntz, harvested boolean, source_id bigint, record_pos int,
     was_stored boolean, keyword string, journal_name string, citation_count string, {RECORD}"""
-_NEWEST_EDITION = Latest(
-    ["article_id"], ["updated_at", "harvested", "source_id", "record_pos"], {"was_stored": "bool_or(was_stored)"}
-)
+_NEWEST_EDITION = Latest(["article_id"], ["updated_at", "harvested", "source_id", "record_pos"], {"was_stored": F.max})
 
 
 def _append_new_pages(
@@ -36,9 +35,10 @@ def _append_new_pages(
 ) -> Table:
     """Append, in one commit, the records of the accepted pages that the store has not seen."""
     pages, highest_id = accepted_pages(responses), 0
-    if store.commits():
-        pages = harvest.pending_pages(pages, store.read(), store.quarantined())
-        highest_id = store.read().selectExpr(f"max({id_column})").first()[0] or 0
+    if store.exists():
+        stored = store.read()
+        pages = harvest.pending_pages(pages, stored, store.quarantined())
+        highest_id = stored.agg(F.max(id_column)).first()[0] or 0
     records = parse(harvest.accepted_responses(responses, pages)).withColumnRenamed("fetched_at", "stored_at")
     return store.append(with_fresh_ids(records, id_column, above=highest_id), label)
 
@@ -64,24 +64,29 @@ def append_harvest(spark: SparkSession, source: str, output: str | None = None)
     """Append a harvest to a copy of the typed store without merging, and account for the growth per keyword."""
     schema = f"{INPUTS['article_records']}, {RECORD_ORIGIN}"
     store = Output(spark, output).table("article_records", schema, QUARANTINED_PAGE)
-    if not store.commits():
-        no_origin = named(search_id="NULL", page="NULL", record_pos="NULL")
-        store.replace(read_table(spark, source, "article_records").select("*", *no_origin))
+    if not store.exists():
+        no_origin = dict.fromkeys(["search_id", "page", "record_pos"], F.lit(None))
+        store.replace(read_table(spark, source, "article_records").withColumns(no_origin))
     _append_new_pages(store, "record_id", read_table(spark, source, "api_responses"), harvest.typed_records)
     return (
         store.read()
-        .groupBy(named(keyword="coalesce(keyword, '')"))
+        .groupBy(or_empty(F.col("keyword")).alias("keyword"))
         .agg(
-            *named(
-                rows_before="count_if(search_id IS NULL)",
-                rows_added="count(search_id)",
-                rows_after="count(*)",
-                articles_after="count(DISTINCT nullif(article_info.article_id, ''))",
-            )
+            F.count_if(F.col("search_id").isNull()).alias("rows_before"),
+            F.count("search_id").alias("rows_added"),
+            F.count("*").alias("rows_after"),
+            F.count_distinct(or_null(F.col("article_info.article_id"))).alias("articles_after"),
         )
     )
 
 
+def _newest_editions(records: DataFrame, *, harvested: bool) -> DataFrame:
+    """The newest of each article's records, and all those without an id, set aside."""
+    editions = record_fields(records).withColumns({"harvested": F.lit(harvested), "was_stored": F.lit(not harvested)})
+    judged = set_aside(editions, no_article_id=unfilled(F.col("article_id")))
+    return _NEWEST_EDITION.except_set_aside(judged, ["source_id", "record_pos"])
+
+
 def upsert_articles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge a harvest into a table that holds each article once, in its newest edition.
 
@@ -90,22 +95,17 @@ def upsert_articles(spark: SparkSession, source: str, output: str | None = None)
     """
     quarantine = f"{QUARANTINED_PAGE}, source_id bigint, record_pos int, {RECORD}"
     table = Output(spark, output).table("articles", _ARTICLES, quarantine, _NEWEST_EDITION)
+    if not table.exists():
+        stored = read_table(spark, source, "article_records").withColumn("record_pos", F.lit(0))
+        stored = stored.withColumnsRenamed({"stored_at": "updated_at", "record_id": "source_id"})
+        table.replace(_newest_editions(stored, harvested=False))
 
-    def merged(records: DataFrame, **origin: str) -> DataFrame:
-        editions = set_aside(record_fields(records.select("*", *named(**origin))), no_article_id=unfilled("article_id"))
-        return _NEWEST_EDITION.except_set_aside(editions, ["source_id", "record_pos"])
-
-    if not table.commits():
-        stored = read_table(spark, source, "article_records").selectExpr("*", "0 AS record_pos")
-        table.replace(merged(stored, updated_at="stored_at", source_id="record_id", harvested="false", was_stored="true"))
     found = harvest.typed_records(harvest.accepted_responses(read_table(spark, source, "api_responses")))
-    table.append(
-        merged(found, updated_at="fetched_at", source_id="response_id", harvested="true", was_stored="false"),
-        label=fingerprint(spark, source, "api_responses"),
-    )
+    found = found.withColumns({"updated_at": F.col("fetched_at"), "source_id": F.col("response_id")})
+    table.append(_newest_editions(found, harvested=True), label=fingerprint(spark, source, "api_responses"))
 
-    action = "CASE WHEN NOT was_stored THEN 'inserted' WHEN harvested THEN 'updated' ELSE 'kept' END AS action"
-    return table.read().selectExpr("article_id", action, "updated_at", "journal_name", "citation_count")
+    action = first_that_applies(inserted=~F.col("was_stored"), updated=F.col("harvested"), otherwise="kept")
+    return table.read().select("article_id", action.alias("action"), "updated_at", "journal_name", "citation_count")
 
 
 def normalise_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,22 +1,23 @@
 """Fitting the whole chain: word vectors per field, three principal components, k-means.
 
-Every job here saves its model as the tables ``token_vectors``, ``saved_axes`` and ``saved_centres``, so its output
-folder can be given to the scoring jobs as ``model``.
+Every clustering job here saves its model as the tables ``token_vectors``, ``saved_axes`` and ``saved_centres``, so its
+output folder can be given to the scoring jobs as ``model``. Tokens rarer than ``min_count`` get no vector.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import array, named, struct
 from scholarloom.operators.cluster_quality import agreement
 from scholarloom.operators.components import principal_components
 from scholarloom.operators.embedding import load_embedder
-from scholarloom.operators.extraction import author_rows, flat_documents, record_fields, with_originals
+from scholarloom.operators.extraction import ORIGINALS, author_rows, flat_documents, record_fields, with_originals
 from scholarloom.operators.kmeans import Centres, fit_centres, scatter_rows
 from scholarloom.operators.model import axes_table
 from scholarloom.operators.partitioning import spread
@@ -45,9 +46,13 @@ class TrainingRun:
     output: Output
     clusters: int = 4
     seed: int = 1
+    min_count: int = 0
     label: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def stage(self, name: str, schema: str, compute: Callable[[], DataFrame], quarantine: str | None = None) -> DataFrame:
+    def stage(
+        self, name: str, schema: str, compute: Callable[[], DataFrame], quarantine: str | None = None
+    ) -> DataFrame:
+        """The rows of this run in the table ``name``, which are computed only if it does not have them yet."""
         table = self.output.table(name, schema, quarantine)
         if not table.has(self.label):
             table.replace(compute(), self.label)
@@ -55,14 +60,16 @@ class TrainingRun:
 
     def fit(self, rows: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, Centres]:
         """Fit every stage on all rows. Returns the ``keep`` columns with each row's point, and the centres."""
-        spark, settings, dealt = self.output.spark, SkipGram(seed=self.seed), spread(rows)
+        spark, dealt = self.output.spark, spread(rows)
+        settings = SkipGram(min_count=self.min_count, seed=self.seed)
         vectors = self.stage("token_vectors", TOKEN_VECTORS, lambda: train_vectors(rows, fields, settings))
         embedder = load_embedder(vectors, fields, settings.dimensions)
 
         def fit_axes() -> DataFrame:
             return axes_table(spark, principal_components(dealt, embedder).axes[: len(AXES)])
 
-        axes = np.array([row.loadings for row in sorted(self.stage("saved_axes", INPUTS["saved_axes"], fit_axes).collect())])
+        saved_axes = self.stage("saved_axes", INPUTS["saved_axes"], fit_axes)
+        axes = np.array([axis.loadings for axis in sorted(saved_axes.collect())])
         reduced = f"{rows.select(*keep).schema.toDDL()}, x double, y double, z double"
         points = self.stage("reduced_rows", reduced, lambda: embedder.project(dealt, keep, axes))
 
@@ -74,7 +81,8 @@ class TrainingRun:
 
 def _assignments(points: DataFrame, centres: Centres) -> DataFrame:
     keep = [name for name in points.columns if name not in AXES]
-    return centres.assign(points).select(*keep, *named(pca_features=array(AXES), prediction="int(centre_id)"), "centre")
+    prediction = F.col("centre_id").cast("int").alias("prediction")
+    return centres.assign(points).select(*keep, F.array(*AXES).alias("pca_features"), prediction, "centre")
 
 
 def _fit_and_plot(run: TrainingRun, authors: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -85,52 +93,54 @@ def _fit_and_plot(run: TrainingRun, authors: DataFrame, key: Sequence[str]) -> D
     return _assignments(points, centres)
 
 
-def train_token_vectors(spark: SparkSession, source: str, output: str | None = None, *, seed: int = 1) -> DataFrame:
+def train_token_vectors(
+    spark: SparkSession, source: str, output: str | None = None, *, seed: int = 1, min_count: int = 0
+) -> DataFrame:
     """Train one skip-gram model per text field of the author table, and publish all six as one table."""
-    vectors = train_vectors(complete_entries(spark, source), TEXT_FIELDS, SkipGram(seed=seed))
+    vectors = train_vectors(complete_entries(spark, source), TEXT_FIELDS, SkipGram(min_count=min_count, seed=seed))
     return Output(spark, output).publish("token_vectors", vectors)
 
 
 def cluster_author_entries(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1
+    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
 ) -> DataFrame:
     """Embed, reduce and cluster the author table, and keep the model for later scoring."""
-    run = TrainingRun(Output(spark, output), clusters, seed)
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count)
     points, centres = run.fit(complete_entries(spark, source), TEXT_FIELDS, ["entry_id"])
     return run.output.publish("assignments", _assignments(points, centres))
 
 
 def cluster_articles_by_text(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1
+    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
 ) -> DataFrame:
     """Cluster the articles of the typed store by their whole original title and abstract."""
-    fields = ("article_title", "abstract")
+    fields = list(ORIGINALS)
     articles = with_originals(record_fields(read_table(spark, source, "article_records"))).dropna(subset=fields)
-    run = TrainingRun(Output(spark, output), clusters, seed)
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count)
     points, centres = run.fit(articles.select("record_id", *fields), fields, ["record_id"])
     return run.output.publish("assignments", _assignments(points, centres))
 
 
 def cluster_authors_from_documents(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1
+    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
 ) -> DataFrame:
     """Go from the document store through author rows, word vectors and principal components to clusters."""
-    run = TrainingRun(Output(spark, output), clusters, seed)
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count)
     documents = flat_documents(spread(read_table(spark, source, "article_documents")))
     authors = author_table(run.output).replace(author_rows(documents, affiliated_only=True)).read()
     return _fit_and_plot(run, authors, ["doc_id", "author_pos"])
 
 
 def harvest_to_author_clusters(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1
+    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
 ) -> DataFrame:
     """Run everything: landed responses, document store, author table, model and clusters.
 
     Started again with the same responses, settings and output, the job goes on after its last finished stage. With
     new responses it adds their pages to the store and fits anew.
     """
-    label = f"{fingerprint(spark, source, 'api_responses')}_k{clusters}_seed{seed}"
-    run = TrainingRun(Output(spark, output), clusters, seed, label)
+    label = f"{fingerprint(spark, source, 'api_responses')}_k{clusters}_seed{seed}_min{min_count}"
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count, label)
     store = store_documents(read_table(spark, source, "api_responses"), run.output, label)
     authors = run.stage(
         "harvested_author_rows",
@@ -147,20 +157,18 @@ def cluster_seed_stability(spark: SparkSession, source: str, *, clusters: int =
     The measures ignore how clusters are numbered. An adjusted Rand index of 1 means the same clusters, 0 no more
     agreement than chance would give.
     """
+    if seeds < 2:
+        raise ValueError("it takes at least two seeds to compare clusterings")
     entries, all_seeds = complete_entries(spark, source), range(1, seeds + 1)
 
     def labelled(seed: int) -> DataFrame:
         points, centres = TrainingRun(Output(spark, None), clusters, seed).fit(entries, TEXT_FIELDS, ["entry_id"])
-        return centres.assign(points).selectExpr("entry_id", f"centre_id AS under_{seed}")
-
-    labels, *others = side_by_side(spark, labelled, all_seeds)
-    for other in others:
-        labels = labels.join(other, "entry_id")
-    pairs = array(
-        struct(seed_a=str(a), seed_b=str(b), label_a=f"under_{a}", label_b=f"under_{b}")
-        for a, b in combinations(all_seeds, 2)
-    )
-    paired = labels.selectExpr(f"inline({pairs})")
-    cells = paired.groupBy(*paired.columns).agg(*named(entries="count(*)"))
+        return centres.assign(points).select("entry_id", F.col("centre_id").alias(f"under_{seed}"))
+
+    labels = reduce(lambda left, right: left.join(right, "entry_id"), side_by_side(spark, labelled, all_seeds))
+    comparisons = list(combinations(all_seeds, 2))
+    values = [value for a, b in comparisons for value in (F.lit(a), F.lit(b), f"under_{a}", f"under_{b}")]
+    paired = labels.select(F.stack(F.lit(len(comparisons)), *values).alias("seed_a", "seed_b", "label_a", "label_b"))
+    cells = paired.groupBy(paired.columns).agg(F.count("*").alias("entries"))
     renamed = {"left_labels": "clusters_a", "right_labels": "clusters_b"}
     return agreement(cells, "label_a", "label_b", "seed_a", "seed_b").withColumnsRenamed(renamed)

@@ -1,8 +1,9 @@
 """The tokens of the author table: what the word vectors are trained on, and how large they will be."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
+from scholarloom.functions.columns import sum_if
 from scholarloom.functions.text import tokens
 from scholarloom.operators import vocabulary
 from scholarloom.operators.partitioning import index_per_group, spread
@@ -15,19 +16,20 @@ _SKETCH_BITS = 14
 
 
 def _by_month(entries: DataFrame) -> DataFrame:
-    return entries.select("*", *named(month="substring_index(string(date(extracted_at)), '-', 2)"))
+    # ``date_format`` would take the time through the session's zone, which these timestamps know nothing of.
+    return entries.withColumn("month", F.substring_index(F.to_date("extracted_at").cast("string"), "-", 2))
 
 
 def field_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Tokenise the six text fields of the complete author entries, as the word-vector models receive them."""
-    columns = named(**{f"{name}_tokens": tokens(name) for name in TEXT_FIELDS})
+    columns = [tokens(F.col(name)).alias(f"{name}_tokens") for name in TEXT_FIELDS]
     return spread(complete_entries(spark, source)).select("entry_id", *columns)
 
 
 def field_vocabulary(spark: SparkSession, source: str) -> DataFrame:
     """Count every token of every field, and number each field's tokens from the most frequent down."""
     counts = vocabulary.token_counts(complete_entries(spark, source), TEXT_FIELDS)
-    return index_per_group(counts, "field_name", ["-occurrences", "token"], "token_index")
+    return index_per_group(counts, "field_name", [F.desc("occurrences"), "token"], "token_index")
 
 
 def vocabulary_cutoffs(spark: SparkSession, source: str) -> DataFrame:
@@ -35,29 +37,31 @@ def vocabulary_cutoffs(spark: SparkSession, source: str) -> DataFrame:
     return vocabulary.cutoff_effects(complete_entries(spark, source), TEXT_FIELDS, MIN_COUNTS)
 
 
-def vocabulary_coverage(spark: SparkSession, source: str) -> DataFrame:
+def vocabulary_coverage(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Show how much of each month's text the saved word vectors do not know, which tells when to retrain them."""
     entries = _by_month(complete_entries(spark, source))
-    return vocabulary.coverage(entries, TEXT_FIELDS, read_table(spark, source, "token_vectors"), "month")
+    return vocabulary.coverage(entries, TEXT_FIELDS, read_table(spark, model or source, "token_vectors"), "month")
 
 
 def approx_vocabulary_size(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each field's vocabulary per month and overall. Tokens go into sketches and are never shuffled."""
     monthly = (
         vocabulary.distinct_texts(_by_month(complete_entries(spark, source)), TEXT_FIELDS, "month")
-        .selectExpr("field_name", "month", "copies", "explode_outer(tokens) AS token")
+        .select("field_name", "month", "copies", F.explode_outer("tokens").alias("token"))
         .groupBy("field_name", "month")
         .agg(
-            *named(
-                occurrences="sum(IF(token IS NULL, 0, copies))",
-                # The sketch ignores empty strings; the prefix makes the empty token count.
-                sketch=f"hll_sketch_agg(concat('#', token), {_SKETCH_BITS})",
-            )
+            sum_if(F.col("token").isNotNull(), F.col("copies")).alias("occurrences"),
+            # The sketch ignores empty strings; the mark in front makes the empty token count.
+            F.hll_sketch_agg(F.concat(F.lit("#"), "token"), _SKETCH_BITS).alias("sketch"),
         )
     )
     return (
         vocabulary.with_every_field(monthly, TEXT_FIELDS)
-        .selectExpr("*", "explode(array_compact(array(month, 'all'))) AS period")
+        .fillna({"occurrences": 0})
+        .withColumn("period", F.explode(F.array_compact(F.array("month", F.lit("all")))))
         .groupBy("field_name", "period")
-        .agg(*named(occurrences="coalesce(sum(occurrences), 0)", tokens="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("tokens"),
+        )
     )

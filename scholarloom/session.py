@@ -6,8 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    # JSON allows a key to repeat; without this such a document would be quarantined as unreadable.
+# Settings that suit these jobs. They run in any other session too.
+PREFERRED_SETTINGS = {
+    # A response body is often over 100 KB, so the usual 4,096 rows at a time would fill the heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task writes a table's rows and its quarantine at once, and with a writer for each it need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # JSON allows a key to repeat; without this such a document is quarantined as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams remember every response id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,10 +22,10 @@ _DEFAULTS = {
 
 
 def build_session(name: str) -> SparkSession:
-    """A session with this library's preferred settings wherever ``spark-submit`` was given none of its own."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    """A session without a web page, with the preferred settings wherever ``spark-submit`` was given no others."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     submitted = spark.sparkContext.getConf()
-    for setting, value in _DEFAULTS.items():
+    for setting, value in PREFERRED_SETTINGS.items():
         if not submitted.contains(setting):
             spark.conf.set(setting, value)
     return spark
@@ -30,6 +35,6 @@ def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Run an action for every item at once, so that the cluster stays busy while each waits between its stages."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -1,36 +1,43 @@
-"""Reading the input tables, always with their declared schemas."""
+"""Reading the input tables, always with their declared schemas.
+
+A table ``name`` in a ``source`` folder is the Parquet file or folder ``<name>.parquet``, or else the table of that name
+which another job wrote there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scholarloom.functions.text import stripped
 from scholarloom.sources import files
 from scholarloom.sources.schemas import INPUTS, TEXT_FIELDS
 from scholarloom.sources.tables import Table
 
 
-def _locations(spark: SparkSession, source: str, name: str) -> tuple[str, Table | None]:
-    """Where a table lies, and its handle if it is another job's output and not plain Parquet."""
+def read_table(spark: SparkSession, source: str, name: str, *, required: bool = True) -> DataFrame:
+    """The table's rows. A missing table is an error if it is ``required``, and otherwise empty."""
     plain = f"{source}/{name}.parquet"
     if files.exists(spark, plain):
-        return plain, None
+        return spark.read.schema(INPUTS[name]).parquet(plain)
     table = Table(spark, f"{source}/{name}", INPUTS[name])
-    if not table.commits():
+    if required and not table.exists():
         raise FileNotFoundError(f"{source} holds neither {name}.parquet nor a finished table {name}")
-    return table.path, table
-
-
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The file or folder ``<name>.parquet`` in ``source``, or else the table of that name which a job wrote there."""
-    location, table = _locations(spark, source, name)
-    return table.read() if table else spark.read.schema(INPUTS[name]).parquet(location)
+    return table.read()
 
 
 def fingerprint(spark: SparkSession, source: str, name: str) -> str:
     """A label that changes whenever the table's files do. No file is opened for it."""
-    location, _ = _locations(spark, source, name)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+    either_form = f"{source}/{{{name},{name}.parquet}}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(either_form)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.select(F.hex(digest)).first()[0] or "0"
 
 
 def complete_entries(spark: SparkSession, source: str) -> DataFrame:
     """The author entries that the models work on: those with none of their text fields null."""
     return read_table(spark, source, "author_entries").dropna(subset=TEXT_FIELDS)
+
+
+def read_keywords(spark: SparkSession, location: str) -> DataFrame:
+    """The ``keyword`` on each line of a text file, or of a folder of them. Blank lines are passed over."""
+    lines = spark.read.text(location)
+    return lines.select(stripped(F.col("value")).alias("keyword")).where(F.col("keyword") != "")

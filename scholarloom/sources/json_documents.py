@@ -5,9 +5,13 @@ take a path give an expression over the rows of :func:`parse_documents`. They as
 because a piece of VARIANT is encoded anew each time it is taken out.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from scholarloom.functions.sql import first_that_applies, named, string, struct
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scholarloom.functions.columns import first_that_applies
+from scholarloom.functions.text import or_empty
 
 # Where a document holds each field that the extractions read.
 PATHS = {
@@ -33,76 +37,83 @@ _BARE_NUMBER = (
     r'("(?:journal-name|publisher-name|pub-year|article-categories|@article-id|@lang|#text)"\s*:\s*)'
     r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 )
+_ANY_NUMBER_VALUE = r":\s*+[-0-9]"
 # The parser stops after the first value. It reaches this mark only if nothing else follows the document.
 _END_MARK = "end of stored document"
 
 
 def parse_documents(documents: DataFrame, *, numbers_as_text: bool = True) -> DataFrame:
     """Parse each row's ``doc`` into ``json``, and add whether it is ``readable``: one valid JSON object."""
-    text = "doc"
+    text = F.col("doc")
     if numbers_as_text:
-        text = rf"""IF(doc RLIKE r':\s*+[-0-9]', regexp_replace(doc, {string(_BARE_NUMBER)}, '$1"$2"'), doc)"""
-    parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    readable = f"try_variant_get(json, '$[1]', 'string') <=> '{_END_MARK}' AND {_is(_ANY_OBJECT, '')}"
+        text = F.when(text.rlike(_ANY_NUMBER_VALUE), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    ends_at_mark = F.try_variant_get("json", "$[1]", "string").eqNullSafe(_END_MARK)
     # Filters do not pass a generator. Through a projection they would, each taking a copy of the parse along.
-    return documents.selectExpr("*", f"explode(array({parsed})) AS json").select("*", *named(readable=readable))
+    parsed_once = documents.withColumn("json", F.explode(F.array(parsed)))
+    return parsed_once.withColumn("readable", ends_at_mark & _is(_ANY_OBJECT, ""))
 
 
-def value_at(path: str, kind: str = "variant") -> str:
+def value_at(path: str, kind: str = "variant") -> Column:
     """The value at a path as the given type; null if the path leads nowhere or the value is not of that type."""
     steps = "".join(f'["{key}"]' for key in path.split("/") if key)
-    return f"try_variant_get(json, '$[0]{steps}', '{kind}')"
+    return F.try_variant_get("json", f"$[0]{steps}", kind)
 
 
-def _is(kind: str, path: str) -> str:
-    return f"{value_at(path, kind)} IS NOT NULL"
+def _is(kind: str, path: str) -> Column:
+    return value_at(path, kind).isNotNull()
 
 
-def has_keys(path: str) -> str:
+def has_keys(path: str) -> Column:
     """Whether the value is an object with at least one key."""
-    return f"coalesce(size({value_at(path, 'map<string, boolean>')}) > 0, false)"
+    return F.coalesce(F.size(value_at(path, "map<string, boolean>")) > 0, F.lit(False))
 
 
-def shape(path: str) -> str:
+def shape(path: str) -> Column:
     """The name of the value's JSON shape."""
+    value = value_at(path)
     return first_that_applies(
         object=_is(_ANY_OBJECT, path),
         list=_is(f"array<{_ANY_OBJECT}>", path),
         string=_is(_ANY_STRING, path),
-        missing=f"{value_at(path)} IS NULL",
-        null=f"is_variant_null({value_at(path)})",
-        boolean=f"{value_at(path, 'string')} IN ('true', 'false')",
-        number="true",
+        missing=value.isNull(),
+        null=F.is_variant_null(value),
+        boolean=value_at(path, "string").isin("true", "false"),
+        otherwise="number",
     )
 
 
-def scalar_text(path: str, *, missing: str, empty: str) -> str:
+def scalar_text(path: str, *, missing: str | None, empty: str | None) -> Column:
     """The text of an element that occurs once, with stand-ins for a missing and for an empty element."""
-    text = f"IF({_is(_ANY_OBJECT, path)}, {value_at(f'{path}/#text', 'string')}, {value_at(path, 'string')})"
-    return f"coalesce({text}, IF({value_at(path)} IS NULL, {missing}, {empty}))"
+    text = F.when(_is(_ANY_OBJECT, path), value_at(f"{path}/#text", "string")).otherwise(value_at(path, "string"))
+    return F.coalesce(text, F.when(value_at(path).isNull(), missing).otherwise(empty))
 
 
-def _each_entry(path: str, object_type: str, result: str) -> str:
+def _each_entry(path: str, object_type: str, result: Callable[[Column, Column], Column]) -> Column:
     """Apply ``result`` to each entry of a repeatable element, which is stored as a list only if it did repeat.
 
-    The entry is ``bare`` if it is a string and ``object`` if it is an object; the other is null.
+    It is given the entry as a string and as an object; whichever the entry is not is null.
     """
     strings, objects = (
-        f"coalesce({value_at(path, f'array<{kind}>')}, array({value_at(path, kind)}))"
+        F.coalesce(value_at(path, f"array<{kind}>"), F.array(value_at(path, kind)))
         for kind in (_ANY_STRING, object_type)
     )
-    return f"zip_with({strings}, {objects}, (bare, object) -> {result})"
+    return F.zip_with(strings, objects, result)
+
+
+def _entry_text(as_string: Column, as_object: Column) -> Column:
+    return F.when(as_object.isNull(), as_string.cast("string")).otherwise(or_empty(as_object["#text"]))
 
 
-_ENTRY_TEXT = "IF(object IS NULL, string(bare), coalesce(object.`#text`, ''))"
+def _tagged_entry(as_string: Column, as_object: Column) -> Column:
+    return F.struct(as_object["@lang"].alias("lang"), _entry_text(as_string, as_object).alias("text"))
 
 
-def entry_texts(path: str) -> str:
+def entry_texts(path: str) -> Column:
     """The texts of a repeatable element. An entry that is neither string nor object keeps its place as null."""
-    return _each_entry(path, _TEXT_OBJECT, _ENTRY_TEXT)
+    return _each_entry(path, _TEXT_OBJECT, _entry_text)
 
 
-def tagged_entries(path: str) -> str:
+def tagged_entries(path: str) -> Column:
     """The string and object entries of a repeatable element, each as its language and text."""
-    entries = _each_entry(path, _TAGGED_OBJECT, struct(lang="object.`@lang`", text=_ENTRY_TEXT))
-    return f"filter({entries}, entry -> entry.text IS NOT NULL)"
+    return F.filter(_each_entry(path, _TAGGED_OBJECT, _tagged_entry), lambda entry: entry["text"].isNotNull())

@@ -16,12 +16,13 @@ import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scholarloom.functions.sql import named
+from scholarloom.functions.columns import aliased
 from scholarloom.sources import files
 from scholarloom.sources.workspace import scratch_folder
 
@@ -30,9 +31,11 @@ log = logging.getLogger(__name__)
 # A merging table is folded into one commit when readers would have to combine more than this many.
 MAX_UNMERGED_COMMITS = 32
 
-_COMMIT_NAME = re.compile(r"(\d{8})-(full|part)-(\w*)")
+_COMMIT_NAME = re.compile(r"(\d{8})-(full|part)-([\w-]*)")
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     number: int
@@ -56,18 +59,18 @@ class Table:
     path: str
     schema: str
     quarantine: str | None = None
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Merge | None = None
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def replace(self, rows: DataFrame, label: str = "") -> "Table":
+    def replace(self, rows: DataFrame, label: str = "") -> Self:
         """Make the rows the table's whole content."""
         self._write(rows, "full", label)
         return self
 
-    def append(self, rows: DataFrame, label: str = "") -> "Table":
+    def append(self, rows: DataFrame, label: str = "") -> Self:
         """Add the rows, unless a commit with this label exists. A keyed table takes at most one row per key."""
         if not self.has(label):
             if self.merge and len(self._live()) >= MAX_UNMERGED_COMMITS:
@@ -75,7 +78,7 @@ class Table:
             self._write(rows, "part", label)
         return self
 
-    def compact(self) -> "Table":
+    def compact(self) -> Self:
         """Rewrite the table as one commit with the same content."""
         rows = self.read()
         if self.quarantine:
@@ -84,7 +87,7 @@ class Table:
 
     def read(self, label: str | None = None) -> DataFrame:
         """The table's rows, or only those of the latest commit with the given label."""
-        commits = self._live() if label is None else [c for c in self.commits() if c.label == label][-1:]
+        commits = self._live() if label is None else self._labelled(label)[-1:]
         rows = self._scan(commits, _ACCEPTED, self.schema)
         return self.merge(rows).select(rows.columns) if self.merge and len(commits) > 1 else rows
 
@@ -94,11 +97,18 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        return [commit for commit in self._attempts() if files.exists(self.spark, f"{commit.folder}/_SUCCESS")]
+        return list(filter(self._is_finished, self._attempts()))
+
+    def latest(self) -> Commit | None:
+        """The last finished commit."""
+        return next(filter(self._is_finished, reversed(self._attempts())), None)
+
+    def exists(self) -> bool:
+        return self.latest() is not None
 
     def has(self, label: str) -> bool:
         """Whether a finished commit carries this label. The empty label marks none."""
-        return bool(label) and any(commit.label == label for commit in self.commits())
+        return bool(label and self._labelled(label))
 
     def expired(self) -> list[str]:
         """Folders that new readers no longer need, for the operator's own retention to remove."""
@@ -108,15 +118,25 @@ class Table:
     def report(self, counts: dict[str, int]) -> None:
         """Log a job's counts and keep them as ``_report.json`` in the latest commit."""
         log.info("%s: %s", self.path, counts)
-        files.write_text(self.spark, f"{self.commits()[-1].folder}/_report.json", json.dumps(counts))
+        files.write_text(self.spark, f"{self.latest().folder}/_report.json", json.dumps(counts))
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, files.names_in(self.spark, self.path)))
         return [Commit(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
 
+    def _is_finished(self, attempt: Commit) -> bool:
+        return files.exists(self.spark, f"{attempt.folder}/_SUCCESS")
+
+    def _labelled(self, label: str) -> list[Commit]:
+        return [attempt for attempt in self._attempts() if attempt.label == label and self._is_finished(attempt)]
+
     def _live(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
+        live = []
+        for commit in filter(self._is_finished, reversed(self._attempts())):
+            live.append(commit)
+            if commit.kind == "full":
+                break
+        return live[::-1]
 
     def _scan(self, commits: list[Commit], outcome: str, schema: str) -> DataFrame:
         folders = []
@@ -130,27 +150,27 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         name = f"{max((commit.number for commit in self._attempts()), default=0) + 1:08d}-{kind}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
-        columns = _conformed(self.schema)
-        if self.quarantine and "reason" in rows.columns:
-            set_aside = {column: value for column, value in _conformed(self.quarantine).items() if column in rows.columns}
-            columns = {
-                column: f"IF(reason IS NULL, {columns.get(column, 'NULL')}, {set_aside.get(column, 'NULL')})"
-                for column in columns | set_aside
-            }
-            outcome = f"IF(reason IS NULL, '{_ACCEPTED}', '{_QUARANTINED}')"
-            writer = rows.select(named(**columns, outcome=outcome)).write.partitionBy("outcome")
-        else:
-            writer = rows.select(named(**columns)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
-
-
-def _conformed(schema: str) -> dict[str, str]:
+            raise ValueError(f"a label may hold only letters, digits, hyphens and underscores: {label!r}")
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{name}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        kept = _conformed(self.schema)
+        if not self.quarantine or "reason" not in rows.columns:
+            return rows.select(aliased(kept)).write
+        given, accepted = set(rows.columns), F.col("reason").isNull()
+        set_aside = {name: value for name, value in _conformed(self.quarantine).items() if name in given}
+        columns = {name: F.when(accepted, kept.get(name)).otherwise(set_aside.get(name)) for name in kept | set_aside}
+        columns["outcome"] = F.when(accepted, _ACCEPTED).otherwise(_QUARANTINED)
+        return rows.select(aliased(columns)).write.partitionBy("outcome")
+
+
+def _conformed(schema: str) -> dict[str, Column]:
     """For each declared column, the expression that gives it its type and fails the write on a forbidden null."""
 
-    def conform(field: StructField) -> str:
-        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
-        return value if field.nullable else f"coalesce({value}, raise_error('{field.name} must not be null'))"
+    def conform(field: StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType.simpleString())
+        return value if field.nullable else F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
 
     return {field.name: conform(field) for field in StructType.fromDDL(schema)}
 
@@ -162,15 +182,9 @@ class Output:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
 
-    def table(
-        self,
-        name: str,
-        schema: str,
-        quarantine: str | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Table:
+    def table(self, name: str, schema: str, quarantine: str | None = None, merge: Merge | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, quarantine, merge)
 
-    def publish(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a plain table with the rows and return them as read back."""
-        return self.table(name, rows.schema.toNullable().toDDL()).replace(rows, label).read()
+        return self.table(name, rows.schema.toNullable().toDDL()).replace(rows).read()

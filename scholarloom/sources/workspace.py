@@ -5,9 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from scholarloom.functions.sql import named
+from scholarloom.functions.columns import aliased
 from scholarloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,10 +44,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialise_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialise`, and the given aggregates over all rows from the same pass. Without rows they may be None."""
     observation = Observation()
-    written = materialise(rows.observe(observation, *named(**aggregates)))
+    written = materialise(rows.observe(observation, *aliased(aggregates)))
     return written, dict.fromkeys(aggregates) | observation.get
 
 

@@ -6,10 +6,11 @@ record than it needs.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import first_that_applies, named, string, struct
-from scholarloom.functions.text import stripped
+from scholarloom.functions.columns import aliased, first_that_applies
+from scholarloom.functions.text import or_null, stripped, unfilled
 from scholarloom.sources.local import local_frame
 
 # The schemas that a record can be read with. An entry's text is a list because a comment cuts it into pieces.
@@ -31,34 +32,28 @@ WHOLE_RECORD = f"""struct<
         `abstract-group`: struct<abstract: {_TAGGED}>,
         `citation-count`: string>>"""
 
-# Where a record that was read with one of these holds its texts.
-_ARTICLE = "record.articleInfo"
-_JOURNAL_TEXTS = {
-    "journal_name": stripped("record.journalInfo.`journal-name`"),
-    "publisher_name": stripped("record.journalInfo.`publisher-name`"),
-    "pub_year": stripped("record.journalInfo.`pub-year`"),
-}
-_CATEGORIES = stripped(f"{_ARTICLE}.`article-categories`")
-_ENTRY_TEXT = "array_join(entry._VALUE, '')"
-
+_PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 # What may precede the root element: a byte order mark, the declaration, comments and a document type.
 _PROLOG = r"(?s)\A\x{FEFF}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
 _FILES_PER_TASK = 256
 
 
-def _from_xml(record: str) -> str:
-    """The parse of ``body``, with its root put inside one more element.
+def _from_xml(body: Column, record: str) -> Column:
+    """The parse of a body, with its root put inside one more element.
 
     ``from_xml`` neither looks at the name of the root nor reads past its end. The extra element brings both into
     view: other roots land in the wildcard column ``xs_any`` and stray text in ``_VALUE``.
     """
-    prolog = f"regexp_extract(substring_index(body, '<MetaData', 1), {string(_PROLOG)}, 0)"
-    opened = f"overlay(binary(body), binary('<landed-page>'), octet_length({prolog}) + 1, 0)"
+    prolog = F.regexp_extract(F.substring_index(body, "<MetaData", 1), _PROLOG, 0)
+    opened = F.overlay(body.cast("binary"), F.lit(b"<landed-page>"), F.octet_length(prolog) + 1, 0)
     schema = f"""
         MetaData array<struct<outputData: struct<result: struct<total: string>, record: array<{record}>>>>,
         xs_any array<string>, _VALUE string, _corrupt_record string"""
-    options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_corrupt_record')"
-    return f"from_xml(concat(string({opened}), '</landed-page>'), {string(schema)}, {options})"
+    return F.from_xml(F.concat(opened.cast("string"), F.lit("</landed-page>")), schema, _PARSER_OPTIONS)
+
+
+def _length(elements: Column) -> Column:
+    return F.coalesce(F.array_size(elements), F.lit(0))
 
 
 def parse_pages(pages: DataFrame, record: str = WHOLE_RECORD) -> DataFrame:
@@ -68,35 +63,51 @@ def parse_pages(pages: DataFrame, record: str = WHOLE_RECORD) -> DataFrame:
     * ``total``: the announced number of hits, if it is one to nine digits.
     * ``record_count``, and the ``records`` in the given schema. A damaged page has none, not even before the damage.
     """
-    roots = "coalesce(array_size(xml.MetaData), 0) + coalesce(array_size(xml.xs_any), 0)"
-    output = "get(xml.MetaData, 0).outputData"
+    body, xml = F.col("body"), F.col("xml")
+    roots = _length(xml["MetaData"]) + _length(xml["xs_any"])
+    output = F.get(xml["MetaData"], 0)["outputData"]
     # ``from_xml`` matches names in any case, which XML does not.
-    spelt_exactly = "contains(body, '<MetaData') AND contains(body, '<outputData')"
+    spelt_exactly = body.contains("<MetaData") & body.contains("<outputData")
     reason = first_that_applies(
-        empty_body="coalesce(body, '') = ''",
-        malformed=f"coalesce(xml._corrupt_record, xml._VALUE) IS NOT NULL OR {roots} != 1",
-        no_output=f"{output} IS NULL OR NOT ({spelt_exactly})",
+        empty_body=unfilled(body),
+        malformed=xml["_corrupt_record"].isNotNull() | xml["_VALUE"].isNotNull() | (roots != 1),
+        no_output=output.isNull() | ~spelt_exactly,
     )
-    total = stripped(f"{output}.result.total")
-    judged = pages.select("*", *named(xml=_from_xml(record))).select("*", *named(reason=reason))
-    return judged.select(
-        *pages.columns,
-        "reason",
-        *named(
-            total=rf"IF(reason IS NULL AND {total} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({total} AS int), NULL)",
-            record_count=f"IF(reason IS NULL, coalesce(array_size({output}.record), 0), NULL)",
-            records=f"IF(reason IS NULL, {output}.record, NULL)",
-        ),
+    readable, total = F.col("reason").isNull(), stripped(output["result"]["total"])
+    return (
+        pages.withColumn("xml", _from_xml(body, record))
+        .withColumn("reason", reason)
+        .select(
+            *pages.columns,
+            "reason",
+            F.when(readable & total.rlike(r"\A[0-9]{1,9}\z"), total.try_cast("int")).alias("total"),
+            F.when(readable, _length(output["record"])).alias("record_count"),
+            F.when(readable, output["record"]).alias("records"),
+        )
     )
 
 
-def _present(element: str, **fields: str) -> str:
-    return f"IF({element} IS NULL, NULL, {struct(**fields)})"
+def _present(element: Column, fields: dict[str, Column]) -> Column:
+    return F.when(element.isNotNull(), F.struct(aliased(fields)))
+
+
+def _journal_fields(journal: Column) -> dict[str, Column]:
+    return {
+        "journal_name": stripped(journal["journal-name"]),
+        "publisher_name": stripped(journal["publisher-name"]),
+        "pub_year": stripped(journal["pub-year"]),
+    }
 
 
-def _group(group: str, element: str, attribute: str) -> str:
-    entry = struct(**{attribute: f"entry._{attribute}"}, text=f"nullif({stripped(_ENTRY_TEXT)}, '')")
-    return _present(group, **{element.replace("-", "_"): f"transform({group}.`{element}`, entry -> {entry})"})
+def _entry_text(entry: Column) -> Column:
+    return F.array_join(entry["_VALUE"], "")
+
+
+def _typed_group(group: Column, element: str, attribute: str) -> Column:
+    def typed_entry(entry: Column) -> Column:
+        return F.struct(entry[f"_{attribute}"].alias(attribute), or_null(stripped(_entry_text(entry))).alias("text"))
+
+    return _present(group, {element.replace("-", "_"): F.transform(group[element], typed_entry)})
 
 
 def typed_records(rows: DataFrame) -> DataFrame:
@@ -104,23 +115,28 @@ def typed_records(rows: DataFrame) -> DataFrame:
 
     There an absent element is null, an empty one is ``''`` and text is stripped.
     """
-    journal_info = _present("record.journalInfo", **_JOURNAL_TEXTS, volume=stripped("record.journalInfo.volume"))
-    article_info = _present(
-        _ARTICLE,
-        article_id=f"{_ARTICLE}.`_article-id`",
-        article_categories=_CATEGORIES,
-        title_group=_group(f"{_ARTICLE}.`title-group`", "article-title", "lang"),
-        author_group=_group(f"{_ARTICLE}.`author-group`", "author", "english"),
-        abstract_group=_group(f"{_ARTICLE}.`abstract-group`", "abstract", "lang"),
-        citation_count=stripped(f"{_ARTICLE}.`citation-count`"),
-    )
-    return rows.select("*", *named(journal_info=journal_info, article_info=article_info)).drop("record")
+    journal, article = F.col("record.journalInfo"), F.col("record.articleInfo")
+    journal_fields = _journal_fields(journal) | {"volume": stripped(journal["volume"])}
+    article_fields = {
+        "article_id": article["_article-id"],
+        "article_categories": stripped(article["article-categories"]),
+        "title_group": _typed_group(article["title-group"], "article-title", "lang"),
+        "author_group": _typed_group(article["author-group"], "author", "english"),
+        "abstract_group": _typed_group(article["abstract-group"], "abstract", "lang"),
+        "citation_count": stripped(article["citation-count"]),
+    }
+    typed = {"journal_info": _present(journal, journal_fields), "article_info": _present(article, article_fields)}
+    return rows.withColumns(typed).drop("record")
 
 
 def author_fields(rows: DataFrame) -> DataFrame:
     """Turn a ``record`` read as :data:`RECORD_AUTHORS` into the four article fields, as stored, and ``authors``."""
-    authors = f"transform({_ARTICLE}.`author-group`.author, entry -> {_ENTRY_TEXT})"
-    return rows.select("*", *named(**_JOURNAL_TEXTS, article_categories=_CATEGORIES, authors=authors)).drop("record")
+    article = F.col("record.articleInfo")
+    fields = _journal_fields(F.col("record.journalInfo")) | {
+        "article_categories": stripped(article["article-categories"]),
+        "authors": F.transform(article["author-group"]["author"], _entry_text),
+    }
+    return rows.withColumns(fields).drop("record")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,9 +146,9 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     # Spark plans a task for every few small files, and each task would write files of its own.
     tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(len(paths) / _FILES_PER_TASK))
     # A file that is not UTF-8 is not well-formed, and a lone ampersand keeps it so.
-    body = "coalesce(try_validate_utf8(string(content)), '&') AS body"
-    filled = scan.coalesce(tasks).selectExpr("_metadata.file_name AS file", body)
+    body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("&"))
+    filled = scan.coalesce(tasks).select(F.col("_metadata.file_name").alias("file"), body.alias("body"))
     # A scan passes over files of no length, but they have to be reported like any other bad file.
-    listed = local_frame(spark, "path string", paths).selectExpr("substring_index(path, '/', -1) AS file")
-    empty = listed.join(filled.select("file"), "file", "left_anti").selectExpr("file", "'' AS body")
-    return filled.union(empty).selectExpr("*", "try_cast(substring_index(file, '.', 1) AS bigint) AS response_id")
+    listed = local_frame(spark, "path string", paths).select(F.substring_index("path", "/", -1).alias("file"))
+    empty = listed.join(filled.select("file"), "file", "left_anti").withColumn("body", F.lit(""))
+    return filled.union(empty).withColumn("response_id", F.substring_index("file", ".", 1).try_cast("bigint"))

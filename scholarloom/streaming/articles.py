@@ -1,17 +1,21 @@
 """Keeping the flat tables current as articles enter the stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.articles import original_or_empty, unfilled
-from scholarloom.functions.sql import named
+from scholarloom.functions.text import unfilled
 from scholarloom.operators.editions import Latest
-from scholarloom.operators.extraction import author_rows, flat_documents, record_fields, set_aside
+from scholarloom.operators.extraction import author_rows, flat_documents, record_fields, with_originals
 from scholarloom.operators.partitioning import spread
 from scholarloom.plans.extraction import author_table
 from scholarloom.sources.schemas import QUARANTINED_RECORD
 from scholarloom.sources.tables import Output
 from scholarloom.streaming.runner import read_stream, write_stream
 
+_NEWEST_ARTICLES = """
+    article_id string NOT NULL, record_id bigint, stored_at timestamp_ntz, journal_name string, article_title string,
+    citation_count string, copies bigint"""
+
 
 def stream_author_rows(
     spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
@@ -32,20 +36,14 @@ def stream_article_upsert(
 
     The table itself is the state, so the stream holds nothing that grows with the number of articles.
     """
-    newest = Latest(["article_id"], ["stored_at", "record_id"], {"copies": "sum(copies)"})
-    table = Output(spark, output).table(
-        "newest_articles",
-        """article_id string NOT NULL, record_id bigint, stored_at timestamp_ntz, journal_name string,
-           article_title string, citation_count string, copies bigint""",
-        QUARANTINED_RECORD,
-        newest,
-    )
+    newest = Latest(["article_id"], ["stored_at", "record_id"], {"copies": F.sum})
+    table = Output(spark, output).table("newest_articles", _NEWEST_ARTICLES, QUARANTINED_RECORD, newest)
 
     def changes(batch: DataFrame, _: str) -> DataFrame:
-        editions = record_fields(batch).select("*", *named(article_title=original_or_empty("titles"), copies="1L"))
+        editions = with_originals(record_fields(batch)).withColumn("copies", F.lit(1))
         # Two scans, so that abstracts are read only for the quarantine and never shuffled.
-        nameless = set_aside(editions.where(unfilled("article_id")), no_article_id="true")
-        merged = newest(editions.where("article_id != ''").select(table.columns))
+        nameless = editions.where(unfilled(F.col("article_id"))).withColumn("reason", F.lit("no_article_id"))
+        merged = newest(editions.where(F.col("article_id") != "").select(table.columns))
         return merged.unionByName(nameless, allowMissingColumns=True)
 
     return write_stream(read_stream(spark, source, "article_records"), table, changes, every)

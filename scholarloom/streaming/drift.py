@@ -4,25 +4,25 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
 from scholarloom.functions.text import tokens
-from scholarloom.operators.editions import Latest
-from scholarloom.operators.kmeans import Centres, valid_points
+from scholarloom.operators.editions import Latest, Totals
+from scholarloom.operators.kmeans import Centres, coordinates, squared_distance, valid_points
 from scholarloom.operators.online_kmeans import follow_points
-from scholarloom.operators.vocabulary import stacked
+from scholarloom.operators.vocabulary import TOKEN, stacked
 from scholarloom.plans.scoring import load_model, score_or_set_aside, scored_table
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.local import local_frame
-from scholarloom.sources.schemas import TEXT_FIELDS
+from scholarloom.sources.schemas import AXES, TEXT_FIELDS
 from scholarloom.sources.tables import Output
 from scholarloom.streaming.runner import read_stream, write_stream
 
-_SIGHTINGS = {
-    "occurrences": "sum(occurrences)",
-    "first_seen_at": "min(first_seen_at)",
-    "last_seen_at": "max(last_seen_at)",
-}
+_CLUSTER_DAYS = "day date, centre_id bigint, entries bigint, distance double"
+_NEW_TOKENS = """
+    field_name string, token string, occurrences bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz"""
+_ONLINE_CENTRES = "centre_id bigint, centre array<double>, weight double, points bigint, version bigint"
+_SIGHTINGS = {"occurrences": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}
 
 
 def stream_cluster_counts(
@@ -30,18 +30,15 @@ def stream_cluster_counts(
 ) -> DataFrame:
     """Score arriving author entries, keep every scored row, and follow each cluster's daily size and spread."""
     saved, tables = load_model(spark, model or source), Output(spark, output)
-    scored = scored_table(tables)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "centre_id").agg(*named(entries="sum(entries)", distance="sum(distance)"))
+    per_day = Totals(["day", "centre_id"], {"entries": F.sum, "distance": F.sum})
+    scored, days = scored_table(tables), tables.table("cluster_days", _CLUSTER_DAYS, merge=per_day)
 
     def score(batch: DataFrame, label: str) -> DataFrame:
         rows = scored.append(score_or_set_aside(batch, saved), label).read(label)
-        return add_up(rows.selectExpr("date(extracted_at) AS day", "centre_id", "1L AS entries", "distance"))
+        return per_day(rows.withColumns({"day": F.to_date("extracted_at"), "entries": F.lit(1)}))
 
-    days = tables.table("cluster_days", "day date, centre_id bigint, entries bigint, distance double", merge=add_up)
     totals = write_stream(read_stream(spark, source, "author_entries"), days, score, every)
-    return totals.selectExpr("day", "centre_id", "entries", "distance / entries AS mean_distance")
+    return totals.select("day", "centre_id", "entries", (F.col("distance") / F.col("entries")).alias("mean_distance"))
 
 
 def stream_new_tokens(
@@ -49,21 +46,15 @@ def stream_new_tokens(
 ) -> DataFrame:
     """Collect, as author entries arrive, the tokens that the saved word vectors lack, for the next retraining."""
     known = read_table(spark, model or source, "token_vectors")
-
-    def add_up(rows: DataFrame, by: str = "token") -> DataFrame:
-        return rows.groupBy("field_name", by).agg(*named(**_SIGHTINGS))
+    per_text, per_token = Totals(["field_name", "text"], _SIGHTINGS), Totals(TOKEN, _SIGHTINGS)
 
     def unknown_tokens(batch: DataFrame, _: str) -> DataFrame:
-        seen = ["1L AS occurrences", "extracted_at AS first_seen_at", "extracted_at AS last_seen_at"]
-        texts = add_up(stacked(batch, TEXT_FIELDS, *seen), by="text")
-        sightings = add_up(texts.selectExpr("*", f"explode({tokens('text')}) AS token"))
-        return sightings.join(known, ["field_name", "token"], "left_anti")
-
-    table = Output(spark, output).table(
-        "new_tokens",
-        "field_name string, token string, occurrences bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz",
-        merge=add_up,
-    )
+        time = F.col("extracted_at")
+        sightings = batch.withColumns({"occurrences": F.lit(1), "first_seen_at": time, "last_seen_at": time})
+        texts = per_text(stacked(sightings, TEXT_FIELDS, *_SIGHTINGS))
+        return per_token(texts.withColumn("token", F.explode(tokens(F.col("text"))))).join(known, TOKEN, "left_anti")
+
+    table = Output(spark, output).table("new_tokens", _NEW_TOKENS, merge=per_token)
     entries = read_stream(spark, source, "author_entries").dropna(subset=TEXT_FIELDS)
     return write_stream(entries, table, unknown_tokens, every)
 
@@ -85,19 +76,20 @@ def stream_online_centres(
     ``shift`` from the saved one, its remaining ``weight`` and all the ``points`` that it was ever given.
     """
     saved = read_table(spark, model or source, "saved_centres")
-    schema = "centre_id bigint, centre array<double>, weight double, points bigint, version bigint"
-    table = Output(spark, output).table("online_centres", schema, merge=Latest(["centre_id"], ["version"]))
-    if not table.commits():
-        table.replace(saved.select("*", *named(weight=str(saved_weight), points="0", version="0")))
+    table = Output(spark, output).table("online_centres", _ONLINE_CENTRES, merge=Latest(["centre_id"], ["version"]))
+    if not table.exists():
+        table.replace(saved.withColumns({"weight": F.lit(saved_weight), "points": F.lit(0), "version": F.lit(0)}))
 
     def follow(batch: DataFrame, _: str) -> DataFrame:
         state = Centres.checked_rows(table.read())
         centres, weights, counts = follow_points(batch, Centres.from_rows(state), [c.weight for c in state], half_life)
         points, versions = counts + [c.points for c in state], [c.version + 1 for c in state]
-        return local_frame(spark, schema, centres.ids, centres.places.tolist(), weights, points, versions)
+        return local_frame(spark, _ONLINE_CENTRES, centres.ids, centres.places.tolist(), weights, points, versions)
 
     current = write_stream(valid_points(read_stream(spark, source, "author_points")), table, follow, every)
-    shift = "sqrt(aggregate(zip_with(centre, saved, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b))"
-    return current.join(saved.withColumnRenamed("centre", "saved"), "centre_id").select(
-        "centre_id", *named(x="centre[0]", y="centre[1]", z="centre[2]", shift=shift), "weight", "points"
+    shift = F.sqrt(squared_distance(AXES, (F.get("centre", at) for at in range(len(AXES)))))
+    return (
+        current.select("centre_id", *coordinates("centre"), "weight", "points")
+        .join(saved, "centre_id")
+        .select("centre_id", *AXES, shift.alias("shift"), "weight", "points")
     )

@@ -1,9 +1,9 @@
 """Following a crawl as its responses land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarloom.functions.sql import named
-from scholarloom.operators.crawl import SUCCEEDED, search_progress
+from scholarloom.operators.crawl import HTTP_OK, PAGE, search_progress, succeeded, unanswered
 from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import record_fields
 from scholarloom.operators.harvest import typed_records
@@ -12,22 +12,25 @@ from scholarloom.sources.schemas import QUARANTINED_PAGE, RECORD, RECORD_ORIGIN
 from scholarloom.sources.tables import Output
 from scholarloom.streaming.runner import read_stream, write_stream
 
+_LANDED_RECORDS = f"response_id bigint, {RECORD_ORIGIN}, keyword string, fetched_at timestamp_ntz, {RECORD}"
+_PAGE_STATES = "search_id bigint, page int, response_id bigint, status int, last_fetched_at timestamp_ntz"
+_SEARCH_PROGRESS = """
+    search_id bigint, pages_seen bigint, failed_page int, pages_accepted bigint, next_page int,
+    last_fetched_at timestamp_ntz, version bigint"""
+_CRAWL_HEALTH = """
+    hour_start timestamp_ntz, responses bigint, succeeded bigint, http_errors bigint, unanswered bigint,
+    body_bytes bigint, failure_share double"""
+
 
 def stream_harvest_records(
     spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Append the records of every successful response to a store as it lands, however often it is delivered."""
-    store = Output(spark, output).table(
-        "landed_records",
-        f"response_id bigint, {RECORD_ORIGIN}, keyword string, fetched_at timestamp_ntz, {RECORD}",
-        QUARANTINED_PAGE,
-    )
-    responses = read_stream(spark, source, "api_responses").where("status = 200").dropDuplicates(["response_id"])
-    records = write_stream(responses, store, lambda batch, _: typed_records(batch), every)
-    author_count = named(author_count="coalesce(array_size(authors), 0)")
-    return record_fields(records).select(
-        "response_id", "record_pos", "keyword", "article_id", "journal_name", *author_count
-    )
+    store = Output(spark, output).table("landed_records", _LANDED_RECORDS, QUARANTINED_PAGE)
+    responses = read_stream(spark, source, "api_responses").where(succeeded()).dropDuplicates(["response_id"])
+    records = record_fields(write_stream(responses, store, lambda batch, _: typed_records(batch), every))
+    author_count = F.coalesce(F.array_size("authors"), F.lit(0)).alias("author_count")
+    return records.select("response_id", "record_pos", "keyword", "article_id", "journal_name", author_count)
 
 
 def stream_search_progress(
@@ -39,51 +42,38 @@ def stream_search_progress(
     searches that it touched.
     """
     tables = Output(spark, output)
-    pages = tables.table(
-        "page_states",
-        "search_id bigint, page int, response_id bigint, status int, last_fetched_at timestamp_ntz",
-        merge=Latest(["search_id", "page"], ["response_id"], {"last_fetched_at": "max(last_fetched_at)"}),
-    )
-    progress = tables.table(
-        "search_progress",
-        """search_id bigint, pages_seen bigint, failed_page int, pages_accepted bigint, next_page int,
-           last_fetched_at timestamp_ntz, version bigint""",
-        merge=Latest(["search_id"], ["version"]),
-    )
+    pages = tables.table("page_states", _PAGE_STATES, merge=Latest(PAGE, ["response_id"], {"last_fetched_at": F.max}))
+    progress = tables.table("search_progress", _SEARCH_PROGRESS, merge=Latest(["search_id"], ["version"]))
 
     def advance(batch: DataFrame, label: str) -> DataFrame:
         pages.append(pages.merge(batch), label)
-        touched = pages.read(label).selectExpr("search_id", "true AS touched").distinct()
+        touched = pages.read(label).select("search_id", F.lit(True).alias("touched")).distinct()
         affected = lookup(pages.read(), touched, ["search_id"], salt_by=["page"]).where("touched")
-        return search_progress(affected).select("*", *named(version=str(pages.commits()[-1].number)))
+        return search_progress(affected).withColumn("version", F.lit(pages.latest().number))
 
     attempts = read_stream(spark, source, "api_responses").withColumnRenamed("fetched_at", "last_fetched_at")
-    return write_stream(attempts.select(*pages.columns), progress, advance, every).drop("version")
+    return write_stream(attempts.select(pages.columns), progress, advance, every).drop("version")
 
 
 def stream_crawl_health(
     spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Monitor the crawl by the hour: requests, failures and volume, counting each response once."""
-    counts = {
-        "responses": "count(*)",
-        "succeeded": f"count_if({SUCCEEDED})",
-        "http_errors": "count_if(status != 200)",
-        "unanswered": "count_if(status IS NULL)",
-        "body_bytes": "sum(body_bytes)",
-    }
     # An hour's count only ever grows, so its row with the most responses is its latest.
-    table = Output(spark, output).table(
-        "crawl_health",
-        ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in counts), "failure_share double"]),
-        merge=Latest(["hour_start"], ["responses"]),
-    )
+    table = Output(spark, output).table("crawl_health", _CRAWL_HEALTH, merge=Latest(["hour_start"], ["responses"]))
+    failures = F.col("unanswered") + F.col("http_errors")
     hours = (
         read_stream(spark, source, "api_responses")
-        .selectExpr("response_id", "fetched_at", "status", "coalesce(octet_length(body), 0) AS body_bytes")
+        .select("response_id", "fetched_at", "status", F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"))
         .dropDuplicates(["response_id"])
-        .groupBy(named(hour="window(fetched_at, '1 hour')"))
-        .agg(*named(**counts))
-        .select(*counts, *named(hour_start="hour.start", failure_share="(unanswered + http_errors) / responses"))
+        .groupBy(F.window("fetched_at", "1 hour").alias("hour"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(succeeded()).alias("succeeded"),
+            F.count_if(F.col("status") != HTTP_OK).alias("http_errors"),
+            F.count_if(unanswered()).alias("unanswered"),
+            F.sum("body_bytes").alias("body_bytes"),
+        )
+        .withColumns({"hour_start": F.col("hour.start"), "failure_share": failures / F.col("responses")})
     )
     return write_stream(hours, table, lambda changed, _: changed, every)

@@ -30,6 +30,7 @@ from tests.support import assert_same_rows, run_sql
 JOBS_WITH_SQL = {
     crawl.accepted_pages: crawl_sql.ACCEPTED_PAGES,
     crawl.crawl_stop_points: crawl_sql.CRAWL_STOP_POINTS,
+    crawl.queue_next_crawl: crawl_sql.NEXT_CRAWL,
     store.normalise_documents: store_sql.NORMALISED_DOCUMENTS,
     extraction.extract_author_rows: extraction_sql.DOCUMENT_AUTHOR_ROWS,
     extraction.extract_article_rows: extraction_sql.DOCUMENT_ARTICLE_ROWS,
@@ -45,10 +46,12 @@ JOBS_WITH_SQL = {
     quality.field_completeness: quality_sql.FIELD_COMPLETENESS,
     quality.repeated_articles: quality_sql.REPEATED_ARTICLES,
     quality.keyword_overlap: quality_sql.KEYWORD_OVERLAP,
+    quality.keyword_yield: quality_sql.KEYWORD_YIELD,
     vocabulary.field_tokens: vocabulary_sql.FIELD_TOKENS,
     vocabulary.field_vocabulary: vocabulary_sql.FIELD_VOCABULARY,
     vocabulary.vocabulary_cutoffs: vocabulary_sql.VOCABULARY_CUTOFFS,
     vocabulary.vocabulary_coverage: vocabulary_sql.VOCABULARY_COVERAGE,
+    features.field_embeddings: features_sql.FIELD_EMBEDDINGS,
     features.author_features: features_sql.AUTHOR_FEATURES,
     features.similar_journals: features_sql.SIMILAR_JOURNALS,
     scoring.score_author_entries: scoring_sql.SCORED_AUTHOR_ENTRIES,

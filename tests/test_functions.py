@@ -7,10 +7,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import Tokenizer
+from pyspark.sql import functions as F
 
 from scholarloom.functions import matrices
 from scholarloom.functions.authors import affiliation, author_name, entry_form
-from scholarloom.functions.sql import double, named, string
 from scholarloom.functions.text import WHITE_SPACE, stripped, tokenise, tokens
 from scholarloom.operators.vector_sums import sum_runs
 from scholarloom.sources.local import local_frame
@@ -24,7 +24,7 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 def test_author_split_matches_brute_force(spark):
     texts = all_texts("a😀() 　", 5)
-    split = named(author=author_name("text"), affiliation=affiliation("text"))
+    split = author_name(F.col("text")).alias("author"), affiliation(F.col("text")).alias("affiliation")
     expected = [{"text": text} | brute_force.split_author(text) for text in texts]
     assert_same_rows(local_frame(spark, "text string", texts).select("text", *split), expected)
 
@@ -42,13 +42,13 @@ def test_entry_forms(spark):
         "Ann(A)(B)": "trailing_text",
         " Ann ( A )\n": "clean",
     }
-    found = local_frame(spark, "text string", list(forms)).select("text", *named(form=entry_form("text")))
+    found = local_frame(spark, "text string", list(forms)).select("text", entry_form(F.col("text")))
     assert dict(found.collect()) == forms
 
 
 def test_stripping_matches_python(spark):
     texts = [f"{edge}{edge}a{edge}b{edge}" for edge in WHITE_SPACE + "​﻿\x00᠎"] + [WHITE_SPACE]
-    found = local_frame(spark, "text string", texts).select("text", *named(bare=stripped("text")))
+    found = local_frame(spark, "text string", texts).select("text", stripped(F.col("text")))
     assert dict(found.collect()) == {text: text.strip() for text in texts}
 
 
@@ -56,16 +56,11 @@ def test_tokens_match_spark_ml_and_brute_force(spark):
     texts = all_texts("A \n\v　 \x85", 4) + ["ΟΔΟΣ İSTANBUL\r\fÉCOLE", "a\x1cb\tc"]
     frame = local_frame(spark, "text string", texts)
     expected = [{"text": text, "tokens": brute_force.tokens(text)} for text in texts]
-    assert_same_rows(frame.select("text", *named(tokens=tokens("text"))), expected)
+    assert_same_rows(frame.withColumn("tokens", tokens(F.col("text"))), expected)
     assert_same_rows(Tokenizer(inputCol="text", outputCol="tokens").transform(frame), expected)
     assert tokenise(pa.array(texts)).to_pylist() == [row["tokens"] for row in expected]
 
 
-def test_literals_read_back_unchanged(spark):
-    text, numbers = "it's \\n a\n\"%_", [0.1, -1e-300, 5e-324, 1.7976931348623157e308]
-    assert list(spark.range(1).selectExpr(string(text), *map(double, numbers)).first()) == [text, *numbers]
-
-
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 4), max_size=6), max_size=8))
 def test_grouped_sums(bags):

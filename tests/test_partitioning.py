@@ -21,7 +21,7 @@ def largest_share_of_hot_key(rows) -> float:
 
 
 def test_salted_totals_equal_a_window_and_split_the_hot_key(skewed, as_if_large):
-    totalled = partitioning.with_totals(skewed, ["key"], salt_by=["id"], rows="count(*)", lowest="min(id)")
+    totalled = partitioning.with_totals(skewed, ["key"], salt_by=["id"], rows=F.count("*"), lowest=F.min("id"))
     windowed = skewed.selectExpr("*", "count(*) OVER (PARTITION BY key)", "min(id) OVER (PARTITION BY key)")
     assert tuples_of(totalled) == tuples_of(windowed)
     assert "Window" not in final_plan(totalled)
@@ -37,13 +37,13 @@ def test_salted_lookup_equals_a_join_and_splits_the_hot_key(spark, skewed, as_if
 
 
 def test_top_rows_are_limited_before_the_shuffle(skewed):
-    top = partitioning.top_per_group(skewed, ["key"], "id DESC", 2)
+    top = partitioning.top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert tuples_of(top.where("key = -1"), "place", "id") == [(1, ROWS - 3), (2, ROWS - 6)]
     assert "row_number(), 2, Partial" in final_plan(top)
 
 
 def test_index_equals_a_row_number(skewed, as_if_large):
-    indexed = partitioning.index_per_group(skewed, "key", ["id % 7", "-id"], "index")
+    indexed = partitioning.index_per_group(skewed, "key", [F.col("id") % 7, F.desc("id")], "index")
     expected = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id % 7, -id) - 1")
     assert tuples_of(indexed) == tuples_of(expected)
 

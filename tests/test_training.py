@@ -56,7 +56,7 @@ def topic_sentences(count: int) -> list[str]:
     return [" ".join(f"{at % 10}-{word}" for word in random.integers(20, size=6)) for at in range(count)]
 
 
-@pytest.mark.parametrize("shard_tokens", [10**7, 20_000], ids=["one shard", "averaged shards"])
+@pytest.mark.parametrize("shard_tokens", [10**9, 10**7, 20_000], ids=["one shard", "two shards", "many shards"])
 def test_words_of_one_topic_end_up_closest(spark, shard_tokens):
     corpus = local_frame(spark, "text string", topic_sentences(20_000))
     words, vectors = zip(*tuples_of(train_vectors(corpus, ["text"], SkipGram(shard_tokens=shard_tokens)), "token", "embedding"))
