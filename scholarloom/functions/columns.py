@@ -25,6 +25,11 @@ def added(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def numbers_below(count: Column) -> Column:
+    """The list of numbers from 0 to ``count`` - 1, for a count of at least one."""
+    return F.sequence(F.lit(0), count - 1)
+
+
 def first_that_applies(*, otherwise: str | None = None, **conditions: Column) -> Column:
     """The name of the first condition that holds, or ``otherwise`` if none does."""
     (name, condition), *later = conditions.items()

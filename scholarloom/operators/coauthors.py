@@ -7,15 +7,17 @@ Only :func:`coauthor_pairs` lists the links. Communities and scores go through t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarloom.functions.columns import numbers_below
 from scholarloom.operators.connectivity import component_roots
 from scholarloom.operators.overlap import shared_groups
 from scholarloom.operators.partitioning import bucket, with_totals
+from scholarloom.session import tuned_for_loop
 from scholarloom.sources.schemas import PERSON
 from scholarloom.sources.workspace import materialise, materialise_and_measure
 
 # A person or paper with more links than this is joined in several pieces.
 LINKS_PER_PIECE = 100_000
-_ITERATIONS_PER_PLAN = 4
+_ITERATIONS_PER_PLAN = 5
 _NODE_KEYS = {"person": ["person"], "hub": ["hub", "own"]}
 
 
@@ -67,19 +69,27 @@ def power_iteration(entries: DataFrame, iterations: int, links_per_piece: int =
     if iterations < 1:
         raise ValueError("power iteration takes at least one iteration")
     members, names = _numbered(entries)
-    most_pieces = F.max(F.greatest("person_pieces", "hub_pieces"))
-    links, size = materialise_and_measure(_hub_links(members, links_per_piece), pieces=most_pieces)
-    split = (size["pieces"] or 1) > 1
-    persons = links.where("own")
-    scores = persons.select("person", "person_pieces", F.col("degree").cast("double")).toDF("person", "pieces", "value")
+    links, size = materialise_and_measure(
+        _hub_links(members, links_per_piece),
+        links=F.count("*"),
+        split=F.bool_or(F.greatest("person_pieces", "hub_pieces") > 1),
+    )
+    scores, total = _smoothed(tuned_for_loop(links, size["links"] or 0), iterations, split=bool(size["split"]))
+    described = names.join(links.where("own").select("person", "degree"), "person").join(scores, "person")
+    return described.select(*PERSON, "degree", (F.col("value") / total).alias("score"))
+
+
+def _smoothed(links: DataFrame, iterations: int, *, split: bool) -> tuple[DataFrame, float | None]:
+    """Each person's ``value`` after the iterations, and the sum of these values."""
     value, weighted = F.col("value"), F.col("value") * F.col("weight")
+    start = links.where("own").select("person", "person_pieces", F.col("degree").cast("double"))
+    scores = start.toDF("person", "pieces", "value")
     for done in range(0, iterations, _ITERATIONS_PER_PLAN):
         for _ in range(min(_ITERATIONS_PER_PLAN, iterations - done)):
             sums = _send(scores, links, "person", "hub", value, split=split)
             scores = _send(sums, links, "hub", "person", weighted, split=split)
         scores, state = materialise_and_measure(scores, total=F.sum(value))
-    described = names.join(persons.select("person", "degree"), "person").join(scores, "person")
-    return described.select(*PERSON, "degree", (value / state["total"]).alias("score"))
+    return scores, state["total"]
 
 
 def _hub_links(members: DataFrame, links_per_piece: int) -> DataFrame:
@@ -118,7 +128,7 @@ def _send(values: DataFrame, links: DataFrame, sender: str, receiver: str, sent:
     """
     keys = _NODE_KEYS[sender]
     if split:
-        values = values.withColumn(f"{sender}_piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        values = values.withColumn(f"{sender}_piece", F.explode(numbers_below(F.col("pieces"))))
         keys = [*keys, f"{sender}_piece"]
     arrived = links.join(values.hint("shuffle_hash"), keys).groupBy(_NODE_KEYS[receiver])
     return arrived.agg(F.max(f"{receiver}_pieces").alias("pieces"), F.sum(sent).alias("value"))

@@ -8,14 +8,13 @@ larger one is joined.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from scholarloom.functions.matrices import from_lists, pack, to_lists, unit_rows
 from scholarloom.functions.text import tokenise
@@ -27,7 +26,9 @@ from scholarloom.operators.feature_blocks import (
     row_features,
     vocabularies_of,
 )
+from scholarloom.operators.partitioning import task_count
 from scholarloom.operators.vector_sums import Chunk, packed, sum_by_key, sum_runs
+from scholarloom.operators.vocabulary import TOKEN
 from scholarloom.sources.schemas import AXES
 from scholarloom.sources.workspace import materialise
 
@@ -46,7 +47,7 @@ class Embedder(ABC):
 
     @abstractmethod
     def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
-        """Pass the ``keep`` columns and the vectors of the rows, whose fields must not be null, to ``consume``."""
+        """In each task, pass the rows' ``keep`` columns and vectors to ``consume``. No field may be null."""
 
     @abstractmethod
     def _folded(self, loadings: dict[str, np.ndarray]) -> "Embedder":
@@ -125,27 +126,30 @@ class JoinedEmbedder(Embedder):
 
     def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
         fields, width = self.fields, self.width
-        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-        def tokens_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in batch["_block"].unique():
-                    own = batch.filter(pc.equal(batch["_block"], block))
-                    for name in fields:
-                        used = tokenise(own[name].unique()).flatten().unique()
-                        columns = [pa.repeat(block, len(used)), pa.repeat(name, len(used)), used]
-                        yield pa.record_batch(columns, ["for_block", "field_name", "token"])
-
-        def embed_block(texts: pa.Table, vectors: pa.Table) -> pa.Table:
-            results = list(consume(embed(texts.to_batches(), keep, vocabularies_of(vectors, fields, width))))
-            return pa.Table.from_batches(results) if results else nothing
-
         # Block numbers follow the row order, so they are written down before anything relies on them twice.
         block_number = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK}")
-        blocks = materialise(self._needed_columns(rows, keep).withColumn("_block", block_number))
-        needed = blocks.mapInArrow(tokens_used, "for_block bigint, field_name string, token string").distinct()
-        delivered = needed.join(self.vectors, ["field_name", "token"])
-        return blocks.groupBy("_block").cogroup(delivered.groupBy("for_block")).applyInArrow(embed_block, schema)
+        texts = materialise(self._needed_columns(rows, keep).withColumn("_block", block_number))
+
+        def tokens_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _by_block(batches):
+                for name in fields:
+                    used = tokenise(block[name].unique()).flatten().unique()
+                    columns = [pa.repeat(block["_block"][0], len(used)), pa.repeat(name, len(used)), used]
+                    yield pa.record_batch(columns, ["_block", *TOKEN])
+
+        def embedded(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+            for block in _by_block(batches):
+                is_vector = pc.field("embedding").is_valid()
+                vocabularies = vocabularies_of(block.filter(is_vector), fields, width)
+                yield from embed(block.filter(~is_vector).to_batches(), keep, vocabularies)
+
+        needed = texts.mapInArrow(tokens_used, "_block bigint, field_name string, token string")
+        return (
+            texts.unionByName(needed.join(self.vectors, TOKEN), allowMissingColumns=True)
+            .repartition(task_count(rows), "_block")
+            .sortWithinPartitions("_block", *keep)
+            .mapInArrow(lambda batches: consume(embedded(batches)), schema)
+        )
 
     def _folded(self, loadings: dict[str, np.ndarray]) -> Embedder:
         width = self.width
@@ -174,5 +178,12 @@ def load_embedder(
     return BroadcastEmbedder(fields, width, vocabularies_of(vectors.toArrow(), fields, width))
 
 
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches, in which the rows of a ``_block`` follow each other, into one table per block."""
+    pieces = (batch.filter(pc.equal(batch["_block"], block)) for batch in batches for block in batch["_block"].unique())
+    for _, alike in groupby(pieces, lambda piece: piece["_block"][0]):
+        yield pa.Table.from_batches(alike)
+
+
 def _declared(rows: DataFrame, names: Sequence[str]) -> str:
     return ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in names)

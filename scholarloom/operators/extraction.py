@@ -9,6 +9,7 @@ JSON documents and typed records are first brought to one flat form, so each ext
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,16 +63,21 @@ def flat_records(fields: DataFrame) -> DataFrame:
     return fields.withColumns({name: as_extracted(F.col(name)) for name in ARTICLE_FIELDS})
 
 
-def _document_fields(documents: DataFrame, *, missing: str | None, empty: str | None) -> DataFrame:
-    fields = {name: json_documents.scalar_text(PATHS[name], missing=missing, empty=empty) for name in ARTICLE_FIELDS}
-    fields |= {
+@cache
+def _document_columns(missing: str | None, empty: str | None) -> dict[str, Column]:
+    """The fields of a parsed document. These expressions are large, and a stream asks for them in every batch."""
+    return {
+        **{name: json_documents.scalar_text(PATHS[name], missing=missing, empty=empty) for name in ARTICLE_FIELDS},
         "article_id": json_documents.value_at(ARTICLE_ID_PATH, "string"),
         "titles": json_documents.tagged_entries(PATHS["titles"]),
         "abstracts": json_documents.tagged_entries(PATHS["abstracts"]),
         "authors": json_documents.entry_texts(PATHS["authors"]),
         "has_author_group": json_documents.has_keys(AUTHOR_GROUP_PATH),
     }
-    parsed = json_documents.parse_documents(documents).withColumns(fields)
+
+
+def _document_fields(documents: DataFrame, *, missing: str | None, empty: str | None) -> DataFrame:
+    parsed = json_documents.parse_documents(documents).withColumns(_document_columns(missing, empty))
     return set_aside(parsed, unreadable=~F.col("readable")).drop("json", "readable")
 
 

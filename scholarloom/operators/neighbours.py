@@ -1,168 +1,41 @@
-"""Nearest neighbours by cosine, exactly or approximately.
+"""Nearest neighbours by cosine.
 
-Items are rows of key columns and a packed unit ``vector``. Both searches end the same way: items meet in tiles of
-bounded size, a tile is one matrix product, and only each item's best few leave it. No table of pairs ever exists.
+Items are rows of key columns and a packed unit ``vector``. They meet in tiles of bounded size, a tile is one matrix
+product, and only each item's best few leave it. No table of pairs ever exists.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.functions.matrices import pack, to_lists, unit_rows, unpack
-from scholarloom.operators.partitioning import bucket, lookup, task_count, top_per_group
-from scholarloom.sources.workspace import materialise, materialise_and_measure
+from scholarloom.functions.columns import numbers_below
+from scholarloom.functions.matrices import unpack
+from scholarloom.operators.partitioning import bucket, task_count, top_per_group
+from scholarloom.sources.workspace import materialise_and_measure
 
 # Cosines that agree to this many decimals are ties, which go to the first neighbour in key order.
 TIE_DECIMALS = 9
-_SAMPLES_PER_PIVOT = 32
-_PIVOT_ITERATIONS = 6
 _TILE = ("cell", "tile_row", "tile_column")
 
 
-@dataclass(frozen=True)
-class CellSearch:
-    """Settings of the approximate search.
-
-    Items live in cells of about ``cell_size`` around pivots and look for neighbours in their ``probes`` closest
-    cells. A split makes at most ``fan_out`` cells; those left with more than ``crowded`` residents are split again.
-    """
-
-    cell_size: int = 512
-    probes: int = 4
-    fan_out: int = 512
-    crowded: int = 16_384
-    max_depth: int = 4
-    tile_size: int = 4096
-
-
-def exact_neighbours(items: DataFrame, keys: Sequence[str], k: int, tile_size: int = 2048) -> DataFrame:
-    """Each item's ``k`` closest others among all, from float64 vectors. Time grows with the square of the items."""
-    items, size = materialise_and_measure(items, items=F.count("*"))
-    everyone = F.lit(size["items"] or 0)
-    visits = _in_one_cell(items).withColumns({"residents": everyone, "visitors": everyone})
-    return _search_cells(visits, keys, k, tile_size, np.float64)
-
-
-def approximate_neighbours(
-    items: DataFrame, keys: Sequence[str], k: int, search: CellSearch = CellSearch()
+def exact_neighbours(
+    items: DataFrame, keys: Sequence[str], k: int, tile_size: int = 2048, dtype: type = np.float64
 ) -> DataFrame:
-    """Each item's ``k`` closest others among the residents of the cells that it visits, from float32 vectors."""
+    """Each item's ``k`` closest others among all. Time grows with the square of the items."""
     items, size = materialise_and_measure(items, items=F.count("*"))
-    visits = _first_visits(items, size["items"] or 0, keys, k, search)
-    crowded = F.col("residents") > search.crowded
-    for depth in range(1, search.max_depth + 1):
-        counted = visits.groupBy("cell").agg(F.count_if("home").alias("residents"), F.count("*").alias("visitors"))
-        cells, size = materialise_and_measure(counted, crowded=F.count_if(crowded))
-        sized = lookup(visits, cells, ["cell"], salt_by=keys)
-        if not size["crowded"] or depth == search.max_depth:
-            break
-        settled = sized.where(~crowded).select(visits.columns)
-        visits = materialise(settled.unionByName(_split_cells(sized.where(crowded), keys, k, search)))
-    return _search_cells(sized, keys, k, search.tile_size, np.float32)
-
-
-def _draw(keys: Sequence[str], purpose: str, among: Column | int) -> Column:
-    """A number below ``among`` that is fixed for an item and unrelated between purposes."""
-    return bucket([F.lit(purpose), *keys], among)
-
-
-def _in_one_cell(items: DataFrame) -> DataFrame:
-    return items.withColumns({"cell": F.lit(0).cast("bigint"), "home": F.lit(True)})
-
-
-def _first_visits(items: DataFrame, count: int, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
-    """One row per item and ``cell`` that it visits; the closest is its ``home``. The pivots number at most fan-out."""
-    cells = min(math.ceil(count / search.cell_size), search.fan_out)
-    if cells <= search.probes:
-        return _in_one_cell(items)
-    sample = items.where(_draw(keys, "sample", count) < cells * _SAMPLES_PER_PIVOT).toArrow()
-    pivots, probes = _pivots(sample, keys, cells, k), search.probes
-
-    @F.arrow_udf("array<bigint>")
-    def closest_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(_closest_pivots(unpack(vectors, np.float32), pivots, probes))
-
-    probed = items.select("*", F.posexplode_outer(closest_cells("vector")).alias("probe", "cell"))
-    return probed.select(*items.columns, "cell", (F.col("probe") == 0).alias("home"))
-
-
-def _without_needless_residents(visits: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """No pivot can part equal vectors, but any ``k + 1`` of them offer all that the others could, who become guests."""
-    residents = visits.where("home").select(*keys, F.sha2("vector", 256).alias("digest"))
-    needed = top_per_group(residents, ["digest"], keys, k + 1).select(*keys, "place")
-    still_home = F.col("home") & F.col("place").isNotNull()
-    return visits.join(needed, list(keys), "left").withColumn("home", still_home).drop("place", "residents")
-
-
-def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
-    """Split each cell around pivots of its own. Residents visit several of the new cells, guests half as many."""
-    thinned = materialise(_without_needless_residents(visits, keys, k))
-    counts = materialise(thinned.groupBy("cell").agg(F.count_if("home").alias("residents")))
-    sized = lookup(thinned, counts, ["cell"], salt_by=keys).withColumns(
-        {
-            "children": F.least(F.ceil(F.col("residents") / search.cell_size), F.lit(search.fan_out)),
-            "pieces": F.ceil(F.col("visitors") / search.tile_size),
-        }
-    )
-    visit = [*keys, "vector", "cell", "home"]
-
-    def choose(sample: pa.Table) -> pa.Table:
-        pivots = _pivots(sample, keys, sample["children"][0].as_py(), k)
-        return sample.select(["cell", "pieces"]).slice(0, len(pivots)).append_column("pivot", pack(pivots))
-
-    def route(rows: pa.Table, pivots: pa.Table) -> pa.Table:
-        pivots = unpack(pivots.sort_by("pivot")["pivot"], np.float32)
-        closest = _closest_pivots(unpack(rows["vector"], np.float32), pivots, search.probes)
-        return rows.select(visit).append_column("closest", to_lists(closest))
-
-    home = F.col("home")
-    sampled = _draw(["cell", *keys], "sample", F.col("residents")) < F.col("children") * _SAMPLES_PER_PIVOT
-    pivots = (
-        sized.where(home & sampled)
-        .groupBy("cell")
-        .applyInArrow(choose, "cell bigint, pieces bigint, pivot binary")
-        .select(F.col("cell").alias("for_cell"), F.explode(_numbers_below(F.col("pieces"))).alias("for_piece"), "pivot")
-    )
-    probed = F.when(home, F.col("closest")).otherwise(F.slice("closest", 1, math.ceil(search.probes / 2)))
-    return (
-        sized.withColumn("piece", _draw(keys, "piece", F.col("pieces")))
-        .groupBy("cell", "piece")
-        .cogroup(pivots.groupBy("for_cell", "for_piece"))
-        .applyInArrow(route, f"{visits.select(visit).schema.toDDL()}, closest array<bigint>")
-        .select("*", F.posexplode(probed).alias("probe", "child"))
-        .withColumns({"cell": F.xxhash64("cell", "child"), "home": home & (F.col("probe") == 0)})
-        .select(visit)
-    )
-
-
-def _numbers_below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
-def _pivots(sample: pa.Table, keys: Sequence[str], count: int, k: int) -> np.ndarray:
-    """Spherical k-means on a sample. Only pivots with more than ``k`` residents stay, so any cell can fill a list."""
-    vectors = unpack(sample.sort_by([(key, "ascending") for key in keys])["vector"], np.float32)
-    pivots = np.random.default_rng(0).permutation(vectors)[:count]
-    for _ in range(_PIVOT_ITERATIONS):
-        homes = (vectors @ pivots.T).argmax(axis=1)
-        pivots = unit_rows(np.array([vectors[homes == home].sum(axis=0) for home in np.unique(homes)]))
-    roomy = np.bincount((vectors @ pivots.T).argmax(axis=1), minlength=len(pivots)) > k
-    return pivots[roomy] if roomy.any() else pivots[:1]
-
-
-def _closest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :count]
+    everyone = F.lit(size["items"] or 0)
+    one_cell = {"cell": F.lit(0), "home": F.lit(True), "residents": everyone, "visitors": everyone}
+    return search_cells(items.withColumns(one_cell), keys, k, tile_size, dtype)
 
 
-def _search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int, dtype: type) -> DataFrame:
+def search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int, dtype: type) -> DataFrame:
     """Compare every visitor of a cell with all its residents: visitors make the rows of tiles, residents the columns.
 
-    The result has the keys, ``place``, the neighbour's keys prefixed with ``neighbour_``, and ``cosine``.
+    A visit is an item with a ``cell``, whether that is its ``home``, and the cell's numbers of ``residents`` and
+    ``visitors``. The result has the keys, ``place``, the keys of the other item as ``neighbour_<key>``, and ``cosine``.
     """
     neighbour_keys = [f"neighbour_{key}" for key in keys]
 
@@ -189,7 +62,7 @@ def _search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int
 
 
 def _tiled(visits: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
-    """Copy a visitor, who ``seeks``, along one row of the cell's tiles; a resident is also ``offered`` down a column."""
+    """Copy a visitor, who ``seeks``, along one row of tiles; a resident is also ``offered`` down one column."""
     rows = F.ceil(F.col("visitors") / tile_size)
     columns = F.greatest(F.ceil(F.col("residents") / tile_size), F.lit(1))
     home, own_row, own_column = F.col("home"), F.col("own_row"), F.col("own_column")
@@ -197,11 +70,11 @@ def _tiled(visits: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("tile_row"), column.alias("tile_column"))
 
-    along_row = F.transform(_numbers_below(columns), lambda column: tile(own_row, column))
-    down_column = F.transform(_numbers_below(rows), lambda row: tile(row, own_column))
+    along_row = F.transform(numbers_below(columns), lambda column: tile(own_row, column))
+    down_column = F.transform(numbers_below(rows), lambda row: tile(row, own_column))
     seeks, offered = own_row == F.col("tile_row"), home & (own_column == F.col("tile_column"))
     return (
-        visits.withColumns({"own_row": _draw(keys, "row", rows), "own_column": _draw(keys, "column", columns)})
+        visits.withColumns({"own_row": bucket(keys, rows, "row"), "own_column": bucket(keys, columns, "column")})
         .select("*", F.inline(F.when(home, F.array_union(along_row, down_column)).otherwise(along_row)))
         .select(*keys, "vector", *_TILE, seeks.alias("seeks"), offered.alias("offered"))
     )

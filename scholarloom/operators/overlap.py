@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarloom.functions.columns import numbers_below
 from scholarloom.operators.partitioning import bucket, task_count, with_totals
 
 BLOCK_SIZE = 128
@@ -37,8 +38,8 @@ def _tiles(memberships: DataFrame, block_size: int) -> DataFrame:
     own, other, member = F.col("own"), F.col("other"), F.col("member")
     return (
         with_totals(memberships, ["group_id"], salt_by=["member"], members=F.count("*"))
-        .withColumn("own", bucket([member], blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("own", bucket(["member"], blocks))
+        .withColumn("other", F.explode(numbers_below(blocks)))
         .groupBy("group_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
         .agg(
             F.sort_array(F.collect_list(F.when(own <= other, member))).alias("firsts"),

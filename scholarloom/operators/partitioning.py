@@ -27,9 +27,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
-def bucket(columns: Sequence[Column | str], buckets: Column | int) -> Column:
-    """A number from 0 to below ``buckets`` that depends on nothing but the columns, so a rerun task draws the same."""
-    return F.pmod(F.xxhash64(*columns), buckets)
+def bucket(columns: Sequence[str], buckets: Column | int, purpose: str = "") -> Column:
+    """A number from 0 to below ``buckets`` that depends on nothing but the columns, so a rerun task draws the same.
+
+    The numbers drawn for different purposes are unrelated.
+    """
+    return F.pmod(F.xxhash64(F.lit(purpose), *columns), buckets)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], /, *, salt_by: Sequence[str], **totals: Column) -> DataFrame:

@@ -91,7 +91,7 @@ def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = S
 
     shard_counts = [_shard_count(work_of[name] or 0, settings) for name in fields]
     shard_in_field = (
-        F.when(field == name, first + bucket(["tokens", F.lit(settings.seed)], count))
+        F.when(field == name, first + bucket(["tokens"], count, f"seed {settings.seed}"))
         for name, first, count in zip(fields, accumulate(shard_counts, initial=0), shard_counts)
     )
 

@@ -19,12 +19,12 @@ DEFAULT_API_KEY = "KEY"
 def queue_next_crawl(
     spark: SparkSession, source: str, output: str | None = None, *, keywords: str | None = None
 ) -> DataFrame:
-    """Write the work list of the next crawl: every known keyword once, the one that has waited longest first.
+    """Add the next crawl to the work list: every known keyword once, the one that has waited longest first.
 
     A crawl ends at its first unanswered request, so the keywords at the end of a fixed list would starve. Here a
     keyword's place follows from ``last_harvested_at``, the last time that any of its pages was fetched successfully;
     those never harvested lead. ``keywords`` names a text file of further terms, one per line, which is all that a
-    first crawl needs. Ids go on after those of the earlier searches.
+    first crawl needs. Ids go on after those of the earlier searches, and only the new searches are returned.
     """
     searches = read_table(spark, source, "keyword_searches", required=not keywords)
     successes = read_table(spark, source, "api_responses", required=False).where(crawl.succeeded())
@@ -33,13 +33,17 @@ def queue_next_crawl(
     wanted = searches.join(successes.groupBy("search_id").agg(F.max("fetched_at").alias("at")), "search_id", "left")
     if keywords:
         wanted = wanted.unionByName(read_keywords(spark, keywords), allowMissingColumns=True)
-    waiting = wanted.groupBy("keyword").agg(F.max("at").alias("last_harvested_at"))
-    listed = index_per_group(
-        waiting.withColumn("crawl_id", F.lit(last_crawl + 1)), "crawl_id", ["last_harvested_at", "keyword"], "list_pos"
+    waiting = (
+        wanted.groupBy("keyword")
+        .agg(F.max("at").alias("last_harvested_at"))
+        .withColumn("crawl_id", F.lit(last_crawl + 1).cast("bigint"))
     )
+    listed = index_per_group(waiting, "crawl_id", ["last_harvested_at", "keyword"], "list_pos")
     queued = listed.withColumns({"search_id": F.col("list_pos") + (last_search + 1), "queued_at": F.localtimestamp()})
-    schema = f"{INPUTS['keyword_searches']}, last_harvested_at timestamp_ntz"
-    return Output(spark, output).table("keyword_searches", schema).replace(queued).read().drop("queued_at")
+    Output(spark, output).table("keyword_searches", INPUTS["keyword_searches"]).replace(
+        searches.unionByName(queued, allowMissingColumns=True)
+    )
+    return queued.select("search_id", "crawl_id", F.col("list_pos").cast("int"), "keyword", "last_harvested_at")
 
 
 def request_plan(

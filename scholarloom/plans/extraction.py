@@ -22,12 +22,13 @@ from scholarloom.operators.extraction import (
     set_aside,
     with_originals,
 )
-from scholarloom.operators.partitioning import spread
+from scholarloom.operators.partitioning import spread, with_fresh_ids, with_totals
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.schemas import (
     ARTICLE_FIELDS,
     ARTICLE_ROW,
     AUTHOR_ROW,
+    INPUTS,
     PERSON,
     QUARANTINED_DOCUMENT,
     QUARANTINED_PAGE,
@@ -37,6 +38,7 @@ from scholarloom.sources.schemas import (
 )
 from scholarloom.sources.tables import Output, Table
 
+_DATED_AUTHOR_ROW = f"doc_id bigint NOT NULL, stored_at timestamp_ntz, article_id string, {AUTHOR_ROW}"
 _CURRENT_AUTHORS = """
     article_id string NOT NULL, stored_at timestamp_ntz, record_id bigint,
     persons array<struct<author_pos: int, author: string, affiliation: string>>"""
@@ -69,6 +71,23 @@ def extract_article_rows(spark: SparkSession, source: str, output: str | None =
     return _extract_into(table, read_table(spark, source, "article_documents"), article_rows)
 
 
+def build_author_entries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn the document store into the table ``author_entries``, which the reports, training and scoring read.
+
+    The store holds an article once for each search that found it. All its copies get one ``paper_id``, the lowest
+    ``doc_id`` among those with authors, so that a paper counts once; a document without an article id is a paper of
+    its own. Each entry also gets an id of its own, and the time at which its document was stored.
+    """
+    tables, documents = Output(spark, output), spread(read_table(spark, source, "article_documents"))
+    extracted = tables.table("dated_author_rows", _DATED_AUTHOR_ROW, QUARANTINED_DOCUMENT)
+    rows = extracted.replace(author_rows(flat_documents(documents))).read()
+    article_id = F.col("article_id")
+    paper = {"article_id": or_empty(article_id), "alone": F.when(unfilled(article_id), F.col("doc_id")).otherwise(0)}
+    papers = with_totals(rows.withColumns(paper), list(paper), salt_by=["doc_id"], paper_id=F.min("doc_id"))
+    entries = with_fresh_ids(papers, "entry_id", above=0).withColumnRenamed("stored_at", "extracted_at")
+    return tables.table("author_entries", INPUTS["author_entries"]).replace(entries).read()
+
+
 def harvest_to_author_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Tell from landed responses which authors, at which affiliation, published in which journal and year.
 

@@ -21,6 +21,14 @@ FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1)::INT -
 WHERE entry IS NOT NULL AND list_count([{ARTICLE_COLUMNS}]) = 4
 """
 
+# All columns but ``entry_id``, which only has to be unique.
+AUTHOR_ENTRIES = f"""
+WITH {documents()}, extracted AS ({DOCUMENT_AUTHOR_ROWS})
+SELECT CASE WHEN article_id != '' THEN min(doc_id) OVER (PARTITION BY article_id) ELSE doc_id END AS paper_id,
+    stored_at AS extracted_at, extracted.* EXCLUDE (doc_id, author_pos)
+FROM extracted JOIN articles USING (doc_id) JOIN article_documents USING (doc_id)
+"""
+
 DOCUMENT_ARTICLE_ROWS = f"""
 WITH {documents()}
 SELECT doc_id, {ARTICLE_COLUMNS}, {original_or_empty("titles")} AS article_title,

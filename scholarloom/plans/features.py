@@ -7,11 +7,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarloom.operators.cell_search import approximate_neighbours
 from scholarloom.operators.coauthors import named_in_full
 from scholarloom.operators.components import covariance, principal_components
 from scholarloom.operators.embedding import Embedder, load_embedder
+from scholarloom.operators.kmeans import coordinates
 from scholarloom.operators.model import axes_table
-from scholarloom.operators.neighbours import approximate_neighbours, exact_neighbours
+from scholarloom.operators.neighbours import exact_neighbours
 from scholarloom.operators.partitioning import spread, task_count
 from scholarloom.sources.inputs import complete_entries, read_table
 from scholarloom.sources.local import local_frame
@@ -70,11 +72,16 @@ def principal_axes(
 def project_features(
     spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
 ) -> DataFrame:
-    """Reduce every complete author entry to three principal coordinates, fitted on the same entries."""
+    """Reduce every complete author entry to three principal coordinates, fitted on the same entries.
+
+    They are written as the table ``author_points``, which the jobs on points read.
+    """
     entries, embedder = _entries(spark, source), _saved_embedder(spark, model or source)
     components = principal_components(entries, embedder)
-    points = embedder.project(entries, ["entry_id"], components.axes[: len(AXES)])
-    return Output(spark, output).publish("reduced_entries", points.where(F.lit(components.exist)))
+    reduced = embedder.project(entries, ["entry_id"], components.axes[: len(AXES)]).where(F.lit(components.exist))
+    points = reduced.select(F.col("entry_id").alias("point_id"), F.array(*AXES).alias("pca_features"))
+    written = Output(spark, output).publish("author_points", points)
+    return written.select(F.col("point_id").alias("entry_id"), *coordinates("pca_features"))
 
 
 def explained_variance_curve(

@@ -1,10 +1,11 @@
 """Starting Spark sessions, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs. They run in any other session too.
 PREFERRED_SETTINGS = {
@@ -19,6 +20,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# A loop's tasks take between so many and so many rows, as few as keeps all cores busy.
+_LOOP_ROWS_PER_TASK = 20_000, 2_000_000
 
 
 def build_session(name: str) -> SparkSession:
@@ -31,6 +34,30 @@ def build_session(name: str) -> SparkSession:
     return spark
 
 
+def tuned_for_loop(written: DataFrame, rows: int) -> DataFrame:
+    """Open a written table of so many narrow rows for a long chain of joins and aggregations on it.
+
+    With the size known there is nothing to adapt, so the chain runs as one job instead of being planned again after
+    every stage, and its stages share their compiled code. These settings live in a sibling of the caller's session.
+    """
+    spark = written.sparkSession
+    fewest, most = _LOOP_ROWS_PER_TASK
+    tasks = max(1, math.ceil(rows / most), min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism))
+    overrides = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for setting, value in (spark.conf.getAll | overrides).items():
+        if inherited.get(setting) != value:
+            sibling.conf.set(setting, value)
+    return sibling.read.schema(written.schema).parquet(*written.inputFiles())
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

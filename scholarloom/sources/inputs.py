@@ -1,7 +1,7 @@
 """Reading the input tables, always with their declared schemas.
 
-A table ``name`` in a ``source`` folder is the Parquet file or folder ``<name>.parquet``, or else the table of that name
-which another job wrote there.
+A table ``name`` in a ``source`` folder is the table of that name which a job wrote there, or else the Parquet file or
+folder ``<name>.parquet``. One job's output folder can therefore be the next one's source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,12 @@ from scholarloom.sources.tables import Table
 
 def read_table(spark: SparkSession, source: str, name: str, *, required: bool = True) -> DataFrame:
     """The table's rows. A missing table is an error if it is ``required``, and otherwise empty."""
-    plain = f"{source}/{name}.parquet"
-    if files.exists(spark, plain):
-        return spark.read.schema(INPUTS[name]).parquet(plain)
-    table = Table(spark, f"{source}/{name}", INPUTS[name])
-    if required and not table.exists():
-        raise FileNotFoundError(f"{source} holds neither {name}.parquet nor a finished table {name}")
+    table, plain = Table(spark, f"{source}/{name}", INPUTS[name]), f"{source}/{name}.parquet"
+    if not table.exists():
+        if files.exists(spark, plain):
+            return spark.read.schema(INPUTS[name]).parquet(plain)
+        if required:
+            raise FileNotFoundError(f"{source} holds neither {name}.parquet nor a finished table {name}")
     return table.read()
 
 

@@ -18,11 +18,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from scholarloom.functions.columns import aliased
 from scholarloom.sources import files
 from scholarloom.sources.workspace import scratch_folder
 
@@ -91,6 +89,10 @@ class Table:
         rows = self._scan(commits, _ACCEPTED, self.schema)
         return self.merge(rows).select(rows.columns) if self.merge and len(commits) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """A keyed table's rows with their outstanding editions apart, for a reader who wants to merge only a few."""
+        return self._scan(self._live(), _ACCEPTED, self.schema)
+
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, with their reasons."""
         return self._scan(self._live(), _QUARANTINED, self.quarantine)
@@ -157,20 +159,22 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         kept = _conformed(self.schema)
         if not self.quarantine or "reason" not in rows.columns:
-            return rows.select(aliased(kept)).write
-        given, accepted = set(rows.columns), F.col("reason").isNull()
-        set_aside = {name: value for name, value in _conformed(self.quarantine).items() if name in given}
-        columns = {name: F.when(accepted, kept.get(name)).otherwise(set_aside.get(name)) for name in kept | set_aside}
-        columns["outcome"] = F.when(accepted, _ACCEPTED).otherwise(_QUARANTINED)
-        return rows.select(aliased(columns)).write.partitionBy("outcome")
-
-
-def _conformed(schema: str) -> dict[str, Column]:
-    """For each declared column, the expression that gives it its type and fails the write on a forbidden null."""
-
-    def conform(field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType.simpleString())
-        return value if field.nullable else F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
+            return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in kept.items())).write
+        set_aside = {name: value for name, value in _conformed(self.quarantine).items() if name in rows.columns}
+        kept["outcome"], set_aside["outcome"] = f"'{_ACCEPTED}'", f"'{_QUARANTINED}'"
+        either = (
+            f"IF(reason IS NULL, {kept.get(name, 'NULL')}, {set_aside.get(name, 'NULL')}) AS `{name}`"
+            for name in kept | set_aside
+        )
+        return rows.selectExpr(*either).write.partitionBy("outcome")
+
+
+def _conformed(schema: str) -> dict[str, str]:
+    """For each declared column, the SQL that gives it its type and fails the write on a forbidden null."""
+
+    def conform(field: StructField) -> str:
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+        return value if field.nullable else f"coalesce({value}, raise_error('{field.name} must not be null'))"
 
     return {field.name: conform(field) for field in StructType.fromDDL(schema)}
 

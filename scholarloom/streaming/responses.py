@@ -10,7 +10,7 @@ from scholarloom.operators.harvest import typed_records
 from scholarloom.operators.partitioning import lookup
 from scholarloom.sources.schemas import QUARANTINED_PAGE, RECORD, RECORD_ORIGIN
 from scholarloom.sources.tables import Output
-from scholarloom.streaming.runner import read_stream, write_stream
+from scholarloom.streaming.runner import first_deliveries, read_stream, write_stream
 
 _LANDED_RECORDS = f"response_id bigint, {RECORD_ORIGIN}, keyword string, fetched_at timestamp_ntz, {RECORD}"
 _PAGE_STATES = "search_id bigint, page int, response_id bigint, status int, last_fetched_at timestamp_ntz"
@@ -27,7 +27,7 @@ def stream_harvest_records(
 ) -> DataFrame:
     """Append the records of every successful response to a store as it lands, however often it is delivered."""
     store = Output(spark, output).table("landed_records", _LANDED_RECORDS, QUARANTINED_PAGE)
-    responses = read_stream(spark, source, "api_responses").where(succeeded()).dropDuplicates(["response_id"])
+    responses = first_deliveries(read_stream(spark, source, "api_responses").where(succeeded()), "response_id")
     records = record_fields(write_stream(responses, store, lambda batch, _: typed_records(batch), every))
     author_count = F.coalesce(F.array_size("authors"), F.lit(0)).alias("author_count")
     return records.select("response_id", "record_pos", "keyword", "article_id", "journal_name", author_count)
@@ -48,8 +48,8 @@ def stream_search_progress(
     def advance(batch: DataFrame, label: str) -> DataFrame:
         pages.append(pages.merge(batch), label)
         touched = pages.read(label).select("search_id", F.lit(True).alias("touched")).distinct()
-        affected = lookup(pages.read(), touched, ["search_id"], salt_by=["page"]).where("touched")
-        return search_progress(affected).withColumn("version", F.lit(pages.latest().number))
+        affected = lookup(pages.unmerged(), touched, ["search_id"], salt_by=["page"]).where("touched")
+        return search_progress(pages.merge(affected)).withColumn("version", F.lit(pages.latest().number))
 
     attempts = read_stream(spark, source, "api_responses").withColumnRenamed("fetched_at", "last_fetched_at")
     return write_stream(attempts.select(pages.columns), progress, advance, every).drop("version")
@@ -62,10 +62,10 @@ def stream_crawl_health(
     # An hour's count only ever grows, so its row with the most responses is its latest.
     table = Output(spark, output).table("crawl_health", _CRAWL_HEALTH, merge=Latest(["hour_start"], ["responses"]))
     failures = F.col("unanswered") + F.col("http_errors")
+    body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes")
+    deliveries = read_stream(spark, source, "api_responses").select("response_id", "fetched_at", "status", body_bytes)
     hours = (
-        read_stream(spark, source, "api_responses")
-        .select("response_id", "fetched_at", "status", F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"))
-        .dropDuplicates(["response_id"])
+        first_deliveries(deliveries, "response_id")
         .groupBy(F.window("fetched_at", "1 hour").alias("hour"))
         .agg(
             F.count("*").alias("responses"),

@@ -5,8 +5,10 @@ made of that id, and a table takes a label once, so a restart neither loses nor
 a watermark: a row counts however late it comes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.sources.schemas import INPUTS
@@ -24,6 +26,23 @@ def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     return reader.parquet(f"{source}/{{{name}.parquet}}")
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The stream without the rows whose bigint ``key`` has come before, in this batch or in any earlier one.
+
+    Unlike a batch query, a stream shuffles every row to look for duplicates. Each task therefore drops the copies
+    that it sees itself first, or a row that is delivered over and over would pile up in one place.
+    """
+
+    def once_per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.int64)
+        for batch in batches:
+            keys, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows[~np.isin(keys, seen)])
+            seen = np.union1d(seen, keys)
+
+    return stream.mapInArrow(once_per_task, stream.schema).dropDuplicates([key])
+
+
 def write_stream(
     stream: DataFrame, table: Table, rows_of: Callable[[DataFrame, str], DataFrame], every: str | None = None
 ) -> DataFrame:

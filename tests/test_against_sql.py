@@ -80,3 +80,9 @@ def test_job_matches_its_sql(spark, tables, job):
     expected = run_sql(tables, JOBS_WITH_SQL[job])
     assert len(expected) > 0
     assert_same_rows(job(spark, tables), expected)
+
+
+def test_author_entries_match_their_sql_and_have_ids_of_their_own(spark, tables):
+    entries, expected = extraction.build_author_entries(spark, tables), run_sql(tables, extraction_sql.AUTHOR_ENTRIES)
+    assert_same_rows(entries.drop("entry_id"), expected)
+    assert entries.select("entry_id").distinct().count() == len(expected)

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from scholarloom.functions.matrices import pack, unit_rows
+from scholarloom.operators.cell_search import CellSearch, approximate_neighbours
 from scholarloom.operators.components import principal_components
 from scholarloom.operators.embedding import BroadcastEmbedder, JoinedEmbedder, load_embedder
-from scholarloom.operators.neighbours import CellSearch, approximate_neighbours, exact_neighbours
+from scholarloom.operators.neighbours import exact_neighbours
 from scholarloom.plans import features, scoring
 from scholarloom.sources.inputs import complete_entries, read_table
 from scholarloom.sources.local import local_frame
@@ -59,7 +60,8 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, tiny,
     axes = principal_components(entries, small).axes[:3]
     np.testing.assert_allclose(principal_components(entries, large).axes[:3], axes, atol=1e-10)
     assert_same_rows(large.project(entries, ["entry_id"], axes), small.project(entries, ["entry_id"], axes).toArrow())
-    closest = [exact_neighbours(e.group_directions(entries, ["pub_year"], np.float64), ["pub_year"], 2) for e in (large, small)]
+    years = [embedder.group_directions(entries, ["pub_year"], np.float64) for embedder in (large, small)]
+    closest = [exact_neighbours(directions, ["pub_year"], 2) for directions in years]
     assert_same_rows(closest[0], closest[1].toArrow())
 
 
@@ -105,6 +107,15 @@ def test_cell_search_copes_with_a_third_of_the_vectors_being_equal(spark, search
     assert recall(tuples_of(approximate_neighbours(items, ["id"], 5, search)), cosines) >= 0.9
 
 
+def test_cell_search_widens_where_the_vectors_have_no_structure(spark, caplog):
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(3000, 64)))
+    items = local_frame(spark, "id bigint, vector binary", range(3000), pack(vectors.astype(np.float32)))
+    with caplog.at_level("INFO", "scholarloom"):
+        found = tuples_of(approximate_neighbours(items, ["id"], 5, CellSearch(cell_size=100, probes=3)))
+    assert "with 6 probes" in caplog.text
+    assert recall(found, np.where(np.eye(3000), -np.inf, vectors @ vectors.T)) >= 0.85
+
+
 def test_exact_search_breaks_ties_by_key_across_tiles(spark):
     vectors = unit_rows(np.random.default_rng(0).normal(size=(12, 6)))[np.arange(100) % 12]
     items = local_frame(spark, "id bigint, vector binary", range(100), pack(vectors))

@@ -1,4 +1,4 @@
-"""What holds for all jobs: the command line, empty input, and the shape of their plans."""
+"""What holds for all jobs: the command line, empty input, chaining, and the shape of their plans."""
 
 import re
 from datetime import datetime
@@ -8,10 +8,10 @@ import pytest
 from scholarloom import cli
 from scholarloom.operators import harvest
 from scholarloom.operators.extraction import article_rows, author_rows, flat_documents
-from scholarloom.plans import crawl, extraction, scoring
+from scholarloom.plans import crawl, extraction, features, points, scoring, store, training
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.tables import Table
-from tests.builders import record
+from tests.builders import page_xml, record, record_xml, response
 from tests.support import add_rows, final_plan, tuples_of
 
 # Jobs that report fixed rows, such as one per field or centre, whatever their input.
@@ -42,6 +42,27 @@ def test_the_command_line_passes_locations_and_options(spark, tiny, output, caps
     assert "farthest" in capsys.readouterr().out
 
 
+def test_jobs_chain_in_one_folder_from_keywords_to_a_plot(spark, source, tmp_path):
+    keywords = tmp_path / "keywords.txt"
+    keywords.write_text("tide\n\n sea level \ntide\n")
+    queued = crawl.queue_next_crawl(spark, source, source, keywords=str(keywords))
+    assert tuples_of(queued, "search_id", "keyword") == [(1, "sea level"), (2, "tide")]
+    assert tuples_of(crawl.request_plan(spark, source, source), "search_id", "page") == [(1, 1), (2, 1)]
+
+    found = [record_xml(f"A{at % 5}", f"Journal {at % 5}", f"<author>Ann(Place {at % 5})</author>") for at in range(6)]
+    add_rows(source, "api_responses", [response(1, page_xml(*found))])
+    requeued = crawl.queue_next_crawl(spark, source, source)
+    assert tuples_of(requeued, "search_id", "crawl_id", "keyword") == [(3, 2, "tide"), (4, 2, "sea level")]
+    assert tuples_of(crawl.resume_requests(spark, source, source), "search_id") == [(2,), (3,), (4,)]
+
+    store.harvest_to_store(spark, source, source)
+    assert extraction.build_author_entries(spark, source, source).select("paper_id").distinct().count() == 5
+    clustered = training.cluster_author_entries(spark, source, source)
+    features.project_features(spark, source, source)
+    plotted = points.scatter_points(spark, source, source).where("kind = 'point'")
+    assert tuples_of(plotted, "id", "centre_id") == tuples_of(clustered, "entry_id", "prediction")
+
+
 def test_a_newer_edition_replaces_all_author_rows(spark, source, output):
     june = {"stored_at": datetime(2024, 6, 1)}
     earlier = [record(1, "shrinks", "A(x)", "B(y)"), record(2, "vanishes", "C(z)"), record(3, "stays", "D", "E(w)")]

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from scholarloom.streaming import articles, articles_sql, drift, drift_sql, responses, responses_sql
+from scholarloom.streaming.runner import first_deliveries, read_stream
 from tests import brute_force
-from tests.builders import points
+from tests.builders import points, response
 from tests.support import add_rows, assert_same_rows, load_rows, rows_of, run_sql, tuples_of
 
 
@@ -65,6 +66,16 @@ def test_each_delivery_is_stored_once(spark, sample, source, output):
     assert_same_rows(run_in_fits_and_starts(spark, job, "api_responses", rows[:21] + rows, source, output), expected)
 
 
+def test_copies_of_one_delivery_do_not_pile_up_behind_the_shuffle(spark, source, output):
+    for _ in range(2):
+        add_rows(source, "api_responses", [response(at % 7 if at % 3 else -1) for at in range(25_000)])
+    stream = first_deliveries(read_stream(spark, source, "api_responses"), "response_id")
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=output)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 8 and state.customMetrics["numDroppedDuplicateRows"] <= 8
+
+
 @pytest.fixture
 def two_centres(source) -> str:
     centres = [{"centre_id": 4, "centre": [0.0, 0, 0]}, {"centre_id": 9, "centre": [100.0, 0, 0]}]

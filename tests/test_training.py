@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from scholarloom.functions.matrices import unit_rows
+from scholarloom.operators import skip_gram
 from scholarloom.operators.skip_gram import SkipGram, train_vectors
 from scholarloom.plans import scoring, training
 from scholarloom.sources.inputs import read_table
@@ -56,13 +57,29 @@ def topic_sentences(count: int) -> list[str]:
     return [" ".join(f"{at % 10}-{word}" for word in random.integers(20, size=6)) for at in range(count)]
 
 
+def share_of_neighbours_on_topic(trained) -> float:
+    words, vectors = zip(*tuples_of(trained, "token", "embedding"))
+    units, topics = unit_rows(np.array(vectors)), np.array([word[0] for word in words])
+    closest = np.argsort(-units @ units.T)[:, 1:6]
+    return np.mean(topics[closest] == topics[:, None])
+
+
 @pytest.mark.parametrize("shard_tokens", [10**9, 10**7, 20_000], ids=["one shard", "two shards", "many shards"])
 def test_words_of_one_topic_end_up_closest(spark, shard_tokens):
     corpus = local_frame(spark, "text string", topic_sentences(20_000))
-    words, vectors = zip(*tuples_of(train_vectors(corpus, ["text"], SkipGram(shard_tokens=shard_tokens)), "token", "embedding"))
-    units, topics = unit_rows(np.array(vectors)), np.array([word[0] for word in words])
-    closest = np.argsort(-units @ units.T)[:, 1:6]
-    assert np.mean(topics[closest] == topics[:, None]) > 0.99
+    assert share_of_neighbours_on_topic(train_vectors(corpus, ["text"], SkipGram(shard_tokens=shard_tokens))) > 0.99
+
+
+def test_a_shard_with_too_many_tokens_is_halved_without_losing_any(spark, monkeypatch):
+    monkeypatch.setattr(skip_gram, "MAX_SHARD_VOCABULARY", 20)
+    texts = [*topic_sentences(300), " ".join(map(str, range(50)))]
+    trained = train_vectors(local_frame(spark, "text string", texts), ["text"])
+    assert tuples_of(trained, "token", "occurrences") == sorted(Counter(" ".join(texts).split()).items())
+
+
+def test_tokens_below_the_minimum_count_get_no_vector(spark):
+    corpus = local_frame(spark, "text string", ["a b", "A c", "c", " "])
+    assert tuples_of(train_vectors(corpus, ["text"], SkipGram(min_count=2)), "token") == [("a",), ("c",)]
 
 
 def test_vectors_depend_on_the_seed_but_not_on_order_case_or_partitions(spark):
