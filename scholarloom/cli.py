@@ -24,7 +24,8 @@ from scholarloom.session import build_session
 from scholarloom.sources.tables import Output
 from scholarloom.streaming import articles, drift, responses
 
-_BATCH_MODULES = (crawl, store, extraction, quality, vocabulary, features, training, scoring, points, authors, coauthors)
+_INGEST_MODULES = (crawl, store, extraction, quality)
+_ANALYSIS_MODULES = (vocabulary, features, training, scoring, points, authors, coauthors)
 _STREAM_MODULES = (responses, articles, drift)
 _PREVIEW_WIDTH = 40
 
@@ -33,7 +34,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and a source."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in (*_INGEST_MODULES, *_ANALYSIS_MODULES, *_STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

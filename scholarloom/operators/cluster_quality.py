@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import added, sum_if
-from scholarloom.operators.kmeans import Centres, squared_distance
+from scholarloom.operators.kmeans import Centres
 
 # The ``grouping_id`` of counts by both labels, by the left one and by the right one.
 _LEVELS = {"both": 0, "left": 1, "right": 2}
@@ -18,20 +18,27 @@ def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
     Both silhouettes are null if there are fewer than two non-empty clusters.
     """
     assigned, axes = centres.assign(points), centres.axes
-    moments = assigned.groupBy("centre_id").agg(F.count("*"), F.array(*map(F.avg, axes)), added(map(F.var_pop, axes)))
+    clusters = (
+        assigned.groupBy("centre_id")
+        .agg(F.count("*"), F.array(*map(F.avg, axes)), added(map(F.var_pop, axes)))
+        .toDF("centre_id", "size", "centre", "variance")
+        .collect()
+    )
 
     unknown = F.lit(None).cast("double")
     to_own, to_others = [unknown], [unknown]
-    for centre_id, size, mean, variance in moments.collect():
-        span, is_own = squared_distance(axes, mean) + variance, F.col("centre_id") == centre_id
+    for at, cluster in enumerate(clusters):
+        span, is_own = F.get("_costs", at) + cluster.variance, F.col("centre_id") == cluster.centre_id
         to_others.append(F.when(~is_own, span))
-        if size > 1:
-            to_own.append(F.when(is_own, span * (size / (size - 1))))
+        if cluster.size > 1:
+            to_own.append(F.when(is_own, span * (cluster.size / (cluster.size - 1))))
 
     a, b = F.col("a"), F.col("b")
     silhouette = F.when(b.isNull(), None).when(a.isNull() | (a == b), 0.0).otherwise((b - a) / F.greatest(a, b))
     per_cluster = (
-        assigned.withColumns({"a": F.coalesce(*to_own), "b": F.least(unknown, *to_others)})
+        Centres.from_rows(clusters, axes)
+        .with_costs(assigned)
+        .withColumns({"a": F.coalesce(*to_own), "b": F.least(unknown, *to_others)})
         .groupBy("centre_id")
         .agg(F.count("*").alias("points"), F.sum("cost").alias("cost"), F.avg(silhouette).alias("silhouette"))
     )

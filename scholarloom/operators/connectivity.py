@@ -29,9 +29,10 @@ def component_roots(edges: DataFrame, edges_per_union: int = EDGES_PER_UNION) ->
 
     links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "parent")
     while True:
-        # The union before the shuffle leaves a node one edge per task, however many it had.
-        by_node = links.mapInArrow(stars, _EDGES).repartition("node").sortWithinPartitions("node")
-        forest = materialise(by_node.mapInArrow(stars, _EDGES))
+        # The union before the shuffle leaves a node one edge per task, however many it had. Its input is sorted so
+        # that a task which is run again sends the very same edges: half of one answer and half of another is none.
+        united = links.sortWithinPartitions("node", "parent").mapInArrow(stars, _EDGES)
+        forest = materialise(united.repartition("node").sortWithinPartitions("node").mapInArrow(stars, _EDGES))
         moved, state = materialise_and_measure(_large_star(forest), unsettled=F.count_if("unsettled"))
         links = moved.dropna(subset="node").select("node", "parent")
         if not state["unsettled"]:

@@ -1,8 +1,7 @@
 """From landed responses to the records that they deliver.
 
-Bodies are by far the largest column, so the stop rule is worked out apart from them on a few narrow ones. Copies of a
-response may lie anywhere, which takes one shuffle to resolve. A job that keeps little of a page parses before that
-shuffle; a job that keeps whole records parses after it, and so only the pages that count.
+Bodies are by far the largest column, so the stop rule is worked out apart from them on a few narrow ones. Only the
+pages that count are then parsed; in a large harvest, nearly all of them in the task that reads them.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import first_that_applies
 from scholarloom.operators.crawl import PAGE, accepted_pages, counted_pages, succeeded, unanswered
+from scholarloom.operators.deliveries import pick_once
 from scholarloom.operators.partitioning import spread
 from scholarloom.sources import xml_pages
 from scholarloom.sources.xml_documents import convert_pages
@@ -42,13 +42,9 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
     return judged.groupBy("response_id").agg(*alike, F.count("*").alias("deliveries"))
 
 
-def _once_each(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["response_id"]).join(pages.select("response_id"), "response_id", "left_semi")
-
-
 def accepted_responses(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """The response of each accepted page, once. ``pages`` narrows this to some of the accepted pages."""
-    return _once_each(responses.where(succeeded()), accepted_pages(responses) if pages is None else pages)
+    return pick_once(responses.where(succeeded()), accepted_pages(responses) if pages is None else pages, "response_id")
 
 
 def pending_pages(accepted: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -57,28 +53,28 @@ def pending_pages(accepted: DataFrame, stored: DataFrame, quarantined: DataFrame
     return unstored.join(quarantined.select("response_id"), "response_id", "left_anti")
 
 
-def _without_readable_bodies(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-
-
 def _one_row_per_record(pages: DataFrame) -> DataFrame:
-    """A row for each ``record`` with its ``record_pos``, and one for each page that has a ``reason``."""
-    records = pages.select("*", F.posexplode_outer("records").alias("record_pos", "record")).drop("records")
-    return records.where(F.col("record_pos").isNotNull() | F.col("reason").isNotNull())
+    """A row for each ``record`` with its ``record_pos``, and one with its ``body`` for a page that has a ``reason``."""
+    unreadable = F.col("reason").isNotNull()
+    return (
+        pages.withColumn("body", F.when(unreadable, F.col("body")))
+        .select("*", F.posexplode_outer("records").alias("record_pos", "record"))
+        .drop("records")
+        .where(F.col("record_pos").isNotNull() | unreadable)
+    )
 
 
 def typed_records(pages: DataFrame) -> DataFrame:
     """The pages' records in the typed store's schema. An unreadable page gives one row with its ``reason``."""
-    return xml_pages.typed_records(_one_row_per_record(_without_readable_bodies(xml_pages.parse_pages(pages))))
+    return xml_pages.typed_records(_one_row_per_record(xml_pages.parse_pages(pages)))
 
 
 def documents(pages: DataFrame) -> DataFrame:
     """The pages' records as ``article_id`` and JSON ``doc``. An unreadable page gives one row with its ``reason``."""
-    return _one_row_per_record(_without_readable_bodies(convert_pages(pages))).select("*", "record.*").drop("record")
+    return _one_row_per_record(convert_pages(pages)).select("*", "record.*").drop("record")
 
 
 def accepted_author_fields(responses: DataFrame) -> DataFrame:
     """The accepted pages' records, as just the article fields and ``authors``, and their unreadable pages."""
-    parsed = xml_pages.parse_pages(spread(responses.where(succeeded())), xml_pages.RECORD_AUTHORS)
-    accepted = _once_each(_without_readable_bodies(parsed), accepted_pages(responses))
-    return xml_pages.author_fields(_one_row_per_record(accepted))
+    parsed = xml_pages.parse_pages(accepted_responses(responses), xml_pages.RECORD_AUTHORS)
+    return xml_pages.author_fields(_one_row_per_record(parsed))

@@ -39,8 +39,8 @@ class Centres:
         return sorted(rows, key=lambda row: row.centre_id)
 
     @classmethod
-    def from_rows(cls, rows: Sequence[Row]) -> Self:
-        return cls([row.centre_id for row in rows], np.reshape([row.centre for row in rows], (-1, len(AXES))))
+    def from_rows(cls, rows: Sequence[Row], axes: Sequence[str] = AXES) -> Self:
+        return cls([row.centre_id for row in rows], np.reshape([row.centre for row in rows], (-1, len(axes))), axes)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -53,16 +53,23 @@ class Centres:
         """The id of the centre that comes at this place, from 0."""
         return F.get(F.lit(np.array(self.ids, np.int64)), slot)
 
+    def with_costs(self, points: DataFrame) -> DataFrame:
+        """Add each point's squared distances to all centres as ``_costs``, and all their coordinates as ``_places``.
+
+        The places enter the plan as data rather than as constants in the arithmetic, so the generated code is
+        compiled once and reused while the centres move.
+        """
+        placed = points.withColumn("_places", F.explode(F.array(F.lit(self.places.astype(float).ravel()))))
+        return placed.withColumn("_costs", _costs_of_places(tuple(self.axes), len(self.ids)))
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's nearest ``centre_id``, that ``centre``, and its ``distance`` and ``cost`` (the square).
 
-        Ties go to the lowest id. The places enter the plan as data rather than as constants in the arithmetic, so the
-        generated code is compiled once and reused while the centres move.
+        Ties go to the lowest id.
         """
         width, slot = len(self.axes), F.array_position("_costs", F.col("cost")).cast("int") - 1
         return (
-            points.withColumn("_places", F.explode(F.array(F.lit(self.places.astype(float).ravel()))))
-            .withColumn("_costs", _costs_of_places(tuple(self.axes), len(self.ids)))
+            self.with_costs(points)
             .withColumn("cost", F.array_min("_costs"))
             .select(
                 *points.columns,

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarloom.functions.columns import aliased
+from scholarloom.functions.columns import aliased, all_of
 from scholarloom.sources.workspace import materialise
 
 # A group of up to this many rows does no harm in one task, however small the table is.
 SMALL_GROUP_ROWS = 1000
 MAX_BROADCAST_ROWS = 500_000
+# Salts reach their tasks by a hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -21,10 +23,15 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def split_count(scan: DataFrame) -> int:
+    """How many tasks read a scan. It must not contain a shuffle, which asking would set off."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of costly per-row work, if its splits would leave half of them idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if 2 * split_count(scan) > cores else scan.repartition(cores)
 
 
 def bucket(columns: Sequence[str], buckets: Column | int, purpose: str = "") -> Column:
@@ -40,23 +47,25 @@ def with_totals(rows: DataFrame, keys: Sequence[str], /, *, salt_by: Sequence[st
 
     The largest groups, at most one per task, get their totals by broadcast, and their rows pass the join with all
     totals salted. Any other group holds less than one task's share of the rows, so the join can take it whole.
-    ``salt_by`` should tell the rows of a group apart, and no key may be null. The rows are computed twice.
+    ``salt_by`` should tell the rows of a group apart. The rows are computed twice from their last shuffle on.
     """
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.struct(aliased(totals)).alias("_totals"))
+    group_keys = {f"_key_{key}": F.col(key) for key in keys}
+    same_group = all_of(F.col(name).eqNullSafe(key) for name, key in group_keys.items())
+    groups = rows.groupBy(aliased(group_keys)).agg(F.count("*").alias("_rows"), F.struct(aliased(totals)).alias("_all"))
     largest = (
         groups.where(F.col("_rows") > SMALL_GROUP_ROWS)
         .orderBy(F.desc("_rows"))
         .limit(task_count(rows))
-        .select(*keys, F.col("_totals").alias("_broadcast"))
+        .select(*group_keys, F.col("_all").alias("_largest"))
     )
-    salt = F.when(F.col("_broadcast").isNull(), 0).otherwise(F.xxhash64(*salt_by))
+    salt = F.when(F.col("_largest").isNull(), 0).otherwise(F.xxhash64(*salt_by))
     # This is zero too, but the optimiser would take a plain constant out of the join's keys, and the salt with it.
     no_salt = F.least("_rows", F.lit(0))
     return (
-        rows.join(F.broadcast(largest), list(keys), "left")
-        .withColumn("_salt", salt)
-        .join(groups.withColumn("_salt", no_salt), [*keys, "_salt"], "left")
-        .select(*rows.columns, *(F.coalesce("_broadcast", "_totals")[name].alias(name) for name in totals))
+        rows.join(F.broadcast(largest), same_group, "left")
+        .drop(*group_keys)
+        .join(groups, same_group & (salt == no_salt), "left")
+        .select(*rows.columns, *(F.coalesce("_largest", "_all")[name].alias(name) for name in totals))
     )
 
 
@@ -67,7 +76,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: S
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", bucket(salt_by, task_count(rows)))
+    salted = rows.withColumn("_salt", bucket(salt_by, _SALTS_PER_TASK * task_count(rows)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
@@ -96,11 +105,12 @@ def index_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], na
     return placed.join(offsets, [key, "_part"]).select(*rows.columns, (F.col("_at") + F.col("_offset")).alias(name))
 
 
-def with_fresh_ids(rows: DataFrame, name: str, *, above: int) -> DataFrame:
+def with_fresh_ids(rows: DataFrame, name: str, *, above: int, splits: int = 0) -> DataFrame:
     """Give each row a different id greater than ``above``, without a shuffle or a second pass.
 
-    Tasks take turns through the numbers, which leaves few gaps. The ids are stable only once they are written.
+    Tasks take turns through the numbers, which leaves few gaps. There is room for the tasks of one shuffle and for
+    ``splits`` more; any beyond that are merged. The ids are stable only once they are written.
     """
-    tasks = task_count(rows)
+    tasks = task_count(rows) + splits
     place = F.monotonically_increasing_id() % 2**_ROW_BITS
     return rows.coalesce(tasks).withColumn(name, place * tasks + F.spark_partition_id() + (above + 1))

@@ -82,7 +82,7 @@ def build_author_entries(spark: SparkSession, source: str, output: str | None =
     extracted = tables.table("dated_author_rows", _DATED_AUTHOR_ROW, QUARANTINED_DOCUMENT)
     rows = extracted.replace(author_rows(flat_documents(documents))).read()
     article_id = F.col("article_id")
-    paper = {"article_id": or_empty(article_id), "alone": F.when(unfilled(article_id), F.col("doc_id")).otherwise(0)}
+    paper = {"article_id": article_id, "lone_doc_id": F.when(unfilled(article_id), F.col("doc_id"))}
     papers = with_totals(rows.withColumns(paper), list(paper), salt_by=["doc_id"], paper_id=F.min("doc_id"))
     entries = with_fresh_ids(papers, "entry_id", above=0).withColumnRenamed("stored_at", "extracted_at")
     return tables.table("author_entries", INPUTS["author_entries"]).replace(entries).read()

@@ -50,9 +50,9 @@ def cluster_profiles(spark: SparkSession, source: str, *, model: str | None = No
     profile, entries = ["centre_id", "field_name"], F.col("entries")
     counts = stacked(scored, PROFILED_FIELDS, "centre_id").groupBy(*profile, "text").agg(F.count("*").alias("entries"))
     # The cluster's size joins the ranking as a row without a value, where it comes first.
-    with_size = counts.groupingSets([[*profile, "text"], profile], *profile, "text").agg(F.sum(entries).alias("entries"))
+    ranked = counts.groupingSets([[*profile, "text"], profile], *profile, "text").agg(F.sum(entries).alias("entries"))
     return (
-        top_per_group(with_size, profile, [entries.desc(), F.asc_nulls_first("text")], places + 1)
+        top_per_group(ranked, profile, [entries.desc(), F.asc_nulls_first("text")], places + 1)
         .select(
             *profile,
             (F.col("place") - 1).alias("place"),

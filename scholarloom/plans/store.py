@@ -11,7 +11,7 @@ from scholarloom.operators import harvest
 from scholarloom.operators.crawl import accepted_pages
 from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import record_fields, set_aside, uniform_documents, uniform_records
-from scholarloom.operators.partitioning import spread, with_fresh_ids
+from scholarloom.operators.partitioning import split_count, spread, with_fresh_ids
 from scholarloom.sources.inputs import fingerprint, read_table
 from scholarloom.sources.schemas import (
     INPUTS,
@@ -40,7 +40,7 @@ def _append_new_pages(
         pages = harvest.pending_pages(pages, stored, store.quarantined())
         highest_id = stored.agg(F.max(id_column)).first()[0] or 0
     records = parse(harvest.accepted_responses(responses, pages)).withColumnRenamed("fetched_at", "stored_at")
-    return store.append(with_fresh_ids(records, id_column, above=highest_id), label)
+    return store.append(with_fresh_ids(records, id_column, above=highest_id, splits=split_count(responses)), label)
 
 
 def store_documents(responses: DataFrame, output: Output, label: str = "") -> Table:

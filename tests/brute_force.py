@@ -154,7 +154,8 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
 def gain_from_recentring(points: np.ndarray, centres: np.ndarray) -> float:
     """The share of the cost that moving the centres to their points' means would save."""
     labels, costs = nearest(points, centres)
-    recentred = sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+    clusters = [points[labels == label] for label in set(labels)]
+    recentred = sum(((cluster - cluster.mean(axis=0)) ** 2).sum() for cluster in clusters)
     return 1 - recentred / costs.sum()
 
 

@@ -28,7 +28,8 @@ def needed_pages(folder: str) -> list[dict]:
 def test_request_plan_matches_brute_force(spark, tables):
     def url(row: dict) -> str:
         title = quote_plus(row["keyword"], safe="*").replace("~", "%7E")
-        return f"{crawl.DEFAULT_BASE_URL}?apiCode=articleSearch&key=KEY&title={title}&displayCount=100&page={row['page']}"
+        query = f"apiCode=articleSearch&key=KEY&title={title}&displayCount=100&page={row['page']}"
+        return f"{crawl.DEFAULT_BASE_URL}?{query}"
 
     assert_same_rows(crawl.request_plan(spark, tables), [row | {"url": url(row)} for row in needed_pages(tables)])
 

@@ -100,7 +100,8 @@ def test_similar_authors_are_mostly_the_true_ones(spark, tables):
 )
 def test_cell_search_copes_with_a_third_of_the_vectors_being_equal(spark, search):
     random = np.random.default_rng(0)
-    vectors = unit_rows(random.normal(size=(60, 24))[random.integers(60, size=3000)] + random.normal(0, 0.4, (3000, 24)))
+    topics = random.normal(size=(60, 24))[random.integers(60, size=3000)]
+    vectors = unit_rows(topics + random.normal(0, 0.4, (3000, 24)))
     vectors[::3] = vectors[0]
     items = local_frame(spark, "id bigint, vector binary", range(3000), pack(vectors.astype(np.float32)))
     cosines = np.where(np.eye(3000), -np.inf, vectors @ vectors.T)
@@ -128,4 +129,5 @@ def test_few_persons_get_all_the_others(spark, source_with_model):
     unknown = {name: "?" for name in TEXT_FIELDS}
     rows = [entry(1), entry(2, author="Bo"), entry(3, author="Cy"), entry(4, author=""), entry(5, **unknown)]
     found = rows_of(features.approx_similar_authors(spark, add_rows(source_with_model, "author_entries", rows)))
-    assert sorted(row["author"] + row["neighbour_author"] for row in found) == "AnnBo AnnCy BoAnn BoCy CyAnn CyBo".split()
+    pairs = sorted(row["author"] + row["neighbour_author"] for row in found)
+    assert pairs == ["AnnBo", "AnnCy", "BoAnn", "BoCy", "CyAnn", "CyBo"]

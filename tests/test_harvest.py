@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from datetime import timedelta
 
+import pytest
+
 from scholarloom.plans import extraction, store
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.schemas import QUARANTINED_PAGE
@@ -14,6 +16,13 @@ from tests.builders import page_xml, record, record_xml, response
 from tests.support import NOON, add_rows, assert_same_rows, load_rows, rows_of, tuples_of
 
 
+@pytest.fixture
+def split_per_file(spark, as_if_large):
+    spark.conf.set("spark.sql.files.minPartitionNum", "1000")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def quarantine(spark, table: str) -> list[tuple]:
     return tuples_of(Table(spark, table, "", QUARANTINED_PAGE).quarantined().fillna(-1), "response_id", "reason")
 
@@ -27,7 +36,7 @@ def xml_leaves(element, path: str = "") -> list[tuple]:
 
 def json_leaves(value, path: str = "") -> list[tuple]:
     if isinstance(value, dict):
-        return [leaf for key, item in value.items() for leaf in json_leaves(item, f"{path}/{key}".removesuffix("/#text"))]
+        return [leaf for key in value for leaf in json_leaves(value[key], f"{path}/{key}".removesuffix("/#text"))]
     return [leaf for item in value for leaf in json_leaves(item, path)] if isinstance(value, list) else [(path, value)]
 
 
@@ -36,7 +45,8 @@ def test_stored_documents_hold_every_leaf_of_their_records(spark, tables):
         return row["search_id"], row["page"], row["record_pos"], row["keyword"]
 
     stored = rows_of(store.harvest_to_store(spark, tables))
-    expected = {key(origin): (brute_force.article_id(xml), xml_leaves(xml)) for origin, xml in brute_force.harvest(tables)}
+    harvested = brute_force.harvest(tables)
+    expected = {key(origin): (brute_force.article_id(xml), xml_leaves(xml)) for origin, xml in harvested}
     assert len(stored) == len(expected)
     assert {key(row): (row["article_id"], json_leaves(json.loads(row["doc"]))) for row in stored} == expected
 
@@ -45,6 +55,18 @@ def test_harvested_author_rows_match_brute_force(spark, tables):
     assert_same_rows(extraction.harvest_to_author_rows(spark, tables), brute_force.harvested_author_rows(tables))
 
 
+def test_a_harvest_of_many_splits_is_whole_and_stored_once(spark, sample, source, output, split_per_file):
+    responses = load_rows(sample, "api_responses")
+    for part in range(12):
+        add_rows(source, "api_responses", responses[part::12] + responses[:3])
+    assert_same_rows(extraction.harvest_to_author_rows(spark, source), brute_force.harvested_author_rows(sample))
+
+    records = sorted((row["search_id"], row["page"], row["record_pos"]) for row, _ in brute_force.harvest(sample))
+    for _ in range(2):
+        assert tuples_of(store.harvest_to_store(spark, source, output), "search_id", "page", "record_pos") == records
+    assert read_table(spark, output, "article_documents").select("doc_id").distinct().count() == len(records)
+
+
 def test_harvested_article_rows_match_brute_force(spark, tables):
     expected = []
     for origin, xml in brute_force.harvest(tables):
@@ -116,7 +138,8 @@ def test_rerun_stores_only_the_pages_that_are_new(spark, source, output):
 
 def test_appending_a_harvest_twice_adds_it_once(spark, source, output):
     add_rows(source, "article_records", [record(7, "A"), record(2**62, None, keyword=None)])
-    add_rows(source, "api_responses", [response(1, page_xml(record_xml("A"), record_xml("B"))), response(2, "", page=2)])
+    pages = [response(1, page_xml(record_xml("A"), record_xml("B"))), response(2, "", page=2)]
+    add_rows(source, "api_responses", pages)
     for _ in range(2):
         assert tuples_of(store.append_harvest(spark, source, output)) == [("", 1, 0, 1, 0), ("tide", 1, 2, 3, 2)]
     assert quarantine(spark, f"{output}/article_records") == [(2, "empty_body")]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scholarloom.operators import partitioning
+from scholarloom.operators import deliveries, partitioning
 from tests.support import final_plan, tuples_of
 
 ROWS = 3000
@@ -28,6 +28,13 @@ def test_salted_totals_equal_a_window_and_split_the_hot_key(skewed, as_if_large)
     assert largest_share_of_hot_key(totalled) < 0.5
 
 
+def test_null_is_a_key_like_any_other_for_totals(skewed, as_if_large):
+    holed = skewed.selectExpr("*", "nullif(key, -1) AS large", "nullif(key, 7) AS small")
+    totalled = partitioning.with_totals(holed, ["large", "small"], salt_by=["id"], rows=F.count("*"))
+    assert tuples_of(totalled, "id", "rows") == tuples_of(skewed.selectExpr("id", "count(*) OVER (PARTITION BY key)"))
+    assert largest_share_of_hot_key(totalled.where("rows > 0")) < 0.5
+
+
 def test_salted_lookup_equals_a_join_and_splits_the_hot_key(spark, skewed, as_if_large):
     table = spark.range(-1, 50).selectExpr("id AS key", "id * 2 AS value")
     joined = partitioning.lookup(skewed, table, ["key"], salt_by=["id"])
@@ -54,6 +61,20 @@ def test_fresh_ids_are_distinct_and_dense(skewed):
     assert distinct == ROWS and 2**62 < lowest and highest < 2**62 + 4 * ROWS
 
 
+@pytest.mark.parametrize("bits", [deliveries.BITMAP_BITS, 1009, 1], ids=["own bits", "shared bits", "one bit"])
+def test_wanted_rows_are_picked_once_however_small_the_bitmaps_are(spark, as_if_large, monkeypatch, bits):
+    monkeypatch.setattr(deliveries, "BITMAP_BITS", bits)
+    scan = spark.range(-ROWS, ROWS, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {2**62}, id) AS key")
+    wanted = scan.distinct().where("key % 5 != 0")
+    assert tuples_of(deliveries.pick_once(scan, wanted, "key")) == tuples_of(wanted)
+
+
+def test_rows_without_a_copy_are_picked_where_they_lie(spark, as_if_large):
+    scan = spark.range(800, numPartitions=8).selectExpr("IF(id % 100 = 0, 0, id) AS key")
+    picked = deliveries.pick_once(scan, scan.distinct(), "key").selectExpr("key", "spark_partition_id()")
+    assert [key for key, task in picked.collect() if task != key // 100] == [0]
+
+
 def test_only_scans_with_few_splits_are_spread(spark):
     wide = spark.range(100, numPartitions=64)
     assert partitioning.spread(wide) is wide

@@ -35,7 +35,7 @@ def assert_sound_clustering(rows: list[dict], clusters: int = 4) -> None:
 def test_every_token_gets_a_vector_of_its_own(spark, tables):
     entries = brute_force.complete(load_rows(tables, "author_entries"))
     trained = rows_of(training.train_token_vectors(spark, tables))
-    counts = Counter((name, token) for row in entries for name in TEXT_FIELDS for token in brute_force.tokens(row[name]))
+    counts = Counter((name, word) for row in entries for name in TEXT_FIELDS for word in brute_force.tokens(row[name]))
     assert sorted(((row["field_name"], row["token"]), row["occurrences"]) for row in trained) == sorted(counts.items())
     vectors = np.array([row["embedding"] for row in trained])
     assert np.unique(vectors, axis=0).shape == (len(counts), 128)
