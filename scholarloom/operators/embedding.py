@@ -13,19 +13,13 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.matrices import from_lists, pack, to_lists, unit_rows
 from scholarloom.functions.text import tokenise
-from scholarloom.operators.feature_blocks import (
-    ROWS_PER_BLOCK,
-    Block,
-    Vocabularies,
-    embed,
-    row_features,
-    vocabularies_of,
-)
+from scholarloom.operators.feature_blocks import Block, Vocabularies, embed, row_features, vocabularies_of
 from scholarloom.operators.partitioning import task_count
 from scholarloom.operators.vector_sums import Chunk, packed, sum_by_key, sum_runs
 from scholarloom.operators.vocabulary import TOKEN
@@ -34,6 +28,8 @@ from scholarloom.sources.workspace import materialise
 
 # The most that a broadcast vocabulary may take, counting eight bytes for each number.
 MAX_BROADCAST_BYTES = 256 * 2**20
+# A joined block holds about this much text, which also bounds the number of vectors that it can ask for.
+JOINED_BLOCK_BYTES = 4 * 2**20
 
 BlockConsumer = Callable[[Iterable[Block]], Iterator[pa.RecordBatch]]
 
@@ -126,9 +122,7 @@ class JoinedEmbedder(Embedder):
 
     def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
         fields, width = self.fields, self.width
-        # Block numbers follow the row order, so they are written down before anything relies on them twice.
-        block_number = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK}")
-        texts = materialise(self._needed_columns(rows, keep).withColumn("_block", block_number))
+        texts = _in_blocks(self._needed_columns(rows, keep), fields)
 
         def tokens_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _by_block(batches):
@@ -178,6 +172,19 @@ def load_embedder(
     return BroadcastEmbedder(fields, width, vocabularies_of(vectors.toArrow(), fields, width))
 
 
+def _in_blocks(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Cut the rows into runs, each a ``_block``. These follow the row order, so they are written down at once."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_block, passed = TaskContext.get().partitionId() * 2**32, 0
+        for batch in batches:
+            ends = passed + np.cumsum(sum(pc.binary_length(batch[name]).to_numpy() + 1 for name in fields))
+            passed = ends[-1]
+            yield batch.append_column("_block", pa.array(first_block + ends // JOINED_BLOCK_BYTES))
+
+    return materialise(rows.mapInArrow(number, f"{_declared(rows, rows.columns)}, _block bigint"))
+
+
 def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches, in which the rows of a ``_block`` follow each other, into one table per block."""
     pieces = (batch.filter(pc.equal(batch["_block"], block)) for batch in batches for block in batch["_block"].unique())

@@ -15,7 +15,7 @@ from scholarloom.functions.matrices import contiguous, from_lists, grouped_sums
 from scholarloom.functions.text import tokenise
 from scholarloom.operators.vector_sums import Chunk
 
-ROWS_PER_BLOCK = 30_000
+_ROWS_PER_BLOCK = 30_000
 _BYTES_PER_BLOCK = 16 * 2**20
 _ROWS_PER_CHUNK = 1024
 
@@ -61,7 +61,7 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in filter(len, batches):
         pending.append(batch)
-        if sum(map(len, pending)) >= ROWS_PER_BLOCK or sum(part.nbytes for part in pending) >= _BYTES_PER_BLOCK:
+        if sum(map(len, pending)) >= _ROWS_PER_BLOCK or sum(part.nbytes for part in pending) >= _BYTES_PER_BLOCK:
             yield pa.concat_batches(pending)
             pending = []
     if pending:

@@ -40,9 +40,8 @@ def queue_next_crawl(
     )
     listed = index_per_group(waiting, "crawl_id", ["last_harvested_at", "keyword"], "list_pos")
     queued = listed.withColumns({"search_id": F.col("list_pos") + (last_search + 1), "queued_at": F.localtimestamp()})
-    Output(spark, output).table("keyword_searches", INPUTS["keyword_searches"]).replace(
-        searches.unionByName(queued, allowMissingColumns=True)
-    )
+    work_list = Output(spark, output).table("keyword_searches", INPUTS["keyword_searches"])
+    work_list.replace(searches.unionByName(queued, allowMissingColumns=True))
     return queued.select("search_id", "crawl_id", F.col("list_pos").cast("int"), "keyword", "last_harvested_at")
 
 

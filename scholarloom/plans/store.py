@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from scholarloom.functions.columns import first_that_applies
 from scholarloom.functions.text import or_empty, or_null, unfilled
 from scholarloom.operators import harvest
-from scholarloom.operators.crawl import accepted_pages
+from scholarloom.operators.crawl import PAGE, accepted_pages
 from scholarloom.operators.editions import Latest
-from scholarloom.operators.extraction import record_fields, set_aside, uniform_documents, uniform_records
+from scholarloom.operators.extraction import (
+    flat_documents,
+    record_fields,
+    set_aside,
+    uniform_documents,
+    uniform_records,
+)
 from scholarloom.operators.partitioning import split_count, spread, with_fresh_ids
-from scholarloom.sources.inputs import fingerprint, read_table
+from scholarloom.sources.inputs import fingerprint, read_exported_documents, read_table
 from scholarloom.sources.schemas import (
     INPUTS,
     QUARANTINED_DOCUMENT,
@@ -30,23 +36,34 @@ _ARTICLES = f"""
 _NEWEST_EDITION = Latest(["article_id"], ["updated_at", "harvested", "source_id", "record_pos"], {"was_stored": F.max})
 
 
+def _highest(store: Table, id_column: str) -> int:
+    return (store.read().agg(F.max(id_column)).first()[0] or 0) if store.exists() else 0
+
+
 def _append_new_pages(
     store: Table, id_column: str, responses: DataFrame, parse: Callable[[DataFrame], DataFrame], label: str = ""
 ) -> Table:
     """Append, in one commit, the records of the accepted pages that the store has not seen."""
-    pages, highest_id = accepted_pages(responses), 0
+    pages, highest_id = accepted_pages(responses), _highest(store, id_column)
     if store.exists():
-        stored = store.read()
-        pages = harvest.pending_pages(pages, stored, store.quarantined())
-        highest_id = stored.agg(F.max(id_column)).first()[0] or 0
+        pages = harvest.pending_pages(pages, store.read(), store.quarantined())
     records = parse(harvest.accepted_responses(responses, pages)).withColumnRenamed("fetched_at", "stored_at")
     return store.append(with_fresh_ids(records, id_column, above=highest_id, splits=split_count(responses)), label)
 
 
+def _document_store(output: Output) -> Table:
+    schema = f"{INPUTS['article_documents']}, article_id string, {RECORD_ORIGIN}"
+    return output.table("article_documents", schema, QUARANTINED_PAGE)
+
+
+def _without_origin(rows: DataFrame) -> DataFrame:
+    """Rows that enter a store from elsewhere than a page."""
+    return rows.withColumns(dict.fromkeys([*PAGE, "record_pos"], F.lit(None)))
+
+
 def store_documents(responses: DataFrame, output: Output, label: str = "") -> Table:
     """Bring the document store up to date with the responses, unless a commit with this label already did."""
-    schema = f"{INPUTS['article_documents']}, article_id string, {RECORD_ORIGIN}"
-    store = output.table("article_documents", schema, QUARANTINED_PAGE)
+    store = _document_store(output)
     return store if store.has(label) else _append_new_pages(store, "doc_id", responses, harvest.documents, label)
 
 
@@ -60,13 +77,26 @@ def harvest_to_store(spark: SparkSession, source: str, output: str | None = None
     return store.read().select("search_id", "page", "record_pos", "keyword", "article_id", "doc")
 
 
+def import_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Append a folder of JSON-lines files, such as a document database's export, to the document store.
+
+    Lines are stored unchanged, even unreadable ones, which the extractions will set aside. The same folder is imported
+    only once, as long as none of its files changes. The result is the documents that came from it.
+    """
+    store, label = _document_store(Output(spark, output)), f"import_{fingerprint(spark, source)}"
+    if not store.has(label):
+        lines, highest_id = read_exported_documents(spark, source), _highest(store, "doc_id")
+        documents = _without_origin(flat_documents(lines).drop("reason")).withColumn("keyword", F.lit(None))
+        store.append(with_fresh_ids(documents, "doc_id", above=highest_id, splits=split_count(lines)), label)
+    return store.read(label).select("doc_id", "stored_at", "article_id", "doc")
+
+
 def append_harvest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append a harvest to a copy of the typed store without merging, and account for the growth per keyword."""
     schema = f"{INPUTS['article_records']}, {RECORD_ORIGIN}"
     store = Output(spark, output).table("article_records", schema, QUARANTINED_PAGE)
     if not store.exists():
-        no_origin = dict.fromkeys(["search_id", "page", "record_pos"], F.lit(None))
-        store.replace(read_table(spark, source, "article_records").withColumns(no_origin))
+        store.replace(_without_origin(read_table(spark, source, "article_records")))
     _append_new_pages(store, "record_id", read_table(spark, source, "api_responses"), harvest.typed_records)
     return (
         store.read()

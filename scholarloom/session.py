@@ -1,4 +1,4 @@
-"""Starting Spark sessions, and running independent Spark actions side by side."""
+"""Starting and tuning Spark sessions, and running independent Spark actions side by side."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -20,8 +20,16 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-# A loop's tasks take between so many and so many rows, as few as keeps all cores busy.
-_LOOP_ROWS_PER_TASK = 20_000, 2_000_000
+# With a known size there is nothing to adapt, so a loop runs as one job instead of being planned again after every
+# stage, and its stages share their compiled code.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 def build_session(name: str) -> SparkSession:
@@ -37,25 +45,13 @@ def build_session(name: str) -> SparkSession:
 def tuned_for_loop(written: DataFrame, rows: int) -> DataFrame:
     """Open a written table of so many narrow rows for a long chain of joins and aggregations on it.
 
-    With the size known there is nothing to adapt, so the chain runs as one job instead of being planned again after
-    every stage, and its stages share their compiled code. These settings live in a sibling of the caller's session.
+    The settings for that apply to a copy of the table's session, so the caller's own keeps those that it has.
     """
-    spark = written.sparkSession
-    fewest, most = _LOOP_ROWS_PER_TASK
-    tasks = max(1, math.ceil(rows / most), min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism))
-    overrides = {
-        "spark.sql.shuffle.partitions": str(tasks),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for setting, value in (spark.conf.getAll | overrides).items():
-        if inherited.get(setting) != value:
-            sibling.conf.set(setting, value)
-    return sibling.read.schema(written.schema).parquet(*written.inputFiles())
+    context = written.sparkSession.sparkContext
+    tasks = max(1, rows / _MOST_ROWS_PER_TASK, min(rows / _FEWEST_ROWS_PER_TASK, context.defaultParallelism))
+    tuned = SparkSession(context, written.sparkSession._jsparkSession.cloneSession(), _LOOP_SETTINGS)
+    tuned.conf.set("spark.sql.shuffle.partitions", math.ceil(tasks))
+    return tuned.read.schema(written.schema).parquet(*written.inputFiles())
 
 
 def side_by_side[Item, Result](

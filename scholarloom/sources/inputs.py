@@ -24,10 +24,10 @@ def read_table(spark: SparkSession, source: str, name: str, *, required: bool =
     return table.read()
 
 
-def fingerprint(spark: SparkSession, source: str, name: str) -> str:
-    """A label that changes whenever the table's files do. No file is opened for it."""
-    either_form = f"{source}/{{{name},{name}.parquet}}"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(either_form)
+def fingerprint(spark: SparkSession, source: str, name: str | None = None) -> str:
+    """A label that changes whenever the files of a table, or else of the whole folder, do. None is opened for it."""
+    location = f"{source}/{{{name},{name}.parquet}}" if name else source
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.select(F.hex(digest)).first()[0] or "0"
 
@@ -37,6 +37,13 @@ def complete_entries(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "author_entries").dropna(subset=TEXT_FIELDS)
 
 
+def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of a folder's JSON-lines files, which may be compressed, as ``doc`` with its file's time in UTC."""
+    lines = spark.read.text(folder, pathGlobFilter="*.{json,jsonl}*")
+    stored_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    return lines.where(stripped(F.col("value")) != "").select(F.col("value").alias("doc"), stored_at.alias("stored_at"))
+
+
 def read_keywords(spark: SparkSession, location: str) -> DataFrame:
     """The ``keyword`` on each line of a text file, or of a folder of them. Blank lines are passed over."""
     lines = spark.read.text(location)

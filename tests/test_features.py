@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from scholarloom.functions.matrices import pack, unit_rows
+from scholarloom.operators import embedding
 from scholarloom.operators.cell_search import CellSearch, approximate_neighbours
 from scholarloom.operators.components import principal_components
 from scholarloom.operators.embedding import BroadcastEmbedder, JoinedEmbedder, load_embedder
@@ -51,7 +52,8 @@ def test_equal_rows_have_no_components(spark, source_with_model):
     assert tuple(spread.first()) == (295_296, pytest.approx(0, abs=1e-30))
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, tiny, as_if_large):
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, tiny, as_if_large, monkeypatch):
+    monkeypatch.setattr(embedding, "JOINED_BLOCK_BYTES", 5000)
     entries, vectors = complete_entries(spark, tiny).repartition(3), read_table(spark, tiny, "token_vectors")
     small, large = load_embedder(vectors, TEXT_FIELDS), load_embedder(vectors, TEXT_FIELDS, max_broadcast_bytes=1000)
     assert isinstance(small, BroadcastEmbedder) and isinstance(large, JoinedEmbedder)
