@@ -12,8 +12,6 @@ from scholarloom.operators.kmeans import Centres
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import AXES, INPUTS, TEXT_FIELDS
 
-MODEL_TABLES = ("token_vectors", "saved_axes", "saved_centres")
-
 
 @dataclass(frozen=True)
 class ClusterModel:

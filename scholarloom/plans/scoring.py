@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from scholarloom.operators.cluster_quality import agreement
 from scholarloom.operators.extraction import is_set_aside, null_fields, set_aside
-from scholarloom.operators.model import MODEL_TABLES, ClusterModel
+from scholarloom.operators.model import ClusterModel
 from scholarloom.operators.partitioning import top_per_group
 from scholarloom.operators.vocabulary import stacked
-from scholarloom.sources.inputs import complete_entries, read_table
+from scholarloom.sources.inputs import complete_entries, read_model_tables, read_table
 from scholarloom.sources.schemas import INPUTS, TEXT_FIELDS
 from scholarloom.sources.tables import Output, Table
 
@@ -20,7 +20,7 @@ PROFILED_FIELDS = ("journal_name", "pub_year", "article_categories", "affiliatio
 
 def load_model(spark: SparkSession, folder: str) -> ClusterModel:
     """The author model whose tables lie in a folder."""
-    return ClusterModel.from_tables(*(read_table(spark, folder, name) for name in MODEL_TABLES))
+    return ClusterModel.from_tables(*read_model_tables(spark, folder))
 
 
 def scored_table(output: Output) -> Table:

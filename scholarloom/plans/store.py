@@ -125,12 +125,17 @@ def upsert_articles(spark: SparkSession, source: str, output: str | None = None)
     """
     quarantine = f"{QUARANTINED_PAGE}, source_id bigint, record_pos int, {RECORD}"
     table = Output(spark, output).table("articles", _ARTICLES, quarantine, _NEWEST_EDITION)
-    if not table.exists():
+    responses = read_table(spark, source, "api_responses")
+    pages = accepted_pages(responses)
+    if table.exists():
+        # A response with anything in quarantine was merged whole. Another merge would only set that aside twice.
+        pages = pages.join(table.quarantined().select("response_id").distinct(), "response_id", "left_anti")
+    else:
         stored = read_table(spark, source, "article_records").withColumn("record_pos", F.lit(0))
         stored = stored.withColumnsRenamed({"stored_at": "updated_at", "record_id": "source_id"})
         table.replace(_newest_editions(stored, harvested=False))
 
-    found = harvest.typed_records(harvest.accepted_responses(read_table(spark, source, "api_responses")))
+    found = harvest.typed_records(harvest.accepted_responses(responses, pages))
     found = found.withColumns({"updated_at": F.col("fetched_at"), "source_id": F.col("response_id")})
     table.append(_newest_editions(found, harvested=True), label=fingerprint(spark, source, "api_responses"))
 

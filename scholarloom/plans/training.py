@@ -52,11 +52,12 @@ class TrainingRun:
     def stage(
         self, name: str, schema: str, compute: Callable[[], DataFrame], quarantine: str | None = None
     ) -> DataFrame:
-        """The rows of this run in the table ``name``, which are computed only if it does not have them yet."""
+        """The rows of this run in the table ``name``, which are computed unless they are its content already."""
         table = self.output.table(name, schema, quarantine)
-        if not table.has(self.label):
+        latest = table.latest()
+        if latest is None or latest.label != self.label:
             table.replace(compute(), self.label)
-        return table.read(self.label)
+        return table.read()
 
     def fit(self, rows: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, Centres]:
         """Fit every stage on all rows. Returns the ``keep`` columns with each row's point, and the centres."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.functions.text import stripped
 from scholarloom.sources import files
-from scholarloom.sources.schemas import INPUTS, TEXT_FIELDS
+from scholarloom.sources.schemas import INPUTS, MODEL_TABLES, TEXT_FIELDS
 from scholarloom.sources.tables import Table
 
 
@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, source: str, name: str, *, required: bool =
     return table.read()
 
 
+def read_model_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """A model's tables as the last finished training run left them, even if a later one broke off between them."""
+    tables = [Table(spark, f"{folder}/{name}", INPUTS[name]) for name in MODEL_TABLES]
+    finished = tables[-1].latest()
+    if finished and all(table.has(finished.label) for table in tables):
+        return [table.read(finished.label) for table in tables]
+    return [read_table(spark, folder, name) for name in MODEL_TABLES]
+
+
 def fingerprint(spark: SparkSession, source: str, name: str | None = None) -> str:
     """A label that changes whenever the files of a table, or else of the whole folder, do. None is opened for it."""
     location = f"{source}/{{{name},{name}.parquet}}" if name else source

@@ -32,6 +32,8 @@ INPUTS = {
     "saved_axes": "axis_id bigint, loadings array<double>",
     "saved_centres": "centre_id bigint, centre array<double>",
 }
+# The parts of a model, in the order in which a training run writes them.
+MODEL_TABLES = ("token_vectors", "saved_axes", "saved_centres")
 
 # Harvested rows say which page they came from, which is also how a rerun knows the pages that it already has.
 RECORD_ORIGIN = "search_id bigint, page int, record_pos int"

@@ -158,6 +158,10 @@ def test_upsert_breaks_ties_and_can_be_repeated(spark, source, output):
         ]
     assert quarantine(spark, f"{output}/articles") == [(-1, "no_article_id"), (1, "no_article_id")]
 
+    add_rows(source, "api_responses", [response(2, page_xml(record_xml("later")), page=2)])
+    assert store.upsert_articles(spark, source, output).count() == 4
+    assert quarantine(spark, f"{output}/articles") == [(-1, "no_article_id"), (1, "no_article_id")]
+
 
 def test_records_that_break_the_author_schema_are_quarantined(spark, source, output):
     pages = [response(1, page_xml(record_xml(journal=" "), record_xml())), response(2, "<html/>", page=2)]

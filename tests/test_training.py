@@ -1,6 +1,7 @@
 """Word vectors and the whole clustering chain, by the laws that any right fit obeys."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from scholarloom.plans import scoring, training
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import SCATTER, TEXT_FIELDS
-from scholarloom.sources.tables import Table
+from scholarloom.sources.tables import Output, Table
 from scholarloom.streaming.articles_sql import AFFILIATED_AUTHOR_ROWS
 from tests import brute_force
 from tests.builders import entry, page_xml, record_xml, response
@@ -166,6 +167,25 @@ def test_a_restart_goes_on_after_the_last_finished_stage(spark, tiny, source, ou
     assert finished() == once + once
 
 
+def test_a_retraining_that_breaks_off_leaves_the_earlier_model_whole(spark, tiny, output, monkeypatch):
+    def break_off(*_):
+        raise InterruptedError
+
+    clustered = training.cluster_author_entries(spark, tiny, output).select("entry_id", "pca_features").toArrow()
+    monkeypatch.setattr(training, "principal_components", break_off)
+    with pytest.raises(InterruptedError):
+        training.cluster_author_entries(spark, tiny, output, seed=2)
+    scored = scoring.score_author_entries(spark, tiny, model=output)
+    assert_same_rows(scored.selectExpr("entry_id", "array(x, y, z) AS pca_features"), clustered)
+
+
+def test_going_back_to_earlier_settings_makes_their_rows_current_again(spark, output):
+    for label, size in [("first", 1), ("second", 2), ("first", 1)]:
+        run = training.TrainingRun(Output(spark, output), label=label)
+        run.stage("numbers", "id bigint", partial(spark.range, size))
+    assert Table(spark, f"{output}/numbers", "id bigint").read().count() == 1
+
+
 def test_too_few_distinct_rows_give_fewer_clusters(spark, source):
     add_rows(source, "author_entries", [entry(1), entry(2, author="ANN"), entry(3, affiliation=None)])
     first, second = tuples_of(training.cluster_author_entries(spark, source))
