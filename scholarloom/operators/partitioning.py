@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import aliased, all_of
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import materialise, materialise_and_measure
 
 # A group of up to this many rows does no harm in one task, however small the table is.
 SMALL_GROUP_ROWS = 1000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
+SIEVE_CELLS = 1 << 21
+# What a row of a few numbers takes in a join's hash table.
+_NARROW_ROW_BYTES = 80
 # Salts reach their tasks by a hash, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
@@ -81,6 +85,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: S
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def join_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Write one side of a join to shared storage, and mark it for broadcast if it measures small enough.
+
+    A larger one is joined by a shuffle. Being a plain scan by then, it lets adaptive execution split the partitions of
+    frequent keys, which a side that ends in an aggregation does not. ``extra_bytes`` is what a row holds in strings
+    and lists.
+    """
+    written, size = materialise_and_measure(rows, rows=F.count("*"), extra=F.sum(F.lit(extra_bytes)))
+    return broadcast_if_small(written, size["rows"] or 0, size["extra"] or 0)
+
+
+def broadcast_if_small(table: DataFrame, rows: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark a table of a known size for broadcast if that size allows it."""
+    return F.broadcast(table) if rows * _NARROW_ROW_BYTES + extra_bytes <= MAX_BROADCAST_BYTES else table
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin rows out ahead of a shuffle: all whose ``key`` occurs in ``wanted`` pass, and few others.
+
+    Only the hash cells of the wanted keys are broadcast, so at most ``SIEVE_CELLS`` numbers however many keys there are.
+    """
+    cells = wanted.select(bucket([key], SIEVE_CELLS).alias("_cell")).distinct()
+    return rows.join(F.broadcast(cells), bucket([key], SIEVE_CELLS) == F.col("_cell"), "left_semi")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 

@@ -1,6 +1,5 @@
 """Scratch space on the storage that all executors share."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,13 +13,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a single-machine session may do without one."""
+    """The folder that the session names for checkpoints, or else its warehouse, which all executors share as well."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -40,7 +35,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -53,6 +53,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Take the paths that large tables take: nothing counts as small, and shuffles keep all their partitions."""
     monkeypatch.setattr(partitioning, "SMALL_GROUP_ROWS", 0)
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
     for setting, value in _LARGE_DATA_SETTINGS.items():
         spark.conf.set(setting, value)
     yield
