@@ -103,7 +103,7 @@ def _labelled(lines: DataFrame, min_chars: int) -> DataFrame:
         lines.withColumn("again", F.lag("line").over(in_document).eqNullSafe(F.col("line")))
         .where(~F.col("again"))
         .withColumn("stretch", F.col("line") - F.row_number().over(in_document))
-        .withColumn("before", F.sum("chars").over(in_document) - F.col("chars"))
+        .withColumn("before", F.sum("chars").over(stretch.orderBy("line")) - F.col("chars"))
         .withColumn("shortest", shortest)
         .select(
             F.struct("doc_id", "stretch").alias("sequence"),
