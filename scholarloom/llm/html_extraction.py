@@ -5,7 +5,8 @@ by grouping on that key, and no task ever holds a whole site. What is the same o
 is content; two entropies measure this for every node:
 
 * presentation importance, the entropy of the ways in which pages lay out the node's children, and
-* content importance, one less the entropy with which the node's text blocks are spread over the pages.
+* content importance, one less the mean entropy with which the node's distinct texts are spread over the pages. Each
+  counts by its length, and only once, so that much-copied articles do not make their place look like template.
 """
 
 from collections import defaultdict
@@ -84,10 +85,11 @@ def _style_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
     contents = (
         nodes.select("node", F.inline("texts"))
         .groupBy("node", "text")
-        .agg(F.count("*").alias("count"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain_chars"))
+        .agg(F.count("*").alias("count"), F.avg("chars").alias("chars"), F.avg("plain_chars").alias("plain_chars"))
         .groupBy("node")
         .agg(
-            F.sum("chars").alias("chars"),
+            F.sum(count * F.col("chars")).alias("chars"),
+            F.sum("chars").alias("distinct_chars"),
             F.sum("plain_chars").alias("plain_chars"),
             F.sum(F.col("plain_chars") * F.log(count)).alias("text_spread"),
         )
@@ -96,7 +98,7 @@ def _style_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
     def to_base_of_pages(logarithms: str) -> Column:
         return F.when(pages >= max(min_pages, 2), F.col(logarithms) / F.log(pages)).otherwise(0.0)
 
-    content = (F.col("plain_chars") - to_base_of_pages("text_spread")) / F.col("chars")
+    content = (F.col("plain_chars") - to_base_of_pages("text_spread")) / F.col("distinct_chars")
     return layouts.join(contents, "node", "left").select(
         "node",
         "branches",
