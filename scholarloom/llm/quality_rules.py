@@ -22,7 +22,8 @@ from scholarloom.sources.workspace import materialise
 # The references, which every task holds, are those of so many of the largest languages.
 MAX_REFERENCES = 256
 _COUNTS = "lang string, is_word boolean, item string, count bigint"
-_ALL_WORDS = "words"
+_ALL_WORDS, _SPELT_WORDS = "words", "spelt words"
+_SPELT = r"^[\p{L}\p{M}']+$"
 _VERDICTS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, char_distance double, word_distance double"
@@ -45,7 +46,7 @@ class Limits:
 
 
 class Reference(NamedTuple):
-    """A language's counts of each character class, and of its common words followed by all the other words."""
+    """A language's counts of each character class, and of its common words, its other spelt words and the rest."""
 
     characters: np.ndarray
     common_words: list[str]
@@ -61,7 +62,7 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> dict
     texts = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counted = spread(texts).mapInArrow(lambda batches: _count(batches, limits), _COUNTS)
     counts = counted.groupBy("lang", "is_word", "item").agg(F.sum("count").alias("count"))
-    kept = max(limits.common_words, len(CHARACTER_CLASSES) + 1)
+    kept = max(limits.common_words, len([*CHARACTER_CLASSES, _ALL_WORDS, _SPELT_WORDS]))
     leading = materialise(top_per_group(counts, ["lang", "is_word"], [F.desc("count"), "item"], kept))
     sizes = leading.where(~F.col("is_word") & (F.col("item") == _ALL_WORDS) & (F.col("count") >= limits.min_reference_words))
     largest = sizes.orderBy(F.desc("count"), "lang").limit(MAX_REFERENCES)
@@ -72,9 +73,10 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> dict
 
     def reference(language: str) -> Reference:
         common = dict(list(words.get(language, {}).items())[: limits.common_words])
-        others = totals[language][_ALL_WORDS] - sum(common.values())
+        spelt = totals[language][_SPELT_WORDS]
+        others = spelt - sum(common.values()), totals[language][_ALL_WORDS] - spelt
         characters = [totals[language][name] for name in CHARACTER_CLASSES]
-        return Reference(np.array(characters), list(common), np.array([*common.values(), others]))
+        return Reference(np.array(characters), list(common), np.array([*common.values(), *others]))
 
     return {language: reference(language) for language in sorted(totals)}
 
@@ -123,11 +125,12 @@ def _count(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[pa.Rec
         words, classes = split_words(batch["text"]), character_classes(batch["text"])
         sound = ~limits.base_failed(words.per_text, repeated_words(words))
         plain = _plain(words).dictionary_encode()
-        is_spelt = matches(plain.dictionary, r"^[\p{L}\p{M}']+$")
+        is_spelt = matches(plain.dictionary, _SPELT)
         codes = plain.indices.to_numpy()[words.codes]
+        per_text = classes | {_ALL_WORDS: words.per_text, _SPELT_WORDS: words.total(is_spelt[codes])}
         for language in batch["lang"].unique():
             chosen = sound & pc.equal(batch["lang"], language).to_numpy(zero_copy_only=False)
-            totals = {name: counts[chosen].sum() for name, counts in (classes | {_ALL_WORDS: words.per_text}).items()}
+            totals = {name: int(counts[chosen].sum()) for name, counts in per_text.items()}
             yield rows(language, False, pa.array(list(totals)), np.array(list(totals.values())))
             counts = np.bincount(codes[chosen[words.rows]], minlength=len(is_spelt)) * is_spelt
             yield rows(language, True, plain.dictionary.filter(counts > 0), counts[counts > 0])
@@ -152,11 +155,13 @@ def _distances(languages: pa.Array, characters: np.ndarray, words: Words, refere
     """Both distances of every text, from its own reference or else from the one with the least sum. NaN for none."""
     own = pc.index_in(languages, pa.array(list(references), pa.string())).fill_null(-1).to_numpy()
     plain, best = _plain(words), np.full((2, len(languages)), np.inf)
+    is_spelt = matches(plain, _SPELT)
     for number, reference in enumerate(references.values()):
         applies = ((own == number) | (own < 0)) & (words.per_text > 0)
         if applies.any():
             width = len(reference.words)
-            bins = pc.index_in(plain, pa.array(reference.common_words, plain.type)).fill_null(width - 1).to_numpy()
+            bins = pc.index_in(plain, pa.array(reference.common_words, plain.type)).fill_null(-1).to_numpy()
+            bins = np.where(bins < 0, width - 1 - is_spelt, bins)
             counts = np.bincount(words.rows * width + bins[words.codes], minlength=len(own) * width).reshape(-1, width)
             both = np.array([jensen_shannon(characters, reference.characters), jensen_shannon(counts, reference.words)])
             best = np.where(applies & (both.sum(axis=0) < best.sum(axis=0)), both, best)
