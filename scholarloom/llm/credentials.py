@@ -30,11 +30,11 @@ class Detector(NamedTuple):
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_SECRET_NAME = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}"
+_SECRET_NAME = rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 
 DETECTORS = (
-    Detector("assign", SECRET, True, f"{_SECRET_NAME}({_VALUE}+)", f"^{_SECRET_NAME}{_VALUE}{{6}}"),
+    Detector("assign", SECRET, True, f"{_SECRET_NAME}{_VALUE}+", f"^{_SECRET_NAME}{_VALUE}{{6}}"),
     Detector("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, True, "[0-9a-f]{24,}"),
     Detector("opaque", SECRET, False, r"(?<![\w+/.:%-])[\w+/-]{20,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
