@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each writes a table of its name to ``output``, or to scratch space."""
+    """Apply the stages to the folder's documents. Each writes a table of its name to ``output`` or scratch space."""
     tables, docs = Output(spark, output), jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = tables.publish(name, stage(spark, docs, sf_dir))

@@ -31,6 +31,7 @@ class Detector(NamedTuple):
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAME = rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}"
+_ACCOUNT_NAME = "user(?:_?name)?|login|uid|(?:user|client|account|app|key)[_ ]?s?id"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 
 DETECTORS = (
@@ -40,12 +41,7 @@ DETECTORS = (
     Detector("opaque", SECRET, False, r"(?<![\w+/.:%-])[\w+/-]{20,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
     Detector("passphrase", SECRET, False, rf"""(?i)(?<![a-z])(?:pass|passphrase|pwd|pin){_ASSIGNED}[^\s"';,]{{4,}}"""),
     Detector("login", SECRET, False, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"),
-    Detector(
-        "account",
-        IDENTIFIER,
-        False,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:user|client|account|app|key)[_ ]?s?id){_ASSIGNED}[\w.@-]{{3,}}",
-    ),
+    Detector("account", IDENTIFIER, False, rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAME}){_ASSIGNED}[\w.@-]{{3,}}"),
     Detector("url", ENDPOINT, False, r"""(?i)(?<![a-z0-9+])[a-z][a-z0-9+]*+://[^\s"'<>]+"""),
     Detector("host", ENDPOINT, False, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]++(?::\d+)?"),
 )

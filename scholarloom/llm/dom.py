@@ -10,7 +10,9 @@ import xxhash
 
 # HTML elements by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -24,9 +26,9 @@ _ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"t
 _ENDS_SIBLING["tr"] = {"tr", "td", "th"}
 # Words by which an element's id, class or role says that it is page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
+    "newsletter notice popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 _HEADING_WORDS = frozenset({"header"})
 # A class such as "has-sidebar" describes an element's surroundings and not the element.
@@ -100,7 +102,8 @@ class _Reader(HTMLParser):
             self._close()
         attributes = dict(attrs)
         _, region, unseen = self._stack[-1]
-        unseen |= tag in _UNSEEN or "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        style = (attributes.get("style") or "").replace(" ", "")
+        unseen |= tag in _UNSEEN or "hidden" in attributes or "display:none" in style
         self._stack.append(_Open(tag, region if unseen else self._region_for(tag, attributes, region), unseen))
         self._open[tag] += 1
 

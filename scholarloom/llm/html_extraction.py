@@ -37,16 +37,18 @@ _WITHOUT_DIGITS = dict.fromkeys(map(ord, "0123456789"))
 _MAX_FORMULA_CHARS = 80
 
 
-def extract_main_text(pages: DataFrame, *, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, *, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES
+) -> DataFrame:
     """For every row: ``page_id``, ``url``, the main ``text`` of its whole ``html``, and that text's ``n_chars``.
 
     A node's text goes if its content importance is below ``min_importance``. A whole branch goes if its combined
     importance is, unless something in it reaches twice that. The remaining blocks are joined in order by one space.
     Link text has no importance, and a node on fewer than ``min_pages`` different pages has no entropy. Where the markup
-    names a region as furniture or as the article, that overrules the entropies, which cannot see through rotating adverts.
+    names a region as furniture or as the article, that overrules the entropies, which miss rotating adverts.
 
-    Null HTML gives the empty text. Pages without a host form one site. Repeated rows and rows without an id get a result
-    each, but copies of a page count once in its site's tree. Other columns are ignored.
+    Null HTML gives the empty text. Pages without a host form one site. Repeated rows and rows without an id get a
+    result each, but copies of a page count once in its site's tree. Other columns are ignored.
     """
     located = spread(pages.select("page_id", "url", host_of("url").alias("host"), F.col("html").alias("text")))
     parsed = with_computed(located, ["host", "text"], _PARSED, _parse).drop("host", "text")
@@ -68,7 +70,7 @@ def extract_main_text(pages: DataFrame, *, min_importance: float = MIN_IMPORTANC
 
 
 def _style_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
-    """Each ``node`` with its ``branches``, its ``chars`` of text, and its ``presentation`` and ``content`` importance."""
+    """Each ``node`` with its ``branches``, ``chars`` of text, and ``presentation`` and ``content`` importance."""
     nodes = materialise(parsed.select("edition", F.inline("nodes")).distinct().drop("edition"))
     pages, count = F.col("pages"), F.col("count")
     layouts = (
@@ -147,5 +149,6 @@ def _node_rows(regions: list[Region], blocks: list[Block]) -> list[tuple]:
     for region in regions:
         branches[region] = [region.key, *islice(branches[region.parent], _BRANCH_LEVELS - 1)]
         hint = 0.0 if region.furniture else 1.0 if region.landmark else None
-        rows.append((region.key, branches[region], fingerprint(repr(region.children)), hint, list(texts[region].values())))
+        layout = fingerprint(repr(region.children))
+        rows.append((region.key, branches[region], layout, hint, list(texts[region].values())))
     return rows

@@ -44,7 +44,8 @@ def benchmark_contamination(spark: SparkSession, source: str, *, slop: int = 0)
     found = decontamination.contamination(index, read_corpus_table(spark, source, "benchmark"), slop=slop)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("long").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    digest = F.sha2(listed, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +66,8 @@ def main_texts(spark: SparkSession, source: str) -> DataFrame:
 def language_predictions(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
     """Each document's predicted language. A quarter of the documents are held out of training, to measure it on."""
     documents = read_corpus_table(spark, source, "documents")
-    predicted = language_id.identify_languages(documents.select("doc_id", "text"), language_model(documents, tokenizers))
+    model = language_model(documents, tokenizers)
+    predicted = language_id.identify_languages(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 

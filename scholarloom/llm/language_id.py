@@ -52,7 +52,7 @@ def fit_languages(
     The sample holds ``documents_per_language`` on average, or all of a rarer language. Rows with a null language or
     text teach nothing; without others, the model knows no language. More than ``MAX_LANGUAGES`` are an error.
     """
-    labelled = labelled.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
+    labelled = labelled.dropna(subset="lang").selectExpr("doc_id", "string(lang)", "string(text)")
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
@@ -76,9 +76,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     own, by its text alone. Columns with these two names are replaced and all others kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_computed(
-        spread(documents), ["text"], "lang_pred string, score double", lambda batch: _predict(shared.value, batch["text"])
-    )
+    schema = "lang_pred string, score double"
+    return with_computed(spread(documents), ["text"], schema, lambda batch: _predict(shared.value, batch["text"]))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -102,8 +101,8 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
         words = _words(batch["text"])
-        distinct = words.vocabulary.cast(pa.string())
-        yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "text": distinct, "count": np.bincount(words.codes)})
+        distinct, counts = words.vocabulary.cast(pa.string()), np.bincount(words.codes)
+        yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "text": distinct, "count": counts})
 
 
 def _improved(model: LanguageModel, words: DataFrame) -> LanguageModel:
@@ -139,4 +138,5 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, np.ndarra
     logs = np.array([words.total(lattice.log_likelihoods(own)[words.codes]) for own in model.probabilities])
     has_letter = matches(texts, r"\p{L}")
     best = np.where(has_letter, logs.argmax(axis=0), len(model.languages))
-    return pa.array([*model.languages, UNDETERMINED]).take(best), has_letter / np.exp(logs - logs.max(axis=0)).sum(axis=0)
+    posterior = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
+    return pa.array([*model.languages, UNDETERMINED]).take(best), has_letter * posterior

@@ -20,7 +20,7 @@ _WORD_START = "▁"
 
 
 class Vocabulary(NamedTuple):
-    """Pieces of UTF-8 as a trie. Node ``n + 1`` is reached by ``steps[n]``, which is 256 times its parent plus a byte."""
+    """Pieces of UTF-8 as a trie. Node ``n + 1`` is reached by ``steps[n]``: 256 times its parent, plus a byte."""
 
     steps: np.ndarray
     piece_at: np.ndarray
@@ -43,7 +43,8 @@ class Vocabulary(NamedTuple):
     @classmethod
     def from_sentencepiece(cls, path: str) -> "Vocabulary":
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ordinary = (at for at in range(len(model)) if not (model.IsControl(at) or model.IsUnknown(at) or model.IsByte(at)))
+        special = (model.IsControl, model.IsUnknown, model.IsByte)
+        ordinary = (at for at in range(len(model)) if not any(is_kind(at) for is_kind in special))
         return cls.of(model.IdToPiece(at).replace(_WORD_START, " ").encode() for at in ordinary)
 
 

@@ -59,7 +59,8 @@ def copied_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
     and are compared exactly. No task holds more than one document's lines at a time, however often a line recurs.
     """
     symbols = materialise(_labelled(_recurring_lines(documents), min_chars))
-    originals = lcp_intervals(suffix_array(symbols), F.col("label.depths")).select("label.doc_id", "label.line", "depth")
+    intervals = lcp_intervals(suffix_array(symbols), F.col("label.depths"))
+    originals = intervals.select("label.doc_id", "label.line", "depth")
     runs = symbols.select("label.doc_id", "label.line", F.explode("label.depths").alias("depth"))
     copies = runs.join(originals, ["doc_id", "line", "depth"], "left_anti")
 

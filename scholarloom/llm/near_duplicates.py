@@ -27,7 +27,7 @@ _SIGNATURES = "n_shingles bigint, digest binary, weight bigint, halves array<big
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one of its group to be ``kept``.
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id``, and whether it is its group's one to be ``kept``.
 
     Words lie between ASCII white space, with A to Z lower-cased. A group holds all documents that chains of links
     reach, and is named after its least id. A text that is null or has no words is linked with nothing, and neither is a
@@ -47,12 +47,12 @@ def near_duplicate_groups(
     members = _hub_members(linkable.join(copies, "doc_id", "left_anti"), similarity)
     roots = _components(members, texts, similarity, block_bytes)
 
-    component = F.coalesce("root", "node")
     return (
         signed.join(copies, "doc_id", "left")
         .withColumn("node", F.coalesce("original", "doc_id"))
         .join(roots, "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+        .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
 
 
@@ -135,7 +135,8 @@ def _tiles_of_strays(members: DataFrame, block_bytes: int) -> DataFrame:
         .withColumn("stray_block", bucket(["doc_id"], F.col("stray_blocks"), "stray"))
         .withColumn("block", F.explode(numbers_below(F.col("blocks"))))
     )
-    return hosts.unionByName(guests).select(F.struct("hub", "block", "stray_block").alias("tile"), "doc_id", "component")
+    tile = F.struct("hub", "block", "stray_block").alias("tile")
+    return hosts.unionByName(guests).select(tile, "doc_id", "component")
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -26,8 +26,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, sizes: int = SIZES) -> DataFra
     """Give every piece a ``sequence_id``, numbered from 0, and its ``offset`` there, which leaves no gaps.
 
     Pieces have a ``doc_id``, a ``start`` and a ``length`` from 1 to ``window``; any other length is an error. Further
-    columns are kept, and earlier placements replaced. Equal lengths are placed in the order of ``doc_id`` and ``start``,
-    so the result does not depend on partitioning. Repeated rows and null ids get a place each. No pieces give no rows.
+    columns are kept, and earlier placements replaced. Equal lengths are placed in the order of ``doc_id`` and
+    ``start``, whatever the partitioning. Repeated rows and null ids get a place each. No pieces give no rows.
     """
     sizes = min(sizes, window)
     kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]

@@ -26,7 +26,8 @@ def postings(documents: DataFrame) -> DataFrame:
 
     A document without words has one row with a null position and term. Rows without a ``doc_id`` are not indexed.
     """
-    return documents.dropna(subset="doc_id").select("doc_id", F.posexplode_outer(words("text")).alias("position", "term"))
+    each_word = F.posexplode_outer(words("text")).alias("position", "term")
+    return documents.dropna(subset="doc_id").select("doc_id", each_word)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def fit_quality(
 
     What is collected does not grow with the corpus: a count for each distinct row of votes, and the weights. The scorer
     trains in a fixed number of shards that are averaged after every round, so the model depends on neither the order
-    of the rows nor the cluster. A null text is empty, repeated rows count each time, and without rows all weights are 0.
+    of the rows nor the cluster. A null text is empty and repeated rows count each time. No rows leave all weights 0.
     """
     texts = spread(documents.select("doc_id", "text"))
 

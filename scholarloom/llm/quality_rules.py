@@ -6,6 +6,7 @@ over all sound documents of the language are its reference, and the Jensen-Shann
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -64,8 +65,9 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> dict
     counts = counted.groupBy("lang", "is_word", "item").agg(F.sum("count").alias("count"))
     kept = max(limits.common_words, len([*CHARACTER_CLASSES, _ALL_WORDS, _SPELT_WORDS]))
     leading = materialise(top_per_group(counts, ["lang", "is_word"], [F.desc("count"), "item"], kept))
-    sizes = leading.where(~F.col("is_word") & (F.col("item") == _ALL_WORDS) & (F.col("count") >= limits.min_reference_words))
-    largest = sizes.orderBy(F.desc("count"), "lang").limit(MAX_REFERENCES)
+    sizes = leading.where(~F.col("is_word") & (F.col("item") == _ALL_WORDS))
+    eligible = sizes.where(F.col("count") >= limits.min_reference_words)
+    largest = eligible.orderBy(F.desc("count"), "lang").limit(MAX_REFERENCES)
 
     totals, words = {}, {}
     for row in sorted(leading.join(F.broadcast(largest), "lang", "left_semi").collect(), key=lambda row: row.place):
@@ -93,7 +95,8 @@ def judge_quality(documents: DataFrame, references: dict[str, Reference], limits
     null and the base rules decide. A null text is empty, and fails. Each row is judged on its own. Columns with the
     names above are replaced and all others kept.
     """
-    return with_computed(spread(documents), ["text", "lang"], _VERDICTS, lambda batch: _judge(batch, references, limits))
+    judge = partial(_judge, references=references, limits=limits)
+    return with_computed(spread(documents), ["text", "lang"], _VERDICTS, judge)
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -151,7 +154,9 @@ def _judge(batch: pa.RecordBatch, references: dict[str, Reference], limits: Limi
     return [*base, base_failed, ~(base_failed | diverges), *distances]
 
 
-def _distances(languages: pa.Array, characters: np.ndarray, words: Words, references: dict[str, Reference]) -> np.ndarray:
+def _distances(
+    languages: pa.Array, characters: np.ndarray, words: Words, references: dict[str, Reference]
+) -> np.ndarray:
     """Both distances of every text, from its own reference or else from the one with the least sum. NaN for none."""
     own = pc.index_in(languages, pa.array(list(references), pa.string())).fill_null(-1).to_numpy()
     plain, best = _plain(words), np.full((2, len(languages)), np.inf)

@@ -119,5 +119,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, window:
     starts = ranges(np.zeros_like(per_document), per_document) * window
     lengths = np.minimum(doc_tokens[rows] - starts, window)
     buffers = [None, pa.py_buffer((bounds_of(lengths) * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
-    columns = [doc_ids.take(rows), starts, lengths, doc_tokens[rows], pa.Array.from_buffers(pa.binary(), len(rows), buffers)]
+    piece_ids = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+    columns = [doc_ids.take(rows), starts, lengths, doc_tokens[rows], piece_ids]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])

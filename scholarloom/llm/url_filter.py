@@ -42,8 +42,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, min_distrust: float =
     """Each page's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is blocked if its host's
-    distrust exceeds its trust and reaches ``min_distrust``, where a seed starts with 1. The seeds are the hosts of which
-    the rules allow, or block, more than half of the pages; a host known only from links is judged by its front page.
+    distrust exceeds its trust and reaches ``min_distrust``, where a seed starts with 1. A host is a seed if the rules
+    allow, or block, more than half of its pages; one that is known only from links is judged by its front page.
 
     Every row gets a result, repeated ones and those without an id too. A null URL, or one without ``://``, has an
     empty host and path, is no part of the graph and is allowed. Null HTML has no links. Other columns are ignored.

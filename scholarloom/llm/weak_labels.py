@@ -12,7 +12,7 @@ from scholarloom.llm.text_statistics import character_classes, is_first_use, lin
 BAD, GOOD, ABSTAIN = 0, 1, 2
 _MAX_EM_STEPS = 200
 _EM_TOLERANCE = 1e-7
-# Before any data, a labeller counts as having voted so often, right nine times in ten. This also says which class is good.
+# Before any data, a labeller counts as having cast these votes, nine in ten of them right. That names the classes.
 _PRIOR_VOTES = np.array([[9, 1, 10], [1, 9, 10]]) / 10
 
 Signals = Mapping[str, np.ndarray]

@@ -24,11 +24,12 @@ def scanned(text: str, reach: int = 200) -> list[tuple]:
 
     def is_linked(start: int, end: int, detector, scope: int) -> bool:
         return any(
-            (other.role == SECRET) != (detector.role == SECRET) and other_scope == scope and max(first - end, start - last) <= reach
+            (other.role == SECRET) != (detector.role == SECRET) and max(first - end, start - last) <= reach
             for first, last, other, other_scope in parts
+            if other_scope == scope
         )
 
-    reported = [(part[2].kind, part[0], part[1], is_linked(*part)) for part in parts if part[2].strong or is_linked(*part)]
+    reported = [(part[2].kind, *part[:2], is_linked(*part)) for part in parts if part[2].strong or is_linked(*part)]
     return sorted(reported, key=lambda span: span[1])
 
 

@@ -88,7 +88,10 @@ def test_phrase_and_proximity_matches(spark, slop):
     for number, terms in phrases[1:]:
         for doc_id, own in documents:
             for start in range(-len(terms), len(own)):
-                near = [[at for at in range(len(own)) if own[at] == term and 0 <= at - offset - start <= slop] for offset, term in enumerate(terms)]
+                near = [
+                    [at for at, word in enumerate(own) if word == term and 0 <= at - offset - start <= slop]
+                    for offset, term in enumerate(terms)
+                ]
                 in_place = [start + offset in places for offset, places in enumerate(near)]
                 if all(near) and any(in_place):
                     expected.append((number, doc_id, min(map(min, near)), max(map(max, near)), all(in_place)))

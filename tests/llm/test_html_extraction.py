@@ -24,9 +24,11 @@ def opaque_page(article: str, day: int) -> str:
 
 def test_the_sample_pages_give_their_articles(spark, sample):
     def article(markup: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", markup)[0])).split())
+        inside = re.search("(?s)<article>.*</article>", markup)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    expected = [row | {"text": article(row["html"]), "n_chars": len(article(row["html"]))} for row in load_rows(sample, "pages")]
+    articles = [(row, article(row["html"])) for row in load_rows(sample, "pages")]
+    expected = [row | {"text": text, "n_chars": len(text)} for row, text in articles]
     assert_same_rows(jobs.main_texts(spark, sample), expected)
 
 
@@ -42,21 +44,24 @@ def test_a_middling_text_goes_with_a_branch_whose_layout_never_changes(spark):
     def page(number: int, varied: bool) -> str:
         spacers = "<div></div>" * (number * varied)
         slogan = f"<div class=s>{prose(number % 4, 3)}</div>"
-        return f"<div class=t><div class=f>{prose(99, 40)}</div>{slogan}{spacers}</div><div>{prose(100 + number, 20)}</div>"
+        top = f"<div class=t><div class=f>{prose(99, 40)}</div>{slogan}{spacers}</div>"
+        return f"{top}<div>{prose(100 + number, 20)}</div>"
 
-    texts = extracted(spark, [(f"site{varied}", page(number, varied)) for varied in (False, True) for number in range(16)])
+    pages = [(f"site{varied}", page(number, varied)) for varied in (False, True) for number in range(16)]
+    texts = extracted(spark, pages)
     assert texts[:16] == [prose(100 + number, 20) for number in range(16)]
     assert texts[16:] == [f"{prose(number % 4, 3)} {prose(100 + number, 20)}" for number in range(16)]
 
 
 def test_markup_is_read_as_a_browser_would(spark):
     cases = {
-        "<title>T</title><script>a='</p>'</script><style>b</style><!-- c -->a &amp;amp; <b>b</b>c&#233;<br>\n d": "a &amp; bcé d",
-        "<header>Site</header><article><header><h1>Title</h1></header><p>One<p>Two<aside>More</aside>"
-        "<div class='post-comments'><article>Reply</article></div><form>Name</form></article><div>Stray</div>": "Title One Two",
+        "<title>T</title><script>a='</p>'</script><style>b</style><!-- c -->Seen": "Seen",
+        "a &amp;amp; <b>b</b>c&#233;<br>\n d": "a &amp; bcé d",
+        "<header>Site</header><article><header><h1>Title</h1></header><p>One<p>Two<aside>More</aside><form>Name</form>"
+        "<div class='post-comments'><article>Reply</article></div></article><div>Stray</div>": "Title One Two",
         "<div class='with-sidebar'><div id=cookieNotice>Accept</div><p hidden>No</p><ul><li>A<li>B</ul></div>": "A B",
         "<form><div class='sidebar-layout'><main>Text</main><nav>Menu</nav></div></form>": "Text",
-        "<div><a href=/a>Home</a> <a href=/b>About</a></div><p>See <a href=/c>this</a> for the story.": "See this for the story.",
+        "<div><a href=/a>Home</a> <a href=/b>About</a></div><p>See <a href=/c>this</a> story.": "See this story.",
         "</p></div><![bogus]>Broken < markup <p": "Broken < markup",
         "<nav>Only a menu</nav>": "",
         "<div>" * 5000 + "deep": "deep",
@@ -67,8 +72,8 @@ def test_markup_is_read_as_a_browser_would(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "<p>😀"), (2, "http://a/", None), (None, "nowhere", ""), *[(3, "http://b/", "<div>same</div>")] * 4]
+    rows = [(1, None, "<p>😀"), (2, "http://a/", None), (None, "x", ""), *[(3, "http://b/", "<div>same</div>")] * 4]
     result = extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)).selectExpr("*", "1 AS text"))
-    expected = [(1, None, "😀", 1), (2, "http://a/", "", 0), *[(3, "http://b/", "same", 4)] * 4, (None, "nowhere", "", 0)]
+    expected = [(1, None, "😀", 1), (2, "http://a/", "", 0), *[(3, "http://b/", "same", 4)] * 4, (None, "x", "", 0)]
     assert in_any_order(result) == expected
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()

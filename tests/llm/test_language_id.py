@@ -49,7 +49,7 @@ def test_the_lattice_sums_every_segmentation():
 def test_held_out_documents_get_their_language(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in load_rows(sample, "documents")}
     predicted = jobs.language_predictions(spark, sample).collect()
-    assert {row.doc_id: row.held_out for row in predicted} == {own: zlib.crc32(str(own).encode()) % 4 == 2 for own in truth}
+    assert {row.doc_id: row.held_out for row in predicted} == {own: zlib.crc32(b"%d" % own) % 4 == 2 for own in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in predicted if row.held_out]) > 0.97
     assert all(0 <= row.score <= 1 for row in predicted)
 
@@ -61,12 +61,15 @@ def test_held_out_labels_teach_nothing(spark):
 
 def test_odd_texts(spark, model):
     late_majority = f"{prose(0, 20_000, SYLLABLES['aa'])} {prose(0, 60_000, SYLLABLES['bb'])}"
-    cases = {None: "und", "": "und", "12 ¿😀": "und", "KILO!": "aa", "ЖЫТÉ": "bb", "suvo" * 50_000: "bb", late_majority: "bb"}
+    known = {"KILO!": "aa", "ЖЫТÉ": "bb", "suvo" * 50_000: "bb", late_majority: "bb"}
+    cases = known | dict.fromkeys([None, "", "12 ¿😀"], "und")
     corpus = with_clashing_columns(frame(spark, [(None, text) for text in cases] * 2))
     assert model.languages == ["aa", "bb"]
     judged = identify_languages(corpus, model).collect()
-    assert [(row.lang_pred, row.score > 0.5) for row in judged] == [(cases[row.text], cases[row.text] != "und") for row in judged]
-    assert in_any_order(keep_identified(corpus, model)) == in_any_order(row for row in corpus.collect() if cases[row.text] != "und")
+    assert len(judged) == 2 * len(cases)
+    assert all((row.lang_pred, row.score > 0.5) == (cases[row.text], row.text in known) for row in judged)
+    identified = [row for row in corpus.collect() if row.text in known]
+    assert in_any_order(keep_identified(corpus, model)) == in_any_order(identified)
 
 
 def test_ties_go_to_the_first_language(spark):

@@ -31,7 +31,11 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, either_pl
     chance = random.Random(0)
     shared = chance.choices([-5, 0, 7], k=70)
     sequences = [shared + [1], shared + [2], shared, [7] * 21, [3], *(chance.choices([0, 7], k=30) for _ in range(5))]
-    rows = [(number, at, symbol, 1000 * number + at) for number, own in enumerate(sequences) for at, symbol in enumerate(own)]
+    rows = [
+        (number, at, symbol, 1000 * number + at)
+        for number, own in enumerate(sequences)
+        for at, symbol in enumerate(own)
+    ]
     first = {tuple(sequences[number][at:]): label for number, at, _, label in reversed(rows)}
     ordered = sorted(first)
     expected = [(first[own], len(commonprefix([own, before]))) for own, before in zip(ordered, [(), *ordered])]
@@ -51,16 +55,17 @@ def test_texts_of_few_different_lines(spark, as_if_large, min_chars):
     lines = ["", "a", "bb", "é😀", "a longer line"]
     documents = [(doc_id, "\n".join(chance.choices(lines, k=chance.randint(1, 40)))) for doc_id in range(-20, 40)]
     documents += [(100 + doc_id, f"{text}\nend {doc_id}") for doc_id, text in documents[:5]]
-    assert_same_rows(dedup_lines(frame(spark, documents), min_chars).drop("removed_runs"), compared(documents, min_chars))
+    cleaned = dedup_lines(frame(spark, documents), min_chars)
+    assert_same_rows(cleaned.drop("removed_runs"), compared(documents, min_chars))
 
 
 def test_odd_rows(spark):
     passage, other = prose(1, 60), prose(2, 60)
-    documents = [(1, passage), (1, passage), (2, f"a\n{passage}\nb\n{other}\n{other}"), (3, passage), (4, None), (5, "")]
+    documents = [*[(1, passage)] * 2, (2, f"a\n{passage}\nb\n{other}\n{other}"), (3, passage), (4, None), (5, "")]
     corpus = with_clashing_columns(frame(spark, [*documents, (None, passage)])).selectExpr("*", "0 AS removed_runs")
     cleaned = dedup_lines(corpus)
     assert set(cleaned.columns) == {*corpus.columns, "n_lines", "n_removed"}
-    expected = [(1, passage, []), (1, passage, []), (2, f"a\nb\n{other}", [1, 4]), (3, "", [0]), (4, None, []), (5, "", [])]
+    expected = [*[(1, passage, [])] * 2, (2, f"a\nb\n{other}", [1, 4]), (3, "", [0]), (4, None, []), (5, "", [])]
     assert in_any_order(cleaned.select("doc_id", "text", "removed_runs.first")) == [*expected, (None, passage, [])]
     assert dedup_lines(frame(spark, [])).isEmpty()
 

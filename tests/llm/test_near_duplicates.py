@@ -54,8 +54,8 @@ def test_no_link_is_lost_in_groups_that_span_many_blocks(spark, as_if_large):
 @pytest.mark.parametrize("width", [2, 5])
 def test_odd_documents_and_the_threshold_itself(spark, width):
     words = prose(3, 200).split()
-    documents = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "One"), (6, "\tone "), (7, "É"), (8, "é"), (9, "one one")]
-    documents += [(10, " ".join(words[: 49 + width])), (11, " ".join(words[: 39 + width])), (12, " ".join(words[: 30 + width]))]
+    beginnings = [" ".join(words[: size + width - 1]) for size in (50, 40, 31)]
+    documents = list(enumerate([None, None, "", " \n", "One", "\tone ", "É", "é", "one one", *beginnings], 1))
     documents += [(13, prose(4, 60_000)), (14, edited(prose(4, 60_000), 50, 0)), (5, "One"), (6, "\tone ")]
     corpus = with_clashing_columns(frame(spark, [*documents, (None, "one")]))
     expected = [*compared(documents, width), (None, 1, None, True)]
@@ -72,7 +72,8 @@ def test_dropping_keeps_the_least_id_with_its_columns(spark):
 @pytest.mark.parametrize("shared", [40, 60, 89])
 def test_table_keys_collide_as_often_as_the_formula_says(shared):
     similarity, pairs = Similarity(1), 1000
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 100)) for pair in range(pairs) for start in (0, 100 - shared)]
+    spans = range(100), range(100 - shared, 200 - shared)
+    texts = [" ".join(f"{pair}-{word}" for word in span) for pair in range(pairs) for span in spans]
     halves = similarity.signatures(similarity.shingle_sets(texts_of(*texts)))
     collided = (halves[::2] == halves[1::2]).any(axis=2).all(axis=1).mean()
     chance = similarity.candidate_chance(shared / (200 - shared))

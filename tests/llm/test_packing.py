@@ -64,7 +64,8 @@ def test_a_perfect_packing_is_found_where_greed_misses_it():
 
 def test_the_sample_corpus(spark, sample, path):
     tokenizer = Tokenizer.from_file(path)
-    ids = {row["doc_id"]: tokenizer.encode(row["text"], add_special_tokens=False).ids + [0] for row in load_rows(sample, "documents")}
+    texts = {row["doc_id"]: row["text"] for row in load_rows(sample, "documents")}
+    ids = {doc_id: tokenizer.encode(text, add_special_tokens=False).ids + [0] for doc_id, text in texts.items()}
     pieces, covered, filled = jobs.packed_pieces(spark, sample).collect(), Counter(), Counter()
     for piece in sorted(pieces):
         own = np.array(ids[piece.doc_id], "<u4")
@@ -98,7 +99,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, path, either_plan):
 
 
 def test_places_depend_on_the_pieces_alone_and_other_columns_stay(spark):
-    pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS start", "id % 7 + 1 AS length", "'x' AS size", "9 AS offset")
+    pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS start", "id % 7 + 1 AS length", "'x' size", "9 offset")
     placed = pack(pieces, 16)
     assert placed.columns == ["doc_id", "start", "length", "size", "sequence_id", "offset"]
     assert in_any_order(placed) == in_any_order(pack(pieces.repartition(7), 16))

@@ -25,25 +25,27 @@ def counted(doc_id: int, text: str | None) -> dict:
     repeated = len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * repeated > len(words)
-    return dict(zip(BASE, [doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed]))
+    word_chars, repeated_lines = sum(map(len, words)), len(lines) - len(set(lines))
+    return dict(zip(BASE, [doc_id, len(words), word_chars, symbols, repeated_lines, repeated, failed]))
 
 
 def sentences(seed: int, words: int, common: str = "the of and") -> str:
     """Prose in which every third word is a common one."""
     chance = random.Random(seed)
-    mixed = [chance.choice(common.split()) if at % 3 == 0 else word for at, word in enumerate(prose(seed, words).split())]
+    mixed = [word if at % 3 else chance.choice(common.split()) for at, word in enumerate(prose(seed, words).split())]
     return " ".join(" ".join(mixed[start : start + 9]).capitalize() + "." for start in range(0, words, 9))
 
 
 def kept_shares(verdicts, folder: str) -> dict[int, float]:
     kept = {row.doc_id: row.kept for row in verdicts.collect()}
     labels = [row for row in load_rows(folder, "labels") if row["doc_id"] in kept]
-    return {quality: np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == quality]) for quality in (0, 1)}
+    return {good: np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == good]) for good in (0, 1)}
 
 
 def test_rules_on_the_sample_corpus(spark, sample):
     verdicts = jobs.divergence_verdicts(spark, sample)
-    assert_same_rows(verdicts.select(BASE), [counted(row["doc_id"], row["text"]) for row in load_rows(sample, "documents")])
+    expected = [counted(row["doc_id"], row["text"]) for row in load_rows(sample, "documents")]
+    assert_same_rows(verdicts.select(BASE), expected)
     shares = kept_shares(verdicts.where("NOT base_failed"), sample)
     assert shares[1] > 0.98 and shares[0] < 0.05
 
@@ -65,14 +67,16 @@ def test_texts_are_held_against_their_own_language(spark):
     common = {"en": "the of and", "de": "der und zu"}
     corpus = [(seed, sentences(seed, 200, words), lang) for lang, words in common.items() for seed in range(30)]
     references = language_references(frame(spark, [*corpus, (0, sentences(0, 60), "rare")], LABELLED))
-    assert {lang: set(own.common_words[:3]) for lang, own in references.items()} == {lang: set(words.split()) for lang, words in common.items()}
+    assert set(references) == set(common)
+    assert all(set(references[lang].common_words[:3]) == set(words.split()) for lang, words in common.items())
     assert references["en"].words.sum() == 30 * 200
 
     english = sentences(99, 300)
     cases = [(english, "en", True), (english, "de", False), (english, None, True), (english, "rare", True)]
     cases += [(english.upper(), "en", False), (prose(1, 300), "en", False), (sentences(5, 50), "en", True)]
     rows = frame(spark, [(at, text, lang) for at, (text, lang, _) in enumerate(cases)], LABELLED)
-    assert [row.kept for row in judge_quality(rows, references).orderBy("doc_id").collect()] == [kept for *_, kept in cases]
+    verdicts = judge_quality(rows, references).orderBy("doc_id").collect()
+    assert [row.kept for row in verdicts] == [kept for *_, kept in cases]
     assert set(in_any_order(judge_quality(rows, {}).select("kept", "word_distance"))) == {(True, None)}
 
 
@@ -98,7 +102,7 @@ def test_the_scorer_agrees_with_labels_that_it_never_saw(spark, sample):
 
 
 def test_the_scorer_on_odd_rows_and_any_partitioning(spark):
-    rows = [(seed, sentences(seed, 120)) for seed in range(60)] + [(seed, f"BUY{seed}!! " * 90) for seed in range(60, 80)]
+    rows = [(seed, sentences(seed, 120) if seed < 60 else f"BUY{seed}!! " * 90) for seed in range(80)]
     corpus = with_clashing_columns(frame(spark, [*rows, rows[0], (None, sentences(0, 50_000)), (81, None), (82, " ")]))
     model = fit_quality(corpus, training_documents=60)
     np.testing.assert_allclose(fit_quality(corpus.repartition(5), training_documents=60).weights, model.weights)

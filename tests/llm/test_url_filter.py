@@ -67,7 +67,7 @@ def test_scores_solve_the_pagerank_equations(spark, as_if_large):
 def test_every_sample_page_is_judged(spark, sample):
     judged = jobs.url_verdicts(spark, sample).collect()
     assert sorted(row.page_id for row in judged) == sorted(row["page_id"] for row in load_rows(sample, "pages"))
-    assert {(row.rule, row.verdict) for row in judged} >= {(rule.host + rule.path, rule.verdict) for rule in jobs.URL_RULES}
+    assert {(row.rule, row.verdict) for row in judged} >= {(host + path, say) for say, host, path in jobs.URL_RULES}
 
 
 def test_no_pages_or_no_rules(spark):
