@@ -1,51 +1,45 @@
-"""Picking wide rows by id, once each, while leaving most of them where they are.
+"""Picking wide rows by id, once each, while reading them once and leaving them where they are.
 
 Rows with the same id are copies, which may lie anywhere. Dropping copies and unwanted ids the plain way shuffles every
-row, although most are wanted and have no copy. Here the ids alone are shuffled, and two bitmaps of bounded size then
-tell each task which of its rows are certain. Only the others take the plain way, so the result is exact even where
-several ids share a bit.
+row. Here a narrow pass chooses a file and a row number for each id, and a bitmap per file, of about one bit a row, then
+tells the wide pass which rows to keep.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.operators.partitioning import split_count
-from scholarloom.sources.workspace import materialise
+from scholarloom.operators.partitioning import join_side, split_count
 
-# The length of a bitmap, so at most about two million words are broadcast. It is prime, so that ids which come in
-# regular steps still use all of it.
-BITMAP_BITS = 2**27 - 39
 _WORD_BITS = 64
+_WORDS_PER_BITMAP = 64
+# Sixteen times the usual broadcast holds the bitmaps of some 600 million rows. More than that are joined by a shuffle.
+_BROADCAST_ALLOWANCE = 16
 
 
 def pick_once(scan: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """One row of the scan for each bigint ``key`` that is in ``wanted``, which lists none twice."""
+    """One row of a Parquet scan for each ``key`` that is in ``wanted``."""
+    ids = wanted.select(key)
     # A scan that is over in one wave of tasks gains more from being dealt out evenly than the shuffle costs.
     if split_count(scan) <= scan.sparkSession.sparkContext.defaultParallelism:
-        return _by_shuffle(scan, wanted.select(key), key)
-    return _mostly_in_place(scan, materialise(wanted.select(key)), key)
+        return scan.dropDuplicates([key]).join(ids, key, "left_semi")
 
-
-def _by_shuffle(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    return rows.dropDuplicates([key]).join(ids, key, "left_semi")
-
-
-def _mostly_in_place(scan: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    slot = F.pmod(key, F.lit(BITMAP_BITS))
-    word = F.floor(slot / _WORD_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % _WORD_BITS).cast("int"))
-    is_wanted = F.col("is_wanted").isNotNull()
+    row = F.col("_metadata.row_index")
+    place = F.struct(
+        F.struct("_metadata.file_path", F.floor(row / (_WORD_BITS * _WORDS_PER_BITMAP)).alias("part")).alias("bitmap"),
+        F.floor(row / _WORD_BITS).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % _WORD_BITS).cast("int")).alias("bit"),
+    )
+    placed = scan.withColumn("_place", place)
     bitmaps = (
-        scan.groupBy(key)
-        .agg(F.count("*").alias("copies"))
-        .join(ids.withColumn("is_wanted", F.lit(True)), key, "left")
-        .groupBy(word.alias("_word"))
-        .agg(
-            F.bit_or(F.when(is_wanted, bit).otherwise(0)).alias("_wanted"),
-            F.bit_or(F.when(~is_wanted | (F.col("copies") > 1), bit).otherwise(0)).alias("_doubtful"),
-        )
+        placed.groupBy(key)
+        .agg(F.min("_place").alias("_place"))
+        .join(ids, key, "left_semi")
+        .groupBy(F.col("_place.bitmap").alias("_bitmap"), "_place.word")
+        .agg(F.bit_or("_place.bit").alias("bits"))
+        .groupBy("_bitmap")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
     )
-    candidates = scan.join(F.broadcast(bitmaps), word == F.col("_word")).where(bit.bitwiseAND(F.col("_wanted")) != 0)
-    doubtful = bit.bitwiseAND(F.col("_doubtful")) != 0
-    resolved = _by_shuffle(candidates.where(doubtful), ids, key)
-    return candidates.where(~doubtful).unionByName(resolved).select(scan.columns)
+    size = F.octet_length("_bitmap.file_path") + 16 * F.size("_words")
+    chosen = F.col("_words")[F.col("_place.word")].bitwiseAND(F.col("_place.bit")) != 0
+    in_bitmap = (F.col("_place.bitmap") == F.col("_bitmap")) & chosen
+    return placed.join(join_side(bitmaps, size, allowance=_BROADCAST_ALLOWANCE), in_bitmap, "left_semi").drop("_place")

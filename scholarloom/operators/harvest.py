@@ -1,14 +1,14 @@
 """From landed responses to the records that they deliver.
 
 Bodies are by far the largest column, so the stop rule is worked out apart from them on a few narrow ones. Only the
-pages that count are then parsed; in a large harvest, nearly all of them in the task that reads them.
+pages that count are then parsed; in a large harvest, all of them in the task that reads them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import first_that_applies
-from scholarloom.operators.crawl import PAGE, accepted_pages, counted_pages, succeeded, unanswered
+from scholarloom.operators.crawl import HTTP_OK, PAGE, accepted_pages, counted_pages, succeeded, unanswered
 from scholarloom.operators.deliveries import pick_once
 from scholarloom.operators.partitioning import spread
 from scholarloom.sources import xml_pages
@@ -48,9 +48,19 @@ def accepted_responses(responses: DataFrame, pages: DataFrame | None = None) ->
 
 
 def pending_pages(accepted: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """The accepted pages that a store has neither taken records from nor set aside in this very attempt."""
-    unstored = accepted.join(stored.select(PAGE).distinct(), PAGE, "left_anti")
-    return unstored.join(quarantined.select("response_id"), "response_id", "left_anti")
+    """The accepted pages whose counted attempt a store has neither taken records from nor set aside."""
+    seen = stored.select("response_id").union(quarantined.select("response_id")).distinct()
+    return accepted.join(seen, "response_id", "left_anti")
+
+
+def overruled(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stored records whose page has been fetched again since, or whose search now ends before it.
+
+    The stored attempts take part in the stop rule, so the responses may be just the latest part of a crawl.
+    """
+    harvested, attempt = stored.dropna(subset="response_id"), [*PAGE, "response_id", "keyword", "status"]
+    attempts = responses.select(attempt).union(harvested.withColumn("status", F.lit(HTTP_OK)).select(attempt))
+    return harvested.join(accepted_pages(attempts), "response_id", "left_anti")
 
 
 def _one_row_per_record(pages: DataFrame) -> DataFrame:
@@ -78,3 +88,9 @@ def accepted_author_fields(responses: DataFrame) -> DataFrame:
     """The accepted pages' records, as just the article fields and ``authors``, and their unreadable pages."""
     parsed = xml_pages.parse_pages(accepted_responses(responses), xml_pages.RECORD_AUTHORS)
     return xml_pages.author_fields(_one_row_per_record(parsed))
+
+
+def accepted_article_fields(responses: DataFrame) -> DataFrame:
+    """The accepted pages' records, as the article fields and their three lists, and their unreadable pages."""
+    parsed = xml_pages.parse_pages(accepted_responses(responses), xml_pages.RECORD_ARTICLES)
+    return xml_pages.article_fields(_one_row_per_record(parsed))

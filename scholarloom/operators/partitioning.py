@@ -85,26 +85,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: S
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def join_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+def join_side(rows: DataFrame, extra_bytes: Column | int = 0, *, allowance: int = 1) -> DataFrame:
     """Write one side of a join to shared storage, and mark it for broadcast if it measures small enough.
 
     A larger one is joined by a shuffle. Being a plain scan by then, it lets adaptive execution split the partitions of
     frequent keys, which a side that ends in an aggregation does not. ``extra_bytes`` is what a row holds in strings
-    and lists.
+    and lists. ``allowance`` multiplies the usual size limit, where a broadcast would save very much.
     """
     written, size = materialise_and_measure(rows, rows=F.count("*"), extra=F.sum(F.lit(extra_bytes)))
-    return broadcast_if_small(written, size["rows"] or 0, size["extra"] or 0)
+    return broadcast_if_small(written, size["rows"] or 0, size["extra"] or 0, allowance)
 
 
-def broadcast_if_small(table: DataFrame, rows: int, extra_bytes: int = 0) -> DataFrame:
+def broadcast_if_small(table: DataFrame, rows: int, extra_bytes: int = 0, allowance: int = 1) -> DataFrame:
     """Mark a table of a known size for broadcast if that size allows it."""
-    return F.broadcast(table) if rows * _NARROW_ROW_BYTES + extra_bytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if rows * _NARROW_ROW_BYTES + extra_bytes <= allowance * MAX_BROADCAST_BYTES else table
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin rows out ahead of a shuffle: all whose ``key`` occurs in ``wanted`` pass, and few others.
 
-    Only the hash cells of the wanted keys are broadcast, so at most ``SIEVE_CELLS`` numbers however many keys there are.
+    Only the hash cells of the wanted keys are broadcast: at most ``SIEVE_CELLS`` numbers, however many keys there are.
     """
     cells = wanted.select(bucket([key], SIEVE_CELLS).alias("_cell")).distinct()
     return rows.join(F.broadcast(cells), bucket([key], SIEVE_CELLS) == F.col("_cell"), "left_semi")
@@ -114,8 +114,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 
     Spark applies a limit of up to 1,000 on ``row_number`` before the shuffle as well as after it, so each task sends
-    at most ``limit`` rows of a group, however large the group is.
+    at most ``limit`` rows of a group, however large the group is. A higher limit is first applied to salted parts.
     """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = Window.partitionBy(*keys, bucket(rows.columns, task_count(rows), "top")).orderBy(*order)
+        rows = rows.withColumn("place", F.row_number().over(part)).where(F.col("place") <= limit)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 

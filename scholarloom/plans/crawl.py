@@ -39,7 +39,8 @@ def queue_next_crawl(
         .withColumn("crawl_id", F.lit(last_crawl + 1).cast("bigint"))
     )
     listed = index_per_group(waiting, "crawl_id", ["last_harvested_at", "keyword"], "list_pos")
-    queued = listed.withColumns({"search_id": F.col("list_pos") + (last_search + 1), "queued_at": F.localtimestamp()})
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    queued = listed.withColumns({"search_id": F.col("list_pos") + (last_search + 1), "queued_at": now})
     work_list = Output(spark, output).table("keyword_searches", INPUTS["keyword_searches"])
     work_list.replace(searches.unionByName(queued, allowMissingColumns=True))
     return queued.select("search_id", "crawl_id", F.col("list_pos").cast("int"), "keyword", "last_harvested_at")

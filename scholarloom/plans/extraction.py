@@ -22,7 +22,7 @@ from scholarloom.operators.extraction import (
     set_aside,
     with_originals,
 )
-from scholarloom.operators.partitioning import spread, with_fresh_ids, with_totals
+from scholarloom.operators.partitioning import join_side, spread, with_totals
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.schemas import (
     ARTICLE_FIELDS,
@@ -42,11 +42,19 @@ _DATED_AUTHOR_ROW = f"doc_id bigint NOT NULL, stored_at timestamp_ntz, article_i
 _CURRENT_AUTHORS = """
     article_id string NOT NULL, stored_at timestamp_ntz, record_id bigint,
     persons array<struct<author_pos: int, author: string, affiliation: string>>"""
+_ENTRIES_PER_DOCUMENT = 2**16
 
 
-def author_table(output: Output) -> Table:
-    """The table of the documents' author rows; its quarantine holds whole documents."""
-    return output.table("author_rows", f"doc_id bigint NOT NULL, {AUTHOR_ROW}", QUARANTINED_DOCUMENT)
+def author_table(output: Output, name: str = "author_rows") -> Table:
+    """A table of the documents' author rows; its quarantine holds whole documents."""
+    return output.table(name, f"doc_id bigint NOT NULL, {AUTHOR_ROW}", QUARANTINED_DOCUMENT)
+
+
+def _entry_id() -> Column:
+    """``doc_id`` and ``author_pos`` as one number; a hash of the two in the rare case that they do not fit in one."""
+    first = F.try_multiply("doc_id", F.lit(_ENTRIES_PER_DOCUMENT))
+    place = F.when(F.col("author_pos") < _ENTRIES_PER_DOCUMENT, F.col("author_pos"))
+    return F.coalesce(first + place, F.xxhash64("doc_id", "author_pos"))
 
 
 def _extract_into(table: Table, documents: DataFrame, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -76,7 +84,7 @@ def build_author_entries(spark: SparkSession, source: str, output: str | None =
 
     The store holds an article once for each search that found it. All its copies get one ``paper_id``, the lowest
     ``doc_id`` among those with authors, so that a paper counts once; a document without an article id is a paper of
-    its own. Each entry also gets an id of its own, and the time at which its document was stored.
+    its own. Each entry also gets an id, which a rebuild does not change, and the time at which its document was stored.
     """
     tables, documents = Output(spark, output), spread(read_table(spark, source, "article_documents"))
     extracted = tables.table("dated_author_rows", _DATED_AUTHOR_ROW, QUARANTINED_DOCUMENT)
@@ -84,7 +92,7 @@ def build_author_entries(spark: SparkSession, source: str, output: str | None =
     article_id = F.col("article_id")
     paper = {"article_id": article_id, "lone_doc_id": F.when(unfilled(article_id), F.col("doc_id"))}
     papers = with_totals(rows.withColumns(paper), list(paper), salt_by=["doc_id"], paper_id=F.min("doc_id"))
-    entries = with_fresh_ids(papers, "entry_id", above=0).withColumnRenamed("stored_at", "extracted_at")
+    entries = papers.withColumn("entry_id", _entry_id()).withColumnRenamed("stored_at", "extracted_at")
     return tables.table("author_entries", INPUTS["author_entries"]).replace(entries).read()
 
 
@@ -106,8 +114,8 @@ def harvest_to_author_rows(spark: SparkSession, source: str, output: str | None
 def harvest_to_article_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Make the table of original titles and abstracts straight from landed responses."""
     table = Output(spark, output).table("harvested_article_rows", f"{RECORD_ORIGIN}, {ARTICLE_ROW}", QUARANTINED_PAGE)
-    documents = harvest.documents(harvest.accepted_responses(read_table(spark, source, "api_responses")))
-    return table.replace(article_rows(flat_documents(documents))).read()
+    records = harvest.accepted_article_fields(read_table(spark, source, "api_responses"))
+    return table.replace(article_rows(flat_records(records))).read()
 
 
 def complete_author_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -172,9 +180,10 @@ def strict_article_rows(spark: SparkSession, source: str) -> DataFrame:
 def refresh_author_rows(
     spark: SparkSession, source: str, output: str | None = None, *, since: str = "2024-05-01"
 ) -> DataFrame:
-    """Keep the author table current: merge in the records stored ``since`` a date, without a rebuild.
+    """Keep the author table current: merge in the editions that it lacks, without a rebuild.
 
-    A first run loads the earlier records beforehand. The table holds an article's authors as one list, so a newer
+    What it lacks is told by record ids and not by time, so a record counts however late it lands. A first run loads the
+    records stored before ``since`` and merges the rest. The table holds an article's authors as one list, so a newer
     edition inserts, replaces and deletes its author rows in one step, even if it has no authors at all.
     """
 
@@ -190,8 +199,9 @@ def refresh_author_rows(
     )
     newest = Latest(["article_id"], ["stored_at", "record_id"])
     table = Output(spark, output).table("current_authors", _CURRENT_AUTHORS, merge=newest)
-    is_new = F.col("stored_at") >= F.lit(since).cast("timestamp_ntz")
     if not table.exists():
-        table.replace(newest(editions.where(~is_new)))
-    table.append(newest(editions.where(is_new)))
+        table.replace(newest(editions.where(F.col("stored_at") < F.lit(since).cast("timestamp_ntz"))))
+    winners = newest(editions.drop("persons")).select("record_id")
+    lacking = join_side(winners.join(table.unmerged().select("record_id"), "record_id", "left_anti"))
+    table.append(editions.join(lacking, "record_id", "left_semi"))
     return table.read().select("*", F.inline("persons")).select("article_id", "author_pos", "record_id", *PERSON)

@@ -23,10 +23,10 @@ def load_model(spark: SparkSession, folder: str) -> ClusterModel:
     return ClusterModel.from_tables(*read_model_tables(spark, folder))
 
 
-def scored_table(output: Output) -> Table:
-    """The table of scored author entries; its quarantine holds the entries with a null field."""
+def scored_table(output: Output, name: str = "scored_entries") -> Table:
+    """A table of scored author entries; its quarantine holds the entries with a null field."""
     scored = "entry_id bigint, extracted_at timestamp_ntz, x double, y double, z double, centre_id bigint NOT NULL"
-    return output.table("scored_entries", f"{scored}, distance double", f"{INPUTS['author_entries']}, reason string")
+    return output.table(name, f"{scored}, distance double", f"{INPUTS['author_entries']}, reason string")
 
 
 def score_or_set_aside(entries: DataFrame, model: ClusterModel) -> DataFrame:

@@ -18,7 +18,13 @@ from scholarloom.operators.extraction import (
     uniform_records,
 )
 from scholarloom.operators.partitioning import split_count, spread, with_fresh_ids
-from scholarloom.sources.inputs import fingerprint, read_exported_documents, read_table
+from scholarloom.sources.inputs import (
+    fingerprint,
+    read_exported_documents,
+    read_table,
+    withdrawn_documents,
+    without_withdrawn,
+)
 from scholarloom.sources.schemas import (
     INPUTS,
     QUARANTINED_DOCUMENT,
@@ -43,7 +49,7 @@ def _highest(store: Table, id_column: str) -> int:
 def _append_new_pages(
     store: Table, id_column: str, responses: DataFrame, parse: Callable[[DataFrame], DataFrame], label: str = ""
 ) -> Table:
-    """Append, in one commit, the records of the accepted pages that the store has not seen."""
+    """Append, in one commit, the records of the accepted responses that the store has not seen."""
     pages, highest_id = accepted_pages(responses), _highest(store, id_column)
     if store.exists():
         pages = harvest.pending_pages(pages, store.read(), store.quarantined())
@@ -52,36 +58,45 @@ def _append_new_pages(
 
 
 def _document_store(output: Output) -> Table:
-    schema = f"{INPUTS['article_documents']}, article_id string, {RECORD_ORIGIN}"
+    schema = f"{INPUTS['article_documents']}, article_id string, response_id bigint, {RECORD_ORIGIN}"
     return output.table("article_documents", schema, QUARANTINED_PAGE)
 
 
 def _without_origin(rows: DataFrame) -> DataFrame:
     """Rows that enter a store from elsewhere than a page."""
-    return rows.withColumns(dict.fromkeys([*PAGE, "record_pos"], F.lit(None)))
+    return rows.withColumns(dict.fromkeys(["response_id", *PAGE, "record_pos"], F.lit(None)))
+
 
+def store_documents(responses: DataFrame, output: Output, label: str = "") -> DataFrame:
+    """Bring the document store up to date with the responses, unless a commit with this label already did.
 
-def store_documents(responses: DataFrame, output: Output, label: str = "") -> Table:
-    """Bring the document store up to date with the responses, unless a commit with this label already did."""
+    Returns the documents that count now.
+    """
     store = _document_store(output)
-    return store if store.has(label) else _append_new_pages(store, "doc_id", responses, harvest.documents, label)
+    if not store.has(label):
+        if store.exists():
+            withdrawn_documents(output.spark, output.folder).replace(harvest.overruled(store.read(), responses))
+        _append_new_pages(store, "doc_id", responses, harvest.documents, label)
+    return without_withdrawn(store.read(), output.folder)
 
 
 def harvest_to_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append every record of the accepted pages to the document store, whole and as JSON.
 
-    An article that two searches find is stored twice, but a page is stored once however often the job runs. The
-    output folder can be the input of the jobs that read ``article_documents``.
+    An article that two searches find is stored twice, but a response is stored once however often the job runs. If a
+    page is fetched again, with any outcome, the documents that this overrules are withdrawn, so a rerun ends as a fresh
+    run would. The output folder can be the input of the jobs that read ``article_documents``.
     """
-    store = store_documents(read_table(spark, source, "api_responses"), Output(spark, output))
-    return store.read().select("search_id", "page", "record_pos", "keyword", "article_id", "doc")
+    documents = store_documents(read_table(spark, source, "api_responses"), Output(spark, output))
+    return documents.select("search_id", "page", "record_pos", "keyword", "article_id", "doc")
 
 
 def import_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append a folder of JSON-lines files, such as a document database's export, to the document store.
 
     Lines are stored unchanged, even unreadable ones, which the extractions will set aside. The same folder is imported
-    only once, as long as none of its files changes. The result is the documents that came from it.
+    only once, as long as none of its files changes. The result is the documents that came from it, until the
+    store is compacted.
     """
     store, label = _document_store(Output(spark, output)), f"import_{fingerprint(spark, source)}"
     if not store.has(label):
@@ -92,8 +107,11 @@ def import_documents(spark: SparkSession, source: str, output: str | None = None
 
 
 def append_harvest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Append a harvest to a copy of the typed store without merging, and account for the growth per keyword."""
-    schema = f"{INPUTS['article_records']}, {RECORD_ORIGIN}"
+    """Append a harvest to a copy of the typed store without merging, and account for the growth per keyword.
+
+    Stored rows are never touched, so a page that is fetched again after a run adds its records a second time.
+    """
+    schema = f"{INPUTS['article_records']}, response_id bigint, {RECORD_ORIGIN}"
     store = Output(spark, output).table("article_records", schema, QUARANTINED_PAGE)
     if not store.exists():
         store.replace(_without_origin(read_table(spark, source, "article_records")))

@@ -13,8 +13,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A task writes a table's rows and its quarantine at once, and with a writer for each it need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # JSON allows a key to repeat; without this such a document is quarantined as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams remember every response id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

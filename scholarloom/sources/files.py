@@ -1,12 +1,12 @@
 """The little file-system access that the library needs, through Hadoop so that it works wherever Spark can write."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location as its path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
@@ -21,7 +21,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    (system, path), (_, new_path) = resolve(spark, location), resolve(spark, new_location)
+    if not system.rename(path, new_path):
+        raise OSError(f"cannot rename {location} to {new_location}")
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a scan has listed, empty ones too. They enter neither Python nor the plan."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark.sparkContext._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths.rdd(), as_strings).toDF(), spark).toDF("path")
+
+
+def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small new file; fails if it exists."""
     system, path = resolve(spark, location)
     stream = system.create(path, False)

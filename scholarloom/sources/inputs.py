@@ -13,15 +13,34 @@ from scholarloom.sources.schemas import INPUTS, MODEL_TABLES, TEXT_FIELDS
 from scholarloom.sources.tables import Table
 
 
-def read_table(spark: SparkSession, source: str, name: str, *, required: bool = True) -> DataFrame:
-    """The table's rows. A missing table is an error if it is ``required``, and otherwise empty."""
+def locate(spark: SparkSession, source: str, name: str, *, required: bool = True) -> Table | str:
+    """The table that a job wrote, or else the path of the plain one. If neither exists: an error, or an empty table."""
     table, plain = Table(spark, f"{source}/{name}", INPUTS[name]), f"{source}/{name}.parquet"
     if not table.exists():
         if files.exists(spark, plain):
-            return spark.read.schema(INPUTS[name]).parquet(plain)
+            return plain
         if required:
             raise FileNotFoundError(f"{source} holds neither {name}.parquet nor a finished table {name}")
-    return table.read()
+    return table
+
+
+def read_table(spark: SparkSession, source: str, name: str, *, required: bool = True) -> DataFrame:
+    """The table's rows. A missing table is an error if it is ``required``, and otherwise empty."""
+    found = locate(spark, source, name, required=required)
+    if isinstance(found, str):
+        return spark.read.schema(INPUTS[name]).parquet(found)
+    return without_withdrawn(found.read(), source) if name == "article_documents" else found.read()
+
+
+def withdrawn_documents(spark: SparkSession, folder: str) -> Table:
+    """The ids of a folder's stored documents whose response a later attempt has overruled."""
+    return Table(spark, f"{folder}/withdrawn_documents", "doc_id bigint")
+
+
+def without_withdrawn(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``doc_id`` the folder's document store has not withdrawn."""
+    withdrawn = withdrawn_documents(rows.sparkSession, folder)
+    return rows.join(withdrawn.read(), "doc_id", "left_anti") if withdrawn.exists() else rows
 
 
 def read_model_tables(spark: SparkSession, folder: str) -> list[DataFrame]:

@@ -43,7 +43,12 @@ _END_MARK = "end of stored document"
 
 
 def parse_documents(documents: DataFrame, *, numbers_as_text: bool = True) -> DataFrame:
-    """Parse each row's ``doc`` into ``json``, and add whether it is ``readable``: one valid JSON object."""
+    """Parse each row's ``doc`` into ``json``, and add whether it is ``readable``: one valid JSON object.
+
+    JSON allows a key to repeat, and the last one counts. Spark's parser takes that from a setting of the session and
+    not from an option, so this turns the setting on.
+    """
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("doc")
     if numbers_as_text:
         text = F.when(text.rlike(_ANY_NUMBER_VALUE), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)

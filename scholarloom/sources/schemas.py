@@ -5,6 +5,7 @@ ARTICLE_FIELDS = (*JOURNAL_FIELDS, "article_categories")
 PERSON = ("author", "affiliation")
 TEXT_FIELDS = (*ARTICLE_FIELDS, *PERSON)
 AXES = ("x", "y", "z")
+VECTOR_SIZE = 128
 
 TAGGED_TEXTS = "array<struct<lang: string, text: string>>"
 RECORD = f"""
@@ -28,6 +29,7 @@ INPUTS = {
         entry_id bigint, paper_id bigint, extracted_at timestamp_ntz, journal_name string, publisher_name string,
         pub_year string, article_categories string, author string, affiliation string""",
     "author_points": "point_id bigint, pca_features array<double>",
+    "arriving_points": "point_id bigint, arrived_at timestamp_ntz, pca_features array<double>",
     "token_vectors": "field_name string, token string, embedding array<float>",
     "saved_axes": "axis_id bigint, loadings array<double>",
     "saved_centres": "centre_id bigint, centre array<double>",
@@ -35,7 +37,7 @@ INPUTS = {
 # The parts of a model, in the order in which a training run writes them.
 MODEL_TABLES = ("token_vectors", "saved_axes", "saved_centres")
 
-# Harvested rows say which page they came from, which is also how a rerun knows the pages that it already has.
+# Harvested rows say which page they came from.
 RECORD_ORIGIN = "search_id bigint, page int, record_pos int"
 SCATTER = "kind string, x double, y double, centre_id bigint"
 AUTHOR_ROW = """

@@ -1,24 +1,28 @@
 """Output tables that a failed or repeated job cannot damage.
 
-A table is a folder of numbered commits, each the plain Parquet output of one Spark write. A commit counts once Spark
-has marked it with ``_SUCCESS``. Readers see the latest ``full`` commit and the ``part`` commits after it, so nothing
-is ever overwritten or deleted::
+A table is a folder of numbered commits, each the plain Parquet output of one Spark write, which gets its name only when
+it is complete. Readers see the latest ``full`` commit, or ``fold`` of earlier ones, and the ``part`` commits after it,
+so nothing is ever overwritten or deleted::
 
     author_rows/00000001-full-/outcome=accepted/part-*.parquet
     author_rows/00000001-full-/outcome=quarantined/part-*.parquet
     author_rows/00000002-part-batch7/...
 
-A table takes one writer at a time.
+Empty files in ``_numbers`` and ``_labels`` lead from a number or a label to its commit, so that an append never lists
+the table, however old it is. A table takes one writer at a time.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from scholarloom.sources import files
@@ -29,8 +33,9 @@ log = logging.getLogger(__name__)
 # A merging table is folded into one commit when readers would have to combine more than this many.
 MAX_UNMERGED_COMMITS = 32
 
-_COMMIT_NAME = re.compile(r"(\d{8})-(full|part)-([\w-]*)")
+_COMMIT_NAME = re.compile(r"(\d{8})-(full|fold|part)-([\w-]*)")
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
+_FOLDED = "folded"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -77,11 +82,15 @@ class Table:
         return self
 
     def compact(self) -> Self:
-        """Rewrite the table as one commit with the same content."""
+        """Rewrite the table as one commit with the same content. The labels outlive the commits that it replaces."""
         rows = self.read()
         if self.quarantine:
             rows = rows.unionByName(self.quarantined(), allowMissingColumns=True)
-        return self.replace(rows)
+        for commit in self._live():
+            if commit.label and not self._was_folded(commit.label):
+                files.write_text(self.spark, f"{self.path}/_labels/{commit.label}/{_FOLDED}")
+        self._write(rows, "fold", "")
+        return self
 
     def read(self, label: str | None = None) -> DataFrame:
         """The table's rows, or only those of the latest commit with the given label."""
@@ -99,44 +108,91 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        return list(filter(self._is_finished, self._attempts()))
+        return list(filter(self._is_finished, self._attempts()))[::-1]
 
     def latest(self) -> Commit | None:
         """The last finished commit."""
-        return next(filter(self._is_finished, reversed(self._attempts())), None)
+        return next(filter(self._is_finished, self._attempts()), None)
 
     def exists(self) -> bool:
         return self.latest() is not None
 
     def has(self, label: str) -> bool:
         """Whether a finished commit carries this label. The empty label marks none."""
-        return bool(label and self._labelled(label))
+        return bool(label and (self._labelled(label) or self._was_folded(label)))
 
     def expired(self) -> list[str]:
         """Folders that new readers no longer need, for the operator's own retention to remove."""
-        live = self._live()
-        return [c.folder for c in self._attempts() if live and c.number < live[-1].number and c not in live]
+        live = {commit.number for commit in self._live()}
+        passed = (c for c in self._attempts() if c.number < max(live, default=0) and c.number not in live)
+        folders = (folder for commit in passed for folder in (commit.folder, self._draft(commit.number)))
+        return sorted(folder for folder in folders if files.exists(self.spark, folder))
+
+    def follow(self, reader: DataStreamReader, state: str) -> DataFrame:
+        """The table's rows as a stream: its present content, and then whatever is appended.
+
+        The folder ``state`` remembers the commit that the stream began with. A stream cannot take rows back, so a later
+        replacement ends it with an error. Expired commits must stay until every stream has read them.
+        """
+        if not files.names_in(self.spark, state):
+            files.write_text(self.spark, f"{state}/{self._live()[0].number}")
+        first = int(files.names_in(self.spark, state)[0])
+        unfinished = (attempt for attempt in self._attempts() if not self._is_finished(attempt))
+        damaged = [attempt.number for attempt in unfinished if files.exists(self.spark, attempt.folder)]
+
+        place = rf"/{_COMMIT_NAME.pattern}/(?:outcome={_ACCEPTED}/)?[^/]+$"
+        number, kind = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
+        number = number.cast("int")
+        wanted = (
+            F.when((number <= first) | number.isin(damaged), number == first)
+            .when(kind == "full", F.raise_error(f"{self.path} was rebuilt; stream it again, to a new output"))
+            .otherwise(kind == "part")
+        )
+        accepted_files = f"{self.path}/[0-9]*/{{outcome={_ACCEPTED}/part-*,part-*}}"
+        return reader.schema(self.schema).parquet(accepted_files).where(wanted)
 
     def report(self, counts: dict[str, int]) -> None:
         """Log a job's counts and keep them as ``_report.json`` in the latest commit."""
         log.info("%s: %s", self.path, counts)
         files.write_text(self.spark, f"{self.latest().folder}/_report.json", json.dumps(counts))
 
-    def _attempts(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, files.names_in(self.spark, self.path)))
+    def _attempt_count(self) -> int:
+        """Attempts are numbered without gaps, so doubling and bisection find the last one."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/_numbers/{number}")
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1
+
+    def _attempts(self) -> Iterator[Commit]:
+        """Newest first, and looked up only as far as they are asked for."""
+        for number in range(self._attempt_count(), 0, -1):
+            yield from self._noted_in(f"_numbers/{number}")
+
+    def _noted_in(self, index: str) -> list[Commit]:
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, files.names_in(self.spark, f"{self.path}/{index}")))
         return [Commit(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
 
+    def _draft(self, number: int) -> str:
+        return f"{self.path}/_drafts/{number}"
+
     def _is_finished(self, attempt: Commit) -> bool:
         return files.exists(self.spark, f"{attempt.folder}/_SUCCESS")
 
     def _labelled(self, label: str) -> list[Commit]:
-        return [attempt for attempt in self._attempts() if attempt.label == label and self._is_finished(attempt)]
+        return list(filter(self._is_finished, self._noted_in(f"_labels/{label}")))
+
+    def _was_folded(self, label: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/_labels/{label}/{_FOLDED}")
 
     def _live(self) -> list[Commit]:
         live = []
-        for commit in filter(self._is_finished, reversed(self._attempts())):
+        for commit in filter(self._is_finished, self._attempts()):
             live.append(commit)
-            if commit.kind == "full":
+            if commit.kind != "part":
                 break
         return live[::-1]
 
@@ -150,11 +206,15 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        name = f"{max((commit.number for commit in self._attempts()), default=0) + 1:08d}-{kind}-{label}"
+        number = self._attempt_count() + 1
+        name = f"{number:08d}-{kind}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, hyphens and underscores: {label!r}")
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}")
+        files.write_text(self.spark, f"{self.path}/_numbers/{number}/{name}")
+        if label:
+            files.write_text(self.spark, f"{self.path}/_labels/{label}/{name}")
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._draft(number))
+        files.rename(self.spark, self._draft(number), f"{self.path}/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         kept = _conformed(self.schema)

@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+# No article comes near this depth of nesting, and the readers of JSON refuse one not much greater.
+MAX_DEPTH = 400
 _CONVERTED = pa.struct(
     {"reason": pa.string(), "records": pa.list_(pa.struct({"article_id": pa.string(), "doc": pa.string()}))}
 )
 _to_json = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
 
 
-def _content(element: ElementTree.Element) -> dict | str | None:
+def _content(element: ElementTree.Element, depth: int = 0) -> dict | str | None:
     """Attributes become ``@name`` keys, repeated children a list, and text beside either goes under ``#text``."""
+    if depth > MAX_DEPTH:
+        raise RecursionError(f"a record is nested more than {MAX_DEPTH} deep")
     text, attributes = element.text or "", element.items()
     if not attributes and not len(element):
         return text.strip() or None
     members = {f"@{name}": value for name, value in attributes}
     for child in element:
-        tag, content = child.tag, _content(child)
+        tag, content = child.tag, _content(child, depth + 1)
         text += child.tail or ""
         if tag not in members:
             members[tag] = content
@@ -57,7 +61,10 @@ def _convert(body: str | None) -> dict:
     output = root.find("outputData") if root.tag == "MetaData" else None
     if output is None:
         return {"reason": "no_output"}
-    return {"records": [_document(record) for record in output.findall("record")]}
+    try:
+        return {"records": [_document(record) for record in output.findall("record")]}
+    except RecursionError:
+        return {"reason": "too_deep"}
 
 
 def _convert_batch(bodies: pa.Array) -> pa.Array:

@@ -5,51 +5,92 @@ record than it needs.
 """
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import aliased, first_that_applies
 from scholarloom.functions.text import or_null, stripped, unfilled
-from scholarloom.sources.local import local_frame
+from scholarloom.sources.files import listed_paths
 
 # The schemas that a record can be read with. An entry's text is a list because a comment cuts it into pieces.
 _JOURNAL = "journalInfo: struct<`journal-name`: string, `publisher-name`: string, `pub-year`: string, volume: string>"
-_TAGGED = "array<struct<_lang: string, _VALUE: array<string>>>"
+_TAGGED = "array<struct<`@lang`: string, `#text`: array<string>>>"
+_TEXTS = f"`title-group`: struct<`article-title`: {_TAGGED}>, `abstract-group`: struct<abstract: {_TAGGED}>"
+# ``from_xml`` sees only the attributes that its schema names. This one is given to the authors, and their groups, that
+# have any attribute at all.
+_ATTRIBUTED = "has-attributes"
 RECORD_COUNT_ONLY = "struct<_unread: string>"
 RECORD_AUTHORS = f"""struct<
     {_JOURNAL},
     articleInfo: struct<
         `article-categories`: string,
-        `author-group`: struct<author: array<struct<_VALUE: array<string>>>>>>"""
+        `author-group`: struct<author: array<struct<`#text`: array<string>>>>>>"""
+RECORD_ARTICLES = f"""struct<
+    {_JOURNAL},
+    articleInfo: struct<
+        `article-categories`: string,
+        {_TEXTS},
+        `author-group`: struct<
+            `@{_ATTRIBUTED}`: string,
+            author: array<struct<`@{_ATTRIBUTED}`: string, `#text`: array<string>>>,
+            xs_any: array<string>>>>"""
 WHOLE_RECORD = f"""struct<
     {_JOURNAL},
     articleInfo: struct<
-        `_article-id`: string,
+        `@article-id`: string,
         `article-categories`: string,
-        `title-group`: struct<`article-title`: {_TAGGED}>,
-        `author-group`: struct<author: array<struct<_english: string, _VALUE: array<string>>>>,
-        `abstract-group`: struct<abstract: {_TAGGED}>,
+        {_TEXTS},
+        `author-group`: struct<author: array<struct<`@english`: string, `#text`: array<string>>>>,
         `citation-count`: string>>"""
 
-_PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+_PARSER_OPTIONS = {
+    "attributePrefix": "@",
+    "valueTag": "#text",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 # What may precede the root element: a byte order mark, the declaration, comments and a document type.
 _PROLOG = r"(?s)\A\x{FEFF}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
+_NOT_MARKUP = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
+_ATTRIBUTE = r"""[^\s=<>/]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
+_NAME_IN_SCHEMA = re.compile(r"(?<![\w#-])(@?)([A-Za-z][A-Za-z-]*)`?:")
 _FILES_PER_TASK = 256
 
 
+def _inserted(body: Column, after: str, text: str) -> Column:
+    """The body with a text put into every tag that goes on, from its ``<``, as the pattern ``after`` says."""
+    return F.regexp_replace(body, rf"(?s)\G(?:[^<]++|<(?![!?]|{after})|{_NOT_MARKUP}|<!)*+<(?:{after})", f"$0{text}")
+
+
+def _spelt_exactly(body: Column, schema: str) -> Column:
+    """``from_xml`` matches names in any case, which XML does not. Rename what differs from the schema in case alone."""
+
+    def misspelt(prefix: str, end: str) -> str:
+        names = "|".join(sorted({name for mark, name in _NAME_IN_SCHEMA.findall(schema) if mark == prefix}))
+        return f"(?!(?:{names}){end})(?=(?i:{names}){end})"
+
+    element, attribute = misspelt("", r"[\s/>]"), misspelt("@", r"[\s=]")
+    in_attribute = rf"|[^\s<>/]++(?:\s++{_ATTRIBUTE})*?\s++{attribute}" if "@" in schema else ""
+    return _inserted(body, f"/?+{element}{in_attribute}", "_")
+
+
 def _from_xml(body: Column, record: str) -> Column:
     """The parse of a body, with its root put inside one more element.
 
     ``from_xml`` neither looks at the name of the root nor reads past its end. The extra element brings both into
-    view: other roots land in the wildcard column ``xs_any`` and stray text in ``_VALUE``.
+    view: other roots land in the wildcard column ``xs_any`` and stray text in ``#text``.
     """
+    schema = f"""struct<
+        MetaData: array<struct<outputData: struct<result: struct<total: string>, record: array<{record}>>>>,
+        xs_any: array<string>, `#text`: string, _corrupt_record: string>"""
     prolog = F.regexp_extract(F.substring_index(body, "<MetaData", 1), _PROLOG, 0)
     opened = F.overlay(body.cast("binary"), F.lit(b"<landed-page>"), F.octet_length(prolog) + 1, 0)
-    schema = f"""
-        MetaData array<struct<outputData: struct<result: struct<total: string>, record: array<{record}>>>>,
-        xs_any array<string>, _VALUE string, _corrupt_record string"""
-    return F.from_xml(F.concat(opened.cast("string"), F.lit("</landed-page>")), schema, _PARSER_OPTIONS)
+    page = _spelt_exactly(F.concat(opened.cast("string"), F.lit("</landed-page>")), schema)
+    if _ATTRIBUTED in record:
+        page = _inserted(page, r"author(?:-group)?(?=\s++[^/>])", f' {_ATTRIBUTED}=""')
+    return F.from_xml(page, schema, _PARSER_OPTIONS)
 
 
 def _length(elements: Column) -> Column:
@@ -66,12 +107,10 @@ def parse_pages(pages: DataFrame, record: str = WHOLE_RECORD) -> DataFrame:
     body, xml = F.col("body"), F.col("xml")
     roots = _length(xml["MetaData"]) + _length(xml["xs_any"])
     output = F.get(xml["MetaData"], 0)["outputData"]
-    # ``from_xml`` matches names in any case, which XML does not.
-    spelt_exactly = body.contains("<MetaData") & body.contains("<outputData")
     reason = first_that_applies(
         empty_body=unfilled(body),
-        malformed=xml["_corrupt_record"].isNotNull() | xml["_VALUE"].isNotNull() | (roots != 1),
-        no_output=output.isNull() | ~spelt_exactly,
+        malformed=xml["_corrupt_record"].isNotNull() | xml["#text"].isNotNull() | (roots != 1),
+        no_output=output.isNull(),
     )
     readable, total = F.col("reason").isNull(), stripped(output["result"]["total"])
     return (
@@ -100,12 +139,12 @@ def _journal_fields(journal: Column) -> dict[str, Column]:
 
 
 def _entry_text(entry: Column) -> Column:
-    return F.array_join(entry["_VALUE"], "")
+    return F.array_join(entry["#text"], "")
 
 
 def _typed_group(group: Column, element: str, attribute: str) -> Column:
     def typed_entry(entry: Column) -> Column:
-        return F.struct(entry[f"_{attribute}"].alias(attribute), or_null(stripped(_entry_text(entry))).alias("text"))
+        return F.struct(entry[f"@{attribute}"].alias(attribute), or_null(stripped(_entry_text(entry))).alias("text"))
 
     return _present(group, {element.replace("-", "_"): F.transform(group[element], typed_entry)})
 
@@ -118,7 +157,7 @@ def typed_records(rows: DataFrame) -> DataFrame:
     journal, article = F.col("record.journalInfo"), F.col("record.articleInfo")
     journal_fields = _journal_fields(journal) | {"volume": stripped(journal["volume"])}
     article_fields = {
-        "article_id": article["_article-id"],
+        "article_id": article["@article-id"],
         "article_categories": stripped(article["article-categories"]),
         "title_group": _typed_group(article["title-group"], "article-title", "lang"),
         "author_group": _typed_group(article["author-group"], "author", "english"),
@@ -139,16 +178,34 @@ def author_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns(fields).drop("record")
 
 
+def article_fields(rows: DataFrame) -> DataFrame:
+    """Turn a ``record`` read as :data:`RECORD_ARTICLES` into the article fields, as stored, and its three lists.
+
+    An author with neither text nor attribute is null. ``has_author_group`` asks for a child or an attribute.
+    """
+    article = F.col("record.articleInfo")
+    group, attributed = article["author-group"], f"@{_ATTRIBUTED}"
+    authors = F.transform(group["author"], lambda own: F.coalesce(or_null(stripped(_entry_text(own))), own[attributed]))
+    fields = _journal_fields(F.col("record.journalInfo")) | {
+        "article_categories": stripped(article["article-categories"]),
+        "titles": _typed_group(article["title-group"], "article-title", "lang")["article_title"],
+        "abstracts": _typed_group(article["abstract-group"], "abstract", "lang")["abstract"],
+        "authors": F.coalesce(authors, F.array()),
+        "has_author_group": group[attributed].isNotNull() | (_length(group["author"]) + _length(group["xs_any"]) > 0),
+    }
+    return rows.withColumns(fields).drop("record")
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file ``<response_id>.xml`` in a folder, with ``file``, ``body`` and ``response_id``."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
-    paths = scan.inputFiles()
+    paths = listed_paths(scan)
     # Spark plans a task for every few small files, and each task would write files of its own.
-    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(len(paths) / _FILES_PER_TASK))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(paths.count() / _FILES_PER_TASK))
     # A file that is not UTF-8 is not well-formed, and a lone ampersand keeps it so.
     body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("&"))
     filled = scan.coalesce(tasks).select(F.col("_metadata.file_name").alias("file"), body.alias("body"))
     # A scan passes over files of no length, but they have to be reported like any other bad file.
-    listed = local_frame(spark, "path string", paths).select(F.substring_index("path", "/", -1).alias("file"))
+    listed = paths.select(F.substring_index("path", "/", -1).alias("file"))
     empty = listed.join(filled.select("file"), "file", "left_anti").withColumn("body", F.lit(""))
     return filled.union(empty).withColumn("response_id", F.substring_index("file", ".", 1).try_cast("bigint"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from scholarloom.plans import extraction, store
+from scholarloom.plans import extraction, store, training
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.schemas import QUARANTINED_PAGE
 from scholarloom.sources.tables import Table
@@ -136,6 +136,33 @@ def test_rerun_stores_only_the_pages_that_are_new(spark, source, output):
     assert len(set(authors)) == 3
 
 
+def test_a_rerun_after_retries_ends_as_a_fresh_run_would(spark, source, output):
+    def page(response_id: int, number: int, *names: str) -> dict:
+        records = (record_xml(name, authors=f"<author>{name}(North)</author>") for name in names)
+        return response(response_id, page_xml(*records), page=number)
+
+    add_rows(source, "article_records", [])
+    steps = [
+        ([page(1, 1, "OLD"), page(2, 2, "P2"), page(3, 3, "P3")], ["OLD", "P2", "P3"]),
+        ([page(4, 1, "NEW1", "NEW2"), response(5, page=2, status=500)], ["NEW1", "NEW2"]),
+        ([page(6, 2)], ["NEW1", "NEW2", "P3"]),
+    ]
+    for landed, names in steps:
+        add_rows(source, "api_responses", landed)
+        expected = [(name,) for name in names]
+        assert tuples_of(store.harvest_to_store(spark, source, output), "article_id") == expected
+        assert tuples_of(extraction.extract_author_rows(spark, output), "author") == expected
+        assert tuples_of(training.harvest_to_author_clusters(spark, source, f"{output}/all"), "author") == expected
+        store.append_harvest(spark, source, output)
+        assert set(expected) <= set(tuples_of(read_table(spark, output, "article_records"), "article_info.article_id"))
+
+
+def test_a_later_crawl_from_another_folder_withdraws_nothing(spark, source, output):
+    for crawl in (1, 2):
+        add_rows(f"{source}/{crawl}", "api_responses", [response(crawl, page_xml(record_xml()), search_id=crawl)])
+        assert store.harvest_to_store(spark, f"{source}/{crawl}", output).count() == crawl
+
+
 def test_appending_a_harvest_twice_adds_it_once(spark, source, output):
     add_rows(source, "article_records", [record(7, "A"), record(2**62, None, keyword=None)])
     pages = [response(1, page_xml(record_xml("A"), record_xml("B"))), response(2, "", page=2)]

@@ -1,17 +1,17 @@
 """What holds for all jobs: the command line, empty input, chaining, and the shape of their plans."""
 
 import re
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from scholarloom import cli
 from scholarloom.operators import harvest
-from scholarloom.operators.extraction import article_rows, author_rows, flat_documents
+from scholarloom.operators.extraction import article_rows, author_rows, flat_documents, flat_records
 from scholarloom.plans import crawl, extraction, features, points, scoring, store, training
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.tables import Table
-from tests.builders import page_xml, record, record_xml, response
+from tests.builders import document, page_xml, record, record_xml, response
 from tests.support import add_rows, final_plan, tuples_of
 
 # Jobs that report fixed rows, such as one per field or centre, whatever their input.
@@ -24,6 +24,7 @@ ROWS_WITHOUT_INPUT = {
     "refine_saved_centres": 4,
     "scatter_points": 4,
     "stream_online_centres": 4,
+    "stream_drifting_centres": 4,
 }
 
 
@@ -47,6 +48,8 @@ def test_jobs_chain_in_one_folder_from_keywords_to_a_plot(spark, source, tmp_pat
     keywords.write_text("tide\n\n sea level \ntide\n")
     queued = crawl.queue_next_crawl(spark, source, source, keywords=str(keywords))
     assert tuples_of(queued, "search_id", "keyword") == [(1, "sea level"), (2, "tide")]
+    queued_at = read_table(spark, source, "keyword_searches").first().queued_at
+    assert abs(datetime.now(UTC) - queued_at.replace(tzinfo=UTC)) < timedelta(minutes=10)
     assert tuples_of(crawl.request_plan(spark, source, source), "search_id", "page") == [(1, 1), (2, 1)]
 
     found = [record_xml(f"A{at % 5}", f"Journal {at % 5}", f"<author>Ann(Place {at % 5})</author>") for at in range(6)]
@@ -73,6 +76,32 @@ def test_a_newer_edition_replaces_all_author_rows(spark, source, output):
         assert tuples_of(refreshed) == [("new", 0, 6, "G", "u"), ("shrinks", 0, 4, "F", "v"), ("stays", 1, 3, "E", "w")]
 
 
+def test_records_that_land_late_reach_the_refreshed_table(spark, source, output):
+    add_rows(source, "article_records", [record(5, "revised", "A(x)"), record(6, "current", "B(y)")])
+    extraction.refresh_author_rows(spark, source, output)
+    april, march = {"stored_at": datetime(2024, 4, 28)}, {"stored_at": datetime(2024, 3, 1)}
+    late = [record(1, "revised", "C(z)", **april), record(2, "new", "D(w)", **april)]
+    add_rows(source, "article_records", [*late, record(3, "current", "E(v)", **march)])
+    rerun = extraction.refresh_author_rows(spark, source, output)
+    assert tuples_of(rerun, "author") == [("B",), ("C",), ("D",)]
+    assert tuples_of(rerun) == tuples_of(extraction.refresh_author_rows(spark, source))
+
+
+def test_entry_ids_survive_a_rebuild(spark, source):
+    content = {"articleInfo": {"author-group": {"author": ["A(x)", "B(y)"]}}}
+    add_rows(source, "article_documents", [document(doc_id, content) for doc_id in (5, 2**62)])
+    before = tuples_of(extraction.build_author_entries(spark, source))
+    add_rows(source, "article_documents", [document(doc_id, content) for doc_id in (-1, 0, 1)])
+    after = tuples_of(extraction.build_author_entries(spark, source))
+    assert set(before) < set(after) and len({row[0] for row in after}) == 10
+
+
+def test_the_last_of_a_repeated_key_counts_in_any_session(spark, source):
+    twice = '{"articleInfo": {"author-group": {"author": "A", "author": "B"}}}'
+    add_rows(source, "article_documents", [document(1, twice)])
+    assert tuples_of(extraction.extract_author_rows(spark.newSession(), source), "author") == [("B",)]
+
+
 def scanned_columns(result) -> str:
     plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
     return " ".join(re.findall("ReadSchema: .*", plan))
@@ -90,6 +119,8 @@ def test_each_body_and_document_is_parsed_once(spark, tiny, as_if_large):
 
     responses = read_table(spark, tiny, "api_responses")
     assert calls("XmlToStructs", harvest.accepted_author_fields(responses)) == 1
+    articles = article_rows(flat_records(harvest.accepted_article_fields(responses)))
+    assert (calls("XmlToStructs", articles), calls("Python", articles)) == (1, 0)
     assert calls("XmlToStructs", harvest.typed_records(harvest.accepted_responses(responses))) == 1
     assert calls("XmlToStructs", crawl.harvest_completeness(spark, tiny)) == 1
     documents = flat_documents(read_table(spark, tiny, "article_documents"))

@@ -49,6 +49,25 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert "row_number(), 2, Partial" in final_plan(top)
 
 
+def test_a_limit_too_high_for_that_is_applied_to_salted_parts_first(spark):
+    rows = spark.range(4 * ROWS).selectExpr("id", "0 AS key")
+    top = partitioning.top_per_group(rows, ["key"], ["id"], 2000)
+    assert tuples_of(top, "id", "place") == [(at, at + 1) for at in range(2000)]
+    assert final_plan(top).count("Window [") == 2
+
+
+def test_only_a_side_of_a_measured_small_size_is_broadcast(skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 100_000)
+    sides = [partitioning.join_side(skewed.select("key").distinct(), extra_bytes) for extra_bytes in (0, 1000)]
+    assert ["Broadcast" in final_plan(skewed.join(side, "key")) for side in sides] == [True, False]
+
+
+def test_a_sieve_of_any_size_passes_all_wanted_rows(skewed, monkeypatch):
+    monkeypatch.setattr(partitioning, "SIEVE_CELLS", 200)
+    passed = tuples_of(partitioning.sieve(skewed, skewed.where("id < 50"), "id"))
+    assert set(tuples_of(skewed.where("id < 50"))) <= set(passed) and len(passed) < ROWS / 3
+
+
 def test_index_equals_a_row_number(skewed, as_if_large):
     indexed = partitioning.index_per_group(skewed, "key", [F.col("id") % 7, F.desc("id")], "index")
     expected = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id % 7, -id) - 1")
@@ -61,18 +80,27 @@ def test_fresh_ids_are_distinct_and_dense(skewed):
     assert distinct == ROWS and 2**62 < lowest and highest < 2**62 + 4 * ROWS
 
 
-@pytest.mark.parametrize("bits", [deliveries.BITMAP_BITS, 1009, 1], ids=["own bits", "shared bits", "one bit"])
-def test_wanted_rows_are_picked_once_however_small_the_bitmaps_are(spark, as_if_large, monkeypatch, bits):
-    monkeypatch.setattr(deliveries, "BITMAP_BITS", bits)
-    scan = spark.range(-ROWS, ROWS, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {2**62}, id) AS key")
-    wanted = scan.distinct().where("key % 5 != 0")
-    assert tuples_of(deliveries.pick_once(scan, wanted, "key")) == tuples_of(wanted)
-
-
-def test_rows_without_a_copy_are_picked_where_they_lie(spark, as_if_large):
-    scan = spark.range(800, numPartitions=8).selectExpr("IF(id % 100 = 0, 0, id) AS key")
-    picked = deliveries.pick_once(scan, scan.distinct(), "key").selectExpr("key", "spark_partition_id()")
-    assert [key for key, task in picked.collect() if task != key // 100] == [0]
+@pytest.fixture
+def deliveries_in_many_files(spark, tmp_path):
+    rows = spark.range(-10 * ROWS, 10 * ROWS, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {2**62}, id) AS key")
+    rows.selectExpr("key", "string(key) AS body").write.parquet(f"{tmp_path}/rows")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1000")
+    yield spark.read.parquet(f"{tmp_path}/rows").where("key % 7 != 1")
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_wanted_rows_are_picked_once_even_if_the_bitmaps_cannot_be_broadcast(deliveries_in_many_files, as_if_large):
+    wanted = deliveries_in_many_files.distinct().where("key % 5 != 0")
+    assert tuples_of(deliveries.pick_once(deliveries_in_many_files, wanted, "key")) == tuples_of(wanted)
+
+
+def test_wide_rows_are_read_once_and_picked_where_they_lie(deliveries_in_many_files):
+    wanted = deliveries_in_many_files.distinct().where("key % 5 != 0")
+    picked = deliveries.pick_once(deliveries_in_many_files, wanted, "key")
+    assert tuples_of(picked) == tuples_of(wanted)
+    plan = final_plan(picked)
+    assert "ShuffleQueryStage" not in plan
+    assert sum("FileScan" in line and "body" in line for line in plan.splitlines()) == 1
 
 
 def test_only_scans_with_few_splits_are_spread(spark):

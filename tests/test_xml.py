@@ -10,13 +10,14 @@ from scholarloom.plans.extraction import harvest_to_article_rows
 from scholarloom.plans.store import load_xml_files
 from scholarloom.sources.tables import Table
 from scholarloom.sources.xml_documents import convert_pages
-from scholarloom.sources.xml_pages import RECORD_AUTHORS, RECORD_COUNT_ONLY, parse_pages
+from scholarloom.sources.xml_pages import RECORD_ARTICLES, RECORD_AUTHORS, RECORD_COUNT_ONLY, parse_pages
 from tests import brute_force
 from tests.builders import page_xml, record_xml, response
 from tests.support import add_rows, rows_of, tuples_of
 
 GOOD = page_xml(record_xml(), "")
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
+RECORD_PARTS = (RECORD_ARTICLES, RECORD_AUTHORS, RECORD_COUNT_ONLY)
 ODD_PAGES = [
     None,
     "",
@@ -42,6 +43,12 @@ ODD_PAGES = [
     GOOD.replace("Journal", "<![CDATA[</MetaData><record>]]>"),
     GOOD.replace("MetaData", "metadata"),
     GOOD.replace("outputData", "OutputData"),
+    GOOD.replace("outputData", "OutputData") + "<!-- <outputData> -->",
+    GOOD.replace("record>", "Record>", 2),
+    GOOD.replace("</record>", "</Record>", 1),
+    GOOD.replace("<author>", '<author value="v" VALUE="w" text="x">'),
+    GOOD.replace("<MetaData>", '<MetaData value="v" corrupt_record="c">'),
+    GOOD.replace("</articleInfo>", "<a>" * 300 + "</a>" * 300 + "</articleInfo>"),
     GOOD.replace("MetaData", "Other"),
     GOOD.replace("<outputData>", "<inputData><record/>a<b>c</b></inputData><outputData>"),
     GOOD.replace("</outputData>", "</outputData><note>a & b</note>"),
@@ -62,8 +69,8 @@ def parsed(spark, parse, *bodies):
 
 @pytest.mark.parametrize(
     "parse",
-    [parse_pages, *(partial(parse_pages, record=part) for part in (RECORD_AUTHORS, RECORD_COUNT_ONLY)), convert_pages],
-    ids=["whole records", "authors", "envelope", "documents"],
+    [parse_pages, *(partial(parse_pages, record=part) for part in RECORD_PARTS), convert_pages],
+    ids=["whole records", "articles", "authors", "envelope", "documents"],
 )
 def test_readers_judge_odd_pages_like_a_strict_parser(spark, parse):
     differences = []
@@ -82,6 +89,22 @@ def test_external_entities_are_never_read(spark, parse, tmp_path):
     assert "not for the store" not in repr(parsed(spark, parse, body))
 
 
+def test_names_are_matched_in_their_exact_case(spark):
+    authors = """<Author>B</Author><author t=' English="' English="no" english="yes"><![CDATA[<Author>]]></author>"""
+    body = page_xml(record_xml(authors=authors)).replace("journal-name", "Journal-Name").replace("total", "Total")
+    (row,) = parsed(spark, typed_records, body.replace("article-id", "Article-ID"))
+    assert (row["total"], row["journal_info"]["journal_name"], row["article_info"]["article_id"]) == (None, None, None)
+    assert row["article_info"]["author_group"]["author"] == [{"english": "yes", "text": "<Author>"}]
+
+
+@pytest.mark.parametrize("depth", [1500, 200_000])
+def test_a_very_deep_page_stops_no_reader(spark, depth):
+    deep = GOOD.replace("</articleInfo>", "<a>" * depth + "</a>" * depth + "</articleInfo>")
+    assert [page["reason"] for page in parsed(spark, convert_pages, deep, GOOD)] == ["too_deep", None]
+    first, second = parsed(spark, parse_pages, deep, GOOD)
+    assert (first["record_count"] == 2 or first["reason"]) and second["record_count"] == 2
+
+
 def test_typed_records_keep_absent_and_empty_apart(spark):
     body = page_xml(
         """<journalInfo>
