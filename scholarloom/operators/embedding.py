@@ -23,7 +23,7 @@ from scholarloom.operators.feature_blocks import Block, Vocabularies, embed, row
 from scholarloom.operators.partitioning import task_count
 from scholarloom.operators.vector_sums import Chunk, packed, sum_by_key, sum_runs
 from scholarloom.operators.vocabulary import TOKEN
-from scholarloom.sources.schemas import AXES
+from scholarloom.sources.schemas import AXES, VECTOR_SIZE
 from scholarloom.sources.workspace import materialise
 
 # The most that a broadcast vocabulary may take, counting eight bytes for each number.
@@ -159,14 +159,18 @@ class JoinedEmbedder(Embedder):
 
 
 def load_embedder(
-    vectors: DataFrame, fields: Sequence[str], width: int = 128, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    vectors: DataFrame, fields: Sequence[str], width: int | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> Embedder:
-    """Check a table of ``field_name``, ``token`` and ``embedding``, and choose how to apply it by its size."""
-    vectors = vectors.select("field_name", "token", "embedding")
-    bytes_needed = F.coalesce(F.sum(F.octet_length("token") + 8 * width), F.lit(0))
-    size, misfits = vectors.agg(bytes_needed, F.count_if(F.size("embedding") != width)).first()
-    if misfits:
-        raise ValueError(f"every embedding must have {width} values, but {misfits} do not")
+    """Check a table of ``field_name``, ``token`` and ``embedding``, and choose how to apply it by its size.
+
+    Without a ``width``, it is that of the table's vectors.
+    """
+    vectors, length = vectors.select("field_name", "token", "embedding"), F.size("embedding")
+    bytes_needed = F.coalesce(F.sum(F.octet_length("token") + 8 * length), F.lit(0))
+    size, shortest, longest = vectors.agg(bytes_needed, F.min(length), F.max(length)).first()
+    width = width or longest or VECTOR_SIZE
+    if {shortest, longest} - {width, None}:
+        raise ValueError(f"every embedding must have {width} values, but they have from {shortest} to {longest}")
     if size > max_broadcast_bytes:
         return JoinedEmbedder(fields, width, vectors, max_broadcast_bytes)
     return BroadcastEmbedder(fields, width, vocabularies_of(vectors.toArrow(), fields, width))

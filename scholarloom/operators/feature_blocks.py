@@ -19,7 +19,7 @@ _ROWS_PER_BLOCK = 30_000
 _BYTES_PER_BLOCK = 16 * 2**20
 _ROWS_PER_CHUNK = 1024
 
-# For each field, its known tokens and their vectors as the rows of a matrix.
+# For each field, its known tokens in sorted order and their vectors as the rows of a matrix.
 Vocabularies = dict[str, tuple[pa.Array, np.ndarray]]
 
 
@@ -57,6 +57,19 @@ def row_features(blocks: Iterable[Block]) -> Iterator[Chunk]:
             yield rows[some], np.hstack([field.vectors[field.text_of_row[some]] for field in fields])
 
 
+def places_in(known: pa.Array, tokens: pa.Array) -> np.ndarray:
+    """Where each token stands among sorted ones, or -1. Bisection needs no table, which would take long to build."""
+    if not len(known):
+        return np.full(len(tokens), -1)
+    encoded = tokens.dictionary_encode()
+    sought, span = encoded.dictionary, len(known)
+    places = np.zeros(len(sought), np.int64)
+    while half := span // 2:
+        places += half * np.asarray(pc.less_equal(known.take(places + half), sought))
+        span -= half
+    return np.where(np.asarray(pc.equal(known.take(places), sought)), places, -1)[encoded.indices]
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in filter(len, batches):
@@ -74,6 +87,6 @@ def _field_means(texts: pa.Array, known_tokens: pa.Array, vectors: np.ndarray) -
     token_lists = tokenise(encoded.dictionary)
     lengths = token_lists.value_lengths().to_numpy()
     text_of_token = np.repeat(np.arange(len(lengths)), lengths)
-    picks = pc.index_in(token_lists.flatten(), known_tokens).fill_null(-1).to_numpy()
+    picks = places_in(known_tokens, token_lists.flatten())
     sums = grouped_sums(vectors, picks[picks >= 0], text_of_token[picks >= 0], len(lengths))
     return FieldMeans(sums / np.maximum(lengths, 1)[:, None], encoded.indices.to_numpy())

@@ -1,12 +1,12 @@
-"""Skip-gram word vectors for vocabularies of any size.
+"""Skip-gram word vectors for corpora and vocabularies of any size.
 
 Spark ML's ``Word2Vec`` gathers the vocabulary on one machine and broadcasts the whole model, which author names
-without a minimum count soon outgrow. For a single pass neither is needed. A token's starting vector is a hash of the
-token, so each shard of sentences can train the tokens it holds from the same start as every other shard, and a
-shuffle by token averages the results. All fields train in one job, each with a model of its own.
+without a minimum count soon outgrow. Here the model is a table. The pass over the corpus is made in rounds: each shard
+of a round is joined with the vectors of just its own tokens, trains them, and a shuffle by token adds up the changes of
+all shards. All fields train in one job, each with a model of its own.
 
-Equal sentences are counted before the shuffle and enter the gradient with that weight, so a journal that fills a
-third of the table costs no more than any other.
+Equal sentences are counted before the first shuffle, and their copies then dealt evenly over all shards. Every copy is
+trained, yet a journal that fills a third of the table loads no task more than another.
 
 The objective is skip-gram with negative sampling (Mikolov et al., 2013), in small batches that share their negative
 samples (Ji et al., 2016). Shards depend only on the texts and the seed, so neither row order nor the size of the
@@ -18,155 +18,233 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.functions.columns import sum_if
-from scholarloom.functions.matrices import contiguous, pack, to_lists
+from scholarloom.functions.columns import numbers_below, sum_if
+from scholarloom.functions.matrices import contiguous, pack, to_lists, unpack
 from scholarloom.operators.partitioning import bucket, task_count
 from scholarloom.operators.vector_sums import Chunk, sum_by_key
-from scholarloom.operators.vocabulary import distinct_texts
-from scholarloom.sources.workspace import materialise_and_measure
+from scholarloom.operators.vocabulary import TOKEN, distinct_texts
+from scholarloom.sources.local import local_frame
+from scholarloom.sources.schemas import VECTOR_SIZE
+from scholarloom.sources.workspace import materialise, materialise_and_measure
 
 TOKEN_VECTORS = "field_name string, token string, occurrences bigint, embedding array<float>"
+# How far each token's word vector and context vector have ``moved`` from their start, over so many ``visits``.
+_PROGRESS = "field_name string, token string, visits bigint, moved binary"
 
 # Up to this many shards, their number and their size both grow with the square root of a field's tokens.
-_SHARDS_AT_FULL_SIZE = 256
-# A shard with more different tokens than this is trained in halves, which bounds the memory of its vectors.
-MAX_SHARD_VOCABULARY = 100_000
-# The copies of a sentence are trained one by one up to this number, and beyond it in this many equal bundles.
-_BUNDLES_PER_SENTENCE = 16
+_SHARDS_AT_FULL_SIZE = 32
 _WORDS_PAIRED_AT_ONCE = 100_000
 _PAIRS_PER_STEP = 256
 _NEGATIVES_PER_STEP = 32
-# A very frequent token collects many updates in one step; this bound on their sum keeps it from diverging.
+# A very frequent token collects many updates in one step, and from many shards in one round. These bounds on their
+# sums keep it from diverging, and do not touch a token that is met now and then.
 _LONGEST_MOVE = 0.25
+_LONGEST_JOINT_MOVE = 0.5
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings. ``shard_tokens`` bounds the time that one shard takes."""
+    """Training settings. ``shard_tokens`` bounds the time and the memory that one shard takes."""
 
-    dimensions: int = 128
+    dimensions: int = VECTOR_SIZE
     window: int = 5
     step: float = 0.025
     negatives: int = 5
     min_count: int = 0
     seed: int = 1
-    shard_tokens: int = 4_000_000
+    shard_tokens: int = 250_000
 
+    def shards_for(self, tokens: int) -> int:
+        full_shards = tokens / self.shard_tokens
+        return math.ceil(max(1, full_shards, math.sqrt(full_shards * _SHARDS_AT_FULL_SIZE)))
 
-class Sentences(NamedTuple):
-    """All ``words`` of some sentences as token numbers, and each sentence's length and number of copies."""
-
-    words: np.ndarray
-    lengths: np.ndarray
-    copies: np.ndarray
+    def rounds_for(self, tokens: int) -> int:
+        """The more shards there are, the more often they must hear of each other: 5 times for 100, 45 for a million."""
+        return max(1, math.ceil(math.log(self.shards_for(tokens), 8) ** 2))
 
 
 class Step(NamedTuple):
-    """Words and their neighbours, the copies that each pair stands for, and the share of the pass that remains."""
+    """Words and their neighbours, and the share of the shard that is done before them."""
 
     centres: np.ndarray
     contexts: np.ndarray
-    weights: np.ndarray
-    remaining: float
+    done: float
 
 
-def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = SkipGram()) -> DataFrame:
-    """One pass over every row's tokens, giving each token of each field its ``occurrences`` and ``embedding``.
+@dataclass(frozen=True)
+class Corpus:
+    """Each field's distinct sentences with their ``copies``, and how many of its tokens have a neighbour."""
+
+    sentences: DataFrame
+    tokens: dict[str, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, fields: Sequence[str]) -> Self:
+        """Tokenise the rows once, for any number of trainings."""
+        counted = distinct_texts(rows, fields).groupBy("field_name", "tokens").agg(F.sum("copies").alias("copies"))
+        length = F.size("tokens")
+        work = {name: sum_if((F.col("field_name") == name) & (length > 1), length * F.col("copies")) for name in fields}
+        sentences, tokens = materialise_and_measure(counted, **work)
+        return cls(sentences, {name: tokens[name] or 0 for name in fields})
+
+    def vectors(self, settings: SkipGram = SkipGram()) -> DataFrame:
+        """One pass over every row's tokens, giving each token of each field its ``occurrences`` and ``embedding``.
+
+        Tokens rarer than ``min_count`` serve as context but get no vector.
+        """
+
+        def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.drop_columns("moved").append_column("embedding", to_lists(_current(batch, settings)[:, 0]))
+
+        return (
+            self.sentences.select("field_name", "copies", F.explode("tokens").alias("token"))
+            .groupBy(TOKEN)
+            .agg(F.sum("copies").alias("occurrences"))
+            .where(F.col("occurrences") >= settings.min_count)
+            .join(self.progress(settings).drop("visits"), TOKEN, "left")
+            .mapInArrow(finish, TOKEN_VECTORS)
+        )
+
+    def progress(self, settings: SkipGram) -> DataFrame:
+        """Train all rounds. Returns each trained token's ``visits``, and how far its vectors have ``moved``."""
+        shards, rounds = self.shards(settings), self._rounds(settings)
+        progress = local_frame(shards.sparkSession, _PROGRESS)
+        for number in range(rounds):
+            progress = materialise(_train_round(shards.where(F.col("round") == number), progress, rounds, settings))
+        return progress
+
+    def shards(self, settings: SkipGram) -> DataFrame:
+        """The sentences of several tokens, with the number of ``copies`` that each ``round`` and ``shard`` gets."""
+        rounds = self._rounds(settings)
+        widths = [math.ceil(settings.shards_for(tokens) / rounds) for tokens in self.tokens.values()]
+
+        def by_field(values: Iterable[int]) -> Column:
+            return F.coalesce(*(F.when(F.col("field_name") == name, value) for name, value in zip(self.tokens, values)))
+
+        slots = by_field(widths) * rounds
+        slot = (bucket(["tokens"], slots, f"seed {settings.seed}") + F.col("turn")) % slots
+        turn = F.explode(numbers_below(F.least("copies", slots)))
+        dealt = self.sentences.where(F.size("tokens") > 1).withColumn("turn", turn)
+        return dealt.select(
+            (slot % rounds).alias("round"),
+            (by_field(accumulate(widths, initial=0)) + F.floor(slot / rounds)).cast("int").alias("shard"),
+            "field_name",
+            "tokens",
+            F.ceil((F.col("copies") - F.col("turn")) / slots).alias("copies"),
+        )
+
+    def _rounds(self, settings: SkipGram) -> int:
+        return settings.rounds_for(max(self.tokens.values()))
 
-    Tokens rarer than ``min_count`` serve as context but get no vector.
-    """
-    counted = distinct_texts(rows, fields).groupBy("field_name", "tokens").agg(F.sum("copies").alias("copies"))
-    length, field = F.size("tokens"), F.col("field_name")
-    # A token without neighbours has nothing to learn, but its vector takes about as long as one that has.
-    work = F.when(length > 1, length * F.least("copies", F.lit(_BUNDLES_PER_SENTENCE))).otherwise(_BUNDLES_PER_SENTENCE)
-    sentences, work_of = materialise_and_measure(counted, **{name: sum_if(field == name, work) for name in fields})
-
-    shard_counts = [_shard_count(work_of[name] or 0, settings) for name in fields]
-    shard_in_field = (
-        F.when(field == name, first + bucket(["tokens"], count, f"seed {settings.seed}"))
-        for name, first, count in zip(fields, accumulate(shard_counts, initial=0), shard_counts)
-    )
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        in_order = shard.take(pc.sort_indices(pc.binary_join(shard["tokens"], " ")))
-        yield from _train(in_order, settings, np.random.default_rng([abs(settings.seed), shard["shard"][0].as_py()]))
+def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = SkipGram()) -> DataFrame:
+    """:meth:`Corpus.vectors` for rows that are trained on only once."""
+    return Corpus.of(rows, fields).vectors(settings)
 
-    trained = (
-        sentences.withColumn("shard", F.coalesce(*shard_in_field).cast("int"))
-        .repartitionById(min(sum(shard_counts), 4 * task_count(rows)), "shard")
-        .groupBy("shard")
-        .applyInArrow(train_shard, "field_name string, token string, vector binary")
-    )
-    return sum_by_key(trained, _average, TOKEN_VECTORS).where(F.col("occurrences") >= settings.min_count)
 
+def _train_round(sentences: DataFrame, progress: DataFrame, rounds: int, settings: SkipGram) -> DataFrame:
+    """The progress after one more round. A shard asks for a token once, however often it uses it."""
 
-def _shard_count(work: int, settings: SkipGram) -> int:
-    full_shards = work / settings.shard_tokens
-    return math.ceil(max(1, full_shards, math.sqrt(full_shards * _SHARDS_AT_FULL_SIZE)))
+    def train_shard(rows: pa.Table) -> pa.Table:
+        is_vector = pc.field("moved").is_valid()
+        return _train(rows.filter(~is_vector), rows.filter(is_vector), rounds, settings)
 
+    def add_up(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+        for tokens, sums in chunks:
+            visits = pa.array(sums[:, -1].astype(np.int64))
+            yield tokens.append_column("visits", visits).append_column("moved", pack(_joint_moves(sums[:, :-1])))
 
-def _train(shard: pa.Table, settings: SkipGram, random: np.random.Generator) -> Iterator[pa.RecordBatch]:
-    """Train one shard of one field. Each token leaves as its weighted vector, that weight and its occurrences."""
-    field, encoded = shard["field_name"][0].as_py(), contiguous(shard["tokens"]).flatten().dictionary_encode()
-    vocabulary = encoded.dictionary
-    if len(vocabulary) > MAX_SHARD_VOCABULARY and len(shard) > 1:
-        for half in (shard[::2], shard[1::2]):
-            yield from _train(half, settings, random)
-        return
+    @F.arrow_udf("binary")
+    def plus(earlier: pa.Array, latest: pa.Array) -> pa.Array:
+        return pack(_or_zeros(earlier, settings) + _or_zeros(latest, settings))
 
-    words, lengths, copies = sentences = Sentences(
-        encoded.indices.to_numpy(), pc.list_value_length(shard["tokens"]).to_numpy(), shard["copies"].to_numpy()
+    asked = sentences.select("shard", "field_name", F.explode("tokens").alias("token")).distinct()
+    changes = (
+        sentences.unionByName(asked.join(progress.drop("visits"), TOKEN), allowMissingColumns=True)
+        .repartitionById(task_count(sentences), "shard")
+        .groupBy("shard")
+        .applyInArrow(train_shard, "field_name string, token string, vector binary")
     )
-    occurrences = np.bincount(words, np.repeat(copies, lengths), len(vocabulary))
-    in_company = np.bincount(words, np.repeat(copies * (lengths > 1), lengths), len(vocabulary))
-    vectors, outputs = _starting_vectors(field, vocabulary.to_pylist(), settings)
-    _descend(vectors, outputs, _steps(sentences, settings.window, random), in_company**0.75, settings, random)
-
-    # The trace of weight lets a token that never has a neighbour keep its starting vector.
-    weights = in_company + 1e-9
-    weighted = pack(np.column_stack([vectors * weights[:, None], weights, occurrences]))
-    yield pa.record_batch({"field_name": pa.repeat(field, len(vocabulary)), "token": vocabulary, "vector": weighted})
-
-
-def _starting_vectors(field: str, vocabulary: list[str], settings: SkipGram) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's word vector and its vector as a context: uniform noise that is the same wherever it is drawn.
+    latest = sum_by_key(changes, add_up, _PROGRESS, np.float32).toDF(*TOKEN, "new_visits", "change")
+    visits = (F.zeroifnull("visits") + F.zeroifnull("new_visits")).alias("visits")
+    return progress.join(latest, TOKEN, "full").select(*TOKEN, visits, plus("moved", "change").alias("moved"))
+
+
+def _train(sentences: pa.Table, known: pa.Table, rounds: int, settings: SkipGram) -> pa.Table:
+    """Train one shard. A token leaves as its two vectors' changes, each with its length and square, and its visits."""
+    first = sentences.slice(0, 1).select(["field_name", "round", "shard"]).to_pylist()[0]
+    random = np.random.default_rng([abs(settings.seed), first["round"], first["shard"]])
+    in_order = pc.sort_indices(pc.binary_join(sentences["tokens"], " ")).to_numpy()
+    every_copy = random.permutation(np.repeat(in_order, sentences["copies"].to_numpy()[in_order]))
+    shuffled = contiguous(sentences["tokens"]).take(every_copy)
+    encoded = shuffled.flatten().dictionary_encode()
+    words, vocabulary = encoded.indices.to_numpy(), encoded.dictionary
+
+    tokens = pa.table({"field_name": pa.repeat(first["field_name"], len(vocabulary)), "token": vocabulary})
+    moved = known["moved"].take(pc.index_in(vocabulary, known["token"]))
+    before = _current(tokens.append_column("moved", moved), settings)
+    after, visits = before.copy(), np.bincount(words)
+    steps = _steps(words, shuffled.value_lengths().to_numpy(), settings.window, random)
+    in_pass = (step._replace(done=(first["round"] + step.done) / rounds) for step in steps)
+    _descend(after[:, 0], after[:, 1], in_pass, visits**0.75, settings, random)
+
+    lengths = np.linalg.norm(after - before, axis=2, keepdims=True)
+    changes = np.concatenate([after - before, lengths, lengths**2], axis=2).reshape(len(tokens), -1)
+    return tokens.append_column("vector", pack(np.column_stack([changes, visits.astype(np.float32)])))
+
+
+def _joint_moves(sums: np.ndarray) -> np.ndarray:
+    """The shards' summed changes, cut to the longest joint move or to what a single shard typically moved."""
+    sums = sums.reshape(len(sums), 2, -1)
+    moves, lengths, squares = sums[..., :-2], sums[..., -2:-1], sums[..., -1:]
+    limits = np.maximum(squares / np.where(lengths > 0, lengths, 1), _LONGEST_JOINT_MOVE)
+    cut = moves * limits / np.maximum(np.linalg.norm(moves, axis=2, keepdims=True), limits)
+    return cut.reshape(len(sums), -1).astype(np.float32)
+
+
+def _current(tokens: pa.Table | pa.RecordBatch, settings: SkipGram) -> np.ndarray:
+    """Each token's word vector and its vector as a context: as far as they have ``moved`` from a hash of the token.
 
     Context vectors start at about unit length instead of the usual zero. A shard then learns from its first pair on,
-    and in the same directions as all other shards, which is what makes their average meaningful.
+    and in the same directions as all other shards.
     """
     width = settings.dimensions
-    bits = b"".join(hashlib.shake_128(f"{settings.seed} {field} {t}".encode()).digest(4 * width) for t in vocabulary)
+    names = zip(tokens["field_name"].to_pylist(), tokens["token"].to_pylist())
+    bits = b"".join(hashlib.shake_128(f"{settings.seed} {f} {t}".encode()).digest(4 * width) for f, t in names)
     noise = np.frombuffer(bits, "<i2").reshape(-1, 2, width).astype(np.float32) / 2**16
-    return noise[:, 0] / width, noise[:, 1] * math.sqrt(12 / width)
+    scales = np.array([[1 / width], [math.sqrt(12 / width)]], np.float32)
+    return noise * scales + _or_zeros(tokens["moved"], settings).reshape(noise.shape)
 
 
-def _steps(sentences: Sentences, window: int, random: np.random.Generator) -> Iterator[Step]:
-    """Every word of every bundle of copies with its neighbours within a random reach, bundles in random order."""
-    words, lengths, copies = sentences
-    starts, bundles = np.cumsum(lengths) - lengths, np.minimum(copies, _BUNDLES_PER_SENTENCE)
-    order = random.permutation(np.repeat(np.arange(len(lengths)), np.where(lengths > 1, bundles, 0)))
+def _or_zeros(moved: pa.Array | pa.ChunkedArray, settings: SkipGram) -> np.ndarray:
+    matrix = np.zeros((len(moved), 2 * settings.dimensions), np.float32)
+    if moved.null_count < len(moved):
+        matrix[np.asarray(moved.is_valid())] = unpack(moved.drop_null(), np.float32)
+    return matrix
+
+
+def _steps(words: np.ndarray, lengths: np.ndarray, window: int, random: np.random.Generator) -> Iterator[Step]:
+    """Every word of sentences of these lengths, with its neighbours within a random reach."""
+    behind = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    reach = random.integers(1, window + 1, len(words))
+    back, ahead = np.minimum(reach, behind), np.minimum(reach, np.repeat(lengths, lengths) - 1 - behind)
     offsets = np.r_[-window:0, 1 : window + 1]
-    parts = np.array_split(order, 1 + lengths[order].sum() // _WORDS_PAIRED_AT_ONCE)
-    for number, part in enumerate(parts):
-        spans = lengths[part]
-        sentence = np.repeat(part, spans)
-        place = np.arange(len(sentence)) - np.repeat(np.cumsum(spans) - spans, spans)
-        text, reach = words[starts[sentence] + place], random.integers(1, window + 1, len(sentence))
-        back, ahead = np.minimum(reach, place), np.minimum(reach, lengths[sentence] - 1 - place)
-        at, offset = np.nonzero((offsets >= -back[:, None]) & (offsets <= ahead[:, None]))
-        centres, contexts, weights = text[at], text[at + offsets[offset]], (copies / bundles)[sentence[at]]
+    for start in range(0, len(words), _WORDS_PAIRED_AT_ONCE):
+        part = slice(start, start + _WORDS_PAIRED_AT_ONCE)
+        at, offset = np.nonzero((offsets >= -back[part, None]) & (offsets <= ahead[part, None]))
+        centres, contexts = words[start + at], words[start + at + offsets[offset]]
         for first in range(0, len(at), _PAIRS_PER_STEP):
             some = slice(first, first + _PAIRS_PER_STEP)
-            yield Step(centres[some], contexts[some], weights[some], 1 - (number + first / len(at)) / len(parts))
+            yield Step(centres[some], contexts[some], int(start + at[first]) / len(words))
 
 
 def _descend(
@@ -177,15 +255,15 @@ def _descend(
     settings: SkipGram,
     random: np.random.Generator,
 ) -> None:
-    """Move both sets of vectors, in place, through one pass of gradient descent whose step shrinks to nothing."""
+    """Move both sets of vectors, in place, by gradient descent whose step shrinks to nothing over the whole pass."""
     noise_bounds = np.cumsum(noise)
-    for centres, contexts, weights, remaining in steps:
+    for centres, contexts, done in steps:
         negatives = np.searchsorted(noise_bounds, random.random(_NEGATIVES_PER_STEP) * noise_bounds[-1])
         rows, row_of = np.unique(centres, return_inverse=True)
         columns, column_of = np.unique(np.append(negatives, contexts), return_inverse=True)
         negative_of, context_of = column_of[: len(negatives)], column_of[len(negatives) :]
 
-        seen = np.bincount(row_of * len(columns) + context_of, weights, len(rows) * len(columns))
+        seen = np.bincount(row_of * len(columns) + context_of, minlength=len(rows) * len(columns))
         seen = seen.astype(np.float32).reshape(len(rows), len(columns))
         per_pair = np.bincount(negative_of, minlength=len(columns)) * (settings.negatives / len(negatives))
         unseen = np.outer(seen.sum(axis=1), per_pair.astype(np.float32))
@@ -193,17 +271,10 @@ def _descend(
         left, right = vectors[rows], outputs[columns]
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.T))
         gradient = (seen - (seen + unseen) * belief) * settings.step
-        vectors[rows] = left + _clipped(gradient @ right, remaining)
-        outputs[columns] = right + _clipped(gradient.T @ left, remaining)
+        vectors[rows] = left + _clipped(gradient @ right, 1 - done)
+        outputs[columns] = right + _clipped(gradient.T @ left, 1 - done)
 
 
 def _clipped(moves: np.ndarray, scale: float) -> np.ndarray:
     lengths = np.sqrt(np.einsum("ij,ij->i", moves, moves))
     return moves * (scale * _LONGEST_MOVE / np.maximum(lengths, _LONGEST_MOVE))[:, None]
-
-
-def _average(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
-    for keys, sums in chunks:
-        vectors, weights, occurrences = sums[:, :-2], sums[:, -2:-1], sums[:, -1]
-        counted = keys.append_column("occurrences", pa.array(occurrences.astype(np.int64)))
-        yield counted.append_column("embedding", to_lists((vectors / weights).astype(np.float32)))

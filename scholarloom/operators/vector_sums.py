@@ -39,11 +39,11 @@ def packed(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
         yield rows.append_column("vector", pack(vectors))
 
 
-def sum_by_key(partials: DataFrame, finish: ChunkConsumer, schema: str) -> DataFrame:
+def sum_by_key(partials: DataFrame, finish: ChunkConsumer, schema: str, dtype: type = np.float64) -> DataFrame:
     """Sum the packed ``vector`` column by all other columns; ``finish`` turns the sums into rows of ``schema``."""
     keys = [name for name in partials.columns if name != "vector"]
 
     def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return finish(sum_runs((batch.select(keys), unpack(batch["vector"])) for batch in batches))
+        return finish(sum_runs((batch.select(keys), unpack(batch["vector"], dtype)) for batch in batches))
 
     return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(total, schema)

@@ -1,7 +1,8 @@
 """Fitting the whole chain: word vectors per field, three principal components, k-means.
 
 Every clustering job here saves its model as the tables ``token_vectors``, ``saved_axes`` and ``saved_centres``, so its
-output folder can be given to the scoring jobs as ``model``. Tokens rarer than ``min_count`` get no vector.
+output folder can be given to the scoring jobs as ``model``. A folder holds one model at a time. Word vectors have
+``vector_size`` values, and tokens rarer than ``min_count`` get none.
 """
 
 import uuid
@@ -9,19 +10,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarloom.operators.cluster_quality import agreement
+from scholarloom.operators.cluster_quality import agreement, silhouettes
 from scholarloom.operators.components import principal_components
 from scholarloom.operators.embedding import load_embedder
 from scholarloom.operators.extraction import ORIGINALS, author_rows, flat_documents, record_fields, with_originals
 from scholarloom.operators.kmeans import Centres, fit_centres, scatter_rows
 from scholarloom.operators.model import axes_table
 from scholarloom.operators.partitioning import spread
-from scholarloom.operators.skip_gram import TOKEN_VECTORS, SkipGram, train_vectors
+from scholarloom.operators.skip_gram import TOKEN_VECTORS, Corpus, SkipGram, train_vectors
 from scholarloom.plans.extraction import author_table
 from scholarloom.plans.store import store_documents
 from scholarloom.session import side_by_side
@@ -35,9 +37,25 @@ from scholarloom.sources.schemas import (
     RECORD_ORIGIN,
     SCATTER,
     TEXT_FIELDS,
+    VECTOR_SIZE,
 )
 from scholarloom.sources.tables import Output
 
+_MEASURED_AXES = f"{INPUTS['saved_axes']}, variance_share double"
+
+
+class Fit(NamedTuple):
+    """Each row's point, the centres, and the share of the features' variance that the points keep, if they have any."""
+
+    points: DataFrame
+    centres: Centres
+    variance_share: float | None
+
+    def assignments(self) -> DataFrame:
+        keep = [name for name in self.points.columns if name not in AXES]
+        point, prediction = F.array(*AXES).alias("pca_features"), F.col("centre_id").cast("int").alias("prediction")
+        return self.centres.assign(self.points).select(*keep, point, prediction, "centre")
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -47,6 +65,7 @@ class TrainingRun:
     clusters: int = 4
     seed: int = 1
     min_count: int = 0
+    vector_size: int = VECTOR_SIZE
     label: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def stage(
@@ -59,97 +78,133 @@ class TrainingRun:
             table.replace(compute(), self.label)
         return table.read()
 
-    def fit(self, rows: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, Centres]:
-        """Fit every stage on all rows. Returns the ``keep`` columns with each row's point, and the centres."""
+    def fit(self, rows: DataFrame, fields: Sequence[str], keep: Sequence[str], corpus: Corpus | None = None) -> Fit:
+        """Fit every stage on all rows; the points have the ``keep`` columns. Fits can share the rows' ``corpus``."""
         spark, dealt = self.output.spark, spread(rows)
-        settings = SkipGram(min_count=self.min_count, seed=self.seed)
-        vectors = self.stage("token_vectors", TOKEN_VECTORS, lambda: train_vectors(rows, fields, settings))
-        embedder = load_embedder(vectors, fields, settings.dimensions)
+        settings = SkipGram(self.vector_size, min_count=self.min_count, seed=self.seed)
+
+        def fit_vectors() -> DataFrame:
+            return (corpus or Corpus.of(rows, fields)).vectors(settings)
+
+        embedder = load_embedder(self.stage("token_vectors", TOKEN_VECTORS, fit_vectors), fields, self.vector_size)
 
         def fit_axes() -> DataFrame:
-            return axes_table(spark, principal_components(dealt, embedder).axes[: len(AXES)])
+            components = principal_components(dealt, embedder)
+            share = F.get(F.lit(components.shares[: len(AXES)]), F.col("axis_id").cast("int"))
+            return axes_table(spark, components.axes[: len(AXES)]).withColumn("variance_share", share)
 
-        saved_axes = self.stage("saved_axes", INPUTS["saved_axes"], fit_axes)
-        axes = np.array([axis.loadings for axis in sorted(saved_axes.collect())])
+        saved_axes = sorted(self.stage("saved_axes", _MEASURED_AXES, fit_axes).collect())
+        axes = np.array([axis.loadings for axis in saved_axes])
         reduced = f"{rows.select(*keep).schema.toDDL()}, x double, y double, z double"
         points = self.stage("reduced_rows", reduced, lambda: embedder.project(dealt, keep, axes))
 
         def fit_clusters() -> DataFrame:
             return fit_centres(points, self.clusters, seed=self.seed).to_table(spark)
 
-        return points, Centres.from_table(self.stage("saved_centres", INPUTS["saved_centres"], fit_clusters))
+        centres = Centres.from_table(self.stage("saved_centres", INPUTS["saved_centres"], fit_clusters))
+        return Fit(points, centres, min(sum(axis.variance_share for axis in saved_axes), 1.0) or None)
 
 
-def _assignments(points: DataFrame, centres: Centres) -> DataFrame:
-    keep = [name for name in points.columns if name not in AXES]
-    prediction = F.col("centre_id").cast("int").alias("prediction")
-    return centres.assign(points).select(*keep, F.array(*AXES).alias("pca_features"), prediction, "centre")
-
-
-def _fit_and_plot(run: TrainingRun, authors: DataFrame, key: Sequence[str]) -> DataFrame:
+def _fit_and_plot(run: TrainingRun, authors: DataFrame, key: Sequence[str], scatter_name: str) -> DataFrame:
     """Cluster author rows and write the scatter table of all their points and the centres."""
-    points, centres = run.fit(authors, TEXT_FIELDS, [*key, *PERSON])
-    scatter = f"{points.select(*key).schema.toDDL()}, {SCATTER}"
-    run.stage("scatter", scatter, lambda: scatter_rows(points, centres))
-    return _assignments(points, centres)
+    fit = run.fit(authors, TEXT_FIELDS, [*key, *PERSON])
+    scatter = f"{fit.points.select(*key).schema.toDDL()}, {SCATTER}"
+    run.stage(scatter_name, scatter, lambda: scatter_rows(fit.points, fit.centres))
+    return fit.assignments()
 
 
 def train_token_vectors(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = 1, min_count: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    seed: int = 1,
+    min_count: int = 0,
+    vector_size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Train one skip-gram model per text field of the author table, and publish all six as one table."""
-    vectors = train_vectors(complete_entries(spark, source), TEXT_FIELDS, SkipGram(min_count=min_count, seed=seed))
+    settings = SkipGram(vector_size, min_count=min_count, seed=seed)
+    vectors = train_vectors(complete_entries(spark, source), TEXT_FIELDS, settings)
     return Output(spark, output).publish("token_vectors", vectors)
 
 
 def cluster_author_entries(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    clusters: int = 4,
+    seed: int = 1,
+    min_count: int = 0,
+    vector_size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Embed, reduce and cluster the author table, and keep the model for later scoring."""
-    run = TrainingRun(Output(spark, output), clusters, seed, min_count)
-    points, centres = run.fit(complete_entries(spark, source), TEXT_FIELDS, ["entry_id"])
-    return run.output.publish("assignments", _assignments(points, centres))
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count, vector_size)
+    fit = run.fit(complete_entries(spark, source), TEXT_FIELDS, ["entry_id"])
+    return run.output.publish("entry_assignments", fit.assignments())
 
 
 def cluster_articles_by_text(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    clusters: int = 4,
+    seed: int = 1,
+    min_count: int = 0,
+    vector_size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Cluster the articles of the typed store by their whole original title and abstract."""
     fields = list(ORIGINALS)
     articles = with_originals(record_fields(read_table(spark, source, "article_records"))).dropna(subset=fields)
-    run = TrainingRun(Output(spark, output), clusters, seed, min_count)
-    points, centres = run.fit(articles.select("record_id", *fields), fields, ["record_id"])
-    return run.output.publish("assignments", _assignments(points, centres))
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count, vector_size)
+    fit = run.fit(articles.select("record_id", *fields), fields, ["record_id"])
+    return run.output.publish("article_assignments", fit.assignments())
 
 
 def cluster_authors_from_documents(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    clusters: int = 4,
+    seed: int = 1,
+    min_count: int = 0,
+    vector_size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Go from the document store through author rows, word vectors and principal components to clusters."""
-    run = TrainingRun(Output(spark, output), clusters, seed, min_count)
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count, vector_size)
     documents = flat_documents(spread(read_table(spark, source, "article_documents")))
-    authors = author_table(run.output).replace(author_rows(documents, affiliated_only=True)).read()
-    return _fit_and_plot(run, authors, ["doc_id", "author_pos"])
+    table = author_table(run.output, "affiliated_author_rows")
+    authors = table.replace(author_rows(documents, affiliated_only=True)).read()
+    return _fit_and_plot(run, authors, ["doc_id", "author_pos"], "document_scatter")
 
 
 def harvest_to_author_clusters(
-    spark: SparkSession, source: str, output: str | None = None, *, clusters: int = 4, seed: int = 1, min_count: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    clusters: int = 4,
+    seed: int = 1,
+    min_count: int = 0,
+    vector_size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Run everything: landed responses, document store, author table, model and clusters.
 
     Started again with the same responses, settings and output, the job goes on after its last finished stage. With
     new responses it adds their pages to the store and fits anew.
     """
-    label = f"{fingerprint(spark, source, 'api_responses')}_k{clusters}_seed{seed}_min{min_count}"
-    run = TrainingRun(Output(spark, output), clusters, seed, min_count, label)
-    store = store_documents(read_table(spark, source, "api_responses"), run.output, label)
+    label = f"{fingerprint(spark, source, 'api_responses')}_k{clusters}_seed{seed}_min{min_count}_size{vector_size}"
+    run = TrainingRun(Output(spark, output), clusters, seed, min_count, vector_size, label)
+    documents = store_documents(read_table(spark, source, "api_responses"), run.output, label)
     authors = run.stage(
-        "harvested_author_rows",
+        "stored_author_rows",
         f"{RECORD_ORIGIN}, {AUTHOR_ROW}",
-        lambda: author_rows(flat_documents(spread(store.read())), affiliated_only=True),
+        lambda: author_rows(flat_documents(spread(documents)), affiliated_only=True),
         QUARANTINED_DOCUMENT,
     )
-    return _fit_and_plot(run, authors, ["search_id", "page", "record_pos", "author_pos"])
+    return _fit_and_plot(run, authors, ["search_id", "page", "record_pos", "author_pos"], "harvest_scatter")
 
 
 def cluster_seed_stability(spark: SparkSession, source: str, *, clusters: int = 4, seeds: int = 3) -> DataFrame:
@@ -161,10 +216,11 @@ def cluster_seed_stability(spark: SparkSession, source: str, *, clusters: int =
     if seeds < 2:
         raise ValueError("it takes at least two seeds to compare clusterings")
     entries, all_seeds = complete_entries(spark, source), range(1, seeds + 1)
+    corpus = Corpus.of(entries, TEXT_FIELDS)
 
     def labelled(seed: int) -> DataFrame:
-        points, centres = TrainingRun(Output(spark, None), clusters, seed).fit(entries, TEXT_FIELDS, ["entry_id"])
-        return centres.assign(points).select("entry_id", F.col("centre_id").alias(f"under_{seed}"))
+        fit = TrainingRun(Output(spark, None), clusters, seed).fit(entries, TEXT_FIELDS, ["entry_id"], corpus)
+        return fit.centres.assign(fit.points).select("entry_id", F.col("centre_id").alias(f"under_{seed}"))
 
     labels = reduce(lambda left, right: left.join(right, "entry_id"), side_by_side(spark, labelled, all_seeds))
     comparisons = list(combinations(all_seeds, 2))
@@ -173,3 +229,31 @@ def cluster_seed_stability(spark: SparkSession, source: str, *, clusters: int =
     cells = paired.groupBy(paired.columns).agg(F.count("*").alias("entries"))
     renamed = {"left_labels": "clusters_a", "right_labels": "clusters_b"}
     return agreement(cells, "label_a", "label_b", "seed_a", "seed_b").withColumnsRenamed(renamed)
+
+
+def vector_size_sweep(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    sizes: str = "64,128,256",
+    clusters: int = 4,
+    seed: int = 1,
+) -> DataFrame:
+    """Run the whole chain with word vectors of each of the comma-separated ``sizes``, to see what the size is worth.
+
+    Every entry is returned once per size, with that fit's kept ``variance_share`` and mean ``silhouette``. Each size's
+    model is saved in the subfolder ``size_<n>``, which the scoring jobs take as ``model``.
+    """
+    entries, folder = complete_entries(spark, source), Output(spark, output).folder
+    corpus = Corpus.of(entries, TEXT_FIELDS)
+
+    def judged(size: int) -> DataFrame:
+        run = TrainingRun(Output(spark, f"{folder}/size_{size}"), clusters, seed, vector_size=size)
+        fit = run.fit(entries, TEXT_FIELDS, ["entry_id"], corpus)
+        silhouette = silhouettes(fit.points, fit.centres).agg(F.max("overall")).first()[0]
+        measures = {"variance_share": fit.variance_share, "silhouette": silhouette}
+        columns = [F.lit(value).cast("double").alias(name) for name, value in measures.items()]
+        return fit.assignments().select(F.lit(size).alias("vector_size"), "*", *columns)
+
+    return reduce(DataFrame.union, side_by_side(spark, judged, sorted(set(map(int, sizes.split(","))))))

@@ -8,9 +8,8 @@ import numpy as np
 import pytest
 
 from scholarloom.functions.matrices import unit_rows
-from scholarloom.operators import skip_gram
-from scholarloom.operators.skip_gram import SkipGram, train_vectors
-from scholarloom.plans import scoring, training
+from scholarloom.operators.skip_gram import Corpus, SkipGram, train_vectors
+from scholarloom.plans import features, scoring, training
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import SCATTER, TEXT_FIELDS
@@ -52,30 +51,38 @@ def test_every_token_gets_a_vector_of_its_own(spark, tables):
     assert cosines[share_a_neighbour].mean() > cosines[~share_a_neighbour].mean() + 0.05
 
 
-def topic_sentences(count: int) -> list[str]:
-    """Sentences that each draw six words from one of ten topics."""
+def topic_sentences(count: int, topics: int = 10) -> list[str]:
+    """Sentences that each draw six words from the twenty of one topic."""
     random = np.random.default_rng(0)
-    return [" ".join(f"{at % 10}-{word}" for word in random.integers(20, size=6)) for at in range(count)]
+    return [" ".join(f"{at % topics}-{word}" for word in random.integers(20, size=6)) for at in range(count)]
 
 
 def share_of_neighbours_on_topic(trained) -> float:
     words, vectors = zip(*tuples_of(trained, "token", "embedding"))
-    units, topics = unit_rows(np.array(vectors)), np.array([word[0] for word in words])
+    units, topics = unit_rows(np.array(vectors)), np.array([word.split("-")[0] for word in words])
     closest = np.argsort(-units @ units.T)[:, 1:6]
     return np.mean(topics[closest] == topics[:, None])
 
 
-@pytest.mark.parametrize("shard_tokens", [10**9, 10**7, 20_000], ids=["one shard", "two shards", "many shards"])
+@pytest.mark.parametrize("shard_tokens", [10**9, 10**6, 20_000], ids=["one shard", "two shards", "many shards"])
 def test_words_of_one_topic_end_up_closest(spark, shard_tokens):
     corpus = local_frame(spark, "text string", topic_sentences(20_000))
     assert share_of_neighbours_on_topic(train_vectors(corpus, ["text"], SkipGram(shard_tokens=shard_tokens))) > 0.99
 
 
-def test_a_shard_with_too_many_tokens_is_halved_without_losing_any(spark, monkeypatch):
-    monkeypatch.setattr(skip_gram, "MAX_SHARD_VOCABULARY", 20)
-    texts = [*topic_sentences(300), " ".join(map(str, range(50)))]
-    trained = train_vectors(local_frame(spark, "text string", texts), ["text"])
-    assert tuples_of(trained, "token", "occurrences") == sorted(Counter(" ".join(texts).split()).items())
+def test_rare_words_learn_as_much_from_a_hundred_shards(spark):
+    corpus = local_frame(spark, "text string", topic_sentences(20_000, topics=200))
+    settings = SkipGram(shard_tokens=1000)
+    assert settings.shards_for(6 * 20_000) > 100
+    assert share_of_neighbours_on_topic(train_vectors(corpus, ["text"], settings)) > 0.97
+
+
+def test_every_copy_is_trained_and_no_shard_gets_them_all(spark):
+    texts = [*topic_sentences(300), " ".join(map(str, range(700))), *["said very often"] * 3001]
+    corpus, settings = Corpus.of(local_frame(spark, "text string", texts), ["text"]), SkipGram(shard_tokens=500)
+    assert tuples_of(corpus.progress(settings), "token", "visits") == sorted(Counter(" ".join(texts).split()).items())
+    dealt = [copies for (copies,) in tuples_of(corpus.shards(settings).where("tokens[0] = 'said'"), "copies")]
+    assert len(dealt) > 20 and max(dealt) - min(dealt) == 1
 
 
 def test_tokens_below_the_minimum_count_get_no_vector(spark):
@@ -122,7 +129,7 @@ def test_documents_to_clusters(spark, sample, output):
     assert_sound_clustering(rows_of(clustered))
     expected = run_sql(sample, AFFILIATED_AUTHOR_ROWS).to_pylist()
     assert_same_rows(clustered.select("doc_id", "author_pos", "author", "affiliation"), expected)
-    scatter = Table(spark, f"{output}/scatter", SCATTER).read()
+    scatter = Table(spark, f"{output}/document_scatter", SCATTER).read()
     assert tuples_of(scatter.groupBy("kind").count()) == [("centre", 4), ("point", len(expected))]
 
 
@@ -155,7 +162,7 @@ def test_a_restart_goes_on_after_the_last_finished_stage(spark, tiny, source, ou
     assert_sound_clustering(first.to_pylist())
     once = finished()
 
-    for stage in ("saved_centres", "scatter"):
+    for stage in ("saved_centres", "harvest_scatter"):
         next(Path(output, stage).glob("*/_SUCCESS")).unlink()
     restarted = training.harvest_to_author_clusters(spark, source, output)
     assert_same_rows(restarted, first)
@@ -164,7 +171,7 @@ def test_a_restart_goes_on_after_the_last_finished_stage(spark, tiny, source, ou
 
     add_rows(source, "api_responses", [response(10**9, page_xml(record_xml()), search_id=10**9)])
     assert training.harvest_to_author_clusters(spark, source, output).count() == len(first) + 1
-    assert finished() == once + once
+    assert finished() == once + once + Counter(["withdrawn_documents"])
 
 
 def test_a_retraining_that_breaks_off_leaves_the_earlier_model_whole(spark, tiny, output, monkeypatch):
@@ -197,3 +204,24 @@ def test_seed_stability_compares_every_two_seeds(spark, tiny):
     assert sorted((row["seed_a"], row["seed_b"]) for row in compared) == [(1, 2), (1, 3), (2, 3)]
     assert {row["entries"] for row in compared} == {len(brute_force.complete(load_rows(tiny, "author_entries")))}
     assert all(0 < row[measure] <= 1 + 1e-9 for row in compared for measure in ("adjusted_rand", "nmi", "purity"))
+
+
+def test_each_vector_size_is_fitted_measured_and_saved(spark, tiny, output):
+    swept = training.vector_size_sweep(spark, tiny, output, sizes="16,200")
+    for size in (16, 200):
+        own, model = swept.where(f"vector_size = {size}"), f"{output}/size_{size}"
+        rows = rows_of(own)
+        assert_sound_clustering(rows)
+        scored = scoring.score_author_entries(spark, tiny, model=model)
+        again = scored.selectExpr("entry_id", "array(x, y, z) AS pca_features", "centre_id AS prediction")
+        assert_same_rows(again, rows)
+
+        points, labels = (np.array([row[name] for row in rows]) for name in ("pca_features", "prediction"))
+        matrix = np.array([row["features"] for row in rows_of(features.author_features(spark, tiny, model=model))])
+        member = labels[:, None] == np.unique(labels)
+        means = np.square(points[:, None] - points).sum(axis=2) @ member / (member.sum(axis=0) - member)
+        within, between = means[member], np.where(member, np.inf, means).min(axis=1)
+        silhouette = np.mean((between - within) / np.maximum(within, between))
+        expected = points.var(axis=0).sum() / matrix.var(axis=0).sum(), silhouette
+        assert matrix.shape[1] == 6 * size
+        assert tuples_of(own.select("variance_share", "silhouette").distinct()) == [pytest.approx(expected)]
