@@ -98,11 +98,11 @@ def coordinates(point: str, axes: Sequence[str] = AXES) -> list[Column]:
     return [F.get(point, at).alias(axis) for at, axis in enumerate(axes)]
 
 
-def valid_points(points: DataFrame) -> DataFrame:
-    """The ``point_id``, ``x``, ``y`` and ``z`` of the rows whose ``pca_features`` are exactly three finite values."""
+def valid_points(points: DataFrame, *keep: str) -> DataFrame:
+    """``point_id``, ``x``, ``y``, ``z`` and ``keep`` of the rows whose ``pca_features`` are three finite values."""
     return (
         points.where(F.size("pca_features") == len(AXES))
-        .select("point_id", *coordinates("pca_features"))
+        .select("point_id", *keep, *coordinates("pca_features"))
         # Spark orders NaN above infinity.
         .where(all_of(F.abs(axis) < math.inf for axis in AXES))
     )

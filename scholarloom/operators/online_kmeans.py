@@ -8,33 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.operators.kmeans import Centres
+from scholarloom.operators.partitioning import index_per_group
 
-# A batch may hold many half-lives of points, so it is aged in this many equal ranges of ids.
-_SLICES = 32
+_SECONDS_PER_DAY = 86_400
+
+
+def timed_by_count(batch: DataFrame, clock: float) -> DataFrame:
+    """Add each point's ``time``: how many points have come up to it, a batch's in the order of their ``point_id``."""
+    numbered = index_per_group(batch.withColumn("batch", F.lit(0)), "batch", ["point_id"], "earlier")
+    return numbered.withColumn("time", F.col("earlier") + clock + 1)
+
+
+def timed_by_arrival(batch: DataFrame, _: float | None) -> DataFrame:
+    """Add each point's ``time``: the days from 1970 to its ``arrived_at``."""
+    seconds = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), "arrived_at")
+    return batch.withColumn("time", seconds / _SECONDS_PER_DAY)
 
 
 def follow_points(
-    batch: DataFrame, centres: Centres, weights: Sequence[float], half_life: float
-) -> tuple[Centres, np.ndarray, np.ndarray]:
-    """Move weighted centres towards a batch of points, which arrived in the order of their ``point_id``.
+    batch: DataFrame, centres: Centres, weights: Sequence[float], clock: float | None, half_life: float
+) -> tuple[Centres, np.ndarray, np.ndarray, float | None]:
+    """Move centres, whose weights stand as of the time ``clock``, towards a batch of points that each have a ``time``.
 
-    Returns the new centres, their new weights and the number of points that each was given.
+    Every point is weighted by its own age, so a late one counts for as little as if it had come on time. Without a
+    clock, the weights are as old as the earliest point. Returns the new centres, their weights, the number of points
+    that each was given, and the new clock.
     """
-    first, last = (id_ or 0 for id_ in batch.agg(F.min("point_id"), F.max("point_id")).first())
-    progress = (F.col("point_id").cast("decimal(20)") - first) / float(last - first + 1)
-    summaries = (
-        centres.assign(batch)
-        .groupBy("centre_id", F.least(F.floor(progress * _SLICES), F.lit(_SLICES - 1)).alias("slice"))
-        .agg(F.count("*").alias("points"), F.array(*map(F.sum, centres.axes)).alias("total"))
-    )
-    counts, totals = np.zeros((_SLICES, len(centres.ids)), np.int64), np.zeros((_SLICES, *centres.places.shape))
-    for summary in summaries.collect():
-        at = summary.slice, centres.ids.index(summary.centre_id)
-        counts[at], totals[at] = summary.points, summary.total
-
-    places, weights = centres.places.copy(), np.array(weights, float)
-    for count, total in zip(counts, totals):
-        weights = weights * 0.5 ** (count.sum() / half_life) + count
-        fed = count > 0
-        places[fed] += (total - count[:, None] * places)[fed] / weights[fed, None]
-    return replace(centres, places=places), weights, counts.sum(axis=0)
+    earliest, latest = batch.agg(F.min("time"), F.max("time")).first()
+    places, counts = centres.places.copy(), np.zeros(len(centres.ids), np.int64)
+    if latest is None:
+        return centres, np.array(weights, float), counts, clock
+    clock = earliest if clock is None else clock
+    now = max(latest, clock)
+    weight = F.pow(0.5, (F.lit(now) - F.col("time")) / half_life)
+    totals = F.array(*(F.sum(weight * F.col(axis)) for axis in centres.axes))
+    summaries = centres.assign(batch).groupBy("centre_id").agg(F.count("*"), F.sum(weight), totals)
+
+    weights = np.array(weights, float) * 0.5 ** ((now - clock) / half_life)
+    for centre_id, count, added, total in summaries.collect():
+        at = centres.ids.index(centre_id)
+        counts[at], weights[at] = count, weights[at] + added
+        if weights[at]:
+            places[at] += (total - added * places[at]) / weights[at]
+    return replace(centres, places=places), weights, counts, now

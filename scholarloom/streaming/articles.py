@@ -8,6 +8,7 @@ from scholarloom.operators.editions import Latest
 from scholarloom.operators.extraction import author_rows, flat_documents, record_fields, with_originals
 from scholarloom.operators.partitioning import spread
 from scholarloom.plans.extraction import author_table
+from scholarloom.sources.inputs import without_withdrawn
 from scholarloom.sources.schemas import QUARANTINED_RECORD
 from scholarloom.sources.tables import Output
 from scholarloom.streaming.runner import read_stream, write_stream
@@ -20,13 +21,17 @@ _NEWEST_ARTICLES = """
 def stream_author_rows(
     spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Extract the author rows with an affiliation as documents enter the store, instead of rescanning it."""
+    """Extract the author rows with an affiliation as documents enter the store, instead of rescanning it.
+
+    The table keeps the rows of documents that the store withdraws later; the result leaves them out.
+    """
 
     def extract(batch: DataFrame, _: str) -> DataFrame:
         return author_rows(flat_documents(spread(batch)), affiliated_only=True)
 
-    documents = read_stream(spark, source, "article_documents")
-    return write_stream(documents, author_table(Output(spark, output)), extract, every)
+    table = author_table(Output(spark, output), "streamed_author_rows")
+    rows = write_stream(read_stream(source, "article_documents", table), table, extract, every)
+    return without_withdrawn(rows, source)
 
 
 def stream_article_upsert(
@@ -46,4 +51,4 @@ def stream_article_upsert(
         merged = newest(editions.where(F.col("article_id") != "").select(table.columns))
         return merged.unionByName(nameless, allowMissingColumns=True)
 
-    return write_stream(read_stream(spark, source, "article_records"), table, changes, every)
+    return write_stream(read_stream(source, "article_records", table), table, changes, every)

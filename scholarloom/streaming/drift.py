@@ -3,25 +3,29 @@
 ``model`` is the folder with the model's tables; by default ``source``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarloom.functions.text import tokens
 from scholarloom.operators.editions import Latest, Totals
 from scholarloom.operators.kmeans import Centres, coordinates, squared_distance, valid_points
-from scholarloom.operators.online_kmeans import follow_points
+from scholarloom.operators.online_kmeans import follow_points, timed_by_arrival, timed_by_count
 from scholarloom.operators.vocabulary import TOKEN, stacked
 from scholarloom.plans.scoring import load_model, score_or_set_aside, scored_table
 from scholarloom.sources.inputs import read_table
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import AXES, TEXT_FIELDS
-from scholarloom.sources.tables import Output
+from scholarloom.sources.tables import Output, Table
 from scholarloom.streaming.runner import read_stream, write_stream
 
 _CLUSTER_DAYS = "day date, centre_id bigint, entries bigint, distance double"
 _NEW_TOKENS = """
     field_name string, token string, occurrences bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz"""
-_ONLINE_CENTRES = "centre_id bigint, centre array<double>, weight double, points bigint, version bigint"
+_ONLINE_CENTRES = "centre_id bigint, centre array<double>, weight double, points bigint, clock double, version bigint"
+# Centres move between batches, so the size of these is fixed and does not follow that of the cluster.
+_POINT_BATCH_BYTES = 4 * 2**30
 _SIGHTINGS = {"occurrences": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}
 
 
@@ -31,13 +35,13 @@ def stream_cluster_counts(
     """Score arriving author entries, keep every scored row, and follow each cluster's daily size and spread."""
     saved, tables = load_model(spark, model or source), Output(spark, output)
     per_day = Totals(["day", "centre_id"], {"entries": F.sum, "distance": F.sum})
-    scored, days = scored_table(tables), tables.table("cluster_days", _CLUSTER_DAYS, merge=per_day)
+    scored, days = scored_table(tables, "streamed_scores"), tables.table("cluster_days", _CLUSTER_DAYS, merge=per_day)
 
     def score(batch: DataFrame, label: str) -> DataFrame:
         rows = scored.append(score_or_set_aside(batch, saved), label).read(label)
         return per_day(rows.withColumns({"day": F.to_date("extracted_at"), "entries": F.lit(1)}))
 
-    totals = write_stream(read_stream(spark, source, "author_entries"), days, score, every)
+    totals = write_stream(read_stream(source, "author_entries", days), days, score, every)
     return totals.select("day", "centre_id", "entries", (F.col("distance") / F.col("entries")).alias("mean_distance"))
 
 
@@ -55,7 +59,7 @@ def stream_new_tokens(
         return per_token(texts.withColumn("token", F.explode(tokens(F.col("text"))))).join(known, TOKEN, "left_anti")
 
     table = Output(spark, output).table("new_tokens", _NEW_TOKENS, merge=per_token)
-    entries = read_stream(spark, source, "author_entries").dropna(subset=TEXT_FIELDS)
+    entries = read_stream(source, "author_entries", table).dropna(subset=TEXT_FIELDS)
     return write_stream(entries, table, unknown_tokens, every)
 
 
@@ -75,21 +79,61 @@ def stream_online_centres(
     after it. Each saved centre starts out worth ``saved_weight`` points. The result has each centre's place, its
     ``shift`` from the saved one, its remaining ``weight`` and all the ``points`` that it was ever given.
     """
-    saved = read_table(spark, model or source, "saved_centres")
-    table = Output(spark, output).table("online_centres", _ONLINE_CENTRES, merge=Latest(["centre_id"], ["version"]))
+    table = _centre_table(Output(spark, output), "online_centres")
+    points = valid_points(read_stream(source, "author_points", table, _POINT_BATCH_BYTES))
+    saved = read_table(spark, model or source, "saved_centres").withColumn("weight", F.lit(saved_weight))
+    return _follow(points, timed_by_count, saved.withColumn("clock", F.lit(0.0)), table, half_life, every)
+
+
+def stream_drifting_centres(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    half_life_days: float = 7.0,
+    saved_weight: float = 100.0,
+    every: str | None = None,
+) -> DataFrame:
+    """Let the saved centres follow the arriving points, forgetting old ones by the calendar.
+
+    This is :func:`stream_online_centres` for points that know their time. A busy day then wipes out no more of the past
+    than a quiet one, a late point counts by its true age, and the ``weight`` of a cluster that dries up shows it.
+    """
+    table = _centre_table(Output(spark, output), "drifting_centres")
+    points = valid_points(read_stream(source, "arriving_points", table, _POINT_BATCH_BYTES), "arrived_at")
+    saved = read_table(spark, model or source, "saved_centres").withColumn("weight", F.lit(saved_weight))
+    return _follow(points, timed_by_arrival, saved.withColumn("clock", F.lit(None)), table, half_life_days, every)
+
+
+def _centre_table(output: Output, name: str) -> Table:
+    return output.table(name, _ONLINE_CENTRES, merge=Latest(["centre_id"], ["version"]))
+
+
+def _follow(
+    points: DataFrame,
+    timed: Callable[[DataFrame, float | None], DataFrame],
+    saved: DataFrame,
+    table: Table,
+    half_life: float,
+    every: str | None,
+) -> DataFrame:
+    """Keep a table of centres that start as the weighted ``saved`` ones, and report how far each has shifted."""
     if not table.exists():
-        table.replace(saved.withColumns({"weight": F.lit(saved_weight), "points": F.lit(0), "version": F.lit(0)}))
+        table.replace(saved.withColumns({"points": F.lit(0), "version": F.lit(0)}))
 
     def follow(batch: DataFrame, _: str) -> DataFrame:
         state = Centres.checked_rows(table.read())
-        centres, weights, counts = follow_points(batch, Centres.from_rows(state), [c.weight for c in state], half_life)
-        points, versions = counts + [c.points for c in state], [c.version + 1 for c in state]
-        return local_frame(spark, _ONLINE_CENTRES, centres.ids, centres.places.tolist(), weights, points, versions)
+        clock, weights = next((c.clock for c in state), None), [c.weight for c in state]
+        centres = Centres.from_rows(state)
+        moved, weights, counts, now = follow_points(timed(batch, clock), centres, weights, clock, half_life)
+        progress = counts + [c.points for c in state], [now] * len(state), [c.version + 1 for c in state]
+        return local_frame(table.spark, _ONLINE_CENTRES, moved.ids, moved.places.tolist(), weights, *progress)
 
-    current = write_stream(valid_points(read_stream(spark, source, "author_points")), table, follow, every)
+    current = write_stream(points, table, follow, every)
     shift = F.sqrt(squared_distance(AXES, (F.get("centre", at) for at in range(len(AXES)))))
     return (
         current.select("centre_id", *coordinates("centre"), "weight", "points")
-        .join(saved, "centre_id")
+        .join(saved.drop("weight"), "centre_id")
         .select("centre_id", *AXES, shift.alias("shift"), "weight", "points")
     )

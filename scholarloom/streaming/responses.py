@@ -27,7 +27,7 @@ def stream_harvest_records(
 ) -> DataFrame:
     """Append the records of every successful response to a store as it lands, however often it is delivered."""
     store = Output(spark, output).table("landed_records", _LANDED_RECORDS, QUARANTINED_PAGE)
-    responses = first_deliveries(read_stream(spark, source, "api_responses").where(succeeded()), "response_id")
+    responses = first_deliveries(read_stream(source, "api_responses", store).where(succeeded()), "response_id")
     records = record_fields(write_stream(responses, store, lambda batch, _: typed_records(batch), every))
     author_count = F.coalesce(F.array_size("authors"), F.lit(0)).alias("author_count")
     return records.select("response_id", "record_pos", "keyword", "article_id", "journal_name", author_count)
@@ -51,7 +51,7 @@ def stream_search_progress(
         affected = lookup(pages.unmerged(), touched, ["search_id"], salt_by=["page"]).where("touched")
         return search_progress(pages.merge(affected)).withColumn("version", F.lit(pages.latest().number))
 
-    attempts = read_stream(spark, source, "api_responses").withColumnRenamed("fetched_at", "last_fetched_at")
+    attempts = read_stream(source, "api_responses", progress).withColumnRenamed("fetched_at", "last_fetched_at")
     return write_stream(attempts.select(pages.columns), progress, advance, every).drop("version")
 
 
@@ -63,7 +63,7 @@ def stream_crawl_health(
     table = Output(spark, output).table("crawl_health", _CRAWL_HEALTH, merge=Latest(["hour_start"], ["responses"]))
     failures = F.col("unanswered") + F.col("http_errors")
     body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes")
-    deliveries = read_stream(spark, source, "api_responses").select("response_id", "fetched_at", "status", body_bytes)
+    deliveries = read_stream(source, "api_responses", table).select("response_id", "fetched_at", "status", body_bytes)
     hours = (
         first_deliveries(deliveries, "response_id")
         .groupBy(F.window("fetched_at", "1 hour").alias("hour"))

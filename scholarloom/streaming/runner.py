@@ -9,8 +9,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from scholarloom.sources.inputs import locate
 from scholarloom.sources.schemas import INPUTS
 from scholarloom.sources.tables import Table
 
@@ -18,12 +19,18 @@ from scholarloom.sources.tables import Table
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
-def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The file ``<name>.parquet`` in ``source``, or the files that arrive in the folder of that name."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", batch_bytes)
+def read_stream(source: str, name: str, target: Table, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of a table in ``source`` as they arrive, for the stream that fills ``target``.
+
+    The table is the one that a job writes there, or else the file or folder ``<name>.parquet``. It must exist.
+    """
+    spark = target.spark
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader, found = spark.readStream.option("maxBytesPerTrigger", batch_bytes), locate(spark, source, name)
+    if isinstance(found, Table):
+        return found.follow(reader, f"{target.path}/_first_commit")
     # Written as a pattern, the name may match a single file; a plain path would have to be a folder.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
+    return reader.schema(INPUTS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """Streams across batches, restarts and replays."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from scholarloom.plans import extraction, store
+from scholarloom.sources.inputs import locate
+from scholarloom.sources.tables import Table
 from scholarloom.streaming import articles, articles_sql, drift, drift_sql, responses, responses_sql
 from scholarloom.streaming.runner import first_deliveries, read_stream
 from tests import brute_force
-from tests.builders import points, response
-from tests.support import add_rows, assert_same_rows, load_rows, rows_of, run_sql, tuples_of
+from tests.builders import page_xml, points, record_xml, response
+from tests.support import NOON, add_rows, assert_same_rows, load_rows, rows_of, run_sql, tuples_of
 
 
 def forget_last_batch(output: str) -> None:
@@ -69,13 +74,38 @@ def test_each_delivery_is_stored_once(spark, sample, source, output):
 def test_copies_of_one_delivery_do_not_pile_up_behind_the_shuffle(spark, source, output):
     for _ in range(2):
         add_rows(source, "api_responses", [response(at % 7 if at % 3 else -1) for at in range(25_000)])
-    stream = first_deliveries(read_stream(spark, source, "api_responses"), "response_id")
+    stream = first_deliveries(read_stream(source, "api_responses", Table(spark, output, "")), "response_id")
     query = stream.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=output)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsTotal == 8 and state.customMetrics["numDroppedDuplicateRows"] <= 8
 
 
+def test_a_stream_follows_the_store_that_a_harvest_fills(spark, source):
+    def harvest(page: int) -> None:
+        body = page_xml(record_xml(authors=f"<author>Ann {page}(North)</author><author>Bo</author>"))
+        add_rows(source, "api_responses", [response(page, body, page=page), response(100, "<cut", search_id=2)])
+        store.harvest_to_store(spark, source, source)
+
+    with pytest.raises(FileNotFoundError, match="article_documents"):
+        articles.stream_author_rows(spark, source, source)
+    harvest(1)
+    documents = locate(spark, source, "article_documents")
+    for page in (2, 3):
+        harvest(page)
+        Path(documents.latest().folder, "_SUCCESS").unlink()
+        harvest(page)
+        batch = extraction.extract_author_rows(spark, source, source).dropna(subset="affiliation")
+        assert tuples_of(articles.stream_author_rows(spark, source, source)) == tuples_of(batch)
+        assert batch.count() == page
+
+    documents.compact()
+    assert [articles.stream_author_rows(spark, source, target).count() for target in (source, None)] == [3, 3]
+    documents.replace(documents.read())
+    with pytest.raises(StreamingQueryException, match="rebuilt"):
+        articles.stream_author_rows(spark, source, source)
+
+
 @pytest.fixture
 def two_centres(source) -> str:
     centres = [{"centre_id": 4, "centre": [0.0, 0, 0]}, {"centre_id": 9, "centre": [100.0, 0, 0]}]
@@ -98,3 +128,22 @@ def test_centres_forget_old_points_even_within_a_batch(spark, two_centres):
     add_rows(two_centres, "author_points", points(*[[-10.0, 0, 0]] * 1600, *[[10.0, 0, 0]] * 1600)[::-1])
     (moved,) = rows_of(drift.stream_online_centres(spark, two_centres, half_life=200.0).where("centre_id = 4"))
     assert 9.8 < moved["x"] < 10 and moved["points"] == 3200 and moved["weight"] < 400
+
+
+def test_forgetting_counts_points_and_not_ids(spark, two_centres):
+    rows = points(*[[-10.0, 0, 0]] * 100, *[[10.0, 0, 0]] * 100)
+    add_rows(two_centres, "author_points", [row | {"point_id": row["point_id"] ** 8} for row in rows])
+    (moved,) = rows_of(drift.stream_online_centres(spark, two_centres, half_life=50.0).where("centre_id = 4"))
+    weights = 0.5 ** (np.arange(200)[::-1] / 50)
+    total = weights.sum() + 100 * 0.5**4
+    assert (moved["x"], moved["weight"]) == pytest.approx((weights @ np.repeat([-10, 10], 100) / total, total))
+
+
+def test_a_late_point_counts_by_its_true_age(spark, two_centres, output):
+    def job(*arguments):
+        return drift.stream_drifting_centres(*arguments, half_life_days=1.0, saved_weight=0.0)
+
+    places = {0: 8.0, 2: 2.0, 1: 4.0, 3: 1.0}
+    rows = [{"point_id": d, "arrived_at": NOON + timedelta(d), "pca_features": [x, 0, 0]} for d, x in places.items()]
+    moved, _ = tuples_of(run_in_fits_and_starts(spark, job, "arriving_points", rows, two_centres, output))
+    assert moved == pytest.approx((4, 4 / 1.875, 0, 0, 4 / 1.875, 1.875, 4))
