@@ -2,7 +2,7 @@
 
 Items live in cells around pivots and look for neighbours only in the few cells closest to them. How much that misses
 depends on the data, so the search checks itself against the exact answer for a fixed number of items, and looks in
-more cells until it is good enough.
+further cells until it is good enough. The work per item is bounded whatever comes of that.
 """
 
 import logging
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import numbers_below
 from scholarloom.functions.matrices import pack, to_lists, unit_rows, unpack
-from scholarloom.operators.neighbours import exact_neighbours, search_cells
+from scholarloom.operators.neighbours import closest, search_cells
 from scholarloom.operators.partitioning import bucket, lookup, top_per_group
 from scholarloom.sources.workspace import materialise, materialise_and_measure
 
@@ -36,12 +36,13 @@ class CellSearch:
     """Settings of the search.
 
     Cells hold about ``cell_size`` items or more, and an item visits its ``probes`` closest ones; that number doubles
-    until the measured ``recall`` is reached. A split makes at most ``fan_out`` cells, and those left with more than
-    ``crowded`` residents are split again.
+    until the measured ``recall`` or ``max_probes`` is reached. A split makes at most ``fan_out`` cells, and those left
+    with more than ``crowded`` residents are split again.
     """
 
     cell_size: int = 512
     probes: int = 4
+    max_probes: int = 64
     recall: float = 0.87
     fan_out: int = 512
     crowded: int = 32_768
@@ -56,19 +57,33 @@ class CellSearch:
 def approximate_neighbours(
     items: DataFrame, keys: Sequence[str], k: int, search: CellSearch = CellSearch()
 ) -> DataFrame:
-    """Each item's ``k`` closest others among the residents of the cells that it visits, from float32 vectors."""
+    """Each item's ``k`` closest others among the residents of the cells that it visits, from float32 vectors.
+
+    If the recall still falls short with the most probes allowed, the result is returned with a warning.
+    """
     items, size = materialise_and_measure(items, items=F.count("*"))
-    count = size["items"] or 0
-    while search.probes < search.cells_for(count):
-        found = materialise(search_cells(_visits(items, count, keys, k, search), keys, k, search.tile_size, np.float32))
-        close_enough = F.col("cosine") >= F.col("bound") - _COSINE_NOISE
-        audit = found.join(F.broadcast(_true_bounds(items, count, keys, k)), list(keys))
-        recall = audit.agg(F.avg(close_enough.cast("int"))).first()[0] or 0
+    if not (count := size["items"]):
+        others = [F.col(key).alias(f"neighbour_{key}") for key in keys]
+        return closest(items.select(*keys, *others, F.lit(0.0).alias("cosine")), keys, k)
+    cells = search.cells_for(count)
+    pivots = _pivots(_sample(items, count, keys, cells * _SAMPLES_PER_PIVOT, "pivots"), keys, cells, k)
+    bounds = F.broadcast(materialise(_true_bounds(items, count, keys, k)))
+    close_enough = F.col("cosine") >= F.col("bound") - _COSINE_NOISE
+
+    found, probed = None, 0
+    while True:
+        visits = _uncrowded(_first_visits(items, pivots, probed, search.probes), keys, k, search)
+        more = search_cells(visits, keys, k, search.tile_size, np.float32)
+        pair = [name for name in more.columns if name not in ("place", "cosine")]
+        found = materialise(closest(more.union(found).dropDuplicates(pair), keys, k) if probed else more)
+        recall = found.join(bounds, list(keys)).agg(F.avg(close_enough.cast("int"))).first()[0] or 0
         log.info("neighbours of %d items with %d probes: recall %.3f", count, search.probes, recall)
-        if recall >= search.recall:
+        if recall >= search.recall or search.probes >= len(pivots) and count <= search.crowded:
             return found
-        search = replace(search, probes=2 * search.probes)
-    return exact_neighbours(items, keys, k, search.tile_size, np.float32)
+        if search.probes >= search.max_probes:
+            log.warning("the recall stays at %.3f, below %.3f; allow more probes to raise it", recall, search.recall)
+            return found
+        probed, search = search.probes, replace(search, probes=min(2 * search.probes, search.max_probes))
 
 
 def _sample(items: DataFrame, count: int, keys: Sequence[str], size: int, purpose: str) -> pa.Table:
@@ -95,9 +110,9 @@ def _true_bounds(items: DataFrame, count: int, keys: Sequence[str], k: int) -> D
     return top_per_group(candidates, keys, [F.desc("bound")], places).groupBy(*keys).agg(F.min("bound").alias("bound"))
 
 
-def _visits(items: DataFrame, count: int, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
-    """Each item in each cell that it visits, with the cell's numbers of ``residents`` and ``visitors``."""
-    visits, crowded = _first_visits(items, count, keys, k, search), F.col("residents") > search.crowded
+def _uncrowded(visits: DataFrame, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
+    """The visits after splitting crowded cells, with each cell's numbers of ``residents`` and ``visitors``."""
+    crowded = F.col("residents") > search.crowded
     for depth in range(1, search.max_depth + 1):
         counted = visits.groupBy("cell").agg(F.count_if("home").alias("residents"), F.count("*").alias("visitors"))
         cells, size = materialise_and_measure(counted, crowded=F.count_if(crowded))
@@ -109,17 +124,16 @@ def _visits(items: DataFrame, count: int, keys: Sequence[str], k: int, search: C
     return sized
 
 
-def _first_visits(items: DataFrame, count: int, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
-    """One row per item and ``cell`` that it visits; the closest is its ``home``. The pivots number at most fan-out."""
-    cells, probes = search.cells_for(count), search.probes
-    pivots = _pivots(_sample(items, count, keys, cells * _SAMPLES_PER_PIVOT, "pivots"), keys, cells, k)
+def _first_visits(items: DataFrame, pivots: np.ndarray, probed: int, probes: int) -> DataFrame:
+    """Each item in its closest ``cell``, its ``home``, and in those where it ``asks``: after the ``probed`` ones."""
 
     @F.arrow_udf("array<bigint>")
     def closest_cells(vectors: pa.Array) -> pa.Array:
         return to_lists(_closest_pivots(unpack(vectors, np.float32), pivots, probes))
 
-    probed = items.select("*", F.posexplode_outer(closest_cells("vector")).alias("probe", "cell"))
-    return probed.select(*items.columns, "cell", (F.col("probe") == 0).alias("home"))
+    home, asks = (F.col("probe") == 0).alias("home"), (F.col("probe") >= probed).alias("asks")
+    ranked = items.select("*", F.posexplode_outer(closest_cells("vector")).alias("probe", "cell"))
+    return ranked.select(*items.columns, "cell", home, asks).where("home OR asks")
 
 
 def _without_needless_residents(visits: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -131,7 +145,7 @@ def _without_needless_residents(visits: DataFrame, keys: Sequence[str], k: int)
 
 
 def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
-    """Split each cell around pivots of its own. Residents visit several of the new cells, guests half as many."""
+    """Split each cell around pivots of its own. Residents ask in several of the new cells, guests in half as many."""
     thinned = materialise(_without_needless_residents(visits, keys, k))
     counts = materialise(thinned.groupBy("cell").agg(F.count_if("home").alias("residents")))
     pieces = F.ceil(F.col("visitors") / search.tile_size)
@@ -144,8 +158,8 @@ def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSea
 
     def route(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = unpack(pivots.sort_by("pivot")["pivot"], np.float32)
-        closest = _closest_pivots(unpack(rows["vector"], np.float32), pivots, search.probes)
-        return rows.select(visit).append_column("closest", to_lists(closest))
+        nearest = _closest_pivots(unpack(rows["vector"], np.float32), pivots, search.probes)
+        return rows.select(visit).append_column("closest", to_lists(nearest))
 
     home = F.col("home")
     sampled = bucket(["cell", *keys], F.col("residents"), "pivots") < search.fan_out * _SAMPLES_PER_PIVOT
@@ -163,7 +177,7 @@ def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSea
         .applyInArrow(route, f"{visits.select(visit).schema.toDDL()}, closest array<bigint>")
         .select("*", F.posexplode(probed).alias("probe", "child"))
         .withColumns({"cell": F.xxhash64("cell", "child"), "home": home & (F.col("probe") == 0)})
-        .select(visit)
+        .select(*visit, F.lit(True).alias("asks"))
     )
 
 

@@ -28,14 +28,15 @@ def exact_neighbours(
     items, size = materialise_and_measure(items, items=F.count("*"))
     everyone = F.lit(size["items"] or 0)
     one_cell = {"cell": F.lit(0), "home": F.lit(True), "residents": everyone, "visitors": everyone}
-    return search_cells(items.withColumns(one_cell), keys, k, tile_size, dtype)
+    return search_cells(items.withColumns(one_cell | {"asks": F.lit(True)}), keys, k, tile_size, dtype)
 
 
 def search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int, dtype: type) -> DataFrame:
     """Compare every visitor of a cell with all its residents: visitors make the rows of tiles, residents the columns.
 
-    A visit is an item with a ``cell``, whether that is its ``home``, and the cell's numbers of ``residents`` and
-    ``visitors``. The result has the keys, ``place``, the keys of the other item as ``neighbour_<key>``, and ``cosine``.
+    A visit is an item with a ``cell``, whether that is its ``home``, whether it ``asks`` for neighbours there, and the
+    cell's numbers of ``residents`` and ``visitors``. The result has the keys, ``place``, the keys of the other item as
+    ``neighbour_<key>``, and ``cosine``.
     """
     neighbour_keys = [f"neighbour_{key}" for key in keys]
 
@@ -56,6 +57,12 @@ def search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int,
         .groupBy(*_TILE)
         .applyInArrow(search_tile, f"{schema}, cosine double")
     )
+    return closest(pairs, keys, k)
+
+
+def closest(pairs: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Each item's ``k`` best pairs, with their ``place``."""
+    neighbour_keys = [f"neighbour_{key}" for key in keys]
     closest_first = F.rint(F.col("cosine") * 10**TIE_DECIMALS).desc()
     best = top_per_group(pairs, keys, [closest_first, *neighbour_keys], k)
     return best.select(*keys, "place", *neighbour_keys, "cosine")
@@ -72,10 +79,11 @@ def _tiled(visits: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
 
     along_row = F.transform(numbers_below(columns), lambda column: tile(own_row, column))
     down_column = F.transform(numbers_below(rows), lambda row: tile(row, own_column))
-    seeks, offered = own_row == F.col("tile_row"), home & (own_column == F.col("tile_column"))
+    seeks, offered = F.col("asks") & (own_row == F.col("tile_row")), home & (own_column == F.col("tile_column"))
     return (
         visits.withColumns({"own_row": bucket(keys, rows, "row"), "own_column": bucket(keys, columns, "column")})
         .select("*", F.inline(F.when(home, F.array_union(along_row, down_column)).otherwise(along_row)))
+        .where(seeks | offered)
         .select(*keys, "vector", *_TILE, seeks.alias("seeks"), offered.alias("offered"))
     )
 

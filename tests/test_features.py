@@ -1,5 +1,7 @@
 """Features, principal components and neighbours against numpy."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -15,7 +17,7 @@ from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import PERSON, TEXT_FIELDS
 from tests import brute_force
 from tests.builders import entry
-from tests.support import add_rows, assert_same_rows, rows_of, tuples_of
+from tests.support import add_rows, assert_same_rows, load_rows, rows_of, tuples_of
 
 
 def test_covariance_matches_numpy(spark, tables):
@@ -95,6 +97,22 @@ def test_similar_authors_are_mostly_the_true_ones(spark, tables):
     assert recall([(persons[row[:2]], row[2], persons[row[3:5]], row[5]) for row in rows], cosines) >= 0.9
 
 
+def test_similar_authors_among_more_persons_than_one_search_compares(spark, source_with_model):
+    entries = load_rows(f"{os.environ['TEST_DATA_DIR']}/sf0.1", "author_entries")[:12_000]
+    add_rows(source_with_model, "author_entries", entries)
+    persons, cosines = brute_force.group_cosines(*brute_force.entry_features(source_with_model), PERSON)
+    assert CellSearch().cells_for(len(persons)) > 2 * CellSearch().probes
+    rows = tuples_of(features.approx_similar_authors(spark, source_with_model))
+    assert recall([(persons[row[:2]], row[2], persons[row[3:5]], row[5]) for row in rows], cosines) >= 0.9
+
+
+def test_the_search_stops_at_its_most_probes_and_says_so(spark, caplog):
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(3000, 64)))
+    items = local_frame(spark, "id bigint, vector binary", range(3000), pack(vectors.astype(np.float32)))
+    found = approximate_neighbours(items, ["id"], 5, CellSearch(cell_size=100, probes=1, max_probes=2))
+    assert found.count() == 5 * 3000 and "recall stays at" in caplog.text
+
+
 @pytest.mark.parametrize(
     "search",
     [CellSearch(cell_size=100), CellSearch(cell_size=30, fan_out=8, crowded=150, tile_size=200)],
