@@ -1,17 +1,22 @@
-"""Reports on the authors, affiliations and journals of the author table. Text is always compared exactly."""
+"""Reports on the authors, affiliations and journals of the author table. They compare text exactly."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import sum_if
 from scholarloom.functions.text import or_null
+from scholarloom.operators.identities import resolve_persons
 from scholarloom.operators.partitioning import top_per_group
 from scholarloom.sources.inputs import complete_entries, read_table
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import PERSON
+from scholarloom.sources.tables import Output
 
-# A frequent-items sketch that tracks this many values errs by less than 0.03 percent of the rows.
-_TRACKED_AFFILIATIONS = 10_000
+# A frequent-items sketch errs by at most this many times the rows divided by the values that it tracks.
+_SKETCH_ERROR = 3.5
+_MAX_TRACKED = 1_000_000
 # The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
 _SKETCH_GROUPS = 256
 
@@ -41,6 +46,16 @@ def author_profiles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def resolve_author_identities(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Give every named author entry a ``person_id``: join the spellings of a name, and tell namesakes apart.
+
+    Entries with one name are one person if a chain of shared papers, affiliations or co-authors joins them. Unlike the
+    reports, this job disregards case, spacing and Unicode form.
+    """
+    persons = resolve_persons(read_table(spark, source, "author_entries"))
+    return Output(spark, output).publish("author_identities", persons)
+
+
 def journal_year_output(spark: SparkSession, source: str) -> DataFrame:
     """Count entries, papers, persons and affiliations per journal and year, per journal, and over all."""
     issue, thing = ["journal_name", "pub_year"], ["paper_id", *PERSON]
@@ -86,12 +101,16 @@ def top_affiliations_by_category(spark: SparkSession, source: str, *, places: in
 def approx_frequent_affiliations(spark: SparkSession, source: str, *, share: float = 0.005) -> DataFrame:
     """Find the affiliations that make up at least ``share`` of the entries, and so weigh most in training.
 
-    Only sketches are shuffled. The cut lies a tenth below ``share``, so their error cannot hide an affiliation.
+    Only sketches are shuffled. The cut lies a tenth below ``share``, and they are sized to err by less than that, so no
+    affiliation is missed. A share that would take larger sketches than Spark allows is refused.
     """
-    cut, tracked = 0.9 * share, F.lit(_TRACKED_AFFILIATIONS)
+    size = math.ceil(_SKETCH_ERROR / (0.1 * share))
+    if size > _MAX_TRACKED:
+        raise ValueError(f"a share of {share} is too small for a sketch to guarantee")
+    cut, tracked = 0.9 * share, F.lit(size)
     accumulated = F.call_function("approx_top_k_accumulate", "affiliation", tracked)
     combined = F.call_function("approx_top_k_combine", "sketch", tracked)
-    candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(min(int(2 / cut), _TRACKED_AFFILIATIONS)))
+    candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / cut)))
     return (
         read_table(spark, source, "author_entries")
         .where(F.col("affiliation") != "")
