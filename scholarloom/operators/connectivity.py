@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.operators.partitioning import with_totals
-from scholarloom.sources.workspace import materialise, materialise_and_measure
+from scholarloom.sources.workspace import discard, materialise, materialise_and_measure
 
 EDGES_PER_UNION = 2_000_000
 _EDGES = "node bigint, parent bigint"
@@ -28,12 +28,15 @@ def component_roots(edges: DataFrame, edges_per_union: int = EDGES_PER_UNION) ->
         return _stars(batches, edges_per_union)
 
     links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "parent")
+    moved = links
     while True:
         # The union before the shuffle leaves a node one edge per task, however many it had. Its input is sorted so
         # that a task which is run again sends the very same edges: half of one answer and half of another is none.
         united = links.sortWithinPartitions("node", "parent").mapInArrow(stars, _EDGES)
         forest = materialise(united.repartition("node").sortWithinPartitions("node").mapInArrow(stars, _EDGES))
+        discard(moved)
         moved, state = materialise_and_measure(_large_star(forest), unsettled=F.count_if("unsettled"))
+        discard(forest)
         links = moved.dropna(subset="node").select("node", "parent")
         if not state["unsettled"]:
             return links.withColumnRenamed("parent", "root")

@@ -33,7 +33,7 @@ from scholarloom.operators.vector_sums import Chunk, sum_by_key
 from scholarloom.operators.vocabulary import TOKEN, distinct_texts
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import VECTOR_SIZE
-from scholarloom.sources.workspace import materialise, materialise_and_measure
+from scholarloom.sources.workspace import discard, materialise, materialise_and_measure
 
 TOKEN_VECTORS = "field_name string, token string, occurrences bigint, embedding array<float>"
 # How far each token's word vector and context vector have ``moved`` from their start, over so many ``visits``.
@@ -119,7 +119,9 @@ class Corpus:
         shards, rounds = self.shards(settings), self._rounds(settings)
         progress = local_frame(shards.sparkSession, _PROGRESS)
         for number in range(rounds):
-            progress = materialise(_train_round(shards.where(F.col("round") == number), progress, rounds, settings))
+            earlier = progress
+            progress = materialise(_train_round(shards.where(F.col("round") == number), earlier, rounds, settings))
+            discard(earlier)
         return progress
 
     def shards(self, settings: SkipGram) -> DataFrame:

@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +13,10 @@ from scholarloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process made for each intermediate table. No other folder is ever removed.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_in_block: ContextVar[list[DataFrame]] = ContextVar("written_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, or else its warehouse, which all executors share as well."""
@@ -34,9 +40,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     the true size of the rows and the choice of columns to read.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _own_folders[written] = folder
+    _written_in_block.get([]).append(written)
+    return written
 
 
 def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -46,6 +55,27 @@ def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     return written, dict.fromkeys(aggregates) | observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialise` that nothing will read again. Any other rows are left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            system, path = files.resolve(table.sparkSession, folder)
+            system.delete(path, True)
+
+
+@contextmanager
+def keeping_only_the_last() -> Iterator[None]:
+    """Discard, at the end of a block, all that it has materialised on the way to its last table."""
+    written = []
+    outer = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(outer)
+    discard(*written[:-1])
+    _written_in_block.get([]).extend(written[-1:])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep the rows on the executors for several passes. Lost blocks are computed again from their source."""
