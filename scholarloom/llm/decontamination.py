@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.llm import positional_index
 from scholarloom.operators.partitioning import join_side, spread
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import keeping_only_the_last, materialise
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -73,5 +73,7 @@ def contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows, with all their columns, that :func:`contamination` does not condemn. Those without an id stay."""
-    verdicts = contamination(index_corpus(documents), benchmark, **options)
-    return documents.join(join_side(verdicts.where("contaminated").select("doc_id")), "doc_id", "left_anti")
+    with keeping_only_the_last():
+        verdicts = contamination(index_corpus(documents), benchmark, **options)
+        condemned = join_side(verdicts.where("contaminated").select("doc_id"))
+    return documents.join(condemned, "doc_id", "left_anti")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from scholarloom.functions.columns import numbers_below
 from scholarloom.llm.suffix_array import lcp_intervals, suffix_array
 from scholarloom.operators.partitioning import join_side
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import keeping_only_the_last, materialise
 
 MIN_RUN_CHARS = 50
+_BYTES_PER_RUN = 32
 
 
 def dedup_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -24,11 +25,10 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
     A null text stays null and has no lines. Repeated rows are one document and get the same result; a row without a
     ``doc_id`` is left as it is. An empty table gives an empty one.
     """
-    per_document = (
-        copied_runs(documents, min_chars)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed_runs"))
-    )
+    listed = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed_runs")
+    with keeping_only_the_last():
+        per_document = copied_runs(documents, min_chars).groupBy("doc_id").agg(listed)
+        per_document = join_side(per_document, _BYTES_PER_RUN * F.size("removed_runs"))
     runs = F.coalesce("removed_runs", F.array())
     removed = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
     lines = F.split(F.col("text").cast("string"), "\n")
@@ -38,7 +38,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
     )[0]
     return (
         documents.drop("removed_runs")
-        .join(join_side(per_document, 32 * F.size("removed_runs")), "doc_id", "left")
+        .join(per_document, "doc_id", "left")
         .withColumns(
             {
                 "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),

@@ -16,7 +16,7 @@ from scholarloom.llm.batches import byte_lengths, slices, with_computed
 from scholarloom.llm.minhash import Similarity
 from scholarloom.operators.connectivity import component_roots
 from scholarloom.operators.partitioning import bucket, join_side, sieve, spread, task_count
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import keeping_only_the_last, materialise
 
 # A block holds about so many bytes of text. Every document counts with some more, which bounds their number too.
 BLOCK_BYTES = 4 << 20
@@ -58,8 +58,9 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that :func:`near_duplicate_groups` keeps."""
-    groups = near_duplicate_groups(documents, similarity)
-    return documents.join(join_side(groups.where(~F.col("kept")).select("doc_id")), "doc_id", "left_anti")
+    with keeping_only_the_last():
+        dropped = join_side(near_duplicate_groups(documents, similarity).where(~F.col("kept")).select("doc_id"))
+    return documents.join(dropped, "doc_id", "left_anti")
 
 
 def _sign(texts: pa.Array, similarity: Similarity) -> list:
@@ -112,10 +113,10 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, bl
     hubs = large.select("hub", F.explode(numbers_below(F.col("blocks"))).alias("block"))
     links = _links(tiles.union(hubs.select(F.struct("hub", "block"), "hub", "hub")), texts, similarity)
     roots = join_side(component_roots(links))
-
-    split = sized.where(F.col("blocks") > 1).join(roots, F.col("doc_id") == F.col("node"), "left")
     if large.isEmpty():
         return roots
+
+    split = sized.where(F.col("blocks") > 1).join(roots, F.col("doc_id") == F.col("node"), "left")
     rest = _tiles_of_strays(materialise(split.withColumn("component", F.coalesce("root", "doc_id"))), block_bytes)
     more = _links(rest, texts, similarity)
     return roots if more.isEmpty() else join_side(component_roots(links.union(more)))

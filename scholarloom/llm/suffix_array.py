@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.operators.partitioning import broadcast_if_small, join_side
 from scholarloom.sources.local import local_frame
-from scholarloom.sources.workspace import materialise, materialise_and_measure
+from scholarloom.sources.workspace import discard, materialise, materialise_and_measure
 
 _KEY = ("part0", "part1", "part2", "part3")
 # ``monotonically_increasing_id`` keeps a row's partition above this many bits.
@@ -75,6 +75,7 @@ def _rank_prefixes(symbols: DataFrame) -> list[_Level]:
     """Rank ever longer prefixes, until they span the longest sequence or tell no more suffixes apart."""
     along = Window.partitionBy("sequence").orderBy("position")
     ranked, levels = symbols.withColumn("rank", F.col("symbol")), []
+    earlier = ranked
     while True:
         step = len(_KEY) ** len(levels)
         parts = [F.lead("rank", place * step).over(along).alias(name) for place, name in enumerate(_KEY)]
@@ -82,6 +83,7 @@ def _rank_prefixes(symbols: DataFrame) -> list[_Level]:
         keyed, suffixes = materialise_and_measure(
             ranked.select("sequence", "position", "symbol", "label", *parts, goes_on), longer=F.count_if("goes_on")
         )
+        discard(earlier)
         distinct = keyed.groupBy(*_KEY, "symbol").agg(F.min("label").alias("label"))
         # These ranks depend on where the sort cuts its ranges, so they are used only once they are written.
         prefixes, size = materialise_and_measure(
@@ -94,7 +96,7 @@ def _rank_prefixes(symbols: DataFrame) -> list[_Level]:
         if not suffixes["longer"]:
             return levels
         names = level.joinable().select(F.struct(*_KEY).alias("key"), "rank")
-        ranked = keyed.join(names, F.struct(*_KEY) == F.col("key"))
+        earlier, ranked = keyed, keyed.join(names, F.struct(*_KEY) == F.col("key"))
 
 
 def _numbered(prefixes: DataFrame) -> DataFrame:

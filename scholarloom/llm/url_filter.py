@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scholarloom.functions.columns import sum_if
 from scholarloom.llm.columns import ascii_lower, or_empty
 from scholarloom.operators.partitioning import broadcast_if_small, join_side
-from scholarloom.sources.workspace import materialise, materialise_and_measure
+from scholarloom.sources.workspace import discard, materialise, materialise_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
@@ -101,8 +101,10 @@ def host_scores(
         passed = flows.join(broadcast_if_small(scores, size["rows"], size["bytes"]), ["verdict", "host"]).select(
             "verdict", F.col("neighbour").alias("host"), (F.col("score") * F.col("share")).alias("score")
         )
-        before = size
+        earlier, before = scores, size
         scores, size = stored(passed.unionByName(start).groupBy("verdict", "host").agg(F.sum("score").alias("score")))
+        if earlier is not start:
+            discard(earlier)
         settled = all(size[verdict] - before[verdict] <= tolerance * size[verdict] for verdict in (ALLOW, BLOCK))
     return scores.groupBy("host").agg(
         sum_if(F.col("verdict") == ALLOW, F.col("score")).alias("trust"),
