@@ -71,9 +71,10 @@ def fit_languages(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, and its posterior probability as ``score``.
 
-    All languages are equally likely beforehand, and a tie goes to the first in sorted order. A text that is null or has
-    no letter is ``und`` with a score of 0, as is every text if the model knows no language. Each row is judged on its
-    own, by its text alone. Columns with these two names are replaced and all others kept.
+    All languages are equally likely beforehand, and so is an unknown one that favours no piece over another.
+    A text unlike all that were learned thus scores near 0. A tie goes to the first language in sorted order. A text
+    that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows no language. Each
+    row is judged on its own, by its text alone. Columns with these two names are replaced and all others kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"
@@ -135,8 +136,9 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, np.ndarra
         return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
     words = _words(texts)
     lattice = Lattice(model.vocabulary, words.vocabulary)
-    logs = np.array([words.total(lattice.log_likelihoods(own)[words.codes]) for own in model.probabilities])
+    candidates = [*model.probabilities, np.full(model.vocabulary.size, 1 / model.vocabulary.size)]
+    logs = np.array([words.total(lattice.log_likelihoods(own)[words.codes]) for own in candidates])
     has_letter = matches(texts, r"\p{L}")
-    best = np.where(has_letter, logs.argmax(axis=0), len(model.languages))
+    best = np.where(has_letter, logs[:-1].argmax(axis=0), len(model.languages))
     posterior = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
     return pa.array([*model.languages, UNDETERMINED]).take(best), has_letter * posterior

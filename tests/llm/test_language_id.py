@@ -72,10 +72,14 @@ def test_odd_texts(spark, model):
     assert in_any_order(keep_identified(corpus, model)) == in_any_order(identified)
 
 
+def test_a_language_that_was_never_learned_is_not_kept(spark, model):
+    assert keep_identified(frame(spark, [(1, "아주 다른 글")]), model).isEmpty()
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = frame(spark, [(1, "same words", "zz"), (2, "same words", "yy")], LABELLED)
     judged = identify_languages(twins, fit_languages(twins, Vocabulary.of(PIECES), steps=1))
-    assert in_any_order(judged.select("lang_pred", "score")) == [("yy", 0.5)] * 2
+    assert in_any_order(judged.select("lang_pred", "score")) == [("yy", pytest.approx(0.5))] * 2
 
 
 def test_nothing_to_learn_from_or_to_judge(spark, model):
