@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,14 +28,15 @@ from scholarloom.streaming import articles, drift, responses
 _INGEST_MODULES = (crawl, store, extraction, quality)
 _ANALYSIS_MODULES = (vocabulary, features, training, scoring, points, authors, coauthors)
 _STREAM_MODULES = (responses, articles, drift)
+_JOB_MODULES = (*_INGEST_MODULES, *_ANALYSIS_MODULES, *_STREAM_MODULES)
 _PREVIEW_WIDTH = 40
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and a source."""
     return {
         name: function
-        for module in (*_INGEST_MODULES, *_ANALYSIS_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -43,10 +45,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="scholarloom", description="Run one job on article metadata.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="scholarloom", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder that holds the input tables")
@@ -60,14 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run a job. The result of one that writes no tables of its own is written as a table named after it."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     name, source, output, show = (options.pop(key) for key in ("job", "input", "output", "show"))
     logging.basicConfig()
     logging.getLogger("scholarloom").setLevel(logging.INFO)
 
-    spark, job = build_session(f"scholarloom {name}"), jobs()[name]
+    spark, job = build_session(f"scholarloom {name}"), jobs(modules)[name]
     if "output" in inspect.signature(job).parameters:
         result = job(spark, source, output, **options)
     else:
