@@ -8,9 +8,8 @@ tells the wide pass which rows to keep.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.operators.partitioning import join_side, split_count
+from scholarloom.operators.partitioning import WORD_BITS, bit_in_word, join_side, split_count
 
-_WORD_BITS = 64
 _WORDS_PER_BITMAP = 64
 # Sixteen times the usual broadcast holds the bitmaps of some 600 million rows. More than that are joined by a shuffle.
 _BROADCAST_ALLOWANCE = 16
@@ -25,9 +24,9 @@ def pick_once(scan: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     row = F.col("_metadata.row_index")
     place = F.struct(
-        F.struct("_metadata.file_path", F.floor(row / (_WORD_BITS * _WORDS_PER_BITMAP)).alias("part")).alias("bitmap"),
-        F.floor(row / _WORD_BITS).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % _WORD_BITS).cast("int")).alias("bit"),
+        F.struct("_metadata.file_path", F.floor(row / (WORD_BITS * _WORDS_PER_BITMAP)).alias("part")).alias("bitmap"),
+        F.floor(row / WORD_BITS).alias("word"),
+        bit_in_word(row).alias("bit"),
     )
     placed = scan.withColumn("_place", place)
     bitmaps = (

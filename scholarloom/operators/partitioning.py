@@ -12,7 +12,8 @@ from scholarloom.sources.workspace import materialise, materialise_and_measure
 SMALL_GROUP_ROWS = 1000
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
-SIEVE_CELLS = 1 << 21
+SIEVE_CELLS = 1 << 27
+WORD_BITS = 64
 # What a row of a few numbers takes in a join's hash table.
 _NARROW_ROW_BYTES = 80
 # Salts reach their tasks by a hash, so it takes several per task to load them evenly.
@@ -104,10 +105,19 @@ def broadcast_if_small(table: DataFrame, rows: int, extra_bytes: int = 0, allowa
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin rows out ahead of a shuffle: all whose ``key`` occurs in ``wanted`` pass, and few others.
 
-    Only the hash cells of the wanted keys are broadcast: at most ``SIEVE_CELLS`` numbers, however many keys there are.
+    What is broadcast is a bitmap of the wanted keys' hashes: about two million words at most, however many keys there
+    are. With 15 million keys it stops nine in ten of the other rows.
     """
-    cells = wanted.select(bucket([key], SIEVE_CELLS).alias("_cell")).distinct()
-    return rows.join(F.broadcast(cells), bucket([key], SIEVE_CELLS) == F.col("_cell"), "left_semi")
+    cell = bucket([key], SIEVE_CELLS)
+    word = F.floor(cell / WORD_BITS)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit_in_word(cell)).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit_in_word(cell)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def bit_in_word(place: Column) -> Column:
+    """The bigint in which only the bit for a place in a bitmap is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % WORD_BITS).cast("int"))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
