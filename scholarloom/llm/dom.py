@@ -22,8 +22,14 @@ _LANDMARKS = frozenset("article main".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _IMPLIED = frozenset("body head html".split())
 # Start tags, and the open elements that they end without being told to.
-_ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS_SIBLING["tr"] = {"tr", "td", "th"}
+_ENDS_SIBLING = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("tr", "td", "th"),
+}
 # Words by which an element's id, class or role says that it is page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
@@ -38,15 +44,20 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False)
 class Region:
-    """A part of a page's layout. Its ``key`` is the same on all pages of the host that have it in the same place."""
+    """A part of a page's layout. Its ``path`` is a hash of the host and of the way to it."""
 
-    key: int
+    path: int
     parent: "Region | None" = None
     furniture: bool = False
     landmark: bool = False
     in_landmark: bool = False
     children: Counter = field(default_factory=Counter)
 
+    @property
+    def key(self) -> int:
+        """The same on all pages of the host that have the region in the same place, and use it in the same way."""
+        return ~self.path if self.furniture else self.path
+
 
 class Block(NamedTuple):
     region: Region
@@ -83,29 +94,38 @@ def fingerprint(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+
+
 class _Reader(HTMLParser):
     def __init__(self, host: str):
         super().__init__()
         self.regions, self.blocks = [Region(fingerprint(host))], []
         self._stack, self._open = [_Open("", self.regions[0], False)], Counter()
-        self._pending, self._link_chars, self._in_link = [], 0, False
+        self._pending, self._link_chars, self._in_link, self._awaited = [], 0, False, {"main", "h1"}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _INLINE or tag in _IMPLIED:
-            self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+        attributes = dict(attrs)
+        unseen = self._stack[-1].unseen or tag in _UNSEEN or _is_hidden(attributes)
+        if tag in _IMPLIED or (tag in _INLINE and not unseen):
+            self._in_link |= tag == "a" and "href" in attributes
             return
-        if tag not in _UNSEEN and not self._stack[-1].unseen:
+        if tag not in _UNSEEN and tag not in _INLINE:
             self.end_block()
+            while tag not in _VOID and self._stack[-1].tag in ("p", *_ENDS_SIBLING.get(tag, ())):
+                self._close()
+            unseen = self._stack[-1].unseen or _is_hidden(attributes)
         if tag in _VOID:
             return
-        while tag not in _UNSEEN and self._stack[-1].tag in ("p", *_ENDS_SIBLING.get(tag, ())):
-            self._close()
-        attributes = dict(attrs)
-        _, region, unseen = self._stack[-1]
-        style = (attributes.get("style") or "").replace(" ", "")
-        unseen |= tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+        region = self._stack[-1].region
         self._stack.append(_Open(tag, region if unseen else self._region_for(tag, attributes, region), unseen))
         self._open[tag] += 1
+        if tag in self._awaited and (tag == "main" or self._open["article"]) and not self._open["aside"]:
+            self._awaited.remove(tag)
+            # Whatever wraps the article is no furniture, be it a form around the whole page or a menu left unclosed.
+            for element in self._stack:
+                element.region.furniture = False
 
     def handle_endtag(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -146,11 +166,8 @@ class _Reader(HTMLParser):
         if not (landmark or furniture or tag in _CONTAINERS and (words or not parent.in_landmark)):
             return parent
         label = ".".join([tag, *words])
-        key = fingerprint(f"{label}[{parent.children[label]}]", parent.key)
+        path = fingerprint(f"{label}[{parent.children[label]}]", parent.path)
         parent.children[label] += 1
-        region = Region(key, parent, furniture, landmark, landmark or parent.in_landmark)
+        region = Region(path, parent, furniture, landmark, landmark or parent.in_landmark)
         self.regions.append(region)
-        if tag == "main" and not self._open["main"]:
-            for wrapper in (region, *(element.region for element in self._stack)):
-                wrapper.furniture = False
         return region

@@ -74,14 +74,13 @@ def _style_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
     nodes = materialise(parsed.select("edition", F.inline("nodes")).distinct().drop("edition"))
     pages, count = F.col("pages"), F.col("count")
     layouts = (
-        nodes.groupBy("node", "branches", "layout")
-        .agg(F.count("*").alias("count"), F.sum("hint").alias("hints"), F.count("hint").alias("hinted"))
-        .groupBy("node", "branches")
+        nodes.groupBy("node", "branches", "hint", "layout")
+        .count()
+        .groupBy("node", "branches", "hint")
         .agg(
             F.sum(count).alias("pages"),
             F.count("*").alias("layouts"),
             F.sum(count * F.log(count)).alias("layout_spread"),
-            F.when(2 * F.sum("hinted") > F.sum(count), F.sum("hints") / F.sum("hinted")).alias("hint"),
         )
     )
     contents = (

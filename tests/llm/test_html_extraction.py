@@ -64,6 +64,8 @@ def test_markup_is_read_as_a_browser_would(spark):
         "<div><a href=/a>Home</a> <a href=/b>About</a></div><p>See <a href=/c>this</a> story.": "See this story.",
         "</p></div><![bogus]>Broken < markup <p": "Broken < markup",
         "<nav>Only a menu</nav>": "",
+        "<nav>Unclosed<article><h1>Title</h1>Text</article>": "Title Text",
+        "<p hidden>No<p>Se<span style='display: none'><span>never</span> at all</span>en": "Seen",
         "<div>" * 5000 + "deep": "deep",
         f"<p>{prose(0, 100_000)}": prose(0, 100_000),
     }
@@ -71,6 +73,11 @@ def test_markup_is_read_as_a_browser_would(spark):
     assert [text.removesuffix(" <p") for text in texts] == list(cases.values())
 
 
+def test_a_page_without_an_article_element_keeps_its_text_among_pages_with_one(spark):
+    pages = [("tide", f"Notice<article>{prose(seed, 5)}</article>") for seed in range(5)]
+    assert extracted(spark, [*pages, ("tide", "<p>Plain")]) == [*(prose(seed, 5) for seed in range(5)), "Plain"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "<p>😀"), (2, "http://a/", None), (None, "x", ""), *[(3, "http://b/", "<div>same</div>")] * 4]
     result = extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)).selectExpr("*", "1 AS text"))
