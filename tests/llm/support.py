@@ -3,7 +3,9 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarloom.sources.local import local_frame
@@ -40,5 +42,12 @@ def texts_of(*texts: str | None) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def run_sql(folder: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return pa.table(connection.sql(sql))
+
+
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)

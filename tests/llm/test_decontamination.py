@@ -7,10 +7,10 @@ from collections import defaultdict
 
 import pytest
 
-from scholarloom.llm import jobs
+from scholarloom.llm import jobs, jobs_sql
 from scholarloom.llm.decontamination import contamination, drop_contaminated, index_corpus
 from scholarloom.llm.positional_index import find_phrases
-from tests.llm.support import ascii_lower, frame, in_any_order, prose, with_clashing_columns
+from tests.llm.support import ascii_lower, frame, in_any_order, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, load_rows
 
 BENCHMARK = "item_id bigint, text string"
@@ -45,7 +45,9 @@ def test_the_sample_corpus(spark, sample, without_python):
     documents = [(row["doc_id"], row["text"]) for row in load_rows(sample, "documents")]
     expected = scanned(documents, [tuple(row.values()) for row in load_rows(sample, "benchmark")])
     assert any(row["contaminated"] for row in expected)
-    assert_same_rows(jobs.benchmark_contamination(spark, sample), expected)
+    result = jobs.benchmark_contamination(spark, sample)
+    assert_same_rows(result, expected)
+    assert_same_rows(result, run_sql(sample, jobs_sql.BENCHMARK_CONTAMINATION))
 
 
 def test_odd_documents_and_items(spark, either_plan):

@@ -6,11 +6,20 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scholarloom.llm import jobs
+from scholarloom.llm import jobs, jobs_sql
 from scholarloom.llm.minhash import Similarity
 from scholarloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ascii_lower, frame, in_any_order, prose, split_words, texts_of, with_clashing_columns
-from tests.support import load_rows
+from tests.llm.support import (
+    ascii_lower,
+    frame,
+    in_any_order,
+    prose,
+    run_sql,
+    split_words,
+    texts_of,
+    with_clashing_columns,
+)
+from tests.support import assert_same_rows
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -36,9 +45,9 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 
 def test_the_sample_corpus(spark, sample):
-    expected = compared([(row["doc_id"], row["text"]) for row in load_rows(sample, "documents")], 2)
-    assert not all(kept for *_, kept in expected)
-    assert in_any_order(jobs.near_duplicate_components(spark, sample)) == expected
+    expected = run_sql(sample, jobs_sql.NEAR_DUPLICATE_COMPONENTS)
+    assert not all(expected["kept"].to_pylist())
+    assert_same_rows(jobs.near_duplicate_components(spark, sample), expected)
 
 
 def test_no_link_is_lost_in_groups_that_span_many_blocks(spark, as_if_large):
