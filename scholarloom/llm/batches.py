@@ -1,6 +1,7 @@
 """Texts as Arrow batches of bounded size, and their words as integer arrays."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +35,17 @@ class Words(NamedTuple):
         return np.bincount(self.rows, values, len(self.per_text))
 
 
+class Shared[Model]:
+    """A model that is sent to each executor once. Unlike a plain broadcast, it takes the code of its classes along."""
+
+    def __init__(self, spark: SparkSession, model: Model):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self) -> Model:
+        return cloudpickle.loads(self._pickled.value)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows, so that each holds about ``SLICE_BYTES`` of ``text`` or one longer text."""
     for batch in filter(len, batches):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.llm.batches import Words, from_utf8, matches, slices, split_words, utf8, with_computed
+from scholarloom.llm.batches import Shared, Words, from_utf8, matches, slices, split_words, utf8, with_computed
 from scholarloom.llm.columns import draw
 from scholarloom.llm.lattice import Lattice, Vocabulary
 from scholarloom.operators.partitioning import spread
@@ -76,7 +76,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows no language. Each
     row is judged on its own, by its text alone. Columns with these two names are replaced and all others kept.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(documents.sparkSession, model)
     schema = "lang_pred string, score double"
     return with_computed(spread(documents), ["text"], schema, lambda batch: _predict(shared.value, batch["text"]))
 
@@ -108,7 +108,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _improved(model: LanguageModel, words: DataFrame) -> LanguageModel:
     """One step of expectation-maximisation over the distinct words. Only the summed piece counts are collected."""
-    shared = words.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(words.sparkSession, model)
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, languages, probabilities = shared.value
@@ -123,7 +123,6 @@ def _improved(model: LanguageModel, words: DataFrame) -> LanguageModel:
 
     expected = words.mapInArrow(expect, "lang string, piece bigint, count double")
     summed = expected.groupBy("lang", "piece").agg(F.sum("count").alias("count")).toArrow()
-    shared.unpersist()
     languages, rows = np.unique(summed["lang"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(languages), model.vocabulary.size))
     counts[rows, summed["piece"].to_numpy()] = summed["count"].to_numpy()
