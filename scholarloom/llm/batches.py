@@ -16,10 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Kernels need some tens of bytes per byte of text, so this bounds a Python worker's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array]]
+BatchTransform = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Words(NamedTuple):
@@ -47,12 +49,23 @@ class Shared[Model]:
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each holds about ``SLICE_BYTES`` of ``text`` or one longer text."""
+    """The batches cut between rows, so that each holds about ``SLICE_BYTES`` of ``text`` or one longer text.
+
+    Workers outlive their tasks, and would sit on all the memory that they ever used. It is given back at the end.
+    """
     for batch in filter(len, batches):
         ends = np.cumsum(byte_lengths(batch["text"]) + _BYTES_PER_ROW)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff((ends - 1) * round(ends[-1] / SLICE_BYTES) // ends[-1])) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(texts: DataFrame, transform: BatchTransform, schema: str) -> DataFrame:
+    """``mapInArrow`` for a transform that takes :func:`slices`."""
+    _limit_batches(texts.sparkSession)
+    return texts.mapInArrow(lambda batches: transform(slices(batches)), schema)
 
 
 def with_computed(documents: DataFrame, inputs: Sequence[str], schema: str, kernel: Kernel) -> DataFrame:
@@ -60,6 +73,7 @@ def with_computed(documents: DataFrame, inputs: Sequence[str], schema: str, kern
 
     No other column enters Python. Columns with the names of new ones are replaced.
     """
+    _limit_batches(documents.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -119,3 +133,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the given ranges, one range after the other."""
     bounds = bounds_of(lengths)
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's own batches of text take up to 64 MB, several times over and outside the heap. A chosen limit stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)

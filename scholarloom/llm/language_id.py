@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.llm.batches import Shared, Words, from_utf8, matches, slices, split_words, utf8, with_computed
+from scholarloom.llm.batches import Shared, Words, from_utf8, map_batches, matches, split_words, utf8, with_computed
 from scholarloom.llm.columns import draw
 from scholarloom.llm.lattice import Lattice, Vocabulary
 from scholarloom.operators.partitioning import spread
@@ -59,7 +59,7 @@ def fit_languages(
     rates = [documents_per_language / size for size in sizes.values()]
     quotas = local_frame(labelled.sparkSession, "lang string, rate double", list(sizes), rates)
     sample = spread(labelled).join(F.broadcast(quotas), "lang").where(draw(F.col("doc_id")) < F.col("rate"))
-    counted = sample.select("lang", "text").mapInArrow(_word_counts, "lang string, text string, count bigint")
+    counted = map_batches(sample.select("lang", "text"), _word_counts, "lang string, text string, count bigint")
     words = spread(materialise(counted.groupBy("lang", "text").agg(F.sum("count").alias("count"))))
 
     model = LanguageModel(vocabulary, sorted(sizes), np.full((len(sizes), vocabulary.size), 1 / vocabulary.size))
@@ -94,7 +94,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in slices(batches):
+    for batch in batches:
         for language in batch["lang"].unique():
             yield language.as_py(), batch.filter(pc.equal(batch["lang"], language))
 
@@ -121,7 +121,7 @@ def _improved(model: LanguageModel, words: DataFrame) -> LanguageModel:
             used = np.flatnonzero(expected)
             yield pa.record_batch({"lang": pa.repeat(language, len(used)), "piece": used, "count": expected[used]})
 
-    expected = words.mapInArrow(expect, "lang string, piece bigint, count double")
+    expected = map_batches(words, expect, "lang string, piece bigint, count double")
     summed = expected.groupBy("lang", "piece").agg(F.sum("count").alias("count")).toArrow()
     languages, rows = np.unique(summed["lang"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(languages), model.vocabulary.size))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.llm.batches import Words, matches, slices, split_words, with_computed
+from scholarloom.llm.batches import Words, map_batches, matches, split_words, with_computed
 from scholarloom.llm.text_statistics import CHARACTER_CLASSES, character_classes, line_counts, repeated_words
 from scholarloom.operators.partitioning import spread, top_per_group
 from scholarloom.sources.workspace import materialise
@@ -61,7 +61,7 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> dict
     language's commonest are collected; ties go to the first in sorted order.
     """
     texts = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    counted = spread(texts).mapInArrow(lambda batches: _count(batches, limits), _COUNTS)
+    counted = map_batches(spread(texts), partial(_count, limits=limits), _COUNTS)
     counts = counted.groupBy("lang", "is_word", "item").agg(F.sum("count").alias("count"))
     kept = max(limits.common_words, len([*CHARACTER_CLASSES, _ALL_WORDS, _SPELT_WORDS]))
     leading = materialise(top_per_group(counts, ["lang", "is_word"], [F.desc("count"), "item"], kept))
@@ -124,7 +124,7 @@ def _count(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[pa.Rec
         labels = {"lang": pa.repeat(language, len(items)), "is_word": pa.repeat(is_word, len(items))}
         return pa.record_batch(labels | {"item": items, "count": counts})
 
-    for batch in slices(batches):
+    for batch in batches:
         words, classes = split_words(batch["text"]), character_classes(batch["text"])
         sound = ~limits.base_failed(words.per_text, repeated_words(words))
         plain = _plain(words).dictionary_encode()
