@@ -8,12 +8,13 @@ larger one is joined.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, SparkContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 JOINED_BLOCK_BYTES = 4 * 2**20
 
 BlockConsumer = Callable[[Iterable[Block]], Iterator[pa.RecordBatch]]
+Projection = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -58,20 +60,27 @@ class Embedder(ABC):
         return self.map_blocks(rows, keep, attach, f"{_declared(rows, keep)}, features array<double>")
 
     def project(self, rows: DataFrame, keep: Sequence[str], axes: np.ndarray) -> DataFrame:
-        """The ``keep`` columns and ``x``, ``y`` and ``z``: the uncentred features' dot products with the axes.
+        """The ``keep`` columns and ``x``, ``y`` and ``z``: the uncentred features' dot products with the axes."""
+        return self.projection(axes)(rows, keep)
+
+    def projection(self, axes: np.ndarray) -> Projection:
+        """:meth:`project` made ready for any number of calls, as a stream makes them.
 
         Means and dot products commute, so the axes are applied to the vocabulary once and no row is ever widened.
         """
         if axes.shape != (len(AXES), len(self.fields) * self.width):
             raise ValueError(f"axes of shape {axes.shape} do not fit {len(self.fields)} vectors of {self.width} values")
+        folded = self._folded(dict(zip(self.fields, np.split(axes.T, len(self.fields)))))
 
         def add_up(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
             for kept, fields in blocks:
                 points = sum(field.vectors[field.text_of_row] for field in fields)
                 yield pa.record_batch([*kept.columns, *map(pa.array, points.T)], [*kept.column_names, *AXES])
 
-        folded = self._folded(dict(zip(self.fields, np.split(axes.T, len(self.fields)))))
-        return folded.map_blocks(rows, keep, add_up, f"{_declared(rows, keep)}, x double, y double, z double")
+        def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+            return folded.map_blocks(rows, keep, add_up, f"{_declared(rows, keep)}, x double, y double, z double")
+
+        return project
 
     def group_directions(self, rows: DataFrame, keys: Sequence[str], dtype: type) -> DataFrame:
         """Per group, its mean features scaled to length one as a packed ``vector``; zero vectors are left out.
@@ -99,15 +108,19 @@ class BroadcastEmbedder(Embedder):
     """For vocabularies of a checked size: every task gets all of it and no row is shuffled."""
 
     vocabularies: Vocabularies
+    context: SparkContext
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.context.broadcast(self.vocabularies)
 
     def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(self.vocabularies)
-        texts = self._needed_columns(rows, keep)
+        shared, texts = self._shared, self._needed_columns(rows, keep)
         return texts.mapInArrow(lambda batches: consume(embed(batches, keep, shared.value)), schema)
 
     def _folded(self, loadings: dict[str, np.ndarray]) -> Embedder:
         folded = {name: (tokens, vectors @ loadings[name]) for name, (tokens, vectors) in self.vocabularies.items()}
-        return BroadcastEmbedder(self.fields, len(AXES), folded)
+        return BroadcastEmbedder(self.fields, len(AXES), folded, self.context)
 
 
 @dataclass(frozen=True)
@@ -173,7 +186,8 @@ def load_embedder(
         raise ValueError(f"every embedding must have {width} values, but they have from {shortest} to {longest}")
     if size > max_broadcast_bytes:
         return JoinedEmbedder(fields, width, vectors, max_broadcast_bytes)
-    return BroadcastEmbedder(fields, width, vocabularies_of(vectors.toArrow(), fields, width))
+    vocabularies = vocabularies_of(vectors.toArrow(), fields, width)
+    return BroadcastEmbedder(fields, width, vocabularies, vectors.sparkSession.sparkContext)
 
 
 def _in_blocks(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

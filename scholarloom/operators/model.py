@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarloom.operators.embedding import Embedder, load_embedder
+from scholarloom.operators.embedding import Projection, load_embedder
 from scholarloom.operators.kmeans import Centres
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import AXES, INPUTS, TEXT_FIELDS
@@ -15,8 +15,7 @@ from scholarloom.sources.schemas import AXES, INPUTS, TEXT_FIELDS
 
 @dataclass(frozen=True)
 class ClusterModel:
-    embedder: Embedder
-    axes: np.ndarray
+    project: Projection
     centres: Centres
 
     @classmethod
@@ -29,11 +28,11 @@ class ClusterModel:
         if len(loadings) != len(AXES) or len(lengths) != 1 or min(lengths) % len(fields):
             raise ValueError(f"expected {len(AXES)} axes with equally many loadings for each of {len(fields)} fields")
         embedder = load_embedder(vectors, fields, width=min(lengths) // len(fields))
-        return cls(embedder, np.array(loadings), Centres.from_table(centres))
+        return cls(embedder.projection(np.array(loadings)), Centres.from_table(centres))
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns with each row's point and cluster. No text field may be null."""
-        return self.centres.assign(self.embedder.project(rows, keep, self.axes))
+        return self.centres.assign(self.project(rows, keep))
 
 
 def axes_table(spark: SparkSession, axes: np.ndarray) -> DataFrame:
