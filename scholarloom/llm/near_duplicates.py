@@ -1,8 +1,8 @@
 """Groups of near copies by tensored MinHash banding, with every link confirmed on the full shingle sets.
 
-Pairs are never listed. Documents with equal sets go on as one. Every bucket is then handed to its least document, its
-hub, so that all candidates of a group meet around a few hubs instead of in hundreds of buckets. A hub's documents are
-linked in blocks of bounded size, and only those that remain apart afterwards are held against the other blocks.
+Pairs are never listed. Documents with equal sets go on as one. Every bucket is then handed to a hub, so that all
+candidates of a group meet in one place instead of in hundreds of buckets. A hub's documents are linked in blocks of
+bounded size, and only those that remain apart afterwards are held against the other blocks.
 """
 
 import numpy as np
@@ -81,7 +81,9 @@ def _colliding(rows: DataFrame, key: str) -> DataFrame:
 def _hub_members(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``hub`` with every document, and its ``weight``, that lies in one of the hub's buckets.
 
-    A table key can be shared only if both its halves are, so keys are formed from shared halves alone.
+    A table key can be shared only if both its halves are, so keys are formed from shared halves alone. A bucket goes to
+    its least document, which passes it on, once, to the least that it shares any bucket with. That gathers a group's
+    buckets, while chains of chance collisions cannot gather the corpus.
     """
     halves = signed.select("doc_id", "weight", F.posexplode("halves").alias("place", "half"))
     is_left = F.col("place") < similarity.half_keys
@@ -100,7 +102,10 @@ def _hub_members(signed: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("right", F.explode("rights"))
         .select("doc_id", "weight", F.xxhash64("left", "right").alias("key"))
     )
-    return materialise(_colliding(keys, "key").select(F.col("least").alias("hub"), "doc_id", "weight").distinct())
+    members = materialise(_colliding(keys, "key").select("least", "doc_id", "weight").distinct())
+    passed_on = members.where(F.col("least") < F.col("doc_id")).groupBy("doc_id").agg(F.min("least"))
+    members = members.join(join_side(passed_on.toDF("least", "hub")), "least", "left")
+    return materialise(members.select(F.coalesce("hub", "least").alias("hub"), "doc_id", "weight").distinct())
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
