@@ -1,26 +1,28 @@
 """Turning documents into token ids, cut into pieces that fit a training window."""
 
+import json
 import os
-import string
 from collections.abc import Iterable, Iterator
-from itertools import batched, count, repeat
+from contextlib import suppress
+from functools import cached_property
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from scholarloom.llm.batches import bounds_of, from_utf8, ranges, slices, utf8
+from scholarloom.llm.batches import Shared, bounds_of, map_batches, ranges
 from scholarloom.llm.columns import or_empty
 from scholarloom.operators.partitioning import spread
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 ID_BYTES = 4
-_REMEMBERED_CHUNKS = 600_000
-_CHUNKS_PER_CALL = 1000
-_LAST_WHITE_SPACE = 0x3000
+# Where a byte-level tokenizer splits a text before it merges. The group keeps most of it out of the backtracking.
+_BYTE_LEVEL_SPLITS = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,81 +38,59 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, separat
     whole, repeated ones and those without an id too, and other columns are ignored. The tokenizer's file is sent to the
     executors, so only this process must be able to read it.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = Shared(documents.sparkSession, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(Tokenizer.from_str(definition.value))
-        for batch in slices(batches):
-            ids, bounds = encoder.encode(batch["text"])
-            yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], separator), np.diff(bounds) + 1, window)
+        for batch in batches:
+            ids = [np.append(encoder.value.encode(text), np.uint32(separator)) for text in batch["text"].to_pylist()]
+            yield _pieces(batch["doc_id"], np.concatenate(ids, dtype="<u4"), np.array(list(map(len, ids))), window)
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return spread(texts).mapInArrow(cut, PIECES)
+    return map_batches(spread(texts), cut, PIECES)
 
 
-class ChunkEncoder:
-    """Gives exactly the ids of a tokenizer, but asks it only once for each word.
+class Encoder:
+    """Gives the ids of the tokenizer that a ``tokenizers`` JSON file defines.
 
-    A byte-level tokenizer first splits a text by a fixed pattern, and no token crosses those splits. Texts are cut at
-    places where that pattern is sure to split, and the ids of the chunks are remembered up to a bounded number. For a
-    tokenizer of any other kind, each text is one chunk.
+    Plain byte-level BPE is run by ``tiktoken``, which gives the same ids several times faster.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        splitter = tokenizer.pre_tokenizer
-        self._tokenizer = tokenizer
-        self._cuts_words = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not (splitter.add_prefix_space or tokenizer.normalizer)
-        )
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._sure_splits = _sure_splits(added).ravel() & self._cuts_words
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text in them."""
-        data, bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._sure_splits[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = from_utf8(data, cuts).dictionary_encode()
-        slots = self._slots_of(chunks.dictionary)[chunks.indices]
-        lengths = np.diff(self._bounds)[slots]
-        return self._ids[ranges(self._bounds[slots], lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _forget(self) -> None:
-        self._slots, self._ids, self._bounds = {}, np.empty(0, "<u4"), np.zeros(1, np.int64)
-
-    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        """Where the ids of each chunk are remembered, after encoding the new ones."""
-        if len(self._slots) > _REMEMBERED_CHUNKS or not self._cuts_words:
-            self._forget()
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._slots) + np.arange(len(new))
-        self._slots.update(zip(chunks[new], count(len(self._slots))))
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for group in batched(chunks[new], _CHUNKS_PER_CALL):
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(group)))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return slots
-
-
-def _sure_splits(added_tokens: Iterable[str]) -> np.ndarray:
-    """For every two bytes in a row, whether a byte-level tokenizer always splits between them."""
-    ends_white_space = [chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]
-    splits = np.zeros((256, 256), bool)
-    splits[:, list(b" \n")] = True
-    splits[ends_white_space] = False
-    splits[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in map(str.encode, added_tokens):
-        splits[list(token[:-1]), list(token[1:])] = False
-    return splits
+    def __init__(self, definition: str):
+        self._definition = definition
+        self.by_ranks = _as_ranks(definition)
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.by_ranks:
+            # Its pattern gives up on a run of a million spaces.
+            with suppress(ValueError):
+                return self.by_ranks.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+
+def _as_ranks(definition: str) -> tiktoken.Encoding | None:
+    """The tokenizer as merge ranks, if that changes nothing: ids rise with the merges, and each token merges whole."""
+    tokenizer = Tokenizer.from_str(definition)
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    if (
+        not (isinstance(splitter, pre_tokenizers.ByteLevel) and isinstance(tokenizer.model, models.BPE))
+        or (splitter.add_prefix_space or not splitter.use_regex or tokenizer.normalizer)
+        or any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+    ):
+        return None
+    ids = {token: number for token, number in tokenizer.get_vocab().items() if number not in added}
+    merged = [ids["".join(pair).replace(" ", "")] for pair in json.loads(definition)["model"]["merges"]]
+    if merged != sorted(merged) or any(len(tokenizer.model.tokenize(token)) != 1 for token in ids):
+        return None
+    # The bytes that do not print are spelt, in their order, with the characters from U+0100 on.
+    unprintable = set(range(256)) - set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    to_bytes = dict(zip(count(256), sorted(unprintable)))
+    ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in ids.items()}
+    special = {token.content: number for number, token in added.items()}
+    return tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_SPLITS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, window: int) -> pa.RecordBatch:

@@ -2,18 +2,19 @@
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from scholarloom.llm import jobs, tokens
+from scholarloom.llm import jobs
 from scholarloom.llm.packing import pack, sequences
 from scholarloom.llm.packing_plan import exact_fills, plan_packing, solve_repeats
-from scholarloom.llm.tokens import ChunkEncoder, token_pieces, tokenizer_file
-from tests.llm.support import frame, in_any_order, prose, texts_of, with_clashing_columns
+from scholarloom.llm.tokens import Encoder, token_pieces, tokenizer_file
+from tests.llm.support import frame, in_any_order, prose, with_clashing_columns
 from tests.support import load_rows
 
 FRAGMENTS = [*" \n\t\r\x85\xa0\u2003\u3000'.,<|sé1😀\x00", "  ", "word", "'ll", "<|endoftext|>", "한글"]
@@ -24,18 +25,17 @@ def path() -> str:
     return tokenizer_file(jobs.PACKING_TOKENIZER)
 
 
-@pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "word_bpe_49k.json"])
-def test_remembered_chunks_give_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_CHUNKS", 200)
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoder = ChunkEncoder(tokenizer)
+@pytest.mark.parametrize(("name", "by_ranks"), [(jobs.PACKING_TOKENIZER, True), ("word_bpe_49k.json", False)])
+def test_the_encoder_gives_the_tokenizers_own_ids(name, by_ranks):
+    definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    assert bool(encoder.by_ranks) == by_ranks
 
-    @settings(max_examples=300, deadline=None, derandomize=True)
-    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
-    def agrees(texts: list[str]) -> None:
-        ids, bounds = encoder.encode(texts_of(*texts))
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+    @settings(max_examples=1000, deadline=None, derandomize=True)
+    @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
+    @example(" " * 1_100_000 + "end")
+    def agrees(text: str) -> None:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
     agrees()
 
