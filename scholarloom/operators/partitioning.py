@@ -14,6 +14,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
 SIEVE_CELLS = 1 << 27
 WORD_BITS = 64
+_SIEVE_WORDS_PER_ROW = 16
 # What a row of a few numbers takes in a join's hash table.
 _NARROW_ROW_BYTES = 80
 # Salts reach their tasks by a hash, so it takes several per task to load them evenly.
@@ -105,16 +106,26 @@ def broadcast_if_small(table: DataFrame, rows: int, extra_bytes: int = 0, allowa
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin rows out ahead of a shuffle: all whose ``key`` occurs in ``wanted`` pass, and few others.
 
-    What is broadcast is a bitmap of the wanted keys' hashes: about two million words at most, however many keys there
-    are. With 15 million keys it stops nine in ten of the other rows.
+    What is broadcast is a bitmap of the wanted keys' hashes: 16 MB at most, however many keys there are. With 15
+    million keys it still stops nine in ten of the other rows.
     """
     cell = bucket([key], SIEVE_CELLS)
-    word = F.floor(cell / WORD_BITS)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit_in_word(cell)).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit_in_word(cell)) != 0)
+    bit, word = bit_in_word(cell), F.shiftright(cell, (WORD_BITS - 1).bit_length())
+    stripe, slot = word - word % _SIEVE_WORDS_PER_ROW, (word % _SIEVE_WORDS_PER_ROW).cast("int")
+    words = (F.bit_or(F.when(F.col("slot") == at, F.col("bit")).otherwise(0)) for at in range(_SIEVE_WORDS_PER_ROW))
+    places = wanted.select(stripe.alias("_stripe"), slot.alias("slot"), bit.alias("bit"))
+    bitmap = places.groupBy("_stripe").agg(F.array(*words).alias("_words"))
+    is_set = (stripe == F.col("_stripe")) & (F.get("_words", slot).bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner-join narrow rows that match few of the others: by broadcast if they measure small, else after a sieve."""
+    written, size = materialise_and_measure(few, rows=F.count("*"))
+    side = broadcast_if_small(written, size["rows"] or 0)
+    return (sieve(rows, written, key) if side is written else rows).join(side, key)
+
+
 def bit_in_word(place: Column) -> Column:
     """The bigint in which only the bit for a place in a bitmap is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % WORD_BITS).cast("int"))
