@@ -19,7 +19,7 @@ from scholarloom.llm.columns import draw
 from scholarloom.llm.lattice import Lattice, Vocabulary
 from scholarloom.operators.partitioning import spread
 from scholarloom.sources.local import local_frame
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import discard, materialise
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 5000
@@ -60,11 +60,12 @@ def fit_languages(
     quotas = local_frame(labelled.sparkSession, "lang string, rate double", list(sizes), rates)
     sample = spread(labelled).join(F.broadcast(quotas), "lang").where(draw(F.col("doc_id")) < F.col("rate"))
     counted = map_batches(sample.select("lang", "text"), _word_counts, "lang string, text string, count bigint")
-    words = spread(materialise(counted.groupBy("lang", "text").agg(F.sum("count").alias("count"))))
+    words = materialise(counted.groupBy("lang", "text").agg(F.sum("count").alias("count")))
 
     model = LanguageModel(vocabulary, sorted(sizes), np.full((len(sizes), vocabulary.size), 1 / vocabulary.size))
     for _ in range(steps):
-        model = _improved(model, words)
+        model = _improved(model, spread(words))
+    discard(words)
     return model
 
 

@@ -19,7 +19,7 @@ from scholarloom.llm.columns import draw
 from scholarloom.llm.text_statistics import is_first_use
 from scholarloom.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes
 from scholarloom.operators.partitioning import spread
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import discard, materialise
 
 FEATURES = 1 << 18
 TRAINING_DOCUMENTS = 20_000
@@ -69,6 +69,7 @@ def fit_quality(
     weights = np.zeros(FEATURES)
     for number in range(_ROUNDS):
         weights = _trained(weights, examples, number)
+    discard(examples)
     return QualityModel(weights, dict(zip(labellers, label_model.accuracies().tolist())))
 
 

@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, frame, prose, with_clashing_columns
+from scholarloom import cli
+from scholarloom.llm import jobs
+from tests.llm.support import CLASHING, frame, in_any_order, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose(100, 30)
@@ -34,7 +36,7 @@ def test_every_stage_takes_effect(spark, corpus_folder, output):
     documents.write.parquet(f"{corpus_folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, corpus_folder, output)
 
-    stages = [spark.read.parquet(f"{output}/{name}/*") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(f"{output}/{name}/0*") for name, _ in corpus_pipeline.STAGES[:-1]]
     survivors = [sorted(row.doc_id for row in stage.collect()) for stage in stages]
     assert survivors == [[1, 2, 3, 4, 5, 8, 8], [1, 2, 4, 5, 8, 8], [1, 2, 5, 8, 8], [1, 2, 8, 8]]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
@@ -43,6 +45,24 @@ def test_every_stage_takes_effect(spark, corpus_folder, output):
     assert sorted(row.doc_id for row in packed.where("start = 0").collect()) == survivors[-1]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_on_odd_rows_of_its_own(spark, corpus_folder, name, stage):
+    wordless = [(1, None, "xx", "web", 0), (2, "", None, None, None), (None, None, None, None, None)]
+    sound = [*[(3, prose(3, 60), "xx", "web", None)] * 2, (None, prose(4, 60), "xx", None, 7)]
+    sound.append((5, prose(5, 30_000), None, "web", 1))
+    result = stage(spark, frame(spark, wordless + sound, SCHEMA), corpus_folder)
+    if name == "packing":
+        assert result.where("start = 0").count() == len(wordless + sound)
+    else:
+        assert in_any_order(result) == in_any_order(sound if name == "language_id" else wordless + sound)
+
+
+def test_the_command_line_runs_a_corpus_job(spark, tiny, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    cli.main(["url_verdicts", "--input", tiny, "--output", output], [jobs])
+    assert len(cli.jobs([jobs])) == 10 and "verdict" in spark.read.parquet(f"{output}/url_verdicts/0*").columns
+
+
 def test_an_empty_corpus(spark, corpus_folder):
     frame(spark, [], SCHEMA).write.parquet(f"{corpus_folder}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_folder).isEmpty()
