@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scholarloom.llm.columns import ascii_lower, or_empty
 from scholarloom.operators.partitioning import join_side, sieve
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[0-9a-z\P{ASCII}]+"
 # So many of a phrase's rarest terms propose its matches. The lists of the others are consulted only at those places.
 ANCHORS = 2
 _MATCH = ("phrase_id", "doc_id", "start")
