@@ -64,16 +64,24 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def keeping_only_the_last() -> Iterator[None]:
-    """Discard, at the end of a block, all that it has materialised on the way to its last table."""
+def keeping_nothing() -> Iterator[list[DataFrame]]:
+    """Discard, at the end of a block, all that it has materialised and that is still on the list which this gives."""
     written = []
     outer = _written_in_block.set(written)
     try:
-        yield
+        yield written
     finally:
         _written_in_block.reset(outer)
-    discard(*written[:-1])
-    _written_in_block.get([]).extend(written[-1:])
+        discard(*written)
+
+
+@contextmanager
+def keeping_only_the_last() -> Iterator[None]:
+    """Discard, at the end of a block, all that it has materialised on the way to its last table."""
+    with keeping_nothing() as written:
+        yield
+        last = written.pop()
+    _written_in_block.get([]).append(last)
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from scholarloom.sources.inputs import read_table
 from scholarloom.sources.local import local_frame
 from scholarloom.sources.schemas import AXES, TEXT_FIELDS
 from scholarloom.sources.tables import Output, Table
+from scholarloom.sources.workspace import keeping_nothing
 from scholarloom.streaming.runner import read_stream, write_stream
 
 _CLUSTER_DAYS = "day date, centre_id bigint, entries bigint, distance double"
@@ -126,7 +127,8 @@ def _follow(
         state = Centres.checked_rows(table.read())
         clock, weights = next((c.clock for c in state), None), [c.weight for c in state]
         centres = Centres.from_rows(state)
-        moved, weights, counts, now = follow_points(timed(batch, clock), centres, weights, clock, half_life)
+        with keeping_nothing():
+            moved, weights, counts, now = follow_points(timed(batch, clock), centres, weights, clock, half_life)
         progress = counts + [c.points for c in state], [now] * len(state), [c.version + 1 for c in state]
         return local_frame(table.spark, _ONLINE_CENTRES, moved.ids, moved.places.tolist(), weights, *progress)
 
