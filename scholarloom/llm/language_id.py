@@ -140,5 +140,6 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, np.ndarra
     logs = np.array([words.total(lattice.log_likelihoods(own)[words.codes]) for own in candidates])
     has_letter = matches(texts, r"\p{L}")
     best = np.where(has_letter, logs[:-1].argmax(axis=0), len(model.languages))
-    posterior = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
+    odds = np.exp(logs - logs.max(axis=0))
+    posterior = odds[:-1].max(axis=0) / odds.sum(axis=0)
     return pa.array([*model.languages, UNDETERMINED]).take(best), has_letter * posterior
