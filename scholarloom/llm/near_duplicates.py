@@ -15,7 +15,7 @@ from scholarloom.functions.columns import numbers_below
 from scholarloom.llm.batches import byte_lengths, slices, with_computed
 from scholarloom.llm.minhash import Similarity
 from scholarloom.operators.connectivity import component_roots
-from scholarloom.operators.partitioning import bucket, join_side, sieve, spread, task_count
+from scholarloom.operators.partitioning import bucket, join_few, join_side, spread, task_count
 from scholarloom.sources.workspace import keeping_only_the_last, materialise
 
 # A block holds about so many bytes of text. Every document counts with some more, which bounds their number too.
@@ -37,20 +37,14 @@ def near_duplicate_groups(
     texts = documents.select("doc_id", F.col("text").cast("string"))
     signed = with_computed(spread(texts), ["text"], _SIGNATURES, lambda batch: _sign(batch["text"], similarity))
     signed = materialise(signed.drop("text"))
-    linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    copies = join_side(
-        _colliding(linkable.select("doc_id", "digest"), "digest")
-        .where(F.col("doc_id") != F.col("least"))
-        .select("doc_id", F.col("least").alias("original"))
-        .distinct()
-    )
-    members = _hub_members(linkable.join(copies, "doc_id", "left_anti"), similarity)
-    roots = _components(members, texts, similarity, block_bytes)
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    copied = join_side(_shared_keys(signed.where(linkable), "digest"), F.octet_length("digest"))
+    original = F.coalesce(F.when(linkable, F.col("least")), "doc_id")
+    signed = signed.join(copied, "digest", "left").withColumn("node", original).drop("least")
 
+    members = _hub_members(signed.where(linkable & (F.col("node") == F.col("doc_id"))), similarity)
     return (
-        signed.join(copies, "doc_id", "left")
-        .withColumn("node", F.coalesce("original", "doc_id"))
-        .join(roots, "node", "left")
+        signed.join(_components(members, texts, similarity, block_bytes), "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
         .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
@@ -71,11 +65,14 @@ def _sign(texts: pa.Array, similarity: Similarity) -> list:
     return [np.array([len(own) for own in sets]), digests, weights, halves.cast(pa.list_(pa.int64()))]
 
 
-def _colliding(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key belongs to several documents, with the ``least`` of those."""
+def _shared_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that belong to several documents, with the ``least`` of those."""
     spans = rows.groupBy(key).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
-    shared = join_side(spans.where(F.col("least") < F.col("greatest")).drop("greatest"))
-    return sieve(rows, shared, key).join(shared, key)
+    return spans.where(F.col("least") < F.col("greatest")).drop("greatest")
+
+
+def _colliding(rows: DataFrame, key: str) -> DataFrame:
+    return join_few(rows, _shared_keys(rows, key), key)
 
 
 def _hub_members(signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,6 +151,6 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         edges = np.array(list(similarity.spanning_links(sets, tile["component"].to_numpy())), np.int64).reshape(-1, 2)
         return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
-    seats = join_side(tiles.withColumn("tile", F.xxhash64("tile")))
-    seated = sieve(texts, seats, "doc_id").join(seats, "doc_id").repartition(task_count(texts), "tile")
+    seats = tiles.withColumn("tile", F.xxhash64("tile"))
+    seated = join_few(texts, seats, "doc_id").repartition(task_count(texts), "tile")
     return materialise(seated.groupBy("tile").applyInArrow(link, "a bigint, b bigint"))
