@@ -1,5 +1,6 @@
 """Scratch space on the storage that all executors share."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from scholarloom.functions.columns import aliased
 from scholarloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_MOST_FILES_PER_CORE = 16
 
 # The folder that this process made for each intermediate table. No other folder is ever removed.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -41,13 +44,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    _in_few_files(rows).write.parquet(f"{folder}/rows", compression="zstd")
     written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _own_folders[written] = folder
     _written_in_block.get([]).append(written)
     return written
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark merges no small partitions, a shuffle would leave a file for each. Deal those out to one per core."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _MERGING_SETTINGS):
+        return rows
+    cores, plan = spark.sparkContext.defaultParallelism, rows._jdf.queryExecution().executedPlan().toString()
+    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_FILES_PER_CORE * cores
+    return rows.repartition(cores) if too_many and re.search("Exchange (hash|range)partitioning", plan) else rows
+
+
 def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialise`, and the given aggregates over all rows from the same pass. Without rows they may be None."""
     observation = Observation()
