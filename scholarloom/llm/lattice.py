@@ -4,6 +4,7 @@ Many words are walked at once, one byte position at a time, so the work stays in
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,31 +15,37 @@ import sentencepiece
 
 from scholarloom.llm.batches import ranges, utf8
 
-# A longer run without spaces is cut into spans of so many bytes, whose probabilities then stay within a double's range.
+# The probability of a span of so many bytes stays within a double's range.
 SPAN_BYTES = 40
 _WORD_START = "▁"
 
 
 class Vocabulary(NamedTuple):
-    """Pieces of UTF-8 as a trie. Node ``n + 1`` is reached by ``steps[n]``: 256 times its parent, plus a byte."""
+    """Pieces of UTF-8 as a trie. Node ``n + 1`` is reached by ``steps[n]``: 256 times its parent, plus a byte.
+
+    ``bridged[a, b]`` says whether byte ``b`` follows byte ``a`` inside any piece.
+    """
 
     steps: np.ndarray
     piece_at: np.ndarray
     size: int
+    bridged: np.ndarray
 
     @classmethod
     def of(cls, pieces: Iterable[bytes]) -> "Vocabulary":
         """The 256 single bytes, which let any word be spelt, and then the given pieces. A space begins a word."""
         distinct = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *pieces])
-        nodes, ends = {}, []
+        nodes, ends, bridged = {}, [], np.zeros((256, 256), bool)
         for piece in distinct:
+            for pair in pairwise(piece):
+                bridged[pair] = True
             node = 0
             for byte in piece:
                 node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
             ends.append(node)
         piece_at = np.full(len(nodes) + 1, -1, np.int32)
         piece_at[ends] = np.arange(len(ends))
-        return cls(np.array(list(nodes)), piece_at, len(ends))
+        return cls(np.array(list(nodes)), piece_at, len(ends), bridged)
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "Vocabulary":
@@ -57,15 +64,29 @@ class _Arcs(NamedTuple):
     pieces: np.ndarray
 
 
+def _span_bounds(vocabulary: Vocabulary, data: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+    """The words' bounds, and more that leave no span over ``SPAN_BYTES``, as scripts without spaces need.
+
+    A long word is cut wherever no piece can lie across, so its sum is exactly the product of the parts' sums. Only a
+    stretch that is still too long is cut by force, which leaves out the segmentations with a piece across that cut.
+    """
+    lengths = np.diff(word_bounds)
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = np.repeat(lengths > SPAN_BYTES, lengths)[1:] & ~vocabulary.bridged[data[:-1], data[1:]]
+    is_bound[word_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    spans = -(-np.diff(bounds) // SPAN_BYTES)
+    return np.append(np.repeat(bounds[:-1], spans) + SPAN_BYTES * ranges(np.zeros_like(spans), spans), len(data))
+
+
 class Lattice:
     """Every way to spell each of some words with a vocabulary's pieces."""
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         data, bounds = utf8(pc.utf8_replace_slice(words, 0, 0, " "))
-        per_word = -(-np.diff(bounds) // SPAN_BYTES)
-        self._words, self._word_of = len(words), np.repeat(np.arange(len(words)), per_word)
-        starts = bounds[self._word_of] + SPAN_BYTES * ranges(np.zeros_like(per_word), per_word)
-        lengths = np.minimum(bounds[self._word_of + 1] - starts, SPAN_BYTES)
+        cuts = _span_bounds(vocabulary, data, bounds)
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        self._words, self._word_of = len(words), np.searchsorted(bounds, starts, side="right") - 1
 
         # With the longest spans first, those that reach a position are always the leading ones.
         order = np.argsort(-lengths, kind="stable")

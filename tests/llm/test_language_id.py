@@ -46,6 +46,22 @@ def test_the_lattice_sums_every_segmentation():
     np.testing.assert_allclose(lattice.expected_counts(probabilities, occurrences), counts)
 
 
+def test_runs_without_spaces_are_summed_exactly():
+    pieces = [*PIECES, *(piece.encode() for piece in ("글", "한글", "한", "말"))]
+    probabilities = np.random.default_rng(1).dirichlet(np.ones(len(pieces)))
+
+    def log_likelihood(word: str) -> float:
+        text, logs = f" {word}".encode(), [0.0]
+        for end in range(1, len(text) + 1):
+            ending = [(len(piece), own) for piece, own in zip(pieces, probabilities) if text.endswith(piece, 0, end)]
+            logs.append(np.logaddexp.reduce([logs[end - length] + np.log(own) for length, own in ending]))
+        return logs[-1]
+
+    words = ["한글말" * 200, "ab", "ababaki" * 50, "말"]
+    lattice = Lattice(Vocabulary.of(pieces), texts_of(*words))
+    np.testing.assert_allclose(lattice.log_likelihoods(probabilities), list(map(log_likelihood, words)))
+
+
 def test_held_out_documents_get_their_language(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in load_rows(sample, "documents")}
     predicted = jobs.language_predictions(spark, sample).collect()
