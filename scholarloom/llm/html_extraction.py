@@ -6,7 +6,8 @@ is content; two entropies measure this for every node:
 
 * presentation importance, the entropy of the ways in which pages lay out the node's children, and
 * content importance, one less the mean entropy with which the node's distinct texts are spread over the pages. Each
-  counts by its length, and only once, so that much-copied articles do not make their place look like template.
+  counts by its length, and only once, so that much-copied articles do not make their place look like template. A text
+  on ``template_pages`` different pages has full entropy, or else adverts that take turns would pass for content.
 """
 
 from collections import defaultdict
@@ -24,6 +25,7 @@ from scholarloom.sources.workspace import materialise
 
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 3
+TEMPLATE_PAGES = 16
 # The more layouts a node has, the more its own variety counts against that of its content: by this factor for each.
 _ATTENUATION = 0.9
 # Text counts towards the branches so many levels above it, which keeps the work linear in a page of any depth.
@@ -38,14 +40,18 @@ _MAX_FORMULA_CHARS = 80
 
 
 def extract_main_text(
-    pages: DataFrame, *, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    *,
+    min_importance: float = MIN_IMPORTANCE,
+    min_pages: int = MIN_PAGES,
+    template_pages: int = TEMPLATE_PAGES,
 ) -> DataFrame:
     """For every row: ``page_id``, ``url``, the main ``text`` of its whole ``html``, and that text's ``n_chars``.
 
     A node's text goes if its content importance is below ``min_importance``. A whole branch goes if its combined
     importance is, unless something in it reaches twice that. The remaining blocks are joined in order by one space.
     Link text has no importance, and a node on fewer than ``min_pages`` different pages has no entropy. Where the markup
-    names a region as furniture or as the article, that overrules the entropies, which miss rotating adverts.
+    names a region as furniture or as the article, that overrules the entropies, which take comments for content.
 
     Null HTML gives the empty text. Pages without a host form one site. Repeated rows and rows without an id get a
     result each, but copies of a page count once in its site's tree. Other columns are ignored.
@@ -54,7 +60,7 @@ def extract_main_text(
     parsed = with_computed(located, ["host", "text"], _PARSED, _parse).drop("host", "text")
     parsed = materialise(parsed.withColumn("row", F.monotonically_increasing_id()))
 
-    noise = join_side(_noisy_nodes(materialise(_style_tree(parsed, min_pages)), min_importance))
+    noise = join_side(_noisy_nodes(materialise(_style_tree(parsed, min_pages, template_pages)), min_importance))
     removed = (
         parsed.select("row", F.explode(F.array_distinct("blocks.node")).alias("node"))
         .join(noise, "node", "left_semi")
@@ -69,10 +75,10 @@ def extract_main_text(
     )
 
 
-def _style_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
+def _style_tree(parsed: DataFrame, min_pages: int, template_pages: int) -> DataFrame:
     """Each ``node`` with its ``branches``, ``chars`` of text, and ``presentation`` and ``content`` importance."""
     nodes = materialise(parsed.select("edition", F.inline("nodes")).distinct().drop("edition"))
-    pages, count = F.col("pages"), F.col("count")
+    pages, count, everywhere = F.col("pages"), F.col("count"), F.lit(max(template_pages, 2))
     layouts = (
         nodes.groupBy("node", "branches", "hint", "layout")
         .count()
@@ -92,20 +98,20 @@ def _style_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
             F.sum(count * F.col("chars")).alias("chars"),
             F.sum("chars").alias("distinct_chars"),
             F.sum("plain_chars").alias("plain_chars"),
-            F.sum(F.col("plain_chars") * F.log(count)).alias("text_spread"),
+            F.sum(F.col("plain_chars") * F.log(F.least(count, everywhere))).alias("text_spread"),
         )
     )
 
-    def to_base_of_pages(logarithms: str) -> Column:
-        return F.when(pages >= max(min_pages, 2), F.col(logarithms) / F.log(pages)).otherwise(0.0)
+    def to_base(logarithms: str, base: Column) -> Column:
+        return F.when(pages >= max(min_pages, 2), F.col(logarithms) / F.log(base)).otherwise(0.0)
 
-    content = (F.col("plain_chars") - to_base_of_pages("text_spread")) / F.col("distinct_chars")
+    content = (F.col("plain_chars") - to_base("text_spread", F.least(pages, everywhere))) / F.col("distinct_chars")
     return layouts.join(contents, "node", "left").select(
         "node",
         "branches",
         "layouts",
         "chars",
-        (1 - to_base_of_pages("layout_spread") / pages).alias("presentation"),
+        (1 - to_base("layout_spread", pages) / pages).alias("presentation"),
         F.when(F.col("chars").isNotNull(), F.coalesce("hint", content)).alias("content"),
     )
 

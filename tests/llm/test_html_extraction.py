@@ -40,6 +40,12 @@ def test_entropy_alone_finds_a_sites_template(spark, either_plan):
     assert lone.startswith("The Daily Tide Printed on 1 May News.")
 
 
+def test_entropy_alone_finds_adverts_that_take_turns(spark):
+    articles = [prose(seed, 10) for seed in range(200)]
+    markups = [f"<div>{prose(1000 + at % 20, 15)}</div><div>{article}</div>" for at, article in enumerate(articles)]
+    assert extracted(spark, [("tide", markup) for markup in markups]) == articles
+
+
 def test_a_middling_text_goes_with_a_branch_whose_layout_never_changes(spark):
     def page(number: int, varied: bool) -> str:
         spacers = "<div></div>" * (number * varied)
