@@ -64,8 +64,8 @@ def _inserted(body: Column, after: str, text: str) -> Column:
     return F.regexp_replace(body, rf"(?s)\G(?:[^<]++|<(?![!?]|{after})|{_NOT_MARKUP}|<!)*+<(?:{after})", f"$0{text}")
 
 
-def _spelt_exactly(body: Column, schema: str) -> Column:
-    """``from_xml`` matches names in any case, which XML does not. Rename what differs from the schema in case alone."""
+def _up_to_misspelling(schema: str) -> str:
+    """The pattern of a start tag, from after its ``<`` to a name that differs from one in the schema in case alone."""
 
     def misspelt(prefix: str, end: str) -> str:
         names = "|".join(sorted({name for mark, name in _NAME_IN_SCHEMA.findall(schema) if mark == prefix}))
@@ -73,21 +73,23 @@ def _spelt_exactly(body: Column, schema: str) -> Column:
 
     element, attribute = misspelt("", r"[\s/>]"), misspelt("@", r"[\s=]")
     in_attribute = rf"|[^\s<>/]++(?:\s++{_ATTRIBUTE})*?\s++{attribute}" if "@" in schema else ""
-    return _inserted(body, f"/?+{element}{in_attribute}", "_")
+    return element + in_attribute
 
 
 def _from_xml(body: Column, record: str) -> Column:
     """The parse of a body, with its root put inside one more element.
 
     ``from_xml`` neither looks at the name of the root nor reads past its end. The extra element brings both into
-    view: other roots land in the wildcard column ``xs_any`` and stray text in ``#text``.
+    view: other roots land in the wildcard column ``xs_any`` and stray text in ``#text``. It also matches names in any
+    case, which XML does not, so misspelt ones are renamed, in the few bodies where a quick search finds any.
     """
     schema = f"""struct<
         MetaData: array<struct<outputData: struct<result: struct<total: string>, record: array<{record}>>>>,
         xs_any: array<string>, `#text`: string, _corrupt_record: string>"""
     prolog = F.regexp_extract(F.substring_index(body, "<MetaData", 1), _PROLOG, 0)
     opened = F.overlay(body.cast("binary"), F.lit(b"<landed-page>"), F.octet_length(prolog) + 1, 0)
-    page = _spelt_exactly(F.concat(opened.cast("string"), F.lit("</landed-page>")), schema)
+    page, misspelt = F.concat(opened.cast("string"), F.lit("</landed-page>")), _up_to_misspelling(schema)
+    page = F.when(body.rlike(f"<(?!/)(?:{misspelt})"), _inserted(page, f"/?+{misspelt}", "_")).otherwise(page)
     if _ATTRIBUTED in record:
         page = _inserted(page, r"author(?:-group)?(?=\s++[^/>])", f' {_ATTRIBUTED}=""')
     return F.from_xml(page, schema, _PARSER_OPTIONS)
