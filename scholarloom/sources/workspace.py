@@ -42,9 +42,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts their lineage in a way that survives the loss of executors and, unlike a checkpoint, leaves later plans
     the true size of the rows and the choice of columns to read.
     """
+    return _written(_in_few_files(rows))
+
+
+def _written(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    _in_few_files(rows).write.parquet(f"{folder}/rows", compression="zstd")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _own_folders[written] = folder
     _written_in_block.get([]).append(written)
@@ -64,7 +68,8 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
 def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialise`, and the given aggregates over all rows from the same pass. Without rows they may be None."""
     observation = Observation()
-    written = materialise(rows.observe(observation, *aliased(aggregates)))
+    # Only in a job's last stage does a task count once, however often lost executors make it run.
+    written = _written(_in_few_files(rows).observe(observation, *aliased(aggregates)))
     return written, dict.fromkeys(aggregates) | observation.get
 
 
