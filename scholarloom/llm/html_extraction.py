@@ -8,8 +8,10 @@ is content; two entropies measure this for every node:
 * content importance, one less the mean entropy with which the node's distinct texts are spread over the pages. Each
   counts by its length, and only once, so that much-copied articles do not make their place look like template. A text
   on ``template_pages`` different pages has full entropy, or else adverts that take turns would pass for content.
+  For a short text those pages may be any site's, since one advert or notice is served to many.
 """
 
+import re
 from collections import defaultdict
 from itertools import islice
 
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarloom.functions.columns import sum_if
 from scholarloom.llm.batches import with_computed
 from scholarloom.llm.dom import Block, Region, fingerprint, read_page
 from scholarloom.llm.url_filter import host_of
@@ -35,8 +38,10 @@ _PARSED = (
     "blocks array<struct<node: bigint, text: string>>, edition bigint, "
     f"nodes array<struct<{_NODES}, texts: array<struct<text: bigint, chars: bigint, plain_chars: bigint>>>>"
 )
-_WITHOUT_DIGITS = dict.fromkeys(map(ord, "0123456789"))
+_DIGITS = re.compile("[0-9]+")
 _MAX_FORMULA_CHARS = 80
+_MAX_NOTICE_CHARS = 200
+_SEPARATOR = re.compile(" [-–—·•|] ")
 
 
 def extract_main_text(
@@ -89,29 +94,34 @@ def _style_tree(parsed: DataFrame, min_pages: int, template_pages: int) -> DataF
             F.sum(count * F.log(count)).alias("layout_spread"),
         )
     )
+    texts = nodes.select("node", F.inline("texts"))
+    notices = texts.where(F.col("chars") <= _MAX_NOTICE_CHARS).groupBy("text").count().where(count >= everywhere)
+    is_notice = F.col("in_crawl").isNotNull()
     contents = (
-        nodes.select("node", F.inline("texts"))
-        .groupBy("node", "text")
+        texts.join(join_side(notices.toDF("text", "in_crawl")), "text", "left")
+        .groupBy("node", "text", "in_crawl")
         .agg(F.count("*").alias("count"), F.avg("chars").alias("chars"), F.avg("plain_chars").alias("plain_chars"))
         .groupBy("node")
         .agg(
             F.sum(count * F.col("chars")).alias("chars"),
             F.sum("chars").alias("distinct_chars"),
             F.sum("plain_chars").alias("plain_chars"),
-            F.sum(F.col("plain_chars") * F.log(F.least(count, everywhere))).alias("text_spread"),
+            sum_if(is_notice, F.col("plain_chars")).alias("notice_chars"),
+            sum_if(~is_notice, F.col("plain_chars") * F.log(F.least(count, everywhere))).alias("text_spread"),
         )
     )
 
-    def to_base(logarithms: str, base: Column) -> Column:
-        return F.when(pages >= max(min_pages, 2), F.col(logarithms) / F.log(base)).otherwise(0.0)
+    def on_enough_pages(entropy: Column) -> Column:
+        return F.when(pages >= max(min_pages, 2), entropy).otherwise(0.0)
 
-    content = (F.col("plain_chars") - to_base("text_spread", F.least(pages, everywhere))) / F.col("distinct_chars")
+    template_chars = on_enough_pages(F.col("notice_chars") + F.col("text_spread") / F.log(F.least(pages, everywhere)))
+    content = (F.col("plain_chars") - template_chars) / F.col("distinct_chars")
     return layouts.join(contents, "node", "left").select(
         "node",
         "branches",
         "layouts",
         "chars",
-        (1 - to_base("layout_spread", pages) / pages).alias("presentation"),
+        (1 - on_enough_pages(F.col("layout_spread") / F.log(pages)) / pages).alias("presentation"),
         F.when(F.col("chars").isNotNull(), F.coalesce("hint", content)).alias("content"),
     )
 
@@ -145,11 +155,15 @@ def _parse(batch: pa.RecordBatch) -> list[list]:
 
 
 def _node_rows(regions: list[Region], blocks: list[Block]) -> list[tuple]:
-    """What one page adds to its site's tree. Short texts that differ only in their digits, such as dates, are equal."""
+    """What one page adds to its site's tree.
+
+    The parts of a line like "© Owner | Slogan" count apart. Short texts that differ only in their digits are equal.
+    """
     texts = defaultdict(dict)
     for region, text, link_chars in blocks:
-        key = fingerprint(text.translate(_WITHOUT_DIGITS) if len(text) <= _MAX_FORMULA_CHARS else text)
-        texts[region][key] = (key, len(text), len(text) - link_chars)
+        for part in _SEPARATOR.split(text) if len(text) <= _MAX_NOTICE_CHARS else [text]:
+            key = fingerprint(_DIGITS.sub("", part) if len(part) <= _MAX_FORMULA_CHARS else part)
+            texts[region][key] = (key, len(part), len(part) * (len(text) - link_chars) // len(text))
     branches, rows = {None: []}, []
     for region in regions:
         branches[region] = [region.key, *islice(branches[region.parent], _BRANCH_LEVELS - 1)]

@@ -1,8 +1,11 @@
 """Main-text extraction on made-up sites, with and without telling markup."""
 
 import html
+import os
 import re
 
+from pyspark.sql import functions as F
+
 from scholarloom.llm import jobs
 from scholarloom.llm.html_extraction import extract_main_text
 from tests.llm.support import PAGES, frame, in_any_order, prose, with_clashing_columns
@@ -22,14 +25,24 @@ def opaque_page(article: str, day: int) -> str:
     )
 
 
-def test_the_sample_pages_give_their_articles(spark, sample):
+def sample_articles(folder: str) -> list[dict]:
     def article(markup: str) -> str:
         inside = re.search("(?s)<article>.*</article>", markup)[0]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    articles = [(row, article(row["html"])) for row in load_rows(sample, "pages")]
-    expected = [row | {"text": text, "n_chars": len(text)} for row, text in articles]
-    assert_same_rows(jobs.main_texts(spark, sample), expected)
+    articles = [(row, article(row["html"])) for row in load_rows(folder, "pages")]
+    return [row | {"text": text, "n_chars": len(text)} for row, text in articles]
+
+
+def test_the_sample_pages_give_their_articles(spark, sample):
+    assert_same_rows(jobs.main_texts(spark, sample), sample_articles(sample))
+
+
+def test_entropy_alone_gives_the_articles_of_sites_with_enough_pages(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    unnamed = F.regexp_replace("html", "<(/?)(?:nav|article|footer|div[^>]*)>", "<$1div>")
+    pages = jobs.read_corpus_table(spark, folder, "pages").withColumn("html", unnamed)
+    assert_same_rows(extract_main_text(pages), sample_articles(folder))
 
 
 def test_entropy_alone_finds_a_sites_template(spark, either_plan):
@@ -46,6 +59,15 @@ def test_entropy_alone_finds_adverts_that_take_turns(spark):
     assert extracted(spark, [("tide", markup) for markup in markups]) == articles
 
 
+def test_small_sites_lose_the_adverts_that_they_share_but_not_the_articles(spark, either_plan):
+    def page(site: int, number: int) -> str:
+        advert, slogan = (prose(first + (site + number) % 3, 10) for first in (100, 200))
+        return f"<div>{advert}</div><div>{prose(number, 60)}</div><div>© {prose(300 + site, 1)} · {slogan}</div>"
+
+    mirrors = [(f"site{site}", page(site, number)) for site in range(16) for number in range(3)]
+    assert extracted(spark, mirrors) == [prose(number, 60) for number in range(3)] * 16
+
+
 def test_a_middling_text_goes_with_a_branch_whose_layout_never_changes(spark):
     def page(number: int, varied: bool) -> str:
         spacers = "<div></div>" * (number * varied)
