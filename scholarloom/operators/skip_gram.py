@@ -117,8 +117,8 @@ class Corpus:
     def progress(self, settings: SkipGram) -> DataFrame:
         """Train all rounds. Returns each trained token's ``visits``, and how far its vectors have ``moved``."""
         shards, rounds = self.shards(settings), self._rounds(settings)
-        progress = local_frame(shards.sparkSession, _PROGRESS)
-        for number in range(rounds):
+        progress = materialise(_train_shards(shards.where(F.col("round") == 0), rounds, settings))
+        for number in range(1, rounds):
             earlier = progress
             progress = materialise(_train_round(shards.where(F.col("round") == number), earlier, rounds, settings))
             discard(earlier)
@@ -156,6 +156,20 @@ def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = S
 def _train_round(sentences: DataFrame, progress: DataFrame, rounds: int, settings: SkipGram) -> DataFrame:
     """The progress after one more round. A shard asks for a token once, however often it uses it."""
 
+    @F.arrow_udf("binary")
+    def plus(earlier: pa.Array, latest: pa.Array) -> pa.Array:
+        return pack(_or_zeros(earlier, settings) + _or_zeros(latest, settings))
+
+    asked = sentences.select("shard", "field_name", F.explode("tokens").alias("token")).distinct()
+    known = asked.join(progress.drop("visits"), TOKEN)
+    latest = _train_shards(sentences, rounds, settings, known).toDF(*TOKEN, "new_visits", "change")
+    visits = (F.zeroifnull("visits") + F.zeroifnull("new_visits")).alias("visits")
+    return progress.join(latest, TOKEN, "full").select(*TOKEN, visits, plus("moved", "change").alias("moved"))
+
+
+def _train_shards(sentences: DataFrame, rounds: int, settings: SkipGram, known: DataFrame | None = None) -> DataFrame:
+    """The progress that one round's shards make, each from the vectors that are ``known`` to it or from the start."""
+
     def train_shard(rows: pa.Table) -> pa.Table:
         is_vector = pc.field("moved").is_valid()
         return _train(rows.filter(~is_vector), rows.filter(is_vector), rounds, settings)
@@ -165,20 +179,14 @@ def _train_round(sentences: DataFrame, progress: DataFrame, rounds: int, setting
             visits = pa.array(sums[:, -1].astype(np.int64))
             yield tokens.append_column("visits", visits).append_column("moved", pack(_joint_moves(sums[:, :-1])))
 
-    @F.arrow_udf("binary")
-    def plus(earlier: pa.Array, latest: pa.Array) -> pa.Array:
-        return pack(_or_zeros(earlier, settings) + _or_zeros(latest, settings))
-
-    asked = sentences.select("shard", "field_name", F.explode("tokens").alias("token")).distinct()
+    known = known or local_frame(sentences.sparkSession, "token string, moved binary")
     changes = (
-        sentences.unionByName(asked.join(progress.drop("visits"), TOKEN), allowMissingColumns=True)
+        sentences.unionByName(known, allowMissingColumns=True)
         .repartitionById(task_count(sentences), "shard")
         .groupBy("shard")
         .applyInArrow(train_shard, "field_name string, token string, vector binary")
     )
-    latest = sum_by_key(changes, add_up, _PROGRESS, np.float32).toDF(*TOKEN, "new_visits", "change")
-    visits = (F.zeroifnull("visits") + F.zeroifnull("new_visits")).alias("visits")
-    return progress.join(latest, TOKEN, "full").select(*TOKEN, visits, plus("moved", "change").alias("moved"))
+    return sum_by_key(changes, add_up, _PROGRESS, np.float32)
 
 
 def _train(sentences: pa.Table, known: pa.Table, rounds: int, settings: SkipGram) -> pa.Table:
