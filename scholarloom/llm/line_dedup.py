@@ -13,7 +13,8 @@ from scholarloom.llm.suffix_array import lcp_intervals, suffix_array
 from scholarloom.operators.partitioning import join_side
 from scholarloom.sources.workspace import keeping_only_the_last, materialise
 
-MIN_RUN_CHARS = 50
+# One character and its line break. Every run has that, except a lone empty line, which only parts paragraphs.
+MIN_RUN_CHARS = 2
 _BYTES_PER_RUN = 32
 
 
@@ -55,8 +56,9 @@ def copied_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
 
     A line is a copy if it lies in a run of whole lines, of at least ``min_chars`` characters with a line break each,
     that also starts at an earlier place: in a document with a lower id or further up in the same one. The first
-    occurrence of anything therefore stays, and a short line goes only along with its neighbours. Lines end at ``\\n``
-    and are compared exactly. No task holds more than one document's lines at a time, however often a line recurs.
+    occurrence of anything therefore stays. By default every later copy goes, however short, but an empty line only
+    along with a neighbour. Lines end at ``\\n`` and are compared exactly. No task holds more than one document's lines
+    at a time, however often a line recurs.
     """
     symbols = materialise(_labelled(_recurring_lines(documents), min_chars))
     intervals = lcp_intervals(suffix_array(symbols), F.col("label.depths"))

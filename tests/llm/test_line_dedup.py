@@ -43,10 +43,19 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, either_pl
     assert [(row.label, row.lcp) for row in built.orderBy("rank").collect()] == expected
 
 
-def test_the_sample_corpus(spark, sample, without_python):
-    expected = compared([(row["doc_id"], row["text"]) for row in load_rows(sample, "documents")], 50)
+@pytest.mark.parametrize(("options", "min_chars"), [({}, 2), ({"min_chars": 50}, 50)], ids=["all runs", "long runs"])
+def test_the_sample_corpus(spark, sample, without_python, options, min_chars):
+    expected = compared([(row["doc_id"], row["text"]) for row in load_rows(sample, "documents")], min_chars)
     assert 0 < sum(row["n_removed"] > 0 for row in expected) < len(expected)
-    assert_same_rows(jobs.deduplicated_lines(spark, sample).drop("removed_runs"), expected)
+    assert_same_rows(jobs.deduplicated_lines(spark, sample, **options).drop("removed_runs"), expected)
+
+
+def test_short_copies_go_and_paragraph_breaks_stay(spark):
+    # The boilerplate is made up for the test.
+    page = "a{0}\nAll rights reserved.\nb{0}\n\nc{0}\nRead more\nd{0}\n版权所有\ne{0}\n*"
+    cleaned = dedup_lines(frame(spark, [(doc_id, page.format(doc_id)) for doc_id in (1, 2, 3)]))
+    expected = [(1, page.format(1)), (2, "a2\nb2\n\nc2\nd2\ne2"), (3, "a3\nb3\n\nc3\nd3\ne3")]
+    assert in_any_order(cleaned.select("doc_id", "text")) == expected
 
 
 @pytest.mark.parametrize("min_chars", [1, 14, 40])

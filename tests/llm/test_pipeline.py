@@ -57,6 +57,13 @@ def test_each_stage_on_odd_rows_of_its_own(spark, corpus_folder, name, stage):
         assert in_any_order(result) == in_any_order(sound if name == "language_id" else wordless + sound)
 
 
+def test_the_line_stage_deletes_short_copies(spark, corpus_folder):
+    # The boilerplate is made up for the test.
+    rows = [(doc_id, f"{prose(doc_id, 20)}\nAll rights reserved.") for doc_id in (1, 2)]
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, frame(spark, rows), corpus_folder)
+    assert in_any_order(cleaned) == [rows[0], (2, prose(2, 20))]
+
+
 def test_the_command_line_runs_a_corpus_job(spark, tiny, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     cli.main(["url_verdicts", "--input", tiny, "--output", output], [jobs])
