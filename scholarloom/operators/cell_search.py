@@ -2,7 +2,7 @@
 
 Items live in cells around pivots and look for neighbours only in the few cells closest to them. How much that misses
 depends on the data, so the search checks itself against the exact answer for a fixed number of items, and looks in
-further cells until it is good enough. The work per item is bounded whatever comes of that.
+further cells until it is good enough. Vectors without any structure can take it through most of the cells.
 """
 
 import logging
@@ -36,14 +36,14 @@ class CellSearch:
     """Settings of the search.
 
     Cells hold about ``cell_size`` items or more, and an item visits its ``probes`` closest ones; that number doubles
-    until the measured ``recall`` or ``max_probes`` is reached. A split makes at most ``fan_out`` cells, and those left
-    with more than ``crowded`` residents are split again.
+    until the measured ``recall`` is reached, or ``max_probes`` if the caller sets one. A split makes at most
+    ``fan_out`` cells, and those left with more than ``crowded`` residents are split again.
     """
 
     cell_size: int = 512
     probes: int = 4
-    max_probes: int = 64
-    recall: float = 0.87
+    max_probes: float = math.inf
+    recall: float = 0.9
     fan_out: int = 512
     crowded: int = 32_768
     max_depth: int = 4
@@ -59,7 +59,7 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Each item's ``k`` closest others among the residents of the cells that it visits, from float32 vectors.
 
-    If the recall still falls short with the most probes allowed, the result is returned with a warning.
+    If the caller sets ``max_probes`` and the recall falls short with so many, the result is returned with a warning.
     """
     items, size = materialise_and_measure(items, items=F.count("*"))
     if not (count := size["items"]):
@@ -75,15 +75,19 @@ def approximate_neighbours(
         visits = _uncrowded(_first_visits(items, pivots, probed, search.probes), keys, k, search)
         more = search_cells(visits, keys, k, search.tile_size, np.float32)
         pair = [name for name in more.columns if name not in ("place", "cosine")]
-        found = materialise(closest(more.union(found).dropDuplicates(pair), keys, k) if probed else more)
+        found = materialise(more if found is None else closest(more.union(found).dropDuplicates(pair), keys, k))
         recall = found.join(bounds, list(keys)).agg(F.avg(close_enough.cast("int"))).first()[0] or 0
         log.info("neighbours of %d items with %d probes: recall %.3f", count, search.probes, recall)
-        if recall >= search.recall or search.probes >= len(pivots) and count <= search.crowded:
+        all_cells = search.probes >= len(pivots)
+        all_parts = count <= search.crowded or not probed and search.probes >= 2 * cells
+        if recall >= search.recall or all_cells and all_parts:
             return found
         if search.probes >= search.max_probes:
             log.warning("the recall stays at %.3f, below %.3f; allow more probes to raise it", recall, search.recall)
             return found
-        probed, search = search.probes, replace(search, probes=min(2 * search.probes, search.max_probes))
+        # With no cell left, what is missing lies in parts of split cells that were passed over, so all are asked again.
+        probed = 0 if all_cells else search.probes
+        search = replace(search, probes=min(2 * search.probes, search.max_probes))
 
 
 def _sample(items: DataFrame, count: int, keys: Sequence[str], size: int, purpose: str) -> pa.Table:

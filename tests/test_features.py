@@ -106,6 +106,14 @@ def test_similar_authors_among_more_persons_than_one_search_compares(spark, sour
     assert recall([(persons[row[:2]], row[2], persons[row[3:5]], row[5]) for row in rows], cosines) >= 0.9
 
 
+def test_the_search_visits_as_many_cells_as_the_recall_takes(spark, monkeypatch):
+    monkeypatch.setattr(CellSearch, "cells_for", lambda *_: 250)
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(3000, 128)))
+    items = local_frame(spark, "id bigint, vector binary", range(3000), pack(vectors.astype(np.float32)))
+    found = tuples_of(approximate_neighbours(items, ["id"], 5, CellSearch(probes=64)))
+    assert recall(found, np.where(np.eye(3000), -np.inf, vectors @ vectors.T)) >= 0.9
+
+
 def test_the_search_stops_at_its_most_probes_and_says_so(spark, caplog):
     vectors = unit_rows(np.random.default_rng(0).normal(size=(3000, 64)))
     items = local_frame(spark, "id bigint, vector binary", range(3000), pack(vectors.astype(np.float32)))
