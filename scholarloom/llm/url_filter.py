@@ -18,8 +18,8 @@ from scholarloom.sources.workspace import discard, materialise, materialise_and_
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-TOLERANCE = 1e-4
 MIN_DISTRUST = 1e-3
+TOLERANCE = MIN_DISTRUST / 100
 
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -80,8 +80,8 @@ def host_scores(
 
     A score is 1 for being a seed, plus ``damping`` times the neighbours' scores, each divided among all to whom it
     flows. That is personalised PageRank up to a factor, in units that do not shrink as the graph grows. The steps go on
-    until they add less than ``tolerance`` of either total. Repeated links (``source``, ``target``) count once, and
-    links within a host not at all.
+    until no host's score can lack more than ``tolerance``, however many seeds there are. Repeated links (``source``,
+    ``target``) count once, and links within a host not at all.
     """
     ways = F.stack(F.lit(2), F.lit(ALLOW), "source", "target", F.lit(BLOCK), "target", "source")
     edges = links.where(F.col("source") != F.col("target")).select("source", "target").distinct()
@@ -91,21 +91,22 @@ def host_scores(
     flows = materialise(arcs.join(degrees, ["verdict", "host"]))
 
     def stored(scores: DataFrame) -> tuple[DataFrame, dict]:
-        totals = {verdict: sum_if(F.col("verdict") == verdict, F.col("score")) for verdict in (ALLOW, BLOCK)}
+        totals = {verdict: sum_if(F.col("verdict") == verdict, F.col("gain")) for verdict in (ALLOW, BLOCK)}
         written, size = materialise_and_measure(scores, rows=F.count("*"), bytes=F.sum(host_bytes), **totals)
         return written, {name: value or 0 for name, value in size.items()}
 
-    start, size = stored(seeds.select("verdict", "host").dropna().distinct().withColumn("score", F.lit(1.0)))
-    scores, settled = start, False
-    while not settled:
-        passed = flows.join(broadcast_if_small(scores, size["rows"], size["bytes"]), ["verdict", "host"]).select(
-            "verdict", F.col("neighbour").alias("host"), (F.col("score") * F.col("share")).alias("score")
+    start = seeds.select("verdict", "host").dropna().distinct()
+    scores, size = stored(start.withColumns({"score": F.lit(1.0), "gain": F.lit(1.0)}))
+    part = F.col("gain") * F.col("share")
+    # A step passes on at most ``damping`` of the last gains. However small each is, they may all meet in one host.
+    while damping * max(size[ALLOW], size[BLOCK]) > (1 - damping) * tolerance:
+        gained = broadcast_if_small(scores.where(F.col("gain") > 0), size["rows"], size["bytes"])
+        passed = flows.join(gained, ["verdict", "host"]).select(
+            "verdict", F.col("neighbour").alias("host"), part.alias("score"), part.alias("gain")
         )
-        earlier, before = scores, size
-        scores, size = stored(passed.unionByName(start).groupBy("verdict", "host").agg(F.sum("score").alias("score")))
-        if earlier is not start:
-            discard(earlier)
-        settled = all(size[verdict] - before[verdict] <= tolerance * size[verdict] for verdict in (ALLOW, BLOCK))
+        earlier, per_host = scores, passed.unionByName(scores.withColumn("gain", F.lit(0.0))).groupBy("verdict", "host")
+        scores, size = stored(per_host.agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")))
+        discard(earlier)
     return scores.groupBy("host").agg(
         sum_if(F.col("verdict") == ALLOW, F.col("score")).alias("trust"),
         sum_if(F.col("verdict") == BLOCK, F.col("score")).alias("distrust"),

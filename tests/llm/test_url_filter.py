@@ -64,6 +64,13 @@ def test_scores_solve_the_pagerank_equations(spark, as_if_large):
     np.testing.assert_allclose(scores.T, [solved(linked, [1, 2]), solved(linked.T, [0])], atol=1e-3)
 
 
+def test_unrelated_seeds_do_not_shorten_the_propagation(spark):
+    links = frame(spark, [("a", "b"), ("b", "seed0")], "source string, target string")
+    seeds = frame(spark, [(f"seed{at}", BLOCK) for at in range(9000)], "host string, verdict string")
+    distrust = dict(host_scores(links, seeds).select("host", "distrust").collect())
+    np.testing.assert_allclose([distrust.get(host, 0) for host in "ab"], [0.85**2, 0.85])
+
+
 def test_every_sample_page_is_judged(spark, sample):
     judged = jobs.url_verdicts(spark, sample).collect()
     assert sorted(row.page_id for row in judged) == sorted(row["page_id"] for row in load_rows(sample, "pages"))
