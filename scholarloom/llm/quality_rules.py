@@ -20,8 +20,6 @@ from scholarloom.llm.text_statistics import CHARACTER_CLASSES, character_classes
 from scholarloom.operators.partitioning import spread, top_per_group
 from scholarloom.sources.workspace import materialise
 
-# The references, which every task holds, are those of so many of the largest languages.
-MAX_REFERENCES = 256
 _COUNTS = "lang string, is_word boolean, item string, count bigint"
 _ALL_WORDS, _SPELT_WORDS = "words", "spelt words"
 _SPELT = r"^[\p{L}\p{M}']+$"
@@ -67,10 +65,9 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> dict
     leading = materialise(top_per_group(counts, ["lang", "is_word"], [F.desc("count"), "item"], kept))
     sizes = leading.where(~F.col("is_word") & (F.col("item") == _ALL_WORDS))
     eligible = sizes.where(F.col("count") >= limits.min_reference_words)
-    largest = eligible.orderBy(F.desc("count"), "lang").limit(MAX_REFERENCES)
 
     totals, words = {}, {}
-    for row in sorted(leading.join(F.broadcast(largest), "lang", "left_semi").collect(), key=lambda row: row.place):
+    for row in sorted(leading.join(eligible, "lang", "left_semi").collect(), key=lambda row: row.place):
         (words if row.is_word else totals).setdefault(row.lang, {})[row.item] = row["count"]
 
     def reference(language: str) -> Reference:

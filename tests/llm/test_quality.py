@@ -63,6 +63,14 @@ def test_base_measures_of_odd_texts(spark, monkeypatch):
     assert verdicts.where("base_failed AND kept OR kept IS NULL").isEmpty()
 
 
+def test_the_smallest_of_many_languages_has_its_own_reference(spark):
+    rows = [(seed, sentences(seed, 1100), f"lang{seed}") for seed in range(300)]
+    corpus = frame(spark, [*rows, (300, sentences(300, 1000, "der und zu"), "small")], LABELLED)
+    references = language_references(corpus)
+    assert len(references) == 301
+    assert judge_quality(corpus, references).where("NOT kept").isEmpty()
+
+
 def test_texts_are_held_against_their_own_language(spark):
     common = {"en": "the of and", "de": "der und zu"}
     corpus = [(seed, sentences(seed, 200, words), lang) for lang, words in common.items() for seed in range(30)]
