@@ -1,9 +1,13 @@
 """Moving rows of numbers between Arrow columns and numpy matrices inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+# Turns a binary column into a matrix with one row for each value.
+Unpacker = Callable[[ArrowColumn], np.ndarray]
 
 # Work on this many numbers stays within a processor's cache.
 _VALUES_AT_ONCE = 2**16
@@ -43,18 +47,28 @@ def grouped_sums(matrix: np.ndarray, picks: np.ndarray, groups: np.ndarray, grou
     """For each group, the sum of the matrix rows that it picks. ``picks`` and ``groups`` are aligned.
 
     A row that a group picks again is weighted instead of added again, and rows are added in their own order, so equal
-    bags of picks give exactly equal sums. Groups of one size are summed together, a bounded number of rows at a time.
+    bags of picks give exactly equal sums.
     """
     pairs, repeats = np.unique(groups.astype(np.int64) * len(matrix) + picks, return_counts=True)
     group_of, row_of = np.divmod(pairs, len(matrix))
-    sizes = np.bincount(group_of, minlength=group_count)
-    starts, weights = np.cumsum(sizes) - sizes, repeats.astype(float)
+    return weighted_sums(matrix, row_of, repeats.astype(float), group_of, group_count)
+
+
+def weighted_sums(
+    matrix: np.ndarray, picks: np.ndarray, weights: np.ndarray, groups: np.ndarray, group_count: int
+) -> np.ndarray:
+    """For each group, the sum of the matrix rows that it picks, times their weights. ``groups`` must be sorted.
+
+    Groups of one size are summed together, a bounded number of rows at a time.
+    """
+    sizes = np.bincount(groups, minlength=group_count)
+    starts = np.cumsum(sizes) - sizes
     sums = np.zeros((group_count, matrix.shape[1]))
     for size in np.unique(sizes[sizes > 0]):
         alike = np.flatnonzero(sizes == size)
         for some in np.array_split(alike, 1 + len(alike) * size * matrix.shape[1] // _VALUES_AT_ONCE):
             at = starts[some, None] + np.arange(size)
-            sums[some] = np.einsum("gp,gpv->gv", weights[at], matrix[row_of[at]].astype(float, copy=False))
+            sums[some] = np.einsum("gp,gpv->gv", weights[at], matrix[picks[at]].astype(float, copy=False))
     return sums
 
 

@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import numbers_below
-from scholarloom.functions.matrices import pack, to_lists, unit_rows, unpack
+from scholarloom.functions.matrices import Unpacker, pack, to_lists, unit_rows, unpack
 from scholarloom.operators.neighbours import closest, search_cells
 from scholarloom.operators.partitioning import bucket, lookup, top_per_group
-from scholarloom.sources.workspace import materialise, materialise_and_measure
+from scholarloom.sources.workspace import discard, keeping_only_the_last, materialise, materialise_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,9 @@ class CellSearch:
 
     Cells hold about ``cell_size`` items or more, and an item visits its ``probes`` closest ones; that number doubles
     until the measured ``recall`` is reached, or ``max_probes`` if the caller sets one. A split makes at most
-    ``fan_out`` cells, and those left with more than ``crowded`` residents are split again.
+    ``fan_out`` cells, and those left with more than ``crowded`` residents are split again. ``unpack`` turns the
+    items' ``vector`` into unit rows of float32. A tile takes the room of ``tile_size`` such rows each way, so it holds
+    more items, and fewer copies of them are shuffled, if they are packed more tightly.
     """
 
     cell_size: int = 512
@@ -48,6 +51,11 @@ class CellSearch:
     crowded: int = 32_768
     max_depth: int = 4
     tile_size: int = 4096
+    unpack: Unpacker = partial(unpack, dtype=np.float32)
+
+    def tile_items(self, packed_share: float) -> int:
+        """How many items make the side of a tile, if they take this share of the room of unpacked ones."""
+        return max(self.tile_size, min(int(self.tile_size / packed_share), self.crowded))
 
     def cells_for(self, residents: int) -> int:
         """A visit costs as much as thousands of comparisons, so cells grow in size as fast as they do in number."""
@@ -57,25 +65,29 @@ class CellSearch:
 def approximate_neighbours(
     items: DataFrame, keys: Sequence[str], k: int, search: CellSearch = CellSearch()
 ) -> DataFrame:
-    """Each item's ``k`` closest others among the residents of the cells that it visits, from float32 vectors.
+    """Each item's ``k`` closest others among the residents of the cells that it visits.
 
     If the caller sets ``max_probes`` and the recall falls short with so many, the result is returned with a warning.
     """
-    items, size = materialise_and_measure(items, items=F.count("*"))
+    items, size = materialise_and_measure(items, items=F.count("*"), bytes=F.avg(F.octet_length("vector")))
     if not (count := size["items"]):
         others = [F.col(key).alias(f"neighbour_{key}") for key in keys]
         return closest(items.select(*keys, *others, F.lit(0.0).alias("cosine")), keys, k)
     cells = search.cells_for(count)
-    pivots = _pivots(_sample(items, count, keys, cells * _SAMPLES_PER_PIVOT, "pivots"), keys, cells, k)
-    bounds = F.broadcast(materialise(_true_bounds(items, count, keys, k)))
+    pivots = _pivots(_sample(items, count, keys, cells * _SAMPLES_PER_PIVOT, "pivots"), keys, cells, k, search)
+    tile_items = search.tile_items(size["bytes"] / pivots[0].nbytes)
+    bounds = F.broadcast(materialise(_true_bounds(items, count, keys, k, search)))
     close_enough = F.col("cosine") >= F.col("bound") - _COSINE_NOISE
 
     found, probed = None, 0
     while True:
-        visits = _uncrowded(_first_visits(items, pivots, probed, search.probes), keys, k, search)
-        more = search_cells(visits, keys, k, search.tile_size, np.float32)
-        pair = [name for name in more.columns if name not in ("place", "cosine")]
-        found = materialise(more if found is None else closest(more.union(found).dropDuplicates(pair), keys, k))
+        earlier = found
+        with keeping_only_the_last():
+            visits = _uncrowded(_first_visits(items, pivots, probed, search), keys, k, search)
+            more = search_cells(visits, keys, k, tile_items, search.unpack)
+            found = materialise(more if earlier is None else _best_of_both(more, earlier, keys, k))
+        if earlier is not None:
+            discard(earlier)
         recall = found.join(bounds, list(keys)).agg(F.avg(close_enough.cast("int"))).first()[0] or 0
         log.info("neighbours of %d items with %d probes: recall %.3f", count, search.probes, recall)
         all_cells = search.probes >= len(pivots)
@@ -90,22 +102,27 @@ def approximate_neighbours(
         search = replace(search, probes=min(2 * search.probes, search.max_probes))
 
 
+def _best_of_both(more: DataFrame, earlier: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    pair = [name for name in more.columns if name not in ("place", "cosine")]
+    return closest(more.union(earlier).repartition(*keys).dropDuplicates(pair), keys, k)
+
+
 def _sample(items: DataFrame, count: int, keys: Sequence[str], size: int, purpose: str) -> pa.Table:
     """About ``size`` of the ``count`` items."""
     return items.where(bucket(keys, count, purpose) < size).toArrow()
 
 
-def _true_bounds(items: DataFrame, count: int, keys: Sequence[str], k: int) -> DataFrame:
+def _true_bounds(items: DataFrame, count: int, keys: Sequence[str], k: int, search: CellSearch) -> DataFrame:
     """For a fixed number of items, the cosine with their true ``k``-th neighbour as ``bound``."""
     audited = _sample(items, count, keys, _AUDITED_ITEMS, "audit")
-    names, seekers = audited.select(keys), unpack(audited["vector"], np.float32)
+    names, seekers = audited.select(keys), search.unpack(audited["vector"])
     # An item's closest is itself.
     places = k + 1
 
     def closest_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.full((len(seekers), places), -1, np.float32)
         for batch in batches:
-            cosines = np.hstack([best, seekers @ unpack(batch["vector"], np.float32).T])
+            cosines = np.hstack([best, seekers @ search.unpack(batch["vector"]).T])
             best = np.partition(cosines, -places)[:, -places:]
         repeated = names.take(np.arange(len(seekers)).repeat(places))
         yield from repeated.append_column("bound", pa.array(best.ravel())).to_batches()
@@ -128,15 +145,16 @@ def _uncrowded(visits: DataFrame, keys: Sequence[str], k: int, search: CellSearc
     return sized
 
 
-def _first_visits(items: DataFrame, pivots: np.ndarray, probed: int, probes: int) -> DataFrame:
+def _first_visits(items: DataFrame, pivots: np.ndarray, probed: int, search: CellSearch) -> DataFrame:
     """Each item in its closest ``cell``, its ``home``, and in those where it ``asks``: after the ``probed`` ones."""
 
     @F.arrow_udf("array<bigint>")
     def closest_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(_closest_pivots(unpack(vectors, np.float32), pivots, probes))
+        return to_lists(_closest_pivots(search.unpack(vectors), pivots, search.probes))
 
     home, asks = (F.col("probe") == 0).alias("home"), (F.col("probe") >= probed).alias("asks")
-    ranked = items.select("*", F.posexplode_outer(closest_cells("vector")).alias("probe", "cell"))
+    routed = materialise(items.withColumn("cells", closest_cells("vector")))
+    ranked = routed.select("*", F.posexplode_outer("cells").alias("probe", "cell"))
     return ranked.select(*items.columns, "cell", home, asks).where("home OR asks")
 
 
@@ -157,12 +175,12 @@ def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSea
     visit = [*keys, "vector", "cell", "home"]
 
     def choose(sample: pa.Table) -> pa.Table:
-        pivots = _pivots(sample, keys, search.cells_for(sample["residents"][0].as_py()), k)
+        pivots = _pivots(sample, keys, search.cells_for(sample["residents"][0].as_py()), k, search)
         return sample.select(["cell", "pieces"]).slice(0, len(pivots)).append_column("pivot", pack(pivots))
 
     def route(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = unpack(pivots.sort_by("pivot")["pivot"], np.float32)
-        nearest = _closest_pivots(unpack(rows["vector"], np.float32), pivots, search.probes)
+        nearest = _closest_pivots(search.unpack(rows["vector"]), pivots, search.probes)
         return rows.select(visit).append_column("closest", to_lists(nearest))
 
     home = F.col("home")
@@ -185,9 +203,9 @@ def _split_cells(visits: DataFrame, keys: Sequence[str], k: int, search: CellSea
     )
 
 
-def _pivots(sample: pa.Table, keys: Sequence[str], count: int, k: int) -> np.ndarray:
+def _pivots(sample: pa.Table, keys: Sequence[str], count: int, k: int, search: CellSearch) -> np.ndarray:
     """Spherical k-means on a sample. Only pivots with more than ``k`` residents stay, so any cell can fill a list."""
-    vectors = unpack(sample.sort_by([(key, "ascending") for key in keys])["vector"], np.float32)
+    vectors = search.unpack(sample.sort_by([(key, "ascending") for key in keys])["vector"])
     pivots = np.random.default_rng(0).permutation(vectors)[:count]
     for _ in range(_PIVOT_ITERATIONS):
         homes = (vectors @ pivots.T).argmax(axis=1)

@@ -8,7 +8,7 @@ larger one is joined.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import groupby
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark import Broadcast, SparkContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarloom.functions.matrices import from_lists, pack, to_lists, unit_rows
+from scholarloom.functions.matrices import Unpacker, from_lists, pack, to_lists, unit_rows, unpack
 from scholarloom.functions.text import tokenise
 from scholarloom.operators.feature_blocks import Block, Vocabularies, embed, row_features, vocabularies_of
+from scholarloom.operators.mixtures import expand, row_mixtures, sum_mixtures
 from scholarloom.operators.partitioning import task_count
 from scholarloom.operators.vector_sums import Chunk, packed, sum_by_key, sum_runs
 from scholarloom.operators.vocabulary import TOKEN
@@ -99,6 +100,10 @@ class Embedder(ABC):
         partials = self.map_blocks(rows.sortWithinPartitions(*keys), keys, partial_sums, schema)
         return sum_by_key(partials, directions, schema)
 
+    def compact_directions(self, rows: DataFrame, keys: Sequence[str], dtype: type) -> tuple[DataFrame, Unpacker]:
+        """:meth:`group_directions` in the shortest form that this embedder has, and the function that unpacks it."""
+        return self.group_directions(rows, keys, dtype), partial(unpack, dtype=dtype)
+
     def _needed_columns(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return rows.select(*keep, *(name for name in self.fields if name not in keep))
 
@@ -118,6 +123,22 @@ class BroadcastEmbedder(Embedder):
         shared, texts = self._shared, self._needed_columns(rows, keep)
         return texts.mapInArrow(lambda batches: consume(embed(batches, keep, shared.value)), schema)
 
+    def compact_directions(self, rows: DataFrame, keys: Sequence[str], dtype: type) -> tuple[DataFrame, Unpacker]:
+        """Every task has the word vectors, so a group needs to carry only the weights of its tokens."""
+        shared, schema = self._shared, f"{_declared(rows, keys)}, vector binary"
+
+        def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return sum_mixtures(row_mixtures(batch, keys, shared.value) for batch in filter(len, batches))
+
+        def expanded(mixtures: pa.Array) -> np.ndarray:
+            return expand(mixtures, shared.value, dtype)
+
+        def directions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (sums.filter(expanded(sums["vector"]).any(axis=1)) for sums in sum_mixtures(batches))
+
+        partials = self._needed_columns(rows, keys).sortWithinPartitions(*keys).mapInArrow(partial_sums, schema)
+        return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(directions, schema), expanded
+
     def _folded(self, loadings: dict[str, np.ndarray]) -> Embedder:
         folded = {name: (tokens, vectors @ loadings[name]) for name, (tokens, vectors) in self.vocabularies.items()}
         return BroadcastEmbedder(self.fields, len(AXES), folded, self.context)

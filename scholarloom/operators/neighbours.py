@@ -1,10 +1,11 @@
 """Nearest neighbours by cosine.
 
-Items are rows of key columns and a packed unit ``vector``. They meet in tiles of bounded size, a tile is one matrix
-product, and only each item's best few leave it. No table of pairs ever exists.
+Items are rows of key columns and a packed unit ``vector``. They meet in tiles of bounded size, a tile is worked off in
+matrix products, and only each item's best few leave it. No table of pairs ever exists.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import numbers_below
-from scholarloom.functions.matrices import unpack
+from scholarloom.functions.matrices import Unpacker, unpack
 from scholarloom.operators.partitioning import bucket, task_count, top_per_group
 from scholarloom.sources.workspace import materialise_and_measure
 
 # Cosines that agree to this many decimals are ties, which go to the first neighbour in key order.
 TIE_DECIMALS = 9
 _TILE = ("cell", "tile_row", "tile_column")
+_SEEKERS_AT_ONCE = 512
 
 
 def exact_neighbours(
@@ -28,10 +30,11 @@ def exact_neighbours(
     items, size = materialise_and_measure(items, items=F.count("*"))
     everyone = F.lit(size["items"] or 0)
     one_cell = {"cell": F.lit(0), "home": F.lit(True), "residents": everyone, "visitors": everyone}
-    return search_cells(items.withColumns(one_cell | {"asks": F.lit(True)}), keys, k, tile_size, dtype)
+    visits = items.withColumns(one_cell | {"asks": F.lit(True)})
+    return search_cells(visits, keys, k, tile_size, partial(unpack, dtype=dtype))
 
 
-def search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int, dtype: type) -> DataFrame:
+def search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int, unpacker: Unpacker) -> DataFrame:
     """Compare every visitor of a cell with all its residents: visitors make the rows of tiles, residents the columns.
 
     A visit is an item with a ``cell``, whether that is its ``home``, whether it ``asks`` for neighbours there, and the
@@ -42,9 +45,8 @@ def search_cells(visits: DataFrame, keys: Sequence[str], k: int, tile_size: int,
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([(key, "ascending") for key in keys])
-        vectors = unpack(tile["vector"], dtype)
-        seekers, found = _best_pairs(vectors, np.flatnonzero(tile["seeks"]), np.flatnonzero(tile["offered"]), k)
-        cosines = np.einsum("ij,ij->i", vectors[seekers], vectors[found], dtype=np.float64)
+        seekers, offered = np.flatnonzero(tile["seeks"]), np.flatnonzero(tile["offered"])
+        (seekers, found), cosines = _search(tile["vector"], unpacker, seekers, offered, k)
         names = tile.select(keys)
         columns = [*names.take(seekers).columns, *names.take(found).columns, cosines]
         return pa.table(columns, [*keys, *neighbour_keys, "cosine"])
@@ -88,16 +90,31 @@ def _tiled(visits: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
     )
 
 
-def _best_pairs(vectors: np.ndarray, seekers: np.ndarray, offered: np.ndarray, k: int) -> np.ndarray:
-    """Row numbers of each seeker and its up to ``k`` closest offered others; ties go to the earlier row."""
-    cosines = vectors[seekers] @ vectors[offered].T
+def _search(
+    packed: pa.ChunkedArray, unpacker: Unpacker, seekers: np.ndarray, offered: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of each seeker and its up to ``k`` closest offered others, and the cosines of these pairs."""
+    pairs, cosines = [np.empty((2, 0), np.int64)], [np.empty(0)]
+    if len(seekers) and len(offered):
+        others = unpacker(packed.take(offered))
+        for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
+            some = seekers[start : start + _SEEKERS_AT_ONCE]
+            own = unpacker(packed.take(some))
+            rows, columns = _best_pairs(own @ others.T, some, offered, k)
+            pairs.append(np.array([some[rows], offered[columns]]))
+            cosines.append(np.einsum("ij,ij->i", own[rows], others[columns], dtype=np.float64))
+    return np.hstack(pairs), np.hstack(cosines)
+
+
+def _best_pairs(cosines: np.ndarray, seekers: np.ndarray, offered: np.ndarray, k: int) -> np.ndarray:
+    """Row and column of each seeker's up to ``k`` highest cosines with others; ties go to the earlier column."""
     if cosines.dtype == np.float64:
         cosines.round(TIE_DECIMALS, out=cosines)
-    _, as_seeker, as_offered = np.intersect1d(seekers, offered, return_indices=True)
+    _, as_seeker, as_offered = np.intersect1d(seekers, offered, assume_unique=True, return_indices=True)
     cosines[as_seeker, as_offered] = -np.inf
     pairs, everyone = [np.empty((2, 0), np.int64)], np.arange(len(seekers))
     for _ in range(min(k, len(offered))):
         best = cosines.argmax(axis=1)
-        pairs.append(np.array([seekers, offered[best]])[:, cosines[everyone, best] > -np.inf])
+        pairs.append(np.array([everyone, best])[:, cosines[everyone, best] > -np.inf])
         cosines[everyone, best] = -np.inf
     return np.hstack(pairs)

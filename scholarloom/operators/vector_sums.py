@@ -14,12 +14,17 @@ Chunk = tuple[pa.RecordBatch, np.ndarray]
 ChunkConsumer = Callable[[Iterable[Chunk]], Iterator[pa.RecordBatch]]
 
 
+def run_starts(keys: pa.RecordBatch) -> np.ndarray:
+    """Whether each row is the first, or has other keys than the one before."""
+    changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in keys.columns]
+    return np.append(True, np.any(changes, axis=0))
+
+
 def sum_runs(chunks: Iterable[Chunk]) -> Iterator[Chunk]:
     """Sum the vectors of neighbouring rows with equal keys, also across chunks. Keys must not be null."""
     held_keys, held_sums = None, None
     for keys, vectors in chunks:
-        changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in keys.columns]
-        starts_run = np.append(True, np.any(changes, axis=0))
+        starts_run = run_starts(keys)
         sums = grouped_sums(vectors, np.arange(len(keys)), np.cumsum(starts_run) - 1, starts_run.sum())
         if held_keys is not None:
             finished = len(held_keys)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarloom.operators.cell_search import approximate_neighbours
+from scholarloom.operators.cell_search import CellSearch, approximate_neighbours
 from scholarloom.operators.coauthors import named_in_full
 from scholarloom.operators.components import covariance, principal_components
 from scholarloom.operators.embedding import Embedder, load_embedder
@@ -114,5 +114,5 @@ def approx_similar_authors(
     entries = named_in_full(complete_entries(spark, source))
     # Ranges keep a person's entries together, yet split those of a person who has very many.
     gathered = entries.repartitionByRange(task_count(entries), *PERSON, "entry_id")
-    persons = _saved_embedder(spark, model or source).group_directions(gathered, PERSON, np.float32)
-    return approximate_neighbours(persons, PERSON, neighbours)
+    persons, unpacker = _saved_embedder(spark, model or source).compact_directions(gathered, PERSON, np.float32)
+    return approximate_neighbours(persons, PERSON, neighbours, CellSearch(unpack=unpacker))

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from scholarloom.functions.matrices import pack, unit_rows
+from scholarloom.functions.matrices import pack, unit_rows, unpack
 from scholarloom.operators import embedding
 from scholarloom.operators.cell_search import CellSearch, approximate_neighbours
 from scholarloom.operators.components import principal_components
@@ -106,6 +106,23 @@ def test_similar_authors_among_more_persons_than_one_search_compares(spark, sour
     assert recall([(persons[row[:2]], row[2], persons[row[3:5]], row[5]) for row in rows], cosines) >= 0.9
 
 
+def test_similar_authors_travel_in_a_fraction_of_the_room_of_their_features(spark, tiny, monkeypatch):
+    monkeypatch.setattr(features, "approximate_neighbours", lambda persons, *_: persons)
+    assert features.approx_similar_authors(spark, tiny).selectExpr("avg(octet_length(vector))").first()[0] < 768
+
+
+def test_compact_directions_unpack_to_the_plain_ones(spark):
+    schema = "field_name string, token string, embedding array<float>"
+    vectors = local_frame(spark, schema, list("aaab"), ["up", "down", "", "up"], [[1, 2], [-1, -2], [3, 1], [0, 5]])
+    groups = [(1, "Up up ?", "up")] * 25_000 + [(1, "", " "), (2, "up down", "?"), (3, " ", " "), (4, " up", "up ?")]
+    rows = local_frame(spark, "id int, a string, b string", *map(list, zip(*groups))).coalesce(1)
+    embedder = load_embedder(vectors, ["a", "b"])
+    compact, unpacker = embedder.compact_directions(rows, ["id"], np.float64)
+    compact, plain = (own.toArrow().sort_by("id") for own in (compact, embedder.group_directions(rows, ["id"], float)))
+    assert compact["id"].to_pylist() == plain["id"].to_pylist() == [1, 4]
+    np.testing.assert_allclose(unpacker(compact["vector"]), unpack(plain["vector"]), rtol=1e-10)
+
+
 def test_the_search_visits_as_many_cells_as_the_recall_takes(spark, monkeypatch):
     monkeypatch.setattr(CellSearch, "cells_for", lambda *_: 250)
     vectors = unit_rows(np.random.default_rng(0).normal(size=(3000, 128)))
