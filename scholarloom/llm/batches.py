@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scholarloom.session import limit_batches
+
 # Kernels need some tens of bytes per byte of text, so this bounds a Python worker's memory.
 SLICE_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array]]
 BatchTransform = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -64,7 +65,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_batches(texts: DataFrame, transform: BatchTransform, schema: str) -> DataFrame:
     """``mapInArrow`` for a transform that takes :func:`slices`."""
-    _limit_batches(texts.sparkSession)
+    limit_batches(texts.sparkSession, SLICE_BYTES)
     return texts.mapInArrow(lambda batches: transform(slices(batches)), schema)
 
 
@@ -73,7 +74,7 @@ def with_computed(documents: DataFrame, inputs: Sequence[str], schema: str, kern
 
     No other column enters Python. Columns with the names of new ones are replaced.
     """
-    _limit_batches(documents.sparkSession)
+    limit_batches(documents.sparkSession, SLICE_BYTES)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -133,9 +134,3 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the given ranges, one range after the other."""
     bounds = bounds_of(lengths)
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    """Spark's own batches of text take up to 64 MB, several times over and outside the heap. A chosen limit stays."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)

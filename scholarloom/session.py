@@ -26,6 +26,7 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
 }
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
@@ -40,6 +41,12 @@ def build_session(name: str) -> SparkSession:
     return spark
 
 
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """Have Spark send Python batches of about so many bytes, unless the session has chosen a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, size)
+
+
 def tuned_for_loop(written: DataFrame, rows: int) -> DataFrame:
     """Open a written table of so many narrow rows for a long chain of joins and aggregations on it.
 

@@ -5,6 +5,7 @@ were. ``from_xml`` can do one or the other but not both, so this conversion is a
 """
 
 import json
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from scholarloom.session import limit_batches
+
 # No article comes near this depth of nesting, and the readers of JSON refuse one not much greater.
 MAX_DEPTH = 400
+# Pages take several times their size as Python objects, so this bounds a worker's memory.
+SLICE_BYTES = 2 << 20
 _CONVERTED = pa.struct(
     {"reason": pa.string(), "records": pa.list_(pa.struct({"article_id": pa.string(), "doc": pa.string()}))}
 )
@@ -67,11 +72,22 @@ def _convert(body: str | None) -> dict:
         return {"reason": "too_deep"}
 
 
-def _convert_batch(bodies: pa.Array) -> pa.Array:
-    return pa.array([_convert(body.as_py()) for body in bodies], _CONVERTED)
+def _convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Hand the results on after every ``SLICE_BYTES`` of pages, however many a batch holds."""
+    for bodies in batches:
+        converted, size = [], 0
+        for body in bodies:
+            converted.append(_convert(body.as_py()))
+            size += body.as_buffer().size if body.is_valid else 0
+            if size >= SLICE_BYTES:
+                yield pa.array(converted, _CONVERTED)
+                converted, size = [], 0
+        if converted:
+            yield pa.array(converted, _CONVERTED)
 
 
 def convert_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``records``, as ``article_id`` and JSON ``doc``, or the ``reason`` why it is unreadable."""
-    convert = F.arrow_udf(_convert_batch, from_arrow_type(_CONVERTED))
+    limit_batches(pages.sparkSession, SLICE_BYTES)
+    convert = F.arrow_udf(_convert_batches, from_arrow_type(_CONVERTED))
     return pages.withColumn("converted", convert("body")).select(*pages.columns, "converted.*")

@@ -3,11 +3,13 @@
 import json
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from scholarloom.operators.harvest import typed_records
 from scholarloom.plans.extraction import harvest_to_article_rows
 from scholarloom.plans.store import load_xml_files
+from scholarloom.sources import xml_documents
 from scholarloom.sources.tables import Table
 from scholarloom.sources.xml_documents import convert_pages
 from scholarloom.sources.xml_pages import RECORD_ARTICLES, RECORD_AUTHORS, RECORD_COUNT_ONLY, parse_pages
@@ -177,3 +179,21 @@ def test_folder_loader_lists_unreadable_files(spark, tmp_path, output):
     assert tuples_of(articles, "response_id", "authors", "titles") == [(1, [], []), (1, ["Ann(North)"], [])]
     rejects = Table(spark, f"{output}/landed_articles", "", "file string, reason string").quarantined()
     assert tuples_of(rejects) == [("2.xml", "malformed"), ("3.xml", "empty_body"), ("4.xml", "malformed")]
+
+
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def measured(bodies: pa.Array) -> pa.Array:
+        return pa.array([{"reason": str(bodies.nbytes)}] * len(bodies), converted)
+
+    converted = xml_documents._CONVERTED
+    monkeypatch.setattr(xml_documents, "_convert_batches", measured)
+    pages = spark.newSession().range(0, 200, 1, 1).selectExpr("concat(id, repeat(' ', 100000)) AS body")
+    assert convert_pages(pages).selectExpr("max(int(reason))").first()[0] < 3 << 20
+
+
+def test_a_large_batch_of_pages_is_converted_in_slices(monkeypatch):
+    bodies = pa.array([GOOD, None, GOOD, ""] * 5)
+    (whole,) = xml_documents._convert_batches(iter([bodies]))
+    monkeypatch.setattr(xml_documents, "SLICE_BYTES", 2 * len(GOOD))
+    slices = list(xml_documents._convert_batches(iter([bodies])))
+    assert max(map(len, slices)) == 4 and pa.concat_arrays(slices) == whole
