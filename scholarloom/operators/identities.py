@@ -1,7 +1,8 @@
 """Telling which author entries are the same person.
 
 Entries with the same name are linked by a shared paper, affiliation or co-author. The first two are cheap and settle
-most names. Co-authors multiply the rows, so they are consulted only for the names that are still in several groups.
+most names. Co-authors multiply the rows, so they are consulted only for the names that are still in several groups,
+and those pairs are shuffled once, as a few numbers each.
 """
 
 import re
@@ -13,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarloom.operators.connectivity import component_roots
-from scholarloom.operators.partitioning import join_side, spread, with_totals
+from scholarloom.operators.partitioning import join_few, join_side, sieve, spread, with_totals
 from scholarloom.sources.workspace import materialise
 
 # Unicode white space. Python counts four separators among it that Unicode does not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-_COAUTHOR = ["co_name", "co_affiliation"]
 
 
 def text_key(text: str | None) -> str:
@@ -31,13 +31,9 @@ def resolve_persons(entries: DataFrame) -> DataFrame:
     keyed = F.arrow_udf(_keys, "string")
     keys = keyed("author").alias("name_key"), keyed("affiliation").alias("affiliation_key")
     rows = materialise(spread(entries).select("entry_id", "paper_id", *keys)).where(F.col("name_key") != "")
-    rows = rows.withColumn("person_id", F.col("entry_id"))
-    affiliated = rows.where(F.col("affiliation_key") != "")
-
-    direct = _ties(rows, ["name_key", "paper_id"]).union(_ties(affiliated, ["name_key", "affiliation_key"]))
-    rows = _merged(rows, direct)
-    coauthors = materialise(affiliated.select("paper_id", "name_key", "affiliation_key").distinct())
-    rows = _merged(rows, _coauthor_ties(rows, coauthors.toDF("paper_id", *_COAUTHOR)))
+    rows = materialise(_by_affiliation(rows))
+    rows = _merged(rows, _ties(rows, ["name_key", "paper_id"]))
+    rows = _merged(rows, _coauthor_ties(rows))
 
     papers = join_side(rows.groupBy("person_id").agg(F.count_distinct("paper_id").alias("papers")))
     return rows.join(papers, "person_id").select("entry_id", "name_key", "person_id", "papers")
@@ -48,9 +44,31 @@ def _keys(texts: pa.Array) -> pa.Array:
     return pa.array(map(text_key, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
 
 
+def _by_affiliation(rows: DataFrame) -> DataFrame:
+    """Replace the affiliation by a ``person_id``: the lowest entry with the same name and affiliation, if it has one.
+
+    That number is also what others know the entry by as a ``coauthor``. On a single paper it links nobody, and is null.
+    """
+    totals = {"lowest": F.min("entry_id"), "recurs": F.min("paper_id") < F.max("paper_id")}
+    lowest = F.when(F.col("affiliation_key") != "", F.col("lowest"))
+    return with_totals(rows, ["name_key", "affiliation_key"], salt_by=["entry_id"], **totals).select(
+        "entry_id",
+        "paper_id",
+        "name_key",
+        F.coalesce(lowest, "entry_id").alias("person_id"),
+        F.when(F.col("recurs"), lowest).alias("coauthor"),
+    )
+
+
 def _ties(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Edges from every ``person_id`` to the lowest one with the same values in the ``shared`` columns."""
-    return with_totals(rows, shared, salt_by=["person_id"], lowest=F.min("person_id")).select("person_id", "lowest")
+    """Edges from a ``person_id`` to the lowest one with the same values in the ``shared`` columns.
+
+    Few values are shared by different persons, and only their rows are fetched again.
+    """
+    mark = F.struct(*shared).alias("mark")
+    spans = rows.groupBy(*shared).agg(F.min("person_id").alias("lowest"), F.max("person_id").alias("highest"))
+    linking = spans.where(F.col("lowest") < F.col("highest")).select(mark, "lowest")
+    return join_few(rows.select(mark, "person_id"), linking, "mark").select("person_id", "lowest")
 
 
 def _merged(rows: DataFrame, ties: DataFrame) -> DataFrame:
@@ -59,26 +77,29 @@ def _merged(rows: DataFrame, ties: DataFrame) -> DataFrame:
     return materialise(joined.withColumn("person_id", F.coalesce("root", "person_id")).drop("root"))
 
 
-def _coauthor_ties(rows: DataFrame, coauthors: DataFrame) -> DataFrame:
+def _coauthor_ties(rows: DataFrame) -> DataFrame:
     """Edges between the groups of one name that have a co-author in common.
 
     A link takes two papers, so the co-authors of a name's largest paper need not be listed: those of its other papers
     are looked up in it. One paper of any size therefore costs no more than its own rows.
     """
+    coauthors = materialise(rows.dropna(subset="coauthor").select("paper_id", "coauthor", "name_key").distinct())
     sizes = join_side(coauthors.groupBy("paper_id").count())
     mentions = materialise(rows.select("name_key", "paper_id", "person_id").distinct().join(sizes, "paper_id"))
     per_name = {
+        "name_id": F.min("person_id"),
         "divided": F.min("person_id") < F.max("person_id"),
         "largest": F.max(F.struct("count", "paper_id", "person_id")),
     }
     company = materialise(
         with_totals(mentions, ["name_key"], salt_by=["paper_id"], **per_name)
         .where(F.col("divided") & (F.col("paper_id") != F.col("largest.paper_id")))
-        .join(coauthors, "paper_id")
+        .join(coauthors.withColumnRenamed("name_key", "co_name"), "paper_id")
         .where(F.col("co_name") != F.col("name_key"))
-        .select("name_key", "person_id", "largest", *_COAUTHOR)
-        .distinct()
+        .select("name_id", "person_id", "largest", "coauthor")
     )
-    moved = company.withColumn("paper_id", F.col("largest.paper_id"))
-    in_largest = moved.join(coauthors, ["paper_id", *_COAUTHOR], "left_semi")
-    return _ties(company, ["name_key", *_COAUTHOR]).union(in_largest.select("person_id", "largest.person_id"))
+    places = coauthors.select(F.struct("paper_id", "coauthor").alias("place"))
+    apart = company.where(F.col("person_id") != F.col("largest.person_id"))
+    sought = apart.withColumn("place", F.struct("largest.paper_id", "coauthor"))
+    in_largest = sieve(sought, places, "place").join(places, "place", "left_semi")
+    return _ties(company, ["name_id", "coauthor"]).union(in_largest.select("person_id", "largest.person_id"))

@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 
+from scholarloom.operators import identities
 from scholarloom.operators.identities import text_key
 from scholarloom.plans.authors import resolve_author_identities
+from scholarloom.sources.workspace import materialise
 from tests.builders import entry
 from tests.support import add_rows, load_rows, tuples_of
 
@@ -57,3 +59,13 @@ def test_one_huge_paper_is_not_paired_with_itself(spark, source):
     namesakes = [entry(20_000 + at, author=f"A{at}", affiliation="Elsewhere") for at in range(20_000)]
     resolved = resolve_author_identities(spark, add_rows(source, "author_entries", huge + namesakes))
     assert resolved.where("entry_id = person_id").count() == 40_000
+
+
+def test_names_are_paired_only_with_coauthors_who_have_another_paper(spark, source, monkeypatch):
+    written = []
+    monkeypatch.setattr(identities, "materialise", lambda rows: written.append(materialise(rows)) or written[-1])
+    rows = [entry(at, paper_id=at % 3, author=f"A{at // 3}", affiliation=f"Place {at % 3}") for at in range(600)]
+    rows += [entry(600 + paper, paper_id=paper, author="Bo", affiliation="East") for paper in (0, 1)]
+    resolved = resolve_author_identities(spark, add_rows(source, "author_entries", rows))
+    assert tuples_of(resolved) == followed(rows)
+    assert max(table.count() for table in written) <= len(rows)
