@@ -5,33 +5,37 @@ makes them and become a Spark column only where a job asks for that. A vocabular
 larger one is joined.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext, TaskContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarloom.functions.columns import added, sum_if
 from scholarloom.functions.matrices import Unpacker, from_lists, pack, to_lists, unit_rows, unpack
 from scholarloom.functions.text import tokenise
 from scholarloom.operators.feature_blocks import Block, Vocabularies, embed, row_features, vocabularies_of
 from scholarloom.operators.mixtures import expand, row_mixtures, sum_mixtures
-from scholarloom.operators.partitioning import task_count
+from scholarloom.operators.partitioning import bucket, join_side, task_count
 from scholarloom.operators.vector_sums import Chunk, packed, sum_by_key, sum_runs
 from scholarloom.operators.vocabulary import TOKEN
 from scholarloom.sources.schemas import AXES, VECTOR_SIZE
-from scholarloom.sources.workspace import materialise
+from scholarloom.sources.workspace import discard, materialise, materialise_and_measure
 
 # The most that a broadcast vocabulary may take, counting eight bytes for each number.
 MAX_BROADCAST_BYTES = 256 * 2**20
 # A joined block holds about this much text, which also bounds the number of vectors that it can ask for.
 JOINED_BLOCK_BYTES = 4 * 2**20
+# Texts reach their blocks by a hash, so their rows go in parts this much smaller than a block to fill those evenly.
+_PARTS_PER_BLOCK = 8
 
 BlockConsumer = Callable[[Iterable[Block]], Iterator[pa.RecordBatch]]
 Projection = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -148,32 +152,39 @@ class BroadcastEmbedder(Embedder):
 class JoinedEmbedder(Embedder):
     """For vocabularies of any size: each block of rows is sent the vectors of just the tokens that it uses.
 
-    A block asks for a token once however often it uses it, so frequent tokens do not skew the join.
+    Only the ``joined`` fields, largest vocabulary first, need that; those that fit are ``broadcast``. Rows with equal
+    texts in the first share a block, so a rare name's vector is sent about once instead of once for each of its rows. A
+    block asks for a token once however often it uses it, so frequent tokens do not skew the join.
     """
 
     vectors: DataFrame
     max_broadcast_bytes: int
+    joined: Sequence[str]
+    broadcast: BroadcastEmbedder
 
     def map_blocks(self, rows: DataFrame, keep: Sequence[str], consume: BlockConsumer, schema: str) -> DataFrame:
-        fields, width = self.fields, self.width
-        texts = _in_blocks(self._needed_columns(rows, keep), fields)
+        fields, joined, width, shared = self.fields, self.joined, self.width, self.broadcast._shared
+        texts = _in_blocks(self._needed_columns(rows, keep), fields, joined[0])
 
         def tokens_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _by_block(batches):
-                for name in fields:
-                    used = tokenise(block[name].unique()).flatten().unique()
-                    columns = [pa.repeat(block["_block"][0], len(used)), pa.repeat(name, len(used)), used]
-                    yield pa.record_batch(columns, ["_block", *TOKEN])
+            for batch in filter(len, batches):
+                for name in joined:
+                    lists = tokenise(batch[name])
+                    blocks = np.repeat(batch["_block"].to_numpy(), lists.value_lengths().to_numpy())
+                    used = pa.table([blocks, pa.repeat(name, len(blocks)), lists.flatten()], ["_block", *TOKEN])
+                    yield from used.group_by(used.column_names, use_threads=False).aggregate([]).to_batches()
 
         def embedded(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             for block in _by_block(batches):
                 is_vector = pc.field("embedding").is_valid()
-                vocabularies = vocabularies_of(block.filter(is_vector), fields, width)
-                yield from embed(block.filter(~is_vector).to_batches(), keep, vocabularies)
+                known = shared.value | vocabularies_of(block.filter(is_vector), joined, width)
+                yield from embed(block.filter(~is_vector).to_batches(), keep, {name: known[name] for name in fields})
 
-        needed = texts.mapInArrow(tokens_used, "_block bigint, field_name string, token string")
+        asking = texts.select("_block", *joined)
+        needed = asking.mapInArrow(tokens_used, "_block bigint, field_name string, token string")
+        vectors = self.vectors.where(F.col("field_name").isin(joined))
         return (
-            texts.unionByName(needed.join(self.vectors, TOKEN), allowMissingColumns=True)
+            texts.unionByName(needed.distinct().join(vectors, TOKEN), allowMissingColumns=True)
             .repartition(task_count(rows), "_block")
             .sortWithinPartitions("_block", *keep)
             .mapInArrow(lambda batches: consume(embedded(batches)), schema)
@@ -200,28 +211,34 @@ def load_embedder(
     Without a ``width``, it is that of the table's vectors.
     """
     vectors, length = vectors.select("field_name", "token", "embedding"), F.size("embedding")
-    bytes_needed = F.coalesce(F.sum(F.octet_length("token") + 8 * length), F.lit(0))
-    size, shortest, longest = vectors.agg(bytes_needed, F.min(length), F.max(length)).first()
+    needs = [sum_if(F.col("field_name") == name, F.octet_length("token") + 8 * length) for name in fields]
+    shortest, longest, *sizes = vectors.agg(F.min(length), F.max(length), *needs).first()
     width = width or longest or VECTOR_SIZE
     if {shortest, longest} - {width, None}:
         raise ValueError(f"every embedding must have {width} values, but they have from {shortest} to {longest}")
-    if size > max_broadcast_bytes:
-        return JoinedEmbedder(fields, width, vectors, max_broadcast_bytes)
-    vocabularies = vocabularies_of(vectors.toArrow(), fields, width)
-    return BroadcastEmbedder(fields, width, vocabularies, vectors.sparkSession.sparkContext)
-
+    sizes, names = zip(*sorted(zip(sizes, fields)))
+    joined = [name for name, total in zip(names, accumulate(sizes)) if total > max_broadcast_bytes][::-1]
+    small = [name for name in fields if name not in joined]
+    vocabularies = vocabularies_of(vectors.where(F.col("field_name").isin(small)).toArrow(), small, width)
+    broadcast = BroadcastEmbedder(small, width, vocabularies, vectors.sparkSession.sparkContext)
+    return JoinedEmbedder(fields, width, vectors, max_broadcast_bytes, joined, broadcast) if joined else broadcast
 
-def _in_blocks(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Cut the rows into runs, each a ``_block``. These follow the row order, so they are written down at once."""
 
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block, passed = TaskContext.get().partitionId() * 2**32, 0
-        for batch in batches:
-            ends = passed + np.cumsum(sum(pc.binary_length(batch[name]).to_numpy() + 1 for name in fields))
-            passed = ends[-1]
-            yield batch.append_column("_block", pa.array(first_block + ends // JOINED_BLOCK_BYTES))
+def _in_blocks(rows: DataFrame, fields: Sequence[str], lead: str) -> DataFrame:
+    """Give each row a ``_block`` by its text in the ``lead`` field. A frequent text's rows are dealt over several.
 
-    return materialise(rows.mapInArrow(number, f"{_declared(rows, rows.columns)}, _block bigint"))
+    That follows the row order, so the blocks are written down at once.
+    """
+    rows = rows.withColumn("_text", F.xxhash64(lead))
+    per_text = rows.groupBy("_text").agg(F.sum(added(F.octet_length(name) + 1 for name in fields)).alias("bytes"))
+    per_text, total = materialise_and_measure(per_text, bytes=F.sum("bytes"))
+    blocks = max(math.ceil((total["bytes"] or 0) / JOINED_BLOCK_BYTES), 1)
+    parts = F.ceil(F.col("bytes") * _PARTS_PER_BLOCK / JOINED_BLOCK_BYTES).alias("_parts")
+    frequent = join_side(per_text.select("_text", parts).where(F.col("_parts") > 1))
+    discard(per_text)
+    dealt = rows.join(frequent, "_text", "left").withColumn("_row", F.monotonically_increasing_id())
+    parted = dealt.withColumn("_part", bucket(["_row"], F.col("_parts")))
+    return materialise(parted.select(*rows.columns[:-1], bucket(["_text", "_part"], blocks).alias("_block")))
 
 
 def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

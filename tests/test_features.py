@@ -69,6 +69,18 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, tiny,
     assert_same_rows(closest[0], closest[1].toArrow())
 
 
+def test_only_large_vocabularies_are_joined_and_rare_names_stay_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(embedding, "JOINED_BLOCK_BYTES", 4000)
+    rows = spark.range(9000).selectExpr("id", "string(IF(id % 3 = 0, 0, id % 500)) AS name", "'0' AS year")
+    tokens = "IF(id < 500, 'name', 'year') AS field_name", "string(id % 500) AS token", "array(float(id)) AS embedding"
+    embedder = load_embedder(spark.range(501).selectExpr(*tokens), ["name", "year"], max_broadcast_bytes=1000)
+    assert embedder.joined == ["name"]
+    assert tuples_of(embedder.features(rows, ["id"])) == [(at, [at % 3 and at % 500, 500]) for at in range(9000)]
+    blocks = embedding._in_blocks(rows, ["name", "year"], "name")
+    assert blocks.where("name != '0'").select("name", "_block").distinct().count() == 499
+    assert max(count for _, count in blocks.groupBy("_block").count().collect()) < 2000
+
+
 @pytest.mark.parametrize(
     ("table", "row"),
     [
