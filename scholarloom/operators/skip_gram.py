@@ -3,7 +3,8 @@
 Spark ML's ``Word2Vec`` gathers the vocabulary on one machine and broadcasts the whole model, which author names
 without a minimum count soon outgrow. Here the model is a table. The pass over the corpus is made in rounds: each shard
 of a round is joined with the vectors of just its own tokens, trains them, and a shuffle by token adds up the changes of
-all shards. All fields train in one job, each with a model of its own.
+all shards. All fields train in one job, each with a model of its own. Where a task trains several shards of a field,
+they form a crew, which fetches a token's vectors once and sends one sum of its changes.
 
 Equal sentences are counted before the first shuffle, and their copies then dealt evenly over all shards. Every copy is
 trained, yet a journal that fills a third of the table loads no task more than another.
@@ -17,6 +18,7 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple, Self
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import numbers_below, sum_if
 from scholarloom.functions.matrices import contiguous, pack, to_lists, unpack
-from scholarloom.operators.partitioning import bucket, task_count
+from scholarloom.operators.partitioning import bucket
 from scholarloom.operators.vector_sums import Chunk, sum_by_key
 from scholarloom.operators.vocabulary import TOKEN, distinct_texts
 from scholarloom.sources.local import local_frame
@@ -38,9 +40,14 @@ from scholarloom.sources.workspace import discard, materialise, materialise_and_
 TOKEN_VECTORS = "field_name string, token string, occurrences bigint, embedding array<float>"
 # How far each token's word vector and context vector have ``moved`` from their start, over so many ``visits``.
 _PROGRESS = "field_name string, token string, visits bigint, moved binary"
+_CREW = ("task", "field_name", "crew")
 
 # Up to this many shards, their number and their size both grow with the square root of a field's tokens.
 _SHARDS_AT_FULL_SIZE = 32
+_MOST_SHARDS_PER_TASK = 16
+# A crew may use all of its field's word vectors, so it is formed only where those hold at most this many numbers.
+_MOST_VALUES_PER_CREW = 2**24
+_TOKENS_SENT_AT_ONCE = 4096
 _WORDS_PAIRED_AT_ONCE = 100_000
 _PAIRS_PER_STEP = 256
 _NEGATIVES_PER_STEP = 32
@@ -116,18 +123,27 @@ class Corpus:
 
     def progress(self, settings: SkipGram) -> DataFrame:
         """Train all rounds. Returns each trained token's ``visits``, and how far its vectors have ``moved``."""
-        shards, rounds = self.shards(settings), self._rounds(settings)
-        progress = materialise(_train_shards(shards.where(F.col("round") == 0), rounds, settings))
+        (shards, tasks), rounds = self.crews(settings), self._rounds(settings)
+        progress = materialise(_train_shards(shards.where(F.col("round") == 0), tasks, rounds, settings))
         for number in range(1, rounds):
-            earlier = progress
-            progress = materialise(_train_round(shards.where(F.col("round") == number), earlier, rounds, settings))
+            earlier, sentences = progress, shards.where(F.col("round") == number)
+            progress = materialise(_train_round(sentences, earlier, tasks, rounds, settings))
             discard(earlier)
         return progress
 
+    def crews(self, settings: SkipGram) -> tuple[DataFrame, int]:
+        """:meth:`shards` with each shard's ``task`` and its ``crew`` there, and the number of tasks in a round."""
+        shards, cores = sum(self._widths(settings)), self.sentences.sparkSession.sparkContext.defaultParallelism
+        tasks = min(shards, cores * math.ceil(shards / (cores * _MOST_SHARDS_PER_TASK)))
+        sizes = self._vocabulary_sizes if tasks < shards else {}
+        shared = [name for name, size in sizes.items() if size * settings.dimensions <= _MOST_VALUES_PER_CREW]
+        task = F.floor(F.col("shard").cast("bigint") * tasks / shards).cast("int")
+        crew = F.when(F.col("field_name").isin(shared), -1).otherwise(F.col("shard"))
+        return self.shards(settings).withColumns({"task": task, "crew": crew}), tasks
+
     def shards(self, settings: SkipGram) -> DataFrame:
         """The sentences of several tokens, with the number of ``copies`` that each ``round`` and ``shard`` gets."""
-        rounds = self._rounds(settings)
-        widths = [math.ceil(settings.shards_for(tokens) / rounds) for tokens in self.tokens.values()]
+        rounds, widths = self._rounds(settings), self._widths(settings)
 
         def by_field(values: Iterable[int]) -> Column:
             return F.coalesce(*(F.when(F.col("field_name") == name, value) for name, value in zip(self.tokens, values)))
@@ -147,32 +163,45 @@ class Corpus:
     def _rounds(self, settings: SkipGram) -> int:
         return settings.rounds_for(max(self.tokens.values()))
 
+    def _widths(self, settings: SkipGram) -> list[int]:
+        """How many shards each field has in a round."""
+        return [math.ceil(settings.shards_for(tokens) / self._rounds(settings)) for tokens in self.tokens.values()]
+
+    @cached_property
+    def _vocabulary_sizes(self) -> dict[str, int]:
+        """About how many different tokens each field trains."""
+        used = self.sentences.where(F.size("tokens") > 1).select("field_name", F.explode("tokens").alias("token"))
+        return dict(used.groupBy("field_name").agg(F.approx_count_distinct("token")).collect())
+
 
 def train_vectors(rows: DataFrame, fields: Sequence[str], settings: SkipGram = SkipGram()) -> DataFrame:
     """:meth:`Corpus.vectors` for rows that are trained on only once."""
     return Corpus.of(rows, fields).vectors(settings)
 
 
-def _train_round(sentences: DataFrame, progress: DataFrame, rounds: int, settings: SkipGram) -> DataFrame:
-    """The progress after one more round. A shard asks for a token once, however often it uses it."""
+def _train_round(sentences: DataFrame, progress: DataFrame, tasks: int, rounds: int, settings: SkipGram) -> DataFrame:
+    """The progress after one more round. A crew asks for a token once, however often it uses it."""
 
     @F.arrow_udf("binary")
     def plus(earlier: pa.Array, latest: pa.Array) -> pa.Array:
         return pack(_or_zeros(earlier, settings) + _or_zeros(latest, settings))
 
-    asked = sentences.select("shard", "field_name", F.explode("tokens").alias("token")).distinct()
+    asked = sentences.select(*_CREW, F.explode("tokens").alias("token")).distinct()
     known = asked.join(progress.drop("visits"), TOKEN)
-    latest = _train_shards(sentences, rounds, settings, known).toDF(*TOKEN, "new_visits", "change")
+    latest = _train_shards(sentences, tasks, rounds, settings, known).toDF(*TOKEN, "new_visits", "change")
     visits = (F.zeroifnull("visits") + F.zeroifnull("new_visits")).alias("visits")
     return progress.join(latest, TOKEN, "full").select(*TOKEN, visits, plus("moved", "change").alias("moved"))
 
 
-def _train_shards(sentences: DataFrame, rounds: int, settings: SkipGram, known: DataFrame | None = None) -> DataFrame:
+def _train_shards(
+    sentences: DataFrame, tasks: int, rounds: int, settings: SkipGram, known: DataFrame | None = None
+) -> DataFrame:
     """The progress that one round's shards make, each from the vectors that are ``known`` to it or from the start."""
 
-    def train_shard(rows: pa.Table) -> pa.Table:
-        is_vector = pc.field("moved").is_valid()
-        return _train(rows.filter(~is_vector), rows.filter(is_vector), rounds, settings)
+    def train_crew(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parted = ((rows.filter(rows["moved"].is_null()), rows.filter(rows["moved"].is_valid())) for rows in batches)
+        own, vectors = (pa.Table.from_batches(part).combine_chunks() for part in zip(*parted))
+        yield from _train_crew(own, vectors, rounds, settings)
 
     def add_up(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
         for tokens, sums in chunks:
@@ -182,13 +211,35 @@ def _train_shards(sentences: DataFrame, rounds: int, settings: SkipGram, known:
     known = known or local_frame(sentences.sparkSession, "token string, moved binary")
     changes = (
         sentences.unionByName(known, allowMissingColumns=True)
-        .repartitionById(task_count(sentences), "shard")
-        .groupBy("shard")
-        .applyInArrow(train_shard, "field_name string, token string, vector binary")
+        .repartitionById(tasks, "task")
+        .groupBy(*_CREW)
+        .applyInArrow(train_crew, "field_name string, token string, vector binary")
     )
     return sum_by_key(changes, add_up, _PROGRESS, np.float32)
 
 
+def _train_crew(sentences: pa.Table, known: pa.Table, rounds: int, settings: SkipGram) -> Iterator[pa.RecordBatch]:
+    """Train shards of one field, each from the same vectors, and add up their changes.
+
+    A sum leaves in single precision, followed by what that rounds off, so the total does not depend on the crews.
+    """
+    shards = sentences["shard"].unique()
+    trained = (_train(sentences.filter(pc.field("shard") == shard), known, rounds, settings) for shard in shards)
+    if len(shards) == 1:
+        yield from next(trained).to_batches(_TOKENS_SENT_AT_ONCE)
+        return
+    vocabulary = contiguous(sentences["tokens"]).flatten().unique()
+    sums = np.zeros((len(vocabulary), 2 * (settings.dimensions + 2) + 1))
+    for changes in trained:
+        sums[pc.index_in(changes["token"], vocabulary).to_numpy()] += unpack(changes["vector"], np.float32)
+    tokens = pa.record_batch([pa.repeat(sentences["field_name"][0], len(vocabulary)), vocabulary], TOKEN)
+    for start in range(0, len(tokens), _TOKENS_SENT_AT_ONCE):
+        some = slice(start, start + _TOKENS_SENT_AT_ONCE)
+        rounded = sums[some].astype(np.float32)
+        for part in (rounded, (sums[some] - rounded).astype(np.float32)):
+            yield tokens[some].append_column("vector", pack(part)).filter(part.any(axis=1))
+
+
 def _train(sentences: pa.Table, known: pa.Table, rounds: int, settings: SkipGram) -> pa.Table:
     """Train one shard. A token leaves as its two vectors' changes, each with its length and square, and its visits."""
     first = sentences.slice(0, 1).select(["field_name", "round", "shard"]).to_pylist()[0]

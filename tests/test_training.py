@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from scholarloom.functions.matrices import unit_rows
+from scholarloom.operators import skip_gram
 from scholarloom.operators.skip_gram import Corpus, SkipGram, train_vectors
 from scholarloom.plans import features, scoring, training
 from scholarloom.sources.inputs import read_table
@@ -85,6 +86,18 @@ def test_every_copy_is_trained_and_no_shard_gets_them_all(spark):
     assert len(dealt) > 20 and max(dealt) - min(dealt) == 1
 
 
+def test_shards_in_one_task_send_one_sum_and_learn_the_same(spark, monkeypatch):
+    sent, add_up = [], skip_gram.sum_by_key
+    monkeypatch.setattr(skip_gram, "sum_by_key", lambda rows, *rest: sent.append(rows.count()) or add_up(rows, *rest))
+    monkeypatch.setattr(SkipGram, "rounds_for", lambda *_: 2)
+    corpus = Corpus.of(local_frame(spark, "text string", topic_sentences(8000)), ["text"])
+    settings = SkipGram(dimensions=8, shard_tokens=500)
+    together = corpus.vectors(settings).toArrow()
+    monkeypatch.setattr(skip_gram, "_MOST_VALUES_PER_CREW", 0)
+    assert_same_rows(corpus.vectors(settings), together)
+    assert 4 * sum(sent[:2]) < sum(sent[2:])
+
+
 def test_tokens_below_the_minimum_count_get_no_vector(spark):
     corpus = local_frame(spark, "text string", ["a b", "A c", "c", " "])
     assert tuples_of(train_vectors(corpus, ["text"], SkipGram(min_count=2)), "token") == [("a",), ("c",)]
