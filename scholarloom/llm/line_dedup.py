@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import numbers_below
 from scholarloom.llm.suffix_array import lcp_intervals, suffix_array
-from scholarloom.operators.partitioning import join_side
+from scholarloom.operators.partitioning import join_side, sieve
 from scholarloom.sources.workspace import keeping_only_the_last, materialise
 
 # One character and its line break. Every run has that, except a lone empty line, which only parts paragraphs.
 MIN_RUN_CHARS = 2
-_BYTES_PER_RUN = 32
 
 
 def dedup_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -28,8 +27,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
     """
     listed = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed_runs")
     with keeping_only_the_last():
-        per_document = copied_runs(documents, min_chars).groupBy("doc_id").agg(listed)
-        per_document = join_side(per_document, _BYTES_PER_RUN * F.size("removed_runs"))
+        per_document = materialise(copied_runs(documents, min_chars).groupBy("doc_id").agg(listed))
     runs = F.coalesce("removed_runs", F.array())
     removed = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
     lines = F.split(F.col("text").cast("string"), "\n")
@@ -37,17 +35,13 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
     remaining = F.transform(
         F.array(lines), lambda own: F.transform(F.array_except(numbers_below(F.size(own)), removed), lambda at: own[at])
     )[0]
-    return (
-        documents.drop("removed_runs")
-        .join(per_document, "doc_id", "left")
-        .withColumns(
-            {
-                "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-                "n_removed": F.size(removed).cast("long"),
-                "text": F.when(F.size(runs) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text")),
-                "removed_runs": runs,
-            }
-        )
+    return _with_runs(documents.drop("removed_runs"), per_document).withColumns(
+        {
+            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+            "n_removed": F.size(removed).cast("long"),
+            "text": F.when(F.size(runs) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text")),
+            "removed_runs": runs,
+        }
     )
 
 
@@ -77,6 +71,12 @@ def copied_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFra
     )
 
 
+def _with_runs(documents: DataFrame, per_document: DataFrame) -> DataFrame:
+    """Left-join the runs, which grow with the corpus. Nearly all texts without any stay where they are read."""
+    touched = sieve(documents, per_document, "doc_id").join(per_document.hint("shuffle_hash"), "doc_id", "left")
+    return touched.unionByName(sieve(documents, per_document, "doc_id", passing=False), allowMissingColumns=True)
+
+
 def _recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` number, id (``symbol``) and ``chars`` of the lines that occur more than once."""
     split = F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "content")

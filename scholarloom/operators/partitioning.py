@@ -103,11 +103,11 @@ def broadcast_if_small(table: DataFrame, rows: int, extra_bytes: int = 0, allowa
     return F.broadcast(table) if rows * _NARROW_ROW_BYTES + extra_bytes <= allowance * MAX_BROADCAST_BYTES else table
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, *, passing: bool = True) -> DataFrame:
     """Thin rows out ahead of a shuffle: all whose ``key`` occurs in ``wanted`` pass, and few others.
 
     What is broadcast is a bitmap of the wanted keys' hashes: 16 MB at most, however many keys there are. With 15
-    million keys it still stops nine in ten of the other rows.
+    million keys it still stops nine in ten of the other rows. Without ``passing``, the stopped rows are returned.
     """
     cell = bucket([key], SIEVE_CELLS)
     bit, word = bit_in_word(cell), F.shiftright(cell, (WORD_BITS - 1).bit_length())
@@ -116,7 +116,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     places = wanted.select(stripe.alias("_stripe"), slot.alias("slot"), bit.alias("bit"))
     bitmap = places.groupBy("_stripe").agg(F.array(*words).alias("_words"))
     is_set = (stripe == F.col("_stripe")) & (F.get("_words", slot).bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi" if passing else "left_anti")
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from scholarloom.llm import jobs
 from scholarloom.llm.line_dedup import dedup_lines
 from scholarloom.llm.suffix_array import suffix_array
 from tests.llm.support import frame, in_any_order, prose, with_clashing_columns
-from tests.support import assert_same_rows, load_rows
+from tests.support import assert_same_rows, final_plan, load_rows
 
 
 def compared(documents: list[tuple], min_chars: int) -> list[dict]:
@@ -83,3 +83,10 @@ def test_a_very_long_copy_goes_as_one_run(spark):
     text = "\n".join(map(str, range(20_000)))
     cleaned = dedup_lines(frame(spark, [(1, text), (2, f"head\n{text}\ntail")])).orderBy("doc_id").collect()
     assert [(row.text, row.removed_runs) for row in cleaned] == [(text, []), ("head\ntail", [(1, 20_000)])]
+
+
+def test_untouched_texts_bypass_the_shuffle_and_none_is_sorted(spark, as_if_large):
+    cleaned = dedup_lines(frame(spark, [(1, "a\nb"), (2, "c\nb"), (3, "d"), (None, "b")])).select("doc_id", "text")
+    plan = final_plan(cleaned)
+    assert "LeftAnti" in plan and "Sort" not in plan
+    assert in_any_order(cleaned) == [(1, "a\nb"), (2, "c"), (3, "d"), (None, "b")]
