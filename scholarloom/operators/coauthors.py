coauthor_edges: pair the authors of small papers after one shuffle

Symptom: Building the edge table from 11 MB of author entries wrote 160 MB of shuffle and read 180 MB.
Evidence: Only 69 MB were the pairs. Nearly all the rest was each name crossing five shuffles (distinct, size join, tiling, merging equal tiles, spreading) that only papers with many authors need.
Fix: Count entries per paper first and split the rows with a bitmap of bounded size. Papers of up to 16 entries are grouped once and paired there; larger ones are tiled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 466 -> 469 s, shuffle 2.11 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1373 -> 1297 s, shuffle 12.68 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.76 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 207 MB.

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from scholarloom.functions.columns import numbers_below
 from scholarloom.operators.connectivity import component_roots
 from scholarloom.operators.overlap import shared_groups
-from scholarloom.operators.partitioning import bucket, with_totals
+from scholarloom.operators.partitioning import bucket, sieve, with_totals
 from scholarloom.session import tuned_for_loop
 from scholarloom.sources.schemas import PERSON
 from scholarloom.sources.workspace import materialise, materialise_and_measure
 
 # A person or paper with more links than this is joined in several pieces.
 LINKS_PER_PIECE = 100_000
+# A paper of up to this many entries has under eight pairs for each, too few to repay the shuffles of tiling it.
+SMALL_PAPER_ENTRIES = 16
 _ITERATIONS_PER_PLAN = 5
 _NODE_KEYS = {"person": ["person"], "hub": ["hub", "own"]}
 
@@ -27,9 +29,16 @@ def named_in_full(entries: DataFrame) -> DataFrame:
 
 
 def coauthor_pairs(entries: DataFrame) -> DataFrame:
-    """Each pair of linked persons once, in name order, with the number of papers they share as ``weight``."""
-    members = named_in_full(entries).select("paper_id", *PERSON).distinct()
-    pairs = shared_groups(members.select(F.col("paper_id").alias("group_id"), F.struct(*PERSON).alias("member")))
+    """Each pair of linked persons once, in name order, with the number of papers they share as ``weight``.
+
+    Small papers are told from large ones before any name is shuffled. That takes a scan of the paper ids and a scan for
+    each kind, so ``entries`` should be a stored table.
+    """
+    paper = F.col("paper_id").alias("group_id")
+    crowded = entries.groupBy(paper).count().where(F.col("count") > SMALL_PAPER_ENTRIES)
+    members = named_in_full(entries).select(paper, F.struct(*PERSON).alias("member"))
+    large, small = sieve(members, crowded, "group_id"), sieve(members, crowded, "group_id", passing=False)
+    pairs = shared_groups(large.distinct(), small=small)
     ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in PERSON]
     return pairs.select(*ends, F.col("shared").alias("weight"))
 

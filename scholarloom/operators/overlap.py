@@ -9,11 +9,14 @@ from scholarloom.operators.partitioning import bucket, task_count, with_totals
 BLOCK_SIZE = 128
 
 
-def shared_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def shared_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE, *, small: DataFrame | None = None) -> DataFrame:
     """From distinct rows of ``group_id`` and ``member``: each pair ``a`` < ``b`` and its number of ``shared`` groups.
 
     A group is cut into blocks of about ``block_size`` members and every two blocks form a tile, so a huge group is
     spread over many tasks and never gathered. Groups with the same members are expanded once, with a weight.
+
+    ``small`` has the rows of further groups that are known to hold only a few each. These rows may repeat, and they are
+    paired after a single shuffle.
     """
     weighted = (
         _tiles(memberships, block_size)
@@ -22,6 +25,8 @@ def shared_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
         .agg(F.count("*").alias("groups"))
         .repartition(task_count(memberships), "firsts", "seconds")
     )
+    if small is not None:
+        weighted = weighted.unionByName(_whole_groups(small), allowMissingColumns=True)
     later_firsts = F.slice("firsts", F.col("at") + 2, F.size("firsts"))
     partners = F.when(F.col("diagonal"), later_firsts).otherwise(F.col("seconds"))
     return (
@@ -32,6 +37,17 @@ def shared_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     )
 
 
+def _whole_groups(memberships: DataFrame) -> DataFrame:
+    """Each group as one diagonal tile, with its different members as ``firsts``."""
+    # A task holds both its groups and their pairs, so it gets half the usual share.
+    return (
+        memberships.repartition(2 * task_count(memberships), "group_id")
+        .groupBy("group_id")
+        .agg(F.sort_array(F.collect_set("member")).alias("firsts"))
+        .select("firsts", F.lit(True).alias("diagonal"), F.lit(1).alias("groups"))
+    )
+
+
 def _tiles(memberships: DataFrame, block_size: int) -> DataFrame:
     """Per group and two of its blocks, ``low`` and ``high``, their members as ``firsts`` and ``seconds``."""
     blocks = F.ceil(F.col("members") / block_size)

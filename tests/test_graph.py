@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scholarloom.operators.coauthors import power_iteration
+from scholarloom.operators import overlap, partitioning
+from scholarloom.operators.coauthors import coauthor_pairs, power_iteration
 from scholarloom.operators.connectivity import component_roots
 from scholarloom.operators.overlap import shared_groups
 from scholarloom.plans import coauthors
@@ -51,3 +52,38 @@ def test_pairs_do_not_depend_on_the_block_size(spark, as_if_large):
     expected = Counter(pair for members in groups for pair in combinations(members, 2))
     found = shared_groups(local_frame(spark, "group_id int, member int", *zip(*rows)), block_size=3)
     assert tuples_of(found) == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_only_large_papers_are_tiled(spark, source, monkeypatch):
+    def noted(memberships, block_size):
+        tiled.extend(tuples_of(memberships.groupBy("group_id").count()))
+        return tiles(memberships, block_size)
+
+    tiled, tiles = [], overlap._tiles
+    monkeypatch.setattr(overlap, "_tiles", noted)
+    listed = [(size, f"author {at}") for size in (1, 2, 16, 17, 200) for at in range(size)]
+    add_rows(source, "author_entries", [entry(at, paper_id=row[0], author=row[1]) for at, row in enumerate(listed)])
+    assert coauthor_pairs(read_table(spark, source, "author_entries")).count() == 200 * 199 // 2
+    assert tiled == [(17, 17), (200, 200)]
+
+
+@pytest.mark.parametrize(("sieve_cells", "without_paper"), [(partitioning.SIEVE_CELLS, 3), (5, 30)])
+def test_edges_add_up_over_small_large_and_odd_papers(
+    spark, source, as_if_large, monkeypatch, sieve_cells, without_paper
+):
+    monkeypatch.setattr(partitioning, "SIEVE_CELLS", sieve_cells)
+    persons = [(f"author {at // 2}", ["North", "north"][at % 2]) for at in range(150)]
+    unnamed = [(None, "North"), ("", "North"), ("Ann", None), ("Ann", "")]
+    papers = {paper: persons[paper % 5 : paper % 12] * (1 + paper % 2) + unnamed[: paper % 4] for paper in range(60)}
+    papers |= {None: persons[:without_paper], -1: persons + unnamed, -2: persons * 2, -3: persons[:2] * 500}
+    listed = [(paper, *person) for paper, members in papers.items() for person in members]
+    rows = [entry(at % 100, paper_id=row[0], author=row[1], affiliation=row[2]) for at, row in enumerate(listed)]
+    for part in range(3):
+        add_rows(source, "author_entries", rows[part::3])
+    named = (sorted(set(members) - set(unnamed)) for members in papers.values())
+    expected = Counter(a + b for members in named for a, b in combinations(members, 2))
+    assert tuples_of(coauthors.coauthor_edges(spark, source)) == sorted((*pair, n) for pair, n in expected.items())
+
+
+def test_no_entries_give_no_edges(spark, source):
+    assert coauthors.coauthor_edges(spark, add_rows(source, "author_entries", [])).isEmpty()
