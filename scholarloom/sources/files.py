@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# A task carries its part of a listing with it, so that part is kept to about a megabyte.
+_LISTED_PER_TASK = 4000
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location as its path."""
@@ -27,13 +30,46 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"cannot rename {location} to {new_location}")
 
 
+def listed_count(scan: DataFrame) -> int:
+    """How many files a scan has listed, empty ones too."""
+    return _listing(scan).size()
+
+
 def listed_paths(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that a scan has listed, empty ones too. They enter neither Python nor the plan."""
+    """The ``path`` and ``length`` of every file that a scan has listed, empty ones too.
+
+    No file is touched for them, and they enter neither Python nor the plan.
+    """
     spark = scan.sparkSession
-    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    paths = spark.sparkContext._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
-    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths.rdd(), as_strings).toDF(), spark).toDF("path")
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(_listing(scan))
+    statuses = spark.sparkContext._jsc.parallelize(listed, len(listed) // _LISTED_PER_TASK + 1)
+    plain = spark._jvm.org.apache.spark.sql.Encoders
+    uri = _encoder(spark, "java.net.URI", toString=plain.STRING())
+    path = _encoder(spark, "org.apache.hadoop.fs.Path", toUri=uri)
+    status = _encoder(spark, "org.apache.hadoop.fs.FileStatus", getPath=path, getLen=plain.scalaLong())
+    rows = DataFrame(spark._jsparkSession.createDataset(statuses.rdd(), status).toDF(), spark)
+    return rows.select("getPath.toUri.toString", "getLen").toDF("path", "length")
+
+
+def _listing(scan: DataFrame) -> JavaObject:
+    """The statuses of the files that Spark found when it loaded a scan."""
+    return scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+
+
+def _encoder(spark: SparkSession, class_name: str, **methods: JavaObject) -> JavaObject:
+    """An encoder with a column for each of the given methods of a JVM class.
+
+    ``Encoders.bean`` follows every getter, and so fails on a path, whose parent is a path again.
+    """
+    jvm = spark._jvm
+    encoders, option = jvm.org.apache.spark.sql.catalyst.encoders.AgnosticEncoders, jvm.scala.Option
+    metadata = jvm.org.apache.spark.sql.types.Metadata.empty()
+    fields = [
+        encoders.EncoderField(name, encoder, False, metadata, option.apply(name), option.empty())
+        for name, encoder in methods.items()
+    ]
+    tag = jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName(class_name))
+    return encoders.JavaBeanEncoder(tag, jvm.PythonUtils.toSeq(fields))
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarloom.functions.columns import aliased, first_that_applies
 from scholarloom.functions.text import or_null, stripped, unfilled
-from scholarloom.sources.files import listed_paths
+from scholarloom.sources.files import listed_count, listed_paths
 
 # The schemas that a record can be read with. An entry's text is a list because a comment cuts it into pieces.
 _JOURNAL = "journalInfo: struct<`journal-name`: string, `publisher-name`: string, `pub-year`: string, volume: string>"
@@ -201,13 +201,13 @@ def article_fields(rows: DataFrame) -> DataFrame:
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file ``<response_id>.xml`` in a folder, with ``file``, ``body`` and ``response_id``."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
-    paths = listed_paths(scan)
     # Spark plans a task for every few small files, and each task would write files of its own.
-    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(paths.count() / _FILES_PER_TASK))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(listed_count(scan) / _FILES_PER_TASK))
     # A file that is not UTF-8 is not well-formed, and a lone ampersand keeps it so.
     body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("&"))
     filled = scan.coalesce(tasks).select(F.col("_metadata.file_name").alias("file"), body.alias("body"))
-    # A scan passes over files of no length, but they have to be reported like any other bad file.
-    listed = paths.select(F.substring_index("path", "/", -1).alias("file"))
-    empty = listed.join(filled.select("file"), "file", "left_anti").withColumn("body", F.lit(""))
+    # A scan passes over listed files of no length or named like ``_metadata``, but they have to be reported too.
+    listed = listed_paths(scan).withColumn("file", F.substring_index("path", "/", -1))
+    passed_over = (F.col("length") == 0) | F.col("file").rlike(r"\A_[^=]*\z")
+    empty = listed.where(passed_over).select("file", F.lit("").alias("body"))
     return filled.union(empty).withColumn("response_id", F.substring_index("file", ".", 1).try_cast("bigint"))

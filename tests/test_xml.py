@@ -9,13 +9,13 @@ import pytest
 from scholarloom.operators.harvest import typed_records
 from scholarloom.plans.extraction import harvest_to_article_rows
 from scholarloom.plans.store import load_xml_files
-from scholarloom.sources import xml_documents
+from scholarloom.sources import xml_documents, xml_pages
 from scholarloom.sources.tables import Table
 from scholarloom.sources.xml_documents import convert_pages
 from scholarloom.sources.xml_pages import RECORD_ARTICLES, RECORD_AUTHORS, RECORD_COUNT_ONLY, parse_pages
 from tests import brute_force
 from tests.builders import page_xml, record_xml, response
-from tests.support import add_rows, rows_of, tuples_of
+from tests.support import add_rows, final_plan, rows_of, tuples_of
 
 GOOD = page_xml(record_xml(), "")
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
@@ -181,6 +181,32 @@ def test_folder_loader_lists_unreadable_files(spark, tmp_path, output):
     assert tuples_of(rejects) == [("2.xml", "malformed"), ("3.xml", "empty_body"), ("4.xml", "malformed")]
 
 
+def test_a_folder_is_scanned_once_and_nothing_is_shuffled(spark, tmp_path):
+    for name, body in {"1.xml": GOOD, "2.xml": ""}.items():
+        (tmp_path / name).write_text(body)
+    plan = final_plan(xml_pages.read_page_files(spark, str(tmp_path)))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("bodies", "expected"),
+    [
+        ({}, []),
+        ({"1.xml": "", "2.xml": ""}, [("1.xml", "", 1), ("2.xml", "", 2)]),
+        ({"7.xml": "x", "7.old.xml": "", "07.xml": ""}, [("07.xml", "", 7), ("7.old.xml", "", 7), ("7.xml", "x", 7)]),
+        ({"a b%.xml": "", "a c%.xml": "x"}, [("a%20b%25.xml", "", None), ("a%20c%25.xml", "x", None)]),
+        ({"_metadata.xml": "x", "_a=1.xml": "x"}, [("_a=1.xml", "x", None), ("_metadata.xml", "", None)]),
+        ({"1.xml": "x", "_2.xml": "", ".3.xml": "", "4.txt": "", "old/5.xml": ""}, [("1.xml", "x", 1)]),
+        ({"day=1/1.xml": "x", "day=2/2.xml": ""}, [("1.xml", "x", 1), ("2.xml", "", 2)]),
+    ],
+)
+def test_empty_and_oddly_named_files_give_one_row_each(spark, tmp_path, bodies, expected):
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    assert tuples_of(xml_pages.read_page_files(spark, str(tmp_path))) == expected
+
+
 def test_pages_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
     def measured(bodies: pa.Array) -> pa.Array:
         return pa.array([{"reason": str(bodies.nbytes)}] * len(bodies), converted)
